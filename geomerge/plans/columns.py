@@ -1,0 +1,14 @@
+"""Projections that are too costly to repeat."""
+
+from pyspark.sql import DataFrame
+
+from geomerge.functions.sql import Sql, struct
+
+
+def with_columns_once(df: DataFrame, **columns: Sql) -> DataFrame:
+    """Add columns that are computed exactly once per row.
+
+    Catalyst pushes a filter through a projection by copying the projected expressions into it, which
+    would parse the same text once for every mention. It never pushes one through a generator.
+    """
+    return df.selectExpr("*", f"inline(array({struct(columns)}))")

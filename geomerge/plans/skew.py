@@ -1,0 +1,132 @@
+"""Joins and running totals in which one key may hold a large share of all rows.
+
+A plain window sends each key to one task. Here the order is first cut into *slices* at its quantiles.
+Windows run within one slice of one key, and a small table carries totals from slice to slice.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from geomerge.functions.sql import Sql, exprs, quoted
+from geomerge.plans.checkpoints import materialize
+
+_SLICES_PER_PARTITION = 4
+_LARGEST_LONG = 2**63 - 1
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts`` to a table that was just grouped by ``keys``, leaving hot keys splittable.
+
+    Adaptive execution splits a skewed join only if both sides are shuffled for that join alone. An
+    extra key derived from the others keeps the join from sharing a neighbour's partitioning.
+    """
+    route = f"xxhash64({', '.join(keys)}) AS _route"
+    return facts.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *keys], how).drop("_route")
+
+
+def first_rows(df: DataFrame, keys: Sequence[Sql], order: Sequence[Sql], count: int = 1) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in a column ``rank``.
+
+    For counts up to a thousand Spark also applies the limit before the shuffle, so hot keys stay small.
+    """
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return df.selectExpr("*", f"row_number() OVER ({window}) AS rank").where(f"rank <= {count}")
+
+
+def with_preceding(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Sql],
+    *,
+    totals: Mapping[str, Sql] | None = None,
+    latest: Mapping[str, Sql] | None = None,
+) -> DataFrame:
+    """Add to each row what the earlier rows of its key came to.
+
+    :param df: read three times, so it should be a plain scan or materialized.
+    :param keys: columns that are never null.
+    :param order: values that are never null and together are unique within a key. The first two are integers.
+    :param totals: new columns holding the sum of an expression; null while it has only been null.
+    :param latest: new columns holding the last non-null value of an expression.
+    """
+    totals, latest = totals or {}, latest or {}
+    by_key, by_order = ", ".join(keys), ", ".join(order)
+    sliced = _with_slice(df, order)
+    per_slice = sliced.groupBy(*keys, "_slice").agg(
+        *exprs(
+            *(f"sum({value}) AS {name}" for name, value in totals.items()),
+            *(
+                f"max_by({value}, if({value} IS NULL, NULL, struct({by_order}))) AS {name}"
+                for name, value in latest.items()
+            ),
+        )
+    )
+    earlier_slices = f"OVER (PARTITION BY {by_key} ORDER BY _slice {_EARLIER_ROWS})"
+    carried = [
+        *(f"sum({name}) {earlier_slices} AS {name}" for name in totals),
+        *(f"last({name}, true) {earlier_slices} AS {name}" for name in latest),
+    ]
+    carry = per_slice.selectExpr(*keys, "_slice", f"struct({', '.join(carried)}) AS _carry")
+
+    earlier_rows = f"OVER (PARTITION BY {by_key}, _slice ORDER BY {by_order} {_EARLIER_ROWS})"
+    within = [
+        *(f"sum({value}) {earlier_rows} AS {name}" for name, value in totals.items()),
+        *(f"last({value}, true) {earlier_rows} AS {name}" for name, value in latest.items()),
+    ]
+    return (
+        sliced.join(carry, [*keys, "_slice"], "left")
+        .selectExpr("*", f"struct({', '.join(within)}) AS _own")
+        .selectExpr(
+            "* EXCEPT (_slice, _carry, _own)",
+            *(f"coalesce(_carry.{name} + _own.{name}, _own.{name}, _carry.{name}) AS {name}" for name in totals),
+            *(f"coalesce(_own.{name}, _carry.{name}) AS {name}" for name in latest),
+        )
+    )
+
+
+def numbered(df: DataFrame, order: Sequence[Sql], name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add a column that numbers the rows from 0, within each key or else over the whole table."""
+    if keys:
+        return with_preceding(df, keys, order, totals={name: "1"}).fillna(0, [name])
+    # Row ids count up within each range of a sort. Storing them pins the ranges, which are sampled.
+    in_ranges = materialize(
+        df.orderBy(*exprs(*order)).selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+    )
+    ranges = {row[0]: row[1:] for row in in_ranges.groupBy("_range").agg(*exprs("min(_id)", "count(*)")).collect()}
+    shifts, rows_before = [], 0
+    for number in range(max(ranges, default=0) + 1):
+        first_id, rows = ranges.get(number, (0, 0))
+        shifts.append(rows_before - first_id)
+        rows_before += rows
+    return in_ranges.selectExpr("* EXCEPT (_range, _id)", f"_id + {_long_array(shifts)}[_range] AS {name}")
+
+
+def _with_slice(df: DataFrame, order: Sequence[Sql]) -> DataFrame:
+    """Add ``_slice``, a number that never decreases along the order and that few rows share."""
+    slices = _SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leading = df.selectExpr(*(f"double({value}) AS order_{i}" for i, value in enumerate(order[:2])))
+    quantiles = leading.approxQuantile(leading.columns, [i / slices for i in range(1, slices)], 0.5 / slices)
+    cuts = [sorted({min(int(value), _LARGEST_LONG) for value in values}) for values in quantiles]
+    steps, number = _binary_search(order[0], cuts[0], "_major")
+    if len(cuts) == 2:
+        # A value that many rows share is itself a cut. Its rows are divided by the next order column.
+        minor_steps, minor = _binary_search(order[1], cuts[1], "_minor")
+        on_cut = f"get({_long_array(cuts[0])}, {number} - 1) = {order[0]}"
+        steps, number = steps + minor_steps, f"{number} * {slices + 1}L + if({on_cut}, {minor}, {slices})"
+    return df.selectExpr("*", *steps).selectExpr(*map(quoted, df.columns), f"{number} AS _slice")
+
+
+def _binary_search(value: Sql, ascending: Sequence[int], prefix: str) -> tuple[list[Sql], Sql]:
+    """Columns that each halve the range, and the last of them: how many constants are at most ``value``."""
+    steps, found = [], "0"
+    for power in reversed(range(len(ascending).bit_length())):
+        reached = f"get({_long_array(ascending)}, {found} + {2**power - 1}) <= {value}"
+        steps.append(f"{found} + if({reached}, {2**power}, 0) AS {prefix}_{power}")
+        found = f"{prefix}_{power}"
+    return steps, found
+
+
+def _long_array(values: Sequence[int]) -> Sql:
+    return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)"
