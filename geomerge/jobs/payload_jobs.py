@@ -18,13 +18,14 @@ from geomerge.jobs.record_jobs import PLACE_ATTRIBUTES
 from geomerge.operators.merge import DEFAULT_RADIUS, UNMATCHED
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.records import POINT_ERRORS
-from geomerge.operators.routing import FAILED, SUCCESS, check_payloads
+from geomerge.operators.routing import check_payloads
 from geomerge.operators.rules import FeedRules, Operation, Rule
 from geomerge.plans.concurrency import run_together
 from geomerge.sinks.layers import LAYER, store_with_layer
 from geomerge.sinks.store import TableStore, Version, Write
 from geomerge.sources.folders import PayloadFolder
 from geomerge.sources.layers import Layer, open_places
+from geomerge.sources.load_log import FAILED, SUCCESS
 from geomerge.sources.payloads import distinct_payloads
 from geomerge.sources.tables import read_table
 

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomerge.functions.sql import Sql, double, exprs
-from geomerge.operators.routing import FAILED, SUCCESS
 from geomerge.plans.checkpoints import materialize, measure
 from geomerge.plans.skew import numbered
-from geomerge.reports.load_log import BY_START, IS_TIMED, read_loads
 from geomerge.sinks.store import TableStore
+from geomerge.sources.load_log import BY_START, FAILED, IS_TIMED, SUCCESS, read_loads
 
 TRAINING_CUTOFF = datetime(2024, 4, 15, tzinfo=UTC)
 DURATION_MODEL = "duration_model"

@@ -24,7 +24,7 @@ COORDINATE_FIELDS = ("x", "y", "z", *POSITION_FIELDS)
 POINT_ERRORS = ("reference", "missing", "not_a_number", "out_of_range", "pole")
 
 _CONVERTERS = {FieldType.INTEGER: to_integer, FieldType.DOUBLE: to_number}
-_POINT = Point.of("point")
+_POINT = Point.of("_point")
 
 
 def keep_layer_fields(records: DataFrame, layer: Layer, keep: Sequence[Sql] = ()) -> DataFrame:
@@ -54,7 +54,7 @@ def with_point(records: DataFrame) -> DataFrame:
     a ``latlon`` point in degrees. Absent columns count as not supplied. The coordinates mean nothing
     unless ``error`` is null.
     """
-    return _with_point(_with_numbers(records, {})).drop("_numbers")
+    return _with_point(_with_numbers(records, {})).selectExpr("* EXCEPT (_numbers, _point)", "_point AS point")
 
 
 def typed_records(
@@ -68,14 +68,14 @@ def typed_records(
         valid record, else one of ``POINT_ERRORS`` or the name of the first field that does not convert.
     """
     fields = _supplied(records, fields)
-    point, lost = reprojected(_POINT, "point.srid", srid)
+    point, lost = reprojected(_POINT, "_point.srid", srid)
     return _with_point(_with_numbers(records, fields)).selectExpr(
         *keep,
         f"{point.x} + 0D AS x",
         f"{point.y} + 0D AS y",
-        "point.z AS z",
+        "_point.z AS z",
         f"{struct({name: _value(name, kind) for name, kind in fields.items()})} AS fields",
-        f"coalesce(point.error, {first_label({**lost, **_failures(fields)})}) AS error",
+        f"coalesce(_point.error, {first_label({**lost, **_failures(fields)})}) AS error",
     )
 
 
@@ -151,4 +151,4 @@ def _with_point(parsed: DataFrame) -> DataFrame:
     )
     height = f"if({has_xy}, {number['z']}, NULL)"
     parts = {"source": source, "x": point.x, "y": point.y, "z": height, "srid": srid, "error": error}
-    return parsed.selectExpr("*", f"{struct(parts)} AS point")
+    return parsed.selectExpr("*", f"{struct(parts)} AS _point")

@@ -11,10 +11,9 @@ from geomerge.operators.records import POSITION_FIELDS, typed_records
 from geomerge.operators.rules import FeedRules
 from geomerge.plans.checkpoints import materialize
 from geomerge.sources.layers import FieldType
+from geomerge.sources.load_log import FAILED, SUCCESS
 from geomerge.sources.payloads import FIELD_NAMES, PayloadFormat, payload_records
 
-SUCCESS = "SUCCESS"
-FAILED = "FAILED"
 STATUS = f"if(reason IS NULL, '{SUCCESS}', '{FAILED}')"
 
 

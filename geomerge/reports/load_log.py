@@ -2,30 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.functions.sql import Sql, exprs
-from geomerge.operators.routing import SUCCESS
+from geomerge.functions.sql import exprs
 from geomerge.plans.checkpoints import materialize
 from geomerge.plans.skew import lookup, with_preceding
-from geomerge.sources.tables import read_table
+from geomerge.sources.load_log import BY_START, IS_TIMED, SUCCEEDED, read_loads, records_per_second
 
 MIN_STREAK = 3
 
-SUCCEEDED = f"status <=> '{SUCCESS}'"
-IS_TIMED = f"({SUCCEEDED} AND records IS NOT NULL AND duration_ms IS NOT NULL)"
-"""True for the loads that count towards speed."""
-
-BY_START = ("unix_micros(started_at)", "load_id")
-
-
-def read_loads(spark: SparkSession, data_dir: str, *columns: Sql, where: Sql = "true") -> DataFrame:
-    """``load_id`` and ``columns`` of each logged load, once."""
-    return read_table(spark, data_dir, "load_log").where(where).selectExpr("load_id", *columns).distinct()
-
-
-def records_per_second(records: Sql, milliseconds: Sql) -> Sql:
-    """A loading speed; null if no time has passed."""
-    return f"try_divide({records} * 1000D, {milliseconds})"
-
 
 def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's running totals of records and time, and its mean speed so far."""

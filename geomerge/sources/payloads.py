@@ -7,7 +7,7 @@ copies. Its *feed* says how to read it: ``file_type``, ``charset``, ``has_header
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions import json
 from geomerge.functions.charsets import DEFAULT_CHARSETS, decode_text
@@ -17,6 +17,7 @@ from geomerge.plans.columns import with_columns_once
 
 CSV = "CSV"
 JSON = "JSON"
+SINGLE_FEED_ID = 1
 
 FIELD_NAMES = "split(field_list, ';')"
 
@@ -31,6 +32,15 @@ class PayloadFormat:
     charsets: Sequence[str] = DEFAULT_CHARSETS
 
 
+def single_feed(
+    spark: SparkSession, file_type: str, field_list: str, charset: str = "UTF-8", has_header: bool = False
+) -> DataFrame:
+    """The settings of a queue whose payloads all have the feed ``SINGLE_FEED_ID`` and load under one ``Rule``."""
+    texts = {"file_type": file_type, "charset": charset, "field_list": field_list, "operation": None, "update_list": None}
+    columns = ", ".join(f"{literal(value)} AS {name}" for name, value in texts.items())
+    return spark.sql(f"SELECT {SINGLE_FEED_ID}L AS feed_id, {bool(has_header)} AS has_header, {columns}")
+
+
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """Each payload once."""
     return payloads.dropDuplicates(["payload_id"])

@@ -68,6 +68,13 @@ def start_unknown_locations(
     return start(records, store, UNKNOWN_LOCATIONS, step, trigger)
 
 
+def read_unknown_locations(version: Version) -> DataFrame:
+    """The review list: each position with its totals, the name of its last record and its latest log time."""
+    return version.read(UNKNOWN_LOCATIONS).selectExpr(
+        "first_seq", "y AS latitude", "x AS longitude", "records", "hit AS hits", "name", "logged_at AS last_logged_at"
+    )
+
+
 def start_counter_alerts(
     records: DataFrame,
     places: Layer,
@@ -117,11 +124,7 @@ def stream_hourly_place_hits(spark: SparkSession, data_dir: str, output: str | N
 
 def stream_unknown_locations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The reported positions that the places do not know, with their totals and last name."""
-    return (
-        _backfill(spark, data_dir, output, start_unknown_locations)
-        .read(UNKNOWN_LOCATIONS)
-        .selectExpr("first_seq", "y AS latitude", "x AS longitude", "records", "hit AS hits", "name", "logged_at AS last_logged_at")
-    )
+    return read_unknown_locations(_backfill(spark, data_dir, output, start_unknown_locations))
 
 
 def stream_counter_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geomerge.functions.sql import exprs
 from geomerge.functions.times import utc_day
-from geomerge.operators.routing import FAILED
 from geomerge.plans.checkpoints import materialize
-from geomerge.reports.load_log import IS_TIMED, records_per_second
 from geomerge.sinks.store import Change, TableStore, Version, Write
+from geomerge.sources.load_log import FAILED, IS_TIMED, records_per_second
 from geomerge.sources.replay import replay_table
 from geomerge.streaming.runner import CATCH_UP, Trigger, accumulate, finish, start
 

@@ -44,6 +44,11 @@ def collected(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as it ran if ``df`` has been collected."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame, expected: list[dict]) -> None:
     """The same columns in the same order, and the same rows in any order, with doubles equal to 12 digits."""
     if expected:
