@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from geomerge.functions import json
 from geomerge.functions.numbers import to_integer
-from geomerge.functions.sql import Sql, exprs, literal
+from geomerge.functions.sql import Sql, literal, named, struct
 from geomerge.plans.columns import with_columns_once
 
 ADDRESS = ("server_url", "folder", "service")
@@ -40,14 +40,16 @@ def usable_documents(docs: DataFrame) -> DataFrame:
         layer_entries=_entries("layers", "id", "name"),
     )
     layer_id = f"if({json.is_string('entry.id')}, NULL, {to_integer(json.scalar_text('entry.id'))})"
+    id_or_null = f"(entry.id IS NULL OR {layer_id} IS NOT NULL)"
     well_shaped = [
         f"forall(folder_entries, entry -> {_text_or_null('entry')})",
         f"forall(service_entries, entry -> {_text_or_null('entry.name')} AND {_text_or_null('entry.type')})",
-        f"forall(layer_entries, entry -> {_text_or_null('entry.name')} AND (entry.id IS NULL OR {layer_id} IS NOT NULL))",
+        f"forall(layer_entries, entry -> {_text_or_null('entry.name')} AND {id_or_null})",
     ]
     name = json.scalar_text("entry.name")
     service_name = f"if({json.scalar_text('entry.type')} = {literal(FEATURE_SERVICE)}, {name}, NULL)"
-    layers = f"transform(layer_entries, (entry, i) -> struct(i + 1 AS entry_no, {layer_id} AS layer_id, {name} AS layer_name))"
+    layer = struct({"entry_no": "i + 1", "layer_id": layer_id, "layer_name": name})
+    layers = f"transform(layer_entries, (entry, i) -> {layer})"
     return entries.where(" AND ".join(well_shaped)).selectExpr(
         "doc_id",
         *ADDRESS,
@@ -61,8 +63,8 @@ def usable_documents(docs: DataFrame) -> DataFrame:
 def current_documents(usable: DataFrame) -> DataFrame:
     """The last of each address's usable pages, by ``fetched_at`` and then ``doc_id``."""
     content = ", ".join(name for name in usable.columns if name not in ADDRESS)
-    latest = f"max_by(struct({content}), struct(fetched_at, doc_id)) AS latest"
-    return usable.groupBy(*ADDRESS).agg(*exprs(latest)).selectExpr(*ADDRESS, "latest.*")
+    latest = f"max_by(struct({content}), struct(fetched_at, doc_id))"
+    return usable.groupBy(*ADDRESS).agg(*named(latest=latest)).selectExpr(*ADDRESS, "latest.*")
 
 
 def layers_by_name(documents: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def layers_by_name(documents: DataFrame) -> DataFrame:
     return (
         documents.selectExpr("doc_id", *ADDRESS, "inline(layers)")
         .groupBy(*ADDRESS, "layer_name", "doc_id")
-        .agg(*exprs("min(layer_id) AS layer_id"))
+        .agg(*named(layer_id="min(layer_id)"))
         .selectExpr(*ADDRESS, "layer_name", "layer_id", "doc_id")
     )
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.catalog.documents import ADDRESS, current_documents, usable_documents
-from geomerge.functions.sql import Sql, exprs, first_label
+from geomerge.functions.sql import Sql, first_label, named, struct
 from geomerge.plans.checkpoints import materialize
-from geomerge.plans.skew import with_preceding
+from geomerge.plans.windows import with_preceding
 from geomerge.sources.tables import read_table
 
 
@@ -30,17 +30,18 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = usable_documents(read_table(spark, data_dir, "catalog_docs").where("service <> ''"))
     once = materialize(pages.drop("folders", "services").dropDuplicates(["doc_id"]))
     order = ["unix_micros(fetched_at)", "doc_id"]
-    both_sides = (
-        "transform(previous.layers, layer -> struct(layer.layer_name AS layer_name, layer.layer_id AS old_id, int(NULL) AS new_id))"
-        " || transform(layers, layer -> struct(layer.layer_name AS layer_name, int(NULL) AS old_id, layer.layer_id AS new_id))"
+    old, new = (
+        struct({"layer_name": "layer.layer_name", "old_id": old_id, "new_id": new_id})
+        for old_id, new_id in (("layer.layer_id", "NULL"), ("NULL", "layer.layer_id"))
     )
+    both_sides = f"transform(previous.layers, layer -> {old}) || transform(layers, layer -> {new})"
     change = first_label({"added": "old_id IS NULL", "removed": "new_id IS NULL"}, "renumbered")
     return (
         with_preceding(once, ADDRESS, order, latest={"previous": "struct(doc_id, layers)"})
         .where("previous IS NOT NULL")
         .selectExpr("doc_id", "previous.doc_id AS previous_doc_id", f"inline({both_sides})")
         .groupBy("doc_id", "layer_name", "previous_doc_id")
-        .agg(*exprs("min(old_id) AS old_id", "min(new_id) AS new_id"))
+        .agg(*named(old_id="min(old_id)", new_id="min(new_id)"))
         .where("old_id IS DISTINCT FROM new_id")
         .selectExpr("doc_id", "layer_name", "previous_doc_id", f"{change} AS change", "old_id", "new_id")
     )
@@ -56,9 +57,13 @@ def catalog_crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(current.selectExpr("server_url", "folder", "explode(services)"))
         .distinct()
     )
-    tried = docs.groupBy(*ADDRESS).agg(*exprs("count(DISTINCT doc_id) AS attempts", "max(fetched_at) AS last_attempt_at"))
+    tried = docs.groupBy(*ADDRESS).agg(*named(attempts="count(DISTINCT doc_id)", last_attempt_at="max(fetched_at)"))
     return expected.join(current, list(ADDRESS), "left_anti").join(tried, list(ADDRESS), "left").fillna(0, ["attempts"])
 
 
 def _entries(spark: SparkSession, data_dir: str, kind: Sql, *columns: Sql) -> DataFrame:
-    return usable_documents(read_table(spark, data_dir, "catalog_docs").where(kind)).selectExpr("doc_id", *columns).distinct()
+    return (
+        usable_documents(read_table(spark, data_dir, "catalog_docs").where(kind))
+        .selectExpr("doc_id", *columns)
+        .distinct()
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from geomerge.functions.sql import let
-from geomerge.plans.skew import first_rows
+from geomerge.plans.windows import first_rows
 
 LAYER_ADDRESS = ("server_url", "folder", "service", "layer_name")
 
@@ -15,7 +15,11 @@ def latest_schemas(schemas: DataFrame, versions: int = 1) -> DataFrame:
     """
     complete = "filter(coalesce(layer_fields, array()), field -> field.name IS NOT NULL AND field.type IS NOT NULL)"
     last_type = "element_at(backwards, int(array_position(backwards.name, name))).type"
-    entries = let("backwards", f"reverse({complete})", f"transform(array_distinct(backwards.name), name -> struct(name, {last_type}))")
+    entries = let(
+        "backwards",
+        f"reverse({complete})",
+        f"transform(array_distinct(backwards.name), name -> struct(name, {last_type}))",
+    )
     return first_rows(schemas, LAYER_ADDRESS, ["schema_id DESC"], versions).selectExpr(
         *LAYER_ADDRESS, "rank", "editable", "geometry_type", f"map_from_entries({entries}) AS field_types"
     )

@@ -2,27 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.catalog.documents import (
-    ADDRESS,
-    FEATURE_SERVICE,
-    SERVICES_PATH,
-    current_documents,
-    layers_by_name,
-    usable_documents,
-)
+from geomerge.catalog.documents import FEATURE_SERVICE, SERVICES_PATH, current_documents, usable_documents
 from geomerge.catalog.schemas import LAYER_ADDRESS, latest_schemas
 from geomerge.functions import lists
 from geomerge.functions.geometry import SRID_BY_NAME
-from geomerge.functions.sql import exprs, first_label, literal, literal_array
+from geomerge.functions.sql import first_label, literal, literal_array, named
 from geomerge.operators.chunks import DEFAULT_CHUNK_SIZE
 from geomerge.operators.merge import DEFAULT_RADIUS
 from geomerge.operators.rules import Operation
 from geomerge.plans.checkpoints import materialize
-from geomerge.plans.skew import lookup
+from geomerge.plans.joins import lookup
 from geomerge.sinks.store import TableStore
 from geomerge.sources.layers import FieldType
 from geomerge.sources.tables import read_table
 
+LEVELS = ("server", "folder", "service", "layer")
+
 _FIELDS = lists.entries("field_list")
 _UPDATES = lists.entries("update_list")
 _FIRST_UNKNOWN = f"get(array_except({_FIELDS}, map_keys(field_types)), 0)"
@@ -30,27 +25,34 @@ _FIRST_UNKNOWN = f"get(array_except({_FIELDS}, map_keys(field_types)), 0)"
 
 def resolve_targets(targets: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``layer_id`` and the ``resource`` path to each target, or the first level that is ``missing``."""
-    current = materialize(current_documents(usable_documents(docs)))
-    roots = current.where("folder = '' AND service = ''")
-    levels = [
-        (ADDRESS[:1], roots.selectExpr("server_url", "true AS has_server")),
-        (ADDRESS[:2], roots.selectExpr("server_url", "explode(folders) AS folder", "true AS has_folder")),
-        (ADDRESS, current.selectExpr("server_url", "folder", "explode(services) AS service", "true AS has_service")),
-        (LAYER_ADDRESS, layers_by_name(current).drop("doc_id")),
+    # Everything that the catalog lists, and every level of a target's address, is a path of one to four names.
+    listed = [
+        "if(folder = '' AND service = '', array(struct(array(server_url), NULL)), array())",
+        "if(folder = '', transform(folders, name -> struct(array(server_url, name), NULL)), array())",
+        "transform(services, name -> struct(array(server_url, folder, name), NULL))",
+        "transform(layers, layer -> struct(array(server_url, folder, service, layer.layer_name), +layer.layer_id))",
     ]
-    found = targets
-    for keys, level in levels:
-        found = lookup(found, level, keys)
-    missing = {
-        "server": "has_server IS NULL",
-        "folder": "folder <> '' AND has_folder IS NULL",
-        "service": "has_service IS NULL",
-        "layer": "layer_id IS NULL",
-    }
+    known = (
+        current_documents(usable_documents(docs))
+        .selectExpr(f"inline(concat({', '.join(listed)})) AS (path, layer_id)")
+        .groupBy("path")
+        .agg(*named(layer_id="min(layer_id)", is_listed="true"))
+    )
+    levels = targets.selectExpr("*", "explode(array(1, 2, 3, 4)) AS depth").where("depth <> 2 OR folder <> ''")
+    found = (
+        lookup(levels.selectExpr("*", f"slice(array({', '.join(LAYER_ADDRESS)}), 1, depth) AS path"), known, ["path"])
+        .groupBy(*targets.columns)
+        .agg(
+            *named(
+                layer_id="min(layer_id)",
+                missing=f"element_at({literal_array(LEVELS)}, min(if(is_listed, NULL, depth)))",
+            )
+        )
+    )
     path = f"concat_ws('/', server_url, '{SERVICES_PATH}', nullif(folder, ''), service, '{FEATURE_SERVICE}', layer_id)"
     return found.selectExpr(
         *targets.columns,
-        f"{first_label(missing)} AS missing",
+        "missing",
         "if(missing IS NULL, layer_id, NULL) AS layer_id",
         f"if(missing IS NULL, {path}, NULL) AS resource",
     )
@@ -77,6 +79,7 @@ def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_load_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per target and fault in its operation, sizes, spatial reference, field types or update list."""
     updated = lists.field_of("entry")
+    is_text = f"field_types[{updated}] = '{FieldType.TEXT}'"
     problems = {
         "operation": f"array_contains({literal_array(Operation)}, operation) IS NOT TRUE",
         "batch_size": "batch_size < 1",
@@ -84,7 +87,7 @@ def validate_load_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         "spatial_reference": f"NOT array_contains({literal_array(SRID_BY_NAME)}, spatial_reference)",
         "update_unlisted": f"exists({_UPDATES}, entry -> NOT array_contains({_FIELDS}, {updated}))",
         "field_type": f"exists({_FIELDS}, name -> NOT array_contains({literal_array(FieldType)}, field_types[name]))",
-        "signed_text": f"exists({_UPDATES}, entry -> {lists.is_signed('entry')} AND field_types[{updated}] = '{FieldType.TEXT}')",
+        "signed_text": f"exists({_UPDATES}, entry -> {lists.is_signed('entry')} AND {is_text})",
     }
     found = ", ".join(f"if({condition}, {literal(problem)}, NULL)" for problem, condition in problems.items())
     return _with_schema(_targets(spark, data_dir), data_dir).selectExpr(
@@ -96,7 +99,7 @@ def bind_layer_targets(spark: SparkSession, data_dir: str, output: str | None =
     """Check each target from its URL down to its field list, and publish the ``usable`` and the ``refused``."""
     statuses = {
         "bad_url": "(server_url RLIKE '^https?://') IS NOT TRUE",
-        **{f"no_{level}": f"missing = '{level}'" for level in ("server", "folder", "service", "layer")},
+        **{f"no_{level}": f"missing = '{level}'" for level in LEVELS},
         "no_schema": "field_types IS NULL",
         "read_only": "editable IS NOT TRUE",
         "not_point": "geometry_type IS DISTINCT FROM 'POINT'",
@@ -121,7 +124,7 @@ def schema_drift_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         latest_schemas(read_table(spark, data_dir, "layer_schemas"), versions=2)
         .selectExpr(*LAYER_ADDRESS, "rank", "explode(field_types) AS (field_name, type)")
         .groupBy(*LAYER_ADDRESS, "field_name")
-        .agg(*exprs("max(if(rank = 2, type, NULL)) AS old_type", "max(if(rank = 1, type, NULL)) AS new_type"))
+        .agg(*named(old_type="max(if(rank = 2, type, NULL))", new_type="max(if(rank = 1, type, NULL))"))
         .where("old_type IS NOT NULL AND old_type IS DISTINCT FROM new_type")
     )
     listed = _targets(spark, data_dir).selectExpr(

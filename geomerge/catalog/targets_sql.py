@@ -4,7 +4,8 @@ from geomerge.catalog.harvest_sql import PAGES
 
 _TARGETS = f"""{PAGES},
     versions AS (
-        SELECT *, row_number() OVER (PARTITION BY server_url, folder, service, layer_name ORDER BY schema_id DESC) AS age
+        SELECT *,
+               row_number() OVER (PARTITION BY server_url, folder, service, layer_name ORDER BY schema_id DESC) AS age
         FROM layer_schemas),
     fields AS (
         SELECT schema_id, field.name AS field_name, arg_max(field.type, place) AS type
@@ -56,8 +57,10 @@ FIELD_LIST_VERDICTS = f"""{_TARGETS}
 PROBLEMS_OF_TARGETS = f"""{_TARGETS},
     updates AS (
         SELECT *, regexp_replace(entry, '^[+-]', '') AS field_name
-        FROM (SELECT target_id, schema_id, unnest(split(update_list, ';')) AS entry FROM targets WHERE update_list <> ''))
-    SELECT target_id, 'operation' AS problem FROM targets WHERE (operation IN ('ADD', 'EDIT', 'ADD OR EDIT')) IS NOT TRUE
+        FROM (SELECT target_id, schema_id, unnest(split(update_list, ';')) AS entry
+              FROM targets WHERE update_list <> ''))
+    SELECT target_id, 'operation' AS problem
+    FROM targets WHERE (operation IN ('ADD', 'EDIT', 'ADD OR EDIT')) IS NOT TRUE
     UNION SELECT target_id, 'batch_size' FROM targets WHERE batch_size < 1
     UNION SELECT target_id, 'radius' FROM targets WHERE radius < 0
     UNION SELECT target_id, 'spatial_reference' FROM targets WHERE spatial_reference NOT IN ('Wgs84', 'WebMercator')
@@ -74,7 +77,8 @@ STATUSES_OF_TARGETS = f"""{_TARGETS}
            CASE WHEN (server_url LIKE 'http://%' OR server_url LIKE 'https://%') IS NOT TRUE THEN 'bad_url'
                 WHEN missing IS NOT NULL THEN 'no_' || missing WHEN schema_id IS NULL THEN 'no_schema'
                 WHEN editable IS NOT TRUE THEN 'read_only' WHEN geometry_type IS DISTINCT FROM 'POINT' THEN 'not_point'
-                WHEN coalesce(field_list, '') = '' OR first_unknown IS NOT NULL THEN 'bad_header' ELSE 'ok' END AS status,
+                WHEN coalesce(field_list, '') = '' OR first_unknown IS NOT NULL THEN 'bad_header'
+                ELSE 'ok' END AS status,
            CASE WHEN status <> 'bad_url' AND missing IS NULL THEN layer_id END AS layer_id
     FROM resolved LEFT JOIN unknown USING (target_id)
 """

@@ -1,6 +1,12 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(df: DataFrame) -> list[str]:
+    """``df.inputFiles()`` in one call to the JVM rather than one per file."""
+    uris = df.sparkSession._jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles())
+    return uris.mkString("\n").splitlines()
 
 
 class Folder:

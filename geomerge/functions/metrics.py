@@ -108,7 +108,7 @@ class Grid:
 
     def coordinates(self, position: Sequence[Sql]) -> list[Sql]:
         """The number of the cell that holds a position, along each axis."""
-        return [f"floor({along} / {_as_sql(self.side)} + 0.5D)" for along in position]
+        return [f"floor({along} * (1D / {_as_sql(self.side)}) + 0.5D)" for along in position]
 
     def cell(self, position: Sequence[Sql]) -> Sql:
         """A key for the cell that holds a position. Cells that share a key only share candidates."""

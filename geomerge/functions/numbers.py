@@ -1,27 +1,30 @@
 """Strict conversion of text to numbers.
 
-Spark's own casts are too lenient for loading: they accept ``NaN``, ``1d``, hexadecimal floats and
-integers padded with white space.
+Spark's casts alone are too lenient for loading: they accept ``NaN``, ``1d``, hexadecimal floats and
+padding with any white space. Each of these shows in the first or last character or in an ``x``, which is
+cheaper to test than a regular expression.
 """
 
-from geomerge.functions.sql import Sql, literal
-
-INTEGER_TEXT = r"\A[+-]?[0-9]++\z"
-NUMBER_TEXT = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+from geomerge.functions.sql import Sql
 
 
 def to_integer(text: Sql) -> Sql:
     """An optional sign and ASCII digits as a 32-bit integer; null for anything else."""
-    return f"try_cast(if({text} RLIKE {literal(INTEGER_TEXT)}, {text}, NULL) AS INT)"
+    return f"try_cast(if({_has_numeric_ends(text)}, {text}, NULL) AS INT)"
 
 
 def to_number(text: Sql) -> Sql:
     """A decimal with optional sign, point, exponent and surrounding spaces as a finite double, or null."""
-    parsed = f"try_cast(if({text} RLIKE {literal(NUMBER_TEXT)}, {text}, NULL) AS DOUBLE)"
+    is_decimal = f"{_has_numeric_ends(f'trim({text})')} AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
     # The remainder by infinity keeps a finite value and turns an overflowed one into NaN.
-    return f"nanvl(mod({parsed}, double('inf')), NULL)"
+    return f"nanvl(try_cast(if({is_decimal}, {text}, NULL) AS DOUBLE) % double('inf'), NULL)"
 
 
 def is_finite(value: Sql) -> Sql:
     """True for a double that is neither infinite nor NaN; null for null."""
     return f"abs({value}) < double('inf')"
+
+
+def _has_numeric_ends(text: Sql) -> Sql:
+    """In code point order, the signs and the point come just before the digits, and the colon just after."""
+    return f"{text} >= '+' AND {text} < ':' AND contains('.0123456789', substring({text}, -1))"

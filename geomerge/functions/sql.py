@@ -49,6 +49,11 @@ def let(name: str, value: Sql, body: Sql) -> Sql:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def exprs(*expressions: Sql) -> list[Column]:
-    """Expressions as columns, for the methods that do not take text, such as ``agg``."""
-    return [F.expr(expression) for expression in expressions]
+def named(**expressions: Sql) -> list[Column]:
+    """Named columns, for the methods that do not take text, such as ``groupBy`` and ``agg``."""
+    return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
+
+
+def all_of(conditions: Iterable[Sql]) -> Column:
+    """A join condition."""
+    return F.expr(" AND ".join(conditions))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.geometry import WGS84
-from geomerge.functions.sql import Sql, exprs
+from geomerge.functions.sql import Sql, named
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.records import typed_records
 from geomerge.plans.checkpoints import materialize
@@ -38,7 +38,7 @@ def positioned(records: DataFrame, *keep: Sql) -> DataFrame:
 
 def distinct_positions(records: DataFrame) -> DataFrame:
     """One row per position: ``x``, ``y``, its ``first_seq`` and its number of ``records``."""
-    return positioned(records, "seq").groupBy("x", "y").agg(*exprs("min(seq) AS first_seq", "count(*) AS records"))
+    return positioned(records, "seq").groupBy("x", "y").agg(*named(first_seq="min(seq)", records="count(*)"))
 
 
 def valid_hits(records: DataFrame, *keep: Sql) -> DataFrame:
@@ -59,8 +59,14 @@ def at_places(records: DataFrame, places: FeatureIndex) -> DataFrame:
 
 def totals_at_places(records: DataFrame, places: FeatureIndex, by: Sequence[str], /, **totals: Sql) -> DataFrame:
     """Sums per ``oid`` of the nearest place and the columns ``by``. Records are summed before they are matched."""
-    per_position = records.groupBy("x", "y", *by).agg(*exprs(*(f"sum({value}) AS {name}" for name, value in totals.items())))
-    return _by_oid(places.matches(per_position)).groupBy("oid", *by).agg(*exprs(*(f"sum({name}) AS {name}" for name in totals)))
+    per_position = records.groupBy("x", "y", *by).agg(
+        *named(**{name: f"sum({value})" for name, value in totals.items()})
+    )
+    return (
+        _by_oid(places.matches(per_position))
+        .groupBy("oid", *by)
+        .agg(*named(**{name: f"sum({name})" for name in totals}))
+    )
 
 
 def _by_oid(matched: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Each writes to the store at ``output``, by default a new one in the shared folde
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.files import Folder
-from geomerge.functions.sql import exprs, quoted
+from geomerge.functions.sql import named, quoted
 from geomerge.hits import PLACE_RADIUS, totals_at_places, valid_hits
 from geomerge.operators.chunks import DEFAULT_CHUNK_SIZE
 from geomerge.operators.nearest import FeatureIndex
@@ -24,14 +24,10 @@ _SUMMED = ("hit", "score")
 def write_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the places as a new version that can be read by area, and describe each area as stored."""
     version = publish_layer(TableStore.at(spark, output), open_places(spark, data_dir), AREA_SIDE)
-    figures = exprs(
-        "count(*) AS features",
-        "coalesce(sum(hit), 0) AS hits",
-        "count(name) AS named",
-        "min(oid) AS min_oid",
-        "max(oid) AS max_oid",
+    figures = named(
+        features="count(*)", hits="coalesce(sum(hit), 0)", named="count(name)", min_oid="min(oid)", max_oid="max(oid)"
     )
-    return version.read(LAYER).groupBy(*exprs(f"{AREA} AS area")).agg(*figures)
+    return version.read(LAYER).groupBy(*named(area=AREA)).agg(*figures)
 
 
 def consolidate_layer(
@@ -43,12 +39,14 @@ def consolidate_layer(
     """
     places = open_places(spark, data_dir)
     points = places.points()
-    kept = spaced_points(points, ["oid"], radius, places.metric).selectExpr("*", "oid AS born")
+    kept = spaced_points(points, ["oid"], radius, places.metric).df.selectExpr("*", "oid AS born")
     absorbed = FeatureIndex(kept, radius, places.metric).matches(points, as_of="oid").selectExpr("oid", "match")
     survivors = materialize(
-        places.features.join(absorbed, "oid", "left").selectExpr("oid", "coalesce(match.oid, oid) AS survivor_oid", *_SUMMED)
+        places.features.join(absorbed, "oid", "left").selectExpr(
+            "oid", "coalesce(match.oid, oid) AS survivor_oid", *_SUMMED
+        )
     )
-    totals = survivors.groupBy(*exprs("survivor_oid AS oid")).agg(*exprs(*(f"sum({name}) AS {name}" for name in _SUMMED)))
+    totals = survivors.groupBy(*named(oid="survivor_oid")).agg(*named(**{name: f"sum({name})" for name in _SUMMED}))
     features = places.features.drop(*_SUMMED).join(totals, "oid").selectExpr(*map(quoted, places.features.columns))
 
     oid_map = survivors.drop(*_SUMMED)

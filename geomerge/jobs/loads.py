@@ -4,13 +4,15 @@ import logging
 import time
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
-from geomerge.functions.sql import exprs, quoted
+from geomerge.functions.sql import named, quoted
 from geomerge.operators.merge import INSERTED_BY, Matching, Merged, merge
 from geomerge.operators.records import typed_records
 from geomerge.operators.routing import STATUS, Reading, check_payloads
 from geomerge.operators.rules import FeedRules, Rule
+from geomerge.plans.checkpoints import measure, watch
+from geomerge.plans.joins import lookup
 from geomerge.sinks.layers import LAYER, layer_patch, whole_layer
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.layers import Layer
@@ -48,17 +50,17 @@ class Load:
         return replace(self, merged=Merged(layer, self.merged.edits))
 
     def _with_outcome(self, change: Change) -> Change:
-        writes = {**change.writes, REJECTED: Write(self.rejected)}
-        outcome = Observation()
         if self.statuses is None:
-            writes[REJECTED] = Write(self.rejected.observe(outcome, *exprs("count(*) AS rejected")))
+            rejected, outcome = watch(self.rejected, rejected="count(*)")
+            writes = {**change.writes, REJECTED: Write(rejected)}
         else:
-            counts = exprs(
-                "count_if(reason IS NULL) AS succeeded",
-                "count(reason) AS failed",
-                "coalesce(sum(if(reason IS NULL, records, 0)), 0) AS records",
+            statuses, outcome = watch(
+                self.statuses,
+                succeeded="count_if(reason IS NULL)",
+                failed="count(reason)",
+                records="coalesce(sum(if(reason IS NULL, records, 0)), 0)",
             )
-            writes[STATUSES] = Write(self.statuses.observe(outcome, *counts))
+            writes = {**change.writes, REJECTED: Write(self.rejected), STATUSES: Write(statuses)}
 
         def summary() -> dict[str, int]:
             figures = {**outcome.get, "duration_ms": int((time.monotonic() - self.started) * 1000)}
@@ -85,9 +87,9 @@ def load_payloads(
     per_feed = isinstance(rule, FeedRules)
     checked = check_payloads(payloads, feeds, layer.fields, layer.srid, reading, check_rules=per_feed)
     merged = merge(layer, checked.sound_records(*["rule"] * per_feed), rule, matching)
-    statuses = checked.statuses(merged.edits.failures)
-    verdicts = statuses.where("reason IS NOT NULL").selectExpr("payload_id", "reason", "first_bad_record")
-    return Load(merged, statuses, distinct_payloads(payloads).join(verdicts, "payload_id"), started)
+    statuses = measure(checked.statuses(merged.edits.failures))
+    verdicts = statuses.part("payload_id", "reason", "first_bad_record", where="reason IS NOT NULL")
+    return Load(merged, statuses.df, distinct_payloads(lookup(payloads, verdicts, ["payload_id"], "inner")), started)
 
 
 def load_uploads(layer: Layer, records: DataFrame, rule: Rule, matching: Matching = Matching()) -> Load:
@@ -98,7 +100,7 @@ def load_uploads(layer: Layer, records: DataFrame, rule: Rule, matching: Matchin
     failures = merged.edits.failures.selectExpr("unit AS upload_id", "error AS reason", "seq AS first_bad_seq")
     statuses = (
         records.groupBy("upload_id")
-        .agg(*exprs("count(*) AS records"))
+        .agg(*named(records="count(*)"))
         .join(failures, "upload_id", "left")
         .selectExpr("upload_id", f"{STATUS} AS status", "reason", "records", "first_bad_seq")
     )

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.geometry import WGS84
-from geomerge.functions.sql import exprs, literal, literal_array
+from geomerge.functions.sql import literal, literal_array, named
 from geomerge.hits import HIT_FIELDS
 from geomerge.jobs.loads import STATUSES, features_by_origin, load_payloads
 from geomerge.jobs.queue import QueueLoad
@@ -64,7 +64,7 @@ def load_places(
 def payload_update_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count hits and update names of existing places only. A payload with an unknown location fails whole."""
     load = load_payloads(*_inputs(spark, data_dir), Rule(Operation.EDIT, "+hit;name"))
-    updates = load.merged.edits.updates.groupBy("oid").agg(*exprs("count(*) AS updates"))
+    updates = load.merged.edits.updates.groupBy("oid").agg(*named(updates="count(*)"))
     return (
         load.publish(TableStore.at(spark, output))
         .read(LAYER)
@@ -87,7 +87,7 @@ def route_payloads(spark: SparkSession, data_dir: str, output: str | None = None
     unmatched = (
         index.unmatched(edits.selectExpr("unit", "seq", "x", "y"))
         .groupBy("unit")
-        .agg(*exprs("min(seq) AS seq", f"{literal(UNMATCHED)} AS error"))
+        .agg(*named(seq="min(seq)", error=literal(UNMATCHED)))
     )
     statuses = checked.statuses(unmatched)
     routed = distinct_payloads(payloads).drop("feed_id").join(statuses, "payload_id")
@@ -123,12 +123,12 @@ def incremental_load_resume(spark: SparkSession, data_dir: str, output: str | No
         reduce(DataFrame.union, reports)
         .groupBy("run_no")
         .agg(
-            *exprs(
-                "count(outcome) AS offered",
-                "count_if(outcome = 'SKIPPED') AS skipped",
-                f"count_if(outcome = '{SUCCESS}') AS succeeded",
-                f"count_if(outcome = '{FAILED}') AS failed",
-                "coalesce(sum(hit), 0) AS total_hit",
+            *named(
+                offered="count(outcome)",
+                skipped="count_if(outcome = 'SKIPPED')",
+                succeeded=f"count_if(outcome = '{SUCCESS}')",
+                failed=f"count_if(outcome = '{FAILED}')",
+                total_hit="coalesce(sum(hit), 0)",
             )
         )
     )

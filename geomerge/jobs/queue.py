@@ -8,7 +8,7 @@ from geomerge.jobs.loads import STATUSES, Load, load_payloads
 from geomerge.operators.merge import Matching
 from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Rule
-from geomerge.plans.skew import lookup
+from geomerge.plans.joins import lookup, unseen
 from geomerge.sinks.layers import POINTS_NOTE, read_layer
 from geomerge.sinks.store import Change, TableStore, Version
 
@@ -38,9 +38,10 @@ class QueueLoad:
         if load is None:
             pending = self.payloads
             if STATUSES in base:
-                pending = _by_status(pending, base, "left_anti")
-                if pending.isEmpty():
+                new_ids = unseen(pending.selectExpr("payload_id"), base.read(STATUSES), "payload_id")
+                if not new_ids.rows:
                     return None
+                pending = lookup(pending, new_ids, ["payload_id"], "left_semi")
             load = load_payloads(read_layer(base), pending, self.feeds, self.rule, self.matching, self.reading)
         self._earlier = base, load
         return load.as_patch(base)
@@ -52,10 +53,6 @@ class QueueLoad:
         earlier_base, load = self._earlier
         if earlier_base.notes[POINTS_NOTE] != base.notes[POINTS_NOTE]:
             return None
-        if STATUSES in base and not _by_status(load.statuses, base, "left_semi").isEmpty():
+        if STATUSES in base and not load.statuses.join(base.read(STATUSES), "payload_id", "left_semi").isEmpty():
             return None
         return load.onto(read_layer(base))
-
-
-def _by_status(payloads: DataFrame, base: Version, how: str) -> DataFrame:
-    return lookup(payloads, base.read(STATUSES).selectExpr("payload_id"), ["payload_id"], how)

@@ -14,9 +14,9 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomerge.functions.sql import Sql, double, exprs
+from geomerge.functions.sql import Sql, double, named
 from geomerge.plans.checkpoints import materialize, measure
-from geomerge.plans.skew import numbered
+from geomerge.plans.windows import numbered
 from geomerge.sinks.store import TableStore
 from geomerge.sources.load_log import BY_START, FAILED, IS_TIMED, SUCCESS, read_loads
 
@@ -44,7 +44,9 @@ def predict_load_duration(
     loads = read_loads(spark, data_dir, "started_at", "operation", "records", "duration_ms", where=IS_TIMED)
     model = fit_duration_model(loads.where(_before(cutoff)))
     saved = TableStore.at(spark, output).replace(**{DURATION_MODEL: model}).read(DURATION_MODEL)
-    return with_predicted_ms(loads.where(f"NOT {_before(cutoff)}"), saved).selectExpr("load_id", "duration_ms", "predicted_ms")
+    return with_predicted_ms(loads.where(f"NOT {_before(cutoff)}"), saved).selectExpr(
+        "load_id", "duration_ms", "predicted_ms"
+    )
 
 
 def fit_duration_model(loads: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def _weighted_lines(samples: DataFrame, weight: Sql) -> DataFrame:
     return materialize(
         samples.selectExpr("operation", "records", "duration_ms", f"{weight} AS weight")
         .groupBy("operation")
-        .agg(*exprs(*(f"sum(weight * {value}) / sum(weight) AS {name}" for name, value in moments.items())))
+        .agg(*named(**{name: f"sum(weight * {value}) / sum(weight)" for name, value in moments.items()}))
         .selectExpr(
             "operation",
             "if(xx - x * x > 1e-9 * xx, (xy - x * y) / (xx - x * x), 0) AS ms_per_record",

@@ -7,11 +7,11 @@ nearest place that puts the most known positions inside and the most new ones ou
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.functions.sql import Sql, exprs
+from geomerge.functions.sql import Sql, named
 from geomerge.hits import positioned
 from geomerge.operators.merge import DEFAULT_RADIUS
 from geomerge.operators.nearest import FeatureIndex
-from geomerge.operators.radius_join import split_by_nearness
+from geomerge.operators.radius_join import with_neighbour
 from geomerge.plans.checkpoints import materialize
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.tables import read_table
@@ -43,26 +43,26 @@ def learn_radii(records: DataFrame, places: Layer) -> DataFrame:
         .selectExpr("*", "if(known = coalesce(least_radius <= radius_m, false), positions, 0) AS correct")
         .groupBy("feed_id", "radius_m")
         .agg(
-            *exprs(
-                "sum(positions) AS positions",
-                "sum(if(known, positions, 0)) AS known",
-                "sum(if(is_held_out, positions, 0)) AS held_out",
-                "sum(if(is_held_out, 0, correct)) AS fitted",
-                "sum(if(is_held_out, correct, 0)) AS confirmed",
+            *named(
+                positions="sum(positions)",
+                known="sum(if(known, positions, 0))",
+                held_out="sum(if(is_held_out, positions, 0))",
+                fitted="sum(if(is_held_out, 0, correct))",
+                confirmed="sum(if(is_held_out, correct, 0))",
             )
         )
     )
-    pooled = scores.groupBy("radius_m").agg(*exprs("try_divide(sum(fitted), sum(positions - held_out)) AS pooled"))
+    pooled = scores.groupBy("radius_m").agg(*named(pooled="try_divide(sum(fitted), sum(positions - held_out))"))
     merit = f"struct(fitted + {_POOLED_WEIGHT} * coalesce(pooled, 0), -abs(radius_m - {DEFAULT_RADIUS}), radius_m)"
     return (
         scores.join(pooled, "radius_m")
         .groupBy("feed_id")
         .agg(
-            *exprs(
-                f"max_by(radius_m, {merit}) AS radius_m",
-                *(f"max({name}) AS {name}" for name in ("positions", "known", "held_out")),
-                f"try_divide(max_by(confirmed, {merit}), max(held_out)) AS accuracy",
-                f"try_divide(max(if(radius_m = {DEFAULT_RADIUS}, confirmed, 0)), max(held_out)) AS default_accuracy",
+            *named(
+                radius_m=f"max_by(radius_m, {merit})",
+                **{name: f"max({name})" for name in ("positions", "known", "held_out")},
+                accuracy=f"try_divide(max_by(confirmed, {merit}), max(held_out))",
+                default_accuracy=f"try_divide(max(if(radius_m = {DEFAULT_RADIUS}, confirmed, 0)), max(held_out))",
             )
         )
     )
@@ -71,16 +71,23 @@ def learn_radii(records: DataFrame, places: Layer) -> DataFrame:
 def _evidence(records: DataFrame, places: Layer) -> DataFrame:
     """Named positions counted by feed, label, fold and the least candidate radius that would match them."""
     horizon = max(CANDIDATE_RADII)
-    named = materialize(positioned(records.where("trim(name) <> ''"), "feed_id", _name_key("name")).distinct())
-    nearest = FeatureIndex.of(places, horizon).matches(named.selectExpr("x", "y").distinct())
-    known, new = split_by_nearness(named, places.points(_name_key("name")), horizon, places.metric, same=["name"])
+    reports = materialize(positioned(records.where("trim(name) <> ''"), "feed_id", _name_key("name")).distinct())
+    nearest = FeatureIndex.of(places, horizon).matches(reports.selectExpr("x", "y").distinct())
+    namesakes = places.points(_name_key("name"))
+    known, new = (
+        with_neighbour(reports, namesakes, horizon, places.metric, ["name"], how) for how in ("left_semi", "left_anti")
+    )
     least_radius = " ".join(f"WHEN match.distance <= {radius} THEN {radius}" for radius in CANDIDATE_RADII)
     return (
         known.selectExpr("*", "true AS known")
         .union(new.selectExpr("*", "false"))
         .join(nearest, ["x", "y"], "left")
-        .groupBy("feed_id", "known", *exprs(f"CASE {least_radius} END AS least_radius", f"pmod(xxhash64(x, y), {_FOLDS}) = 0 AS is_held_out"))
-        .agg(*exprs("count(*) AS positions"))
+        .groupBy(
+            "feed_id",
+            "known",
+            *named(least_radius=f"CASE {least_radius} END", is_held_out=f"pmod(xxhash64(x, y), {_FOLDS}) = 0"),
+        )
+        .agg(*named(positions="count(*)"))
     )
 
 

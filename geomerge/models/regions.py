@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.geometry import EARTH_RADIUS, XY
 from geomerge.functions.metrics import GEODESIC, Grid
-from geomerge.functions.sql import Sql, double, exprs
+from geomerge.functions.sql import Sql, double, named
 from geomerge.hits import distinct_positions
 from geomerge.operators.spacing import NotConverged
 from geomerge.plans.checkpoints import materialize
@@ -39,21 +39,27 @@ def learn_regions(positions: DataFrame, regions: int = REGIONS) -> DataFrame:
     """
     on_sphere = (f"{along} / {double(EARTH_RADIUS)} AS {axis}" for along, axis in zip(GEODESIC.place(XY), _AXES))
     points = materialize(positions.selectExpr("records", *on_sphere))
-    sums = exprs("sum(records) AS records", *(f"sum(records * {axis}) AS {axis}" for axis in _AXES))
-    summary = points.groupBy(*exprs(f"{_COARSE_CELLS.cell(_AXES)} AS cell")).agg(*sums).collect()
+    sums = named(records="sum(records)", **{axis: f"sum(records * {axis})" for axis in _AXES})
+    summary = points.groupBy(*named(cell=_COARSE_CELLS.cell(_AXES))).agg(*sums).collect()
     cells = np.array([row[1:] for row in sorted(summary)], dtype=float).reshape(-1, 4)
     centres = _starting_centres(_directions(cells[:, 1:]), cells[:, 0], regions) if summary else np.eye(3)[:1]
 
-    farthest = f"max(struct(cost, array({', '.join(_AXES)}) AS point)) AS farthest"
+    farthest = f"max(struct(cost, array({', '.join(_AXES)}) AS point))"
     for _ in range(_MAX_PASSES):
         assigned = points.selectExpr("*", f"inline(array({_nearest(centres)}))")
-        found = materialize(assigned.groupBy("region").agg(*sums, *exprs("sum(records * cost) AS cost", farthest)))
+        found = materialize(
+            assigned.groupBy("region").agg(*sums, *named(cost="sum(records * cost)", farthest=farthest))
+        )
         better = _improved(centres, sorted(found.collect()), regions)
         if better is None:
             latitudes = np.degrees(np.arctan2(centres[:, 2], np.hypot(centres[:, 0], centres[:, 1])))
             longitudes = np.degrees(np.arctan2(centres[:, 1], centres[:, 0]))
             return found.selectExpr(
-                "region", f"{_of_region(latitudes)} AS latitude", f"{_of_region(longitudes)} AS longitude", "records", "cost"
+                "region",
+                f"{_of_region(latitudes)} AS latitude",
+                f"{_of_region(longitudes)} AS longitude",
+                "records",
+                "cost",
             )
         centres = better
     raise NotConverged(f"the regions still move after {_MAX_PASSES} passes")
@@ -70,7 +76,9 @@ def _improved(centres: np.ndarray, found: list, regions: int) -> np.ndarray | No
 
     # Below this, a cost is float noise: it is a distance of under a tenth of a micrometre on Earth.
     noise = 1e-28
-    outliers = sorted((row.farthest for row in found if row.farthest.cost > noise), reverse=True)[: regions - len(found)]
+    outliers = sorted((row.farthest for row in found if row.farthest.cost > noise), reverse=True)[
+        : regions - len(found)
+    ]
     saving = float(lengths @ np.square(means - used).sum(axis=1))
     allowed = sum(TOLERANCE * row.cost + noise * row.records for row in found)
     if len(found) == len(centres) and not outliers and saving <= allowed:
@@ -103,7 +111,9 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 
 
 def _nearest(centres: np.ndarray) -> Sql:
-    costs = (" + ".join(f"pow({axis} - {double(along)}, 2)" for axis, along in zip(_AXES, centre)) for centre in centres)
+    costs = (
+        " + ".join(f"pow({axis} - {double(along)}, 2)" for axis, along in zip(_AXES, centre)) for centre in centres
+    )
     return f"array_min(array({', '.join(f'struct({cost} AS cost, {i} AS region)' for i, cost in enumerate(costs))}))"
 
 

@@ -6,15 +6,17 @@ boxes that cannot matter. So a probe meets a few boxes per level however the sit
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from geomerge.functions.geometry import RESOLUTION, XY, Point
 from geomerge.functions.metrics import FLOAT_MARGIN, Metric, length
-from geomerge.functions.sql import Sql, double, exprs
+from geomerge.functions.sql import Sql, double, named
 from geomerge.plans.checkpoints import materialize, measure, sized_for_join
-from geomerge.plans.skew import numbered
+from geomerge.plans.partitions import spread
+from geomerge.plans.windows import numbered
 
 FAN_OUT = 16
 SITE = Point.of("site")
@@ -23,21 +25,39 @@ _BOX_BYTES = 200
 _EXACT_BITS = 52
 
 
-def is_visible(site: Sql, as_of: str | None) -> Sql:
-    """True if a site exists at the moment in the column ``as_of``, or if no moment is given."""
-    return f"{site}.born <= {as_of}" if as_of else "true"
+def as_sites(points: DataFrame, metric: Metric, *keys: str, are_distinct: bool = False) -> DataFrame:
+    """``keys`` and a struct ``site`` per distinct point, with its lowest ``oid`` and its features' ``weight``."""
+    born, axes = "born" if "born" in points.columns else "bigint(NULL)", ", ".join(metric.axis_columns())
+    if are_distinct:
+        return points.selectExpr(*keys, f"struct({born} AS born, oid, x, y, 1L AS weight, {axes}) AS site")
+    site = f"struct(min({born}) AS born, min(oid) AS oid, x, y, count(*) AS weight, {axes})"
+    return points.groupBy(*keys, "x", "y").agg(*named(site=site)).drop("x", "y")
+
+
+def bounding_box(position: Sequence[Sql], metric: Metric) -> dict[str, Sql]:
+    """The aggregates ``low_<axis>`` and ``high_<axis>`` over a position on the metric's axes."""
+    return {
+        f"{side}_{axis}": f"{extreme}({along})"
+        for along, axis in zip(position, metric.axes)
+        for side, extreme in (("low", "min"), ("high", "max"))
+    }
+
+
+def is_visible(as_of: str | None) -> Sql:
+    """True if ``site`` exists at the moment in the column ``as_of``, or if no moment is given."""
+    return f"site.born <= {as_of}" if as_of else "true"
 
 
 class BoxSearch:
     """Nested bounding boxes over sites, kept as one table per level.
 
-    :param sites: a column ``bucket`` and a struct ``site`` of ``born``, ``oid``, ``x``, ``y``, ``weight``
-        and the metric's axes, in this order. A probe sees only the sites of its own bucket.
+    :param sites: the result of ``as_sites`` with a column ``bucket``. A probe sees only its own bucket.
     """
 
     def __init__(self, sites: DataFrame, metric: Metric):
         self._metric = metric
-        coarse, fine = _z_order([f"site.{axis}" for axis in metric.axes])
+        self._site_axes = [f"site.{axis}" for axis in metric.axes]
+        coarse, fine = _z_order(self._site_axes)
         on_curve = materialize(sites.selectExpr("bucket", "site", f"{coarse} AS coarse", f"{fine} AS fine"))
         ranked = measure(
             numbered(on_curve, ["coarse", "fine", "site.x", "site.y"], "rank", ["bucket"]).drop("coarse", "fine"),
@@ -58,7 +78,9 @@ class BoxSearch:
             for level, boxes in enumerate(levels)
         ][::-1]
 
-    def closest(self, probes: DataFrame, radius: float = math.inf, count: int = 1, as_of: str | None = None) -> DataFrame:
+    def closest(
+        self, probes: DataFrame, radius: float = math.inf, count: int = 1, as_of: str | None = None
+    ) -> DataFrame:
         """Pair each probe with its ``count`` nearest sites within ``radius`` and all that may tie with them.
 
         :param probes: distinct rows of ``bucket``, ``x``, ``y`` and any other columns.
@@ -73,7 +95,7 @@ class BoxSearch:
         for boxes in self._top_down:
             frontier = (
                 self._descend(frontier.drop("site"), boxes)
-                .where(is_visible("site", as_of))
+                .where(is_visible(as_of))
                 .selectExpr(
                     *probes.columns,
                     *self._metric.axes,
@@ -103,7 +125,7 @@ class BoxSearch:
             frontier = touched.where(f"NOT {enclosed}").selectExpr(
                 *probes.columns, *self._metric.axes, "box AS parent", "bound"
             )
-        in_range = f"{self._metric.distance(XY, SITE)} <= {double(radius)}"
+        in_range = f"{enclosed} OR {self._metric.distance(XY, SITE)} <= {double(radius)}"
         counted.append(self._descend(frontier, self._top_down[-1]).where(in_range))
         return reduce(DataFrame.union, (part.selectExpr(*probes.columns, "weight") for part in counted))
 
@@ -114,20 +136,22 @@ class BoxSearch:
 
     def _start(self, probes: DataFrame, radius: float) -> DataFrame:
         bound = double(radius + FLOAT_MARGIN)
-        return probes.selectExpr("*", *self._metric.axis_columns(), "0L AS parent", f"{bound} AS bound")
+        return spread(probes, *probes.columns).selectExpr(
+            "*", *self._metric.axis_columns(), "0L AS parent", f"{bound} AS bound"
+        )
 
     def _descend(self, frontier: DataFrame, boxes: DataFrame) -> DataFrame:
         return frontier.join(boxes, ["bucket", "parent"]).where(f"{self._gap} <= bound")
 
     def _enclosing_boxes(self, leaves: DataFrame, height: int) -> DataFrame:
         """All levels above the sites. A box is represented by its oldest site."""
-        extents = [f"min(low_{axis}) AS low_{axis}" for axis in self._metric.axes]
-        extents += [f"max(high_{axis}) AS high_{axis}" for axis in self._metric.axes]
-        ancestors = ", ".join(f"struct({level} AS level, box DIV {FAN_OUT**level} AS box)" for level in range(1, height))
+        ancestors = ", ".join(
+            f"struct({level} AS level, box DIV {FAN_OUT**level} AS box)" for level in range(1, height)
+        )
         return (
             leaves.selectExpr("* EXCEPT (box)", f"inline(array({ancestors}))")
             .groupBy("bucket", "level", "box")
-            .agg(*exprs("min(site) AS site", "sum(weight) AS weight", *extents))
+            .agg(*named(site="min(site)", weight="sum(weight)", **bounding_box(self._site_axes, self._metric)))
         )
 
 

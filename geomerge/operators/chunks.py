@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from geomerge.functions.sql import Sql
-from geomerge.plans.skew import numbered
+from geomerge.plans.windows import numbered
 
 DEFAULT_CHUNK_SIZE = 5000
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from geomerge.functions.sql import exprs, quoted, struct
+from geomerge.functions.sql import named, quoted, struct
 from geomerge.operators.rules import Action, BoundRule
 
 
@@ -33,8 +33,8 @@ def sum_deltas(records: DataFrame, rule: BoundRule, scope: Sequence[str] = ()) -
         "records": "sum(records)",
         "fields": struct({name: value(name) for name in records.schema["fields"].dataType.names}),
     }
-    columns = [f"{special.get(name, f'max_by({name}, seq)')} AS {name}" for name in records.columns if name not in keys]
-    summed = records.where(rule.sums_first).groupBy(*keys).agg(*exprs(*columns))
+    columns = {name: special.get(name, f"max_by({name}, seq)") for name in records.columns if name not in keys}
+    summed = records.where(rule.sums_first).groupBy(*keys).agg(*named(**columns))
     return summed if rule.sums_first == "true" else summed.unionByName(records.where(f"NOT {rule.sums_first}"))
 
 
@@ -50,4 +50,4 @@ def last_per_position(records: DataFrame) -> DataFrame:
 
 def _one_per_position(records: DataFrame, pick: str) -> DataFrame:
     rest = ", ".join(name for name in records.columns if name not in ("x", "y"))
-    return records.groupBy("x", "y").agg(*exprs(f"{pick}(struct({rest}), seq) AS _rest")).selectExpr("x", "y", "_rest.*")
+    return records.groupBy("x", "y").agg(*named(_rest=f"{pick}(struct({rest}), seq)")).selectExpr("x", "y", "_rest.*")

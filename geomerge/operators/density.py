@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from geomerge.functions.geometry import thousandths
 from geomerge.functions.metrics import Metric
-from geomerge.functions.sql import exprs
+from geomerge.functions.sql import named
 from geomerge.operators.linkage import clique_of, linked_groups
 from geomerge.operators.radius_join import near_pairs
 from geomerge.plans.checkpoints import materialize
-from geomerge.plans.skew import first_rows, lookup
+from geomerge.plans.joins import lookup
+from geomerge.plans.windows import first_rows
 
 
 def density_clusters(positions: DataFrame, radius: float, min_weight: int, metric: Metric) -> DataFrame:
@@ -20,7 +21,7 @@ def density_clusters(positions: DataFrame, radius: float, min_weight: int, metri
     :return: ``oid``, ``weight``, ``is_core`` and ``cluster_oid``, the cluster's lowest core oid or null.
     """
     in_cliques = materialize(positions.selectExpr("oid", "x", "y", "weight", f"{clique_of(radius, metric)} AS _cell"))
-    cliques = in_cliques.groupBy("_cell").agg(*exprs(f"sum(weight) >= {min_weight} AS is_core"))
+    cliques = in_cliques.groupBy("_cell").agg(*named(is_core=f"sum(weight) >= {min_weight}"))
     weighed = lookup(in_cliques, cliques, ["_cell"], "inner")
 
     # A heavy clique is core throughout. A light one has few positions, so only these need neighbours,
@@ -30,9 +31,9 @@ def density_clusters(positions: DataFrame, radius: float, min_weight: int, metri
         first_rows(pairs, ["oid"], ["other.oid"], min_weight)
         .groupBy("oid", "x", "y", "weight")
         .agg(
-            *exprs(
-                f"sum(other.weight) >= {min_weight} AS is_core",
-                f"collect_list(struct({thousandths('distance')} AS steps, other.oid AS neighbour)) AS neighbours",
+            *named(
+                is_core=f"sum(other.weight) >= {min_weight}",
+                neighbours=f"collect_list(struct({thousandths('distance')} AS steps, other.oid AS neighbour))",
             )
         )
     )
@@ -44,6 +45,6 @@ def density_clusters(positions: DataFrame, radius: float, min_weight: int, metri
         .selectExpr("oid", "weight", "inline(neighbours)")
         .join(cores.selectExpr("oid AS neighbour", "group_oid"), "neighbour", "left")
         .groupBy("oid", "weight")
-        .agg(*exprs("false", "min_by(group_oid, if(group_oid IS NULL, NULL, struct(steps, neighbour)))"))
+        .agg(*named(is_core="false", cluster_oid="min_by(group_oid, nvl2(group_oid, struct(steps, neighbour), NULL))"))
     )
     return cores.selectExpr("oid", "weight", "true AS is_core", "group_oid AS cluster_oid").union(others)

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 
 from geomerge.functions.geometry import XY
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric, length
-from geomerge.functions.sql import Sql, double, exprs
-from geomerge.operators.box_search import SITE, BoxSearch
-from geomerge.operators.nearest import as_sites
+from geomerge.functions.sql import Sql, all_of, double, named
+from geomerge.operators.box_search import SITE, BoxSearch, as_sites, bounding_box
 from geomerge.operators.radius_join import near_pairs
 from geomerge.plans.checkpoints import materialize, measure
-from geomerge.plans.skew import lookup
+from geomerge.plans.joins import lookup
 
-SMALL_CLIQUE = 256
+SMALL_CLIQUE = 2048
 """Two cliques are compared point by point if one of them has at most this many."""
 
 _TILE_SIDE_IN_RADII = 64
@@ -39,16 +38,12 @@ def clique_of(radius: float, metric: Metric) -> Sql:
 def linked_groups(points: DataFrame, radius: float, metric: Metric, small_clique: int = SMALL_CLIQUE) -> DataFrame:
     """Add ``group_oid``, the lowest ``oid`` of each row's group, to rows with a unique ``oid``, ``x`` and ``y``."""
     in_cliques = points.selectExpr("*", f"{clique_of(radius, metric)} AS _cell")
-    corners = [
-        f"{pick}({position}) AS {side}_{axis}"
-        for position, axis in zip(metric.place(XY), metric.axes)
-        for pick, side in (("min", "low"), ("max", "high"))
-    ]
-    summary = exprs("min(oid) AS clique", "min_by(x, oid) AS x", "min_by(y, oid) AS y", "count(*) AS size", *corners)
-    cliques = materialize(in_cliques.groupBy("_cell").agg(*summary))
-    members = lookup(in_cliques, cliques.selectExpr("_cell", "clique"), ["_cell"], "inner").drop("_cell")
+    box = bounding_box(metric.place(XY), metric)
+    summary = named(clique="min(oid)", x="min_by(x, oid)", y="min_by(y, oid)", size="count(*)", **box)
+    cliques = measure(in_cliques.groupBy("_cell").agg(*summary))
+    members = lookup(in_cliques, cliques.part("_cell", "clique"), ["_cell"], "inner").drop("_cell")
 
-    links = _links(cliques.drop("_cell"), members, radius, metric, small_clique)
+    links = _links(cliques.df.drop("_cell"), members, radius, metric, small_clique)
     roots = _lowest_connected(links, _TILE_SIDE_IN_RADII * (radius + FLOAT_MARGIN), metric)
     return lookup(members, roots.selectExpr("node AS clique", "root"), ["clique"]).selectExpr(
         *points.columns, "coalesce(root, clique) AS group_oid"
@@ -57,36 +52,45 @@ def linked_groups(points: DataFrame, radius: float, metric: Metric, small_clique
 
 def _links(cliques: DataFrame, members: DataFrame, radius: float, metric: Metric, small_clique: int) -> DataFrame:
     """Pairs ``a``, ``b`` of cliques that have points within the radius, with a position ``x``, ``y`` near both."""
-    gap = length(
-        [f"greatest(low_{axis} - other.high_{axis}, other.low_{axis} - high_{axis}, 0D)" for axis in metric.axes]
-    )
+    reach = double(radius + FLOAT_MARGIN)
+
+    def gap_to_other(low: str, high: str) -> Sql:
+        return length(
+            [f"greatest({low}{axis} - other.high_{axis}, other.low_{axis} - {high}{axis}, 0D)" for axis in metric.axes]
+        )
+
     neighbours = measure(
         near_pairs(cliques, cliques, 3 * radius, metric)
-        .where(f"clique < other.clique AND {gap} <= {double(radius + FLOAT_MARGIN)}")
-        .selectExpr(
-            "clique AS a",
-            "other.clique AS b",
-            "x",
-            "y",
-            f"distance <= {double(radius)} AS linked",
-            f"least(size, other.size) > {small_clique} AS both_large",
-        ),
-        hard="count_if(both_large AND NOT linked)",
+        .where(f"(size, clique) > (other.size, other.clique) AND {gap_to_other('low_', 'high_')} <= {reach}")
+        .selectExpr("clique AS a", "other.clique AS b", "x", "y", f"distance <= {double(radius)} AS linked", "other"),
+        largest_in_doubt="coalesce(max(if(linked, 0, other.size)), 0)",
     )
+    links = neighbours.df.where("linked").selectExpr("a", "b", "x", "y")
+    if not neighbours.figures["largest_in_doubt"]:
+        return links
+
     # Where the cliques' first points are too far apart but their boxes are not, the members decide.
-    in_doubt = neighbours.df.where("NOT linked")
+    in_doubt = neighbours.df.where("NOT linked").selectExpr("a", "b AS bucket", "other")
     sites = as_sites(members, metric, "clique")
-    probes = sites.selectExpr("clique AS a", "site.x", "site.y").join(in_doubt.selectExpr("a", "b AS bucket", "both_large"), "a")
     targets = sites.selectExpr("clique AS bucket", "site")
-    touching = [probes.where("NOT both_large").join(targets, "bucket").where(f"{metric.distance(XY, SITE)} <= {double(radius)}")]
-    if neighbours.figures["hard"]:
-        large = targets.join(in_doubt.where("both_large").selectExpr("b AS bucket"), "bucket", "left_semi")
-        touching.append(BoxSearch(large, metric).closest(probes.where("both_large"), radius))
-
-    links = neighbours.df.where("linked").selectExpr("a", "b", "x", "y")
-    for pairs in touching:
-        links = links.union(pairs.groupBy("a", "bucket").agg(*exprs("min(x)", "min_by(y, x)")))
-    return links
+    probes = (
+        sites.selectExpr("clique AS a", *(f"site.{name}" for name in ("x", "y", *metric.axes)))
+        .join(in_doubt, "a")
+        .where(f"{gap_to_other('', '')} <= {reach}")
+    )
+    in_range = [
+        "bucket = target",
+        f"{length([f'{axis} - site.{axis}' for axis in metric.axes])} <= {reach}",
+        f"{metric.distance(XY, SITE)} <= {double(radius)}",
+    ]
+    is_small = f"other.size <= {small_clique}"
+    touching = probes.where(is_small).join(targets.withColumnRenamed("bucket", "target"), all_of(in_range), "left_semi")
+    touching = touching.selectExpr("a", "bucket", "x", "y")
+    if neighbours.figures["largest_in_doubt"] > small_clique:
+        search = BoxSearch(targets.join(in_doubt.where(f"NOT {is_small}"), "bucket", "left_semi"), metric)
+        hard = probes.where(f"NOT {is_small}").selectExpr(*touching.columns)
+        touching = touching.union(search.closest(hard, radius).selectExpr(*touching.columns))
+    return links.union(touching.groupBy("a", "bucket").agg(*named(x="min(x)", y="min_by(y, x)")))
 
 
 def _lowest_connected(links: DataFrame, tile_side: float, metric: Metric) -> DataFrame:
@@ -99,7 +103,7 @@ def _lowest_connected(links: DataFrame, tile_side: float, metric: Metric) -> Dat
     )
     # A node on a border has a root in each tile around it, and these roots belong together.
     nodes = measure(
-        trees.groupBy("node").agg(*exprs("min(root) AS root", "collect_set(root) AS roots", "min(struct(x, y)) AS near")),
+        trees.groupBy("node").agg(*named(root="min(root)", roots="collect_set(root)", near="min(struct(x, y))")),
         on_borders="count_if(size(roots) > 1)",
     )
     roots = nodes.df.selectExpr("node", "root")

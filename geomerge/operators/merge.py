@@ -10,18 +10,21 @@ from enum import StrEnum
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from geomerge.functions.geometry import thousandths
 from geomerge.functions.metrics import Grid, Metric
-from geomerge.functions.sql import Sql, exprs, literal, quoted, struct
+from geomerge.functions.sql import Sql, literal, named, quoted, struct
 from geomerge.operators.deltas import first_per_position, sum_deltas
-from geomerge.operators.nearest import MATCH_BYTES, FeatureIndex
+from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.rules import BoundRule, FeedRules, Operation, Rule
 from geomerge.operators.spacing import MAX_PASSES, spaced_points
 from geomerge.operators.updates import apply_updates, fold_updates
 from geomerge.plans.checkpoints import materialize, measure, observed, sized_for_join
 from geomerge.plans.concurrency import run_together
-from geomerge.plans.skew import first_rows, lookup, numbered
+from geomerge.plans.joins import lookup
+from geomerge.plans.windows import first_rows, numbered
 from geomerge.sources.layers import Layer
 
 DEFAULT_RADIUS = 10
@@ -30,8 +33,6 @@ UNMATCHED = "unmatched"
 INSERTED_BY = "inserted_by"
 """The column that tells which record created a feature: a struct of ``id`` and ``record_no``, or null."""
 
-_UNIT_BYTES = 24
-
 
 class Visibility(StrEnum):
     """Which features an upserted record can match."""
@@ -68,6 +69,12 @@ class Edits:
     """``unit``, ``seq`` and ``error`` of the first fault of each failed unit, or every rejected record."""
     rule: BoundRule
 
+    @cached_property
+    def changes(self) -> DataFrame:
+        """The updates folded into one row per feature, marked for a broadcast if they are few."""
+        folded = measure(fold_updates(self.updates, self.rule))
+        return sized_for_join(folded.df, folded.size_bytes)
+
 
 @dataclass(frozen=True, eq=False)
 class Merged:
@@ -93,7 +100,7 @@ class Merged:
             features = features.unionByName(_as_features(self.edits.inserts, self.before), allowMissingColumns=True)
         if self.edits.updates is None:
             return features.selectExpr("*", "false AS _touched")
-        return apply_updates(features, fold_updates(self.edits.updates, self.edits.rule))
+        return apply_updates(features, self.edits.changes)
 
 
 def merge(layer: Layer, records: DataFrame, rule: Rule | FeedRules, matching: Matching = Matching()) -> Merged:
@@ -121,7 +128,9 @@ class _Placement:
         if operations == {Operation.EDIT}:
             placed = self._index(self.layer.points()).nearest(records).selectExpr("* EXCEPT (match)", "match.oid")
             updates, failures = _split_off_failures(_flag_unmatched(placed))
-            return Edits(None, sum_deltas(updates, self.rule, ["unit"]) if sums_per_unit else updates, failures, self.rule)
+            return Edits(
+                None, sum_deltas(updates, self.rule, ["unit"]) if sums_per_unit else updates, failures, self.rule
+            )
 
         (valid, failures), last_oid, stored = run_together(
             records.sparkSession,
@@ -141,7 +150,7 @@ class _Placement:
         inserts, updates = self._in_sequence(valid, stored, last_oid)
         if Operation.EDIT in operations:
             updates, unmatched = _split_off_failures(_flag_unmatched(updates))
-            failures = failures.union(unmatched)
+            failures = failures.union(unmatched) if "error" in records.columns else unmatched
         return Edits(inserts, updates, failures, self.rule)
 
     def _against_snapshot(self, valid: DataFrame, stored: FeatureIndex, last_oid: int) -> tuple[DataFrame, DataFrame]:
@@ -161,37 +170,42 @@ class _Placement:
     def _in_sequence(self, valid: DataFrame, stored: FeatureIndex, last_oid: int) -> tuple[DataFrame, DataFrame]:
         """The inserts and the updates of records that also see what earlier ones inserted."""
         is_add, is_upsert = (f"{self.rule.operation} = {literal(kind)}" for kind in (Operation.ADD, Operation.UPSERT))
-        seeking = valid.where(f"NOT {is_add}")
+        added, seeking = valid.where(is_add), valid.where(f"NOT {is_add}")
         # Only the first upsert at a position can insert: whatever it finds or creates, later ones find too.
-        opener = f"min_by(struct({', '.join(valid.columns)}), if({is_upsert}, seq, NULL)) AS opener"
-        positions = measure(stored.matches(seeking.groupBy("x", "y").agg(*exprs(opener)), how="left"))
-        unknown = positions.df.where("match IS NULL AND opener IS NOT NULL").selectExpr("opener.*")
-
-        added = valid.where(is_add)
-        if Operation.ADD in self.rule.operations:
-            unknown = self._index(added.selectExpr("0L AS oid", "x", "y", "seq AS born")).unmatched(unknown, as_of="seq")
-        founders = spaced_points(
-            unknown, _order(valid), self.matching.radius, self._metric, max_passes=self.matching.max_passes
+        grouped = seeking.groupBy("x", "y").agg(*named(seq=f"min(if({is_upsert}, seq, NULL))", records="count(*)"))
+        positions = materialize(stored.matches(grouped, how="left").withColumnRenamed("match", "older"))
+
+        unknown = positions.where("older IS NULL AND seq IS NOT NULL").selectExpr("seq", "x", "y")
+        may_add = Operation.ADD in self.rule.operations
+        if may_add:
+            unknown = self._index(added.selectExpr("0L AS oid", "x", "y", "seq AS born")).unmatched(unknown, "seq")
+        founders = spaced_points(unknown, _order(valid), self.matching.radius, self._metric, self.matching.max_passes)
+        inserts = _with_new_oids(
+            added.unionByName(lookup(seeking, founders.part("seq"), ["seq"], "left_semi")), last_oid
         )
-        inserts = _with_new_oids(added.union(founders), last_oid)
-
-        inserted = self._index(inserts.selectExpr("oid", "x", "y", "seq AS born"))
-        newer = inserted.matches(seeking.selectExpr("seq", "x", "y"), as_of="seq").selectExpr("seq", "match AS newer")
-        older = sized_for_join(positions.df.selectExpr("x", "y", "match AS older"), positions.rows * MATCH_BYTES)
-        updates = (
-            seeking.join(older, ["x", "y"], "left")
-            .join(newer, "seq", "left")
-            .where("newer.born IS DISTINCT FROM seq")
-            .selectExpr(*valid.columns, "if(newer.steps < older.steps, newer.oid, coalesce(older.oid, newer.oid)) AS oid")
+        spaced_oids = None if may_add else range(last_oid + 1, last_oid + 1 + founders.rows)
+        inserted = self._index(inserts.selectExpr("oid", "x", "y", "seq AS born"), spaced_oids)
+        return inserts, self._in_turn(seeking, positions.drop("seq"), inserted)
+
+    @staticmethod
+    def _in_turn(records: DataFrame, positions: DataFrame, inserted: FeatureIndex) -> DataFrame:
+        """The records that insert nothing, each with the ``oid`` that was nearest at its turn."""
+        placed = lookup(records, inserted.matches(positions, how="left"), ["x", "y"], counts="records", reused=True)
+        # Nearly every record comes after the insert that ends up nearest to it. The rest search on their own.
+        early = placed.where("match.born > seq").drop("match")
+        newer_wins = f"older IS NULL OR {thousandths('match.distance')} < {thousandths('older.distance')}"
+        return (
+            placed.where("match IS NULL OR match.born < seq")
+            .unionByName(inserted.matches(early, as_of="seq", how="left"))
+            .selectExpr(*records.columns, f"if({newer_wins}, match.oid, older.oid) AS oid")
         )
-        return inserts, updates
 
     @property
     def _metric(self) -> Metric:
         return self.matching.metric or self.layer.metric
 
-    def _index(self, points: DataFrame) -> FeatureIndex:
-        return FeatureIndex(points, self.matching.radius, self._metric)
+    def _index(self, points: DataFrame, spaced_oids: range | None = None) -> FeatureIndex:
+        return FeatureIndex(points, self.matching.radius, self._metric, spaced_oids=spaced_oids)
 
     def _last_oid(self) -> int:
         return observed(self.layer.features.selectExpr("oid"), last="coalesce(max(oid), 0)")["last"]
@@ -199,7 +213,7 @@ class _Placement:
 
 def _flag_unmatched(placed: DataFrame) -> DataFrame:
     earlier = "error" if "error" in placed.columns else "NULL"
-    return placed.withColumn("error", *exprs(f"coalesce({earlier}, if(oid IS NULL, '{UNMATCHED}', NULL))"))
+    return placed.withColumn("error", F.expr(f"coalesce({earlier}, if(oid IS NULL, '{UNMATCHED}', NULL))"))
 
 
 def _split_off_failures(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -209,15 +223,15 @@ def _split_off_failures(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     if "error" not in columns:
         return records, records.where("false").selectExpr(*fault, f"{literal(None)} AS error")
     if "source" in columns:
-        records = records.withColumn("source", *exprs("if(error IS NULL, NULL, source)"))
-    stored = measure(records, faults="count(error)")
-    faults = stored.df.where("error IS NOT NULL").selectExpr(*fault, "error")
+        records = records.withColumn("source", F.expr("if(error IS NULL, NULL, source)"))
+    stored = materialize(records)
+    faults = stored.where("error IS NOT NULL").selectExpr(*fault, "error")
     if "unit" not in columns:
-        return stored.df.where("error IS NULL").drop("error"), faults
+        return stored.where("error IS NULL").drop("error", "source"), faults
     # An invalid record outranks an unmatched one as the reason.
-    first_faults = materialize(first_rows(faults, ["unit"], [f"error = '{UNMATCHED}'", "seq"]).drop("rank"))
-    failed = sized_for_join(first_faults.selectExpr("unit"), stored.figures["faults"] * _UNIT_BYTES)
-    return lookup(stored.df.drop("error"), failed, ["unit"], "left_anti"), first_faults
+    failures = measure(first_rows(faults, ["unit"], [f"error = '{UNMATCHED}'", "seq"]).drop("rank"))
+    whole = lookup(stored.drop("error"), failures.part("unit"), ["unit"], "left_anti", reused=True)
+    return whole, sized_for_join(failures.df, failures.size_bytes)
 
 
 def _order(records: DataFrame) -> list[Sql]:

@@ -5,64 +5,72 @@ cost nothing. The two meet in an equi-join on grid cells.
 
 Where a cell holds more than ``CELL_CAPACITY`` sites, that join would compare too many pairs. Those
 sites are searched with ``BoxSearch`` instead, which gives the same answers.
+
+The nearest feature is the one with the least rounded distance, and among those the lowest oid.
 """
 
 from pyspark.sql import DataFrame
 
-from geomerge.functions.geometry import XY, thousandths
+from geomerge.functions.geometry import RESOLUTION, XY, thousandths
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric
-from geomerge.functions.sql import Sql, double, exprs
-from geomerge.operators.box_search import SITE, BoxSearch, is_visible
-from geomerge.plans.checkpoints import materialize, measure, observed, sized_for_join
-from geomerge.plans.skew import lookup
+from geomerge.functions.sql import Sql, all_of, double, named
+from geomerge.operators.box_search import SITE, BoxSearch, as_sites, is_visible
+from geomerge.plans.checkpoints import fits_broadcast, materialize, measure, observed, sized_for_join
+from geomerge.plans.columns import with_columns_once
+from geomerge.plans.concurrency import run_together
+from geomerge.plans.joins import lookup
 from geomerge.sources.layers import Layer
 
-CELL_CAPACITY = 2048
+CELL_CAPACITY = 1024
+
+NEARNESS = f"struct({thousandths('distance')} AS steps, site.oid)"
+"""What the candidates of one position are ranked by."""
 
-MATCH = f"if(site IS NULL, NULL, struct({thousandths('distance')} AS steps, site.born, site.oid, distance))"
-"""A candidate as a struct that sorts by rounded distance, then stored before inserted, then by oid."""
+# A site is copied into at most eight cells, and a probe reaches into as many.
+_BYTES_PER_SITE = 8 * 120
+_BYTES_PER_PROBE = 8 * 24
 
-MATCH_BYTES = 80
-_SITE_BYTES = 320
+_FEATURES_PER_SAMPLE = 16
+_FEATURES_PER_PROBE_TO_NARROW = 8
 
 
 class FeatureIndex:
     """The points of a layer, sized up for any number of searches within one radius.
 
     :param points: ``oid``, ``x`` and ``y`` of the features. An optional column ``born`` holds the moment
-        from which a feature exists.
+        from which a feature exists. Later features must have higher oids.
+    :param spaced_oids: a range that holds all oids, given only if the features are known to lie more than
+        ``radius`` apart. They can then be neither crowded nor repeated, and need no sizing up.
     """
 
-    def __init__(self, points: DataFrame, radius: float, metric: Metric, capacity: int = CELL_CAPACITY):
+    def __init__(
+        self,
+        points: DataFrame,
+        radius: float,
+        metric: Metric,
+        capacity: int = CELL_CAPACITY,
+        spaced_oids: range | None = None,
+    ):
         self._radius, self._metric, self._grid = radius, metric, Grid.for_radius(radius)
-        per_cell = points.groupBy(*exprs(self._grid.cell(metric.place(XY)))).count()
-        size = observed(per_cell, features="coalesce(sum(count), 0)", fullest="coalesce(max(count), 0)")
-
-        site_axes = [f"site.{axis}" for axis in metric.axes]
-        sites = as_sites(points, metric)
-        self._crowded_cells = self._boxes = None
-        if size["fullest"] > capacity:
-            sites = materialize(sites.selectExpr("site", f"{self._grid.cell(site_axes)} AS bucket"))
-            crowded = measure(sites.groupBy("bucket").count().where(f"count > {capacity}").drop("count"))
-            if crowded.rows:
-                self._crowded_cells = crowded.join_side(row_bytes=16)
-                self._boxes = BoxSearch(sites.join(self._crowded_cells, "bucket", "left_semi"), metric)
-                sites = sites.join(self._crowded_cells, "bucket", "left_anti")
-        in_cells = sites.selectExpr("site", f"explode({self._grid.cells_near(site_axes, radius)}) AS _site_cell")
-        self._sites = sized_for_join(in_cells, size["features"] * _SITE_BYTES)
+        self._points = points.selectExpr("*", f"{self._grid.cell(metric.place(XY))} AS bucket")
+        self._is_spaced, self._crowded_cells, self._boxes = spaced_oids is not None, None, None
+        self._features, oids, fullest = (len(spaced_oids), spaced_oids, 0) if self._is_spaced else self._size_up()
+        self._nearness = _packed_nearness(radius, oids)
+        if fullest > capacity / 2:
+            self._move_crowds_to_boxes(capacity)
 
     @classmethod
-    def of(cls, layer: Layer, radius: float, metric: Metric | None = None) -> "FeatureIndex":
-        """The index of a layer's located features."""
-        return cls(layer.points(), radius, metric or layer.metric)
+    def of(cls, layer: Layer, radius: float) -> "FeatureIndex":
+        """The index of a layer's located features under its own metric."""
+        return cls(layer.points(), radius, layer.metric)
 
     def nearest(self, records: DataFrame) -> DataFrame:
         """Add ``match`` to rows that may repeat their ``x`` and ``y`` or have none. Reads them twice.
 
-        ``match`` has the ``oid``, ``born`` and ``distance`` of the nearest feature in range, or is null.
+        ``match`` has the ``oid`` and the ``distance`` of the nearest feature in range, or is null.
         """
-        matches = measure(self.matches(records.selectExpr("x", "y").distinct()))
-        return lookup(records, matches.join_side(MATCH_BYTES), ["x", "y"])
+        positions = records.groupBy("x", "y").agg(*named(_records="count(*)"))
+        return lookup(records, self.matches(positions, how="left"), ["x", "y"], counts="_records")
 
     def matches(self, probes: DataFrame, as_of: str | None = None, how: str = "inner") -> DataFrame:
         """Add ``match`` to distinct rows with ``x`` and ``y``.
@@ -70,14 +78,13 @@ class FeatureIndex:
         :param as_of: a column comparable to ``born``. Features born after it are not seen.
         :param how: ``inner`` drops the rows without a match, and ``left`` keeps them.
         """
-        pairs = self._pairs(probes, 1, as_of, how)
-        return pairs.groupBy(*probes.columns).agg(*exprs(f"min({MATCH}) AS match"))
+        return self._pairs(probes, 1, as_of, how).groupBy(*probes.columns).agg(*named(match=_best(self._nearness)))
 
     def unmatched(self, probes: DataFrame, as_of: str | None = None) -> DataFrame:
         """Those of the distinct rows that have no feature in range."""
         if self._boxes is not None:
             return self.matches(probes, as_of, "left").where("match IS NULL").drop("match")
-        return self._join_sites(probes, as_of, "left_anti").selectExpr(*probes.columns)
+        return self._join(*self._prepared(probes), as_of, "left_anti").drop(*self._metric.axes)
 
     def candidates(self, probes: DataFrame, count: int) -> DataFrame:
         """Pair distinct rows with sites in range, among them the ``count`` nearest and all that tie.
@@ -89,55 +96,111 @@ class FeatureIndex:
 
     def count_in_range(self, probes: DataFrame, name: str) -> DataFrame:
         """The distinct rows that have features in range, with their number in the column ``name``."""
-        weights = self._join_sites(probes, None, "inner").selectExpr(*probes.columns, "site.weight")
+        probes, sites = self._prepared(probes)
+        weights = self._join(probes, sites, None, "inner").selectExpr(*probes.columns, "site.weight")
         if self._boxes is not None:
             in_boxes = self._boxes.weights_within(self._near_crowds(probes), self._radius)
             weights = weights.unionByName(in_boxes.drop("bucket"))
-        return weights.groupBy(*probes.columns).agg(*exprs(f"sum(weight) AS {name}"))
+        return weights.groupBy(*probes.columns).agg(*named(**{name: "sum(weight)"}))
 
     @property
     def _distance(self) -> Sql:
         return self._metric.distance(XY, SITE)
 
+    def _size_up(self) -> tuple[int, range, int]:
+        """The number of features, the range of their oids, and about how many the fullest cell holds."""
+        # Counting a sample per cell, and all others together, spares this pass a large shuffle.
+        sampled_cell = f"if(xxhash64(oid, x, y) & {_FEATURES_PER_SAMPLE - 1} = 0, bucket, NULL)"
+        per_cell = self._points.groupBy(*named(cell=sampled_cell)).agg(
+            *named(features="count(*)", low="min(oid)", high="max(oid)")
+        )
+        figures = observed(
+            per_cell, features="sum(features)", low="min(low)", high="max(high)", sampled="max(nvl2(cell, features, 0))"
+        )
+        features, low, high, sampled = (value or 0 for value in figures.values())
+        return features, range(low, high + 1), sampled * _FEATURES_PER_SAMPLE
+
+    def _move_crowds_to_boxes(self, capacity: int) -> None:
+        sites = as_sites(self._points, self._metric, "bucket")
+        crowded = measure(sites.groupBy("bucket").count().where(f"count > {capacity}").drop("count"))
+        if crowded.rows:
+            self._crowded_cells = sized_for_join(crowded.df, crowded.size_bytes)
+            self._boxes = BoxSearch(sites.join(self._crowded_cells, "bucket", "left_semi"), self._metric)
+            self._points = self._points.join(self._crowded_cells, "bucket", "left_anti")
+
+    def _prepared(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The probes, stored if they will be read again, and the sites in every cell that they might need.
+
+        A few probes, such as one batch of a stream, do not make a large layer shuffle: only the features
+        in the cells around them get past the scan.
+        """
+        spark, points, size = probes.sparkSession, self._points, self._features * _BYTES_PER_SITE
+        if self._boxes is not None or not fits_broadcast(spark, size):
+            stored = measure(probes)
+            probes, are_few = stored.df, stored.rows * _FEATURES_PER_PROBE_TO_NARROW < self._features
+            if are_few and fits_broadcast(spark, stored.rows * _BYTES_PER_PROBE):
+                reached = self._in_reached_cells(probes).selectExpr("bucket")
+                points = points.join(reached.hint("broadcast"), "bucket", "left_semi")
+        cells = self._grid.cells_near([f"site.{axis}" for axis in self._metric.axes], self._radius)
+        sites = as_sites(points, self._metric, are_distinct=self._is_spaced)
+        return probes, sized_for_join(sites.selectExpr("site", f"explode({cells}) AS _site_cell"), size)
+
     def _pairs(self, probes: DataFrame, count: int, as_of: str | None, how: str) -> DataFrame:
-        pairs = self._join_sites(probes, as_of, how).selectExpr(*probes.columns, "site", f"{self._distance} AS distance")
+        probes, sites = self._prepared(probes)
+        in_cells = self._join(probes, sites, as_of, how)
+        pairs = in_cells.selectExpr(*probes.columns, "site", f"{self._distance} AS distance")
         if self._boxes is None:
             return pairs
-        return pairs.unionByName(self._boxes.closest(self._near_crowds(probes), self._radius, count, as_of).drop("bucket"))
+        in_boxes = self._boxes.closest(self._near_crowds(probes), self._radius, count, as_of)
+        return pairs.unionByName(in_boxes.drop("bucket"))
 
-    def _join_sites(self, probes: DataFrame, as_of: str | None, how: str) -> DataFrame:
+    def _join(self, probes: DataFrame, sites: DataFrame, as_of: str | None, how: str) -> DataFrame:
         axes, reach = self._metric.axes, double(self._radius + FLOAT_MARGIN)
         conditions = [
             f"{self._grid.cell(axes)} = _site_cell",
             *(f"abs(site.{axis} - {axis}) <= {reach}" for axis in axes),
-            is_visible("site", as_of),
+            is_visible(as_of),
             f"{self._distance} <= {double(self._radius)}",
         ]
+        # This also keeps Catalyst from moving the join below the grouping that made the probes distinct.
+        on_axes = with_columns_once(probes, **dict(zip(axes, self._metric.place(XY))))
+        return on_axes.join(sites, all_of(conditions), how)
+
+    def _in_reached_cells(self, probes: DataFrame) -> DataFrame:
+        """The probes once for each cell in their reach, as ``bucket``."""
+        cells = self._grid.cells_near(self._metric.axes, self._radius)
         on_axes = probes.selectExpr("*", *self._metric.axis_columns())
-        return on_axes.join(self._sites, *exprs(" AND ".join(conditions)), how)
+        return on_axes.selectExpr(*probes.columns, f"explode({cells}) AS bucket")
 
     def _near_crowds(self, probes: DataFrame) -> DataFrame:
-        """The probes once for each crowded cell in their reach, which becomes their ``bucket``."""
-        return (
-            probes.selectExpr("*", *self._metric.axis_columns())
-            .selectExpr(*probes.columns, f"explode({self._grid.cells_near(self._metric.axes, self._radius)}) AS bucket")
-            .join(self._crowded_cells, "bucket", "left_semi")
-        )
+        return self._in_reached_cells(probes).join(self._crowded_cells, "bucket", "left_semi")
 
 
 def nearest_anywhere(positions: DataFrame, points: DataFrame, metric: Metric) -> DataFrame:
-    """Add ``match`` to distinct positions: the nearest of ``points`` however far, or null if there is none."""
-    search = BoxSearch(as_sites(points, metric).selectExpr("0L AS bucket", "site"), metric)
-    probes = materialize(positions.selectExpr("*", "0L AS bucket"))
+    """Add ``match`` to rows with ``x`` and ``y``: the nearest of ``points`` however far, or null if there is none."""
+    search, probes = run_together(
+        positions.sparkSession,
+        [
+            lambda: BoxSearch(as_sites(points, metric).selectExpr("0L AS bucket", "site"), metric),
+            lambda: materialize(positions.selectExpr("*", "0L AS bucket")),
+        ],
+    )
     pairs = search.closest(probes.selectExpr("bucket", "x", "y"))
-    return probes.drop("bucket").join(pairs.groupBy("x", "y").agg(*exprs(f"min({MATCH}) AS match")), ["x", "y"], "left")
+    return probes.drop("bucket").join(pairs.groupBy("x", "y").agg(*named(match=_best(NEARNESS))), ["x", "y"], "left")
+
+
+def _best(nearness: Sql) -> Sql:
+    """The aggregate that picks a position's match from its candidates."""
+    rank = f"if(site IS NULL, NULL, {nearness})"
+    parts = ", ".join(
+        f"min_by({value}, {rank}) AS {value.split('.')[-1]}" for value in ("site.oid", "site.born", "distance")
+    )
+    return f"if(count(distance) = 0, NULL, struct({parts}))"
 
 
-def as_sites(points: DataFrame, metric: Metric, *keys: str) -> DataFrame:
-    """One struct ``site`` per distinct point: its oldest feature and the number of features on it."""
-    if "born" in points.columns:
-        identity = "min(born) AS born, min_by(oid, born) AS oid"
-    else:
-        identity = "bigint(NULL) AS born, min(oid) AS oid"
-    site = f"struct({identity}, x, y, count(*) AS weight, {', '.join(metric.axis_columns())}) AS site"
-    return points.groupBy(*keys, "x", "y").agg(*exprs(site)).drop("x", "y")
+def _packed_nearness(radius: float, oids: range) -> Sql:
+    """``NEARNESS`` as one integer if it fits, which Spark can aggregate by hashing instead of sorting."""
+    span = oids.stop - oids.start
+    if (radius / RESOLUTION + 2) * span >= 2**62:
+        return NEARNESS
+    return f"bigint({thousandths('distance')}) * {span}L + (site.oid - {oids.start}L)"

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from geomerge.functions.geometry import XY, Point
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric
-from geomerge.functions.sql import Sql, double
-from geomerge.plans.skew import lookup
+from geomerge.functions.sql import Sql, all_of, double, named
+from geomerge.plans.joins import lookup
 
 _OTHER = Point.of("other")
 _RADIUS_CLASS_RATIO = 4
@@ -30,17 +29,23 @@ def near_pairs(points: DataFrame, others: DataFrame, radius: float, metric: Metr
     )
 
 
-def split_by_nearness(
-    points: DataFrame, others: DataFrame, radius: float, metric: Metric, same: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """The points that have a row of ``others`` within ``radius``, and those that have none.
+def with_neighbour(
+    points: DataFrame,
+    others: DataFrame,
+    radius: float,
+    metric: Metric,
+    same: Sequence[str] = (),
+    how: str = "left_semi",
+) -> DataFrame:
+    """The points that have a row of ``others`` within ``radius``, or with ``left_anti`` those that have none.
 
     :param same: columns in which the two rows must also be equal.
     """
     left, right, near = _gridded(points, others.selectExpr("x", "y", *same), radius, metric)
-    right = right.withColumnRenamed("_cell", "_other_cell")
-    condition = F.expr(" AND ".join(["_cell = _other_cell", *(f"{name} = other.{name}" for name in same), near]))
-    return tuple(left.join(right, condition, how).selectExpr(*points.columns) for how in ("left_semi", "left_anti"))
+    conditions = ["_cell = _other_cell", *(f"{name} = other.{name}" for name in same), near]
+    return left.join(right.withColumnRenamed("_cell", "_other_cell"), all_of(conditions), how).drop(
+        "_cell", *metric.axes
+    )
 
 
 def radius_join(points: DataFrame, features: DataFrame, radius: float | str, metric: Metric) -> DataFrame:
@@ -54,21 +59,16 @@ def radius_join(points: DataFrame, features: DataFrame, radius: float | str, met
     :param radius: a constant, or the column of ``points`` with each row's own finite radius.
     :return: the columns of ``points``, the other columns of ``features``, and ``distance``.
     """
-    spots = features.selectExpr("x", "y").distinct()
-    if isinstance(radius, str):
-        circle = ["x", "y", radius]
-        points = points.where(f"{radius} >= 0")
-        pairs = _pairs_by_own_radius(points.selectExpr(*circle).distinct(), spots, radius, metric)
-    else:
-        circle = ["x", "y"]
-        pairs = near_pairs(points.selectExpr(*circle).distinct(), spots, radius, metric)
-    reached = lookup(
-        features.withColumnsRenamed({"x": "_x", "y": "_y"}),
-        pairs.selectExpr(*circle, "other.x AS _x", "other.y AS _y", "distance"),
-        ["_x", "_y"],
-        "inner",
+    circle = ["x", "y", radius] if isinstance(radius, str) else ["x", "y"]
+    circles, spots = points.groupBy(*circle).agg(*named(_rows="count(*)")), features.selectExpr("x", "y").distinct()
+    find_pairs = _pairs_by_own_radius if isinstance(radius, str) else near_pairs
+    reached = (
+        find_pairs(circles, spots, radius, metric)
+        .selectExpr(*circles.columns, "other.x AS _x", "other.y AS _y", "distance")
+        .join(features.withColumnsRenamed({"x": "_x", "y": "_y"}), ["_x", "_y"])
+        .drop("_x", "_y")
     )
-    return lookup(points, reached.drop("_x", "_y"), circle, "inner")
+    return lookup(points, reached, circle, "inner", counts="_rows")
 
 
 def _gridded(points: DataFrame, others: DataFrame, radius: float, metric: Metric) -> tuple[DataFrame, DataFrame, Sql]:
@@ -80,6 +80,7 @@ def _gridded(points: DataFrame, others: DataFrame, radius: float, metric: Metric
 
 def _pairs_by_own_radius(circles: DataFrame, spots: DataFrame, radius: str, metric: Metric) -> DataFrame:
     """Circles of very different sizes cannot share a grid, so each class of radii gets its own."""
+    circles = circles.where(f"{radius} >= 0")
     size_class = f"int(ceil(log({_RADIUS_CLASS_RATIO}, greatest({radius}, 1))))"
     classes = [row[0] for row in circles.selectExpr(size_class).distinct().collect()] or [0]
     own_grid = Grid(f"(3 * pow({_RADIUS_CLASS_RATIO}, _class))")

@@ -94,9 +94,14 @@ def check_payloads(
     records = payload_records(payloads, feeds, names, reading.form, carry=["feed_fault", "rule"])
     if reading.spatial_reference:
         records = records.selectExpr("*", f"{literal(reading.spatial_reference)} AS spatial_reference")
-    typed = typed_records(records, fields, srid, keep=["_payload.*", "_record_no AS record_no", *keep])
+    typed = typed_records(
+        records,
+        fields,
+        srid,
+        keep=["_payload_id AS payload_id", "_feed_id AS feed_id", "_payload.*", "_record_no AS record_no", *keep],
+    )
     # A payload is one row of the queue, so its records are in one task already and this does not shuffle.
-    first_invalid = "min(if(error IS NULL, NULL, record_no)) OVER (PARTITION BY payload_id)"
+    first_invalid = "min(if(error IS NULL, NULL, record_no)) OVER (PARTITION BY payload_id, feed_id)"
     reason = "coalesce(if(readable, feed_fault, 'unreadable'), if(first_invalid IS NULL, NULL, 'value'))"
     checked = typed.selectExpr("*", f"{first_invalid} AS first_invalid")
     return CheckedPayloads(materialize(checked.selectExpr("* EXCEPT (feed_fault)", f"{reason} AS reason")))

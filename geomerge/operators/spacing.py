@@ -9,9 +9,9 @@ A tile sweeps at most ``SWEEP_SIZE`` points per pass, its earliest. No decision
 point, so the result is exact, and those few points cover most of a crowded tile.
 """
 
-import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric
 from geomerge.functions.sql import Sql, double
-from geomerge.operators.radius_join import split_by_nearness
+from geomerge.operators.radius_join import with_neighbour
 from geomerge.plans.checkpoints import Measured, measure
-from geomerge.plans.skew import numbered
+from geomerge.plans.windows import numbered
 
 SWEEP_SIZE = 100_000
 MAX_PASSES = 500
@@ -43,36 +43,34 @@ def spaced_points(
     order: Sequence[Sql],
     radius: float,
     metric: Metric,
-    sweep_size: int = SWEEP_SIZE,
     max_passes: int = MAX_PASSES,
-) -> DataFrame:
-    """The rows that have no earlier kept row within ``radius``.
+    sweep_size: int = SWEEP_SIZE,
+) -> Measured:
+    """The rows that have no earlier kept row within ``radius``, with the size of all rows as a bound on theirs.
 
     :param points: ``x``, ``y`` and any other columns.
     :param order: integers that are never null and together are unique.
     :raises NotConverged: rather than return a partial result.
     """
     smallest_side = side = _TILE_SIDE * (radius + FLOAT_MARGIN)
-    pending = measure(points)
-    kept = [pending.df.where("false")]
-    for number in itertools.count():
-        if pending.rows == 0:
-            break
-        if number == max_passes:
+    everything = pending = measure(points)
+    kept = []
+    while pending.rows:
+        if len(kept) == max_passes:
             raise NotConverged(f"{pending.rows} points are still undecided after {max_passes} passes")
-        tiled = _tiled(pending, order, radius, metric, side, side * (number * _GOLDEN_RATIO % 1), sweep_size)
+        tiled = _tiled(pending, order, radius, metric, side, side * (len(kept) * _GOLDEN_RATIO % 1), sweep_size)
+        verdicts = tiled.schema[:2].add("kept", "boolean")
         swept = measure(
-            tiled.mapInArrow(_sweeper(metric.chord(radius), metric.chord_error), _verdict_schema(tiled)),
+            tiled.mapInArrow(_sweeper(metric.chord(radius), metric.chord_error), verdicts),
             undecided="count_if(NOT kept)",
             overflows="count_if(last_of_full_tile)",
         )
         kept.append(swept.df.where("kept").selectExpr("row.*"))
         if not any(swept.figures.values()):
             break
-        _, uncovered = split_by_nearness(pending.df, kept[-1], radius, metric)
-        pending = measure(uncovered)
+        pending = measure(with_neighbour(pending.df, kept[-1], radius, metric, how="left_anti"))
         side = max(side / _TILE_GROWTH, smallest_side) if swept.figures["overflows"] else side * _TILE_GROWTH
-    return reduce(DataFrame.union, kept)
+    return replace(everything, df=reduce(DataFrame.union, kept)) if kept else everything
 
 
 def _tiled(
@@ -99,46 +97,43 @@ def _tiled(
             "tile",
             f"tile = {tiles.cell(shifted)} AS at_home",
             f"array_contains({tiles.cells_near(shifted, halo)}, tile) AS sees_all_neighbours",
-            f"array({', '.join(metric.axes)}) AS position",
             f"{cells.cell(metric.axes)} AS cell",
             f"{cells.cells_near(metric.axes, radius)} AS cells_near",
+            *[*metric.axes, "0D AS flat"][:3],
         )
     )
 
 
-def _verdict_schema(tiled: DataFrame):
-    return tiled.schema[:2].add("kept", "boolean")
-
-
 def _sweeper(reach: float, error: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that sweeps tiles. It reports the kept and the open points that are at home in each."""
-    inputs = ("tile", "at_home", "sees_all_neighbours", "position", "cell", "cells_near", "last_of_full_tile")
+    """The task that sweeps tiles. It reports the kept and the open points that are at home in each.
+
+    A point at ``reach`` from a kept one, give or take ``error``, stays open for the exact test between passes.
+    """
 
-    def apart(a: list[float], b: list[float]) -> float:
-        return math.sqrt(sum((p - q) * (p - q) for p, q in zip(a, b)))
+    def any_within(limit: float, position: list[float], others: Sequence[list[float]]) -> bool:
+        a, b, c = position
+        return any(math.sqrt((p - a) ** 2 + (q - b) ** 2 + (r - c) ** 2) <= limit for p, q, r in reversed(others))
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_tile, kept_near, open_near = None, {}, {}
+        current_tile, kept_near, uncovered_near = None, {}, {}
         for batch in batches:
-            reported, verdicts = [], []
-            rows = zip(*(batch[name].to_pylist() for name in inputs))
-            for index, (tile, at_home, sees_all, position, cell, cells_near, is_last) in enumerate(rows):
+            verdicts = {}
+            rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns[1:]))
+            for index, (is_last, tile, at_home, sees_all, cell, cells_near, *position) in enumerate(rows):
                 if tile != current_tile:
-                    current_tile, kept_near, open_near = tile, {}, {}
-                gap = min((apart(position, other) for other in kept_near.get(cell, ())), default=math.inf)
-                covered = gap <= reach - error
-                kept = (
-                    sees_all
-                    and gap > reach + error
-                    and all(apart(position, other) > reach + error for other in reversed(open_near.get(cell, ())))
-                )
-                if not covered:
-                    for near in cells_near:
-                        (kept_near if kept else open_near).setdefault(near, []).append(position)
-                if is_last or (at_home and not covered):
-                    reported.append(index)
-                    verdicts.append(kept and at_home)
-            result = batch.select(["row", "last_of_full_tile"]).take(pa.array(reported, pa.int64()))
-            yield result.append_column("kept", pa.array(verdicts, pa.bool_()))
+                    current_tile, kept_near, uncovered_near = tile, {}, {}
+                if is_last:
+                    verdicts[index] = False
+                if cell in kept_near and any_within(reach - error, position, kept_near[cell]):
+                    continue
+                kept = sees_all and not any_within(reach + error, position, uncovered_near.get(cell, ()))
+                for near in cells_near.tolist():
+                    uncovered_near.setdefault(near, []).append(position)
+                    if kept:
+                        kept_near.setdefault(near, []).append(position)
+                if at_home:
+                    verdicts[index] = kept
+            reported = batch.select([0, 1]).take(pa.array(verdicts.keys(), pa.int64()))
+            yield reported.append_column("kept", pa.array(verdicts.values(), pa.bool_()))
 
     return sweep

@@ -9,9 +9,9 @@ even when the update subtracts.
 
 from pyspark.sql import DataFrame
 
-from geomerge.functions.sql import Sql, exprs, quoted, struct
+from geomerge.functions.sql import Sql, named, quoted, struct
 from geomerge.operators.rules import Action, BoundRule
-from geomerge.plans.skew import lookup
+from geomerge.plans.joins import lookup
 
 
 def fold_updates(records: DataFrame, rule: BoundRule) -> DataFrame:
@@ -22,9 +22,9 @@ def fold_updates(records: DataFrame, rule: BoundRule) -> DataFrame:
     if mixed:
         resets = struct({name: f"max(if({_assigns(name, rule)}, seq, NULL))" for name in mixed})
         assigning = records.where(" OR ".join(_assigns(name, rule) for name in mixed))
-        records = lookup(records, assigning.groupBy("oid").agg(*exprs(f"{resets} AS _reset")), ["oid"])
+        records = lookup(records, assigning.groupBy("oid").agg(*named(_reset=resets)), ["oid"])
     change = struct({name: _fold(name, rule, name in mixed) for name in updated})
-    return records.groupBy("oid").agg(*exprs(f"{change} AS _change"))
+    return records.groupBy("oid").agg(*named(_change=change))
 
 
 def apply_updates(features: DataFrame, changes: DataFrame) -> DataFrame:

@@ -3,14 +3,16 @@
 import re
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from geomerge.functions.sql import Sql, exprs
+from geomerge.functions.sql import Sql, named, quoted
 
-_BYTE_UNITS = "bkmgtp"
+BROADCAST_BYTES = 64 * 2**20
+"""The largest table that is broadcast, by its measured size in memory."""
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,25 +40,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Measured:
     """A materialized table with figures that were taken while it was written."""
 
     df: DataFrame
     rows: int
+    size_bytes: int
     figures: dict[str, Any]
 
-    def join_side(self, row_bytes: int, extra_bytes: int = 0) -> DataFrame:
-        """The table, marked for a broadcast if its measured size allows one."""
-        return sized_for_join(self.df, self.rows * row_bytes + extra_bytes)
+    def part(self, *columns: Sql, where: Sql | None = None) -> "Measured":
+        """Some columns and rows of the table, with the size of all of it as a bound on theirs."""
+        return replace(self, df=(self.df.where(where) if where else self.df).selectExpr(*columns))
 
 
 def measure(df: DataFrame, **figures: Sql) -> Measured:
-    """Materialize ``df``, taking its row count and the given aggregates in the same pass."""
-    watched, observation = watch(df, rows="count(*)", **figures)
+    """Materialize ``df``, taking its size and the given aggregates in the same pass."""
+    row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in df.schema)
+    watched, observation = watch(df, rows="count(*)", size_bytes=f"coalesce(sum(16L + {row_bytes}), 0)", **figures)
     stored = materialize(watched)
     taken = dict(observation.get)
-    return Measured(stored, taken.pop("rows"), taken)
+    return Measured(stored, taken.pop("rows"), taken.pop("size_bytes"), taken)
 
 
 def observed(df: DataFrame, **figures: Sql) -> dict[str, Any]:
@@ -69,15 +73,27 @@ def observed(df: DataFrame, **figures: Sql) -> dict[str, Any]:
 def watch(df: DataFrame, **figures: Sql) -> tuple[DataFrame, Observation]:
     """``df``, and aggregates over it that become available with its first action."""
     observation = Observation()
-    return df.observe(observation, *exprs(*(f"{value} AS {name}" for name, value in figures.items()))), observation
+    return df.observe(observation, *named(**figures)), observation
 
 
-def sized_for_join(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Ask for a broadcast if ``size_bytes`` is within the session's limit, else for a sort-merge join.
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether a table of a known size may be broadcast. A session that turns broadcasts off is obeyed.
 
-    Spark's own estimate cannot be trusted here: it does not count the rows that ``explode`` adds.
+    Spark's own estimate is no guide for intermediate results: it ignores the rows that ``explode`` adds.
     """
-    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(r"(-?\d+)(\w?)", setting).groups()
-    limit = int(number) * 1024 ** _BYTE_UNITS.index(unit or "b")
-    return df.hint("broadcast" if size_bytes <= limit else "merge")
+    return size_bytes <= BROADCAST_BYTES and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def sized_for_join(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Ask for a broadcast of ``df`` if ``size_bytes`` allows one, and else for a sort-merge join."""
+    return df.hint("broadcast" if fits_broadcast(df.sparkSession, size_bytes) else "merge")
+
+
+def _bytes(value: Sql, kind: DataType) -> Sql:
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, StringType | BinaryType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType | MapType):
+        return f"32 + 4L * coalesce(octet_length(string({value})), 0)"
+    return "8"

@@ -1,4 +1,4 @@
-"""Joins and running totals in which one key may hold a large share of all rows.
+"""Ranks and running totals in which one key may hold a large share of all rows.
 
 A plain window sends each key to one task. Here the order is first cut into *slices* at its quantiles.
 Windows run within one slice of one key, and a small table carries totals from slice to slice.
@@ -7,25 +7,17 @@ Windows run within one slice of one key, and a small table carries totals from s
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from geomerge.functions.sql import Sql, exprs, quoted
-from geomerge.plans.checkpoints import materialize
+from geomerge.functions.sql import Sql, named, quoted
+from geomerge.plans.checkpoints import measure
+from geomerge.plans.partitions import shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 _LARGEST_LONG = 2**63 - 1
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a table that was just grouped by ``keys``, leaving hot keys splittable.
-
-    Adaptive execution splits a skewed join only if both sides are shuffled for that join alone. An
-    extra key derived from the others keeps the join from sharing a neighbour's partitioning.
-    """
-    route = f"xxhash64({', '.join(keys)}) AS _route"
-    return facts.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *keys], how).drop("_route")
-
-
 def first_rows(df: DataFrame, keys: Sequence[Sql], order: Sequence[Sql], count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in a column ``rank``.
 
@@ -55,12 +47,12 @@ def with_preceding(
     by_key, by_order = ", ".join(keys), ", ".join(order)
     sliced = _with_slice(df, order)
     per_slice = sliced.groupBy(*keys, "_slice").agg(
-        *exprs(
-            *(f"sum({value}) AS {name}" for name, value in totals.items()),
-            *(
-                f"max_by({value}, if({value} IS NULL, NULL, struct({by_order}))) AS {name}"
+        *named(
+            **{name: f"sum({value})" for name, value in totals.items()},
+            **{
+                name: f"max_by({value}, if({value} IS NULL, NULL, struct({by_order})))"
                 for name, value in latest.items()
-            ),
+            },
         )
     )
     earlier_slices = f"OVER (PARTITION BY {by_key} ORDER BY _slice {_EARLIER_ROWS})"
@@ -91,21 +83,23 @@ def numbered(df: DataFrame, order: Sequence[Sql], name: str, keys: Sequence[str]
     if keys:
         return with_preceding(df, keys, order, totals={name: "1"}).fillna(0, [name])
     # Row ids count up within each range of a sort. Storing them pins the ranges, which are sampled.
-    in_ranges = materialize(
-        df.orderBy(*exprs(*order)).selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+    in_order = df.orderBy(*map(F.expr, order))
+    ranked = measure(
+        in_order.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"),
+        last_range="coalesce(max(_range), 0)",
     )
-    ranges = {row[0]: row[1:] for row in in_ranges.groupBy("_range").agg(*exprs("min(_id)", "count(*)")).collect()}
-    shifts, rows_before = [], 0
-    for number in range(max(ranges, default=0) + 1):
-        first_id, rows = ranges.get(number, (0, 0))
-        shifts.append(rows_before - first_id)
-        rows_before += rows
-    return in_ranges.selectExpr("* EXCEPT (_range, _id)", f"_id + {_long_array(shifts)}[_range] AS {name}")
+    shifts, rows_before = [0] * (ranked.figures["last_range"] + 1), 0
+    if len(shifts) > 1:
+        ranges = ranked.df.groupBy("_range").agg(*named(first_id="min(_id)", rows="count(*)"))
+        for number, first_id, rows in sorted(ranges.collect()):
+            shifts[number] = rows_before - first_id
+            rows_before += rows
+    return ranked.df.selectExpr("* EXCEPT (_range, _id)", f"_id + {_long_array(shifts)}[_range] AS {name}")
 
 
 def _with_slice(df: DataFrame, order: Sequence[Sql]) -> DataFrame:
     """Add ``_slice``, a number that never decreases along the order and that few rows share."""
-    slices = _SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(df)
     leading = df.selectExpr(*(f"double({value}) AS order_{i}" for i, value in enumerate(order[:2])))
     quantiles = leading.approxQuantile(leading.columns, [i / slices for i in range(1, slices)], 0.5 / slices)
     cuts = [sorted({min(int(value), _LARGEST_LONG) for value in values}) for values in quantiles]

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.metrics import GEODESIC
-from geomerge.functions.sql import exprs
+from geomerge.functions.sql import named
 from geomerge.hits import distinct_positions, index_places
 from geomerge.operators.density import density_clusters
 from geomerge.operators.linkage import linked_groups
 from geomerge.operators.merge import DEFAULT_RADIUS
 from geomerge.plans.checkpoints import materialize
-from geomerge.plans.skew import lookup
+from geomerge.plans.joins import lookup
 from geomerge.sources.layers import open_places
 from geomerge.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def duplicate_feature_groups(spark: SparkSession, data_dir: str, radius: float =
     """The places that repeated inserts have left on or near one another, with each group's size and hits."""
     places = open_places(spark, data_dir)
     members = materialize(linked_groups(places.points("hit"), radius, places.metric).drop("x", "y"))
-    groups = members.groupBy("group_oid").agg(*exprs("count(*) AS group_size", "coalesce(sum(hit), 0) AS group_hit"))
+    groups = members.groupBy("group_oid").agg(*named(group_size="count(*)", group_hit="coalesce(sum(hit), 0)"))
     return lookup(members, groups.where("group_size > 1"), ["group_oid"], "inner").selectExpr(
         "oid", "group_oid", "group_size", "group_hit"
     )
@@ -33,4 +33,6 @@ def unknown_hotspots(
     """Dense areas of records that match no place: the candidates for new ones. Stray fixes join none."""
     unknown = index_places(spark, data_dir).unmatched(distinct_positions(read_table(spark, data_dir, "hit_records")))
     positions = unknown.selectExpr("first_seq AS oid", "x", "y", "records AS weight")
-    return density_clusters(positions, radius, min_records, GEODESIC).toDF("first_seq", "records", "is_core", "hotspot_id")
+    return density_clusters(positions, radius, min_records, GEODESIC).toDF(
+        "first_seq", "records", "is_core", "hotspot_id"
+    )

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.geometry import WGS84, XY, map_tile
-from geomerge.functions.sql import exprs
+from geomerge.functions.sql import named
 from geomerge.functions.times import utc_day
 from geomerge.hits import HIT_FIELDS, PLACE_RADIUS, at_places, totals_at_places, valid_hits
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.records import typed_records
-from geomerge.plans.checkpoints import materialize
+from geomerge.plans.checkpoints import materialize, measure
 from geomerge.plans.concurrency import run_together
-from geomerge.plans.skew import first_rows, lookup, numbered, with_preceding
+from geomerge.plans.joins import lookup
+from geomerge.plans.windows import first_rows, numbered, with_preceding
 from geomerge.sinks.store import TableStore, Write
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.tables import read_table
@@ -27,16 +28,19 @@ def merge_change_log(spark: SparkSession, data_dir: str, output: str | None = No
     records, places, index = _inputs(spark, data_dir)
     valid = typed_records(records, HIT_FIELDS, WGS84, keep=["seq"]).where("error IS NULL")
     applied = at_places(valid.selectExpr("seq", "x", "y", "fields.hit AS added", "fields.name AS assigned"), index)
+    # The stored values come first in each place's history, like one more record.
+    stored = places.features.selectExpr("oid", "0L AS seq", "hit AS added", "name AS assigned", "0 AS phase")
+    history = materialize(stored.unionByName(applied.selectExpr("*", "1 AS phase")))
     changes = (
-        with_preceding(materialize(applied), ["oid"], ["seq"], totals={"earlier": "added"}, latest={"renamed": "assigned"})
-        .join(places.features, "oid")
+        with_preceding(history, ["oid"], ["phase", "seq"], totals={"hit": "added"}, latest={"name": "assigned"})
+        .where("phase = 1")
         .selectExpr(
             "seq",
             "oid",
-            "coalesce(hit + earlier, hit, earlier) AS hit_before",
-            "coalesce(hit_before + added, hit_before, added) AS hit_after",
-            "coalesce(renamed, name) AS name_before",
-            "coalesce(assigned, name_before) AS name_after",
+            "hit AS hit_before",
+            "coalesce(hit + added, hit, added) AS hit_after",
+            "name AS name_before",
+            "coalesce(assigned, name) AS name_after",
         )
     )
     return TableStore.at(spark, output).replace(change_log=changes).read("change_log")
@@ -48,7 +52,9 @@ def resent_uploads(records: DataFrame) -> DataFrame:
     A cheap checksum that ignores order narrows the search down without moving any record. The few
     uploads that share one are then compared by SHA-256 digests of their records in order.
     """
-    checksums = records.groupBy("upload_id").agg(*exprs(f"struct(count(*), bit_xor(xxhash64(struct({_CONTENT})))) AS checksum"))
+    checksums = records.groupBy("upload_id").agg(
+        *named(checksum=f"struct(count(*), bit_xor(xxhash64(struct({_CONTENT}))))")
+    )
     shared = checksums.groupBy("checksum").count().where("count > 1")
     suspects = lookup(checksums, shared, ["checksum"], "left_semi")
     digests = lookup(records, suspects, ["upload_id"], "left_semi").selectExpr(
@@ -59,9 +65,9 @@ def resent_uploads(records: DataFrame) -> DataFrame:
         numbered(materialize(digests), ["seq"], "rank", ["upload_id"])
         .selectExpr("upload_id", "sha2(rank || ':' || digest, 256) AS digest")
         .groupBy("upload_id")
-        .agg(*exprs(f"concat_ws(':', {', '.join(quarters)}) AS content"))
+        .agg(*named(content=f"concat_ws(':', {', '.join(quarters)})"))
     )
-    originals = uploads.groupBy("content").agg(*exprs("min(upload_id) AS original"))
+    originals = uploads.groupBy("content").agg(*named(original="min(upload_id)"))
     return lookup(uploads, originals, ["content"], "inner").where("upload_id > original").selectExpr("upload_id")
 
 
@@ -69,17 +75,24 @@ def rollback_resent_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each counter came from uploads that were delivered twice, and the corrected count."""
     records, places, index = _inputs(spark, data_dir)
     applied, resends = run_together(
-        spark, [lambda: at_places(valid_hits(records, "upload_id"), index), lambda: materialize(resent_uploads(records))]
+        spark,
+        [lambda: at_places(valid_hits(records, "upload_id"), index), lambda: measure(resent_uploads(records))],
     )
     return (
-        applied.join(resends.selectExpr("upload_id", "upload_id AS resend"), "upload_id", "left")
+        lookup(applied, resends.part("upload_id", "upload_id AS resend"), ["upload_id"])
         .groupBy("oid", "resend")
-        .agg(*exprs("sum(hit) AS added"))
+        .agg(*named(added="sum(hit)"))
         .groupBy("oid")
-        .agg(*exprs("count(resend) AS resends", "sum(added) AS added", "sum(if(resend IS NULL, 0, added)) AS hit_excess"))
+        .agg(*named(resends="count(resend)", added="sum(added)", hit_excess="sum(if(resend IS NULL, 0, added))"))
         .where("resends > 0")
         .join(places.features, "oid")
-        .selectExpr("oid", "resends", "coalesce(hit, 0) + added AS hit_loaded", "hit_excess", "hit_loaded - hit_excess AS hit_corrected")
+        .selectExpr(
+            "oid",
+            "resends",
+            "coalesce(hit, 0) + added AS hit_loaded",
+            "hit_excess",
+            "hit_loaded - hit_excess AS hit_corrected",
+        )
     )
 
 
@@ -89,16 +102,16 @@ def fill_missing_names(spark: SparkSession, data_dir: str) -> DataFrame:
     ballots = (
         valid_hits(records.where("trim(name) <> ''"), "seq", "trim(name) AS name")
         .groupBy("x", "y", "name")
-        .agg(*exprs("count(*) AS votes", "min(seq) AS first_seq"))
+        .agg(*named(votes="count(*)", first_seq="min(seq)"))
     )
     return (
         index.matches(ballots)
         .selectExpr("match.oid", "name", "votes", "first_seq")
         .join(places.features.where("coalesce(trim(name), '') = ''").selectExpr("oid"), "oid", "left_semi")
         .groupBy("oid", "name")
-        .agg(*exprs("sum(votes) AS votes", "min(first_seq) AS first_seq"))
+        .agg(*named(votes="sum(votes)", first_seq="min(first_seq)"))
         .groupBy("oid")
-        .agg(*exprs("min_by(name, struct(-votes, first_seq)) AS name", "max(votes) AS votes", "sum(votes) AS all_votes"))
+        .agg(*named(name="min_by(name, struct(-votes, first_seq))", votes="max(votes)", all_votes="sum(votes)"))
     )
 
 
@@ -112,7 +125,11 @@ def counter_history(spark: SparkSession, data_dir: str) -> DataFrame:
         totals_at_places(hits, index, ["valid_from"], added="hit")
         .join(places.features, "oid")
         .selectExpr(
-            "oid", "valid_from", f"lead(valid_from) {by_day} AS valid_to", "added", f"coalesce(hit, 0) + sum(added) {by_day} AS hit"
+            "oid",
+            "valid_from",
+            f"lead(valid_from) {by_day} AS valid_to",
+            "added",
+            f"coalesce(hit, 0) + sum(added) {by_day} AS hit",
         )
     )
 
@@ -129,19 +146,23 @@ def top_places_daily(spark: SparkSession, data_dir: str, count: int = TOP_PLACES
     )
 
 
-def hit_tile_pyramid(spark: SparkSession, data_dir: str, output: str | None = None, max_zoom: int = MAX_ZOOM) -> DataFrame:
+def hit_tile_pyramid(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_zoom: int = MAX_ZOOM
+) -> DataFrame:
     """Publish records and hits per web map tile, one folder per zoom. Only the finest zoom reads the log."""
     tile = map_tile(XY, max_zoom)
     tiles = (
         valid_hits(read_table(spark, data_dir, "hit_records"))
         .where(f"abs(y) <= {MAP_LATITUDE_LIMIT}D")
-        .groupBy(*exprs(f"{tile.x} AS tile_x", f"{tile.y} AS tile_y"))
-        .agg(*exprs("count(*) AS records", "sum(hit) AS hits"))
+        .groupBy(*named(tile_x=tile.x, tile_y=tile.y))
+        .agg(*named(records="count(*)", hits="sum(hit)"))
         .selectExpr("*", f"explode(sequence(0, {max_zoom})) AS zoom")
-        .groupBy("zoom", *exprs(*(f"shiftright({name}, {max_zoom} - zoom) AS {name}" for name in ("tile_x", "tile_y"))))
-        .agg(*exprs("sum(records) AS records", "sum(hits) AS hits"))
+        .groupBy("zoom", *named(**{name: f"shiftright({name}, {max_zoom} - zoom)" for name in ("tile_x", "tile_y")}))
+        .agg(*named(records="sum(records)", hits="sum(hits)"))
+    )
+    return (
+        TableStore.at(spark, output).replace(tiles=Write(tiles, replace_all=True, partition_by=["zoom"])).read("tiles")
     )
-    return TableStore.at(spark, output).replace(tiles=Write(tiles, replace_all=True, partition_by=["zoom"])).read("tiles")
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layer, FeatureIndex]:

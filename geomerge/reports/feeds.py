@@ -5,11 +5,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.geometry import WGS84
-from geomerge.functions.sql import exprs, literal_array
+from geomerge.functions.sql import literal_array, named
 from geomerge.hits import HIT_FIELDS, index_places, positioned, valid_hits
 from geomerge.operators.records import POINT_ERRORS, typed_records
 from geomerge.plans.checkpoints import materialize, measure
-from geomerge.plans.skew import first_rows, lookup
+from geomerge.plans.joins import lookup
+from geomerge.plans.windows import first_rows
 from geomerge.sources.tables import read_table
 
 SAMPLE_SIZE = 4000
@@ -42,9 +43,9 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         index_places(spark, data_dir)
         .nearest(materialize(typed.drop("z", "fields")))
         .groupBy("feed_id", "upload_id")
-        .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in per_record.items())))
+        .agg(*named(**{name: f"count_if({condition})" for name, condition in per_record.items()}))
         .groupBy("feed_id")
-        .agg(*exprs(*(f"{total} AS {name}" for name, total in per_feed.items())))
+        .agg(*named(**per_feed))
         .join(read_table(spark, data_dir, "feeds"), "feed_id", "full")
         .selectExpr("feed_id", "feed_name", *(f"coalesce({name}, 0) AS {name}" for name in per_feed))
     )
@@ -52,8 +53,12 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct positions each feed reports, by a sketch with a standard error of 0.4%."""
-    locations = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(x, y), {_SKETCH_BITS})) AS locations"
-    return positioned(_hit_log(spark, data_dir), "feed_id").groupBy("feed_id").agg(*exprs("count(*) AS records", locations))
+    locations = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(x, y), {_SKETCH_BITS}))"
+    return (
+        positioned(_hit_log(spark, data_dir), "feed_id")
+        .groupBy("feed_id")
+        .agg(*named(records="count(*)", locations=locations))
+    )
 
 
 def approx_match_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,26 +69,34 @@ def approx_match_distance_quantiles(spark: SparkSession, data_dir: str) -> DataF
         .nearest(positioned(_hit_log(spark, data_dir), "feed_id"))
         .where("match IS NOT NULL")
         .groupBy("feed_id")
-        .agg(*exprs("count(*) AS records", f"percentile_approx(match.distance, array({shares}), {_QUANTILE_ACCURACY}) AS found"))
+        .agg(
+            *named(
+                records="count(*)", found=f"percentile_approx(match.distance, array({shares}), {_QUANTILE_ACCURACY})"
+            )
+        )
         .selectExpr("feed_id", "records", *(f"found[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
     )
 
 
 def heavy_locations(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
     """The positions with at least ``share`` of all positioned records, such as a geolocation fallback."""
-    per_position = positioned(_hit_log(spark, data_dir)).groupBy("y", "x").count().toDF("latitude", "longitude", "records")
+    per_position = (
+        positioned(_hit_log(spark, data_dir)).groupBy("y", "x").count().toDF("latitude", "longitude", "records")
+    )
     counts = measure(per_position, total="coalesce(sum(records), 0)")
     return counts.df.where(f"records >= {share}BD * {counts.figures['total']}")
 
 
 def sampled_dry_run(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:
     """The share of each feed's valid records that would match, from a repeatable random sample of ``size``."""
-    sample = sample_per_key(materialize(valid_hits(_hit_log(spark, data_dir), "feed_id", "seq").drop("hit")), "feed_id", size)
+    sample = sample_per_key(
+        materialize(valid_hits(_hit_log(spark, data_dir), "feed_id", "seq").drop("hit")), "feed_id", size
+    )
     return (
         index_places(spark, data_dir)
         .matches(sample, how="left")
-        .groupBy("feed_id", *exprs("population AS records"))
-        .agg(*exprs("count(*) AS sampled", "count(match) / count(*) AS matched_share"))
+        .groupBy("feed_id", *named(records="population"))
+        .agg(*named(sampled="count(*)", matched_share="count(match) / count(*)"))
     )
 
 
@@ -95,7 +108,7 @@ def sample_per_key(records: DataFrame, key: str, size: int) -> DataFrame:
     """
     draw = f"shiftrightunsigned(xxhash64(seq), 11) / {2**53}D"
     expected = size + 10 * math.sqrt(size) + 100
-    populations = records.groupBy(key).agg(*exprs("count(*) AS population"))
+    populations = records.groupBy(key).agg(*named(population="count(*)"))
     likely = lookup(records, populations, [key], "inner").where(f"{draw} < {expected}D / population")
     return first_rows(likely, [key], [draw, "seq"], size).drop("rank")
 

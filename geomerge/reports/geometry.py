@@ -18,11 +18,11 @@ from geomerge.functions.geometry import (
     to_degrees,
     to_mercator,
 )
-from geomerge.functions.sql import Sql, exprs, first_label, literal
+from geomerge.functions.sql import Sql, first_label, literal, named
 from geomerge.operators.merge import DEFAULT_RADIUS
 from geomerge.operators.records import POSITION_FIELDS, typed_records, with_point
 from geomerge.plans.checkpoints import materialize
-from geomerge.plans.skew import with_preceding
+from geomerge.plans.windows import with_preceding
 from geomerge.sources.layers import GEOM, Layer, open_assets, open_places
 from geomerge.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def tag_srid(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _readings(spark, data_dir)
         .groupBy("device_id", "spatial_reference")
-        .agg(*exprs(f"{srid} AS srid", f"spatial_reference IS NULL OR {srid} IS NOT NULL AS accepted", "count(*) AS readings"))
+        .agg(*named(srid=srid, accepted=f"spatial_reference IS NULL OR {srid} IS NOT NULL", readings="count(*)"))
     )
 
 
@@ -67,18 +67,14 @@ def track_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def haversine_m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The great-circle length of each walk, and its longest step, which shows a jump of the position fix."""
-    figures = ["count(*) AS steps", f"{rounded('sum(ground)')} AS length_m", f"{rounded('max(ground)')} AS longest_step_m"]
-    return _steps(spark, data_dir).groupBy("upload_id").agg(*exprs(*figures))
+    figures = named(steps="count(*)", length_m=rounded("sum(ground)"), longest_step_m=rounded("max(ground)"))
+    return _steps(spark, data_dir).groupBy("upload_id").agg(*figures)
 
 
 def distance_3d_m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slope length and the climb of each walk, over the steps that have a height at both ends."""
-    figures = [
-        "count(*) AS steps",
-        f"{rounded('sum(slope)')} AS slope_length_m",
-        f"{rounded('sum(greatest(rise, 0))')} AS climb_m",
-    ]
-    return _steps(spark, data_dir).where("rise IS NOT NULL").groupBy("upload_id").agg(*exprs(*figures))
+    figures = named(steps="count(*)", slope_length_m=rounded("sum(slope)"), climb_m=rounded("sum(greatest(rise, 0))"))
+    return _steps(spark, data_dir).where("rise IS NOT NULL").groupBy("upload_id").agg(*figures)
 
 
 def scan_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.functions.sql import exprs
+from geomerge.functions.sql import named
 from geomerge.plans.checkpoints import materialize
-from geomerge.plans.skew import lookup, with_preceding
+from geomerge.plans.joins import lookup
+from geomerge.plans.windows import with_preceding
 from geomerge.sources.load_log import BY_START, IS_TIMED, SUCCEEDED, read_loads, records_per_second
 
 MIN_STREAK = 3
@@ -31,29 +32,33 @@ def failure_streaks(spark: SparkSession, data_dir: str, min_loads: int = MIN_STR
         with_preceding(loads, ["feed_id"], BY_START, totals={"successes": "if(succeeded, 1, NULL)"})
         .groupBy("feed_id", "successes")
         .agg(
-            *exprs(
-                "min(struct(started_at, load_id)) AS first",
-                "count_if(NOT succeeded) AS loads",
-                "max(if(succeeded, started_at, NULL)) AS recovered_at",
+            *named(
+                first="min(struct(started_at, load_id))",
+                loads="count_if(NOT succeeded)",
+                recovered_at="max(if(succeeded, started_at, NULL))",
             )
         )
         .where(f"loads >= {max(min_loads, 1)}")
-        .selectExpr("first.load_id AS first_load_id", "feed_id", "loads", "first.started_at AS began_at", "recovered_at")
+        .selectExpr(
+            "first.load_id AS first_load_id", "feed_id", "loads", "first.started_at AS began_at", "recovered_at"
+        )
     )
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file whose first attempt did not succeed, whether a retry did, after how many and how long."""
     file = ["feed_id", "file_name"]
-    attempts = read_loads(spark, data_dir, *file, f"struct({BY_START[0]} AS at, load_id) AS turn", f"{SUCCEEDED} AS succeeded")
+    attempts = read_loads(
+        spark, data_dir, *file, f"struct({BY_START[0]} AS at, load_id) AS turn", f"{SUCCEEDED} AS succeeded"
+    )
     troubled = (
         attempts.groupBy(*file)
-        .agg(*exprs("min(turn) AS first", "min(if(succeeded, turn, NULL)) AS success"))
+        .agg(*named(first="min(turn)", success="min(if(succeeded, turn, NULL))"))
         .where("success IS DISTINCT FROM first")
     )
     return (
         lookup(attempts, troubled, file, "inner")
         .where("success IS NULL OR turn <= success")
         .groupBy(*file)
-        .agg(*exprs("any(succeeded) AS recovered", "count(*) AS attempts", "max(success.at - first.at) DIV 1000000 AS delay_s"))
+        .agg(*named(recovered="any(succeeded)", attempts="count(*)", delay_s="max(success.at - first.at) DIV 1000000"))
     )

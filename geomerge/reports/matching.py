@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.geometry import XY, Point, in_degree_range, rounded, to_degrees
-from geomerge.functions.sql import exprs, first_label
+from geomerge.functions.sql import first_label, named
 from geomerge.hits import PLACE_RADIUS, distinct_positions, index_places, positioned, totals_at_places, with_position
 from geomerge.operators.merge import DEFAULT_RADIUS
-from geomerge.operators.nearest import MATCH, FeatureIndex, nearest_anywhere
+from geomerge.operators.nearest import NEARNESS, FeatureIndex, nearest_anywhere
 from geomerge.operators.radius_join import radius_join
 from geomerge.operators.records import typed_records
-from geomerge.plans.checkpoints import materialize, measure
-from geomerge.plans.skew import first_rows
+from geomerge.plans.checkpoints import measure
+from geomerge.plans.joins import lookup
+from geomerge.plans.windows import first_rows
 from geomerge.sinks.store import TableStore, Write
 from geomerge.sources.layers import open_assets, open_places
 from geomerge.sources.tables import read_table
@@ -44,7 +45,9 @@ def radius_join_planar(spark: SparkSession, data_dir: str, radius: float = DEFAU
     """Every pair of a reading and an asset within ``radius`` Web Mercator units of it."""
     assets = open_assets(spark, data_dir)
     readings = typed_records(read_table(spark, data_dir, "survey_records"), {}, assets.srid, keep=["seq"])
-    pairs = radius_join(readings.where("error IS NULL").selectExpr("seq", "x", "y"), assets.points(), radius, assets.metric)
+    pairs = radius_join(
+        readings.where("error IS NULL").selectExpr("seq", "x", "y"), assets.points(), radius, assets.metric
+    )
     return pairs.selectExpr("seq", "oid", f"{rounded('distance')} AS distance")
 
 
@@ -55,11 +58,13 @@ def nearest_join(spark: SparkSession, data_dir: str, radius: float = PLACE_RADIU
     attributes = places.features.selectExpr("oid", "name AS place_name", "hit AS place_hit", "score AS place_score")
     per_position = (
         FeatureIndex.of(places, radius)
-        .matches(records.selectExpr("x", "y").distinct())
-        .selectExpr("x", "y", "match.oid", f"{rounded('match.distance')} AS distance_m")
-        .join(attributes, "oid")
+        .matches(records.groupBy("x", "y").count(), how="left")
+        .selectExpr("x", "y", "count", "match.oid", f"{rounded('match.distance')} AS distance_m")
+        .join(attributes, "oid", "left")
+    )
+    return lookup(records, per_position, ["x", "y"], counts="count").selectExpr(
+        "seq", *attributes.columns, "distance_m"
     )
-    return records.join(per_position, ["x", "y"], "left").selectExpr("seq", *attributes.columns, "distance_m")
 
 
 def split_matched(
@@ -79,15 +84,15 @@ def ambiguous_matches(spark: SparkSession, data_dir: str, margin: float = AMBIGU
     index = FeatureIndex.of(places, PLACE_RADIUS)
     positions = distinct_positions(_hit_log(spark, data_dir))
     nearest_two = (
-        first_rows(index.candidates(positions, 2).selectExpr("*", f"{MATCH} AS match"), ["first_seq"], ["match"], 2)
+        first_rows(index.candidates(positions, 2).selectExpr("*", f"{NEARNESS} AS match"), ["first_seq"], ["match"], 2)
         .groupBy(*positions.columns)
-        .agg(*exprs("min(match) AS winner", "min(if(rank = 2, match, NULL)) AS next_site"))
+        .agg(*named(winner="min(match)", next_site="min(if(rank = 2, match, NULL))"))
     )
     # The runner-up is on the second-nearest point, or it is the next feature on the winner's own.
     twins = (
         first_rows(places.points(), ["x", "y"], ["oid"], 2)
         .groupBy("x", "y")
-        .agg(*exprs("min(oid) AS oid", "max(oid) AS twin_oid"))
+        .agg(*named(oid="min(oid)", twin_oid="max(oid)"))
         .where("twin_oid > oid")
         .drop("x", "y")
     )
@@ -111,16 +116,16 @@ def match_rate_by_radius(spark: SparkSession, data_dir: str, radii: Sequence[int
     reached = (
         index_places(spark, data_dir, max(radii))
         .candidates(positions.df, 2)
-        .selectExpr("first_seq", "records", "site.weight", f"{MATCH} AS match", each_radius)
-        .where("match.distance <= radius_m")
+        .selectExpr("first_seq", "records", "site.weight", "distance", f"{NEARNESS} AS match", each_radius)
+        .where("distance <= radius_m")
         .groupBy("first_seq", "radius_m", "records")
-        .agg(*exprs("sum(weight) AS places", "min(match).oid AS oid"))
+        .agg(*named(places="sum(weight)", oid="min(match).oid"))
         .groupBy("radius_m")
         .agg(
-            *exprs(
-                "sum(if(places = 1, records, 0)) AS single",
-                "sum(if(places > 1, records, 0)) AS several",
-                "count(DISTINCT oid) AS places_reached",
+            *named(
+                single="sum(if(places = 1, records, 0))",
+                several="sum(if(places > 1, records, 0))",
+                places_reached="count(DISTINCT oid)",
             )
         )
     )
@@ -129,7 +134,11 @@ def match_rate_by_radius(spark: SparkSession, data_dir: str, radii: Sequence[int
         .join(reached, "radius_m", "left")
         .fillna(0)
         .selectExpr(
-            "radius_m", f"{positions.figures['records']} - single - several AS unmatched", "single", "several", "places_reached"
+            "radius_m",
+            f"{positions.figures['records']} - single - several AS unmatched",
+            "single",
+            "several",
+            "places_reached",
         )
     )
 

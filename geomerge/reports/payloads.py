@@ -8,7 +8,7 @@ from geomerge.functions import json
 from geomerge.functions.charsets import REPLACEMENT
 from geomerge.functions.csv import CsvDialect
 from geomerge.functions.numbers import to_integer, to_number
-from geomerge.functions.sql import exprs, literal, quoted
+from geomerge.functions.sql import literal, named, quoted
 from geomerge.hits import HIT_FIELDS
 from geomerge.sources.payloads import (
     CSV,
@@ -23,24 +23,37 @@ from geomerge.sources.tables import read_table
 
 
 def csv_records(
-    payloads: DataFrame, feeds: DataFrame, fields: Sequence[str] = tuple(HIT_FIELDS), form: PayloadFormat = PayloadFormat()
+    payloads: DataFrame,
+    feeds: DataFrame,
+    fields: Sequence[str] = tuple(HIT_FIELDS),
+    form: PayloadFormat = PayloadFormat(),
 ) -> DataFrame:
     """One row of text ``fields`` per line of the CSV payloads, from a table or from a ``PayloadFolder``."""
     return (
         payload_records(of_file_type(payloads, feeds, CSV), feeds, fields, form)
         .where("_record_no IS NOT NULL")
-        .selectExpr("_payload.payload_id", "_record_no AS record_no", "_is_short AS is_short", *map(quoted, fields))
+        .selectExpr(
+            "_payload_id AS payload_id", "_record_no AS record_no", "_is_short AS is_short", *map(quoted, fields)
+        )
     )
 
 
 def json_records(
-    payloads: DataFrame, feeds: DataFrame, fields: Sequence[str] = tuple(HIT_FIELDS), form: PayloadFormat = PayloadFormat()
+    payloads: DataFrame,
+    feeds: DataFrame,
+    fields: Sequence[str] = tuple(HIT_FIELDS),
+    form: PayloadFormat = PayloadFormat(),
 ) -> DataFrame:
     """One row of text ``fields`` per object of the JSON payloads, and a record 0 for each unreadable one."""
     return (
         payload_records(of_file_type(payloads, feeds, JSON), feeds, fields, form)
         .where("_record_no IS NOT NULL OR NOT _payload.readable")
-        .selectExpr("_payload.payload_id", "coalesce(_record_no, 0) AS record_no", "_payload.readable", *map(quoted, fields))
+        .selectExpr(
+            "_payload_id AS payload_id",
+            "coalesce(_record_no, 0) AS record_no",
+            "_payload.readable",
+            *map(quoted, fields),
+        )
     )
 
 
@@ -65,7 +78,13 @@ def scan_csv_quoted(spark: SparkSession, data_dir: str, dialect: CsvDialect = Cs
         decode_payloads(of_file_type(payloads, feeds, CSV), feeds)
         .selectExpr("payload_id", f"posexplode({dialect.lines('text')}) AS (line_index, content)")
         .selectExpr("payload_id", "line_index", f"posexplode({dialect.values('content')}) AS (column_index, value)")
-        .selectExpr("payload_id", "line_index + 1 AS line_no", "column_index + 1 AS column_no", "value", f"{special} AS needs_quotes")
+        .selectExpr(
+            "payload_id",
+            "line_index + 1 AS line_no",
+            "column_index + 1 AS column_no",
+            "value",
+            f"{special} AS needs_quotes",
+        )
     )
 
 
@@ -87,14 +106,19 @@ def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         decode_payloads(of_file_type(payloads, feeds, JSON), feeds)
         .selectExpr("feed_id", f"explode({json.objects('text')}) AS obj")
         .selectExpr("feed_id", "obj", f"explode({json.keys('obj')}) AS field_name")
-        .selectExpr("feed_id", "field_name", f"{json.member('obj', 'field_name')} AS value", f"{json.scalar_text('value')} AS text")
+        .selectExpr(
+            "feed_id",
+            "field_name",
+            f"{json.member('obj', 'field_name')} AS value",
+            f"{json.scalar_text('value')} AS text",
+        )
         .groupBy("feed_id", "field_name")
         .agg(
-            *exprs(
-                "count(*) AS objects",
-                "count_if(value IS NULL) AS nulls",
-                f"count({to_integer('text')}) AS integers",
-                f"count({to_number('text')}) AS numbers",
+            *named(
+                objects="count(*)",
+                nulls="count_if(value IS NULL)",
+                integers=f"count({to_integer('text')})",
+                numbers=f"count({to_number('text')})",
             )
         )
         .join(feeds, "feed_id")

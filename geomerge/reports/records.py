@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.geometry import WGS84
-from geomerge.functions.sql import exprs
+from geomerge.functions.sql import named
 from geomerge.hits import HIT_FIELDS, positioned
 from geomerge.operators.chunks import DEFAULT_CHUNK_SIZE, with_chunks
 from geomerge.operators.deltas import last_per_position, sum_deltas
@@ -36,7 +36,9 @@ def require_coordinates(spark: SparkSession, data_dir: str, output: str | None =
     return TableStore.at(spark, output).replace(passed=passed, rejected=rejected).read("rejected")
 
 
-def coalesce_deltas(spark: SparkSession, data_dir: str, rule: Rule = Rule(Operation.UPSERT, "+hit;-score")) -> DataFrame:
+def coalesce_deltas(
+    spark: SparkSession, data_dir: str, rule: Rule = Rule(Operation.UPSERT, "+hit;-score")
+) -> DataFrame:
     """The valid records of each upload, summed per position if the rule allows it and else one by one."""
     keep = ["seq", "upload_id", "remark", "1L AS records"]
     valid = typed_records(_hit_log(spark, data_dir), HIT_FIELDS, WGS84, keep).where("error IS NULL")
@@ -63,8 +65,8 @@ def last_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_batches(spark: SparkSession, data_dir: str, size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """The chunks in which each upload would be sent to a target."""
     labelled = with_chunks(_hit_log(spark, data_dir), ["seq"], size, within=["upload_id"])
-    return labelled.groupBy("upload_id", *exprs("int(chunk_no) AS chunk_no")).agg(
-        *exprs("count(*) AS records", "min(seq) AS first_seq", "max(seq) AS last_seq")
+    return labelled.groupBy("upload_id", *named(chunk_no="int(chunk_no)")).agg(
+        *named(records="count(*)", first_seq="min(seq)", last_seq="max(seq)")
     )
 
 

@@ -2,12 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without this, a shuffle with thousands of partitions reports only average sizes, which hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Matching does much work per byte, so even small shuffles and files are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "256k",
+    CLEAN_CHECKPOINTS: "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

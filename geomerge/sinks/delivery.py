@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geomerge.operators.chunks import DEFAULT_CHUNK_SIZE, with_chunks
-from geomerge.plans.skew import first_rows
+from geomerge.plans.windows import first_rows
 from geomerge.sinks.store import TableStore
 
 RESULTS = "edit_results"

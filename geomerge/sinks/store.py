@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geomerge.files import Folder
-from geomerge.functions.sql import exprs, quoted
+from geomerge.functions.sql import all_of, quoted
 from geomerge.plans.checkpoints import new_folder
 from geomerge.plans.concurrency import run_together
 
@@ -174,8 +174,8 @@ class TableStore:
         key = list(parts[replacing[0]].key)
         aged = [table.selectExpr("*", f"{age} AS _part") for age, table in enumerate(tables)]
         newer = _union([aged[age] for age in replacing]).selectExpr(f"struct({', '.join(key)}, _part) AS _newer")
-        replaced = " AND ".join([*(f"{name} = _newer.{name}" for name in key), "_part < _newer._part"])
-        return _union(aged).join(newer, *exprs(replaced), "left").where("_newer IS NULL").drop("_part", "_newer")
+        replaced = all_of([*(f"{name} = _newer.{name}" for name in key), "_part < _newer._part"])
+        return _union(aged).join(newer, replaced, "left").where("_newer IS NULL").drop("_part", "_newer")
 
     def _read_part(self, part: _Part) -> DataFrame:
         schema = StructType.fromJson(part.schema)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from geomerge.files import input_files
 from geomerge.functions.sql import Sql, literal
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -68,7 +69,7 @@ class PayloadFolder:
 
 def _empty(files: DataFrame) -> DataFrame:
     """The files that are in the scan's own listing but give no row."""
-    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(input_files(files), pa.string())}))
     key = f"regexp_replace(uri, {_SCHEME}, '/') AS uri"
     scanned = files.selectExpr("_metadata.file_path AS uri").selectExpr(key)
     return listed.selectExpr(key).join(scanned, "uri", "left_anti").selectExpr("uri", "X'' AS content")

@@ -14,6 +14,7 @@ from geomerge.functions.charsets import DEFAULT_CHARSETS, decode_text
 from geomerge.functions.csv import CsvDialect
 from geomerge.functions.sql import Sql, literal, quoted, struct
 from geomerge.plans.columns import with_columns_once
+from geomerge.plans.partitions import is_small_input, spread
 
 CSV = "CSV"
 JSON = "JSON"
@@ -36,7 +37,13 @@ def single_feed(
     spark: SparkSession, file_type: str, field_list: str, charset: str = "UTF-8", has_header: bool = False
 ) -> DataFrame:
     """The settings of a queue whose payloads all have the feed ``SINGLE_FEED_ID`` and load under one ``Rule``."""
-    texts = {"file_type": file_type, "charset": charset, "field_list": field_list, "operation": None, "update_list": None}
+    texts = {
+        "file_type": file_type,
+        "charset": charset,
+        "field_list": field_list,
+        "operation": None,
+        "update_list": None,
+    }
     columns = ", ".join(f"{literal(value)} AS {name}" for name, value in texts.items())
     return spark.sql(f"SELECT {SINGLE_FEED_ID}L AS feed_id, {bool(has_header)} AS has_header, {columns}")
 
@@ -53,7 +60,10 @@ def of_file_type(payloads: DataFrame, feeds: DataFrame, file_type: str) -> DataF
 
 def decode_payloads(payloads: DataFrame, feeds: DataFrame, charsets: Sequence[str] = DEFAULT_CHARSETS) -> DataFrame:
     """Each payload once, with its feed's settings and its ``text``, which is null for an unknown charset."""
-    with_feed = distinct_payloads(payloads).join(feeds, "feed_id", "left")
+    once = distinct_payloads(payloads)
+    if is_small_input(payloads):
+        once = spread(once, "payload_id", "feed_id")
+    with_feed = once.join(feeds, "feed_id", "left")
     return with_columns_once(with_feed, text=decode_text("body", "charset", charsets))
 
 
@@ -69,28 +79,41 @@ def payload_records(
     :param fields: the text columns to return. They are null if the feed does not list them, and on a
         CSV line with too few values. Of a name that is listed twice, the last value counts.
     :param carry: further columns of ``feeds`` to put into ``_payload``.
-    :return: ``fields``; ``_record_no``, from 1; ``_is_short``; and a struct ``_payload`` of ``payload_id``,
-        ``feed_id``, ``readable`` and ``records``. A payload is not readable if its feed, file type or
+    :return: ``fields``; ``_payload_id``; ``_feed_id``; ``_record_no``, from 1; ``_is_short``; and a struct
+        ``_payload`` of ``readable`` and ``records``. A payload is not readable if its feed, file type or
         charset is unknown, a line is short, or its JSON is not objects with a scalar for each listed key.
     """
-    places = [f"size({FIELD_NAMES}) - nullif(int(array_position(reverse({FIELD_NAMES}), {literal(name)})), 0)" for name in fields]
+    places = [
+        f"size({FIELD_NAMES}) - nullif(int(array_position(reverse({FIELD_NAMES}), {literal(name)})), 0)"
+        for name in fields
+    ]
     feeds = feeds.selectExpr("*", f"{FIELD_NAMES} AS _names", f"array({', '.join(places)}) AS _places")
     parsed = with_columns_once(decode_payloads(payloads, feeds, form.charsets), _rows=_rows(form.dialect))
     payload = {
-        "payload_id": "payload_id",
-        "feed_id": "feed_id",
         "readable": "coalesce(forall(_rows, row -> size(row) >= size(_names)), false)",
         "records": "bigint(array_size(_rows))",
         **{name: name for name in carry},
     }
     return (
-        parsed.selectExpr(f"{struct(payload)} AS _payload", "size(_names) AS _width", "_places", "_rows")
-        .selectExpr("_payload", "_width", "_places", "posexplode_outer(_rows) AS (_index, _row)")
+        parsed.selectExpr(
+            "payload_id AS _payload_id",
+            "feed_id AS _feed_id",
+            f"{struct(payload)} AS _payload",
+            "size(_names) AS _width",
+            "_places",
+            "_rows",
+        )
+        .selectExpr("* EXCEPT (_rows)", "posexplode_outer(_rows) AS (_index, _row)")
         .selectExpr(
+            "_payload_id",
+            "_feed_id",
             "_payload",
             "_index + 1 AS _record_no",
             "array_size(_row) < _width AS _is_short",
-            *(f"if(size(_row) >= _width, get(_row, _places[{i}]), NULL) AS {quoted(name)}" for i, name in enumerate(fields)),
+            *(
+                f"if(size(_row) >= _width, get(_row, _places[{i}]), NULL) AS {quoted(name)}"
+                for i, name in enumerate(fields)
+            ),
         )
     )
 
@@ -101,7 +124,9 @@ def _rows(dialect: CsvDialect) -> Sql:
     from_csv = f"transform({lines}, line -> {dialect.values('line')})"
 
     members = f"transform(_names, name -> {json.member('obj', 'name')})"
-    from_objects = f"transform({json.objects('text')}, obj -> transform({members}, value -> {json.scalar_text('value')}))"
+    from_objects = (
+        f"transform({json.objects('text')}, obj -> transform({members}, value -> {json.scalar_text('value')}))"
+    )
     complete = "forall(rows, row -> forall(row, value -> value IS NOT NULL))"
     from_json = f"get(filter(array({from_objects}), rows -> {complete}), 0)"
     return (

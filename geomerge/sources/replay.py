@@ -3,10 +3,12 @@
 import math
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.files import Folder
+from geomerge.files import Folder, input_files
+from geomerge.plans.partitions import shuffle_partitions
 from geomerge.sources.tables import read_table
 
 DEFAULT_BATCHES = 3
@@ -31,23 +33,27 @@ def replay(table: DataFrame, order: str, path: str, batches: int = DEFAULT_BATCH
         folder.write_text(f"_{copy}", f"{copy} {max(1, math.ceil(files / batches))}")
         folder.rename(f"_{copy}", _READY)
     copy, files_per_batch = folder.read_text(_READY).split()
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder.path}/{copy}")
+    return (
+        spark.readStream.schema(table.schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{folder.path}/{copy}")
+    )
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, name: str, output: str, without: Sequence[str] = ()) -> DataFrame:
     """Replay a table of a data folder in the order of its id, keeping the copy under ``output``."""
-    table = read_table(spark, data_dir, name)
+    table = read_table(spark, data_dir, name).drop(*without)
     return replay(table, table.columns[0], f"{output}/replays/{name}")
 
 
 def _write_ranges(table: DataFrame, order: str, folder: Folder, batches: int) -> int:
     spark = table.sparkSession
-    ranges = batches * math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / batches)
+    ranges = batches * math.ceil(shuffle_partitions(table) / batches)
     # The row id lets a value that is repeated very often spread over several ranges.
     spread = table.selectExpr("*", "monotonically_increasing_id() AS _row").repartitionByRange(ranges, order, "_row")
     spread.drop("_row").write.parquet(folder.path)
 
-    files = spark.read.schema(table.schema).parquet(folder.path).inputFiles()
+    files = input_files(spark.read.schema(table.schema).parquet(folder.path))
     names = sorted((uri.rsplit("/", 1)[1] for uri in files), key=lambda name: (len(name), name))
     first_second = int(time.time()) - len(names)
     for position, name in enumerate(names):

@@ -14,7 +14,8 @@ SCHEMAS = {
     "area_searches": "search_id bigint, latitude double, longitude double, radius int",
     "load_log": """load_id bigint, feed_id bigint, file_name string, started_at timestamp, operation string,
         payload_bytes bigint, records bigint, duration_ms bigint, status string""",
-    "catalog_docs": "doc_id bigint, server_url string, folder string, service string, fetched_at timestamp, body string",
+    "catalog_docs": """doc_id bigint, server_url string, folder string, service string, fetched_at timestamp,
+        body string""",
     "layer_schemas": """schema_id bigint, server_url string, folder string, service string, layer_name string,
         editable boolean, geometry_type string, layer_fields array<struct<name: string, type: string>>""",
     "layer_targets": """target_id bigint, server_url string, folder string, service string, layer_name string,

@@ -41,9 +41,11 @@ LOADS_PER_FEED_AND_DAY = f"""
     SELECT *, records * 1000 / nullif(duration_ms, 0) AS records_per_s
     FROM (SELECT feed_id, {utc_day("started_at")} AS load_date, count(*) AS loads,
                  count(*) FILTER (status = 'FAILED') AS failed,
-                 coalesce(sum(records) FILTER (status = 'SUCCESS' AND duration_ms IS NOT NULL), 0)::BIGINT AS records,
-                 coalesce(sum(duration_ms) FILTER (status = 'SUCCESS' AND records IS NOT NULL), 0)::BIGINT AS duration_ms
-          FROM (SELECT DISTINCT * FROM load_log) GROUP BY feed_id, load_date)
+                 coalesce(sum(records) FILTER (timed), 0)::BIGINT AS records,
+                 coalesce(sum(duration_ms) FILTER (timed), 0)::BIGINT AS duration_ms
+          FROM (SELECT DISTINCT *, status = 'SUCCESS' AND records IS NOT NULL AND duration_ms IS NOT NULL AS timed
+                FROM load_log)
+          GROUP BY feed_id, load_date)
 """
 
 CURRENT_REMOTE_LAYERS = f"{PAGES} SELECT * EXCLUDE (is_current) FROM named_layers WHERE is_current"

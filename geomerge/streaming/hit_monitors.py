@@ -12,12 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from geomerge.functions.sql import exprs
+from geomerge.functions.sql import named
 from geomerge.functions.times import utc_hour
 from geomerge.hits import PLACE_RADIUS, at_places, totals_at_places, valid_hits
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.plans.checkpoints import materialize
-from geomerge.plans.skew import lookup, with_preceding
+from geomerge.plans.joins import lookup
+from geomerge.plans.windows import with_preceding
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.replay import replay_table
@@ -62,7 +63,7 @@ def start_unknown_locations(
 
     def step(batch: DataFrame, base: Version) -> Change:
         hits = valid_hits(batch, "seq AS first_seq", "seq AS last_seq", "1 AS records", "name", "logged_at")
-        positions = hits.groupBy("x", "y").agg(*exprs(*(f"{value} AS {name}" for name, value in combined.items())))
+        positions = hits.groupBy("x", "y").agg(*named(**combined))
         return accumulate(base, UNKNOWN_LOCATIONS, index.unmatched(positions), ["x", "y"], **combined)
 
     return start(records, store, UNKNOWN_LOCATIONS, step, trigger)
@@ -96,7 +97,7 @@ def start_counter_alerts(
             saved = base.read(COUNTERS)
             counters = saved.union(initial.join(saved, "oid", "left_anti"))
         touched = materialize(
-            applied.groupBy("oid").agg(*exprs("sum(hit) AS added", "sum(greatest(hit, 0)) AS climb")).join(counters, "oid")
+            applied.groupBy("oid").agg(*named(added="sum(hit)", climb="sum(greatest(hit, 0))")).join(counters, "oid")
         )
         # Only the few places that can reach a threshold in this batch need their records in order.
         in_reach = touched.selectExpr("*", each_threshold).where("threshold > reached AND threshold <= counter + climb")
@@ -107,9 +108,9 @@ def start_counter_alerts(
             .selectExpr("oid", "threshold", "seq", "counter + coalesce(earlier, 0) + hit AS hit")
             .where("hit >= threshold")
             .groupBy("oid", "threshold")
-            .agg(*exprs("min(seq) AS seq", "min_by(hit, seq) AS hit"))
+            .agg(*named(seq="min(seq)", hit="min_by(hit, seq)"))
         )
-        updated = touched.join(alerts.groupBy("oid").agg(*exprs("max(threshold) AS alerted")), "oid", "left").selectExpr(
+        updated = touched.join(alerts.groupBy("oid").agg(*named(alerted="max(threshold)")), "oid", "left").selectExpr(
             "oid", "counter + added AS counter", "greatest(reached, alerted) AS reached"
         )
         return Change({ALERTS: Write(alerts), COUNTERS: Write(updated, key=["oid"])})
@@ -133,8 +134,11 @@ def stream_counter_alerts(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _backfill(
-    spark: SparkSession, data_dir: str, output: str | None, job: Callable[[DataFrame, Layer, TableStore], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    job: Callable[[DataFrame, Layer, TableStore], StreamingQuery],
 ) -> Version:
     store = TableStore.at(spark, output)
-    records = replay_table(spark, data_dir, "hit_records", store.path)
+    records = replay_table(spark, data_dir, "hit_records", store.path, without=["upload_id", "received_at", "remark"])
     return finish(job(records, open_places(spark, data_dir), store), store)

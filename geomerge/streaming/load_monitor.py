@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from geomerge.functions.sql import exprs
+from geomerge.functions.sql import named
 from geomerge.functions.times import utc_day
-from geomerge.plans.checkpoints import materialize
+from geomerge.plans.joins import unseen
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.load_log import FAILED, IS_TIMED, records_per_second
 from geomerge.sources.replay import replay_table
@@ -30,10 +30,9 @@ def start_feed_throughput(log: DataFrame, store: TableStore, trigger: Trigger =
 
     def step(batch: DataFrame, base: Version) -> Change:
         shares = (f"{value} AS {name}" for name, value in _SHARE_OF_A_LOAD.items())
-        loads = batch.selectExpr("load_id", "feed_id", f"{utc_day('started_at')} AS load_date", *shares).distinct()
-        if COUNTED_LOADS in base:
-            loads = materialize(loads.join(base.read(COUNTED_LOADS), "load_id", "left_anti"))
-        daily = loads.groupBy(*_DAY).agg(*exprs(*(f"{value} AS {name}" for name, value in totals.items())))
+        loads = batch.selectExpr("load_id", "feed_id", f"{utc_day('started_at')} AS load_date", *shares)
+        loads = unseen(loads, base.read(COUNTED_LOADS), "load_id").df if COUNTED_LOADS in base else loads.distinct()
+        daily = loads.groupBy(*_DAY).agg(*named(**totals))
         counted = Write(loads.selectExpr("load_id"))
         return accumulate(base, DAILY_LOADS, daily, _DAY, **totals).adding(**{COUNTED_LOADS: counted})
 

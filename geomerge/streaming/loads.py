@@ -7,7 +7,7 @@ of a data folder through the same job, into the store at ``output`` or a new one
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from geomerge.functions.sql import exprs
+from geomerge.functions.sql import named
 from geomerge.hits import PLACE_RADIUS
 from geomerge.jobs.loads import STATUSES, features_by_origin, load_records
 from geomerge.jobs.queue import QueueLoad
@@ -68,7 +68,7 @@ def start_record_load(
         updates = load.merged.edits.updates
         if updates is None:
             return load.as_patch(base)
-        applied = updates.groupBy("oid").agg(*exprs("count(*) AS records"))
+        applied = updates.groupBy("oid").agg(*named(records="count(*)"))
         return load.as_patch(base).adding(**{APPLIED: Write(applied)})
 
     return start(records, store, name, step, trigger)
@@ -83,7 +83,7 @@ def start_resend_filter(payloads: DataFrame, store: TableStore, trigger: Trigger
         firsts = (
             batch.selectExpr("*", "unhex(sha2(body, 256)) AS digest")
             .groupBy(*kind)
-            .agg(*exprs(f"min_by(struct({rest}), payload_id) AS first"))
+            .agg(*named(first=f"min_by(struct({rest}), payload_id)"))
         )
         if PASSED in base:
             firsts = firsts.join(base.read(PASSED), kind, "left_anti")
@@ -97,8 +97,8 @@ def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     version = _backfill_places(spark, data_dir, output, Rule(Operation.ADD), Matching())
     features = (
         version.read(LAYER)
-        .groupBy(*exprs(f"{INSERTED_BY}.id AS payload_id"))
-        .agg(*exprs("count(*) AS features", "sum(hit) AS hits"))
+        .groupBy(*named(payload_id=f"{INSERTED_BY}.id"))
+        .agg(*named(features="count(*)", hits="sum(hit)"))
     )
     statuses = version.read(STATUSES).selectExpr("payload_id", "feed_id", "status")
     return statuses.join(features, "payload_id", "left").fillna(0, ["features", "hits"])
@@ -115,8 +115,12 @@ def stream_update_stock(spark: SparkSession, data_dir: str, output: str | None =
     store = store_with_layer(output, open_assets(spark, data_dir))
     readings = replay_table(spark, data_dir, "survey_records", store.path)
     version = finish(start_record_load(readings, store, Rule(Operation.EDIT, "-stock;volume")), store)
-    updates = version.read(APPLIED).groupBy("oid").agg(*exprs("sum(records) AS updates"))
-    return version.read(LAYER).join(updates, "oid", "left").selectExpr("oid", "stock", "volume", "coalesce(updates, 0) AS updates")
+    updates = version.read(APPLIED).groupBy("oid").agg(*named(updates="sum(records)"))
+    return (
+        version.read(LAYER)
+        .join(updates, "oid", "left")
+        .selectExpr("oid", "stock", "volume", "coalesce(updates, 0) AS updates")
+    )
 
 
 def stream_drop_resent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,16 +4,21 @@ Spark may hand a batch to its sink again after a failure, and adding to a counte
 each batch publishes its id together with its rows, and a batch whose id is already there is skipped.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from geomerge.functions.sql import Sql, exprs
-from geomerge.plans.checkpoints import materialize
+from geomerge.functions.sql import Sql, named
+from geomerge.plans.checkpoints import measure
+from geomerge.plans.joins import lookup
+from geomerge.session import CLEAN_CHECKPOINTS
 from geomerge.sinks.store import Change, TableStore, Version, Write
 
+log = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame, Version], Change | None]
 """What one batch changes in the latest version of a store."""
 
@@ -25,9 +30,16 @@ CATCH_UP: Trigger = {"availableNow": True}
 
 
 def start(
-    stream: DataFrame, store: TableStore, name: str, step: Step, trigger: Trigger = CATCH_UP, output_mode: str = "append"
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    step: Step,
+    trigger: Trigger = CATCH_UP,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the stream ``name``. Its checkpoint lives inside the store that it belongs to."""
+    if store.spark.conf.get(CLEAN_CHECKPOINTS, "false") != "true":
+        log.warning("%s is off, so the intermediate results of each batch stay in the shared folder", CLEAN_CHECKPOINTS)
     return (
         stream.writeStream.foreachBatch(lambda batch, batch_id: commit_batch(store, name, step, batch, batch_id))
         .outputMode(output_mode)
@@ -64,7 +76,7 @@ def accumulate(base: Version, table: str, rows: DataFrame, key: list[str], **com
     :param combined: for each further column, an aggregate over the stored row and the new one.
     """
     if table in base:
-        rows = materialize(rows)
-        both = base.read(table).join(rows, key, "left_semi").unionByName(rows)
-        rows = both.groupBy(*key).agg(*exprs(*(f"{value} AS {name}" for name, value in combined.items())))
+        new = measure(rows)
+        both = lookup(base.read(table), new.part(*key), key, "left_semi").unionByName(new.df)
+        rows = both.groupBy(*key).agg(*named(**combined))
     return Change({table: Write(rows, key=key)})

@@ -17,7 +17,24 @@ NAN, INF = math.nan, math.inf
 # Longitude and latitude. The last two towns have no stored feature.
 TOWNS = [(2.35, 48.85), (180.0, -16.5), (0.0, 90.0), (-70.0, -85.04), (0.0, 0.0), (-179.999, 65.0)]
 NAMES = ["Avel", "avel", " Avel ", "Brüm", "Brüm", "", " ", "\t", 'Cal "Dor"', "a;b", "=x=", "{}", "ミョ😀", "null"]
-BAD_NUMBERS = ["", " ", "NaN", "Infinity", "1e999", "1,5", "1d", "0x1p3", "\t1", "1\n", "١", ".", "+", "1e", "--1", "1_0"]
+BAD_NUMBERS = [
+    "",
+    " ",
+    "NaN",
+    "Infinity",
+    "1e999",
+    "1,5",
+    "1d",
+    "0x1p3",
+    "\t1",
+    "1\n",
+    "١",
+    ".",
+    "+",
+    "1e",
+    "--1",
+    "1_0",
+]
 GOOD_NUMBERS = ["0.25", "-1.5", " 2 ", "+.5", "3.", "1e1", "25E-2", "-0", "1e-999"]
 BAD_INTEGERS = ["", "1.0", " 1", "1 ", "1\n", "2147483648", "-2147483649", "1e2", "١", "+"]
 GOOD_INTEGERS = ["1", "1", "1", "2", "0", "-3", "+4", "007", "60", "900", "2147483647", "-2147483648"]
@@ -49,7 +66,20 @@ FEEDS = [
 WORKING_FEEDS = 10
 
 ODD_JSON = [
-    "", " \r\n\t", "[]", "{}", "null", "7", '"text"', "[[]]", "[null]", "<html>gateway</html>", "@", " @ ", "[@,]", "[@] x",
+    "",
+    " \r\n\t",
+    "[]",
+    "{}",
+    "null",
+    "7",
+    '"text"',
+    "[[]]",
+    "[null]",
+    "<html>gateway</html>",
+    "@",
+    " @ ",
+    "[@,]",
+    "[@] x",
     "@,@", "@ @", "[@][@]", "[@],[@]", "[@]]", "[@,7]", "[@,[@]]", "/* */[@]", '[@],[{"end":""}]]', '[@] "', "@],[@",
 ]
 ODD_MEMBERS = [
@@ -57,14 +87,25 @@ ODD_MEMBERS = [
     '"name":false', '"name":{"a":1}', '"name":[]', '"n\\u0061me":"\\u00e9\\n\\"\\\\"', '"name":"\\q"', '"name":"a\tb"',
     "'name':'x'", '"other":NaN', '"other":{"hit":"9","deep":[1,{"a":"},{"}]}', '"":""', "1:2", '"HIT":"x"',
 ]
-ODD_LINES = ["", "   ", " \r", "\t", '"open;1;2;3;4', "1;2", '"1"x;"2";"3";"4";"a""b"c\rd', '\r"1";2\r;3;4;a"b', '1;2;3;4;"x\r']
+ODD_LINES = [
+    "",
+    "   ",
+    " \r",
+    "\t",
+    '"open;1;2;3;4',
+    "1;2",
+    '"1"x;"2";"3";"4";"a""b"c\rd',
+    '\r"1";2\r;3;4;a"b',
+    '1;2;3;4;"x\r',
+]
 ODD_PAGES = [
     None, "", "<html>down</html>", "[]", "[{}]", "{}", "{} {}", '{"folders": ["a"', '{"error": null, "folders": ["a"]}',
     '{"folders": "a", "layers": "a"}', '{"folders": [1], "layers": [1]}', '{"folders": null, "layers": null}',
     '{"services": {"name": "s", "type": "FeatureServer"}, "layers": {"id": 1, "name": "l"}}',
     '{"services": [{"name": 1, "type": "FeatureServer"}], "layers": [{"id": "1", "name": "l"}]}',
     '{"folders": ["a"], "layers": [{"id": 1.5, "name": "l"}]}', '{"folders": 3, "layers": [{"id": -1, "name": "l"}]}',
-    '{"services": ["s"], "layers": [{"id": 2147483648, "name": "l"}]}', '{"Error": 1, "x": {"error": 1}, "folders": ["b"]}',
+    '{"services": ["s"], "layers": [{"id": 2147483648, "name": "l"}]}',
+    '{"Error": 1, "x": {"error": 1}, "folders": ["b"]}',
 ]
 
 
@@ -111,7 +152,9 @@ class _Maker(random.Random):
         return START + timedelta(days=self.choice([0, 1, 30, 45]), microseconds=self.randrange(20) * 1_799_999_999)
 
     def values(self, dirt: float, known_share: float = 0.6) -> dict:
-        x, y = (self.choice(["{!r}", "{:.7f}", " {!r} ", "{:.9e}"]).format(along) for along in self.position(known_share))
+        x, y = (
+            self.choice(["{!r}", "{:.7f}", " {!r} ", "{:.9e}"]).format(along) for along in self.position(known_share)
+        )
         return {
             "name": self.choice(NAMES),
             "latitude": self.mostly(y, [*BAD_NUMBERS, "90.001"], dirt),
@@ -122,7 +165,9 @@ class _Maker(random.Random):
 
     def geometry(self, x: float, y: float, srid: int):
         x, y = self.mostly((x, y), [(None, y), (x, NAN), (INF, y), (None, None), (y, x), (x, y + 200)])
-        return self.mostly({"x": x, "y": y, "z": self.choice([None, 5.5]), "srid": self.mostly(srid, [None, 1])}, [None], 0.04)
+        return self.mostly(
+            {"x": x, "y": y, "z": self.choice([None, 5.5]), "srid": self.mostly(srid, [None, 1])}, [None], 0.04
+        )
 
     def with_copies(self, row: dict) -> list[dict]:
         return [row] * self.mostly(1, [2, 5])
@@ -130,7 +175,11 @@ class _Maker(random.Random):
     def feeds(self):
         columns = ("file_type", "charset", "has_header", "operation", "field_list", "update_list")
         for feed_id, settings in enumerate(FEEDS):
-            yield {"feed_id": feed_id, "feed_name": self.mostly(f"feed-{feed_id}", [None]), **dict(zip(columns, settings))}
+            yield {
+                "feed_id": feed_id,
+                "feed_name": self.mostly(f"feed-{feed_id}", [None]),
+                **dict(zip(columns, settings)),
+            }
 
     def payloads(self):
         for number in range(420):
@@ -139,10 +188,16 @@ class _Maker(random.Random):
             dirt, known_share = self.mostly(0, [0.1]), self.choice([0.6, 1 if operation == "EDIT" else 0.3, 1])
             records = [self.values(dirt, known_share) for _ in range(self.choice([0, 1, 1, 2, 3, 8]))]
             records = [[(name, record.get(name, "1")) for name in field_list.split(";")] for record in records]
-            text = self.json_text(records) if file_type == "JSON" else self.csv_text(records, field_list * bool(has_header))
+            text = (
+                self.json_text(records)
+                if file_type == "JSON"
+                else self.csv_text(records, field_list * bool(has_header))
+            )
             codec = self.mostly(charset if charset != "X-NONE" else "UTF-8", ["ISO-8859-1", "UTF-8"], 0.04)
             body = (self.mostly("", ["\ufeff"]) + text).encode(codec, "ignore")
-            body = self.mostly(body, [body[:-1], body[: len(body) // 2], body + b"\x00\xd8", b"\xed\xa0\x80" + body], 0.05)
+            body = self.mostly(
+                body, [body[:-1], body[: len(body) // 2], body + b"\x00\xd8", b"\xed\xa0\x80" + body], 0.05
+            )
             yield from self.with_copies(
                 {
                     "payload_id": 7 * number - 50,
@@ -154,28 +209,39 @@ class _Maker(random.Random):
             )
 
     def json_text(self, records) -> str:
+        def as_value(text: str) -> str:
+            return text if text in ("1", "0.25") else json.dumps(text, ensure_ascii=self.random() < 0.5)
+
         def as_object(record) -> str:
-            members = [
-                f"{json.dumps(name)} : {value if value in ('1', '0.25') else json.dumps(value, ensure_ascii=self.random() < 0.5)}"
-                for name, value in record
-            ]
-            return "{" + ",".join(self.mostly(members, [members[1:], *([*members, odd] for odd in ODD_MEMBERS)], 0.08)) + "}"
+            members = [f"{json.dumps(name)} : {as_value(value)}" for name, value in record]
+            return (
+                "{"
+                + ",".join(self.mostly(members, [members[1:], *([*members, odd] for odd in ODD_MEMBERS)], 0.08))
+                + "}"
+            )
 
         objects = [as_object(record) for record in records]
-        return self.mostly("[" + ",\n".join(objects) + "]", [odd.replace("@", [*objects, "{}"][0]) for odd in ODD_JSON], 0.25)
+        return self.mostly(
+            "[" + ",\n".join(objects) + "]", [odd.replace("@", [*objects, "{}"][0]) for odd in ODD_JSON], 0.25
+        )
 
     def csv_text(self, records, header: str) -> str:
         def as_value(value: str) -> str:
             return '"' + value.replace('"', '""') + '"' if ";" in value or self.random() < 0.2 else value
 
-        lines = [header, *(";".join(as_value(value) for _, value in record) + self.mostly("", [";more"]) for record in records)]
+        lines = [
+            header,
+            *(";".join(as_value(value) for _, value in record) + self.mostly("", [";more"]) for record in records),
+        ]
         lines.insert(self.randrange(len(lines) + 1), self.mostly("", ODD_LINES, 0.25))
         return self.choice(["\n", "\r\n"]).join(lines)
 
     def hit_records(self):
         uploads = []
         for upload_id in range(-5, 260):
-            dirt, known_share, feed_id = self.mostly(0, [0.15], 0.2), self.choice([0.3, 0.8, 1]), self.choice([0, 0, 1, 2, 99])
+            dirt, known_share, feed_id = self.mostly(0, [0.15], 0.2), self.choice([0.3, 0.8, 1]), self.choice(
+                [0, 0, 1, 2, 99]
+            )
             records = [
                 {
                     "feed_id": self.mostly(feed_id, [3], 0.02),
@@ -196,7 +262,12 @@ class _Maker(random.Random):
         self.shuffle(turns)
         queues = {upload_id: iter(records) for upload_id, records in uploads}
         for number, (upload_id, _) in enumerate(turns):
-            yield {"seq": 2**62 + 3 * number, "upload_id": upload_id, "received_at": self.moment(), **next(queues[upload_id])}
+            yield {
+                "seq": 2**62 + 3 * number,
+                "upload_id": upload_id,
+                "received_at": self.moment(),
+                **next(queues[upload_id]),
+            }
 
     def places(self):
         for number, (x, y) in enumerate(self.stored + self.choices(self.stored, k=20)):
@@ -224,7 +295,9 @@ class _Maker(random.Random):
     def survey_records(self):
         for seq in range(600):
             x, y = 261600 + 2 * self.randrange(200), 6249447 + 2 * self.randrange(-8, 20)
-            degrees = repr(math.degrees(x / 6378137) + 1e-6), repr(math.degrees(math.atan(math.sinh(y / 6378137))) + 1e-6)
+            degrees = repr(math.degrees(x / 6378137) + 1e-6), repr(
+                math.degrees(math.atan(math.sinh(y / 6378137))) + 1e-6
+            )
             kinds = [
                 (self.choice([None, "WebMercator"]), str(x), str(y), None, None),
                 (None, str(x), str(y), "1", "2"),
@@ -246,7 +319,12 @@ class _Maker(random.Random):
                 "upload_id": seq // 6,
                 "device_id": self.choice([None, 1, 2]),
                 "logged_at": self.moment(),
-                **dict(zip(("spatial_reference", "x", "y", "longitude", "latitude"), self.mostly(self.choice(kinds), odd, dirt))),
+                **dict(
+                    zip(
+                        ("spatial_reference", "x", "y", "longitude", "latitude"),
+                        self.mostly(self.choice(kinds), odd, dirt),
+                    )
+                ),
                 "z": self.mostly(self.choice([None, *GOOD_NUMBERS]), BAD_NUMBERS, dirt),
                 "name": self.choice([*NAMES, None, None]),
                 "stock": self.mostly(self.choice([None, *GOOD_INTEGERS]), BAD_INTEGERS, dirt),
@@ -277,7 +355,9 @@ class _Maker(random.Random):
 
     def address(self) -> dict:
         return {
-            "server_url": self.choice(["https://a.example", "https://a.example", "http://b.example/gis", "ftp://c.example"]),
+            "server_url": self.choice(
+                ["https://a.example", "https://a.example", "http://b.example/gis", "ftp://c.example"]
+            ),
             "folder": self.choice(["", "", "a", "é"]),
             "service": self.choice(["s", "s", "S", "t/u"]),
         }
@@ -287,21 +367,34 @@ class _Maker(random.Random):
             page = {
                 "folders": self.choices(["a", "a", "é", "gone", "", None], k=self.randrange(7)),
                 "services": [
-                    {"name": self.choice(["s", "s", "S", "t/u", "v", None]), "type": self.mostly("FeatureServer", ["MapServer", None])}
+                    {
+                        "name": self.choice(["s", "s", "S", "t/u", "v", None]),
+                        "type": self.mostly("FeatureServer", ["MapServer", None]),
+                    }
                     for _ in range(self.randrange(8))
                 ]
                 + [None, {}],
-                "layers": [self.mostly({"name": self.choice("llLm"), "id": self.randrange(3)}, [None, {"id": 1}]) for _ in range(4)],
+                "layers": [
+                    self.mostly({"name": self.choice("llLm"), "id": self.randrange(3)}, [None, {"id": 1}])
+                    for _ in range(4)
+                ],
                 "tables": [{"id": 9, "name": "l"}],
             }
-            address = {**self.address(), **self.mostly({}, [{"service": ""}], 0.35), **self.mostly({}, [{"server_url": f"x{doc_id}"}])}
+            address = {
+                **self.address(),
+                **self.mostly({}, [{"service": ""}], 0.35),
+                **self.mostly({}, [{"server_url": f"x{doc_id}"}]),
+            }
             body = self.mostly(json.dumps(page, indent=self.choice([None, 1])), ODD_PAGES, 0.3)
             yield from self.with_copies({"doc_id": doc_id, **address, "fetched_at": self.moment(), "body": body})
 
     def layer_schemas(self):
         types = ["INTEGER", "INTEGER", "DOUBLE", "TEXT", "TEXT", "DATE", None]
         for schema_id in range(150):
-            fields = [{"name": self.choice(["name", "hit", "hit", "Hit", "", None]), "type": self.choice(types)} for _ in range(8)]
+            fields = [
+                {"name": self.choice(["name", "hit", "hit", "Hit", "", None]), "type": self.choice(types)}
+                for _ in range(8)
+            ]
             yield {
                 "schema_id": schema_id,
                 **self.address(),

@@ -114,7 +114,9 @@ class Payload:
             return []
         if self.feed["file_type"] == "CSV":
             lines = [line for line in self.text.split("\n") if line.strip(" \r")][bool(self.feed["has_header"]) :]
-            return [dict(zip(self.names, row)) if len(row) >= len(self.names) else None for row in map(csv_values, lines)]
+            return [
+                dict(zip(self.names, row)) if len(row) >= len(self.names) else None for row in map(csv_values, lines)
+            ]
         objects = json_objects(self.text)
         records = [{name: scalar(item.get(name)) for name in self.names} for item in objects or []]
         return None if objects is None or any(None in record.values() for record in records) else records
@@ -171,7 +173,11 @@ def summed(records: list[dict], fields: list[str]) -> list[dict]:
     for record in records:
         groups.setdefault((record["x"], record["y"]), []).append(record)
     return [
-        {**group[-1], "record_no": group[0]["record_no"], **{name: total(row[name] for row in group) for name in fields}}
+        {
+            **group[-1],
+            "record_no": group[0]["record_no"],
+            **{name: total(row[name] for row in group) for name in fields},
+        }
         for group in groups.values()
     ]
 
@@ -198,11 +204,15 @@ def feed_rule(payload: Payload) -> tuple[str, list[str]] | None:
     operation, update_list = payload.feed["operation"], payload.feed["update_list"]
     entries = update_list.split(";") if update_list else list(set(payload.names))
     names = [re.sub("^[+-]", "", entry) for entry in entries]
-    usable = len(set(names)) == len(names) and set(names) <= set(payload.names) and not {"+name", "-name"} & set(entries)
+    usable = (
+        len(set(names)) == len(names) and set(names) <= set(payload.names) and not {"+name", "-name"} & set(entries)
+    )
     return (operation, entries) if usable and operation in ("ADD", "EDIT", "ADD OR EDIT") else None
 
 
-def places_after(folder: str, payloads: list[Payload], rule: tuple[str, list[str]] | None, radius: float = 10) -> PlainLayer:
+def places_after(
+    folder: str, payloads: list[Payload], rule: tuple[str, list[str]] | None, radius: float = 10
+) -> PlainLayer:
     """The places after loading the sound payloads under one rule, or under each feed's own."""
     layer = PlainLayer(rows_of(folder, "places"), radius)
     for payload in payloads:

@@ -25,7 +25,10 @@ def test_distinct_locations_are_within_five_percent(spark, on_all_tables):
     @on_all_tables
     def check(folder):
         exact = by_feed(
-            run_sql(folder, f"{HITS} SELECT feed_id, count(*) n, count(DISTINCT (x, y)) d FROM hits WHERE positioned GROUP BY 1")
+            run_sql(
+                folder,
+                f"{HITS} SELECT feed_id, count(*) n, count(DISTINCT (x, y)) d FROM hits WHERE positioned GROUP BY 1",
+            )
         )
         found = by_feed(collected(feeds.approx_distinct_locations(spark, folder)))
         assert found.keys() == exact.keys()
@@ -54,7 +57,9 @@ def test_distance_quantiles_are_within_half_a_percentile(spark, on_all_tables):
 def test_sampled_match_share_is_close_and_repeatable(spark, on_all_tables, size, error):
     @on_all_tables
     def check(folder):
-        exact = by_feed(run_sql(folder, f"{HITS} SELECT feed_id, count(*) n, count(oid) m FROM placed WHERE valid GROUP BY 1"))
+        exact = by_feed(
+            run_sql(folder, f"{HITS} SELECT feed_id, count(*) n, count(oid) m FROM placed WHERE valid GROUP BY 1")
+        )
         rows = collected(feeds.sampled_dry_run(spark, folder, size))
         assert by_feed(rows).keys() == exact.keys()
         for row in rows:
@@ -87,7 +92,11 @@ def assert_settled_regions(regions, positions):
 
 
 def test_regions_are_a_settled_clustering(spark, on_all_tables):
-    on_all_tables(lambda folder: assert_settled_regions(cluster_hit_regions(spark, folder), run_sql(folder, f"{HITS} FROM positions")))
+    on_all_tables(
+        lambda folder: assert_settled_regions(
+            cluster_hit_regions(spark, folder), run_sql(folder, f"{HITS} FROM positions")
+        )
+    )
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 8, 30])
@@ -147,7 +156,10 @@ def test_later_outcomes_do_not_influence_predictions(spark, awkward_dir, tmp_pat
         log = read_table(spark, awkward_dir, "load_log")
         log = log.selectExpr(f"* EXCEPT ({outcome})", f"if({later}, {altered}, {outcome}) AS {outcome}")
         log.write.parquet(f"{tmp_path}/{outcome}/load_log.parquet")
-        before, after = (dict(job(spark, folder).select("load_id", prediction).collect()) for folder in (awkward_dir, tmp_path / outcome))
+        before, after = (
+            dict(job(spark, folder).select("load_id", prediction).collect())
+            for folder in (awkward_dir, tmp_path / outcome)
+        )
         assert after == pytest.approx(before)
 
 

@@ -63,7 +63,9 @@ def test_a_nearer_inserted_feature_wins_only_after_it_exists(spark):
 
 
 def test_a_second_load_counts_on_the_features_of_the_first(spark):
-    log, rule = log_of(spark, ("36.1", "-86.7", "north", "1"), ("-43.5", "172.6", "south", "1")), Rule("ADD OR EDIT", "+hit")
+    log, rule = log_of(spark, ("36.1", "-86.7", "north", "1"), ("-43.5", "172.6", "south", "1")), Rule(
+        "ADD OR EDIT", "+hit"
+    )
     once = load_uploads(layer_of(spark, []), log, rule).merged.layer
     assert result(load_uploads(once, log, rule), "name", "hit") == [("north", 2), ("south", 2)]
 
@@ -85,30 +87,47 @@ def test_single_records_are_rejected_unchanged_with_a_reason(spark):
     log = log_of(spark, ("0", "0", "", "1"), ("5", "5"), ("0", None), ("0", "0", "", "1.0"), ("91", "0"))
     load = load_records(layer_of(spark, [(1, 0, 0, "", 0)]), log, Rule("EDIT", "+hit"))
     reasons = ["unmatched", "missing", "hit", "out_of_range"]
-    assert sorted(load.rejected.collect()) == [(*row, reason) for row, reason in zip(sorted(log.collect())[1:], reasons)]
+    assert sorted(load.rejected.collect()) == [
+        (*row, reason) for row, reason in zip(sorted(log.collect())[1:], reasons)
+    ]
 
 
 def test_degrees_are_projected_into_a_mercator_layer(spark):
-    [(point,)] = result(load_records(layer_of(spark, [], WEB_MERCATOR), log_of(spark, ("45", "180")), Rule("ADD")), "geom")
+    [(point,)] = result(
+        load_records(layer_of(spark, [], WEB_MERCATOR), log_of(spark, ("45", "180")), Rule("ADD")), "geom"
+    )
     assert point == (pytest.approx(20_037_508.343), pytest.approx(5_621_521.486), None, WEB_MERCATOR)
 
 
 def test_a_radius_can_be_given_in_degrees(spark):
-    load = load_records(layer_of(spark, [(1, 0, 0, "", 0)]), log_of(spark, ("6", "8", "", "1")), Rule("EDIT", "+hit"), Matching(10, PLANAR))
+    load = load_records(
+        layer_of(spark, [(1, 0, 0, "", 0)]),
+        log_of(spark, ("6", "8", "", "1")),
+        Rule("EDIT", "+hit"),
+        Matching(10, PLANAR),
+    )
     assert result(load, "hit") == [(1,)]
 
 
 def test_attributes_may_have_any_name(spark):
     names = ("x", "y", "`code région`", "`a.b`", "error", "fields", "match", "unit", "source", "point", "oid_2")
     stored = layer_of(spark, [(1, 3, 4)], None).features.selectExpr("oid", "geom", *(f"1D AS {name}" for name in names))
-    log = frame(spark, [(0, "3"), (1, "50")], "seq bigint, text string").selectExpr("seq", *(f"text AS {name}" for name in names))
+    log = frame(spark, [(0, "3"), (1, "50")], "seq bigint, text string").selectExpr(
+        "seq", *(f"text AS {name}" for name in names)
+    )
     load = load_records(Layer(stored, None), log, Rule("ADD OR EDIT", ["+" + name.strip("`") for name in names]))
     assert result(load, "geom.x", *names) == [(3, *[4] * len(names)), (50, *[50] * len(names))]
 
 
 @pytest.mark.parametrize(
     ("rule", "records"),
-    [(Rule("EDIT", "+hit"), 3), (Rule("ADD", "+hit"), 4), (Rule("EDIT", "+hit;name"), 4), (Rule("EDIT", []), 4), (Rule("EDIT"), 4)],
+    [
+        (Rule("EDIT", "+hit"), 3),
+        (Rule("ADD", "+hit"), 4),
+        (Rule("EDIT", "+hit;name"), 4),
+        (Rule("EDIT", []), 4),
+        (Rule("EDIT"), 4),
+    ],
 )
 def test_records_are_summed_by_numeric_position_if_the_rule_allows(spark, rule, records):
     log = log_of(spark, ("1.2", "34.5"), ("1.23", "4.5"), ("0", "1.0"), ("-0", "1.00"))

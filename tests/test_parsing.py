@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from geomerge import CsvDialect, PayloadFolder, PayloadFormat, Reading, Rule, WEB_MERCATOR, load_payloads
+from geomerge import WEB_MERCATOR, CsvDialect, PayloadFolder, PayloadFormat, Reading, Rule, load_payloads
 from geomerge.functions import json
 from geomerge.functions.charsets import decode_text
 from geomerge.functions.numbers import to_integer, to_number
@@ -25,14 +25,20 @@ def evaluate(spark, expression: str, values: list, kind: str = "string") -> list
 
 
 def test_only_plain_decimals_are_numbers(spark):
-    texts = jumbles([*"0011923+-..eE dfxp,_\t\n\0٣", "999", "2147483647", "NaN", "inf", "0x1", "0X1p1"], 40_000, 5)
+    texts = jumbles([*"0011923+-..eE dfxp,_/\t\n\0\x7f٣", "999", "2147483647", "NaN", "inf", "0x1", "0X1p1"], 40_000, 5)
     assert evaluate(spark, to_number("input"), texts) == list(map(number, texts))
     assert evaluate(spark, to_integer("input"), texts) == list(map(integer, texts))
 
 
-@pytest.mark.parametrize("charset", ["UTF-8", "ISO-8859-1", "UTF-16LE", "UTF-16BE", "US-ASCII", "windows-1252", "KOI8-R"])
+@pytest.mark.parametrize(
+    "charset", ["UTF-8", "ISO-8859-1", "UTF-16LE", "UTF-16BE", "US-ASCII", "windows-1252", "KOI8-R"]
+)
 def test_undecodable_bytes_are_replaced(spark, charset):
-    bodies = jumbles([bytes([byte]) for byte in b"\x00a\n$\\\x80\x81\x9f\xa0\xbb\xbf\xc0\xc3\xd8\xdc\xe0\xed\xef\xf0\xf4\xfe\xff"], 20_000, 9)
+    bodies = jumbles(
+        [bytes([byte]) for byte in b"\x00a\n$\\\x80\x81\x9f\xa0\xbb\xbf\xc0\xc3\xd8\xdc\xe0\xed\xef\xf0\xf4\xfe\xff"],
+        20_000,
+        9,
+    )
     expected = [body.decode(charset, "replace").removeprefix("﻿") for body in bodies]
     assert evaluate(spark, decode_text("input", literal(charset), [charset]), bodies, "binary") == expected
 
@@ -64,7 +70,10 @@ def test_json_is_accepted_and_read_as_by_the_standard_library(spark):
             text = text[:cut] + chance.choice(pieces) + text[cut + chance.randrange(2) :]
         texts.append(text)
     members = f"transform({json.keys('obj')}, key -> array(key, {json.scalar_text(json.member('obj', 'key'))}))"
-    expected = [items and [[[key, scalar(value)] for key, value in item.items()] for item in items] for items in map(json_objects, texts)]
+    expected = [
+        items and [[[key, scalar(value)] for key, value in item.items()] for item in items]
+        for items in map(json_objects, texts)
+    ]
     assert evaluate(spark, f"transform({json.objects('input')}, obj -> {members})", texts) == expected
 
 
@@ -90,12 +99,23 @@ def test_records_can_be_scanned_from_a_folder(spark, tmp_path):
     feed = single_feed(spark, "CSV", "name;hit", charset="windows-1252", has_header=True)
     form = PayloadFormat(CsvDialect(",", "'"), ["windows-1252"])
     from_csv = csv_records(PayloadFolder(tmp_path / "*.csv", feed_id=1).read(spark), feed, form=form)
-    from_json = json_records(PayloadFolder(tmp_path / "*.json", feed_id=1).read(spark), single_feed(spark, "JSON", "name;hit"))
-    assert from_csv.select("name", "hit").union(from_json.select("name", "hit")).collect() == [("5 €, net", "2"), ("x", "1.50")]
+    from_json = json_records(
+        PayloadFolder(tmp_path / "*.json", feed_id=1).read(spark), single_feed(spark, "JSON", "name;hit")
+    )
+    assert from_csv.select("name", "hit").union(from_json.select("name", "hit")).collect() == [
+        ("5 €, net", "2"),
+        ("x", "1.50"),
+    ]
 
 
 def test_payloads_may_carry_x_y_z_in_a_named_spatial_reference(spark):
     payloads = frame(spark, [(1, 1, b"pump;180;0;12.5")], "payload_id bigint, feed_id bigint, body binary")
     reading = Reading(coordinates=("x", "y", "z"), spatial_reference="Wgs84")
-    load = load_payloads(layer_of(spark, [], WEB_MERCATOR), payloads, single_feed(spark, "CSV", "name;x;y;z"), Rule("ADD"), reading=reading)
+    load = load_payloads(
+        layer_of(spark, [], WEB_MERCATOR),
+        payloads,
+        single_feed(spark, "CSV", "name;x;y;z"),
+        Rule("ADD"),
+        reading=reading,
+    )
     assert load.merged.layer.features.first().geom == pytest.approx((20_037_508.343, 0, 12.5, WEB_MERCATOR), abs=0.001)

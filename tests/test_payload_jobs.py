@@ -94,7 +94,9 @@ def test_json_keys_are_profiled_per_feed(spark, on_all_tables):
                         integers=int(integer(scalar(value)) is not None),
                         numbers=int(number(scalar(value)) is not None),
                     )
-        expected = [{**dict(zip(("feed_id", "field_name", "listed"), key)), **counts} for key, counts in profile.items()]
+        expected = [
+            {**dict(zip(("feed_id", "field_name", "listed"), key)), **counts} for key, counts in profile.items()
+        ]
         assert_same_rows(reports.json_field_profile(spark, folder), expected)
 
 
@@ -165,14 +167,18 @@ def test_upsert_without_update_list_overwrites_all_supplied_fields(spark, on_all
     @on_all_tables
     def check(folder):
         places = places_after(folder, queue_of(folder), ("ADD OR EDIT", FIELDS))
-        assert_same_rows(payload_jobs.payload_upsert_overwrite(spark, folder), places.rows(*PLACES, "latitude", "longitude"))
+        assert_same_rows(
+            payload_jobs.payload_upsert_overwrite(spark, folder), places.rows(*PLACES, "latitude", "longitude")
+        )
 
 
 def test_update_voids_a_payload_with_an_unknown_location(spark, on_all_tables):
     @on_all_tables
     def check(folder):
         places = places_after(folder, queue_of(folder), ("EDIT", ["+hit", "name"]))
-        assert_same_rows(payload_jobs.payload_update_load(spark, folder), places.rows("oid", "name", "hit", "score", "updates"))
+        assert_same_rows(
+            payload_jobs.payload_update_load(spark, folder), places.rows("oid", "name", "hit", "score", "updates")
+        )
 
 
 def test_repeated_runs_count_each_payload_once(spark, on_all_tables):
@@ -201,7 +207,9 @@ def test_concurrent_loads_add_up_to_one_load_of_everything(spark, on_all_tables)
     @on_all_tables
     def check(folder):
         places = places_after(folder, queue_of(folder), ("EDIT", ["+hit"]))
-        assert_same_rows(payload_jobs.concurrent_feed_loads(spark, folder).drop("hit_before"), places.rows("oid", "name", "hit"))
+        assert_same_rows(
+            payload_jobs.concurrent_feed_loads(spark, folder).drop("hit_before"), places.rows("oid", "name", "hit")
+        )
 
 
 def test_streamed_payloads_are_appended_once(spark, on_all_tables):

@@ -18,14 +18,19 @@ def test_hit_records_upsert_one_at_a_time(spark, on_all_tables):
         log = sorted(rows_of(folder, "hit_records"), key=lambda row: row["seq"])
         dirty = {row["upload_id"] for row in log if typed(row)["error"]}
         places = PlainLayer(rows_of(folder, "places"), 1000)
-        places.load([{**typed(row), "origin_id": row["seq"]} for row in log if row["upload_id"] not in dirty], "ADD OR EDIT", ["+hit", "name"])
+        places.load(
+            [{**typed(row), "origin_id": row["seq"]} for row in log if row["upload_id"] not in dirty],
+            "ADD OR EDIT",
+            ["+hit", "name"],
+        )
         expected = places.rows("origin", "origin_id", "oid", "x", "y", "name", "hit", "score")
         assert_same_rows(merge_upsert_sequential(spark, folder), expected)
 
 
 def test_readings_upsert_into_the_projected_layer(spark, on_all_tables):
     clean_readings = f"""{READINGS},
-        valid AS (FROM projected WHERE (stock IS NULL) = (stock_value IS NULL) AND (volume IS NULL) = (volume_value IS NULL))
+        valid AS (
+            FROM projected WHERE (stock IS NULL) = (stock_value IS NULL) AND (volume IS NULL) = (volume_value IS NULL))
         SELECT seq AS origin_id, mx AS x, my AS y, pz AS z, name, stock_value AS stock, volume_value AS volume
         FROM valid WHERE upload_id NOT IN (SELECT upload_id FROM readings ANTI JOIN valid USING (seq)) ORDER BY seq"""
 
@@ -60,7 +65,12 @@ def test_duplicates_are_grouped_along_chains(spark, on_all_tables):
         for place, label in zip(places.located, groups_of(places.points, 10)):
             groups.setdefault(label, []).append(place)
         expected = [
-            dict(oid=place["oid"], group_oid=group[0]["oid"], group_size=len(group), group_hit=sum(p["hit"] or 0 for p in group))
+            dict(
+                oid=place["oid"],
+                group_oid=group[0]["oid"],
+                group_size=len(group),
+                group_hit=sum(p["hit"] or 0 for p in group),
+            )
             for group in groups.values()
             for place in group
             if len(group) > 1
@@ -72,7 +82,9 @@ def test_hotspots_are_the_dense_clusters_of_unmatched_positions(spark, on_all_ta
     @on_all_tables
     def check(folder):
         unknown = run_sql(folder, f"{HITS} FROM positions ANTI JOIN pairs USING (first_seq) ORDER BY first_seq")
-        points, weights = np.array([(row["x"], row["y"]) for row in unknown]), np.array([row["records"] for row in unknown])
+        points, weights = np.array([(row["x"], row["y"]) for row in unknown]), np.array(
+            [row["records"] for row in unknown]
+        )
         is_core = np.array([weights[metres(*point, *points.T) <= 500].sum() >= 10 for point in points])
         cores = np.flatnonzero(is_core)
         hotspots = [unknown[cores[label]]["first_seq"] for label in groups_of(points[cores], 500)]

@@ -28,13 +28,19 @@ def on_lattice(count: int, seed: int) -> np.ndarray:
 
 
 SPACES = pytest.mark.parametrize(
-    ("scatter", "metric", "distance"), [(on_globe, GEODESIC, metres), (on_lattice, PLANAR, units)], ids=["globe", "plane"]
+    ("scatter", "metric", "distance"),
+    [(on_globe, GEODESIC, metres), (on_lattice, PLANAR, units)],
+    ids=["globe", "plane"],
 )
 RADIUS = 500
 
 
 def table(spark, points, name="oid"):
-    return frame(spark, [(i, *point) for i, point in enumerate(np.asarray(points, float).tolist())], f"{name} bigint, x double, y double")
+    return frame(
+        spark,
+        [(i, *point) for i, point in enumerate(np.asarray(points, float).tolist())],
+        f"{name} bigint, x double, y double",
+    )
 
 
 def all_distances(distance, probes, features) -> np.ndarray:
@@ -49,7 +55,9 @@ def nearest_of(distances: np.ndarray, allowed: np.ndarray) -> dict:
 @SPACES
 def test_radius_join_finds_each_pair_once(spark, scatter, metric, distance):
     probes, features = scatter(300, 1), scatter(300, 2)
-    pairs = radius_join(table(spark, probes, "seq"), table(spark, features), RADIUS, metric).select("seq", "oid").collect()
+    pairs = (
+        radius_join(table(spark, probes, "seq"), table(spark, features), RADIUS, metric).select("seq", "oid").collect()
+    )
     assert sorted(map(list, pairs)) == np.argwhere(all_distances(distance, probes, features) <= RADIUS).tolist()
 
 
@@ -62,7 +70,9 @@ def test_index_is_exact_with_and_without_crowded_cells(spark, scatter, metric, d
     records, index = table(spark, probes, "seq"), FeatureIndex(table(spark, features), RADIUS, metric, capacity)
 
     assert dict(index.nearest(records).select("seq", "match.oid").collect()) == nearest_of(distances, in_range)
-    assert sorted(row.seq for row in index.unmatched(records).collect()) == np.flatnonzero(~in_range.any(axis=1)).tolist()
+    assert sorted(row.seq for row in index.unmatched(records).collect()) == np.flatnonzero(
+        ~in_range.any(axis=1)
+    ).tolist()
     counts = dict(index.count_in_range(records, "found").select("seq", "found").collect())
     assert counts == {i: count for i, count in enumerate(in_range.sum(axis=1).tolist()) if count}
 
@@ -102,7 +112,9 @@ def test_projected_points_can_be_matched_in_metres(spark):
     at_sixty_north = 8_399_737.89
     features, records = table(spark, [(0, at_sixty_north)]), table(spark, [(19, at_sixty_north)], "seq")
     assert FeatureIndex(features, 10, PLANAR).nearest(records).first().match is None
-    assert FeatureIndex(features, 10, Geodesic(projected=True)).nearest(records).first().match.distance == pytest.approx(9.49, abs=0.01)
+    assert FeatureIndex(
+        features, 10, Geodesic(projected=True)
+    ).nearest(records).first().match.distance == pytest.approx(9.49, abs=0.01)
 
 
 def kept_by_hand(points: np.ndarray, radius: float, distance) -> list[int]:
@@ -114,7 +126,9 @@ def kept_by_hand(points: np.ndarray, radius: float, distance) -> list[int]:
 
 
 def kept_by_spark(spark, points, radius, metric, **limits) -> list[int]:
-    return sorted(row.oid for row in spaced_points(table(spark, points), ["oid"], radius, metric, **limits).collect())
+    return sorted(
+        row.oid for row in spaced_points(table(spark, points), ["oid"], radius, metric, **limits).df.collect()
+    )
 
 
 @SPACES
@@ -141,7 +155,9 @@ def test_radius_zero_keeps_one_row_per_point(spark, scatter, metric, distance):
 
 
 def groups_by_spark(spark, points, radius, metric, **limits) -> list[int]:
-    return [row.group_oid for row in linked_groups(table(spark, points), radius, metric, **limits).orderBy("oid").collect()]
+    return [
+        row.group_oid for row in linked_groups(table(spark, points), radius, metric, **limits).orderBy("oid").collect()
+    ]
 
 
 @SPACES

@@ -20,11 +20,17 @@ def store(spark, new_output):
 
 
 def queue_of(spark, *payloads):
-    return frame(spark, [(number, 1, text.encode()) for number, text in payloads], "payload_id bigint, feed_id bigint, body binary")
+    return frame(
+        spark,
+        [(number, 1, text.encode()) for number, text in payloads],
+        "payload_id bigint, feed_id bigint, body binary",
+    )
 
 
 def counter_load(spark, *payloads) -> QueueLoad:
-    return QueueLoad(queue_of(spark, *payloads), single_feed(spark, "CSV", "latitude;longitude;hit"), Rule("ADD OR EDIT", "+hit"))
+    return QueueLoad(
+        queue_of(spark, *payloads), single_feed(spark, "CSV", "latitude;longitude;hit"), Rule("ADD OR EDIT", "+hit")
+    )
 
 
 def test_a_failed_write_leaves_every_table_as_it_was(spark, store):
@@ -80,7 +86,9 @@ def test_a_layer_comes_back_exactly_and_by_area(spark, store, awkward_dir):
     assert stored.exceptAll(places.features).isEmpty() and places.features.exceptAll(stored).isEmpty()
 
     area = read_layer(version, "0:1").features
-    assert area.count() == places.features.where("geom.x >= 0 AND geom.x < 30 AND geom.y >= 30 AND geom.y < 60").count() > 0
+    assert area.count() == places.features.where(
+        "geom.x >= 0 AND geom.x < 30 AND geom.y >= 30 AND geom.y < 60"
+    ).count() > 0
     assert "PartitionFilters: [isnotnull(stored_area" in plan_of(area)
 
 
@@ -99,4 +107,7 @@ def test_a_load_that_dies_before_publishing_can_be_run_again(spark, store, monke
         patch.setattr("geomerge.files.Folder.rename", lambda *_: 1 / 0)
         counter_load(spark, (1, "0;0;1\n45;45;1")).run(store)
     version = counter_load(spark, (1, "0;0;1\n45;45;1")).run(store)
-    assert [read_layer(version, area).features.select("oid", "hit").collect() for area in ("0:0", "1:1")] == [[(1, 1)], [(2, 1)]]
+    assert [read_layer(version, area).features.select("oid", "hit").collect() for area in ("0:0", "1:1")] == [
+        [(1, 1)],
+        [(2, 1)],
+    ]

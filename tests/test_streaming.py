@@ -62,13 +62,19 @@ def test_hit_monitors_count_each_record_once(spark, awkward_dir, store, with_cra
 
 def test_unknown_locations_keep_their_last_name_in_any_order(spark, awkward_dir, store, with_crashes):
     places = open_places(spark, awkward_dir)
-    version = with_crashes("hit_records", store, lambda log: hit_monitors.start_unknown_locations(log, places, store), False)
-    assert_same_rows(hit_monitors.read_unknown_locations(version), run_sql(awkward_dir, final_tables_sql.UNKNOWN_POSITIONS))
+    version = with_crashes(
+        "hit_records", store, lambda log: hit_monitors.start_unknown_locations(log, places, store), False
+    )
+    assert_same_rows(
+        hit_monitors.read_unknown_locations(version), run_sql(awkward_dir, final_tables_sql.UNKNOWN_POSITIONS)
+    )
 
 
 def test_loads_repeated_in_a_later_batch_count_once(awkward_dir, store, with_crashes):
     version = with_crashes("load_log", store, lambda log: load_monitor.start_feed_throughput(log, store), False)
-    assert_same_rows(version.read(load_monitor.DAILY_LOADS), run_sql(awkward_dir, final_tables_sql.LOADS_PER_FEED_AND_DAY))
+    assert_same_rows(
+        version.read(load_monitor.DAILY_LOADS), run_sql(awkward_dir, final_tables_sql.LOADS_PER_FEED_AND_DAY)
+    )
 
 
 def test_old_pages_do_not_revive_layers(awkward_dir, store, with_crashes):
@@ -85,7 +91,9 @@ def test_resends_are_remembered_across_a_stop(awkward_dir, store, with_crashes):
 
 def test_stock_is_subtracted_once_and_no_reading_is_lost(spark, awkward_dir, new_output, with_crashes):
     store, rule = store_with_layer(new_output(), open_assets(spark, awkward_dir)), Rule("EDIT", "-stock;volume")
-    version = with_crashes("survey_records", store, lambda readings: loads.start_record_load(readings, store, rule), True)
+    version = with_crashes(
+        "survey_records", store, lambda readings: loads.start_record_load(readings, store, rule), True
+    )
     expected = run_sql(awkward_dir, final_tables_sql.STOCK_PER_ASSET)
     applied = sum(row.pop("updates") for row in expected)
     assert_same_rows(read_layer(version).features.select(*expected[0]), expected)
@@ -95,7 +103,9 @@ def test_stock_is_subtracted_once_and_no_reading_is_lost(spark, awkward_dir, new
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path, new_output):
     inbox, store = tmp_path / "inbox", store_with_layer(new_output(), layer_of(spark, []))
     inbox.mkdir()
-    folder, feed = PayloadFolder(inbox, feed_id=1, id_pattern=r"(\d+)"), single_feed(spark, "CSV", "latitude;longitude;hit")
+    folder, feed = PayloadFolder(inbox, feed_id=1, id_pattern=r"(\d+)"), single_feed(
+        spark, "CSV", "latitude;longitude;hit"
+    )
     for arrivals in [{1: "5;5;1", 2: "5;5;x"}, {3: ""}, {4: "5;5;10"}]:
         for number, text in arrivals.items():
             (inbox / f"{number}.csv").write_text(text)
