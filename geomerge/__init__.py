@@ -5,15 +5,17 @@ from geomerge.functions.geometry import WEB_MERCATOR, WGS84
 from geomerge.functions.metrics import GEODESIC, PLANAR, Geodesic
 from geomerge.jobs.loads import Load, load_payloads, load_records, load_uploads
 from geomerge.jobs.queue import QueueLoad
-from geomerge.operators.merge import Matching, Visibility
+from geomerge.operators.circle import features_within
+from geomerge.operators.placement import Matching, Visibility
 from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Operation, Rule
 from geomerge.session import build_session
 from geomerge.sinks.layers import publish_layer, read_layer, store_with_layer
 from geomerge.sinks.store import TableStore
 from geomerge.sources.folders import PayloadFolder
+from geomerge.sources.large_csv import read_large_csv
 from geomerge.sources.layers import Layer, open_layer
-from geomerge.sources.payloads import PayloadFormat
+from geomerge.sources.payloads import PayloadFormat, single_feed
 
 __all__ = [
     "GEODESIC",
@@ -35,11 +37,14 @@ __all__ = [
     "TableStore",
     "Visibility",
     "build_session",
+    "features_within",
     "load_payloads",
     "load_records",
     "load_uploads",
     "open_layer",
     "publish_layer",
+    "read_large_csv",
     "read_layer",
+    "single_feed",
     "store_with_layer",
 ]

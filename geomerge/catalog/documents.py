@@ -4,12 +4,13 @@ A page's *address* is its ``server_url``, ``folder`` and ``service``. With an em
 *listing* of folders and services; otherwise it lists the layers of that service.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions import json
 from geomerge.functions.numbers import to_integer
-from geomerge.functions.sql import Sql, literal, named, struct
-from geomerge.plans.columns import with_columns_once
+from geomerge.functions.sql import Sql, literal, named, once, struct
+from geomerge.plans.partitions import is_small_input, spread
+from geomerge.sources.tables import read_table
 
 ADDRESS = ("server_url", "folder", "service")
 
@@ -18,6 +19,12 @@ FEATURE_SERVICE = "FeatureServer"
 SERVICES_PATH = "rest/services"
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The harvested pages of a data folder, in enough tasks for parsing them."""
+    docs = read_table(spark, data_dir, "catalog_docs")
+    return spread(docs) if is_small_input(docs) else docs
+
+
 def usable_documents(docs: DataFrame) -> DataFrame:
     """The pages that are a JSON object without an ``error`` key and whose lists have the right shapes.
 
@@ -27,17 +34,19 @@ def usable_documents(docs: DataFrame) -> DataFrame:
         ``services``; and ``layers``, structs of ``entry_no``, ``layer_id`` and ``layer_name``.
     """
     root = f"if({json.starts_object('body')}, get({json.objects('body')}, 0), NULL)"
-    pages = with_columns_once(docs, root=root).where(f"NOT array_contains({json.keys('root')}, 'error')")
+    pages = docs.selectExpr("*", once(root=root)).where(f"NOT array_contains({json.keys('root')}, 'error')")
     lists = pages.selectExpr(
         "* EXCEPT (body, root)",
         *(f"if(service = '', {_list(name)}, '[]') AS {name}" for name in ("folders", "services")),
         f"if(service = '', '[]', {_list('layers')}) AS layers",
     )
-    entries = with_columns_once(
-        lists,
-        folder_entries=json.nested_values("folders"),
-        service_entries=_entries("services", "name", "type"),
-        layer_entries=_entries("layers", "id", "name"),
+    entries = lists.selectExpr(
+        "*",
+        once(
+            folder_entries=json.nested_values("folders"),
+            service_entries=_entries("services", "name", "type"),
+            layer_entries=_entries("layers", "id", "name"),
+        ),
     )
     layer_id = f"if({json.is_string('entry.id')}, NULL, {to_integer(json.scalar_text('entry.id'))})"
     id_or_null = f"(entry.id IS NULL OR {layer_id} IS NOT NULL)"

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.catalog.documents import ADDRESS, current_documents, usable_documents
+from geomerge.catalog.documents import ADDRESS, current_documents, read_pages, usable_documents
 from geomerge.functions.sql import Sql, first_label, named, struct
 from geomerge.plans.checkpoints import materialize
 from geomerge.plans.windows import with_preceding
-from geomerge.sources.tables import read_table
 
 
 def catalog_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def catalog_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layers that were added, removed or renumbered between one usable page of a service and the next."""
-    pages = usable_documents(read_table(spark, data_dir, "catalog_docs").where("service <> ''"))
+    pages = usable_documents(read_pages(spark, data_dir).where("service <> ''"))
     once = materialize(pages.drop("folders", "services").dropDuplicates(["doc_id"]))
     order = ["unix_micros(fetched_at)", "doc_id"]
     old, new = (
@@ -49,7 +48,7 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that current listings point to, and server roots, for which there is no usable copy yet."""
-    docs = read_table(spark, data_dir, "catalog_docs")
+    docs = read_pages(spark, data_dir)
     current = materialize(current_documents(usable_documents(docs).drop("layers")))
     expected = (
         docs.selectExpr("server_url", "'' AS folder", "'' AS service")
@@ -63,7 +62,7 @@ def catalog_crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _entries(spark: SparkSession, data_dir: str, kind: Sql, *columns: Sql) -> DataFrame:
     return (
-        usable_documents(read_table(spark, data_dir, "catalog_docs").where(kind))
+        usable_documents(read_pages(spark, data_dir).where(kind))
         .selectExpr("doc_id", *columns)
         .distinct()
     )

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.catalog.documents import FEATURE_SERVICE, SERVICES_PATH, current_documents, usable_documents
+from geomerge.catalog.documents import FEATURE_SERVICE, SERVICES_PATH, current_documents, read_pages, usable_documents
 from geomerge.catalog.schemas import LAYER_ADDRESS, latest_schemas
 from geomerge.functions import lists
 from geomerge.functions.geometry import SRID_BY_NAME
 from geomerge.functions.sql import first_label, literal, literal_array, named
 from geomerge.operators.chunks import DEFAULT_CHUNK_SIZE
-from geomerge.operators.merge import DEFAULT_RADIUS
+from geomerge.operators.placement import DEFAULT_RADIUS
 from geomerge.operators.rules import Operation
 from geomerge.plans.checkpoints import materialize
 from geomerge.plans.joins import lookup
@@ -60,7 +60,7 @@ def resolve_targets(targets: DataFrame, docs: DataFrame) -> DataFrame:
 
 def resolve_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer id and resource path of each target, or the level of its address that does not exist."""
-    resolved = resolve_targets(_targets(spark, data_dir), read_table(spark, data_dir, "catalog_docs"))
+    resolved = resolve_targets(_targets(spark, data_dir), read_pages(spark, data_dir))
     return resolved.selectExpr("target_id", "missing", "layer_id", "resource")
 
 
@@ -106,7 +106,7 @@ def bind_layer_targets(spark: SparkSession, data_dir: str, output: str | None =
         "bad_header": f"size({_FIELDS}) = 0 OR {_FIRST_UNKNOWN} IS NOT NULL",
     }
     targets = _targets(spark, data_dir)
-    resolved = _with_schema(resolve_targets(targets, read_table(spark, data_dir, "catalog_docs")), data_dir)
+    resolved = _with_schema(resolve_targets(targets, read_pages(spark, data_dir)), data_dir)
     checked = materialize(resolved.selectExpr("*", f"{first_label(statuses, 'ok')} AS status"))
     typed_fields = f"transform({_FIELDS}, field -> struct(field AS name, field_types[field] AS type)) AS fields"
     TableStore.at(spark, output).replace(

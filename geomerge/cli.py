@@ -15,7 +15,7 @@ from geomerge.jobs import layer_jobs, payload_jobs, record_jobs
 from geomerge.jobs.queue import QueueLoad
 from geomerge.models import match_radius, regions
 from geomerge.models import loads as load_models
-from geomerge.operators.merge import DEFAULT_RADIUS, Matching
+from geomerge.operators.placement import DEFAULT_RADIUS, Matching
 from geomerge.operators.records import COORDINATE_FIELDS
 from geomerge.operators.routing import Reading
 from geomerge.operators.rules import Operation, Rule

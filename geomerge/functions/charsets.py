@@ -27,11 +27,12 @@ def decode_text(body: Sql, charset: Sql, charsets: Iterable[str] = DEFAULT_CHARS
 
     ``charsets`` may name UTF-8, UTF-16 in any byte order and every charset of one byte per character.
     """
-    branches = " ".join(f"WHEN {literal(name)} THEN {_decoded(body, name)}" for name in charsets)
+    branches = " ".join(f"WHEN {literal(name)} THEN {decode_bytes(body, name)}" for name in charsets)
     return f"regexp_replace(CASE {charset} {branches} END, {literal(_LEADING_BYTE_ORDER_MARK)}, '')"
 
 
-def _decoded(body: Sql, charset: str) -> Sql:
+def decode_bytes(body: Sql, charset: str) -> Sql:
+    """``body`` as text in one charset, with any byte-order mark left in place."""
     codec = codecs.lookup(charset).name
     bytes_as_text = f"decode({body}, 'ISO-8859-1')"
     if codec == "utf-8":
@@ -39,7 +40,7 @@ def _decoded(body: Sql, charset: str) -> Sql:
     if codec == "iso8859-1":
         return bytes_as_text
     if codec == "utf-16":
-        return f"if(startswith({body}, X'FFFE'), {_decoded(body, 'UTF-16LE')}, {_decoded(body, 'UTF-16BE')})"
+        return f"if(startswith({body}, X'FFFE'), {decode_bytes(body, 'UTF-16LE')}, {decode_bytes(body, 'UTF-16BE')})"
     if codec in _UTF_16:
         name, character, cut_pair, replacement = _UTF_16[codec]
         next_fault = rf"(?s)\G((?:{character})*+)(?:{cut_pair}|..?)"

@@ -93,6 +93,12 @@ PLANAR = Planar()
 GEODESIC = Geodesic()
 
 
+def check_radius(radius: float) -> None:
+    """Refuse a radius that no search can use."""
+    if not 0 <= radius < math.inf:
+        raise ValueError(f"the radius must be finite and not negative, got {radius}")
+
+
 @dataclass(frozen=True)
 class Grid:
     """Squares or cubes of one size on the axes of a metric, with the origin in the middle of one."""
@@ -102,8 +108,7 @@ class Grid:
     @classmethod
     def for_radius(cls, radius: float) -> "Grid":
         """A grid for searches within ``radius``: a circle touches two or three cells on average."""
-        if not 0 <= radius < math.inf:
-            raise ValueError(f"the radius must be finite and not negative, got {radius}")
+        check_radius(radius)
         return cls(4 * (radius + FLOAT_MARGIN))
 
     def coordinates(self, position: Sequence[Sql]) -> list[Sql]:

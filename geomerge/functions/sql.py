@@ -49,6 +49,15 @@ def let(name: str, value: Sql, body: Sql) -> Sql:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def once(**columns: Sql) -> Sql:
+    """Columns for a select list that are computed exactly once per row.
+
+    Catalyst pushes a filter through a projection by copying the projected expressions into it, which
+    would parse the same text again for every mention. It never pushes one through a generator.
+    """
+    return f"inline(array({struct(columns)}))"
+
+
 def named(**expressions: Sql) -> list[Column]:
     """Named columns, for the methods that do not take text, such as ``groupBy`` and ``agg``."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -25,15 +25,12 @@ HIT_FIELDS = {
 
 def with_position(records: DataFrame, *keep: Sql) -> DataFrame:
     """``keep`` and the position as ``x`` and ``y``, which are null for a record that has none."""
-    typed = typed_records(records, {}, WGS84, keep)
-    return typed.selectExpr(
-        *typed.columns[: len(keep)], "if(error IS NULL, x, NULL) AS x", "if(error IS NULL, y, NULL) AS y"
-    )
+    return typed_records(records, {}, WGS84, keep).drop("z", "fields", "error")
 
 
 def positioned(records: DataFrame, *keep: Sql) -> DataFrame:
     """``keep``, ``x`` and ``y`` of the records that have a position, whatever their other values."""
-    return typed_records(records, {}, WGS84, keep).where("error IS NULL").drop("z", "fields", "error")
+    return with_position(records, *keep).where("x IS NOT NULL")
 
 
 def distinct_positions(records: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from geomerge.functions.sql import named, quoted
-from geomerge.operators.merge import INSERTED_BY, Matching, Merged, merge
+from geomerge.operators.merge import INSERTED_BY, Merged, merge
+from geomerge.operators.placement import Matching
 from geomerge.operators.records import typed_records
 from geomerge.operators.routing import STATUS, Reading, check_payloads
 from geomerge.operators.rules import FeedRules, Rule
@@ -120,7 +121,7 @@ def features_by_origin(version: Version, *columns: str) -> DataFrame:
     return version.read(LAYER).selectExpr(
         f"if({INSERTED_BY} IS NULL, 'stored', 'new') AS origin",
         f"coalesce({INSERTED_BY}.id, oid) AS origin_id",
-        f"coalesce({INSERTED_BY}.record_no, 0) AS record_no",
+        f"int(coalesce({INSERTED_BY}.record_no, 0)) AS record_no",
         "oid",
         "geom.x",
         "geom.y",

@@ -15,8 +15,9 @@ from geomerge.hits import HIT_FIELDS
 from geomerge.jobs.loads import STATUSES, features_by_origin, load_payloads
 from geomerge.jobs.queue import QueueLoad
 from geomerge.jobs.record_jobs import PLACE_ATTRIBUTES
-from geomerge.operators.merge import DEFAULT_RADIUS, UNMATCHED
+from geomerge.operators.failures import UNMATCHED
 from geomerge.operators.nearest import FeatureIndex
+from geomerge.operators.placement import DEFAULT_RADIUS
 from geomerge.operators.records import POINT_ERRORS
 from geomerge.operators.routing import check_payloads
 from geomerge.operators.rules import FeedRules, Operation, Rule

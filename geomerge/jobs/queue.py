@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from geomerge.jobs.loads import STATUSES, Load, load_payloads
-from geomerge.operators.merge import Matching
+from geomerge.operators.placement import Matching
 from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Rule
 from geomerge.plans.joins import lookup, unseen

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.sql import Sql, named
 from geomerge.hits import positioned
-from geomerge.operators.merge import DEFAULT_RADIUS
 from geomerge.operators.nearest import FeatureIndex
+from geomerge.operators.placement import DEFAULT_RADIUS
 from geomerge.operators.radius_join import with_neighbour
 from geomerge.plans.checkpoints import materialize
 from geomerge.sources.layers import Layer, open_places

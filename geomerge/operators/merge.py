@@ -1,81 +1,20 @@
-"""A MERGE whose key is "the nearest feature within a radius".
-
-The result is that of applying the records one at a time in order. Points never move, so the work splits
-in two. First it is settled which records insert a feature. Then every other record is an update of the
-nearest feature that existed at its turn, and updates fold into aggregates.
-"""
+"""A MERGE whose key is "the nearest feature within a radius" and whose SET clause can also add and subtract."""
 
 from dataclasses import dataclass
-from enum import StrEnum
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from geomerge.functions.geometry import thousandths
-from geomerge.functions.metrics import Grid, Metric
-from geomerge.functions.sql import Sql, literal, named, quoted, struct
-from geomerge.operators.deltas import first_per_position, sum_deltas
-from geomerge.operators.nearest import FeatureIndex
-from geomerge.operators.rules import BoundRule, FeedRules, Operation, Rule
-from geomerge.operators.spacing import MAX_PASSES, spaced_points
-from geomerge.operators.updates import apply_updates, fold_updates
-from geomerge.plans.checkpoints import materialize, measure, observed, sized_for_join
-from geomerge.plans.concurrency import run_together
-from geomerge.plans.joins import lookup
-from geomerge.plans.windows import first_rows, numbered
+from geomerge.functions.sql import quoted, struct
+from geomerge.operators.placement import Edits, Matching, Placement, seq_parts
+from geomerge.operators.rules import FeedRules, Rule
+from geomerge.operators.updates import apply_updates
 from geomerge.sources.layers import Layer
 
-DEFAULT_RADIUS = 10
-UNMATCHED = "unmatched"
-
 INSERTED_BY = "inserted_by"
 """The column that tells which record created a feature: a struct of ``id`` and ``record_no``, or null."""
 
 
-class Visibility(StrEnum):
-    """Which features an upserted record can match."""
-
-    SEQUENTIAL = "sequential"
-    """The stored ones and those inserted by earlier records."""
-    SNAPSHOT = "snapshot"
-    """Only the stored ones. Unmatched records make one feature per distinct position."""
-
-
-@dataclass(frozen=True)
-class Matching:
-    """How records find their features. ``metric`` defaults to the layer's own."""
-
-    radius: float = DEFAULT_RADIUS
-    metric: Metric | None = None
-    visibility: Visibility = Visibility.SEQUENTIAL
-    max_passes: int = MAX_PASSES
-
-    def __post_init__(self) -> None:
-        Grid.for_radius(self.radius)
-        Visibility(self.visibility)
-
-
-@dataclass(frozen=True, eq=False)
-class Edits:
-    """What a load will do. It holds for any layer with the same oids and points as the one it was made for."""
-
-    inserts: DataFrame | None
-    """The records that create a feature, with its new ``oid``; None if the rule never inserts."""
-    updates: DataFrame | None
-    """The records that update a feature, with its ``oid``; None if the rule never updates."""
-    failures: DataFrame
-    """``unit``, ``seq`` and ``error`` of the first fault of each failed unit, or every rejected record."""
-    rule: BoundRule
-
-    @cached_property
-    def changes(self) -> DataFrame:
-        """The updates folded into one row per feature, marked for a broadcast if they are few."""
-        folded = measure(fold_updates(self.updates, self.rule))
-        return sized_for_join(folded.df, folded.size_bytes)
-
-
 @dataclass(frozen=True, eq=False)
 class Merged:
     """A layer with edits applied."""
@@ -111,147 +50,16 @@ def merge(layer: Layer, records: DataFrame, rule: Rule | FeedRules, matching: Ma
         all; without it, bad records are rejected singly. The column ``error`` may be left out if every
         record is valid. A column ``source`` is carried to the rejected records only.
     """
-    return Merged(layer, _Placement(layer, rule.bind(layer.fields), matching).edits(records))
-
-
-@dataclass(frozen=True, eq=False)
-class _Placement:
-    """Finds the feature that each record inserts or updates. It reads no attribute of the layer."""
-
-    layer: Layer
-    rule: BoundRule
-    matching: Matching
-
-    def edits(self, records: DataFrame) -> Edits:
-        operations = self.rule.operations
-        sums_per_unit = "unit" in records.columns and self.rule.summing_shows
-        if operations == {Operation.EDIT}:
-            placed = self._index(self.layer.points()).nearest(records).selectExpr("* EXCEPT (match)", "match.oid")
-            updates, failures = _split_off_failures(_flag_unmatched(placed))
-            return Edits(
-                None, sum_deltas(updates, self.rule, ["unit"]) if sums_per_unit else updates, failures, self.rule
-            )
-
-        (valid, failures), last_oid, stored = run_together(
-            records.sparkSession,
-            [
-                lambda: _split_off_failures(records),
-                self._last_oid,
-                lambda: None if operations == {Operation.ADD} else self._index(self.layer.points()),
-            ],
-        )
-        if operations == {Operation.ADD}:
-            return Edits(_with_new_oids(valid, last_oid), None, failures, self.rule)
-        if operations == {Operation.UPSERT} and self.matching.visibility == Visibility.SNAPSHOT:
-            return Edits(*self._against_snapshot(valid, stored, last_oid), failures, self.rule)
-
-        if sums_per_unit:
-            valid = materialize(sum_deltas(valid, self.rule, ["unit"]))
-        inserts, updates = self._in_sequence(valid, stored, last_oid)
-        if Operation.EDIT in operations:
-            updates, unmatched = _split_off_failures(_flag_unmatched(updates))
-            failures = failures.union(unmatched) if "error" in records.columns else unmatched
-        return Edits(inserts, updates, failures, self.rule)
-
-    def _against_snapshot(self, valid: DataFrame, stored: FeatureIndex, last_oid: int) -> tuple[DataFrame, DataFrame]:
-        """The inserts and the updates of upserts that see no new feature but the one on their own position."""
-        if self.rule.summing_shows:
-            placed = stored.matches(sum_deltas(valid, self.rule), how="left")
-        else:
-            placed = stored.nearest(valid)
-        placed = materialize(placed.selectExpr("* EXCEPT (match)", "match.oid"))
-        updates, unknown = placed.where("oid IS NOT NULL"), placed.where("oid IS NULL").drop("oid")
-        if self.rule.summing_shows:
-            return _with_new_oids(unknown, last_oid), updates
-        inserts = _with_new_oids(first_per_position(unknown), last_oid)
-        repeats = lookup(unknown, inserts.selectExpr("x", "y", "oid", "seq AS born"), ["x", "y"], "inner")
-        return inserts, updates.unionByName(repeats.where("seq > born").drop("born"))
-
-    def _in_sequence(self, valid: DataFrame, stored: FeatureIndex, last_oid: int) -> tuple[DataFrame, DataFrame]:
-        """The inserts and the updates of records that also see what earlier ones inserted."""
-        is_add, is_upsert = (f"{self.rule.operation} = {literal(kind)}" for kind in (Operation.ADD, Operation.UPSERT))
-        added, seeking = valid.where(is_add), valid.where(f"NOT {is_add}")
-        # Only the first upsert at a position can insert: whatever it finds or creates, later ones find too.
-        grouped = seeking.groupBy("x", "y").agg(*named(seq=f"min(if({is_upsert}, seq, NULL))", records="count(*)"))
-        positions = materialize(stored.matches(grouped, how="left").withColumnRenamed("match", "older"))
-
-        unknown = positions.where("older IS NULL AND seq IS NOT NULL").selectExpr("seq", "x", "y")
-        may_add = Operation.ADD in self.rule.operations
-        if may_add:
-            unknown = self._index(added.selectExpr("0L AS oid", "x", "y", "seq AS born")).unmatched(unknown, "seq")
-        founders = spaced_points(unknown, _order(valid), self.matching.radius, self._metric, self.matching.max_passes)
-        inserts = _with_new_oids(
-            added.unionByName(lookup(seeking, founders.part("seq"), ["seq"], "left_semi")), last_oid
-        )
-        spaced_oids = None if may_add else range(last_oid + 1, last_oid + 1 + founders.rows)
-        inserted = self._index(inserts.selectExpr("oid", "x", "y", "seq AS born"), spaced_oids)
-        return inserts, self._in_turn(seeking, positions.drop("seq"), inserted)
-
-    @staticmethod
-    def _in_turn(records: DataFrame, positions: DataFrame, inserted: FeatureIndex) -> DataFrame:
-        """The records that insert nothing, each with the ``oid`` that was nearest at its turn."""
-        placed = lookup(records, inserted.matches(positions, how="left"), ["x", "y"], counts="records", reused=True)
-        # Nearly every record comes after the insert that ends up nearest to it. The rest search on their own.
-        early = placed.where("match.born > seq").drop("match")
-        newer_wins = f"older IS NULL OR {thousandths('match.distance')} < {thousandths('older.distance')}"
-        return (
-            placed.where("match IS NULL OR match.born < seq")
-            .unionByName(inserted.matches(early, as_of="seq", how="left"))
-            .selectExpr(*records.columns, f"if({newer_wins}, match.oid, older.oid) AS oid")
-        )
-
-    @property
-    def _metric(self) -> Metric:
-        return self.matching.metric or self.layer.metric
-
-    def _index(self, points: DataFrame, spaced_oids: range | None = None) -> FeatureIndex:
-        return FeatureIndex(points, self.matching.radius, self._metric, spaced_oids=spaced_oids)
-
-    def _last_oid(self) -> int:
-        return observed(self.layer.features.selectExpr("oid"), last="coalesce(max(oid), 0)")["last"]
-
-
-def _flag_unmatched(placed: DataFrame) -> DataFrame:
-    earlier = "error" if "error" in placed.columns else "NULL"
-    return placed.withColumn("error", F.expr(f"coalesce({earlier}, if(oid IS NULL, '{UNMATCHED}', NULL))"))
-
-
-def _split_off_failures(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store records that have a column ``error``, and split them into those that may apply and the failures."""
-    columns = records.columns
-    fault = [name for name in ("unit", "seq", "source") if name in columns]
-    if "error" not in columns:
-        return records, records.where("false").selectExpr(*fault, f"{literal(None)} AS error")
-    if "source" in columns:
-        records = records.withColumn("source", F.expr("if(error IS NULL, NULL, source)"))
-    stored = materialize(records)
-    faults = stored.where("error IS NOT NULL").selectExpr(*fault, "error")
-    if "unit" not in columns:
-        return stored.where("error IS NULL").drop("error", "source"), faults
-    # An invalid record outranks an unmatched one as the reason.
-    failures = measure(first_rows(faults, ["unit"], [f"error = '{UNMATCHED}'", "seq"]).drop("rank"))
-    whole = lookup(stored.drop("error"), failures.part("unit"), ["unit"], "left_anti", reused=True)
-    return whole, sized_for_join(failures.df, failures.size_bytes)
-
-
-def _order(records: DataFrame) -> list[Sql]:
-    """The integers that make up ``seq``."""
-    kind = records.schema["seq"].dataType
-    return [f"seq.{name}" for name in kind.names] if isinstance(kind, StructType) else ["seq"]
-
-
-def _with_new_oids(inserts: DataFrame, last_oid: int) -> DataFrame:
-    ranked = numbered(inserts, _order(inserts), "_rank")
-    return ranked.selectExpr("* EXCEPT (_rank)", f"{last_oid}L + 1 + _rank AS oid")
+    return Merged(layer, Placement(layer, rule.bind(layer.fields), matching).edits(records))
 
 
 def _as_features(inserts: DataFrame, layer: Layer) -> DataFrame:
-    origin, record_no, *_ = [*_order(inserts), "0"]
+    origin, record_no, *_ = [*seq_parts(inserts), "0"]
     point = struct({"x": "x", "y": "y", "z": "z", "srid": f"int({layer.srid or 'NULL'})"})
     return inserts.selectExpr(
         "oid",
         *(f"fields.{quoted(name)}" for name in inserts.schema["fields"].dataType.names),
         f"{point} AS geom",
-        f"{struct({'id': f'bigint({origin})', 'record_no': f'int({record_no})'})} AS {INSERTED_BY}",
+        f"struct(bigint({origin}) AS id, bigint({record_no}) AS record_no) AS {INSERTED_BY}",
         "true AS _new",
     )

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 
 from geomerge.functions.geometry import RESOLUTION, XY, thousandths
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric
-from geomerge.functions.sql import Sql, all_of, double, named
+from geomerge.functions.sql import Sql, all_of, double, named, once
 from geomerge.operators.box_search import SITE, BoxSearch, as_sites, is_visible
 from geomerge.plans.checkpoints import fits_broadcast, materialize, measure, observed, sized_for_join
-from geomerge.plans.columns import with_columns_once
 from geomerge.plans.concurrency import run_together
 from geomerge.plans.joins import lookup
 from geomerge.sources.layers import Layer
@@ -163,7 +162,7 @@ class FeatureIndex:
             f"{self._distance} <= {double(self._radius)}",
         ]
         # This also keeps Catalyst from moving the join below the grouping that made the probes distinct.
-        on_axes = with_columns_once(probes, **dict(zip(axes, self._metric.place(XY))))
+        on_axes = probes.selectExpr("*", once(**dict(zip(axes, self._metric.place(XY)))))
         return on_axes.join(sites, all_of(conditions), how)
 
     def _in_reached_cells(self, probes: DataFrame) -> DataFrame:

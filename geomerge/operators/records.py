@@ -1,4 +1,4 @@
-"""From records of text fields to points and typed values. Every step here is a projection."""
+"""From records of text fields to points and typed values. Nothing here shuffles."""
 
 from collections.abc import Mapping, Sequence
 
@@ -15,8 +15,7 @@ from geomerge.functions.geometry import (
     to_mercator,
 )
 from geomerge.functions.numbers import to_integer, to_number
-from geomerge.functions.sql import Sql, first_label, literal, quoted, struct
-from geomerge.plans.columns import with_columns_once
+from geomerge.functions.sql import Sql, first_label, literal, once, quoted, struct
 from geomerge.sources.layers import FieldType, Layer
 
 POSITION_FIELDS = ("latitude", "longitude")
@@ -24,7 +23,7 @@ COORDINATE_FIELDS = ("x", "y", "z", *POSITION_FIELDS)
 POINT_ERRORS = ("reference", "missing", "not_a_number", "out_of_range", "pole")
 
 _CONVERTERS = {FieldType.INTEGER: to_integer, FieldType.DOUBLE: to_number}
-_POINT = Point.of("_point")
+_POINT = Point("_x", "_y")
 
 
 def keep_layer_fields(records: DataFrame, layer: Layer, keep: Sequence[Sql] = ()) -> DataFrame:
@@ -54,7 +53,8 @@ def with_point(records: DataFrame) -> DataFrame:
     a ``latlon`` point in degrees. Absent columns count as not supplied. The coordinates mean nothing
     unless ``error`` is null.
     """
-    return _with_point(_with_numbers(records, {})).selectExpr("* EXCEPT (_numbers, _point)", "_point AS point")
+    point = struct({part: f"_{part}" for part in ("source", "x", "y", "z", "srid", "error")})
+    return _with_point_parts(_with_numbers(records, {})).selectExpr(*map(quoted, records.columns), once(point=point))
 
 
 def typed_records(
@@ -64,33 +64,31 @@ def typed_records(
 
     :param fields: the layer's fields. Those that ``records`` lacks are left out.
     :param srid: the spatial reference to bring the points to. Untagged x and y are taken to be in it.
-    :return: ``keep``; ``x``, ``y`` and ``z``; a struct ``fields``; and ``error``, which is null for a
-        valid record, else one of ``POINT_ERRORS`` or the name of the first field that does not convert.
+    :return: ``keep``; ``x`` and ``y``, null unless the record is valid; ``z``; a struct ``fields``; and
+        ``error``: null, one of ``POINT_ERRORS``, or the name of the first field that does not convert.
     """
     fields = _supplied(records, fields)
-    point, lost = reprojected(_POINT, "_point.srid", srid)
-    return _with_point(_with_numbers(records, fields)).selectExpr(
-        *keep,
-        f"{point.x} + 0D AS x",
-        f"{point.y} + 0D AS y",
-        "_point.z AS z",
-        f"{struct({name: _value(name, kind) for name, kind in fields.items()})} AS fields",
-        f"coalesce(_point.error, {first_label({**lost, **_failures(fields)})}) AS error",
-    )
+    point, lost = _reprojected(srid)
+    error = f"coalesce(_error, {first_label({**lost, **_failures(fields)})})"
+    # Adding zero removes the sign of a negative zero.
+    x, y = (f"if(_any_error IS NULL, {coordinate} + 0D, NULL)" for coordinate in point)
+    values = struct({name: _value(name, kind) for name, kind in fields.items()})
+    checked = _with_point_parts(_with_numbers(records, fields), f"{error} AS _any_error")
+    return checked.selectExpr(*keep, once(error="_any_error", x=x, y=y), "_z AS z", f"{values} AS fields")
 
 
-def reprojected(point: Point, own_srid: Sql, srid: int | None) -> tuple[Point, dict[str, Sql]]:
-    """A tagged point in the spatial reference ``srid``, and the errors under which it has no place there."""
+def _reprojected(srid: int | None) -> tuple[Point, dict[str, Sql]]:
+    """The record's point in the spatial reference ``srid``, and the errors under which it has no place there."""
     if srid is None:
-        return point, {}
-    foreign = f"{own_srid} <> {srid}"
+        return _POINT, {}
+    foreign = f"_srid <> {srid}"
     if srid == WEB_MERCATOR:
-        moved = to_mercator(point)
-        lost = {"pole": f"{foreign} AND {is_pole(point)}"}
+        moved = to_mercator(_POINT)
+        lost = {"pole": f"{foreign} AND {is_pole(_POINT)}"}
     else:
-        moved = to_degrees(point)
+        moved = to_degrees(_POINT)
         lost = {"out_of_range": f"{foreign} AND NOT {in_degree_range(moved)}"}
-    return Point(*(f"if({foreign}, {new}, {old})" for new, old in zip(moved, point))), lost
+    return Point(*(f"if({foreign}, {new}, {old})" for new, old in zip(moved, _POINT))), lost
 
 
 def _supplied(records: DataFrame, fields: Mapping[str, FieldType]) -> dict[str, FieldType]:
@@ -101,14 +99,14 @@ def _supplied(records: DataFrame, fields: Mapping[str, FieldType]) -> dict[str,
 def _with_numbers(
     records: DataFrame, fields: Mapping[str, FieldType], coordinates: Sequence[str] = COORDINATE_FIELDS
 ) -> DataFrame:
-    """Parse each numeric field and coordinate once, into the struct that ``_value`` reads."""
+    """Parse each numeric field and coordinate once, into the column that ``_value`` names."""
     wanted = [*fields.items(), *((name, FieldType.DOUBLE) for name in coordinates if name in records.columns)]
-    numbers = {f"{kind} {name}": _CONVERTERS[kind](quoted(name)) for name, kind in wanted if kind in _CONVERTERS}
-    return with_columns_once(records, _numbers=struct(numbers))
+    numbers = {_value(name, kind): _CONVERTERS[kind](quoted(name)) for name, kind in wanted if kind in _CONVERTERS}
+    return records.selectExpr("*", *(f"{parsed} AS {column}" for column, parsed in numbers.items()))
 
 
 def _value(name: str, kind: FieldType) -> Sql:
-    return quoted(name) if kind is FieldType.TEXT else f"_numbers.{quoted(f'{kind} {name}')}"
+    return quoted(name if kind is FieldType.TEXT else f"{name} as {kind}")
 
 
 def _failures(fields: Mapping[str, FieldType]) -> dict[str, Sql]:
@@ -128,27 +126,27 @@ def _attributes(layer: Layer, values: Mapping[str, Sql]) -> list[Sql]:
     ]
 
 
-def _with_point(parsed: DataFrame) -> DataFrame:
+def _with_point_parts(parsed: DataFrame, *then: Sql) -> DataFrame:
+    """Add ``_source``, ``_x``, ``_y``, ``_z``, ``_srid`` and ``_error``, and then columns that build on them."""
     present = set(parsed.columns)
     given = {name: f"{name} IS NOT NULL" if name in present else "false" for name in COORDINATE_FIELDS}
     number = {name: _value(name, FieldType.DOUBLE) if name in present else "double(NULL)" for name in given}
     reference = "spatial_reference" if "spatial_reference" in present else literal(None)
 
-    has_xy = f"({given['x']} AND {given['y']})"
-    source = first_label({"xy": has_xy, "latlon": f"{given['latitude']} AND {given['longitude']}"})
-    point = Point(
-        f"if({has_xy}, {number['x']}, {number['longitude']})", f"if({has_xy}, {number['y']}, {number['latitude']})"
-    )
-    srid = f"if({has_xy}, {srid_of(reference)}, {WGS84})"
-    bad_height = f"{has_xy} AND {given['z']} AND {number['z']} IS NULL"
-    error = first_label(
-        {
-            "reference": f"{reference} IS NOT NULL AND {srid_of(reference)} IS NULL",
-            "missing": f"{source} IS NULL",
-            "not_a_number": f"{point.x} IS NULL OR {point.y} IS NULL OR {bad_height}",
-            "out_of_range": f"{srid} = {WGS84} AND NOT {in_degree_range(point)}",
-        }
+    has_xy, has_position = f"({given['x']} AND {given['y']})", f"({given['latitude']} AND {given['longitude']})"
+    errors = {
+        "reference": f"{reference} IS NOT NULL AND {srid_of(reference)} IS NULL",
+        "missing": f"NOT {has_xy} AND NOT {has_position}",
+        "not_a_number": f"_x IS NULL OR _y IS NULL OR {has_xy} AND {given['z']} AND _z IS NULL",
+        "out_of_range": f"_srid = {WGS84} AND NOT {in_degree_range(_POINT)}",
+    }
+    return parsed.selectExpr(
+        "*",
+        f"{first_label({'xy': has_xy, 'latlon': has_position})} AS _source",
+        f"if({has_xy}, {number['x']}, {number['longitude']}) AS _x",
+        f"if({has_xy}, {number['y']}, {number['latitude']}) AS _y",
+        f"if({has_xy}, {number['z']}, NULL) AS _z",
+        f"if({has_xy}, {srid_of(reference)}, {WGS84}) AS _srid",
+        f"{first_label(errors)} AS _error",
+        *then,
     )
-    height = f"if({has_xy}, {number['z']}, NULL)"
-    parts = {"source": source, "x": point.x, "y": point.y, "z": height, "srid": srid, "error": error}
-    return parsed.selectExpr("*", f"{struct(parts)} AS _point")

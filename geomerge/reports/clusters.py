@@ -7,7 +7,7 @@ from geomerge.functions.sql import named
 from geomerge.hits import distinct_positions, index_places
 from geomerge.operators.density import density_clusters
 from geomerge.operators.linkage import linked_groups
-from geomerge.operators.merge import DEFAULT_RADIUS
+from geomerge.operators.placement import DEFAULT_RADIUS
 from geomerge.plans.checkpoints import materialize
 from geomerge.plans.joins import lookup
 from geomerge.sources.layers import open_places

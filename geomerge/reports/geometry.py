@@ -19,7 +19,7 @@ from geomerge.functions.geometry import (
     to_mercator,
 )
 from geomerge.functions.sql import Sql, first_label, literal, named
-from geomerge.operators.merge import DEFAULT_RADIUS
+from geomerge.operators.placement import DEFAULT_RADIUS
 from geomerge.operators.records import POSITION_FIELDS, typed_records, with_point
 from geomerge.plans.checkpoints import materialize
 from geomerge.plans.windows import with_preceding

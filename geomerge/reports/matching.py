@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from geomerge.functions.geometry import XY, Point, in_degree_range, rounded, to_degrees
 from geomerge.functions.sql import first_label, named
 from geomerge.hits import PLACE_RADIUS, distinct_positions, index_places, positioned, totals_at_places, with_position
-from geomerge.operators.merge import DEFAULT_RADIUS
 from geomerge.operators.nearest import NEARNESS, FeatureIndex, nearest_anywhere
+from geomerge.operators.placement import DEFAULT_RADIUS
 from geomerge.operators.radius_join import radius_join
 from geomerge.operators.records import typed_records
 from geomerge.plans.checkpoints import measure

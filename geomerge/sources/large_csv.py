@@ -1,0 +1,54 @@
+"""CSV files that are too large to be one payload."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from geomerge.functions.charsets import decode_bytes
+from geomerge.functions.csv import CsvDialect, is_filled
+from geomerge.functions.sql import quoted
+from geomerge.plans.checkpoints import materialize
+from geomerge.plans.windows import numbered
+
+
+def read_large_csv(
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[str],
+    dialect: CsvDialect = CsvDialect(),
+    charset: str = "UTF-8",
+    has_header: bool = False,
+) -> DataFrame:
+    """Text records for ``load_uploads`` or ``load_records``, with every file read by many tasks.
+
+    Each file is one upload. All fields of a line with too few values are null, so the load rejects it.
+
+    :return: ``file``, ``upload_id``, ``seq`` (a struct of that id and the record's number) and ``fields``.
+    """
+    if "\n".encode(charset) != b"\n":
+        raise ValueError(f"files in {charset} cannot be split at line ends")
+    lines = (
+        spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
+        .where(is_filled("value"))
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "xxhash64(_metadata.file_path) AS upload_id",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line_id",
+            f"{decode_bytes('binary(value)', charset)} AS line",
+        )
+    )
+    places = {name: place for place, name in enumerate(fields)}
+    return (
+        numbered(materialize(lines), ["block", "line_id"], "earlier", ["upload_id"])
+        .selectExpr(
+            "file", "upload_id", f"earlier + {int(not has_header)} AS record_no", f"{dialect.values('line')} AS row"
+        )
+        .where("record_no > 0")
+        .selectExpr(
+            "file",
+            "upload_id",
+            "struct(upload_id AS id, record_no) AS seq",
+            *(f"if(size(row) < {len(fields)}, NULL, row[{place}]) AS {quoted(name)}" for name, place in places.items()),
+        )
+    )

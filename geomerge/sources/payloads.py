@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geomerge.functions import json
 from geomerge.functions.charsets import DEFAULT_CHARSETS, decode_text
 from geomerge.functions.csv import CsvDialect
-from geomerge.functions.sql import Sql, literal, quoted, struct
-from geomerge.plans.columns import with_columns_once
+from geomerge.functions.sql import Sql, literal, once, quoted, struct
 from geomerge.plans.partitions import is_small_input, spread
 
 CSV = "CSV"
@@ -60,11 +59,11 @@ def of_file_type(payloads: DataFrame, feeds: DataFrame, file_type: str) -> DataF
 
 def decode_payloads(payloads: DataFrame, feeds: DataFrame, charsets: Sequence[str] = DEFAULT_CHARSETS) -> DataFrame:
     """Each payload once, with its feed's settings and its ``text``, which is null for an unknown charset."""
-    once = distinct_payloads(payloads)
+    queue = distinct_payloads(payloads)
     if is_small_input(payloads):
-        once = spread(once, "payload_id", "feed_id")
-    with_feed = once.join(feeds, "feed_id", "left")
-    return with_columns_once(with_feed, text=decode_text("body", "charset", charsets))
+        queue = spread(queue, "payload_id", "feed_id")
+    with_feed = queue.join(feeds, "feed_id", "left")
+    return with_feed.selectExpr("*", once(text=decode_text("body", "charset", charsets)))
 
 
 def payload_records(
@@ -88,7 +87,7 @@ def payload_records(
         for name in fields
     ]
     feeds = feeds.selectExpr("*", f"{FIELD_NAMES} AS _names", f"array({', '.join(places)}) AS _places")
-    parsed = with_columns_once(decode_payloads(payloads, feeds, form.charsets), _rows=_rows(form.dialect))
+    parsed = decode_payloads(payloads, feeds, form.charsets).selectExpr("*", once(_rows=_rows(form.dialect)))
     payload = {
         "readable": "coalesce(forall(_rows, row -> size(row) >= size(_names)), false)",
         "records": "bigint(array_size(_rows))",

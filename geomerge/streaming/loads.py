@@ -12,7 +12,8 @@ from geomerge.hits import PLACE_RADIUS
 from geomerge.jobs.loads import STATUSES, features_by_origin, load_records
 from geomerge.jobs.queue import QueueLoad
 from geomerge.jobs.record_jobs import PLACE_ATTRIBUTES
-from geomerge.operators.merge import INSERTED_BY, Matching
+from geomerge.operators.merge import INSERTED_BY
+from geomerge.operators.placement import Matching
 from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Operation, Rule
 from geomerge.sinks.layers import LAYER, read_layer, store_with_layer

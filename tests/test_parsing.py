@@ -4,7 +4,17 @@ import random
 
 import pytest
 
-from geomerge import WEB_MERCATOR, CsvDialect, PayloadFolder, PayloadFormat, Reading, Rule, load_payloads
+from geomerge import (
+    WEB_MERCATOR,
+    CsvDialect,
+    PayloadFolder,
+    PayloadFormat,
+    Reading,
+    Rule,
+    load_payloads,
+    load_uploads,
+    read_large_csv,
+)
 from geomerge.functions import json
 from geomerge.functions.charsets import decode_text
 from geomerge.functions.numbers import to_integer, to_number
@@ -119,3 +129,16 @@ def test_payloads_may_carry_x_y_z_in_a_named_spatial_reference(spark):
         reading=reading,
     )
     assert load.merged.layer.features.first().geom == pytest.approx((20_037_508.343, 0, 12.5, WEB_MERCATOR), abs=0.001)
+
+
+def test_a_large_csv_file_is_split_and_keeps_its_order(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    lines = ["name;latitude;longitude;hit", *(f'"é;{number}";1;2;1\r\n' for number in range(1, 3001))]
+    (tmp_path / "large.csv").write_bytes("\n".join(lines).encode("ISO-8859-1"))
+    (tmp_path / "short.csv").write_text("header\nwhole;5;5;1\ncut;5")
+    records = read_large_csv(spark, tmp_path, lines[0].split(";"), charset="ISO-8859-1", has_header=True)
+    assert records.where("name = 'é;' || seq.record_no").count() == 3000
+
+    load = load_uploads(layer_of(spark, []), records, Rule("ADD OR EDIT", "+hit;name"))
+    assert load.merged.layer.features.select("name", "hit").collect() == [("é;3000", 3000)]
+    assert sorted(load.statuses.select("status", "records").collect()) == [("FAILED", 2), ("SUCCESS", 3000)]

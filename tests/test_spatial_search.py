@@ -3,14 +3,14 @@
 import numpy as np
 import pytest
 
-from geomerge import GEODESIC, PLANAR, Geodesic
+from geomerge import GEODESIC, PLANAR, WGS84, Geodesic, features_within, open_layer
 from geomerge.operators.density import density_clusters
 from geomerge.operators.linkage import linked_groups
 from geomerge.operators.nearest import FeatureIndex, nearest_anywhere
 from geomerge.operators.radius_join import radius_join
 from geomerge.operators.spacing import NotConverged, spaced_points
 from tests.by_hand import groups_of, metres, units
-from tests.support import frame
+from tests.support import frame, layer_of, plan_of
 
 
 def on_globe(count: int, seed: int) -> np.ndarray:
@@ -180,3 +180,15 @@ def test_a_border_position_joins_its_nearest_core_without_linking_two_clusters(s
     positions = frame(spark, rows, "oid bigint, x double, weight bigint").selectExpr("*", "0D AS y")
     found = density_clusters(positions, 10, 10, PLANAR).orderBy("oid").select("is_core", "cluster_oid").collect()
     assert found == [(True, 1), (True, 1), (False, 4), (True, 4), (True, 4), (False, None)]
+
+
+@SPACES
+def test_one_circle_is_filtered_at_the_scan(spark, scatter, metric, distance, new_output):
+    features, centres, path = scatter(600, 14), scatter(10, 15), new_output()
+    srid = WGS84 if metric is GEODESIC else None
+    layer_of(spark, [(oid, *point) for oid, point in enumerate(features.tolist())], srid).features.write.parquet(path)
+    layer = open_layer(spark, path, srid)
+    for centre, distances in zip(centres, all_distances(distance, centres, features)):
+        found = features_within(layer, *centre, RADIUS)
+        assert sorted(row.oid for row in found.collect()) == np.flatnonzero(distances <= RADIUS).tolist()
+    assert "GreaterThanOrEqual(geom." in plan_of(found)
