@@ -6,6 +6,7 @@ from geomerge.functions.metrics import GEODESIC, PLANAR, Geodesic
 from geomerge.jobs.loads import Load, load_payloads, load_records, load_uploads
 from geomerge.jobs.queue import QueueLoad
 from geomerge.operators.circle import features_within
+from geomerge.operators.differences import layer_differences
 from geomerge.operators.placement import Matching, Visibility
 from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Operation, Rule
@@ -38,6 +39,7 @@ __all__ = [
     "Visibility",
     "build_session",
     "features_within",
+    "layer_differences",
     "load_payloads",
     "load_records",
     "load_uploads",

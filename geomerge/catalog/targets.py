@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.catalog.documents import FEATURE_SERVICE, SERVICES_PATH, current_documents, read_pages, usable_documents
+from geomerge.catalog.documents import (
+    FEATURE_SERVICE,
+    SERVICES_PATH,
+    current_documents,
+    layers_by_name,
+    read_pages,
+    usable_documents,
+)
 from geomerge.catalog.schemas import LAYER_ADDRESS, latest_schemas
 from geomerge.functions import lists
 from geomerge.functions.geometry import SRID_BY_NAME
@@ -64,6 +71,23 @@ def resolve_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.selectExpr("target_id", "missing", "layer_id", "resource")
 
 
+def suggest_target_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed layer that a mistyped target most likely means: the same address but for case and punctuation.
+
+    If several layers fit, it gives the first in code point order and their number as ``candidates``.
+    """
+    address = ", ".join(LAYER_ADDRESS)
+    loose = rf"transform(array({address}), name -> regexp_replace(lower(name), '[^\\p{{L}}0-9]', '')) AS loose"
+    layers = materialize(layers_by_name(current_documents(usable_documents(read_pages(spark, data_dir)))))
+    spellings = (
+        layers.selectExpr("*", loose)
+        .groupBy("loose")
+        .agg(*named(meant=f"min(struct({address}, layer_id))", candidates="count(*)"))
+    )
+    mistyped = _targets(spark, data_dir).join(layers, list(LAYER_ADDRESS), "left_anti").selectExpr("target_id", loose)
+    return lookup(mistyped, spellings, ["loose"], "inner").selectExpr("target_id", "meant.*", "candidates")
+
+
 def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every name in each target's field list is a field of its layer, and the first that is not."""
     verdicts = {

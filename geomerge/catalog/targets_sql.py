@@ -47,6 +47,19 @@ RESOURCES_OF_TARGETS = f"""{_TARGETS}
     FROM resolved
 """
 
+_LOOSE = r"[regexp_replace(lower(name), '[^\pL0-9]', '', 'g') FOR name IN [server_url, folder, service, layer_name]]"
+
+LIKELY_LAYERS_OF_MISTYPED_TARGETS = f"""{_TARGETS},
+    current_layers AS (SELECT *, {_LOOSE} AS loose FROM named_layers WHERE is_current),
+    mistyped AS (
+        SELECT target_id, {_LOOSE} AS loose
+        FROM targets ANTI JOIN current_layers USING (server_url, folder, service, layer_name))
+    SELECT target_id, server_url, folder, service, layer_name, layer_id,
+           count(*) OVER (PARTITION BY target_id) AS candidates
+    FROM mistyped JOIN current_layers USING (loose)
+    QUALIFY row_number() OVER (PARTITION BY target_id ORDER BY server_url, folder, service, layer_name) = 1
+"""
+
 FIELD_LIST_VERDICTS = f"""{_TARGETS}
     SELECT target_id, CASE WHEN schema_id IS NULL THEN 'no_schema' WHEN coalesce(field_list, '') = '' THEN 'empty'
                            WHEN first_unknown IS NOT NULL THEN 'unknown_field' ELSE 'valid' END AS verdict,

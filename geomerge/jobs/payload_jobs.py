@@ -15,6 +15,7 @@ from geomerge.hits import HIT_FIELDS
 from geomerge.jobs.loads import STATUSES, features_by_origin, load_payloads
 from geomerge.jobs.queue import QueueLoad
 from geomerge.jobs.record_jobs import PLACE_ATTRIBUTES
+from geomerge.operators.differences import layer_differences
 from geomerge.operators.failures import UNMATCHED
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.placement import DEFAULT_RADIUS
@@ -39,6 +40,14 @@ def run_configured_feeds(spark: SparkSession, data_dir: str, output: str | None
     return load_places(*_inputs(spark, data_dir), FeedRules(), output)
 
 
+def preview_configured_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that working off the queue would insert or change, and in which fields. Publishes nothing."""
+    places, payloads, feeds = _inputs(spark, data_dir)
+    return layer_differences(places, load_payloads(places, payloads, feeds).merged.layer).selectExpr(
+        "oid", "change", "changed_fields", "after.name", "bigint(before.hit) AS hit_before", "after.hit AS hit_after"
+    )
+
+
 def payload_upsert_overwrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the places: a matched one takes all the supplied values, and other records are inserted."""
     return load_places(*_inputs(spark, data_dir), Rule(Operation.UPSERT), output, "latitude", "longitude")

@@ -163,6 +163,30 @@ def test_each_payload_follows_its_own_feed(spark, on_all_tables, new_output):
         assert version.summary["records"] == sum(len(payload.records) for payload in loaded)
 
 
+def test_a_preview_lists_exactly_the_places_that_would_differ(spark, on_all_tables):
+    def differs(old, new) -> bool:
+        return old != new and str(old) != str(new)
+
+    @on_all_tables
+    def check(folder):
+        stored, expected = {place["oid"]: place for place in rows_of(folder, "places")}, []
+        for place in places_after(folder, queue_of(folder), None).features:
+            old = stored.get(place["oid"])
+            changed = old and ";".join(name for name in FIELDS if differs(old[name], place[name]))
+            if changed != "":
+                expected.append(
+                    {
+                        "oid": place["oid"],
+                        "change": "updated" if old else "inserted",
+                        "changed_fields": changed,
+                        "name": place["name"],
+                        "hit_before": old and old["hit"],
+                        "hit_after": place["hit"],
+                    }
+                )
+        assert_same_rows(payload_jobs.preview_configured_feeds(spark, folder), expected)
+
+
 def test_upsert_without_update_list_overwrites_all_supplied_fields(spark, on_all_tables):
     @on_all_tables
     def check(folder):
