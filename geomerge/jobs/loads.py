@@ -21,10 +21,10 @@ from geomerge.sources.payloads import distinct_payloads
 
 log = logging.getLogger(__name__)
 
-STATUSES = "statuses"
-"""The stored table with SUCCESS or FAILED for every payload or upload."""
-REJECTED = "rejected"
-"""The stored table of failed payloads or records, unchanged and with a ``reason``."""
+# The stored tables with SUCCESS or FAILED for every payload or upload, and with the input that failed,
+# unchanged and with a ``reason``.
+STATUSES, REJECTED = "statuses", "rejected"
+UPLOAD_STATUSES, REJECTED_RECORDS = "upload_statuses", "rejected_records"
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,9 +35,11 @@ class Load:
     statuses: DataFrame | None
     rejected: DataFrame
     started: float
+    status_table: str = UPLOAD_STATUSES
+    rejected_table: str = REJECTED_RECORDS
 
     def publish(self, store: TableStore) -> Version:
-        """Write the whole resulting layer, the statuses and the rejected input as one version."""
+        """Publish the statuses, the rejected input and the whole resulting layer, which replaces any stored one."""
         return store.update(lambda _: self._with_outcome(whole_layer(self.merged.layer)))
 
     def as_patch(self, base: Version) -> Change:
@@ -53,7 +55,7 @@ class Load:
     def _with_outcome(self, change: Change) -> Change:
         if self.statuses is None:
             rejected, outcome = watch(self.rejected, rejected="count(*)")
-            writes = {**change.writes, REJECTED: Write(rejected)}
+            writes = {**change.writes, self.rejected_table: Write(rejected)}
         else:
             statuses, outcome = watch(
                 self.statuses,
@@ -61,7 +63,7 @@ class Load:
                 failed="count(reason)",
                 records="coalesce(sum(if(reason IS NULL, records, 0)), 0)",
             )
-            writes = {**change.writes, REJECTED: Write(self.rejected), STATUSES: Write(statuses)}
+            writes = {**change.writes, self.rejected_table: Write(self.rejected), self.status_table: Write(statuses)}
 
         def summary() -> dict[str, int]:
             figures = {**outcome.get, "duration_ms": int((time.monotonic() - self.started) * 1000)}
@@ -90,7 +92,8 @@ def load_payloads(
     merged = merge(layer, checked.sound_records(*["rule"] * per_feed), rule, matching)
     statuses = measure(checked.statuses(merged.edits.failures))
     verdicts = statuses.part("payload_id", "reason", "first_bad_record", where="reason IS NOT NULL")
-    return Load(merged, statuses.df, distinct_payloads(lookup(payloads, verdicts, ["payload_id"], "inner")), started)
+    rejected = distinct_payloads(lookup(payloads, verdicts, ["payload_id"], "inner"))
+    return Load(merged, statuses.df, rejected, started, STATUSES, REJECTED)
 
 
 def load_uploads(layer: Layer, records: DataFrame, rule: Rule, matching: Matching = Matching()) -> Load:

@@ -24,7 +24,7 @@ from geomerge.operators.routing import check_payloads
 from geomerge.operators.rules import FeedRules, Operation, Rule
 from geomerge.plans.concurrency import run_together
 from geomerge.sinks.layers import LAYER, store_with_layer
-from geomerge.sinks.store import TableStore, Version, Write
+from geomerge.sinks.store import TableStore, Version
 from geomerge.sources.folders import PayloadFolder
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.load_log import FAILED, SUCCESS
@@ -101,8 +101,7 @@ def route_payloads(spark: SparkSession, data_dir: str, output: str | None = None
     )
     statuses = checked.statuses(unmatched)
     routed = distinct_payloads(payloads).drop("feed_id").join(statuses, "payload_id")
-    version = TableStore.at(spark, output).replace(payloads=Write(routed, replace_all=True, partition_by=["status"]))
-    return version.read("payloads").selectExpr(*statuses.columns)
+    return TableStore.at(spark, output).save("payloads", routed, partition_by=["status"]).selectExpr(*statuses.columns)
 
 
 def salvage_failed_payloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

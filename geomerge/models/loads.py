@@ -43,7 +43,7 @@ def predict_load_duration(
     """The logged and the predicted duration of each successful load since the cutoff."""
     loads = read_loads(spark, data_dir, "started_at", "operation", "records", "duration_ms", where=IS_TIMED)
     model = fit_duration_model(loads.where(_before(cutoff)))
-    saved = TableStore.at(spark, output).replace(**{DURATION_MODEL: model}).read(DURATION_MODEL)
+    saved = TableStore.at(spark, output).save(DURATION_MODEL, model)
     return with_predicted_ms(loads.where(f"NOT {_before(cutoff)}"), saved).selectExpr(
         "load_id", "duration_ms", "predicted_ms"
     )
@@ -88,7 +88,7 @@ def predict_load_failure(
         .selectExpr("* EXCEPT (file_name, status)", f"status = '{FAILED}' AS failed")
     )
     model = fit_failure_model(finished.where(_before(cutoff)))
-    saved = TableStore.at(spark, output).replace(**{FAILURE_MODEL: model}).read(FAILURE_MODEL)
+    saved = TableStore.at(spark, output).save(FAILURE_MODEL, model)
     scored = with_failure_probability(finished.where(f"NOT {_before(cutoff)}"), saved)
     return scored.selectExpr("load_id", "failed", "probability")
 

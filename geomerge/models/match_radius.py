@@ -7,12 +7,14 @@ nearest place that puts the most known positions inside and the most new ones ou
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.functions.sql import Sql, named
+from geomerge.functions.sql import named
 from geomerge.hits import positioned
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.placement import DEFAULT_RADIUS
 from geomerge.operators.radius_join import with_neighbour
-from geomerge.plans.checkpoints import materialize
+from geomerge.plans.checkpoints import materialize, measure
+from geomerge.plans.concurrency import run_together
+from geomerge.plans.joins import lookup
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.tables import read_table
 
@@ -20,6 +22,7 @@ CANDIDATE_RADII = (1, 2, 5, 10, 15, 25, 40, 60, 100, 150, 250, 400, 600, 800, 10
 
 _POOLED_WEIGHT = 50
 _FOLDS = 5
+_NAME = "lower(trim(name)) AS name"
 
 
 def learn_match_radius(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +74,22 @@ def learn_radii(records: DataFrame, places: Layer) -> DataFrame:
 def _evidence(records: DataFrame, places: Layer) -> DataFrame:
     """Named positions counted by feed, label, fold and the least candidate radius that would match them."""
     horizon = max(CANDIDATE_RADII)
-    reports = materialize(positioned(records.where("trim(name) <> ''"), "feed_id", _name_key("name")).distinct())
-    nearest = FeatureIndex.of(places, horizon).matches(reports.selectExpr("x", "y").distinct())
-    namesakes = places.points(_name_key("name"))
+    reports, namesakes, index = run_together(
+        records.sparkSession,
+        [
+            lambda: materialize(positioned(records.where("trim(name) <> ''"), "feed_id", _NAME).distinct()),
+            lambda: measure(places.points(_NAME).drop("oid").distinct()),
+            lambda: FeatureIndex.of(places, horizon),
+        ],
+    )
+    nearest = index.matches(reports.selectExpr("x", "y").distinct())
     known, new = (
         with_neighbour(reports, namesakes, horizon, places.metric, ["name"], how) for how in ("left_semi", "left_anti")
     )
     least_radius = " ".join(f"WHEN match.distance <= {radius} THEN {radius}" for radius in CANDIDATE_RADII)
+    labelled = known.selectExpr("*", "true AS known").union(new.selectExpr("*", "false"))
     return (
-        known.selectExpr("*", "true AS known")
-        .union(new.selectExpr("*", "false"))
-        .join(nearest, ["x", "y"], "left")
+        lookup(labelled, nearest, ["x", "y"])
         .groupBy(
             "feed_id",
             "known",
@@ -89,7 +97,3 @@ def _evidence(records: DataFrame, places: Layer) -> DataFrame:
         )
         .agg(*named(positions="count(*)"))
     )
-
-
-def _name_key(name: Sql) -> Sql:
-    return f"lower(trim({name})) AS name"

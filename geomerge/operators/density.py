@@ -7,7 +7,7 @@ from geomerge.functions.metrics import Metric
 from geomerge.functions.sql import named
 from geomerge.operators.linkage import clique_of, linked_groups
 from geomerge.operators.radius_join import near_pairs
-from geomerge.plans.checkpoints import materialize
+from geomerge.plans.checkpoints import materialize, measure
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import first_rows
 
@@ -20,13 +20,18 @@ def density_clusters(positions: DataFrame, radius: float, min_weight: int, metri
 
     :return: ``oid``, ``weight``, ``is_core`` and ``cluster_oid``, the cluster's lowest core oid or null.
     """
-    in_cliques = materialize(positions.selectExpr("oid", "x", "y", "weight", f"{clique_of(radius, metric)} AS _cell"))
-    cliques = in_cliques.groupBy("_cell").agg(*named(is_core=f"sum(weight) >= {min_weight}"))
-    weighed = lookup(in_cliques, cliques, ["_cell"], "inner")
+    in_cliques = measure(positions.selectExpr("oid", "x", "y", "weight", f"{clique_of(radius, metric)} AS _cell"))
+    cliques = in_cliques.df.groupBy("_cell").agg(*named(is_core=f"sum(weight) >= {min_weight}"))
+    weighed = lookup(in_cliques.df, cliques, ["_cell"], "inner")
 
     # A heavy clique is core throughout. A light one has few positions, so only these need neighbours,
     # and ``min_weight`` neighbours always weigh enough.
-    pairs = near_pairs(weighed.where("NOT is_core").drop("_cell", "is_core"), in_cliques.drop("_cell"), radius, metric)
+    pairs = near_pairs(
+        weighed.where("NOT is_core").drop("_cell", "is_core"),
+        in_cliques.part("oid", "x", "y", "weight"),
+        radius,
+        metric,
+    )
     counted = (
         first_rows(pairs, ["oid"], ["other.oid"], min_weight)
         .groupBy("oid", "x", "y", "weight")
@@ -37,11 +42,11 @@ def density_clusters(positions: DataFrame, radius: float, min_weight: int, metri
             )
         )
     )
-    judged = materialize(counted.unionByName(weighed.where("is_core").drop("_cell"), allowMissingColumns=True))
+    labelled = materialize(counted.unionByName(weighed.where("is_core").drop("_cell"), allowMissingColumns=True))
 
-    cores = materialize(linked_groups(judged.where("is_core").selectExpr("oid", "x", "y", "weight"), radius, metric))
+    cores = materialize(linked_groups(labelled.where("is_core").selectExpr("oid", "x", "y", "weight"), radius, metric))
     others = (
-        judged.where("NOT is_core")
+        labelled.where("NOT is_core")
         .selectExpr("oid", "weight", "inline(neighbours)")
         .join(cores.selectExpr("oid AS neighbour", "group_oid"), "neighbour", "left")
         .groupBy("oid", "weight")

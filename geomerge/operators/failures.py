@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomerge.functions.sql import literal
-from geomerge.plans.checkpoints import materialize, measure, sized_for_join
+from geomerge.plans.checkpoints import materialize, measure
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import first_rows
 
@@ -37,4 +37,4 @@ def split_off_failures(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     # An invalid record outranks an unmatched one as the reason.
     failures = measure(first_rows(faults, ["unit"], [f"error = '{UNMATCHED}'", "seq"]).drop("rank"))
     whole = lookup(stored.drop("error"), failures.part("unit"), ["unit"], "left_anti", reused=True)
-    return whole, sized_for_join(failures.df, failures.size_bytes)
+    return whole, failures.join_side

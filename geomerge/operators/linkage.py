@@ -2,8 +2,8 @@
 
 Links between points are never listed, since a dense spot would have quadratically many. Points in a
 cell whose diagonal is the radius are all linked, so each such cell is one *clique*, and a clique has
-only a bounded number of neighbours. The graph of cliques is then contracted inside tiles, and whatever
-crosses a border is contracted again on larger tiles.
+only a bounded number of neighbours. The graph of cliques is then collapsed inside tiles, and whatever
+crosses a border is collapsed again on larger tiles.
 """
 
 import math
@@ -17,7 +17,7 @@ from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric, length
 from geomerge.functions.sql import Sql, all_of, double, named
 from geomerge.operators.box_search import SITE, BoxSearch, as_sites, bounding_box
 from geomerge.operators.radius_join import near_pairs
-from geomerge.plans.checkpoints import materialize, measure
+from geomerge.plans.checkpoints import Measured, materialize, measure
 from geomerge.plans.joins import lookup
 
 SMALL_CLIQUE = 2048
@@ -43,14 +43,14 @@ def linked_groups(points: DataFrame, radius: float, metric: Metric, small_clique
     cliques = measure(in_cliques.groupBy("_cell").agg(*summary))
     members = lookup(in_cliques, cliques.part("_cell", "clique"), ["_cell"], "inner").drop("_cell")
 
-    links = _links(cliques.df.drop("_cell"), members, radius, metric, small_clique)
+    links = _links(cliques.part("clique", "x", "y", "size", *box), members, radius, metric, small_clique)
     roots = _lowest_connected(links, _TILE_SIDE_IN_RADII * (radius + FLOAT_MARGIN), metric)
     return lookup(members, roots.selectExpr("node AS clique", "root"), ["clique"]).selectExpr(
         *points.columns, "coalesce(root, clique) AS group_oid"
     )
 
 
-def _links(cliques: DataFrame, members: DataFrame, radius: float, metric: Metric, small_clique: int) -> DataFrame:
+def _links(cliques: Measured, members: DataFrame, radius: float, metric: Metric, small_clique: int) -> DataFrame:
     """Pairs ``a``, ``b`` of cliques that have points within the radius, with a position ``x``, ``y`` near both."""
     reach = double(radius + FLOAT_MARGIN)
 
@@ -60,7 +60,7 @@ def _links(cliques: DataFrame, members: DataFrame, radius: float, metric: Metric
         )
 
     neighbours = measure(
-        near_pairs(cliques, cliques, 3 * radius, metric)
+        near_pairs(cliques.df, cliques, 3 * radius, metric)
         .where(f"(size, clique) > (other.size, other.clique) AND {gap_to_other('low_', 'high_')} <= {reach}")
         .selectExpr("clique AS a", "other.clique AS b", "x", "y", f"distance <= {double(radius)} AS linked", "other"),
         largest_in_doubt="coalesce(max(if(linked, 0, other.size)), 0)",
@@ -99,7 +99,7 @@ def _lowest_connected(links: DataFrame, tile_side: float, metric: Metric) -> Dat
         links.selectExpr("a", "b", "x", "y", f"{Grid(tile_side).cell(metric.place(XY))} AS tile")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(_contractor(_FOREST_SIZE), "node bigint, root bigint, x double, y double")
+        .mapInArrow(_union_find(_FOREST_SIZE), "node bigint, root bigint, x double, y double")
     )
     # A node on a border has a root in each tile around it, and these roots belong together.
     nodes = measure(
@@ -114,10 +114,10 @@ def _lowest_connected(links: DataFrame, tile_side: float, metric: Metric) -> Dat
     return lookup(roots, joined, ["root"]).selectExpr("node", "coalesce(top, root) AS root")
 
 
-def _contractor(forest_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _union_find(forest_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that runs union-find over whole tiles, starting afresh once it holds ``forest_size`` nodes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents, positions, current_tile = {}, {}, None
 
         def root_of(node: int) -> int:
@@ -144,4 +144,4 @@ def _contractor(forest_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         if parents:
             yield harvest()
 
-    return contract
+    return collapse

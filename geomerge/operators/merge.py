@@ -1,7 +1,6 @@
 """A MERGE whose key is "the nearest feature within a radius" and whose SET clause can also add and subtract."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -25,21 +24,22 @@ class Merged:
     @property
     def layer(self) -> Layer:
         """All features after the load."""
-        return Layer(self._features.drop("_new", "_touched"), self.before.srid)
+        return Layer(self._edited(self.before.features), self.before.srid)
 
     @property
     def changed(self) -> DataFrame:
         """Only the inserted and updated features."""
-        return self._features.where("_new OR _touched").drop("_new", "_touched")
+        stored = self.before.features
+        if self.edits.updates is None:
+            return self._edited(stored.where("false"))
+        return self._edited(
+            stored.join(self.edits.changes, "oid", "left_semi").selectExpr(*map(quoted, stored.columns))
+        )
 
-    @cached_property
-    def _features(self) -> DataFrame:
-        features = self.before.features.selectExpr("*", "false AS _new")
+    def _edited(self, features: DataFrame) -> DataFrame:
         if self.edits.inserts is not None:
             features = features.unionByName(_as_features(self.edits.inserts, self.before), allowMissingColumns=True)
-        if self.edits.updates is None:
-            return features.selectExpr("*", "false AS _touched")
-        return apply_updates(features, self.edits.changes)
+        return features if self.edits.updates is None else apply_updates(features, self.edits.changes)
 
 
 def merge(layer: Layer, records: DataFrame, rule: Rule | FeedRules, matching: Matching = Matching()) -> Merged:

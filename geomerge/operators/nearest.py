@@ -123,7 +123,7 @@ class FeatureIndex:
         sites = as_sites(self._points, self._metric, "bucket")
         crowded = measure(sites.groupBy("bucket").count().where(f"count > {capacity}").drop("count"))
         if crowded.rows:
-            self._crowded_cells = sized_for_join(crowded.df, crowded.size_bytes)
+            self._crowded_cells = crowded.join_side
             self._boxes = BoxSearch(sites.join(self._crowded_cells, "bucket", "left_semi"), self._metric)
             self._points = self._points.join(self._crowded_cells, "bucket", "left_anti")
 

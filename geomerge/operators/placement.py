@@ -23,7 +23,7 @@ from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.rules import BoundRule, Operation
 from geomerge.operators.spacing import MAX_PASSES, spaced_points
 from geomerge.operators.updates import fold_updates
-from geomerge.plans.checkpoints import materialize, measure, observed, sized_for_join
+from geomerge.plans.checkpoints import materialize, measure, observed
 from geomerge.plans.concurrency import run_together
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import numbered
@@ -71,8 +71,7 @@ class Edits:
     @cached_property
     def changes(self) -> DataFrame:
         """The updates folded into one row per feature, marked for a broadcast if they are few."""
-        folded = measure(fold_updates(self.updates, self.rule))
-        return sized_for_join(folded.df, folded.size_bytes)
+        return measure(fold_updates(self.updates, self.rule)).join_side
 
 
 def seq_parts(records: DataFrame) -> list[Sql]:
@@ -173,13 +172,13 @@ class Placement:
         return self.matching.metric or self.layer.metric
 
     def _stored(self) -> FeatureIndex:
-        return self._index(self.layer.points())
+        return self._index(self.layer.footprint.points())
 
     def _index(self, points: DataFrame, spaced_oids: range | None = None) -> FeatureIndex:
         return FeatureIndex(points, self.matching.radius, self._metric, spaced_oids=spaced_oids)
 
     def _last_oid(self) -> int:
-        return observed(self.layer.features.selectExpr("oid"), last="coalesce(max(oid), 0)")["last"]
+        return observed(self.layer.footprint.features.selectExpr("oid"), last="coalesce(max(oid), 0)")["last"]
 
     def _together(self, *actions: Callable[[], Any]) -> list[Any]:
         return run_together(self.layer.features.sparkSession, actions)

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from geomerge.functions.geometry import XY, Point
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric
 from geomerge.functions.sql import Sql, all_of, double, named
+from geomerge.plans.checkpoints import Measured, measure, sized_for_join
+from geomerge.plans.concurrency import run_together
 from geomerge.plans.joins import lookup
 
 _OTHER = Point.of("other")
 _RADIUS_CLASS_RATIO = 4
+_BYTES_OF_AXES_AND_CELL = 64
 
 
-def near_pairs(points: DataFrame, others: DataFrame, radius: float, metric: Metric) -> DataFrame:
+def near_pairs(points: DataFrame, others: DataFrame | Measured, radius: float, metric: Metric) -> DataFrame:
     """Pair each row of ``points`` with each row of ``others`` within ``radius``.
 
     Both have ``x`` and ``y``. ``others`` is copied into the cells its circles touch, so it should be
@@ -31,7 +34,7 @@ def near_pairs(points: DataFrame, others: DataFrame, radius: float, metric: Metr
 
 def with_neighbour(
     points: DataFrame,
-    others: DataFrame,
+    others: DataFrame | Measured,
     radius: float,
     metric: Metric,
     same: Sequence[str] = (),
@@ -41,11 +44,10 @@ def with_neighbour(
 
     :param same: columns in which the two rows must also be equal.
     """
-    left, right, near = _gridded(points, others.selectExpr("x", "y", *same), radius, metric)
+    left, right, near = _gridded(points, others, radius, metric)
     conditions = ["_cell = _other_cell", *(f"{name} = other.{name}" for name in same), near]
-    return left.join(right.withColumnRenamed("_cell", "_other_cell"), all_of(conditions), how).drop(
-        "_cell", *metric.axes
-    )
+    found = left.join(right.withColumnRenamed("_cell", "_other_cell"), all_of(conditions), how)
+    return found.drop("_cell", *metric.axes)
 
 
 def radius_join(points: DataFrame, features: DataFrame, radius: float | str, metric: Metric) -> DataFrame:
@@ -71,24 +73,37 @@ def radius_join(points: DataFrame, features: DataFrame, radius: float | str, met
     return lookup(points, reached, circle, "inner", counts="_rows")
 
 
-def _gridded(points: DataFrame, others: DataFrame, radius: float, metric: Metric) -> tuple[DataFrame, DataFrame, Sql]:
-    grid = Grid.for_radius(radius)
+def _gridded(
+    points: DataFrame, others: DataFrame | Measured, radius: float, metric: Metric
+) -> tuple[DataFrame, DataFrame, Sql]:
+    """Both sides with their ``_cell``, and the condition under which two rows in one cell are in range."""
+    grid, others = Grid.for_radius(radius), measure(others)
     left = _on_axes(points, metric).selectExpr("*", f"{grid.cell(metric.axes)} AS _cell")
-    right = _as_other(others, metric, f"explode({grid.cells_near(metric.axes, radius)})")
-    return left, right, _within(double(radius), metric)
+    right = _as_other(others.df, metric, f"explode({grid.cells_near(metric.axes, radius)})")
+    return left, _sized(right, others, copies=2 ** len(metric.axes)), _within(double(radius), metric)
+
+
+def _sized(in_cells: DataFrame, others: Measured, copies: int) -> DataFrame:
+    return sized_for_join(in_cells, copies * (others.size_bytes + others.rows * _BYTES_OF_AXES_AND_CELL))
 
 
 def _pairs_by_own_radius(circles: DataFrame, spots: DataFrame, radius: str, metric: Metric) -> DataFrame:
     """Circles of very different sizes cannot share a grid, so each class of radii gets its own."""
-    circles = circles.where(f"{radius} >= 0")
     size_class = f"int(ceil(log({_RADIUS_CLASS_RATIO}, greatest({radius}, 1))))"
-    classes = [row[0] for row in circles.selectExpr(size_class).distinct().collect()] or [0]
+    usable, spots = run_together(
+        circles.sparkSession,
+        [
+            lambda: measure(circles.where(f"{radius} >= 0"), classes=f"array_join(collect_set({size_class}), ', ')"),
+            lambda: measure(spots),
+        ],
+    )
+    circles, classes = usable.df, usable.figures["classes"] or "0"
     own_grid = Grid(f"(3 * pow({_RADIUS_CLASS_RATIO}, _class))")
     left = circles.selectExpr("*", f"{size_class} AS _class", *metric.axis_columns()).selectExpr(
         "*", f"explode({own_grid.cells_near(metric.axes, radius)}) AS _cell"
     )
-    in_each_class = spots.selectExpr("*", f"explode(array({', '.join(map(str, classes))})) AS _class")
-    right = _as_other(in_each_class, metric, own_grid.cell(metric.axes))
+    in_each_class = spots.df.selectExpr("*", f"explode(array({classes})) AS _class")
+    right = _sized(_as_other(in_each_class, metric, own_grid.cell(metric.axes)), spots, len(classes.split()))
     return (
         left.join(right, "_cell")
         .where(f"_class = other._class AND {_within(radius, metric)}")

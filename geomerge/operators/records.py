@@ -131,11 +131,11 @@ def _with_point_parts(parsed: DataFrame, *then: Sql) -> DataFrame:
     present = set(parsed.columns)
     given = {name: f"{name} IS NOT NULL" if name in present else "false" for name in COORDINATE_FIELDS}
     number = {name: _value(name, FieldType.DOUBLE) if name in present else "double(NULL)" for name in given}
-    reference = "spatial_reference" if "spatial_reference" in present else literal(None)
+    stated = "spatial_reference" if "spatial_reference" in present else literal(None)
 
     has_xy, has_position = f"({given['x']} AND {given['y']})", f"({given['latitude']} AND {given['longitude']})"
     errors = {
-        "reference": f"{reference} IS NOT NULL AND {srid_of(reference)} IS NULL",
+        "reference": f"{stated} IS NOT NULL AND {srid_of(stated)} IS NULL",
         "missing": f"NOT {has_xy} AND NOT {has_position}",
         "not_a_number": f"_x IS NULL OR _y IS NULL OR {has_xy} AND {given['z']} AND _z IS NULL",
         "out_of_range": f"_srid = {WGS84} AND NOT {in_degree_range(_POINT)}",
@@ -146,7 +146,7 @@ def _with_point_parts(parsed: DataFrame, *then: Sql) -> DataFrame:
         f"if({has_xy}, {number['x']}, {number['longitude']}) AS _x",
         f"if({has_xy}, {number['y']}, {number['latitude']}) AS _y",
         f"if({has_xy}, {number['z']}, NULL) AS _z",
-        f"if({has_xy}, {srid_of(reference)}, {WGS84}) AS _srid",
+        f"if({has_xy}, {srid_of(stated)}, {WGS84}) AS _srid",
         f"{first_label(errors)} AS _error",
         *then,
     )

@@ -112,7 +112,8 @@ def _sweeper(reach: float, error: float) -> Callable[[Iterator[pa.RecordBatch]],
 
     def any_within(limit: float, position: list[float], others: Sequence[list[float]]) -> bool:
         a, b, c = position
-        return any(math.sqrt((p - a) ** 2 + (q - b) ** 2 + (r - c) ** 2) <= limit for p, q, r in reversed(others))
+        squares = ((p - a) * (p - a) + (q - b) * (q - b) + (r - c) * (r - c) for p, q, r in reversed(others))
+        return any(math.sqrt(square) <= limit for square in squares)
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_tile, kept_near, uncovered_near = None, {}, {}

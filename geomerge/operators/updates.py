@@ -28,7 +28,7 @@ def fold_updates(records: DataFrame, rule: BoundRule) -> DataFrame:
 
 
 def apply_updates(features: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply the result of ``fold_updates``, adding a column ``_touched``.
+    """Apply the result of ``fold_updates``.
 
     An integer field that is added to or subtracted from is widened to 64 bits, so it never wraps.
     """
@@ -37,7 +37,7 @@ def apply_updates(features: DataFrame, changes: DataFrame) -> DataFrame:
         f"{_new_value(name, folds[name])} AS {quoted(name)}" if name in folds else quoted(name)
         for name in features.columns
     ]
-    return features.join(changes, "oid", "left").selectExpr(*columns, "_change IS NOT NULL AS _touched")
+    return features.join(changes, "oid", "left").selectExpr(*columns)
 
 
 def _assigns(name: str, rule: BoundRule) -> Sql:

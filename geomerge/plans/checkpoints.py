@@ -14,6 +14,8 @@ from geomerge.functions.sql import Sql, named, quoted
 BROADCAST_BYTES = 64 * 2**20
 """The largest table that is broadcast, by its measured size in memory."""
 
+_ROW_OVERHEAD = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -46,21 +48,39 @@ class Measured:
 
     df: DataFrame
     rows: int
-    size_bytes: int
+    column_bytes: dict[str, int]
     figures: dict[str, Any]
 
-    def part(self, *columns: Sql, where: Sql | None = None) -> "Measured":
-        """Some columns and rows of the table, with the size of all of it as a bound on theirs."""
-        return replace(self, df=(self.df.where(where) if where else self.df).selectExpr(*columns))
-
-
-def measure(df: DataFrame, **figures: Sql) -> Measured:
-    """Materialize ``df``, taking its size and the given aggregates in the same pass."""
-    row_bytes = " + ".join(_bytes(quoted(field.name), field.dataType) for field in df.schema)
-    watched, observation = watch(df, rows="count(*)", size_bytes=f"coalesce(sum(16L + {row_bytes}), 0)", **figures)
+    @property
+    def size_bytes(self) -> int:
+        """About how much memory the rows take."""
+        return _ROW_OVERHEAD * self.rows + sum(self.column_bytes.values())
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The table, marked for a broadcast if its size allows one."""
+        return sized_for_join(self.df, self.size_bytes)
+
+    def part(self, *columns: str, where: Sql | None = None) -> "Measured":
+        """Some columns and rows of the table, with the size of those columns in all rows as a bound."""
+        rows = self.df.where(where) if where else self.df
+        sizes = {name: self.column_bytes[name] for name in columns}
+        return replace(self, df=rows.selectExpr(*columns), column_bytes=sizes)
+
+
+def measure(df: DataFrame | Measured, **figures: Sql) -> Measured:
+    """Materialize ``df``, unless it is measured already, taking its size and the given aggregates in the same pass."""
+    if isinstance(df, Measured):
+        return df
+    sizes = {
+        f"_bytes_{i}": f"coalesce(sum({_bytes(quoted(field.name), field.dataType)}), 0)"
+        for i, field in enumerate(df.schema)
+    }
+    watched, observation = watch(df, _rows="count(*)", **sizes, **figures)
     stored = materialize(watched)
-    taken = dict(observation.get)
-    return Measured(stored, taken.pop("rows"), taken.pop("size_bytes"), taken)
+    taken = observation.get
+    column_bytes = {column: taken[size] for column, size in zip(df.columns, sizes)}
+    return Measured(stored, taken["_rows"], column_bytes, {name: taken[name] for name in figures})
 
 
 def observed(df: DataFrame, **figures: Sql) -> dict[str, Any]:
@@ -93,7 +113,7 @@ def _bytes(value: Sql, kind: DataType) -> Sql:
     if isinstance(kind, StructType):
         return " + ".join(["16", *(_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
     if isinstance(kind, StringType | BinaryType):
-        return f"16 + coalesce(octet_length({value}), 0)"
+        return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, ArrayType | MapType):
         return f"32 + 4L * coalesce(octet_length(string({value})), 0)"
     return "8"

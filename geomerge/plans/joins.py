@@ -30,7 +30,7 @@ def lookup(
         found in a sample of the facts. Either way this affects only the balance of the work.
     :param reused: the result will be read more than once, so it is materialized if it took a shuffle.
     """
-    table = table if isinstance(table, Measured) else measure(table)
+    table = measure(table)
     rows = table.df.drop(counts) if counts else table.df
     if fits_broadcast(facts.sparkSession, table.size_bytes):
         return facts.join(rows.hint("broadcast"), list(keys), how)

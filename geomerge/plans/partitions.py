@@ -13,7 +13,7 @@ def shuffle_partitions(df: DataFrame) -> int:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` over all partitions, ahead of a step that does much work on few bytes.
 
-    Adaptive execution judges by bytes alone and would leave such a step to one or two tasks.
+    Adaptive execution goes by bytes alone and would leave such a step to one or two tasks.
     """
     return df.repartition(shuffle_partitions(df), *keys)
 

@@ -123,4 +123,7 @@ def _binary_search(value: Sql, ascending: Sequence[int], prefix: str) -> tuple[l
 
 
 def _long_array(values: Sequence[int]) -> Sql:
-    return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS ARRAY<BIGINT>)"
+    """A constant array. As one piece of text it is parsed quickly even with thousands of elements."""
+    if not values:
+        return "CAST(array() AS ARRAY<BIGINT>)"
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<BIGINT>)"

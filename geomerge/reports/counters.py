@@ -12,7 +12,7 @@ from geomerge.plans.checkpoints import materialize, measure
 from geomerge.plans.concurrency import run_together
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import first_rows, numbered, with_preceding
-from geomerge.sinks.store import TableStore, Write
+from geomerge.sinks.store import TableStore
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def merge_change_log(spark: SparkSession, data_dir: str, output: str | None = No
             "coalesce(assigned, name) AS name_after",
         )
     )
-    return TableStore.at(spark, output).replace(change_log=changes).read("change_log")
+    return TableStore.at(spark, output).save("change_log", changes)
 
 
 def resent_uploads(records: DataFrame) -> DataFrame:
@@ -76,10 +76,13 @@ def rollback_resent_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     records, places, index = _inputs(spark, data_dir)
     applied, resends = run_together(
         spark,
-        [lambda: at_places(valid_hits(records, "upload_id"), index), lambda: measure(resent_uploads(records))],
+        [
+            lambda: at_places(valid_hits(records, "upload_id"), index),
+            lambda: measure(resent_uploads(records).selectExpr("*", "upload_id AS resend")),
+        ],
     )
     return (
-        lookup(applied, resends.part("upload_id", "upload_id AS resend"), ["upload_id"])
+        lookup(applied, resends, ["upload_id"])
         .groupBy("oid", "resend")
         .agg(*named(added="sum(hit)"))
         .groupBy("oid")
@@ -160,9 +163,7 @@ def hit_tile_pyramid(
         .groupBy("zoom", *named(**{name: f"shiftright({name}, {max_zoom} - zoom)" for name in ("tile_x", "tile_y")}))
         .agg(*named(records="sum(records)", hits="sum(hits)"))
     )
-    return (
-        TableStore.at(spark, output).replace(tiles=Write(tiles, replace_all=True, partition_by=["zoom"])).read("tiles")
-    )
+    return TableStore.at(spark, output).save("tiles", tiles, partition_by=["zoom"])
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layer, FeatureIndex]:

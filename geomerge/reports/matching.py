@@ -14,7 +14,7 @@ from geomerge.operators.records import typed_records
 from geomerge.plans.checkpoints import measure
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import first_rows
-from geomerge.sinks.store import TableStore, Write
+from geomerge.sinks.store import TableStore
 from geomerge.sources.layers import open_assets, open_places
 from geomerge.sources.tables import read_table
 
@@ -74,8 +74,9 @@ def split_matched(
     records = _hit_log(spark, data_dir)
     placed = index_places(spark, data_dir, radius).nearest(with_position(records, *records.columns))
     side = first_label({"no_position": "x IS NULL", "unmatched": "match IS NULL"}, "matched")
-    sides = Write(placed.selectExpr(*records.columns, f"{side} AS side"), replace_all=True, partition_by=["side"])
-    return TableStore.at(spark, output).replace(records=sides).read("records").selectExpr("seq", "upload_id", "side")
+    sides = placed.selectExpr(*records.columns, f"{side} AS side")
+    stored = TableStore.at(spark, output).save("records", sides, partition_by=["side"])
+    return stored.selectExpr("seq", "upload_id", "side")
 
 
 def ambiguous_matches(spark: SparkSession, data_dir: str, margin: float = AMBIGUITY_MARGIN) -> DataFrame:

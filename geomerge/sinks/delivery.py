@@ -52,7 +52,7 @@ def deliver(edits: DataFrame, target: EditTarget, store: TableStore, call_size:
 
     schema = StructType(list(edits.schema)).add("accepted", "boolean").add("error", "string").add("call_id", "string")
     results = with_chunks(edits, ["oid"], call_size).groupBy("chunk_no").applyInArrow(call, schema)
-    return store.replace(**{RESULTS: results}).read(RESULTS)
+    return store.save(RESULTS, results)
 
 
 @dataclass(frozen=True)

@@ -35,10 +35,9 @@ def store_with_layer(path: str | None, initial: Layer) -> TableStore:
 
 def read_layer(version: Version, area: str | None = None) -> Layer:
     """The stored layer, or only the area with a label such as ``-2:0`` if it is stored by area."""
-    features = version.read(LAYER)
     if area is not None:
-        features = features.where(f"{AREA} = {literal(area)}")
-    return Layer(features.drop(AREA), version.notes["srid"])
+        return Layer(version.read(LAYER).where(f"{AREA} = {literal(area)}").drop(AREA), version.notes["srid"])
+    return Layer(version.read(LAYER).drop(AREA), version.notes["srid"], version.read_with_replaced(LAYER))
 
 
 def whole_layer(layer: Layer, area_side: float | None = None) -> Change:

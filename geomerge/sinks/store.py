@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geomerge.files import Folder
-from geomerge.functions.sql import all_of, quoted
+from geomerge.functions.sql import named, quoted
 from geomerge.plans.checkpoints import new_folder
 from geomerge.plans.concurrency import run_together
 
@@ -69,12 +69,19 @@ class Change:
 
 @dataclass(frozen=True)
 class _Part:
+    """One folder of a table, holding the rows of ``changes`` writes."""
+
     folder: str
     schema: dict
     key: Sequence[str]
     partition_by: Sequence[str]
     changes: int
 
+    def read(self, store: "TableStore") -> DataFrame:
+        schema = StructType.fromJson(self.schema)
+        table = store.spark.read.schema(schema).parquet(f"{store.path}/{self.folder}")
+        return table.selectExpr(*map(quoted, schema.names)) if self.partition_by else table
+
 
 @dataclass(frozen=True, eq=False)
 class Version:
@@ -91,7 +98,11 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table as of this version."""
-        return self.store.read_parts(self.tables[table])
+        return _current_rows(self.store, self.tables[table])
+
+    def read_with_replaced(self, table: str) -> DataFrame:
+        """The rows of a table together with those that later writes have replaced, which takes no join."""
+        return _union([part.read(self.store) for part in self.tables[table]])
 
 
 class TableStore:
@@ -125,10 +136,14 @@ class TableStore:
         tables = {name: [_Part(**part) for part in parts] for name, parts in listing["tables"].items()}
         return Version(self, number, tables, listing["notes"], listing["summary"])
 
-    def replace(self, **tables: DataFrame | Write) -> Version:
+    def replace(self, **tables: DataFrame) -> Version:
         """Publish a version in which the given tables have exactly the given rows."""
-        writes = {name: rows if isinstance(rows, Write) else Write(rows, True) for name, rows in tables.items()}
-        return self.update(lambda _: Change(writes))
+        return self.update(lambda _: Change({name: Write(rows, replace_all=True) for name, rows in tables.items()}))
+
+    def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Publish a version in which one table has exactly the given rows, and return them as stored."""
+        write = Write(rows, replace_all=True, partition_by=partition_by)
+        return self.update(lambda _: Change({table: write})).read(table)
 
     def update(self, change_of: Callable[[Version], Change | None]) -> Version:
         """Publish a change to the latest version, working it out anew whenever another writer was faster."""
@@ -165,29 +180,12 @@ class TableStore:
             raise Conflict(f"version {number} of {self.path} was published by another writer")
         return version
 
-    def read_parts(self, parts: Sequence[_Part]) -> DataFrame:
-        """The rows of the parts, oldest first, less those that a later part replaces."""
-        tables = [self._read_part(part) for part in parts]
-        replacing = [age for age, part in enumerate(parts) if part.key and age > 0]
-        if not replacing:
-            return _union(tables)
-        key = list(parts[replacing[0]].key)
-        aged = [table.selectExpr("*", f"{age} AS _part") for age, table in enumerate(tables)]
-        newer = _union([aged[age] for age in replacing]).selectExpr(f"struct({', '.join(key)}, _part) AS _newer")
-        replaced = all_of([*(f"{name} = _newer.{name}" for name in key), "_part < _newer._part"])
-        return _union(aged).join(newer, replaced, "left").where("_newer IS NULL").drop("_part", "_newer")
-
-    def _read_part(self, part: _Part) -> DataFrame:
-        schema = StructType.fromJson(part.schema)
-        table = self.spark.read.schema(schema).parquet(f"{self.path}/{part.folder}")
-        return table.selectExpr(*map(quoted, schema.names)) if part.partition_by else table
-
     def _write_table(self, older: Sequence[_Part], write: Write, folder: str) -> list[_Part]:
         parts = [*([] if write.replace_all else older), self._write_part(write, folder, 1)]
         while len(parts) >= MERGE_FACTOR and parts[-MERGE_FACTOR].changes == parts[-1].changes:
             youngest, changes = parts[-MERGE_FACTOR:], MERGE_FACTOR * parts[-1].changes
             key = next((part.key for part in youngest if part.key), ())
-            rows = self.read_parts(youngest).hint("rebalance", *write.partition_by)
+            rows = _current_rows(self, youngest).hint("rebalance", *write.partition_by)
             merged = Write(rows, key=key, partition_by=write.partition_by)
             parts[-MERGE_FACTOR:] = [self._write_part(merged, f"{folder}-{changes}", changes)]
         return parts
@@ -197,6 +195,19 @@ class TableStore:
         return _Part(folder, write.rows.schema.jsonValue(), list(write.key), list(write.partition_by), changes)
 
 
+def _current_rows(store: TableStore, parts: Sequence[_Part]) -> DataFrame:
+    """The rows of the parts, which come oldest first, less those that a later part replaces."""
+    tables = [part.read(store) for part in parts]
+    replacing = [turn for turn, part in enumerate(parts) if part.key and turn > 0]
+    if not replacing:
+        return _union(tables)
+    key = parts[replacing[0]].key
+    in_turn = [table.selectExpr("*", f"{turn} AS _part") for turn, table in enumerate(tables)]
+    newer = _union([in_turn[turn] for turn in replacing]).groupBy(*key).agg(*named(_last_part="max(_part)"))
+    current = _union(in_turn).join(newer, list(key), "left").where("_last_part IS NULL OR _part >= _last_part")
+    return current.selectExpr(*map(quoted, _union(tables).columns))
+
+
 def _listing(number: int) -> str:
     return f"versions/{number}/tables.json"
 

@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from geomerge.files import input_files
 from geomerge.functions.sql import Sql, literal
@@ -19,8 +20,8 @@ class PayloadFolder:
 
     :param feed_id: the feed of all files. Without it, a file's feed is named by a folder ``feed_id=<id>``.
     :param id_pattern: a regular expression whose first group finds the ``payload_id``, and so the queue
-        order, in a file's name. Any other file's id is a hash of its path, which gives an order that is
-        arbitrary but the same on every run.
+        order, in a file's name. Any other file's id is a hash of its path and bytes. Its turn is then
+        arbitrary but the same on every run, and a name that is used again for new bytes is a new payload.
     :param files_per_batch: the most files that one batch of a stream takes, oldest first.
     """
 
@@ -35,7 +36,7 @@ class PayloadFolder:
         return self._as_payloads(files.selectExpr("_metadata.file_path AS uri", "content").union(_empty(files)))
 
     def watch(self, spark: SparkSession) -> DataFrame:
-        """The stream of arriving payloads. Spark leaves out empty files; ``empty_payloads`` has them."""
+        """The stream of files with new names. Spark leaves out empty files; ``empty_payloads`` has them."""
         reader = spark.readStream
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -45,7 +46,7 @@ class PayloadFolder:
         """The payloads of the files that have no bytes."""
         return self._as_payloads(_empty(self._files(spark.read)))
 
-    def _files(self, reader) -> DataFrame:
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(str(self.path))
 
     def _as_payloads(self, files: DataFrame) -> DataFrame:
@@ -56,9 +57,10 @@ class PayloadFolder:
 
     @property
     def _payload_id(self) -> Sql:
+        hashed = "xxhash64(path, content)"
         if self.id_pattern is None:
-            return "xxhash64(path)"
-        return f"coalesce(try_cast(regexp_extract(file_name, {literal(self.id_pattern)}, 1) AS BIGINT), xxhash64(path))"
+            return hashed
+        return f"coalesce(try_cast(regexp_extract(file_name, {literal(self.id_pattern)}, 1) AS BIGINT), {hashed})"
 
     @property
     def _feed_id(self) -> Sql:

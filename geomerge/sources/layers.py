@@ -43,10 +43,13 @@ class Layer:
 
     :param srid: the units of all points: ``WGS84``, ``WEB_MERCATOR``, or None for plain x and y.
         The ``srid`` stored in a point is kept but never trusted.
+    :param history: earlier and current states of the same features, if those are cheaper to read. Since
+        points never move, they serve wherever only ``oid`` and ``geom`` matter.
     """
 
     features: DataFrame
     srid: int | None = WGS84
+    history: DataFrame | None = None
 
     def __post_init__(self) -> None:
         types = dict(self.features.dtypes)
@@ -86,6 +89,11 @@ class Layer:
         """``located``, or why a feature is not: ``missing``, ``empty`` or ``out_of_range``."""
         return first_label({"located": self.is_located, "out_of_range": _FINITE, "missing": "geom IS NULL"}, "empty")
 
+    @property
+    def footprint(self) -> "Layer":
+        """A layer with the same oids and points, in which a feature may appear more than once."""
+        return self if self.history is None else Layer(self.history, self.srid)
+
     def points(self, *columns: Sql) -> DataFrame:
         """``oid``, ``x``, ``y`` and the given columns of the located features."""
         return self.features.where(self.is_located).selectExpr("oid", "geom.x AS x", "geom.y AS y", *columns)

@@ -12,13 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from geomerge.functions.sql import named
+from geomerge.functions.sql import Sql, named
 from geomerge.functions.times import utc_hour
 from geomerge.hits import PLACE_RADIUS, at_places, totals_at_places, valid_hits
 from geomerge.operators.nearest import FeatureIndex
-from geomerge.plans.checkpoints import materialize
+from geomerge.plans.checkpoints import Measured, materialize, measure
 from geomerge.plans.joins import lookup
-from geomerge.plans.windows import with_preceding
+from geomerge.plans.windows import first_rows, with_preceding
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.replay import replay_table
@@ -86,32 +86,21 @@ def start_counter_alerts(
 ) -> StreamingQuery:
     """Write one alert when a place's counter first reaches a threshold. Records must arrive in ``seq`` order."""
     index = FeatureIndex.of(places, radius)
-    each_threshold = f"explode(array({', '.join(f'{value}L' for value in sorted(set(thresholds)))})) AS threshold"
+    levels = f"array({', '.join(f'{value}L' for value in sorted(set(thresholds)))})"
     # ``reached`` is the highest value that needs no further alert: the stored count, or the last threshold.
-    initial = places.features.selectExpr("oid", "bigint(coalesce(hit, 0)) AS counter", "counter AS reached")
+    initial = places.features.selectExpr(
+        "oid", "bigint(coalesce(hit, 0)) AS counter", "counter AS reached", "0L AS batches"
+    )
 
     def step(batch: DataFrame, base: Version) -> Change:
         applied = at_places(valid_hits(batch, "seq"), index)
-        counters = initial
-        if COUNTERS in base:
-            saved = base.read(COUNTERS)
-            counters = saved.union(initial.join(saved, "oid", "left_anti"))
-        touched = materialize(
-            applied.groupBy("oid").agg(*named(added="sum(hit)", climb="sum(greatest(hit, 0))")).join(counters, "oid")
-        )
-        # Only the few places that can reach a threshold in this batch need their records in order.
-        in_reach = touched.selectExpr("*", each_threshold).where("threshold > reached AND threshold <= counter + climb")
-        in_order = materialize(lookup(applied, in_reach, ["oid"], "left_semi"))
-        alerts = materialize(
-            with_preceding(in_order, ["oid"], ["seq"], totals={"earlier": "hit"})
-            .join(in_reach, "oid")
-            .selectExpr("oid", "threshold", "seq", "counter + coalesce(earlier, 0) + hit AS hit")
-            .where("hit >= threshold")
-            .groupBy("oid", "threshold")
-            .agg(*named(seq="min(seq)", hit="min_by(hit, seq)"))
-        )
-        updated = touched.join(alerts.groupBy("oid").agg(*named(alerted="max(threshold)")), "oid", "left").selectExpr(
-            "oid", "counter + added AS counter", "greatest(reached, alerted) AS reached"
+        totals = measure(applied.groupBy("oid").agg(*named(added="sum(hit)", climb="sum(greatest(hit, 0))")))
+        states = initial.union(base.read_with_replaced(COUNTERS)) if COUNTERS in base else initial
+        touched = measure(first_rows(lookup(states, totals, ["oid"], "inner"), ["oid"], ["batches DESC"]))
+        alerts = materialize(_first_crossings(applied, touched, levels))
+        highest = alerts.groupBy("oid").agg(*named(alerted="max(threshold)"))
+        updated = touched.df.join(highest, "oid", "left").selectExpr(
+            "oid", "counter + added AS counter", "greatest(reached, alerted) AS reached", "batches + 1 AS batches"
         )
         return Change({ALERTS: Write(alerts), COUNTERS: Write(updated, key=["oid"])})
 
@@ -133,6 +122,20 @@ def stream_counter_alerts(spark: SparkSession, data_dir: str, output: str | None
     return _backfill(spark, data_dir, output, start_counter_alerts).read(ALERTS)
 
 
+def _first_crossings(applied: DataFrame, touched: Measured, levels: Sql) -> DataFrame:
+    """The record of a batch that first takes a counter to each of the ``levels`` that it has not reached."""
+    # Only the few places that can climb to a threshold in this batch need their records in order.
+    can_cross = f"exists({levels}, level -> level > reached AND level <= counter + climb)"
+    climbers = lookup(applied, touched.part("oid", "counter", "reached", where=can_cross), ["oid"], "inner")
+    return (
+        with_preceding(materialize(climbers), ["oid"], ["seq"], totals={"earlier": "hit"})
+        .selectExpr("*", "counter + coalesce(earlier, 0) + hit AS after", f"explode({levels}) AS threshold")
+        .where("threshold > reached AND after >= threshold")
+        .groupBy("oid", "threshold")
+        .agg(*named(seq="min(seq)", hit="min_by(after, seq)"))
+    )
+
+
 def _backfill(
     spark: SparkSession,
     data_dir: str,

@@ -16,6 +16,8 @@ from geomerge.operators.merge import INSERTED_BY
 from geomerge.operators.placement import Matching
 from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Operation, Rule
+from geomerge.plans.checkpoints import measure
+from geomerge.plans.joins import lookup
 from geomerge.sinks.layers import LAYER, read_layer, store_with_layer
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.folders import PayloadFolder
@@ -76,7 +78,7 @@ def start_record_load(
 
 
 def start_resend_filter(payloads: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-    """Pass on each payload unless its feed has sent the same bytes before, judged by their SHA-256 digest."""
+    """Pass on each payload unless its feed has sent the same bytes before, going by their SHA-256 digest."""
     kind = ["feed_id", "digest"]
     rest = ", ".join(name for name in payloads.columns if name not in kind)
 
@@ -87,7 +89,9 @@ def start_resend_filter(payloads: DataFrame, store: TableStore, trigger: Trigger
             .agg(*named(first=f"min_by(struct({rest}), payload_id)"))
         )
         if PASSED in base:
-            firsts = firsts.join(base.read(PASSED), kind, "left_anti")
+            offered = measure(firsts)
+            resent = lookup(base.read(PASSED).selectExpr(*kind), offered.part(*kind), kind, "left_semi")
+            firsts = offered.df.join(resent, kind, "left_anti")
         return Change({PASSED: Write(firsts.selectExpr("first.*", *kind))})
 
     return start(payloads, store, PASSED, step, trigger)

@@ -26,6 +26,11 @@ def test_a_folder_is_loaded_once_however_often_the_command_runs(spark, tmp_path,
     features = read_layer(TableStore(spark, store).latest()).features
     assert dict(features.select("name", "hit").collect()) == {"known": 4, "new": 2}
 
+    (tmp_path / "inbox" / "short.csv").write_text("name;latitude;longitude;hit\nknown;49.4;1.1;10\n")
+    main(["load", inbox, store, *settings, "--updates=+hit"])
+    features = read_layer(TableStore(spark, store).latest()).features
+    assert dict(features.select("name", "hit").collect()) == {"known": 14, "new": 2}
+
 
 def test_a_job_publishes_its_result_beside_its_own_tables(spark, awkward_dir, new_output):
     output = new_output()

@@ -109,6 +109,13 @@ def test_a_radius_can_be_given_in_degrees(spark):
     assert result(load, "hit") == [(1,)]
 
 
+def test_planar_coordinates_may_be_any_finite_number(spark):
+    texts = ["1e300", "2e300", "-1.7e308", "1.7e308", "2e300"]
+    log = frame(spark, enumerate(texts), "seq bigint, x string").selectExpr("*", "x AS y", "'1' AS hit")
+    load = load_records(layer_of(spark, [(1, 1e300, 1e300, "", 0)], WEB_MERCATOR), log, Rule("ADD OR EDIT", "+hit"))
+    assert result(load, "geom.x", "hit") == [(1e300, 1), (2e300, 2), (-1.7e308, 1), (1.7e308, 1)]
+
+
 def test_attributes_may_have_any_name(spark):
     names = ("x", "y", "`code région`", "`a.b`", "error", "fields", "match", "unit", "source", "point", "oid_2")
     stored = layer_of(spark, [(1, 3, 4)], None).features.selectExpr("oid", "geom", *(f"1D AS {name}" for name in names))

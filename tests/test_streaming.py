@@ -97,7 +97,7 @@ def test_stock_is_subtracted_once_and_no_reading_is_lost(spark, awkward_dir, new
     expected = run_sql(awkward_dir, final_tables_sql.STOCK_PER_ASSET)
     applied = sum(row.pop("updates") for row in expected)
     assert_same_rows(read_layer(version).features.select(*expected[0]), expected)
-    assert version.read("rejected").count() == len(run_sql(awkward_dir, "FROM survey_records")) - applied
+    assert version.read("rejected_records").count() == len(run_sql(awkward_dir, "FROM survey_records")) - applied
 
 
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path, new_output):
