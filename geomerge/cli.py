@@ -51,10 +51,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default those of the process."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("geomerge").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except ValueError as refusal:
+        parser.exit(2, f"geomerge: {refusal}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--file-type", choices=[CSV, JSON], required=True)
     load.add_argument("--fields", required=True, help="such as 'name;latitude;longitude;hit'")
     load.add_argument("--operation", choices=[operation.value for operation in Operation], required=True)
-    load.add_argument("--updates", help="such as '+hit;name'; by default every field is assigned")
+    load.add_argument("--updates", help="such as --updates='-stock;+hit;name'; by default every field is assigned")
     load.add_argument("--radius", type=float, default=DEFAULT_RADIUS)
     load.add_argument("--spatial-reference", choices=SRID_BY_NAME, help="of fields x and y; by default the layer's")
     load.add_argument("--charset", default="UTF-8")

@@ -33,7 +33,10 @@ def decode_text(body: Sql, charset: Sql, charsets: Iterable[str] = DEFAULT_CHARS
 
 def decode_bytes(body: Sql, charset: str) -> Sql:
     """``body`` as text in one charset, with any byte-order mark left in place."""
-    codec = codecs.lookup(charset).name
+    try:
+        codec = codecs.lookup(charset).name
+    except LookupError:
+        raise ValueError(f"unknown charset {charset!r}") from None
     bytes_as_text = f"decode({body}, 'ISO-8859-1')"
     if codec == "utf-8":
         return f"make_valid_utf8(string({body}))"

@@ -95,7 +95,8 @@ def route_payloads(spark: SparkSession, data_dir: str, output: str | None = None
     )
     edits = checked.sound_records("rule").where(f"rule.operation = {literal(Operation.EDIT)}")
     unmatched = (
-        index.unmatched(edits.selectExpr("unit", "seq", "x", "y"))
+        index.nearest(edits)
+        .where("match IS NULL")
         .groupBy("unit")
         .agg(*named(seq="min(seq)", error=literal(UNMATCHED)))
     )

@@ -26,7 +26,8 @@ class QueueLoad:
     rule: Rule | FeedRules = FeedRules()
     matching: Matching = Matching()
     reading: Reading = Reading()
-    _earlier: tuple[Version, Load] | None = field(default=None, init=False)
+    _earlier_load: Load | None = field(default=None, init=False)
+    _earlier_points: str | None = field(default=None, init=False)
 
     def run(self, store: TableStore) -> Version:
         """Load into the store's layer and return the version that holds the result."""
@@ -34,25 +35,26 @@ class QueueLoad:
 
     def change_of(self, base: Version) -> Change | None:
         """What the load changes in ``base``; None if it has finished every payload already."""
-        load = self._reusable_on(base)
-        if load is None:
-            pending = self.payloads
-            if STATUSES in base:
-                new_ids = unseen(pending.selectExpr("payload_id"), base.read(STATUSES), "payload_id")
-                if not new_ids.rows:
-                    return None
-                pending = lookup(pending, new_ids, ["payload_id"], "left_semi")
-            load = load_payloads(read_layer(base), pending, self.feeds, self.rule, self.matching, self.reading)
-        self._earlier = base, load
+        layer = read_layer(base)
+        self.rule.bind(layer.fields)
+        if self._matches_hold_on(base):
+            load = self._earlier_load.onto(layer)
+        elif (pending := self._unfinished(base)) is None:
+            return None
+        else:
+            load = load_payloads(layer, pending, self.feeds, self.rule, self.matching, self.reading)
+        self._earlier_load, self._earlier_points = load, base.notes[POINTS_NOTE]
         return load.as_patch(base)
 
-    def _reusable_on(self, base: Version) -> Load | None:
-        """After losing a race, the matches still hold unless the winner added points or took our payloads."""
-        if self._earlier is None:
-            return None
-        earlier_base, load = self._earlier
-        if earlier_base.notes[POINTS_NOTE] != base.notes[POINTS_NOTE]:
-            return None
-        if STATUSES in base and not load.statuses.join(base.read(STATUSES), "payload_id", "left_semi").isEmpty():
-            return None
-        return load.onto(read_layer(base))
+    def _unfinished(self, base: Version) -> DataFrame | None:
+        if STATUSES not in base:
+            return self.payloads
+        new_ids = unseen(self.payloads.selectExpr("payload_id"), base.read(STATUSES), "payload_id")
+        return lookup(self.payloads, new_ids, ["payload_id"], "left_semi") if new_ids.rows else None
+
+    def _matches_hold_on(self, base: Version) -> bool:
+        """After losing a race, the work done still holds unless the winner added points or took our payloads."""
+        if self._earlier_points != base.notes[POINTS_NOTE]:
+            return False
+        ours = self._earlier_load.statuses
+        return STATUSES not in base or ours.join(base.read(STATUSES), "payload_id", "left_semi").isEmpty()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomerge.functions.sql import Sql, double, named
-from geomerge.plans.checkpoints import materialize, measure
+from geomerge.plans.checkpoints import Measured, materialize, measure
 from geomerge.plans.windows import numbered
 from geomerge.sinks.store import TableStore
 from geomerge.sources.load_log import BY_START, FAILED, IS_TIMED, SUCCESS, read_loads
@@ -58,11 +58,11 @@ def fit_duration_model(loads: DataFrame) -> DataFrame:
     samples = materialize(loads.selectExpr("explode(array(operation, NULL)) AS operation", "records", "duration_ms"))
     model = _weighted_lines(samples, "1D")
     for _ in range(_REWEIGHTINGS):
-        lines = model.withColumnRenamed("operation", "fitted")
+        lines = model.join_side.withColumnRenamed("operation", "fitted")
         residual = "abs(duration_ms - fixed_ms - ms_per_record * records)"
         with_line = samples.join(lines, F.expr("operation <=> fitted"))
         model = _weighted_lines(with_line, f"1 / greatest({residual}, 0.05 * abs(duration_ms), 1)")
-    return model
+    return model.df
 
 
 def with_predicted_ms(loads: DataFrame, model: DataFrame) -> DataFrame:
@@ -136,9 +136,9 @@ def _before(cutoff: datetime) -> Sql:
     return f"started_at < timestamp '{cutoff.isoformat()}'"
 
 
-def _weighted_lines(samples: DataFrame, weight: Sql) -> DataFrame:
+def _weighted_lines(samples: DataFrame, weight: Sql) -> Measured:
     moments = {"x": "records", "y": "duration_ms", "xx": "records * records", "xy": "records * duration_ms"}
-    return materialize(
+    return measure(
         samples.selectExpr("operation", "records", "duration_ms", f"{weight} AS weight")
         .groupBy("operation")
         .agg(*named(**{name: f"sum(weight * {value}) / sum(weight)" for name, value in moments.items()}))

@@ -18,7 +18,7 @@ HEAVY_SHARE = 0.002
 QUANTILES = {"p50_m": 0.5, "p90_m": 0.9, "p99_m": 0.99}
 
 _QUANTILE_ACCURACY = 2000
-_SKETCH_BITS = 16
+_SKETCH_BITS = 14
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct positions each feed reports, by a sketch with a standard error of 0.4%."""
+    """About how many distinct positions each feed reports, by a sketch with a standard error of 0.8%."""
     locations = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(x, y), {_SKETCH_BITS}))"
     return (
         positioned(_hit_log(spark, data_dir), "feed_id")

@@ -98,11 +98,16 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table as of this version."""
-        return _current_rows(self.store, self.tables[table])
+        return _current_rows(self.store, self._parts(table))
 
     def read_with_replaced(self, table: str) -> DataFrame:
         """The rows of a table together with those that later writes have replaced, which takes no join."""
-        return _union([part.read(self.store) for part in self.tables[table]])
+        return _union([part.read(self.store) for part in self._parts(table)])
+
+    def _parts(self, table: str) -> Sequence[_Part]:
+        if table not in self:
+            raise ValueError(f"version {self.number} of {self.store.path} has no table {table!r}")
+        return self.tables[table]
 
 
 class TableStore:

@@ -2,7 +2,9 @@
 
 import json
 
-from geomerge import TableStore, read_layer
+import pytest
+
+from geomerge import TableStore, read_layer, store_with_layer
 from geomerge.cli import JOBS, main
 from tests.support import layer_of
 
@@ -32,6 +34,23 @@ def test_a_folder_is_loaded_once_however_often_the_command_runs(spark, tmp_path,
     assert dict(features.select("name", "hit").collect()) == {"known": 14, "new": 2}
 
 
+@pytest.mark.parametrize(
+    ("has_layer", "option", "message"),
+    [
+        (False, "--radius=5", "has no table 'layer'"),
+        (True, "--radius=-5", "radius"),
+        (True, "--updates=-name", "text field"),
+        (True, "--charset=X-NONE", "unknown charset"),
+    ],
+)
+def test_unusable_settings_end_with_a_message(spark, tmp_path, new_output, capsys, has_layer, option, message):
+    store = store_with_layer(new_output(), layer_of(spark, [])).path if has_layer else new_output()
+    (tmp_path / "inbox").mkdir()
+    with pytest.raises(SystemExit, match="2"):
+        main(["load", str(tmp_path / "inbox"), store, "--file-type=CSV", "--fields=name", "--operation=EDIT", option])
+    assert message in capsys.readouterr().err
+
+
 def test_a_job_publishes_its_result_beside_its_own_tables(spark, awkward_dir, new_output):
     output = new_output()
     main(["run", "require_coordinates", awkward_dir, output])
