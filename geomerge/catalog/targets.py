@@ -13,7 +13,7 @@ from geomerge.catalog.documents import (
 from geomerge.catalog.schemas import LAYER_ADDRESS, latest_schemas
 from geomerge.functions import lists
 from geomerge.functions.geometry import SRID_BY_NAME
-from geomerge.functions.sql import first_label, literal, literal_array, named
+from geomerge.functions.sql import Sql, first_label, literal, literal_array, named
 from geomerge.operators.chunks import DEFAULT_CHUNK_SIZE
 from geomerge.operators.placement import DEFAULT_RADIUS
 from geomerge.operators.rules import Operation
@@ -32,16 +32,20 @@ _FIRST_UNKNOWN = f"get(array_except({_FIELDS}, map_keys(field_types)), 0)"
 
 def resolve_targets(targets: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``layer_id`` and the ``resource`` path to each target, or the first level that is ``missing``."""
+
     # Everything that the catalog lists, and every level of a target's address, is a path of one to four names.
+    def entry(*names: Sql, layer_id: Sql = "NULL") -> Sql:
+        return f"struct(array(server_url{''.join(f', {name}' for name in names)}) AS path, {layer_id} AS layer_id)"
+
     listed = [
-        "if(folder = '' AND service = '', array(struct(array(server_url), NULL)), array())",
-        "if(folder = '', transform(folders, name -> struct(array(server_url, name), NULL)), array())",
-        "transform(services, name -> struct(array(server_url, folder, name), NULL))",
-        "transform(layers, layer -> struct(array(server_url, folder, service, layer.layer_name), +layer.layer_id))",
+        f"if(folder = '' AND service = '', array({entry()}), array())",
+        f"if(folder = '', transform(folders, name -> {entry('name')}), array())",
+        f"transform(services, name -> {entry('folder', 'name')})",
+        f"transform(layers, layer -> {entry('folder', 'service', 'layer.layer_name', layer_id='layer.layer_id')})",
     ]
     known = (
         current_documents(usable_documents(docs))
-        .selectExpr(f"inline(concat({', '.join(listed)})) AS (path, layer_id)")
+        .selectExpr(f"inline(concat({', '.join(listed)}))")
         .groupBy("path")
         .agg(*named(layer_id="min(layer_id)", is_listed="true"))
     )

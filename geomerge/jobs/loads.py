@@ -90,7 +90,8 @@ def load_payloads(
     per_feed = isinstance(rule, FeedRules)
     checked = check_payloads(payloads, feeds, layer.fields, layer.srid, reading, check_rules=per_feed)
     merged = merge(layer, checked.sound_records(*["rule"] * per_feed), rule, matching)
-    statuses = measure(checked.statuses(merged.edits.failures))
+    voided = merged.edits.failures.units
+    statuses = measure(checked.statuses(voided and voided.join_side))
     verdicts = statuses.part("payload_id", "reason", "first_bad_record", where="reason IS NOT NULL")
     rejected = distinct_payloads(lookup(payloads, verdicts, ["payload_id"], "inner"))
     return Load(merged, statuses.df, rejected, started, STATUSES, REJECTED)
@@ -101,14 +102,13 @@ def load_uploads(layer: Layer, records: DataFrame, rule: Rule, matching: Matchin
     started = time.monotonic()
     typed = typed_records(records, layer.fields, layer.srid, keep=["seq", "upload_id AS unit"])
     merged = merge(layer, typed, rule, matching)
-    failures = merged.edits.failures.selectExpr("unit AS upload_id", "error AS reason", "seq AS first_bad_seq")
-    statuses = (
-        records.groupBy("upload_id")
-        .agg(*named(records="count(*)"))
-        .join(failures, "upload_id", "left")
-        .selectExpr("upload_id", f"{STATUS} AS status", "reason", "records", "first_bad_seq")
+    failed, by_unit = merged.edits.failures.units, records.selectExpr("struct(*) AS record", "upload_id AS unit")
+    sizes = by_unit.groupBy("unit").agg(*named(records="count(*)"))
+    statuses = sizes.join(failed.join_side, "unit", "left").selectExpr(
+        "unit AS upload_id", f"{STATUS} AS status", "reason", "records", "first_bad_seq"
     )
-    return Load(merged, statuses, records.join(failures, "upload_id"), started)
+    rejected = lookup(by_unit, failed, ["unit"], "inner").selectExpr("record.*", "reason", "first_bad_seq")
+    return Load(merged, statuses, rejected, started)
 
 
 def load_records(layer: Layer, records: DataFrame, rule: Rule, matching: Matching = Matching()) -> Load:
@@ -116,7 +116,7 @@ def load_records(layer: Layer, records: DataFrame, rule: Rule, matching: Matchin
     started = time.monotonic()
     source = f"struct({', '.join(map(quoted, records.columns))}) AS source"
     merged = merge(layer, typed_records(records, layer.fields, layer.srid, keep=["seq", source]), rule, matching)
-    return Load(merged, None, merged.edits.failures.selectExpr("source.*", "error AS reason"), started)
+    return Load(merged, None, merged.edits.failures.records.selectExpr("source.*", "reason"), started)
 
 
 def features_by_origin(version: Version, *columns: str) -> DataFrame:

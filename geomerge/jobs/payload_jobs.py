@@ -98,7 +98,7 @@ def route_payloads(spark: SparkSession, data_dir: str, output: str | None = None
         index.nearest(edits)
         .where("match IS NULL")
         .groupBy("unit")
-        .agg(*named(seq="min(seq)", error=literal(UNMATCHED)))
+        .agg(*named(reason=literal(UNMATCHED), first_bad_seq="min(seq)"))
     )
     statuses = checked.statuses(unmatched)
     routed = distinct_payloads(payloads).drop("feed_id").join(statuses, "payload_id")

@@ -1,40 +1,53 @@
 """Setting bad records aside, singly or with the whole payload or upload that they came in."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomerge.functions.sql import literal
-from geomerge.plans.checkpoints import materialize, measure
+from geomerge.plans.checkpoints import Measured, materialize, measure
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import first_rows
 
 UNMATCHED = "unmatched"
 
 
+@dataclass(frozen=True, eq=False)
+class Failures:
+    """What a load sets aside. Either is None if nothing of that kind could fail."""
+
+    units: Measured | None = None
+    """Each voided ``unit``, with the ``reason`` and the ``first_bad_seq`` of its first fault."""
+    records: DataFrame | None = None
+    """The ``seq``, any ``source`` and the ``reason`` of each record that is rejected on its own."""
+
+
 def flag_unmatched(placed: DataFrame) -> DataFrame:
     """Give the records without an ``oid`` the ``error`` of being unmatched, unless they have one already."""
     earlier = "error" if "error" in placed.columns else "NULL"
     return placed.withColumn("error", F.expr(f"coalesce({earlier}, if(oid IS NULL, '{UNMATCHED}', NULL))"))
 
 
-def split_off_failures(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records that may apply, and the failures. Without a column ``error``, nothing fails.
+def split_off_failures(records: DataFrame) -> tuple[DataFrame, Failures]:
+    """The records that may apply, and the failures.
 
-    With a column ``unit``, one error voids its whole unit, and each failure is a unit's first fault.
-    Otherwise each failure is one record, with its ``source`` if there is such a column.
+    Without a column ``error``, nothing fails. With a column ``unit``, one error voids its whole unit.
     """
-    columns = records.columns
-    fault = [name for name in ("unit", "seq", "source") if name in columns]
-    if "error" not in columns:
-        return records, records.where("false").selectExpr(*fault, f"{literal(None)} AS error")
-    if "source" in columns:
-        records = records.withColumn("source", F.expr("if(error IS NULL, NULL, source)"))
+    if "error" not in records.columns:
+        return records, Failures()
+    return _without_failed_units(records) if "unit" in records.columns else _without_failed_records(records)
 
+
+def _without_failed_units(records: DataFrame) -> tuple[DataFrame, Failures]:
     stored = materialize(records)
-    faults = stored.where("error IS NOT NULL").selectExpr(*fault, "error")
-    if "unit" not in columns:
-        return stored.where("error IS NULL").drop("error", "source"), faults
+    faults = stored.where("error IS NOT NULL").selectExpr("unit", "error AS reason", "seq AS first_bad_seq")
     # An invalid record outranks an unmatched one as the reason.
-    failures = measure(first_rows(faults, ["unit"], [f"error = '{UNMATCHED}'", "seq"]).drop("rank"))
-    whole = lookup(stored.drop("error"), failures.part("unit"), ["unit"], "left_anti", reused=True)
-    return whole, failures.join_side
+    failed = measure(first_rows(faults, ["unit"], [f"reason = '{UNMATCHED}'", "first_bad_seq"]).drop("rank"))
+    return lookup(stored.drop("error"), failed.part("unit"), ["unit"], "left_anti", reused=True), Failures(units=failed)
+
+
+def _without_failed_records(records: DataFrame) -> tuple[DataFrame, Failures]:
+    source = [name for name in records.columns if name == "source"]
+    stored = materialize(records.withColumn("source", F.expr("nvl2(error, source, NULL)")) if source else records)
+    rejected = stored.where("error IS NOT NULL").selectExpr("seq", *source, "error AS reason")
+    return stored.where("error IS NULL").drop("error", *source), Failures(records=rejected)

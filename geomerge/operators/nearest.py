@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from geomerge.functions.geometry import RESOLUTION, XY, thousandths
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric
-from geomerge.functions.sql import Sql, all_of, double, named, once
+from geomerge.functions.sql import Sql, double, named, once
 from geomerge.operators.box_search import SITE, BoxSearch, as_sites, is_visible
-from geomerge.plans.checkpoints import fits_broadcast, materialize, measure, observed, sized_for_join
+from geomerge.plans.checkpoints import fits_broadcast, materialize, measure, observed
 from geomerge.plans.concurrency import run_together
-from geomerge.plans.joins import lookup
+from geomerge.plans.joins import cell_join, lookup
 from geomerge.sources.layers import Layer
 
 CELL_CAPACITY = 1024
@@ -106,6 +106,10 @@ class FeatureIndex:
     def _distance(self) -> Sql:
         return self._metric.distance(XY, SITE)
 
+    @property
+    def _site_bytes(self) -> int:
+        return self._features * _BYTES_PER_SITE
+
     def _size_up(self) -> tuple[int, range, int]:
         """The number of features, the range of their oids, and about how many the fullest cell holds."""
         # Counting a sample per cell, and all others together, spares this pass a large shuffle.
@@ -133,8 +137,8 @@ class FeatureIndex:
         A few probes, such as one batch of a stream, do not make a large layer shuffle: only the features
         in the cells around them get past the scan.
         """
-        spark, points, size = probes.sparkSession, self._points, self._features * _BYTES_PER_SITE
-        if self._boxes is not None or not fits_broadcast(spark, size):
+        spark, points = probes.sparkSession, self._points
+        if self._boxes is not None or not fits_broadcast(spark, self._site_bytes):
             stored = measure(probes)
             probes, are_few = stored.df, stored.rows * _FEATURES_PER_PROBE_TO_NARROW < self._features
             if are_few and fits_broadcast(spark, stored.rows * _BYTES_PER_PROBE):
@@ -142,7 +146,7 @@ class FeatureIndex:
                 points = points.join(reached.hint("broadcast"), "bucket", "left_semi")
         cells = self._grid.cells_near([f"site.{axis}" for axis in self._metric.axes], self._radius)
         sites = as_sites(points, self._metric, are_distinct=self._is_spaced)
-        return probes, sized_for_join(sites.selectExpr("site", f"explode({cells}) AS _site_cell"), size)
+        return probes, sites.selectExpr("site", f"explode({cells}) AS _other_cell")
 
     def _pairs(self, probes: DataFrame, count: int, as_of: str | None, how: str) -> DataFrame:
         probes, sites = self._prepared(probes)
@@ -156,14 +160,14 @@ class FeatureIndex:
     def _join(self, probes: DataFrame, sites: DataFrame, as_of: str | None, how: str) -> DataFrame:
         axes, reach = self._metric.axes, double(self._radius + FLOAT_MARGIN)
         conditions = [
-            f"{self._grid.cell(axes)} = _site_cell",
             *(f"abs(site.{axis} - {axis}) <= {reach}" for axis in axes),
             is_visible(as_of),
             f"{self._distance} <= {double(self._radius)}",
         ]
         # This also keeps Catalyst from moving the join below the grouping that made the probes distinct.
         on_axes = probes.selectExpr("*", once(**dict(zip(axes, self._metric.place(XY)))))
-        return on_axes.join(sites, all_of(conditions), how)
+        in_cells = on_axes.selectExpr("*", f"{self._grid.cell(axes)} AS _cell")
+        return cell_join(in_cells, sites, conditions, how, self._site_bytes)
 
     def _in_reached_cells(self, probes: DataFrame) -> DataFrame:
         """The probes once for each cell in their reach, as ``bucket``."""

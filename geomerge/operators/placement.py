@@ -18,7 +18,7 @@ from geomerge.functions.geometry import thousandths
 from geomerge.functions.metrics import Metric, check_radius
 from geomerge.functions.sql import Sql, literal, named
 from geomerge.operators.deltas import first_per_position, sum_deltas
-from geomerge.operators.failures import flag_unmatched, split_off_failures
+from geomerge.operators.failures import Failures, flag_unmatched, split_off_failures
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.rules import BoundRule, Operation
 from geomerge.operators.spacing import MAX_PASSES, spaced_points
@@ -64,8 +64,7 @@ class Edits:
     """The records that create a feature, with its new ``oid``; None if the rule never inserts."""
     updates: DataFrame | None
     """The records that update a feature, with its ``oid``; None if the rule never updates."""
-    failures: DataFrame
-    """``unit``, ``seq`` and ``error`` of the first fault of each failed unit, or every rejected record."""
+    failures: Failures
     rule: BoundRule
 
     @cached_property
@@ -94,11 +93,10 @@ class Placement:
             return self._insert(records)
         if self.rule.operations == {Operation.EDIT}:
             return self._update(records)
-        if self.matching.visibility == Visibility.SEQUENTIAL:
-            return self._in_sequence(records)
-        if self.rule.operations == {Operation.UPSERT}:
-            return self._against_snapshot(records)
-        raise ValueError("feeds with different operations can only be loaded in sequence")
+        in_sequence = self.matching.visibility == Visibility.SEQUENTIAL
+        if len(self.rule.operations) > 1 and ("error" in records.columns or not in_sequence):
+            raise ValueError("records with different operations must be checked beforehand and loaded in sequence")
+        return self._in_sequence(records) if in_sequence else self._against_snapshot(records)
 
     def _insert(self, records: DataFrame) -> Edits:
         (valid, failures), last_oid = self._together(lambda: split_off_failures(records), self._last_oid)
@@ -125,7 +123,7 @@ class Placement:
         return Edits(inserts, updates.unionByName(repeats.drop("born")), failures, self.rule)
 
     def _in_sequence(self, records: DataFrame) -> Edits:
-        def prepare() -> tuple[DataFrame, DataFrame]:
+        def prepare() -> tuple[DataFrame, Failures]:
             whole, failed = split_off_failures(records)
             return self._summed_per_unit(whole), failed
 
@@ -142,8 +140,7 @@ class Placement:
 
         updates = _nearest_in_turn(seeking, positions.drop("seq"), inserted)
         if Operation.EDIT in self.rule.operations:
-            updates, unmatched = split_off_failures(flag_unmatched(updates))
-            failures = failures.union(unmatched) if "error" in records.columns else unmatched
+            updates, failures = split_off_failures(flag_unmatched(updates))
         return Edits(inserts, updates, failures, self.rule)
 
     def _new_features(

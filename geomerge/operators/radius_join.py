@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from geomerge.functions.geometry import XY, Point
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric
-from geomerge.functions.sql import Sql, all_of, double, named
-from geomerge.plans.checkpoints import Measured, measure, sized_for_join
+from geomerge.functions.sql import Sql, double, named
+from geomerge.plans.checkpoints import Measured, fits_broadcast, materialize, measure
 from geomerge.plans.concurrency import run_together
-from geomerge.plans.joins import lookup
+from geomerge.plans.joins import cell_join, lookup
 
 _OTHER = Point.of("other")
 _RADIUS_CLASS_RATIO = 4
@@ -24,12 +24,7 @@ def near_pairs(points: DataFrame, others: DataFrame | Measured, radius: float, m
 
     :return: the columns of ``points``, the other row as a struct ``other``, and ``distance``.
     """
-    left, right, near = _gridded(points, others, radius, metric)
-    return (
-        left.join(right, "_cell")
-        .where(near)
-        .selectExpr(*points.columns, "other", f"{metric.distance(XY, _OTHER)} AS distance")
-    )
+    return _as_pairs(_grid_join(points, others, radius, metric, [], "inner"), points, metric)
 
 
 def with_neighbour(
@@ -44,10 +39,8 @@ def with_neighbour(
 
     :param same: columns in which the two rows must also be equal.
     """
-    left, right, near = _gridded(points, others, radius, metric)
-    conditions = ["_cell = _other_cell", *(f"{name} = other.{name}" for name in same), near]
-    found = left.join(right.withColumnRenamed("_cell", "_other_cell"), all_of(conditions), how)
-    return found.drop("_cell", *metric.axes)
+    equal = [f"{name} = other.{name}" for name in same]
+    return _grid_join(points, others, radius, metric, equal, how).drop(*metric.axes)
 
 
 def radius_join(points: DataFrame, features: DataFrame, radius: float | str, metric: Metric) -> DataFrame:
@@ -73,18 +66,16 @@ def radius_join(points: DataFrame, features: DataFrame, radius: float | str, met
     return lookup(points, reached, circle, "inner", counts="_rows")
 
 
-def _gridded(
-    points: DataFrame, others: DataFrame | Measured, radius: float, metric: Metric
-) -> tuple[DataFrame, DataFrame, Sql]:
-    """Both sides with their ``_cell``, and the condition under which two rows in one cell are in range."""
+def _grid_join(
+    points: DataFrame, others: DataFrame | Measured, radius: float, metric: Metric, conditions: list[Sql], how: str
+) -> DataFrame:
     grid, others = Grid.for_radius(radius), measure(others)
+    size = _bytes_in_cells(others, copies=2 ** len(metric.axes))
+    if not fits_broadcast(points.sparkSession, size):
+        points = materialize(points)
     left = _on_axes(points, metric).selectExpr("*", f"{grid.cell(metric.axes)} AS _cell")
     right = _as_other(others.df, metric, f"explode({grid.cells_near(metric.axes, radius)})")
-    return left, _sized(right, others, copies=2 ** len(metric.axes)), _within(double(radius), metric)
-
-
-def _sized(in_cells: DataFrame, others: Measured, copies: int) -> DataFrame:
-    return sized_for_join(in_cells, copies * (others.size_bytes + others.rows * _BYTES_OF_AXES_AND_CELL))
+    return cell_join(left, right, [*conditions, _within(double(radius), metric)], how, size)
 
 
 def _pairs_by_own_radius(circles: DataFrame, spots: DataFrame, radius: str, metric: Metric) -> DataFrame:
@@ -103,12 +94,18 @@ def _pairs_by_own_radius(circles: DataFrame, spots: DataFrame, radius: str, metr
         "*", f"explode({own_grid.cells_near(metric.axes, radius)}) AS _cell"
     )
     in_each_class = spots.df.selectExpr("*", f"explode(array({classes})) AS _class")
-    right = _sized(_as_other(in_each_class, metric, own_grid.cell(metric.axes)), spots, len(classes.split()))
-    return (
-        left.join(right, "_cell")
-        .where(f"_class = other._class AND {_within(radius, metric)}")
-        .selectExpr(*circles.columns, "other", f"{metric.distance(XY, _OTHER)} AS distance")
-    )
+    right = _as_other(in_each_class, metric, own_grid.cell(metric.axes))
+    conditions = ["_class = other._class", _within(radius, metric)]
+    size = _bytes_in_cells(spots, copies=len(classes.split()))
+    return _as_pairs(cell_join(left, right, conditions, "inner", size), circles, metric)
+
+
+def _bytes_in_cells(others: Measured, copies: int) -> int:
+    return copies * (others.size_bytes + others.rows * _BYTES_OF_AXES_AND_CELL)
+
+
+def _as_pairs(joined: DataFrame, points: DataFrame, metric: Metric) -> DataFrame:
+    return joined.selectExpr(*points.columns, "other", f"{metric.distance(XY, _OTHER)} AS distance")
 
 
 def _on_axes(points: DataFrame, metric: Metric) -> DataFrame:
@@ -117,7 +114,9 @@ def _on_axes(points: DataFrame, metric: Metric) -> DataFrame:
 
 def _as_other(others: DataFrame, metric: Metric, cell: Sql) -> DataFrame:
     return _on_axes(others, metric).selectExpr(
-        f"struct({', '.join(others.columns)}) AS other", f"struct({', '.join(metric.axes)}) AS _at", f"{cell} AS _cell"
+        f"struct({', '.join(others.columns)}) AS other",
+        f"struct({', '.join(metric.axes)}) AS _at",
+        f"{cell} AS _other_cell",
     )
 
 

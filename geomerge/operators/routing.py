@@ -46,24 +46,28 @@ class CheckedPayloads:
             "payload_id AS unit", "struct(payload_id AS id, record_no) AS seq", "x", "y", "z", "fields", *columns
         )
 
-    def statuses(self, failures: DataFrame) -> DataFrame:
+    def statuses(self, failed_later: DataFrame | None) -> DataFrame:
         """One row per payload: ``status``, ``reason``, its number of ``records`` and its ``first_bad_record``.
 
-        :param failures: ``unit``, ``seq`` and ``error`` of the sound payloads that failed later on.
+        :param failed_later: ``unit``, ``reason`` and ``first_bad_seq`` of sound payloads that a load voided.
         """
-        later = failures.selectExpr("unit AS payload_id", "error AS later_reason", "seq.record_no AS later_record")
-        return (
-            self.rows.where("coalesce(record_no, 1) = 1")
-            .join(later, "payload_id", "left")
-            .selectExpr(
+        verdicts = self.rows.where("coalesce(record_no, 1) = 1").selectExpr(
+            "payload_id",
+            "feed_id",
+            "reason",
+            "if(readable, records, NULL) AS records",
+            "if(reason = 'value', first_invalid, NULL) AS first_bad_record",
+        )
+        if failed_later is not None:
+            later = failed_later.selectExpr("unit AS payload_id", "reason AS later_reason", "first_bad_seq")
+            verdicts = verdicts.join(later, "payload_id", "left").selectExpr(
                 "payload_id",
                 "feed_id",
                 "coalesce(reason, later_reason) AS reason",
-                "if(readable, records, NULL) AS records",
-                "coalesce(if(reason = 'value', first_invalid, NULL), later_record) AS first_bad_record",
+                "records",
+                "coalesce(first_bad_record, first_bad_seq.record_no) AS first_bad_record",
             )
-            .selectExpr("payload_id", "feed_id", f"{STATUS} AS status", "reason", "records", "first_bad_record")
-        )
+        return verdicts.selectExpr("payload_id", "feed_id", f"{STATUS} AS status", "* EXCEPT (payload_id, feed_id)")
 
 
 def check_payloads(

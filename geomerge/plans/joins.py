@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from geomerge.functions.sql import Sql, named
+from geomerge.functions.sql import Sql, all_of, named
 from geomerge.plans.checkpoints import Measured, fits_broadcast, materialize, measure
 from geomerge.plans.partitions import shuffle_partitions
 
@@ -35,17 +35,26 @@ def lookup(
     if fits_broadcast(facts.sparkSession, table.size_bytes):
         return facts.join(rows.hint("broadcast"), list(keys), how)
 
-    key = f"xxhash64({', '.join(keys)}) AS _key"
-    lanes = _lanes_of_hot_keys(table.df if counts else facts.sample(_SAMPLE_SHARE, seed=0), key, counts or "1")
+    key = f"xxhash64({', '.join(keys)})"
+    lanes = _Lanes(table.df, key, counts) if counts else _Lanes.sampled(facts, key)
+    copied = lanes.copy(rows, key).hint("merge")
+    joined = lanes.spread(facts, key).join(copied, ["_key", "_lane", *keys], how).drop("_key", "_lane")
+    return materialize(joined) if reused else joined
 
-    def in_lanes(df: DataFrame, lane: Sql) -> DataFrame:
-        return df.selectExpr("*", key).join(lanes, "_key", "left").selectExpr("* EXCEPT (_lanes)", f"{lane} AS _lane")
 
-    # A lane depends on the input partition and not on the order of its rows, so a retried task picks the same.
-    spread = in_lanes(facts, "pmod(spark_partition_id(), coalesce(_lanes, 1))")
-    copied = in_lanes(rows, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
-    joined = spread.join(copied.hint("merge"), ["_key", "_lane", *keys], how).drop("_key", "_lane")
-    return materialize(joined) if reused else joined
+def cell_join(left: DataFrame, right: DataFrame, conditions: Sequence[Sql], how: str, right_bytes: int) -> DataFrame:
+    """Join on ``left._cell = right._other_cell`` and further conditions, dropping these two integer columns.
+
+    ``right`` is broadcast if ``right_bytes`` allows it. Otherwise ``left``, which should then be cheap to
+    read twice, is sampled, and the cells that hold more than their share of it are split into lanes.
+    """
+    conditions = ["_cell = _other_cell", *conditions]
+    if fits_broadcast(left.sparkSession, right_bytes):
+        return left.join(right.hint("broadcast"), all_of(conditions), how).drop("_cell", "_other_cell")
+    lanes = _Lanes.sampled(left, "_cell")
+    copied = lanes.copy(right, "_other_cell").selectExpr("* EXCEPT (_key, _lane)", "_lane AS _other_lane")
+    joined = lanes.spread(left, "_cell").join(copied.hint("merge"), all_of([*conditions, "_lane = _other_lane"]), how)
+    return joined.drop("_cell", "_other_cell", "_key", "_lane", "_other_lane")
 
 
 def unseen(rows: DataFrame, history: DataFrame, key: str) -> Measured:
@@ -59,12 +68,28 @@ def unseen(rows: DataFrame, history: DataFrame, key: str) -> Measured:
     return measure(offered.df.join(in_range, key, "left_anti"))
 
 
-def _lanes_of_hot_keys(rows: DataFrame, key: Sql, weight: Sql) -> DataFrame:
-    """The keys that need several lanes. There are fewer of them than lanes, so they can be broadcast."""
-    all_lanes = _LANES_PER_PARTITION * shuffle_partitions(rows)
-    per_key = measure(
-        rows.selectExpr(key, f"{weight} AS weight").groupBy("_key").agg(*named(weight="sum(weight)")),
-        total="coalesce(sum(weight), 1)",
-    )
-    lanes = f"int(ceil(weight / {per_key.figures['total']} * {all_lanes})) AS _lanes"
-    return per_key.df.selectExpr("_key", lanes).where("_lanes > 1").hint("broadcast")
+class _Lanes:
+    """The number of lanes of each key that needs several. There are fewer such keys than lanes in all."""
+
+    def __init__(self, rows: DataFrame, key: Sql, weight: Sql):
+        all_lanes = _LANES_PER_PARTITION * shuffle_partitions(rows)
+        weights = rows.groupBy(*named(_key=key)).agg(*named(weight=f"sum({weight})"))
+        per_key = measure(weights, total="coalesce(sum(weight), 1)")
+        lanes = f"int(ceil(weight / {per_key.figures['total']} * {all_lanes})) AS _lanes"
+        self._hot = per_key.df.selectExpr("_key", lanes).where("_lanes > 1").hint("broadcast")
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, key: Sql) -> "_Lanes":
+        return cls(rows.sample(_SAMPLE_SHARE, seed=0), key, "1")
+
+    def spread(self, df: DataFrame, key: Sql) -> DataFrame:
+        """Put each row in one ``_lane`` of its ``_key``. It follows the input partition, so a retry picks the same."""
+        return self._with_lane(df, key, "pmod(spark_partition_id(), coalesce(_lanes, 1))")
+
+    def copy(self, df: DataFrame, key: Sql) -> DataFrame:
+        """Put each row in every ``_lane`` of its ``_key``."""
+        return self._with_lane(df, key, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
+
+    def _with_lane(self, df: DataFrame, key: Sql, lane: Sql) -> DataFrame:
+        with_count = df.selectExpr("*", f"{key} AS _key").join(self._hot, "_key", "left")
+        return with_count.selectExpr("* EXCEPT (_lanes)", f"{lane} AS _lane")

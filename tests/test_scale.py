@@ -11,6 +11,7 @@ from geomerge import PLANAR
 from geomerge.cli import JOBS
 from geomerge.operators.chunks import with_chunks
 from geomerge.operators.nearest import FeatureIndex
+from geomerge.operators.radius_join import near_pairs
 from geomerge.plans.checkpoints import shared_folder
 from geomerge.plans.concurrency import run_together
 from geomerge.plans.joins import lookup
@@ -65,14 +66,13 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, settings, counts):
     assert largest_task_share(joined) < 0.3
 
 
-def test_a_cell_full_of_positions_is_split_by_adaptive_execution(spark, settings):
-    skew = {"skewJoin.skewedPartitionThresholdInBytes": "50k", "advisoryPartitionSizeInBytes": "50k"}
-    settings({**AS_IF_LARGE, **{f"spark.sql.adaptive.{name}": value for name, value in skew.items()}})
-    probes = spark.range(0, 60_000, numPartitions=8).selectExpr("id / 60000 AS x", "0D AS y")
+def test_a_cell_full_of_positions_is_joined_in_several_tasks(spark, settings):
+    settings(AS_IF_LARGE)
+    probes = spark.range(0, 60_000, numPartitions=32).selectExpr("id / 60000 AS x", "0D AS y")
     features = spark.range(50).selectExpr("id AS oid", "id * 100D AS x", "0D AS y")
-    found = FeatureIndex(features, 10, PLANAR).matches(probes).selectExpr("count_if(match.oid = 0)")
-    assert found.collect() == [(60_000,)]
-    assert "skew=true" in plan_of(found)
+    for pairs in (FeatureIndex(features, 10, PLANAR).candidates(probes, 1), near_pairs(probes, features, 10, PLANAR)):
+        assert pairs.where("distance = x").count() == 60_000
+        assert largest_task_share(pairs) < 0.3
 
 
 def test_a_small_table_is_broadcast(spark):
