@@ -36,10 +36,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file and the folders above it."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file and the folders above it."""
         stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -15,6 +15,7 @@ BROADCAST_BYTES = 64 * 2**20
 """The largest table that is broadcast, by its measured size in memory."""
 
 _ROW_OVERHEAD = 16
+_SPARK_DEFAULT_THRESHOLD = 10 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -97,11 +98,12 @@ def watch(df: DataFrame, **figures: Sql) -> tuple[DataFrame, Observation]:
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether a table of a known size may be broadcast. A session that turns broadcasts off is obeyed.
+    """Whether a table of a known size may be broadcast. A session that lowers Spark's threshold is obeyed.
 
     Spark's own estimate is no guide for intermediate results: it ignores the rows that ``explode`` adds.
     """
-    return size_bytes <= BROADCAST_BYTES and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size_bytes <= (threshold if threshold < _SPARK_DEFAULT_THRESHOLD else BROADCAST_BYTES)
 
 
 def sized_for_join(df: DataFrame, size_bytes: int) -> DataFrame:
