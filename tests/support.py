@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from geomerge import WGS84, Layer
 from geomerge.sources.layers import POINT_TYPE
-from geomerge.sources.tables import SCHEMAS
 
 
 def rows_of(folder: str, table: str) -> list[dict]:
@@ -22,8 +21,8 @@ def rows_of(folder: str, table: str) -> list[dict]:
 
 def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for table in [*SCHEMAS, "places", "assets"]:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table().to_pylist()
 
 
