@@ -31,7 +31,7 @@ class Kind:
 
     :param group: the group of ``pattern`` that is the part's span. It must end where the match ends.
     :param shortest: with ``longest``, the lengths that the span may have. Other matches are dropped.
-    :param needs: for a weak kind, the roles of which one must be nearby.
+    :param needs: for a weak kind, the roles that it can be linked with. A strong kind links with any but its own.
     """
 
     name: str
@@ -181,9 +181,11 @@ def _with_links(parts: DataFrame, reach: int) -> DataFrame:
 
     start, end = F.col("start"), F.col("end")
     surroundings = parts.select("*", strips(start - reach, end + reach))
-    others = parts.select(*_TEXT, "scope", strips(start, end), F.struct("role", "start", "end").alias("other"))
+    other = F.struct("role", "wanted", "start", "end").alias("other")
+    others = parts.select(*_TEXT, "scope", strips(start, end), other)
     is_near = (F.col("other.start") <= end + reach) & (F.col("other.end") >= start - reach)
-    complements = F.coalesce(is_near & F.array_contains("wanted", F.col("other.role")), F.lit(False))
+    is_wanted = F.array_contains("wanted", F.col("other.role")) & F.array_contains("other.wanted", F.col("role"))
+    complements = F.coalesce(is_near & is_wanted, F.lit(False))
     return (
         surroundings.join(others, [*_TEXT, "scope", "strip"], "left")
         .groupBy(*_TEXT, "order", "kind", "start", "end", "strong")
