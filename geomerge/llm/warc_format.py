@@ -64,7 +64,7 @@ def parsed_fields(lines: bytes) -> dict[str, list[str]]:
     for line in lines.decode(errors="replace").split("\n"):
         name, colon, value = line.partition(":")
         if line.startswith((" ", "\t")) and values:
-            values[-1] += " " + line.strip(" \t\r")
+            values[-1] = f"{values[-1]} {line.strip()}".strip()
         elif colon:
             values = fields.setdefault(name.lower(), [])
             values.append(value.strip(" \t\r"))
