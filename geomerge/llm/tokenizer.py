@@ -12,10 +12,12 @@ from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass
 from importlib.metadata import version
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
@@ -27,7 +29,11 @@ REMEMBERED_PIECES = 1_300_000
 """How many pieces a worker remembers, which takes about 200 MB. Further ones are encoded whenever they are met."""
 
 _LONGEST_REMEMBERED = 48
-_PIECES_PER_CALL = 1024
+_PIECES_PER_CALL = 256
+_WORDS_PER_TEXT = 64
+_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+_BLANK = "Ġ"
+"""How a byte-level vocabulary spells a space."""
 
 # The settings of tokenizer files under which the cuts of ``_piece_offsets`` change no id.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -87,7 +93,7 @@ class _SentencePieces:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _unpacked(_joined(_packed(self._model.encode(texts.fill_null("").to_pylist(), num_threads=1))))
+        return _unpacked(_packed(self._model.encode(texts.fill_null("").to_pylist(), num_threads=1)))
 
 
 class _Subwords:
@@ -97,31 +103,52 @@ class _Subwords:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _keeps_words_apart(json.loads(content))
+        settings, tokens = json.loads(content), self._tokenizer.get_vocab()
+        self._may_cut = _keeps_words_apart(settings)
         self._known: dict[bytes, bytes] = {}
 
+        suffix = settings["model"].get("end_of_word_suffix") or ""
+        self._letter_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._letter_bytes[list(tokens.values())] = [len(token.removesuffix(suffix).lstrip(_BLANK)) for token in tokens]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
         piece_offsets = _piece_offsets(data, text_offsets) if self._may_cut else np.unique(text_offsets)
         pieces = as_binaries(data, piece_offsets).dictionary_encode()
-        packed = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = _unpacked(_joined(packed).take(pieces.indices))
+        ids, id_offsets = _unpacked(self._ids_of(pieces.dictionary).take(pieces.indices))
         return ids, id_offsets[np.searchsorted(piece_offsets, text_offsets)]
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, pieces))
-        missing = [i for i, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            asked = missing[start : start + _PIECES_PER_CALL]
-            answers = self._tokenizer.encode_batch_fast(
-                [pieces[i].decode(errors="replace") for i in asked], add_special_tokens=False
-            )
-            has_room = len(self._known) < REMEMBERED_PIECES
-            for i, ids in zip(asked, _packed(answer.ids for answer in answers)):
-                packed[i] = ids
-                if has_room and len(pieces[i]) <= _LONGEST_REMEMBERED:
-                    self._known[pieces[i]] = ids
-        return packed
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        keys = pieces.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, keys)), pa.large_binary())
+        missing = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
+        texts = pieces.take(missing).cast(pa.large_string())
+        is_word = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._may_cut
+        learned = pa.concat_arrays([self._in_one_text(texts.filter(is_word)), self._one_by_one(texts.filter(~is_word))])
+        missing = np.concatenate([missing[is_word], missing[~is_word]])
+
+        if len(self._known) < REMEMBERED_PIECES:
+            is_short = pc.binary_length(pieces).to_numpy()[missing] <= _LONGEST_REMEMBERED
+            self._known.update(zip(keys[missing[is_short]], learned.filter(is_short).to_numpy(zero_copy_only=False)))
+        source = np.arange(len(pieces))
+        source[missing] = len(pieces) + np.arange(len(missing))
+        return pa.concat_arrays([known, learned]).take(source)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        calls = batched(texts.to_numpy(zero_copy_only=False), _PIECES_PER_CALL)
+        answers = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        return _packed(answer.ids for answer in chain.from_iterable(answers))
+
+    def _in_one_text(self, words: pa.Array) -> pa.Array:
+        """Many words to a text, which halves the library's time. The letters of the tokens show where each ends."""
+        data, offsets = flat_bytes(words)
+        texts = as_binaries(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1])).cast(pa.large_string())
+        ids, _ = _unpacked(self._one_by_one(texts))
+        by_token, by_word = offsets_of(self._letter_bytes[ids]), offsets - np.arange(len(offsets))
+        ends = np.searchsorted(by_token, by_word)
+        if ends[-1] != len(ids) or not np.array_equal(by_token[ends], by_word):
+            return self._one_by_one(words)
+        return as_binaries(ids, 4 * ends)
 
 
 _encoders: dict[str, _Subwords | _SentencePieces] = {}
@@ -163,12 +190,8 @@ def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _packed(id_lists: Iterable[list[int]]) -> list[bytes]:
-    return [array("i", ids).tobytes() for ids in id_lists]
-
-
-def _joined(packed: list[bytes]) -> pa.Array:
-    return as_binaries(b"".join(packed), offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))))
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    return pa.array([array("i", ids).tobytes() for ids in id_lists], pa.large_binary())
 
 
 def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
