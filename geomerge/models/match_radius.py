@@ -3,8 +3,13 @@
 The log has no labels, but names supply them. A position whose name is that of a place nearby is a
 noisy fix of a *known* place; any other named position is *new*. The best radius is the distance to the
 nearest place that puts the most known positions inside and the most new ones outside.
+
+"Nearby" is the *horizon*, the largest of the candidate radii. A feed whose radius comes out at the
+horizon is flagged, and should be learned again with larger candidates.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.sql import named
@@ -25,24 +30,26 @@ _FOLDS = 5
 _NAME = "lower(trim(name)) AS name"
 
 
-def learn_match_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_match_radius(spark: SparkSession, data_dir: str, radii: Sequence[int] = CANDIDATE_RADII) -> DataFrame:
     """The learned radius of each feed of the hit log, with its accuracy on positions held out from learning."""
-    return learn_radii(read_table(spark, data_dir, "hit_records"), open_places(spark, data_dir))
+    return learn_radii(read_table(spark, data_dir, "hit_records"), open_places(spark, data_dir), radii)
 
 
-def learn_radii(records: DataFrame, places: Layer) -> DataFrame:
+def learn_radii(records: DataFrame, places: Layer, radii: Sequence[int] = CANDIDATE_RADII) -> DataFrame:
     """One row per feed with a named position.
 
     Every feed also learns from the pooled evidence of all feeds, scaled down to a few dozen positions,
     so a feed with little evidence of its own gets the common radius.
 
+    :param radii: the candidates in metres, beside the default radius.
     :return: ``feed_id``, ``radius_m``, its number of named ``positions`` and how many of them are
-        ``known``; and on the ``held_out`` fifth, the ``accuracy`` of that radius and of the default one.
+        ``known``; on the ``held_out`` fifth, the ``accuracy`` of that radius and of the default one; and
+        whether the radius is ``at_horizon``.
     """
-    radii = ", ".join(map(str, CANDIDATE_RADII))
+    radii = sorted({DEFAULT_RADIUS, *radii})
     scores = materialize(
-        _evidence(records, places)
-        .selectExpr("*", f"explode(array({radii})) AS radius_m")
+        _evidence(records, places, radii)
+        .selectExpr("*", f"explode(array({', '.join(map(str, radii))})) AS radius_m")
         .selectExpr("*", "if(known = coalesce(least_radius <= radius_m, false), positions, 0) AS correct")
         .groupBy("feed_id", "radius_m")
         .agg(
@@ -68,12 +75,13 @@ def learn_radii(records: DataFrame, places: Layer) -> DataFrame:
                 default_accuracy=f"try_divide(max(if(radius_m = {DEFAULT_RADIUS}, confirmed, 0)), max(held_out))",
             )
         )
+        .selectExpr("*", f"radius_m = {radii[-1]} AS at_horizon")
     )
 
 
-def _evidence(records: DataFrame, places: Layer) -> DataFrame:
+def _evidence(records: DataFrame, places: Layer, radii: Sequence[int]) -> DataFrame:
     """Named positions counted by feed, label, fold and the least candidate radius that would match them."""
-    horizon = max(CANDIDATE_RADII)
+    horizon = radii[-1]
     reports, namesakes, index = run_together(
         records.sparkSession,
         [
@@ -86,7 +94,7 @@ def _evidence(records: DataFrame, places: Layer) -> DataFrame:
     known, new = (
         with_neighbour(reports, namesakes, horizon, places.metric, ["name"], how) for how in ("left_semi", "left_anti")
     )
-    least_radius = " ".join(f"WHEN match.distance <= {radius} THEN {radius}" for radius in CANDIDATE_RADII)
+    least_radius = " ".join(f"WHEN match.distance <= {radius} THEN {radius}" for radius in radii)
     labelled = known.selectExpr("*", "true AS known").union(new.selectExpr("*", "false"))
     return (
         lookup(labelled, nearest, ["x", "y"])
