@@ -123,8 +123,12 @@ def validate_load_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bind_layer_targets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check each target from its URL down to its field list, and publish the ``usable`` and the ``refused``."""
+def bind_targets(targets: DataFrame, docs: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Check each target from its URL down to its field list.
+
+    :return: the targets with their defaults filled in, ``layer_id``, ``resource``, the listed ``fields`` with
+        their types, and a ``status`` that is ``ok`` or names the first fault.
+    """
     statuses = {
         "bad_url": "(server_url RLIKE '^https?://') IS NOT TRUE",
         **{f"no_{level}": f"missing = '{level}'" for level in LEVELS},
@@ -133,14 +137,21 @@ def bind_layer_targets(spark: SparkSession, data_dir: str, output: str | None =
         "not_point": "geometry_type IS DISTINCT FROM 'POINT'",
         "bad_header": f"size({_FIELDS}) = 0 OR {_FIRST_UNKNOWN} IS NOT NULL",
     }
-    targets = _targets(spark, data_dir)
-    resolved = _with_schema(resolve_targets(targets, read_pages(spark, data_dir)), data_dir)
-    checked = materialize(resolved.selectExpr("*", f"{first_label(statuses, 'ok')} AS status"))
+    resolved = resolve_targets(targets.fillna("", ["folder"]), docs)
     typed_fields = f"transform({_FIELDS}, field -> struct(field AS name, field_types[field] AS type)) AS fields"
+    return (
+        lookup(resolved, latest_schemas(schemas).drop("rank"), LAYER_ADDRESS)
+        .selectExpr(*targets.columns, "layer_id", "resource", typed_fields, f"{first_label(statuses, 'ok')} AS status")
+        .fillna({"batch_size": DEFAULT_CHUNK_SIZE, "radius": DEFAULT_RADIUS})
+    )
+
+
+def bind_layer_targets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check each target from its URL down to its field list, and publish the ``usable`` and the ``refused``."""
+    targets, schemas = (read_table(spark, data_dir, name) for name in ("layer_targets", "layer_schemas"))
+    checked = materialize(bind_targets(targets, read_pages(spark, data_dir), schemas))
     TableStore.at(spark, output).replace(
-        usable=checked.where("status = 'ok'")
-        .selectExpr(*targets.columns, "layer_id", "resource", typed_fields)
-        .fillna({"batch_size": DEFAULT_CHUNK_SIZE, "radius": DEFAULT_RADIUS}),
+        usable=checked.where("status = 'ok'").drop("status"),
         refused=checked.where("status <> 'ok'").selectExpr(*targets.columns, "status"),
     )
     return checked.selectExpr("target_id", "status", "if(status = 'bad_url', NULL, layer_id) AS layer_id")

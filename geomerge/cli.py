@@ -122,9 +122,10 @@ def _load(options: argparse.Namespace) -> None:
     before = store.latest().number
     if options.watch:
         trigger = {"processingTime": options.watch}
-        version = finish(loads.start_payload_load(folder, feed, store, rule, match, reading, trigger), store)
+        watching = loads.start_payload_load(folder, feed, store, rule, match, reading, trigger, keep_log=True)
+        version = finish(watching, store)
     else:
-        version = QueueLoad(folder.read(spark), feed, rule, match, reading).run(store)
+        version = QueueLoad(folder, feed, rule, match, reading, keep_log=True).run(store)
     print(json.dumps({"version": version.number, **(version.summary if version.number > before else {})}))
 
 

@@ -1,12 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def input_files(df: DataFrame) -> list[str]:
-    """``df.inputFiles()`` in one call to the JVM rather than one per file."""
-    uris = df.sparkSession._jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles())
-    return uris.mkString("\n").splitlines()
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -27,6 +21,10 @@ class Folder:
         """Whether there is such a file or folder."""
         return self._fs.exists(self._at(name))
 
+    def names_in(self, name: str) -> list[str]:
+        """The names of what a folder holds."""
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._at(name))

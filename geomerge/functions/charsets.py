@@ -1,12 +1,17 @@
 """Decoding of bytes that never fails: whatever cannot be decoded becomes U+FFFD.
 
 Spark's ``decode`` raises on the first malformed byte, so every charset is repaired before it is read.
+Spark has no decoder for the East Asian charsets. Those and UTF-32 are first brought to UTF-8 in Python.
 """
 
 import codecs
 from collections.abc import Iterable
 
-from geomerge.functions.sql import Sql, literal
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geomerge.functions.sql import Sql, literal, literal_array, once
 
 DEFAULT_CHARSETS = ("UTF-8", "ISO-8859-1", "UTF-16LE")
 """The charsets that feeds may declare unless a reader is told otherwise."""
@@ -22,6 +27,25 @@ _UTF_16 = {
 }
 
 
+def with_text(rows: DataFrame, body: Sql, charset: Sql, charsets: Iterable[str] = DEFAULT_CHARSETS) -> DataFrame:
+    """Add ``text``, as ``decode_text`` gives it, for any ``charsets`` that Python knows."""
+    foreign = [name for name in charsets if not _is_native(codec_of(name))]
+    native = [name for name in charsets if name not in foreign]
+    if not foreign:
+        return rows.selectExpr("*", once(text=decode_text(body, charset, native)))
+
+    @F.arrow_udf("string")
+    def transcoded(bodies: pa.Array, names: pa.Array) -> pa.Array:
+        pairs = zip(bodies.to_pylist(), names.to_pylist())
+        texts = [None if data is None else data.decode(name, "replace").removeprefix("\ufeff") for data, name in pairs]
+        return pa.array(texts, pa.string())
+
+    foreign_body = F.expr(f"if(array_contains({literal_array(foreign)}, {charset}), {body}, NULL)")
+    text = f"coalesce(_transcoded, {decode_text(body, charset, native)})" if native else "_transcoded"
+    with_foreign = rows.withColumn("_transcoded", transcoded(foreign_body, F.expr(charset)))
+    return with_foreign.selectExpr("* EXCEPT (_transcoded)", once(text=text))
+
+
 def decode_text(body: Sql, charset: Sql, charsets: Iterable[str] = DEFAULT_CHARSETS) -> Sql:
     """``body`` as text without a leading byte-order mark; null unless ``charset`` is one of ``charsets``.
 
@@ -33,10 +57,9 @@ def decode_text(body: Sql, charset: Sql, charsets: Iterable[str] = DEFAULT_CHARS
 
 def decode_bytes(body: Sql, charset: str) -> Sql:
     """``body`` as text in one charset, with any byte-order mark left in place."""
-    try:
-        codec = codecs.lookup(charset).name
-    except LookupError:
-        raise ValueError(f"unknown charset {charset!r}") from None
+    codec = codec_of(charset)
+    if not _is_native(codec):
+        raise ValueError(f"Spark SQL cannot decode {codec}: it is neither UTF-8, UTF-16 nor single-byte")
     bytes_as_text = f"decode({body}, 'ISO-8859-1')"
     if codec == "utf-8":
         return f"make_valid_utf8(string({body}))"
@@ -53,10 +76,19 @@ def decode_bytes(body: Sql, charset: str) -> Sql:
     return f"translate({bytes_as_text}, {literal(latin_1)}, {literal(_single_byte_table(codec))})"
 
 
+def codec_of(charset: str) -> str:
+    """Python's name for a charset, which must be a known one."""
+    try:
+        return codecs.lookup(charset).name
+    except LookupError:
+        raise ValueError(f"unknown charset {charset!r}") from None
+
+
+def _is_native(codec: str) -> bool:
+    return codec in ("utf-8", "utf-16", *_UTF_16) or len(_single_byte_table(codec)) == 255
+
+
 def _single_byte_table(codec: str) -> str:
-    """The characters that the bytes 1 to 255 stand for."""
+    """The characters that the bytes 1 to 255 stand for. Bytes that only begin a character are missing."""
     decoder = codecs.getincrementaldecoder(codec)
-    table = "".join(decoder("replace").decode(bytes([byte])) for byte in range(1, 256))
-    if len(table) != 255:
-        raise ValueError(f"charset {codec} is not supported: it is neither UTF-8, UTF-16 nor single-byte")
-    return table
+    return "".join(decoder("replace").decode(bytes([byte])) for byte in range(1, 256))

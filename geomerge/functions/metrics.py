@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from geomerge.functions.geometry import EARTH_RADIUS, XY, Point, great_circle_distance, planar_distance, to_degrees
 from geomerge.functions.sql import Sql, double
 
+OWN_RADIUS = "own_radius"
+"""An optional column with which a row searches less far than the radius of the whole search."""
+
 FLOAT_MARGIN = 1e-6
 """More than the float error of any distance on Earth, and far less than the ranking resolution."""
 
@@ -39,6 +42,10 @@ class Metric(ABC):
     def chord(self, distance: float) -> float:
         """The straight line along the axes between two points that are ``distance`` apart."""
 
+    @abstractmethod
+    def chord_of(self, distance: Sql) -> Sql:
+        """``chord`` for a distance that differs from row to row."""
+
     def axis_columns(self, point: Point = XY) -> list[Sql]:
         """``place(point)``, with each position named after its axis."""
         return [f"{position} AS {axis}" for position, axis in zip(self.place(point), self.axes)]
@@ -60,6 +67,9 @@ class Planar(Metric):
     def chord(self, distance: float) -> float:
         return distance
 
+    def chord_of(self, distance: Sql) -> Sql:
+        return f"double({distance})"
+
 
 @dataclass(frozen=True)
 class Geodesic(Metric):
@@ -85,6 +95,9 @@ class Geodesic(Metric):
     def chord(self, distance: float) -> float:
         return 2 * EARTH_RADIUS * math.sin(min(distance / EARTH_RADIUS, math.pi) / 2)
 
+    def chord_of(self, distance: Sql) -> Sql:
+        return f"({double(2 * EARTH_RADIUS)} * sin(least({distance} / {double(EARTH_RADIUS)}, pi()) / 2))"
+
     def _degrees(self, point: Point) -> Point:
         return to_degrees(point) if self.projected else point
 
@@ -93,6 +106,11 @@ PLANAR = Planar()
 GEODESIC = Geodesic()
 
 
+def radius_of(columns: Sequence[str], radius: float) -> Sql:
+    """How far a row with these columns searches."""
+    return OWN_RADIUS if OWN_RADIUS in columns else double(radius)
+
+
 def check_radius(radius: float) -> None:
     """Refuse a radius that no search can use."""
     if not 0 <= radius < math.inf:

@@ -13,7 +13,7 @@ from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.spacing import spaced_points
 from geomerge.plans.checkpoints import materialize
 from geomerge.sinks.delivery import EditTarget, FolderTarget, deliver
-from geomerge.sinks.layers import AREA, AREA_SIDE, LAYER, publish_layer, whole_layer
+from geomerge.sinks.layers import AREA_SIDE, LAYER, area_of, publish_layer, read_layer, whole_layer
 from geomerge.sinks.store import TableStore, Write
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.tables import read_table
@@ -23,11 +23,11 @@ _SUMMED = ("hit", "score")
 
 def write_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the places as a new version that can be read by area, and describe each area as stored."""
-    version = publish_layer(TableStore.at(spark, output), open_places(spark, data_dir), AREA_SIDE)
+    stored = read_layer(publish_layer(TableStore.at(spark, output), open_places(spark, data_dir), AREA_SIDE))
     figures = named(
         features="count(*)", hits="coalesce(sum(hit), 0)", named="count(name)", min_oid="min(oid)", max_oid="max(oid)"
     )
-    return version.read(LAYER).groupBy(*named(area=AREA)).agg(*figures)
+    return stored.features.groupBy(*named(area=area_of(stored, AREA_SIDE))).agg(*figures)
 
 
 def consolidate_layer(
@@ -39,7 +39,9 @@ def consolidate_layer(
     """
     places = open_places(spark, data_dir)
     points = places.points()
-    kept = spaced_points(points, ["oid"], radius, places.metric).df.selectExpr("*", "oid AS born")
+    # Of the features on one point, only the first can survive.
+    firsts = points.groupBy("x", "y").agg(*named(oid="min(oid)"))
+    kept = spaced_points(firsts, ["oid"], radius, places.metric).df.selectExpr("*", "oid AS born")
     absorbed = FeatureIndex(kept, radius, places.metric).matches(points, as_of="oid").selectExpr("oid", "match")
     survivors = materialize(
         places.features.join(absorbed, "oid", "left").selectExpr(

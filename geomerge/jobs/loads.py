@@ -2,21 +2,27 @@
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 
-from geomerge.functions.sql import named, quoted
+from geomerge.functions.metrics import OWN_RADIUS
+from geomerge.functions.sql import double, literal, named, quoted
 from geomerge.operators.merge import INSERTED_BY, Merged, merge
 from geomerge.operators.placement import Matching
 from geomerge.operators.records import typed_records
 from geomerge.operators.routing import STATUS, Reading, check_payloads
 from geomerge.operators.rules import FeedRules, Rule
-from geomerge.plans.checkpoints import measure, watch
+from geomerge.plans.checkpoints import measure, observed, watch
 from geomerge.plans.joins import lookup
-from geomerge.sinks.layers import LAYER, layer_patch, whole_layer
+from geomerge.plans.partitions import shuffle_partitions
+from geomerge.sinks.layers import LAYER, StoredLayer, whole_layer
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.layers import Layer
+from geomerge.sources.load_log import LOAD_LOG
 from geomerge.sources.payloads import distinct_payloads
 
 log = logging.getLogger(__name__)
@@ -25,6 +31,13 @@ log = logging.getLogger(__name__)
 # unchanged and with a ``reason``.
 STATUSES, REJECTED = "statuses", "rejected"
 UPLOAD_STATUSES, REJECTED_RECORDS = "upload_statuses", "rejected_records"
+FILES = "files"
+"""The stored table of the files that have been loaded from folders, each with its ``payload_id``."""
+
+LAST_PAYLOAD_NOTE = "last_payload_id"
+"""A note with an id that no finished payload exceeds."""
+
+_RECORDS_OF_LOADS = (STATUSES, REJECTED, UPLOAD_STATUSES, REJECTED_RECORDS, FILES, LOAD_LOG)
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,27 +48,46 @@ class Load:
     statuses: DataFrame | None
     rejected: DataFrame
     started: float
-    status_table: str = UPLOAD_STATUSES
-    rejected_table: str = REJECTED_RECORDS
-
-    def publish(self, store: TableStore) -> Version:
-        """Publish the statuses, the rejected input and the whole resulting layer, which replaces any stored one."""
-        return store.update(lambda _: self._with_outcome(whole_layer(self.merged.layer)))
 
-    def as_patch(self, base: Version) -> Change:
-        """The change to a store whose layer this load was made for. It holds only the features that differ."""
-        edits = self.merged.edits
-        kinds = {"inserts": edits.inserts is not None, "updates": edits.updates is not None}
-        return self._with_outcome(layer_patch(base, self.merged.changed, **kinds))
+    status_table: ClassVar[str] = UPLOAD_STATUSES
+    rejected_table: ClassVar[str] = REJECTED_RECORDS
 
-    def onto(self, layer: Layer) -> "Load":
-        """The same load for a layer with the same oids and points but other attribute values."""
-        return replace(self, merged=Merged(layer, self.merged.edits))
+    def publish(self, store: TableStore) -> Version:
+        """Publish the resulting layer together with the statuses and the rejected input.
+
+        If the layer was read from this store, the load is added to what is there. Otherwise it replaces the stored
+        layer, and with it the records of all earlier loads, whose edits are then gone. Either way a stored SUCCESS
+        means that the edits are in the stored layer.
+
+        :raises Conflict: if the layer was read from a version of this store that is no longer its latest.
+        """
+        before = self.merged.before
+        if isinstance(before, StoredLayer) and before.version.store.path == store.path:
+            return store.publish(before.version, self.as_patch())
+        return store.update(
+            lambda _: self._with_outcome(replace(whole_layer(self.merged.layer), drops=_RECORDS_OF_LOADS))
+        )
+
+    def as_patch(self) -> Change:
+        """The change to the version whose layer this load was made for. It rewrites only the areas in reach."""
+        near, edits = self.merged.near, self.merged.edits
+        if edits.updates is None:
+            return self._with_outcome(near.appending(self.merged.changed))
+        return self._with_outcome(near.replaced_by(self.merged.nearby, inserts=edits.inserts is not None))
+
+    def onto(self, version: Version) -> Self:
+        """The same load for a version whose layer has the same oids and points but other attribute values."""
+        before, near = (StoredLayer.as_of(version, layer.areas) for layer in (self.merged.before, self.merged.near))
+        return replace(self, merged=Merged(before, near, self.merged.edits))
+
+    @property
+    def _elapsed_ms(self) -> int:
+        return int((time.monotonic() - self.started) * 1000)
 
     def _with_outcome(self, change: Change) -> Change:
         if self.statuses is None:
             rejected, outcome = watch(self.rejected, rejected="count(*)")
-            writes = {**change.writes, self.rejected_table: Write(rejected)}
+            writes = {self.rejected_table: Write(rejected)}
         else:
             statuses, outcome = watch(
                 self.statuses,
@@ -63,14 +95,52 @@ class Load:
                 failed="count(reason)",
                 records="coalesce(sum(if(reason IS NULL, records, 0)), 0)",
             )
-            writes = {**change.writes, self.rejected_table: Write(self.rejected), self.status_table: Write(statuses)}
+            writes = {self.rejected_table: Write(self.rejected), self.status_table: Write(statuses)}
 
         def summary() -> dict[str, int]:
-            figures = {**outcome.get, "duration_ms": int((time.monotonic() - self.started) * 1000)}
+            figures = {**outcome.get, "duration_ms": self._elapsed_ms}
             log.info("load written: %s", figures)
             return figures
 
-        return Change(writes, change.notes, summary)
+        return replace(change.adding(**writes), summary=summary)
+
+
+@dataclass(frozen=True, eq=False)
+class PayloadLoad(Load):
+    """A load of payloads.
+
+    :param files: gives the ``payload_id``, ``file_name``, ``operation`` and ``payload_bytes`` of each.
+    """
+
+    files: Callable[[], DataFrame]
+    last_payload_id: int
+
+    status_table: ClassVar[str] = STATUSES
+    rejected_table: ClassVar[str] = REJECTED
+
+    def log_rows(self) -> DataFrame:
+        """A row of a load log for each payload. The time taken so far is shared out by the records applied."""
+        applied = self.merged.edits.applied.groupBy(*named(payload_id="unit")).agg(*named(applied="count(*)"))
+        outcomes = self.statuses.join(applied, "payload_id", "left").fillna(0, ["applied"])
+        loads = measure(outcomes.join(self.files(), "payload_id"), total="greatest(sum(applied), 1)")
+        elapsed, total = self._elapsed_ms, loads.figures["total"]
+        # Rounding running totals loses no time to shares of under a millisecond.
+        lanes = max(1, min(elapsed // 2, shuffle_partitions(loads.df)))
+        so_far = f"sum(applied) OVER (PARTITION BY pmod(xxhash64(payload_id), {lanes}) ORDER BY payload_id) AS so_far"
+        return loads.df.selectExpr("*", so_far).selectExpr(
+            "payload_id AS load_id",
+            "feed_id",
+            "file_name",
+            f"timestamp_millis({time.time_ns() // 10**6 - elapsed}L) AS started_at",
+            "operation",
+            "payload_bytes",
+            "if(reason IS NULL, applied, NULL) AS records",
+            f"floor(so_far / {total} * {elapsed}) - floor((so_far - applied) / {total} * {elapsed}) AS duration_ms",
+            "status",
+        )
+
+    def _with_outcome(self, change: Change) -> Change:
+        return super()._with_outcome(change).noting(**{LAST_PAYLOAD_NOTE: self.last_payload_id})
 
 
 def load_payloads(
@@ -80,21 +150,28 @@ def load_payloads(
     rule: Rule | FeedRules = FeedRules(),
     matching: Matching = Matching(),
     reading: Reading = Reading(),
-) -> Load:
+) -> PayloadLoad:
     """Load a queue of payloads in the order of ``payload_id``, each whole or not at all.
 
-    By default every payload follows its own feed's operation and update list; a ``Rule`` overrides both.
+    By default every payload follows its own feed's operation, update list and radius; a ``Rule`` overrides them.
     """
     started = time.monotonic()
     rule.bind(layer.fields)
     per_feed = isinstance(rule, FeedRules)
     checked = check_payloads(payloads, feeds, layer.fields, layer.srid, reading, check_rules=per_feed)
-    merged = merge(layer, checked.sound_records(*["rule"] * per_feed), rule, matching)
+    records = checked.sound_records(*["rule"] * per_feed)
+    if per_feed and "radius" in feeds.columns:
+        records = checked.sound_records("rule", f"coalesce(radius, {double(matching.radius)}) AS {OWN_RADIUS}")
+        matching = replace(matching, radius=observed(records, widest=f"coalesce(max({OWN_RADIUS}), 0)")["widest"])
+    merged = merge(layer, records, rule, matching)
+
     voided = merged.edits.failures.units
-    statuses = measure(checked.statuses(voided and voided.join_side))
+    earlier_id = layer.version.notes.get(LAST_PAYLOAD_NOTE, 0) if isinstance(layer, StoredLayer) else 0
+    statuses = measure(checked.statuses(voided and voided.join_side), last=f"greatest(max(payload_id), {earlier_id}L)")
     verdicts = statuses.part("payload_id", "reason", "first_bad_record", where="reason IS NOT NULL")
     rejected = distinct_payloads(lookup(payloads, verdicts, ["payload_id"], "inner"))
-    return Load(merged, statuses.df, rejected, started, STATUSES, REJECTED)
+    files = partial(_as_logged, payloads, feeds, rule)
+    return PayloadLoad(merged, statuses.df, rejected, started, files, statuses.figures["last"])
 
 
 def load_uploads(layer: Layer, records: DataFrame, rule: Rule, matching: Matching = Matching()) -> Load:
@@ -130,3 +207,10 @@ def features_by_origin(version: Version, *columns: str) -> DataFrame:
         "geom.y",
         *columns,
     )
+
+
+def _as_logged(payloads: DataFrame, feeds: DataFrame, rule: Rule | FeedRules) -> DataFrame:
+    operation = "coalesce(operation, '')" if isinstance(rule, FeedRules) else literal(rule.operation)
+    sizes = payloads.selectExpr("payload_id", "feed_id", "file_name", "bigint(length(body)) AS payload_bytes")
+    with_feed = distinct_payloads(sizes).join(feeds.selectExpr("feed_id", "operation"), "feed_id", "left")
+    return with_feed.selectExpr("payload_id", "file_name", f"{operation} AS operation", "payload_bytes")

@@ -1,4 +1,4 @@
-"""Loads of the payload queue of a data folder into its places.
+"""Loads of the payload queue of a data folder into its places, and of its survey queue into its assets.
 
 Each job publishes to the store at ``output``, by default a new one in the shared folder, and returns a
 view of what it published.
@@ -8,30 +8,40 @@ from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from geomerge.files import Folder
+from geomerge.functions.charsets import DEFAULT_CHARSETS
 from geomerge.functions.geometry import WGS84
 from geomerge.functions.sql import literal, literal_array, named
 from geomerge.hits import HIT_FIELDS
 from geomerge.jobs.loads import STATUSES, features_by_origin, load_payloads
 from geomerge.jobs.queue import QueueLoad
 from geomerge.jobs.record_jobs import PLACE_ATTRIBUTES
+from geomerge.jobs.remote import PAYLOAD_EDITS, load_to_target
+from geomerge.operators.chunks import DEFAULT_CHUNK_SIZE
 from geomerge.operators.differences import layer_differences
 from geomerge.operators.failures import UNMATCHED
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.placement import DEFAULT_RADIUS
-from geomerge.operators.records import POINT_ERRORS
-from geomerge.operators.routing import check_payloads
+from geomerge.operators.records import COORDINATE_FIELDS, POINT_ERRORS
+from geomerge.operators.routing import Reading, check_payloads
 from geomerge.operators.rules import FeedRules, Operation, Rule
 from geomerge.plans.concurrency import run_together
+from geomerge.plans.joins import lookup
+from geomerge.plans.windows import with_preceding
+from geomerge.sinks.delivery import FolderTarget, LayerTarget
 from geomerge.sinks.layers import LAYER, store_with_layer
 from geomerge.sinks.store import TableStore, Version
 from geomerge.sources.folders import PayloadFolder
-from geomerge.sources.layers import Layer, open_places
-from geomerge.sources.load_log import FAILED, SUCCESS
-from geomerge.sources.payloads import distinct_payloads
+from geomerge.sources.layers import Layer, open_assets, open_places
+from geomerge.sources.load_log import FAILED, LOAD_LOG, SUCCESS
+from geomerge.sources.payloads import PayloadFormat, without_copies
 from geomerge.sources.tables import read_table
 
 COUNT_KNOWN_PLACES = Rule(Operation.EDIT, "+hit")
+COUNT_ALL_PLACES = Rule(Operation.UPSERT, "+hit")
+SURVEY_CHARSETS = (*DEFAULT_CHARSETS, "Shift_JIS", "GBK", "EUC-KR", "UTF-32BE", "UTF-32LE", "windows-1252")
 FIRST_RUN_CUTOFF = datetime(2024, 4, 1, tzinfo=UTC)
 
 
@@ -40,6 +50,48 @@ def run_configured_feeds(spark: SparkSession, data_dir: str, output: str | None
     return load_places(*_inputs(spark, data_dir), FeedRules(), output)
 
 
+def run_survey_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Work off the survey queue into the assets, each feed with its own spatial reference, radius and charset."""
+    payloads, feeds = (read_table(spark, data_dir, name) for name in ("survey_payloads", "survey_feeds"))
+    reading = Reading(PayloadFormat(charsets=SURVEY_CHARSETS), COORDINATE_FIELDS)
+    load = load_payloads(open_assets(spark, data_dir), payloads, feeds, reading=reading)
+    return features_by_origin(load.publish(TableStore.at(spark, output)), "geom.z", "name", "stock", "volume")
+
+
+def log_feed_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Work off the queue while keeping a lasting log, and list that log with each feed's running total of records.
+
+    The reports on a load log take the path of the store in place of a data folder.
+    """
+    places, payloads, feeds = _inputs(spark, data_dir)
+    log = QueueLoad(payloads, feeds, keep_log=True).run(store_with_layer(output, places)).read(LOAD_LOG)
+    return with_preceding(log, ["feed_id"], ["load_id"], totals={"earlier": "records"}).selectExpr(
+        *("load_id", "feed_id", "file_name", "operation", "payload_bytes", "status", "records", "duration_ms"),
+        "coalesce(earlier, 0) + coalesce(records, 0) AS total_records",
+    )
+
+
+def deliver_payload_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: LayerTarget | None = None,
+    call_size: int = DEFAULT_CHUNK_SIZE,
+) -> DataFrame:
+    """Count the queue's hits into an outside target, and fail the payloads behind an edit that it refuses.
+
+    The default target is the folder ``target`` inside the output.
+    """
+    store = TableStore.at(spark, output)
+    target = target or FolderTarget(Folder(spark, f"{store.path}/target").create())
+    version = load_to_target(*_inputs(spark, data_dir), target, store, COUNT_ALL_PLACES, call_size=call_size)
+    counters = target.read(spark, StructType.fromDDL("oid bigint, hit bigint"))
+    arrived = lookup(version.read(PAYLOAD_EDITS).where("accepted"), counters, ["oid"])
+    totals = arrived.groupBy("payload_id").agg(*named(target_hit="sum(hit)"))
+    statuses = version.read(STATUSES).selectExpr("payload_id", "status", "reason", "accepted", "refused", "inserted")
+    return statuses.join(totals, "payload_id", "left").fillna(0, ["target_hit"])
+
+
 def preview_configured_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that working off the queue would insert or change, and in which fields. Publishes nothing."""
     places, payloads, feeds = _inputs(spark, data_dir)
@@ -60,7 +112,7 @@ def insert_folder(places: Layer, folder: PayloadFolder, feeds: DataFrame, output
 
 def count_folder_hits(places: Layer, folder: PayloadFolder, feeds: DataFrame, output: str | None = None) -> DataFrame:
     """Keep a hit counter per place from a folder of logs, creating the places that are new."""
-    return load_places(places, folder.read(feeds.sparkSession), feeds, Rule(Operation.UPSERT, "+hit"), output)
+    return load_places(places, folder.read(feeds.sparkSession), feeds, COUNT_ALL_PLACES, output)
 
 
 def load_places(
@@ -101,8 +153,8 @@ def route_payloads(spark: SparkSession, data_dir: str, output: str | None = None
         .agg(*named(reason=literal(UNMATCHED), first_bad_seq="min(seq)"))
     )
     statuses = checked.statuses(unmatched)
-    routed = distinct_payloads(payloads).drop("feed_id").join(statuses, "payload_id")
-    return TableStore.at(spark, output).save("payloads", routed, partition_by=["status"]).selectExpr(*statuses.columns)
+    routed = lookup(without_copies(payloads).drop("feed_id"), statuses, ["payload_id"], "inner")
+    return TableStore.at(spark, output).save("payloads", routed, partition_by="status").selectExpr(*statuses.columns)
 
 
 def salvage_failed_payloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

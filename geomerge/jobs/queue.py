@@ -4,52 +4,79 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from geomerge.jobs.loads import STATUSES, Load, load_payloads
+from geomerge.jobs.loads import FILES, LAST_PAYLOAD_NOTE, STATUSES, PayloadLoad, load_payloads
 from geomerge.operators.placement import Matching
 from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Rule
 from geomerge.plans.joins import lookup, unseen
 from geomerge.sinks.layers import POINTS_NOTE, read_layer
-from geomerge.sinks.store import Change, TableStore, Version
+from geomerge.sinks.store import Change, TableStore, Version, Write
+from geomerge.sources.folders import PayloadFolder
+from geomerge.sources.load_log import LOAD_LOG
 
 
 @dataclass(eq=False)
 class QueueLoad:
-    """The change that loads those of ``payloads`` that a store has not finished yet.
+    """The change that loads those payloads of a table or a folder that a store has not finished yet.
 
     The layer and the statuses are published together, so a payload has either been counted and
-    recorded, or neither.
+    recorded, or neither. A folder's files get the ids after the store's last, and its table ``files``
+    says which file had which.
+
+    :param keep_log: also append a row per payload to the store's table ``load_log``.
     """
 
-    payloads: DataFrame
+    payloads: DataFrame | PayloadFolder
     feeds: DataFrame
     rule: Rule | FeedRules = FeedRules()
     matching: Matching = Matching()
     reading: Reading = Reading()
-    _earlier_load: Load | None = field(default=None, init=False)
+    keep_log: bool = False
+    _earlier_load: PayloadLoad | None = field(default=None, init=False)
     _earlier_points: str | None = field(default=None, init=False)
+    _has_more: bool = field(default=False, init=False)
 
     def run(self, store: TableStore) -> Version:
         """Load into the store's layer and return the version that holds the result."""
-        return store.update(self.change_of)
+        version = store.update(self.change_of)
+        while self._has_more:
+            version = store.update(self.change_of)
+        return version
 
     def change_of(self, base: Version) -> Change | None:
-        """What the load changes in ``base``; None if it has finished every payload already."""
-        layer = read_layer(base)
-        self.rule.bind(layer.fields)
+        """What the load, or the next batch of a folder, changes in ``base``; None if everything is finished."""
+        self.rule.bind(read_layer(base).fields)
+        if isinstance(self.payloads, PayloadFolder):
+            return self._next_files(self.payloads, base)
         if self._matches_hold_on(base):
-            load = self._earlier_load.onto(layer)
+            load = self._earlier_load.onto(base)
         elif (pending := self._unfinished(base)) is None:
             return None
         else:
-            load = load_payloads(layer, pending, self.feeds, self.rule, self.matching, self.reading)
+            load = self._load(pending, base)
         self._earlier_load, self._earlier_points = load, base.notes[POINTS_NOTE]
-        return load.as_patch(base)
+        return self._patch(load)
+
+    def _next_files(self, folder: PayloadFolder, base: Version) -> Change | None:
+        known = base.read(FILES) if FILES in base else None
+        first_id = base.notes.get(LAST_PAYLOAD_NOTE, 0) + 1
+        arrivals = folder.arrivals(base.store.spark, known, first_id, folder.files_per_batch)
+        self._has_more = arrivals.files.rows == folder.files_per_batch
+        if not arrivals.files.rows:
+            return None
+        return self._patch(self._load(arrivals.payloads, base)).adding(**{FILES: Write(arrivals.files.df)})
+
+    def _load(self, payloads: DataFrame, base: Version) -> PayloadLoad:
+        return load_payloads(read_layer(base), payloads, self.feeds, self.rule, self.matching, self.reading)
+
+    def _patch(self, load: PayloadLoad) -> Change:
+        return load.as_patch().adding(**{LOAD_LOG: Write(load.log_rows())}) if self.keep_log else load.as_patch()
 
     def _unfinished(self, base: Version) -> DataFrame | None:
         if STATUSES not in base:
             return self.payloads
-        new_ids = unseen(self.payloads.selectExpr("payload_id"), base.read(STATUSES), "payload_id")
+        offered = self.payloads.selectExpr("payload_id")
+        new_ids = unseen(offered, lambda: base.read(STATUSES), "payload_id", base.notes[LAST_PAYLOAD_NOTE])
         return lookup(self.payloads, new_ids, ["payload_id"], "left_semi") if new_ids.rows else None
 
     def _matches_hold_on(self, base: Version) -> bool:

@@ -9,7 +9,7 @@ PLACES_WITH_APPENDED_RECORDS = f"""{HITS}, {_CLEAN}
     SELECT 'stored' AS origin, oid AS origin_id, oid, geom.x AS x, geom.y AS y, name, hit::BIGINT AS hit, score
     FROM places
     UNION ALL
-    SELECT 'new', seq, {_LAST_OID} + row_number() OVER (ORDER BY seq), x, y, name, hit_value, score_value FROM clean
+    SELECT 'new', seq, {_LAST_OID} + 1 + seq - min(seq) OVER (), x, y, name, hit_value, score_value FROM clean
 """
 
 PLACES_AFTER_SNAPSHOT_UPSERT = f"""{HITS}, {_CLEAN}

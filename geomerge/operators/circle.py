@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from geomerge.functions.geometry import EARTH_RADIUS, WGS84, Point
+from geomerge.functions.geometry import EARTH_RADIUS, WGS84, Point, degrees_across
 from geomerge.functions.metrics import FLOAT_MARGIN
 from geomerge.functions.sql import Sql, double
 from geomerge.sources.layers import GEOM, Layer
@@ -26,10 +26,7 @@ def features_within(layer: Layer, x: float, y: float, radius: float) -> DataFram
 
 def _degree_box(longitude: float, latitude: float, metres: float) -> Sql:
     angle = math.degrees(metres / EARTH_RADIUS)
-    latitudes = _near(GEOM.y, latitude, angle)
-    if abs(latitude) + abs(angle) >= 90:
-        return latitudes
-    width = math.degrees(math.asin(math.sin(math.radians(angle)) / math.cos(math.radians(latitude))))
+    latitudes, width = _near(GEOM.y, latitude, angle), degrees_across(latitude, angle)
     longitudes = " OR ".join(_near(GEOM.x, longitude + turn, width) for turn in (-360, 0, 360))
     return f"{latitudes} AND ({longitudes})"
 

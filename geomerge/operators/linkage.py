@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 
 from geomerge.functions.geometry import XY
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric, length
-from geomerge.functions.sql import Sql, all_of, double, named
+from geomerge.functions.sql import Sql, double, named
 from geomerge.operators.box_search import SITE, BoxSearch, as_sites, bounding_box
 from geomerge.operators.radius_join import near_pairs
 from geomerge.plans.checkpoints import Measured, materialize, measure
-from geomerge.plans.joins import lookup
+from geomerge.plans.joins import cell_join, lookup
 
 SMALL_CLIQUE = 2048
 """Two cliques are compared point by point if one of them has at most this many."""
@@ -71,21 +71,19 @@ def _links(cliques: Measured, members: DataFrame, radius: float, metric: Metric,
 
     # Where the cliques' first points are too far apart but their boxes are not, the members decide.
     in_doubt = neighbours.df.where("NOT linked").selectExpr("a", "b AS bucket", "other")
-    sites = as_sites(members, metric, "clique")
+    stored = measure(as_sites(members, metric, "clique"))
+    sites = stored.df
     targets = sites.selectExpr("clique AS bucket", "site")
-    probes = (
-        sites.selectExpr("clique AS a", *(f"site.{name}" for name in ("x", "y", *metric.axes)))
-        .join(in_doubt, "a")
-        .where(f"{gap_to_other('', '')} <= {reach}")
-    )
+    own_sites = sites.selectExpr("clique AS a", *(f"site.{name}" for name in ("x", "y", *metric.axes)))
+    probes = lookup(own_sites, in_doubt, ["a"], "inner", reused=True).where(f"{gap_to_other('', '')} <= {reach}")
     in_range = [
-        "bucket = target",
         f"{length([f'{axis} - site.{axis}' for axis in metric.axes])} <= {reach}",
         f"{metric.distance(XY, SITE)} <= {double(radius)}",
     ]
     is_small = f"other.size <= {small_clique}"
-    touching = probes.where(is_small).join(targets.withColumnRenamed("bucket", "target"), all_of(in_range), "left_semi")
-    touching = touching.selectExpr("a", "bucket", "x", "y")
+    easy = probes.where(is_small).selectExpr("*", "bucket AS _cell")
+    in_cells = targets.withColumnRenamed("bucket", "_other_cell")
+    touching = cell_join(easy, in_cells, in_range, "left_semi", stored.size_bytes).selectExpr("a", "bucket", "x", "y")
     if neighbours.figures["largest_in_doubt"] > small_clique:
         search = BoxSearch(targets.join(in_doubt.where(f"NOT {is_small}"), "bucket", "left_semi"), metric)
         hard = probes.where(f"NOT {is_small}").selectExpr(*touching.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from geomerge.functions.sql import quoted, struct
 from geomerge.operators.placement import Edits, Matching, Placement, seq_parts
-from geomerge.operators.rules import FeedRules, Rule
+from geomerge.operators.rules import FeedRules, Operation, Rule
 from geomerge.operators.updates import apply_updates
 from geomerge.sources.layers import Layer
 
@@ -16,9 +16,10 @@ INSERTED_BY = "inserted_by"
 
 @dataclass(frozen=True, eq=False)
 class Merged:
-    """A layer with edits applied."""
+    """A layer with edits applied. ``near`` is a part of it that holds every feature that they update."""
 
     before: Layer
+    near: Layer
     edits: Edits
 
     @property
@@ -26,10 +27,15 @@ class Merged:
         """All features after the load."""
         return Layer(self._edited(self.before.features), self.before.srid)
 
+    @property
+    def nearby(self) -> DataFrame:
+        """The features of ``near`` after the load, and the inserted ones."""
+        return self._edited(self.near.features)
+
     @property
     def changed(self) -> DataFrame:
         """Only the inserted and updated features."""
-        stored = self.before.features
+        stored = self.near.features
         if self.edits.updates is None:
             return self._edited(stored.where("false"))
         return self._edited(
@@ -48,9 +54,15 @@ def merge(layer: Layer, records: DataFrame, rule: Rule | FeedRules, matching: Ma
     :param records: the result of ``typed_records`` with a unique ``seq``: an integer, or a struct of an
         id and a record number. With a column ``unit``, records that share a unit apply all or not at
         all; without it, bad records are rejected singly. The column ``error`` may be left out if every
-        record is valid. A column ``source`` is carried to the rejected records only.
+        record is valid. A column ``source`` is carried to the rejected records only. A column
+        ``OWN_RADIUS`` lets a record of a feed's rule match less far than ``matching`` says.
     """
-    return Merged(layer, Placement(layer, rule.bind(layer.fields), matching).edits(records))
+    bound = rule.bind(layer.fields)
+    if bound.operations != {Operation.ADD}:
+        near = layer.around(records, matching.radius, matching.metric or layer.metric)
+    else:
+        near = layer
+    return Merged(layer, near, Placement(near, bound, matching).edits(records))
 
 
 def _as_features(inserts: DataFrame, layer: Layer) -> DataFrame:
@@ -61,5 +73,4 @@ def _as_features(inserts: DataFrame, layer: Layer) -> DataFrame:
         *(f"fields.{quoted(name)}" for name in inserts.schema["fields"].dataType.names),
         f"{point} AS geom",
         f"struct(bigint({origin}) AS id, bigint({record_no}) AS record_no) AS {INSERTED_BY}",
-        "true AS _new",
     )

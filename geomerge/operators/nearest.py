@@ -12,7 +12,7 @@ The nearest feature is the one with the least rounded distance, and among those
 from pyspark.sql import DataFrame
 
 from geomerge.functions.geometry import RESOLUTION, XY, thousandths
-from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric
+from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric, radius_of
 from geomerge.functions.sql import Sql, double, named, once
 from geomerge.operators.box_search import SITE, BoxSearch, as_sites, is_visible
 from geomerge.plans.checkpoints import fits_broadcast, materialize, measure, observed
@@ -36,6 +36,8 @@ _FEATURES_PER_PROBE_TO_NARROW = 8
 class FeatureIndex:
     """The points of a layer, sized up for any number of searches within one radius.
 
+    Probes with a column ``OWN_RADIUS`` match only that far.
+
     :param points: ``oid``, ``x`` and ``y`` of the features. An optional column ``born`` holds the moment
         from which a feature exists. Later features must have higher oids.
     :param spaced_oids: a range that holds all oids, given only if the features are known to lie more than
@@ -155,14 +157,15 @@ class FeatureIndex:
         if self._boxes is None:
             return pairs
         in_boxes = self._boxes.closest(self._near_crowds(probes), self._radius, count, as_of)
-        return pairs.unionByName(in_boxes.drop("bucket"))
+        in_reach = in_boxes.where(f"distance <= {radius_of(probes.columns, self._radius)}")
+        return pairs.unionByName(in_reach.drop("bucket"))
 
     def _join(self, probes: DataFrame, sites: DataFrame, as_of: str | None, how: str) -> DataFrame:
         axes, reach = self._metric.axes, double(self._radius + FLOAT_MARGIN)
         conditions = [
             *(f"abs(site.{axis} - {axis}) <= {reach}" for axis in axes),
             is_visible(as_of),
-            f"{self._distance} <= {double(self._radius)}",
+            f"{self._distance} <= {radius_of(probes.columns, self._radius)}",
         ]
         # This also keeps Catalyst from moving the join below the grouping that made the probes distinct.
         on_axes = probes.selectExpr("*", once(**dict(zip(axes, self._metric.place(XY)))))

@@ -8,20 +8,20 @@ for every other record the nearest feature that existed at its turn.
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from geomerge.functions.geometry import thousandths
-from geomerge.functions.metrics import Metric, check_radius
+from geomerge.functions.metrics import OWN_RADIUS, Metric, check_radius
 from geomerge.functions.sql import Sql, literal, named
 from geomerge.operators.deltas import first_per_position, sum_deltas
 from geomerge.operators.failures import Failures, flag_unmatched, split_off_failures
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.rules import BoundRule, Operation
-from geomerge.operators.spacing import MAX_PASSES, spaced_points
+from geomerge.operators.spacing import spaced_points
 from geomerge.operators.updates import fold_updates
 from geomerge.plans.checkpoints import materialize, measure, observed
 from geomerge.plans.concurrency import run_together
@@ -31,6 +31,9 @@ from geomerge.sources.layers import Layer
 
 DEFAULT_RADIUS = 10
 
+_LARGEST_OID = 2**63 - 1
+_SHARE_OF_FREE_OIDS = 2**-20
+
 
 class Visibility(StrEnum):
     """Which features an upserted record can match."""
@@ -48,7 +51,7 @@ class Matching:
     radius: float = DEFAULT_RADIUS
     metric: Metric | None = None
     visibility: Visibility = Visibility.SEQUENTIAL
-    max_passes: int = MAX_PASSES
+    max_passes: int | None = None
 
     def __post_init__(self) -> None:
         check_radius(self.radius)
@@ -72,6 +75,13 @@ class Edits:
         """The updates folded into one row per feature, marked for a broadcast if they are few."""
         return measure(fold_updates(self.updates, self.rule)).join_side
 
+    @property
+    def applied(self) -> DataFrame:
+        """The ``unit`` and ``oid`` of every record that takes effect, and whether it ``inserted`` that feature."""
+        kinds = {"true": self.inserts, "false": self.updates}
+        parts = [df.selectExpr("unit", "oid", f"{new} AS inserted") for new, df in kinds.items() if df is not None]
+        return reduce(DataFrame.union, parts)
+
 
 def seq_parts(records: DataFrame) -> list[Sql]:
     """The integers that make up ``seq``."""
@@ -99,8 +109,8 @@ class Placement:
         return self._in_sequence(records) if in_sequence else self._against_snapshot(records)
 
     def _insert(self, records: DataFrame) -> Edits:
-        (valid, failures), last_oid = self._together(lambda: split_off_failures(records), self._last_oid)
-        return Edits(_with_new_oids(valid, last_oid), None, failures, self.rule)
+        (valid, failures), last_oid = self._together(lambda: split_off_failures(records), self.layer.last_oid)
+        return Edits(_with_oids_by_seq(valid, last_oid), None, failures, self.rule)
 
     def _update(self, records: DataFrame) -> Edits:
         placed = self._stored().nearest(records).selectExpr("* EXCEPT (match)", "match.oid")
@@ -109,7 +119,7 @@ class Placement:
 
     def _against_snapshot(self, records: DataFrame) -> Edits:
         (valid, failures), last_oid, stored = self._together(
-            lambda: split_off_failures(records), self._last_oid, self._stored
+            lambda: split_off_failures(records), self.layer.last_oid, self._stored
         )
         summed = self.rule.summing_shows
         placed = stored.matches(sum_deltas(valid, self.rule), how="left") if summed else stored.nearest(valid)
@@ -127,18 +137,19 @@ class Placement:
             whole, failed = split_off_failures(records)
             return self._summed_per_unit(whole), failed
 
-        (valid, failures), last_oid, stored = self._together(prepare, self._last_oid, self._stored)
+        (valid, failures), last_oid, stored = self._together(prepare, self.layer.last_oid, self._stored)
         added = valid.where(self._is(Operation.ADD)) if Operation.ADD in self.rule.operations else None
         seeking = valid.where(f"NOT {self._is(Operation.ADD)}")
 
         # Only the first upsert at a position can insert: whatever it finds or creates, later ones find too.
         first_upsert = f"min(if({self._is(Operation.UPSERT)}, seq, NULL))"
-        positions = seeking.groupBy("x", "y").agg(*named(seq=first_upsert, records="count(*)"))
+        circle = ["x", "y", *{OWN_RADIUS}.intersection(seeking.columns)]
+        positions = seeking.groupBy(*circle).agg(*named(seq=first_upsert, records="count(*)"))
         positions = materialize(stored.matches(positions, how="left").withColumnRenamed("match", "older"))
-        unknown = positions.where("older IS NULL AND seq IS NOT NULL").selectExpr("seq", "x", "y")
+        unknown = positions.where("older IS NULL AND seq IS NOT NULL").selectExpr("seq", *circle)
         inserts, inserted = self._new_features(seeking, unknown, added, last_oid)
 
-        updates = _nearest_in_turn(seeking, positions.drop("seq"), inserted)
+        updates = _nearest_in_turn(seeking, positions.drop("seq"), circle, inserted)
         if Operation.EDIT in self.rule.operations:
             updates, failures = split_off_failures(flag_unmatched(updates))
         return Edits(inserts, updates, failures, self.rule)
@@ -153,7 +164,8 @@ class Placement:
         founders = lookup(upserts, kept.part("seq"), ["seq"], "left_semi")
 
         inserts = _with_new_oids(founders if added is None else added.unionByName(founders), last_oid)
-        spaced_oids = range(last_oid + 1, last_oid + 1 + kept.rows) if added is None else None
+        is_spaced = added is None and OWN_RADIUS not in upserts.columns
+        spaced_oids = range(last_oid + 1, last_oid + 1 + kept.rows) if is_spaced else None
         return inserts, self._index(inserts.selectExpr("oid", "x", "y", "seq AS born"), spaced_oids)
 
     def _summed_per_unit(self, records: DataFrame) -> DataFrame:
@@ -169,24 +181,22 @@ class Placement:
         return self.matching.metric or self.layer.metric
 
     def _stored(self) -> FeatureIndex:
-        return self._index(self.layer.footprint.points())
+        return self._index(self.layer.points())
 
     def _index(self, points: DataFrame, spaced_oids: range | None = None) -> FeatureIndex:
         return FeatureIndex(points, self.matching.radius, self._metric, spaced_oids=spaced_oids)
 
-    def _last_oid(self) -> int:
-        return observed(self.layer.footprint.features.selectExpr("oid"), last="coalesce(max(oid), 0)")["last"]
-
     def _together(self, *actions: Callable[[], Any]) -> list[Any]:
         return run_together(self.layer.features.sparkSession, actions)
 
 
-def _nearest_in_turn(records: DataFrame, positions: DataFrame, inserted: FeatureIndex) -> DataFrame:
+def _nearest_in_turn(records: DataFrame, positions: DataFrame, circle: list[str], inserted: FeatureIndex) -> DataFrame:
     """The records that insert nothing, each with the ``oid`` that was nearest at its turn.
 
     :param positions: the distinct positions with their number of ``records`` and their ``older``, stored match.
+    :param circle: the columns that tell positions apart.
     """
-    placed = lookup(records, inserted.matches(positions, how="left"), ["x", "y"], counts="records", reused=True)
+    placed = lookup(records, inserted.matches(positions, how="left"), circle, counts="records", reused=True)
     # Nearly every record comes after the insert that ends up nearest to it. The rest search on their own.
     early = placed.where("match.born > seq").drop("match")
     newer_wins = f"older IS NULL OR {thousandths('match.distance')} < {thousandths('older.distance')}"
@@ -197,6 +207,18 @@ def _nearest_in_turn(records: DataFrame, positions: DataFrame, inserted: Feature
     )
 
 
+def _with_oids_by_seq(inserts: DataFrame, last_oid: int) -> DataFrame:
+    """Oids that follow an integer ``seq``, gaps and all, which takes no sort.
+
+    Records are ranked instead if that would use up more than a millionth of the free oids.
+    """
+    if seq_parts(inserts) == ["seq"]:
+        rows, low, high = observed(inserts.selectExpr("seq"), rows="count(*)", low="min(seq)", high="max(seq)").values()
+        if rows and high - low < (_LARGEST_OID - last_oid) * _SHARE_OF_FREE_OIDS:
+            return inserts.selectExpr("*", f"{last_oid}L + 1 + (seq - ({low}L)) AS oid")
+    return _with_new_oids(inserts, last_oid)
+
+
 def _with_new_oids(inserts: DataFrame, last_oid: int) -> DataFrame:
     ranked = numbered(inserts, seq_parts(inserts), "_rank")
     return ranked.selectExpr("* EXCEPT (_rank)", f"{last_oid}L + 1 + _rank AS oid")

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from geomerge.functions.geometry import XY, Point
-from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric
-from geomerge.functions.sql import Sql, double, named
+from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric, radius_of
+from geomerge.functions.sql import Sql, double
 from geomerge.plans.checkpoints import Measured, fits_broadcast, materialize, measure
 from geomerge.plans.concurrency import run_together
-from geomerge.plans.joins import cell_join, lookup
+from geomerge.plans.joins import cell_join, pair_up
 
 _OTHER = Point.of("other")
 _RADIUS_CLASS_RATIO = 4
@@ -55,15 +55,17 @@ def radius_join(points: DataFrame, features: DataFrame, radius: float | str, met
     :return: the columns of ``points``, the other columns of ``features``, and ``distance``.
     """
     circle = ["x", "y", radius] if isinstance(radius, str) else ["x", "y"]
-    circles, spots = points.groupBy(*circle).agg(*named(_rows="count(*)")), features.selectExpr("x", "y").distinct()
+    circles, spots = points.selectExpr(*circle).distinct(), features.selectExpr("x", "y").distinct()
     find_pairs = _pairs_by_own_radius if isinstance(radius, str) else near_pairs
-    reached = (
-        find_pairs(circles, spots, radius, metric)
-        .selectExpr(*circles.columns, "other.x AS _x", "other.y AS _y", "distance")
-        .join(features.withColumnsRenamed({"x": "_x", "y": "_y"}), ["_x", "_y"])
-        .drop("_x", "_y")
+    pairs, on_spots = run_together(
+        points.sparkSession,
+        [
+            lambda: find_pairs(circles, spots, radius, metric),
+            lambda: measure(features.withColumnsRenamed({"x": "_x", "y": "_y"})),
+        ],
     )
-    return lookup(points, reached, circle, "inner", counts="_rows")
+    reached = pair_up(pairs.selectExpr(*circle, "other.x AS _x", "other.y AS _y", "distance"), on_spots, ["_x", "_y"])
+    return pair_up(points, reached.drop("_x", "_y"), circle)
 
 
 def _grid_join(
@@ -75,7 +77,7 @@ def _grid_join(
         points = materialize(points)
     left = _on_axes(points, metric).selectExpr("*", f"{grid.cell(metric.axes)} AS _cell")
     right = _as_other(others.df, metric, f"explode({grid.cells_near(metric.axes, radius)})")
-    return cell_join(left, right, [*conditions, _within(double(radius), metric)], how, size)
+    return cell_join(left, right, [*conditions, _within(radius_of(points.columns, radius), metric)], how, size)
 
 
 def _pairs_by_own_radius(circles: DataFrame, spots: DataFrame, radius: str, metric: Metric) -> DataFrame:

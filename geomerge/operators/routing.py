@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from geomerge.functions.geometry import SRID_BY_NAME
+from geomerge.functions.geometry import SRID_BY_NAME, srid_of
+from geomerge.functions.numbers import is_finite
 from geomerge.functions.sql import Sql, first_label, literal, literal_array
 from geomerge.operators.records import POSITION_FIELDS, typed_records
 from geomerge.operators.rules import FeedRules
@@ -23,6 +24,7 @@ class Reading:
 
     :param coordinates: the names that a field list may hold although the layer has no such field.
     :param spatial_reference: ``Wgs84`` or ``WebMercator`` for fields ``x`` and ``y``; by default the layer's.
+        A feed can state its own in a column ``spatial_reference``.
     """
 
     form: PayloadFormat = PayloadFormat()
@@ -83,21 +85,28 @@ def check_payloads(
     """Parse and type all payloads for a layer with ``fields``, once.
 
     A payload's ``reason`` is the first that applies of ``unreadable``; ``header``, if its field list
-    names something the layer lacks; ``settings``, if ``check_rules`` is set and its feed's operation or
-    update list is unusable; and ``value``, if a record is invalid.
+    names something the layer lacks; ``settings``, if ``check_rules`` is set and its feed's operation, update
+    list, spatial reference or radius is unusable; and ``value``, if a record is invalid.
 
     :param keep: further expressions over the text fields to store with each record.
     """
     names = list(dict.fromkeys([*fields, *reading.coordinates]))
     feed_fault = {"header": f"size(array_except({FIELD_NAMES}, {literal_array(names)})) > 0"}
+    own = {name: name if name in feeds.columns else "NULL" for name in ("spatial_reference", "radius")}
+    reference = f"coalesce({own['spatial_reference']}, {literal(reading.spatial_reference)})"
     if check_rules:
-        feed_fault["settings"] = f"NOT ({FeedRules.is_usable(fields)})"
+        faults = [
+            f"NOT ({FeedRules.is_usable(fields)})",
+            f"{reference} IS NOT NULL AND {srid_of(reference)} IS NULL",
+            f"{own['radius']} < 0 OR NOT {is_finite(own['radius'])}",
+        ]
+        feed_fault["settings"] = " OR ".join(faults)
     rule = FeedRules.rule(fields) if check_rules else "struct(operation)"
     feeds = feeds.selectExpr("*", f"{first_label(feed_fault)} AS feed_fault", f"{rule} AS rule")
 
-    records = payload_records(payloads, feeds, names, reading.form, carry=["feed_fault", "rule"])
-    if reading.spatial_reference:
-        records = records.selectExpr("*", f"{literal(reading.spatial_reference)} AS spatial_reference")
+    carry = {name: name for name in ("feed_fault", "rule", "radius") if name in feeds.columns}
+    records = payload_records(payloads, feeds, names, reading.form, {**carry, "reference": reference}, by_id=True)
+    records = records.selectExpr("*", "_payload.reference AS spatial_reference")
     typed = typed_records(
         records,
         fields,
@@ -105,7 +114,7 @@ def check_payloads(
         keep=["_payload_id AS payload_id", "_feed_id AS feed_id", "_payload.*", "_record_no AS record_no", *keep],
     )
     # A payload is one row of the queue, so its records are in one task already and this does not shuffle.
-    first_invalid = "min(if(error IS NULL, NULL, record_no)) OVER (PARTITION BY payload_id, feed_id)"
+    first_invalid = "min(if(error IS NULL, NULL, record_no)) OVER (PARTITION BY payload_id)"
     reason = "coalesce(if(readable, feed_fault, 'unreadable'), if(first_invalid IS NULL, NULL, 'value'))"
     checked = typed.selectExpr("*", f"{first_invalid} AS first_invalid")
-    return CheckedPayloads(materialize(checked.selectExpr("* EXCEPT (feed_fault)", f"{reason} AS reason")))
+    return CheckedPayloads(materialize(checked.selectExpr("* EXCEPT (feed_fault, reference)", f"{reason} AS reason")))

@@ -96,7 +96,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class FeedRules:
-    """Every record follows the rule of its own feed, which it carries in a struct column ``rule``."""
+    """Every record follows the rule of its own feed, which it carries in a struct column ``rule``.
+
+    Feeds that have a column ``radius`` also match by that, wherever it is not null.
+    """
 
     def bind(self, fields: Mapping[str, FieldType]) -> BoundRule:
         """The rule as read from each record."""
@@ -130,12 +133,13 @@ class FeedRules:
 
     @staticmethod
     def is_usable(fields: Mapping[str, FieldType]) -> Sql:
-        """True if a feed's operation is known and it updates only listed fields, once each and no text by sign."""
+        """True if a feed's operation is known and it updates only listed layer fields, once, and no text by sign."""
         updates = lists.entries("update_list")
         names = f"transform({updates}, entry -> {lists.field_of('entry')})"
         signed_text = [sign + name for name, kind in fields.items() if kind is FieldType.TEXT for sign in "+-"]
+        listed = f"array_intersect({lists.entries('field_list')}, {literal_array(fields)})"
         return (
             f"coalesce(array_contains({literal_array(Operation)}, operation), false)"
-            f" AND size(array_intersect({names}, {lists.entries('field_list')})) = size({updates})"
+            f" AND size(array_intersect({names}, {listed})) = size({updates})"
             f" AND NOT arrays_overlap({updates}, {literal_array(signed_text)})"
         )

@@ -6,7 +6,8 @@ point whose fate may hang on something outside the tile stays open. What is neit
 after a pass goes into the next, on tiles with other borders.
 
 A tile sweeps at most ``SWEEP_SIZE`` points per pass, its earliest. No decision depends on a later
-point, so the result is exact, and those few points cover most of a crowded tile.
+point, so the result is exact, and those few points cover most of a crowded tile. The earliest open
+point is always kept, so every pass makes progress and no limit on passes is needed.
 """
 
 import math
@@ -17,14 +18,13 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric
+from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric, radius_of
 from geomerge.functions.sql import Sql, double
 from geomerge.operators.radius_join import with_neighbour
 from geomerge.plans.checkpoints import Measured, measure
 from geomerge.plans.windows import numbered
 
 SWEEP_SIZE = 100_000
-MAX_PASSES = 500
 
 # Sizes in radii.
 _TILE_SIDE = 256
@@ -43,14 +43,14 @@ def spaced_points(
     order: Sequence[Sql],
     radius: float,
     metric: Metric,
-    max_passes: int = MAX_PASSES,
+    max_passes: int | None = None,
     sweep_size: int = SWEEP_SIZE,
 ) -> Measured:
     """The rows that have no earlier kept row within ``radius``, with the size of all rows as a bound on theirs.
 
-    :param points: ``x``, ``y`` and any other columns.
+    :param points: ``x``, ``y`` and any other columns. With ``OWN_RADIUS``, a row looks only that far.
     :param order: integers that are never null and together are unique.
-    :raises NotConverged: rather than return a partial result.
+    :raises NotConverged: if ``max_passes`` is given and does not suffice, rather than return a partial result.
     """
     smallest_side = side = _TILE_SIDE * (radius + FLOAT_MARGIN)
     everything = pending = measure(points)
@@ -61,7 +61,7 @@ def spaced_points(
         tiled = _tiled(pending, order, radius, metric, side, side * (len(kept) * _GOLDEN_RATIO % 1), sweep_size)
         verdicts = tiled.schema[:2].add("kept", "boolean")
         swept = measure(
-            tiled.mapInArrow(_sweeper(metric.chord(radius), metric.chord_error), verdicts),
+            tiled.mapInArrow(_sweeper(metric.chord_error), verdicts),
             undecided="count_if(NOT kept)",
             overflows="count_if(last_of_full_tile)",
         )
@@ -82,7 +82,10 @@ def _tiled(
     halo = _HALO * radius
     ranks = [f"order_{i}" for i in range(len(order))]
     tiled = pending.df.selectExpr(
-        "struct(*) AS row", *(f"{value} AS {rank}" for value, rank in zip(order, ranks)), *metric.axis_columns()
+        "struct(*) AS row",
+        f"{metric.chord_of(radius_of(pending.df.columns, radius))} AS reach",
+        *(f"{value} AS {rank}" for value, rank in zip(order, ranks)),
+        *metric.axis_columns(),
     ).selectExpr("*", f"explode({tiles.cells_near(shifted, halo + radius + 2 * FLOAT_MARGIN)}) AS tile")
     is_last = "false"
     if pending.rows > sweep_size:
@@ -99,15 +102,16 @@ def _tiled(
             f"array_contains({tiles.cells_near(shifted, halo)}, tile) AS sees_all_neighbours",
             f"{cells.cell(metric.axes)} AS cell",
             f"{cells.cells_near(metric.axes, radius)} AS cells_near",
+            "reach",
             *[*metric.axes, "0D AS flat"][:3],
         )
     )
 
 
-def _sweeper(reach: float, error: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _sweeper(error: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that sweeps tiles. It reports the kept and the open points that are at home in each.
 
-    A point at ``reach`` from a kept one, give or take ``error``, stays open for the exact test between passes.
+    A point at its ``reach`` from a kept one, give or take ``error``, stays open for the exact test between passes.
     """
 
     def any_within(limit: float, position: list[float], others: Sequence[list[float]]) -> bool:
@@ -120,7 +124,7 @@ def _sweeper(reach: float, error: float) -> Callable[[Iterator[pa.RecordBatch]],
         for batch in batches:
             verdicts = {}
             rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns[1:]))
-            for index, (is_last, tile, at_home, sees_all, cell, cells_near, *position) in enumerate(rows):
+            for index, (is_last, tile, at_home, sees_all, cell, cells_near, reach, *position) in enumerate(rows):
                 if tile != current_tile:
                     current_tile, kept_near, uncovered_near = tile, {}, {}
                 if is_last:

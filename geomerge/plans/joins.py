@@ -1,10 +1,11 @@
 """Joins in which one key may hold a large share of all rows."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from geomerge.functions.sql import Sql, all_of, named
+from geomerge.functions.sql import Sql, all_of, named, quoted
 from geomerge.plans.checkpoints import Measured, fits_broadcast, materialize, measure
 from geomerge.plans.partitions import shuffle_partitions
 
@@ -19,6 +20,7 @@ def lookup(
     how: str = "left",
     *,
     counts: str | None = None,
+    costly: bool = False,
     reused: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to a table that has few rows per key.
@@ -28,6 +30,7 @@ def lookup(
 
     :param counts: a column of the table with the number of facts per key. Without it, the hot keys are
         found in a sample of the facts. Either way this affects only the balance of the work.
+    :param costly: the facts take much work, so they are materialized if they have to be sampled.
     :param reused: the result will be read more than once, so it is materialized if it took a shuffle.
     """
     table = measure(table)
@@ -35,7 +38,7 @@ def lookup(
     if fits_broadcast(facts.sparkSession, table.size_bytes):
         return facts.join(rows.hint("broadcast"), list(keys), how)
 
-    key = f"xxhash64({', '.join(keys)})"
+    key, facts = f"xxhash64({', '.join(keys)})", materialize(facts) if costly else facts
     lanes = _Lanes(table.df, key, counts) if counts else _Lanes.sampled(facts, key)
     copied = lanes.copy(rows, key).hint("merge")
     joined = lanes.spread(facts, key).join(copied, ["_key", "_lane", *keys], how).drop("_key", "_lane")
@@ -47,25 +50,50 @@ def cell_join(left: DataFrame, right: DataFrame, conditions: Sequence[Sql], how:
 
     ``right`` is broadcast if ``right_bytes`` allows it. Otherwise ``left``, which should then be cheap to
     read twice, is sampled, and the cells that hold more than their share of it are split into lanes.
+    An inner join splits the crowded cells of ``right`` as well, so that a cell that is crowded on both sides
+    becomes a grid of tasks.
     """
     conditions = ["_cell = _other_cell", *conditions]
     if fits_broadcast(left.sparkSession, right_bytes):
         return left.join(right.hint("broadcast"), all_of(conditions), how).drop("_cell", "_other_cell")
-    lanes = _Lanes.sampled(left, "_cell")
-    copied = lanes.copy(right, "_other_cell").selectExpr("* EXCEPT (_key, _lane)", "_lane AS _other_lane")
-    joined = lanes.spread(left, "_cell").join(copied.hint("merge"), all_of([*conditions, "_lane = _other_lane"]), how)
-    return joined.drop("_cell", "_other_cell", "_key", "_lane", "_other_lane")
-
+    own, others = _Lanes.sampled(left, "_cell"), how == "inner" and _Lanes.sampled(right, "_other_cell")
+    left, right = _named(own.spread(left, "_cell"), "_row"), _named(own.copy(right, "_other_cell"), "_other_row")
+    conditions.append("_row = _other_row")
+    if others:
+        left = _named(others.copy(left, "_cell"), "_column")
+        right = _named(others.spread(right, "_other_cell"), "_other_column")
+        conditions.append("_column = _other_column")
+    joined = left.join(right.hint("merge"), all_of(conditions), how)
+    return joined.drop("_cell", "_other_cell", "_row", "_other_row", "_column", "_other_column")
+
+
+def pair_up(left: DataFrame, right: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have very many rows on either side."""
+    right, cell = measure(right), f"xxhash64({', '.join(keys)})"
+    if fits_broadcast(left.sparkSession, right.size_bytes):
+        return left.join(right.join_side, list(keys))
+    others = right.df.selectExpr("*", f"{cell} AS _other_cell", f"struct({', '.join(keys)}) AS _keys").drop(*keys)
+    equal = [f"{key} = _keys.{key}" for key in keys]
+    in_cells = materialize(left).selectExpr("*", f"{cell} AS _cell")
+    return cell_join(in_cells, others, equal, "inner", right.size_bytes).drop("_keys")
+
+
+def unseen(rows: DataFrame, history: Callable[[], DataFrame], key: str, highest: int) -> Measured:
+    """The distinct rows whose integer ``key`` is not in a history whose keys go up to ``highest``.
+
+    Ids mostly grow with time, so the history is seldom opened. If it is, only the range of keys on offer is
+    read, and Parquet's statistics skip the rest. The figure ``high`` is the new highest key.
+    """
+    high = f"greatest(max({key}), {highest}L)"
+    offered = measure(rows.distinct(), low=f"min({key})", high=high)
+    if not offered.rows or offered.figures["low"] > highest:
+        return offered
+    in_range = history().where(f"{key} BETWEEN {offered.figures['low']}L AND {offered.figures['high']}L")
+    return measure(offered.df.join(in_range, key, "left_anti"), high=high)
 
-def unseen(rows: DataFrame, history: DataFrame, key: str) -> Measured:
-    """The distinct rows whose integer ``key`` is not in ``history``.
 
-    Only the range of keys on offer is read from the history. Ids mostly grow with time, so Parquet's
-    statistics then skip nearly all of it.
-    """
-    offered = measure(rows.distinct(), low=f"coalesce(min({key}), 0)", high=f"coalesce(max({key}), 0)")
-    in_range = history.where(f"{key} BETWEEN {offered.figures['low']}L AND {offered.figures['high']}L")
-    return measure(offered.df.join(in_range, key, "left_anti"))
+def _named(in_lanes: DataFrame, name: str) -> DataFrame:
+    return in_lanes.selectExpr("* EXCEPT (_key, _lane)", f"_lane AS {name}")
 
 
 class _Lanes:
@@ -83,8 +111,10 @@ class _Lanes:
         return cls(rows.sample(_SAMPLE_SHARE, seed=0), key, "1")
 
     def spread(self, df: DataFrame, key: Sql) -> DataFrame:
-        """Put each row in one ``_lane`` of its ``_key``. It follows the input partition, so a retry picks the same."""
-        return self._with_lane(df, key, "pmod(spark_partition_id(), coalesce(_lanes, 1))")
+        """Put each row in one ``_lane`` of its ``_key``, by its values and input partition, as a retry would too."""
+        plain = [quoted(name) for name, kind in df.dtypes if not re.search("map<|array<|binary", kind)]
+        mixed = f"xxhash64({', '.join(['spark_partition_id()', *plain])})"
+        return self._with_lane(df, key, f"if(_lanes IS NULL, 0, int(pmod({mixed}, _lanes)))")
 
     def copy(self, df: DataFrame, key: Sql) -> DataFrame:
         """Put each row in every ``_lane`` of its ``_key``."""

@@ -18,7 +18,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df), *keys)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files behind ``df``, as Spark estimates it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small_input(df: DataFrame) -> bool:
     """Whether the files behind ``df`` are too small to fill the shuffle partitions."""
-    size_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size_bytes < _BYTES_PER_PARTITION * shuffle_partitions(df)
+    return input_bytes(df) < _BYTES_PER_PARTITION * shuffle_partitions(df)

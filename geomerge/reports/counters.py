@@ -107,10 +107,10 @@ def fill_missing_names(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("x", "y", "name")
         .agg(*named(votes="count(*)", first_seq="min(seq)"))
     )
+    cast = index.matches(ballots).selectExpr("match.oid", "name", "votes", "first_seq")
+    nameless = places.features.where("coalesce(trim(name), '') = ''").selectExpr("oid")
     return (
-        index.matches(ballots)
-        .selectExpr("match.oid", "name", "votes", "first_seq")
-        .join(places.features.where("coalesce(trim(name), '') = ''").selectExpr("oid"), "oid", "left_semi")
+        lookup(cast, nameless, ["oid"], "left_semi", costly=True)
         .groupBy("oid", "name")
         .agg(*named(votes="sum(votes)", first_seq="min(first_seq)"))
         .groupBy("oid")
@@ -163,7 +163,7 @@ def hit_tile_pyramid(
         .groupBy("zoom", *named(**{name: f"shiftright({name}, {max_zoom} - zoom)" for name in ("tile_x", "tile_y")}))
         .agg(*named(records="sum(records)", hits="sum(hits)"))
     )
-    return TableStore.at(spark, output).save("tiles", tiles, partition_by=["zoom"])
+    return TableStore.at(spark, output).save("tiles", tiles, partition_by="zoom")
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layer, FeatureIndex]:

@@ -12,6 +12,7 @@ from geomerge.operators.placement import DEFAULT_RADIUS
 from geomerge.operators.radius_join import radius_join
 from geomerge.operators.records import typed_records
 from geomerge.plans.checkpoints import measure
+from geomerge.plans.concurrency import run_together
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import first_rows
 from geomerge.sinks.store import TableStore
@@ -56,12 +57,12 @@ def nearest_join(spark: SparkSession, data_dir: str, radius: float = PLACE_RADIU
     places = open_places(spark, data_dir)
     records = with_position(_hit_log(spark, data_dir), "seq")
     attributes = places.features.selectExpr("oid", "name AS place_name", "hit AS place_hit", "score AS place_score")
-    per_position = (
-        FeatureIndex.of(places, radius)
-        .matches(records.groupBy("x", "y").count(), how="left")
-        .selectExpr("x", "y", "count", "match.oid", f"{rounded('match.distance')} AS distance_m")
-        .join(attributes, "oid", "left")
+    index, stored = run_together(spark, [lambda: FeatureIndex.of(places, radius), lambda: measure(attributes)])
+    matched = index.matches(records.groupBy("x", "y").count(), how="left").selectExpr(
+        "x", "y", "count", "match.oid", f"{rounded('match.distance')} AS distance_m"
     )
+    # All unmatched positions share the null oid, which is split like any other hot key.
+    per_position = lookup(matched, stored, ["oid"], costly=True)
     return lookup(records, per_position, ["x", "y"], counts="count").selectExpr(
         "seq", *attributes.columns, "distance_m"
     )
@@ -75,7 +76,7 @@ def split_matched(
     placed = index_places(spark, data_dir, radius).nearest(with_position(records, *records.columns))
     side = first_label({"no_position": "x IS NULL", "unmatched": "match IS NULL"}, "matched")
     sides = placed.selectExpr(*records.columns, f"{side} AS side")
-    stored = TableStore.at(spark, output).save("records", sides, partition_by=["side"])
+    stored = TableStore.at(spark, output).save("records", sides, partition_by="side")
     return stored.selectExpr("seq", "upload_id", "side")
 
 
@@ -102,8 +103,7 @@ def ambiguous_matches(spark: SparkSession, data_dir: str, margin: float = AMBIGU
         " if(next_site IS NULL, NULL, struct(next_site.steps, next_site.oid)))"
     )
     ambiguous = (
-        nearest_two.selectExpr("*", "winner.oid")
-        .join(twins, "oid", "left")
+        lookup(nearest_two.selectExpr("*", "winner.oid"), twins, ["oid"], costly=True)
         .where(f"{runner_up}.steps - winner.steps <= {margin * 1000}")
         .selectExpr(*positions.columns, "oid", f"{runner_up}.oid AS runner_up_oid")
     )

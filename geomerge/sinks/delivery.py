@@ -36,6 +36,16 @@ class EditTarget(Protocol):
         """
 
 
+class LayerTarget(EditTarget, Protocol):
+    """A target that also says what kind of layer it is, and shows what it holds."""
+
+    editable: bool
+    geometry_type: str
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The given columns of its features, at least of those that it has been sent."""
+
+
 def deliver(edits: DataFrame, target: EditTarget, store: TableStore, call_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Send one row per ``oid`` in calls of at most ``call_size``, and publish the result of every edit.
 
@@ -57,10 +67,20 @@ def deliver(edits: DataFrame, target: EditTarget, store: TableStore, call_size:
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """An existing folder that takes edits like a layer with 32-bit counters: it refuses an ``overflow``."""
+    """An existing folder that takes edits like a layer with 32-bit counters: it refuses an ``overflow``.
+
+    :param path: a URI, or a path that is mounted alike on the driver and all executors.
+    """
 
     path: str
     counter: str = "hit"
+    editable: bool = True
+    geometry_type: str = "POINT"
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The last accepted edit of each oid."""
+        edits = spark.read.schema(StructType(list(schema)).add("received_ns", "long")).parquet(self.path)
+        return first_rows(edits, ["oid"], ["received_ns DESC"]).drop("rank", "received_ns")
 
     def send(self, call_id: str, edits: pa.Table) -> list[str | None]:
         """Keep the accepted edits in a file named after their oids, which a repeated call replaces."""
@@ -80,8 +100,3 @@ class FolderTarget:
         if "://" in self.path:
             return pafs.FileSystem.from_uri(self.path)
         return pafs.LocalFileSystem(), os.path.abspath(self.path.removeprefix("file:"))
-
-
-def read_folder_target(spark: SparkSession, target: FolderTarget) -> DataFrame:
-    """What a folder target holds: the last accepted edit of each oid."""
-    return first_rows(spark.read.parquet(target.path), ["oid"], ["received_ns DESC"]).drop("rank", "received_ns")

@@ -1,27 +1,106 @@
-"""A layer as the table ``layer`` of a store."""
+"""A layer as the table ``layer`` of a store.
 
+A large layer is kept in one partition per *area*, a square of its coordinates. A load then reads and
+rewrites only the areas within its radius of its records, and takes the last oid from the version's notes.
+"""
+
+import math
 import uuid
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from geomerge.functions.sql import literal
+from geomerge.functions.geometry import EARTH_RADIUS, WGS84, XY, Point, degrees_across
+from geomerge.functions.metrics import FLOAT_MARGIN, Metric
+from geomerge.functions.sql import Sql, double, named
+from geomerge.plans.checkpoints import observed, watch
 from geomerge.sinks.store import Change, TableStore, Version, Write
-from geomerge.sources.layers import Layer
+from geomerge.sources.layers import GEOM, Layer
 
 LAYER = "layer"
-AREA = "stored_area"
 AREA_SIDE = 30
 UNLOCATED_AREA = "none"
 
+FEATURES_PER_AREA = 500_000
+"""A layer without a stated area side is divided once it has more features, and anew whenever it has quadrupled."""
+
 POINTS_NOTE = "points"
 """A note that changes whenever the layer's oids or points do."""
 
+_LAST_AREA = 2**20
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class StoredLayer(Layer):
+    """The layer of a version, or some of its ``areas``."""
+
+    version: Version
+    areas: Collection[str] | None = None
+
+    def last_oid(self) -> int:
+        return self.version.notes["last_oid"]
+
+    def around(self, points: DataFrame, radius: float, metric: Metric) -> Layer:
+        side = self.version.notes["area_side"]
+        if side is None or metric != self.metric or self.is_outgrown:
+            return self
+        corners = named(west="min(x)", east="max(x)", south="min(y)", north="max(y)")
+        boxes = points.where("x IS NOT NULL").groupBy(*named(area=_label(XY, side))).agg(*corners).drop("area")
+        rows: dict[int, list[int]] = {}
+        for label in self.version.partitions(LAYER) - {UNLOCATED_AREA}:
+            column, row = map(int, label.split(":"))
+            rows.setdefault(row, []).append(column)
+
+        areas = set()
+        for box in boxes.collect():
+            for west, east, south, north in _widened(*box, radius + FLOAT_MARGIN, self.srid):
+                across, up = _numbers(west, east, side), _numbers(south, north, side)
+                areas.update(f"{column}:{row}" for row in rows if row in up for column in rows[row] if column in across)
+        return self.as_of(self.version, areas)
+
+    @property
+    def is_outgrown(self) -> bool:
+        """Whether the next load should divide the layer into smaller areas."""
+        divide_at = self.version.notes["divide_at"]
+        return divide_at is not None and self.version.notes["features"] > divide_at
+
+    @staticmethod
+    def as_of(version: Version, areas: Collection[str] | None) -> "StoredLayer":
+        """Some areas of a version's layer, or all of it."""
+        return StoredLayer(version.read(LAYER, areas), version.notes["srid"], version=version, areas=areas)
+
+    def appending(self, features: DataFrame) -> Change:
+        """The change that adds new features and leaves all files as they are."""
+        return self._patch(features, "count(*)")
+
+    def replaced_by(self, features: DataFrame, *, inserts: bool) -> Change:
+        """The change that puts ``features`` in the place of these areas, leaving the files of all others."""
+        if self.is_outgrown and self.areas is None:
+            return whole_layer(Layer(features, self.srid), divided=True)
+        new = f"count_if(oid > {self.last_oid()}L)"
+        change = self._patch(features, new, replace_all=self.areas is None, replaces=self.areas or ())
+        return change if inserts else replace(change, notes={})
+
+    def _patch(self, features: DataFrame, new: Sql, **what_goes) -> Change:
+        notes = self.version.notes
+        write, figures = _write(Layer(features, self.srid), notes["area_side"], new=new, last_oid="max(oid)")
+
+        def totals() -> dict[str, int]:
+            taken = figures.get
+            last_oid = taken["last_oid"] if taken["new"] else notes["last_oid"]
+            return {"features": notes["features"] + taken["new"], "last_oid": last_oid}
+
+        return Change({LAYER: replace(write, **what_goes)}, {POINTS_NOTE: uuid.uuid4().hex}, late_notes=totals)
+
 
 def publish_layer(store: TableStore, layer: Layer, area_side: float | None = None) -> Version:
     """Publish all of a layer as the store's next version.
 
     :param area_side: if given, features are kept in one folder per square of this side, in coordinate
         units, and sorted by position inside it. Readers of an area or a circle then skip the rest.
+        Without it, the side follows the size of the layer.
     """
     return store.update(lambda _: whole_layer(layer, area_side))
 
@@ -33,33 +112,66 @@ def store_with_layer(path: str | None, initial: Layer) -> TableStore:
     return store
 
 
-def read_layer(version: Version, area: str | None = None) -> Layer:
+def read_layer(version: Version, area: str | None = None) -> StoredLayer:
     """The stored layer, or only the area with a label such as ``-2:0`` if it is stored by area."""
-    if area is not None:
-        return Layer(version.read(LAYER).where(f"{AREA} = {literal(area)}").drop(AREA), version.notes["srid"])
-    return Layer(version.read(LAYER).drop(AREA), version.notes["srid"], version.read_with_replaced(LAYER))
+    return StoredLayer.as_of(version, None if area is None else [area])
 
 
-def whole_layer(layer: Layer, area_side: float | None = None) -> Change:
-    """The change that replaces the stored layer."""
-    notes = {"srid": layer.srid, "area_side": area_side, POINTS_NOTE: uuid.uuid4().hex}
-    if area_side is None:
-        return Change({LAYER: Write(layer.features, replace_all=True)}, notes)
-    return Change({LAYER: Write(_by_area(layer, area_side), replace_all=True, partition_by=[AREA])}, notes)
+def whole_layer(layer: Layer, area_side: float | None = None, *, divided: bool = False) -> Change:
+    """The change that replaces the stored layer.
 
+    :param divided: without an ``area_side``, measure the layer now to find one, and not at the next load.
+    """
+    divide_at = None if area_side else FEATURES_PER_AREA
+    if divided and area_side is None:
+        area_side, divide_at = _side_for(layer)
+    write, figures = _write(layer, area_side, features="count(*)", last_oid="bigint(coalesce(max(oid), 0))")
+    notes = {"srid": layer.srid, "area_side": area_side, "divide_at": divide_at, POINTS_NOTE: uuid.uuid4().hex}
+    return Change({LAYER: replace(write, replace_all=True)}, notes, late_notes=lambda: figures.get)
 
-def layer_patch(base: Version, features: DataFrame, *, inserts: bool, updates: bool) -> Change:
-    """The change that stores new and updated features, leaving the files of all others as they are."""
-    key = ["oid"] if updates else []
-    notes = {POINTS_NOTE: uuid.uuid4().hex} if inserts else {}
-    if base.notes["area_side"] is None:
-        return Change({LAYER: Write(features, key=key)}, notes)
-    by_area = _by_area(Layer(features, base.notes["srid"]), base.notes["area_side"])
-    return Change({LAYER: Write(by_area, key=key, partition_by=[AREA])}, notes)
 
+def area_of(layer: Layer, side: float) -> Sql:
+    """The label of a feature's area."""
+    return f"if({layer.is_located}, {_label(GEOM, side)}, '{UNLOCATED_AREA}')"
 
-def _by_area(layer: Layer, side: float) -> DataFrame:
-    label = f"if({layer.is_located}, floor(geom.x / {side}) || ':' || floor(geom.y / {side}), '{UNLOCATED_AREA}')"
+
+def _write(layer: Layer, side: float | None, **figures: Sql) -> tuple[Write, Observation]:
+    if side is None:
+        rows, observation = watch(layer.features, **figures)
+        return Write(rows), observation
     # The oid lets a crowded area, or even a crowded point, spread over many tasks.
-    order = [AREA, "geom.y", "geom.x", "oid"]
-    return layer.features.selectExpr("*", f"{label} AS {AREA}").repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [F.expr(area_of(layer, side)), "geom.y", "geom.x", "oid"]
+    rows, observation = watch(layer.features.repartitionByRange(*order), **figures)
+    return Write(rows, partition_by=area_of(layer, side), order=order[1:]), observation
+
+
+def _side_for(layer: Layer) -> tuple[float, int]:
+    """A side at which the bulk of a layer fills its areas to a quarter, and the size at which they are full."""
+    spans = (f"approx_percentile({axis}, 0.99) - approx_percentile({axis}, 0.01)" for axis in XY)
+    points = layer.features.selectExpr(*(f"if({layer.is_located}, geom.{axis}, NULL) AS {axis}" for axis in XY))
+    figures = observed(points, features="count(*)", span=f"greatest({', '.join(spans)})")
+    full = 4 * figures["features"]
+    return (figures["span"] or AREA_SIDE) / math.sqrt(full / FEATURES_PER_AREA), full
+
+
+def _label(point: Point, side: float) -> Sql:
+    column, row = (f"floor(greatest(least({along} / {double(side)}, {_LAST_AREA}), -{_LAST_AREA}))" for along in point)
+    return f"{column} || ':' || {row}"
+
+
+def _numbers(low: float, high: float, side: float) -> range:
+    first, last = (math.floor(max(min(along / side, _LAST_AREA), -_LAST_AREA)) for along in (low, high))
+    return range(first, last + 1)
+
+
+def _widened(
+    west: float, east: float, south: float, north: float, reach: float, srid: int | None
+) -> Iterator[tuple[float, float, float, float]]:
+    """Boxes that hold everything within ``reach`` of a box, also across the 180th meridian and the poles."""
+    if srid != WGS84:
+        yield west - reach, east + reach, south - reach, north + reach
+        return
+    angle, farthest = math.degrees(reach / EARTH_RADIUS), max(abs(south), abs(north))
+    width = degrees_across(farthest, angle)
+    for turn in (-360, 0, 360):
+        yield west - width + turn, east + width + turn, south - angle, north + angle

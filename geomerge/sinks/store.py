@@ -4,32 +4,36 @@ A load must publish its layer and its record of finished payloads in one step, w
 writes cannot do. So Spark writes every change to a new folder, and one small file lists the folders
 that make up each table::
 
-    data/<unique id>/<table>/part-*.parquet
+    data/<unique id>/<table>/[stored_partition=<value>/]part-*.parquet
     versions/<number>/tables.json
 
-A version appears by renaming a folder to the next number, which only one writer can win. Like the
-checkpoints of Structured Streaming, this needs a file system with atomic renames.
+Rows are changed by writing their partitions anew. A version appears by renaming a folder to the next
+number, which only one writer can win. Like the checkpoints of Structured Streaming, this needs a file
+system with atomic renames.
 """
 
 import json
+import random
+import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geomerge.files import Folder
-from geomerge.functions.sql import named, quoted
+from geomerge.functions.sql import Sql
 from geomerge.plans.checkpoints import new_folder
 from geomerge.plans.concurrency import run_together
 
-MERGE_FACTOR = 8
-"""This many parts of equal age are rewritten as one, which keeps the number of parts logarithmic."""
+PARTITION = "stored_partition"
+"""The name of the partition folders. Their values are text, and are not a column of the table."""
 
-MAX_ATTEMPTS = 50
+_FIRST_WAIT_S, _LONGEST_WAIT_S = 0.02, 30
 
 
 class Conflict(RuntimeError):
@@ -38,12 +42,17 @@ class Conflict(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Write:
-    """Rows to add to a table. They replace all older rows, those with the same ``key``, or none."""
+    """Rows to add to a table. They replace all older rows, those of the partitions in ``replaces``, or none.
+
+    :param partition_by: a row's partition. It must not be null, and should have some thousands of values at most.
+    :param order: how the rows of a partition are sorted inside each file.
+    """
 
     rows: DataFrame
     replace_all: bool = False
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: Sql | None = None
+    replaces: Collection[str] = ()
+    order: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -52,35 +61,40 @@ class Change:
 
     :param notes: facts that hold from this version on, such as how far a stream has come.
     :param summary: called once the rows are written, for figures about this version alone.
+    :param late_notes: called once the rows are written, for notes that were measured meanwhile.
+    :param drops: tables that the next version does not have, unless they are written anew.
     """
 
     writes: Mapping[str, Write]
     notes: Mapping[str, Any] = field(default_factory=dict)
     summary: Callable[[], Mapping[str, Any]] = dict
+    late_notes: Callable[[], Mapping[str, Any]] = dict
+    drops: Collection[str] = ()
 
     def adding(self, **writes: Write) -> "Change":
         """This change with writes to further tables."""
-        return Change({**self.writes, **writes}, self.notes, self.summary)
+        return replace(self, writes={**self.writes, **writes})
 
     def noting(self, **notes: Any) -> "Change":
         """This change with further notes."""
-        return Change(self.writes, {**self.notes, **notes}, self.summary)
+        return replace(self, notes={**self.notes, **notes})
 
 
 @dataclass(frozen=True)
 class _Part:
-    """One folder of a table, holding the rows of ``changes`` writes."""
+    """What one write added to a table: its folder, and the subfolders in it that still count, if it has any."""
 
     folder: str
-    schema: dict
-    key: Sequence[str]
-    partition_by: Sequence[str]
-    changes: int
+    schema: str
+    subfolders: Sequence[str] | None
+
+    def paths(self, partitions: Collection[str] | None) -> list[str]:
+        if self.subfolders is None:
+            return [self.folder]
+        return [f"{self.folder}/{name}" for name in self.subfolders if partitions is None or _value(name) in partitions]
 
-    def read(self, store: "TableStore") -> DataFrame:
-        schema = StructType.fromJson(self.schema)
-        table = store.spark.read.schema(schema).parquet(f"{store.path}/{self.folder}")
-        return table.selectExpr(*map(quoted, schema.names)) if self.partition_by else table
+    def without(self, partitions: Collection[str]) -> "_Part":
+        return replace(self, subfolders=[name for name in self.subfolders if _value(name) not in partitions])
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,13 +110,20 @@ class Version:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of a table as of this version."""
-        return _current_rows(self.store, self._parts(table))
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table as of this version, or only those of some partitions. No other file is opened."""
+        wanted, by_schema = None if partitions is None else set(partitions), {}
+        for part in self._parts(table):
+            by_schema.setdefault(part.schema, []).extend(f"{self.store.path}/{path}" for path in part.paths(wanted))
+        tables = [
+            self.store.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
+            for schema, paths in by_schema.items()
+        ]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
-    def read_with_replaced(self, table: str) -> DataFrame:
-        """The rows of a table together with those that later writes have replaced, which takes no join."""
-        return _union([part.read(self.store) for part in self._parts(table)])
+    def partitions(self, table: str) -> set[str]:
+        """The partitions of a table that have rows."""
+        return {_value(name) for part in self._parts(table) for name in part.subfolders or ()}
 
     def _parts(self, table: str) -> Sequence[_Part]:
         if table not in self:
@@ -145,21 +166,25 @@ class TableStore:
         """Publish a version in which the given tables have exactly the given rows."""
         return self.update(lambda _: Change({name: Write(rows, replace_all=True) for name, rows in tables.items()}))
 
-    def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, table: str, rows: DataFrame, partition_by: Sql | None = None) -> DataFrame:
         """Publish a version in which one table has exactly the given rows, and return them as stored."""
         write = Write(rows, replace_all=True, partition_by=partition_by)
         return self.update(lambda _: Change({table: write})).read(table)
 
     def update(self, change_of: Callable[[Version], Change | None]) -> Version:
-        """Publish a change to the latest version, working it out anew whenever another writer was faster."""
-        for _ in range(MAX_ATTEMPTS):
+        """Publish a change to the latest version, working it out anew whenever another writer was faster.
+
+        It never gives up, since every lost race is progress for some other writer.
+        """
+        longest_wait = _FIRST_WAIT_S
+        while True:
             base = self.latest()
             change = change_of(base)
             try:
                 return self.publish(base, change) if change else base
             except Conflict:
-                continue
-        raise Conflict(f"gave up on {self.path} after {MAX_ATTEMPTS} attempts")
+                time.sleep(random.uniform(0, longest_wait))
+                longest_wait = min(2 * longest_wait, _LONGEST_WAIT_S)
 
     def publish(self, base: Version, change: Change) -> Version:
         """Publish the successor of ``base``.
@@ -168,12 +193,13 @@ class TableStore:
         """
         change_id, number = uuid.uuid4().hex, base.number + 1
         own_folder = f"data/{change_id}"
+        kept = {name: parts for name, parts in base.tables.items() if name not in change.drops}
         writers = [
-            partial(self._write_table, base.tables.get(name, []), write, f"{own_folder}/{name}")
+            partial(self._write_table, kept.get(name, []), write, f"{own_folder}/{name}")
             for name, write in change.writes.items()
         ]
-        tables = {**base.tables, **dict(zip(change.writes, run_together(self.spark, writers)))}
-        version = Version(self, number, tables, {**base.notes, **change.notes}, change.summary())
+        tables = {**kept, **dict(zip(change.writes, run_together(self.spark, writers)))}
+        version = Version(self, number, tables, {**base.notes, **change.notes, **change.late_notes()}, change.summary())
         parts = {name: [asdict(part) for part in table] for name, table in tables.items()}
         listing = json.dumps({"id": change_id, "tables": parts, "notes": version.notes, "summary": version.summary})
 
@@ -186,36 +212,24 @@ class TableStore:
         return version
 
     def _write_table(self, older: Sequence[_Part], write: Write, folder: str) -> list[_Part]:
-        parts = [*([] if write.replace_all else older), self._write_part(write, folder, 1)]
-        while len(parts) >= MERGE_FACTOR and parts[-MERGE_FACTOR].changes == parts[-1].changes:
-            youngest, changes = parts[-MERGE_FACTOR:], MERGE_FACTOR * parts[-1].changes
-            key = next((part.key for part in youngest if part.key), ())
-            rows = _current_rows(self, youngest).hint("rebalance", *write.partition_by)
-            merged = Write(rows, key=key, partition_by=write.partition_by)
-            parts[-MERGE_FACTOR:] = [self._write_part(merged, f"{folder}-{changes}", changes)]
-        return parts
-
-    def _write_part(self, write: Write, folder: str, changes: int) -> _Part:
-        write.rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(write.partition_by) or None)
-        return _Part(folder, write.rows.schema.jsonValue(), list(write.key), list(write.partition_by), changes)
-
-
-def _current_rows(store: TableStore, parts: Sequence[_Part]) -> DataFrame:
-    """The rows of the parts, which come oldest first, less those that a later part replaces."""
-    tables = [part.read(store) for part in parts]
-    replacing = [turn for turn, part in enumerate(parts) if part.key and turn > 0]
-    if not replacing:
-        return _union(tables)
-    key = parts[replacing[0]].key
-    in_turn = [table.selectExpr("*", f"{turn} AS _part") for turn, table in enumerate(tables)]
-    newer = _union([in_turn[turn] for turn in replacing]).groupBy(*key).agg(*named(_last_part="max(_part)"))
-    current = _union(in_turn).join(newer, list(key), "left").where("_last_part IS NULL OR _part >= _last_part")
-    return current.selectExpr(*map(quoted, _union(tables).columns))
+        if write.partition_by is None:
+            write.rows.write.parquet(f"{self.path}/{folder}")
+            subfolders = None
+        else:
+            labelled = write.rows.selectExpr("*", f"string({write.partition_by}) AS {PARTITION}")
+            in_order = labelled.sortWithinPartitions(PARTITION, *write.order)
+            in_order.write.parquet(f"{self.path}/{folder}", partitionBy=PARTITION)
+            subfolders = [name for name in self._folder.names_in(folder) if name.startswith(f"{PARTITION}=")]
+        if write.replace_all:
+            older = []
+        elif replaced := set(write.replaces):
+            older = [rest for part in older if (rest := part.without(replaced)).subfolders]
+        return [*older, _Part(folder, write.rows.schema.json(), subfolders)]
 
 
-def _listing(number: int) -> str:
-    return f"versions/{number}/tables.json"
+def _value(subfolder: str) -> str:
+    return unquote(subfolder.partition("=")[2])
 
 
-def _union(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+def _listing(number: int) -> str:
+    return f"versions/{number}/tables.json"

@@ -1,28 +1,53 @@
-"""A folder of files as a queue of payloads, read once or watched."""
+"""A folder of files as a queue of payloads.
+
+A file is known by its path, size and modification time, so new bytes under an old name are a new file, and a
+file is never too old to be noticed. Its ``payload_id`` is only its turn in the queue.
+"""
 
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.files import input_files
 from geomerge.functions.sql import Sql, literal
+from geomerge.plans.checkpoints import Measured, measure
+from geomerge.plans.windows import numbered
+
+FILE_IDENTITY = ["path", "size", "modified_us"]
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_NAME = "substring_index(path, '/', -1)"
 _FEED_FOLDER = literal(r"/feed_id=(-?[0-9]+)/")
 _SCHEME = literal(r"\A[^/]*/+")
 
 
+def path_of(uri: Sql) -> Sql:
+    """The path in a file's URI, without scheme and escapes."""
+    return f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), {_SCHEME}, '/')"
+
+
+@dataclass(frozen=True, eq=False)
+class Arrivals:
+    """The files that wait in a folder.
+
+    :param files: the columns of ``FILE_IDENTITY``, the ``number`` in the name, and the ``payload_id``.
+    :param payloads: the same files as a queue.
+    """
+
+    files: Measured
+    payloads: DataFrame
+
+
 @dataclass(frozen=True)
 class PayloadFolder:
     """Every file under ``path`` is one payload. Names that start with ``.`` or ``_`` are passed over.
 
+    Files take their turns in the order of modification time, and then of path. Senders should write a file
+    under a name that is passed over and then rename it, since a file that grows is taken for a new one.
+
     :param feed_id: the feed of all files. Without it, a file's feed is named by a folder ``feed_id=<id>``.
-    :param id_pattern: a regular expression whose first group finds the ``payload_id``, and so the queue
-        order, in a file's name. Any other file's id is a hash of its path and bytes. Its turn is then
-        arbitrary but the same on every run, and a name that is used again for new bytes is a new payload.
-    :param files_per_batch: the most files that one batch of a stream takes, oldest first.
+    :param id_pattern: a regular expression whose first group finds a number in a file's name. The numbers then
+        decide the order before anything else does. They may repeat, and files without one come last.
+    :param files_per_batch: the most files that are loaded and published at once. The others follow.
     """
 
     path: str
@@ -30,37 +55,43 @@ class PayloadFolder:
     id_pattern: str | None = None
     files_per_batch: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.files_per_batch is not None and self.files_per_batch < 1:
+            raise ValueError(f"a batch must take at least one file, got {self.files_per_batch}")
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The payloads now in the folder, empty files included."""
-        files = self._files(spark.read)
-        return self._as_payloads(files.selectExpr("_metadata.file_path AS uri", "content").union(_empty(files)))
-
-    def watch(self, spark: SparkSession) -> DataFrame:
-        """The stream of files with new names. Spark leaves out empty files; ``empty_payloads`` has them."""
-        reader = spark.readStream
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._as_payloads(self._files(reader).selectExpr("_metadata.file_path AS uri", "content"))
-
-    def empty_payloads(self, spark: SparkSession) -> DataFrame:
-        """The payloads of the files that have no bytes."""
-        return self._as_payloads(_empty(self._files(spark.read)))
-
-    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(str(self.path))
-
-    def _as_payloads(self, files: DataFrame) -> DataFrame:
-        path = f"regexp_replace(url_decode(replace(uri, '+', '%2B')), {_SCHEME}, '/')"
-        return files.selectExpr(f"{path} AS path", "substring_index(path, '/', -1) AS file_name", "content").selectExpr(
-            f"{self._payload_id} AS payload_id", f"{self._feed_id} AS feed_id", "file_name", "content AS body"
+        """All payloads now in the folder, empty files included, numbered from 1."""
+        return self.arrivals(spark).payloads
+
+    def arrivals(
+        self, spark: SparkSession, known: DataFrame | None = None, first_id: int = 1, at_most: int | None = None
+    ) -> Arrivals:
+        """The files that are not among the ``known``, numbered in their order from ``first_id``."""
+        scan = spark.read.load(str(self.path), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+        listed = _listing(scan) if known is None else _listing(scan).join(known, FILE_IDENTITY, "left_anti")
+        order = ["number IS NULL", "number", "modified_us", "path"]
+        in_turn = numbered(listed.selectExpr("*", f"{self._number} AS number"), order, "turn")
+        taken = in_turn if at_most is None else in_turn.where(f"turn < {at_most}")
+        files = measure(
+            taken.selectExpr("* EXCEPT (turn)", f"{first_id}L + turn AS payload_id"),
+            oldest="coalesce(min(if(size > 0, modified_us, NULL)), 0)",
+            newest="coalesce(max(modified_us), 0)",
         )
 
+        # The scan does not open the files outside this span of time.
+        oldest, newest = (f"timestamp_micros({files.figures[name]}L)" for name in ("oldest", "newest"))
+        bodies = scan.where(f"modificationTime >= {oldest} AND modificationTime <= {newest}")
+        filled = bodies.selectExpr(f"{path_of('_metadata.file_path')} AS path", "content").join(files.join_side, "path")
+        payloads = filled.unionByName(files.df.where("size = 0").selectExpr("*", "X'' AS content")).selectExpr(
+            "payload_id", f"{self._feed_id} AS feed_id", f"{_FILE_NAME} AS file_name", "content AS body"
+        )
+        return Arrivals(files, payloads)
+
     @property
-    def _payload_id(self) -> Sql:
-        hashed = "xxhash64(path, content)"
+    def _number(self) -> Sql:
         if self.id_pattern is None:
-            return hashed
-        return f"coalesce(try_cast(regexp_extract(file_name, {literal(self.id_pattern)}, 1) AS BIGINT), {hashed})"
+            return "bigint(NULL)"
+        return f"try_cast(regexp_extract({_FILE_NAME}, {literal(self.id_pattern)}, 1) AS BIGINT)"
 
     @property
     def _feed_id(self) -> Sql:
@@ -69,9 +100,17 @@ class PayloadFolder:
         return f"{int(self.feed_id)}L"
 
 
-def _empty(files: DataFrame) -> DataFrame:
-    """The files that are in the scan's own listing but give no row."""
-    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(input_files(files), pa.string())}))
-    key = f"regexp_replace(uri, {_SCHEME}, '/') AS uri"
-    scanned = files.selectExpr("_metadata.file_path AS uri").selectExpr(key)
-    return listed.selectExpr(key).join(scanned, "uri", "left_anti").selectExpr("uri", "X'' AS content")
+def _listing(scan: DataFrame) -> DataFrame:
+    """The identity of every file, without reading any.
+
+    An empty file gives the scan no row. It shows only in the scan's own index, which is made a table inside the
+    JVM and holds no times, so an empty file is known by its path alone.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    index = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(index, as_text).toDF(), spark)
+    filled = scan.selectExpr(
+        f"{path_of('_metadata.file_path')} AS path", "length AS size", "unix_micros(modificationTime) AS modified_us"
+    )
+    return uris.selectExpr(f"{path_of('value')} AS path").join(filled, "path", "left").fillna(0)

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.functions.charsets import decode_bytes
+from geomerge.functions.charsets import with_text
 from geomerge.functions.csv import CsvDialect, is_filled
-from geomerge.functions.sql import quoted
+from geomerge.functions.sql import literal, quoted
 from geomerge.plans.checkpoints import materialize
+from geomerge.plans.joins import lookup
 from geomerge.plans.windows import numbered
+from geomerge.sources.folders import PayloadFolder, path_of
 
 
 def read_large_csv(
@@ -18,10 +20,12 @@ def read_large_csv(
     dialect: CsvDialect = CsvDialect(),
     charset: str = "UTF-8",
     has_header: bool = False,
+    first_id: int = 1,
 ) -> DataFrame:
     """Text records for ``load_uploads`` or ``load_records``, with every file read by many tasks.
 
-    Each file is one upload. All fields of a line with too few values are null, so the load rejects it.
+    Each file is one upload, numbered from ``first_id`` in the order of modification time and then of path.
+    All fields of a line with too few values are null, so the load rejects it.
 
     :return: ``file``, ``upload_id``, ``seq`` (a struct of that id and the record's number) and ``fields``.
     """
@@ -31,18 +35,21 @@ def read_large_csv(
         spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
         .where(is_filled("value"))
         .selectExpr(
-            "_metadata.file_path AS file",
-            "xxhash64(_metadata.file_path) AS upload_id",
+            f"{path_of('_metadata.file_path')} AS file",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS line_id",
-            f"{decode_bytes('binary(value)', charset)} AS line",
+            "value",
         )
     )
+    files = PayloadFolder(path).arrivals(spark, first_id=first_id).files.df
+    uploads = files.selectExpr("path AS file", "payload_id AS upload_id", "size")
+    decoded = with_text(lines, "binary(value)", literal(charset), [charset]).drop("value")
+    lines = lookup(decoded, uploads, ["file"], "inner", counts="size")
     places = {name: place for place, name in enumerate(fields)}
     return (
         numbered(materialize(lines), ["block", "line_id"], "earlier", ["upload_id"])
         .selectExpr(
-            "file", "upload_id", f"earlier + {int(not has_header)} AS record_no", f"{dialect.values('line')} AS row"
+            "file", "upload_id", f"earlier + {int(not has_header)} AS record_no", f"{dialect.values('text')} AS row"
         )
         .where("record_no > 0")
         .selectExpr(

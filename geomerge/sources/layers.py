@@ -12,6 +12,7 @@ from geomerge.functions.geometry import WEB_MERCATOR, WGS84, Point, in_degree_ra
 from geomerge.functions.metrics import GEODESIC, PLANAR, Metric
 from geomerge.functions.numbers import is_finite
 from geomerge.functions.sql import Sql, first_label
+from geomerge.plans.checkpoints import observed
 from geomerge.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -43,13 +44,10 @@ class Layer:
 
     :param srid: the units of all points: ``WGS84``, ``WEB_MERCATOR``, or None for plain x and y.
         The ``srid`` stored in a point is kept but never trusted.
-    :param history: earlier and current states of the same features, if those are cheaper to read. Since
-        points never move, they serve wherever only ``oid`` and ``geom`` matter.
     """
 
     features: DataFrame
     srid: int | None = WGS84
-    history: DataFrame | None = None
 
     def __post_init__(self) -> None:
         types = dict(self.features.dtypes)
@@ -89,10 +87,13 @@ class Layer:
         """``located``, or why a feature is not: ``missing``, ``empty`` or ``out_of_range``."""
         return first_label({"located": self.is_located, "out_of_range": _FINITE, "missing": "geom IS NULL"}, "empty")
 
-    @property
-    def footprint(self) -> "Layer":
-        """A layer with the same oids and points, in which a feature may appear more than once."""
-        return self if self.history is None else Layer(self.history, self.srid)
+    def last_oid(self) -> int:
+        """The highest oid, or 0 if there is no feature."""
+        return observed(self.features.selectExpr("oid"), last="coalesce(max(oid), 0)")["last"]
+
+    def around(self, points: DataFrame, radius: float, metric: Metric) -> "Layer":
+        """A part of the layer with every feature in range of rows with ``x`` and ``y``. A plain table is one part."""
+        return self
 
     def points(self, *columns: Sql) -> DataFrame:
         """``oid``, ``x``, ``y`` and the given columns of the located features."""

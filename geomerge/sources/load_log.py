@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.sql import Sql
+from geomerge.sinks.store import TableStore
 from geomerge.sources.tables import read_table
 
+LOAD_LOG = "load_log"
+
 # The outcomes of a load. One that crashed has neither.
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -18,8 +21,10 @@ BY_START = ("unix_micros(started_at)", "load_id")
 
 
 def read_loads(spark: SparkSession, data_dir: str, *columns: Sql, where: Sql = "true") -> DataFrame:
-    """``load_id`` and ``columns`` of each logged load, once."""
-    return read_table(spark, data_dir, "load_log").where(where).selectExpr("load_id", *columns).distinct()
+    """``load_id`` and ``columns`` of each logged load, once, from a data folder or from a store that keeps a log."""
+    version = TableStore(spark, data_dir).latest()
+    log = version.read(LOAD_LOG) if LOAD_LOG in version else read_table(spark, data_dir, LOAD_LOG)
+    return log.where(where).selectExpr("load_id", *columns).distinct()
 
 
 def records_per_second(records: Sql, milliseconds: Sql) -> Sql:

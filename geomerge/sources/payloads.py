@@ -4,15 +4,16 @@ A *payload* is a row of ``payload_id``, ``feed_id``, ``file_name`` and ``body``.
 copies. Its *feed* says how to read it: ``file_type``, ``charset``, ``has_header`` and ``field_list``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions import json
-from geomerge.functions.charsets import DEFAULT_CHARSETS, decode_text
+from geomerge.functions.charsets import DEFAULT_CHARSETS, codec_of, with_text
 from geomerge.functions.csv import CsvDialect
 from geomerge.functions.sql import Sql, literal, once, quoted, struct
+from geomerge.plans.checkpoints import fits_broadcast, measure
 from geomerge.plans.partitions import is_small_input, spread
 
 CSV = "CSV"
@@ -31,6 +32,10 @@ class PayloadFormat:
     dialect: CsvDialect = CsvDialect()
     charsets: Sequence[str] = DEFAULT_CHARSETS
 
+    def __post_init__(self) -> None:
+        for charset in self.charsets:
+            codec_of(charset)
+
 
 def single_feed(
     spark: SparkSession, file_type: str, field_list: str, charset: str = "UTF-8", has_header: bool = False
@@ -48,22 +53,38 @@ def single_feed(
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each payload once."""
+    """Each payload once, by shuffling all of them."""
     return payloads.dropDuplicates(["payload_id"])
 
 
+def without_copies(payloads: DataFrame) -> DataFrame:
+    """Each payload of a stored table once. The ids are counted alone, and only repeated payloads are shuffled."""
+    if not is_small_input(payloads):
+        repeated = measure(payloads.groupBy("payload_id").count().where("count > 1").drop("count"))
+        if fits_broadcast(payloads.sparkSession, repeated.size_bytes):
+            unique, copies = (payloads.join(repeated.join_side, "payload_id", how) for how in ("anti", "semi"))
+            return unique.union(distinct_payloads(copies)) if repeated.rows else payloads
+    return distinct_payloads(payloads)
+
+
 def of_file_type(payloads: DataFrame, feeds: DataFrame, file_type: str) -> DataFrame:
     """The payloads of the feeds that send ``file_type``."""
     return payloads.join(feeds.where(f"file_type = {literal(file_type)}"), "feed_id", "left_semi")
 
 
-def decode_payloads(payloads: DataFrame, feeds: DataFrame, charsets: Sequence[str] = DEFAULT_CHARSETS) -> DataFrame:
-    """Each payload once, with its feed's settings and its ``text``, which is null for an unknown charset."""
-    queue = distinct_payloads(payloads)
+def decode_payloads(
+    payloads: DataFrame, feeds: DataFrame, charsets: Sequence[str] = DEFAULT_CHARSETS, *, by_id: bool = False
+) -> DataFrame:
+    """Each payload once, with its feed's settings and its ``text``, which is null for an unknown charset.
+
+    :param by_id: partition the payloads by id, so that their records, which are larger, need no shuffle to be
+        grouped by payload.
+    """
     if is_small_input(payloads):
-        queue = spread(queue, "payload_id", "feed_id")
-    with_feed = queue.join(feeds, "feed_id", "left")
-    return with_feed.selectExpr("*", once(text=decode_text("body", "charset", charsets)))
+        queue = distinct_payloads(spread(payloads, "payload_id"))
+    else:
+        queue = distinct_payloads(payloads) if by_id else without_copies(payloads)
+    return with_text(queue.join(feeds, "feed_id", "left"), "body", "charset", charsets)
 
 
 def payload_records(
@@ -71,13 +92,16 @@ def payload_records(
     feeds: DataFrame,
     fields: Sequence[str],
     form: PayloadFormat = PayloadFormat(),
-    carry: Sequence[str] = (),
+    carry: Mapping[str, Sql] | None = None,
+    *,
+    by_id: bool = False,
 ) -> DataFrame:
     """One row per record, and a single row without a record number for a payload that yields none.
 
     :param fields: the text columns to return. They are null if the feed does not list them, and on a
         CSV line with too few values. Of a name that is listed twice, the last value counts.
-    :param carry: further columns of ``feeds`` to put into ``_payload``.
+    :param carry: further fields of ``_payload``, from the columns of ``payloads`` and ``feeds``.
+    :param by_id: as for ``decode_payloads``.
     :return: ``fields``; ``_payload_id``; ``_feed_id``; ``_record_no``, from 1; ``_is_short``; and a struct
         ``_payload`` of ``readable`` and ``records``. A payload is not readable if its feed, file type or
         charset is unknown, a line is short, or its JSON is not objects with a scalar for each listed key.
@@ -87,11 +111,12 @@ def payload_records(
         for name in fields
     ]
     feeds = feeds.selectExpr("*", f"{FIELD_NAMES} AS _names", f"array({', '.join(places)}) AS _places")
-    parsed = decode_payloads(payloads, feeds, form.charsets).selectExpr("*", once(_rows=_rows(form.dialect)))
+    decoded = decode_payloads(payloads, feeds, form.charsets, by_id=by_id)
+    parsed = decoded.selectExpr("*", once(_rows=_rows(form.dialect)))
     payload = {
         "readable": "coalesce(forall(_rows, row -> size(row) >= size(_names)), false)",
         "records": "bigint(array_size(_rows))",
-        **{name: name for name in carry},
+        **(carry or {}),
     }
     return (
         parsed.selectExpr(

@@ -7,22 +7,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomerge.files import Folder, input_files
-from geomerge.plans.partitions import shuffle_partitions
+from geomerge.files import Folder
+from geomerge.plans.partitions import input_bytes, shuffle_partitions
 from geomerge.sources.tables import read_table
 
-DEFAULT_BATCHES = 3
+MIN_BATCHES = 3
+BATCH_BYTES_PER_PARTITION = 32 * 2**20
+"""By default a batch holds this much stored data for each shuffle partition, so its size follows the cluster's."""
 
 _READY = "_READY"
 
 
-def replay(table: DataFrame, order: str, path: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def replay(table: DataFrame, order: str, path: str, batches: int | None = None) -> DataFrame:
     """Stream all rows of ``table`` in about ``batches`` micro-batches that follow one another in ``order``.
 
     The rows are first copied to ``path`` as files that each hold one range of the order. A file stream
     takes the oldest files first, so their modification times are set to follow the ranges. A complete
     copy is reused, which lets a stopped stream resume from its checkpoint.
     """
+    if batches is None:
+        batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(table)
+        batches = max(MIN_BATCHES, math.ceil(input_bytes(table) / batch_bytes))
     if batches < 1:
         raise ValueError(f"a replay needs at least one batch, got {batches}")
     spark = table.sparkSession
@@ -47,14 +52,13 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, output: str, wit
 
 
 def _write_ranges(table: DataFrame, order: str, folder: Folder, batches: int) -> int:
-    spark = table.sparkSession
     ranges = batches * math.ceil(shuffle_partitions(table) / batches)
     # The row id lets a value that is repeated very often spread over several ranges.
     spread = table.selectExpr("*", "monotonically_increasing_id() AS _row").repartitionByRange(ranges, order, "_row")
     spread.drop("_row").write.parquet(folder.path)
 
-    files = input_files(spark.read.schema(table.schema).parquet(folder.path))
-    names = sorted((uri.rsplit("/", 1)[1] for uri in files), key=lambda name: (len(name), name))
+    parts = (name for name in folder.names_in(".") if name.startswith("part-"))
+    names = sorted(parts, key=lambda name: (len(name), name))
     first_second = int(time.time()) - len(names)
     for position, name in enumerate(names):
         folder.set_modified(name, (first_second + position) * 1000)

@@ -22,6 +22,8 @@ SCHEMAS = {
         operation string, field_list string, update_list string, spatial_reference string,
         batch_size int, radius int""",
 }
+SCHEMAS["survey_feeds"] = f"{SCHEMAS['feeds']}, spatial_reference string, radius int"
+SCHEMAS["survey_payloads"] = SCHEMAS["payloads"]
 
 
 def table_path(data_dir: str, name: str) -> str:

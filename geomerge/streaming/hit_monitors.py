@@ -1,7 +1,7 @@
 """Live figures from the hit log, against a layer of places that does not change.
 
 Every record counts however late it is, so no watermark could ever release state. The stored tables are
-the state instead, and each batch rewrites only the rows it touches.
+the state instead, and each batch reads and rewrites only the days, areas or ranges of oids it touches.
 
 Each ``start_*`` function takes a live stream. Each ``stream_*`` function backfills: it replays the hit
 log of a data folder through the same job, into the store at ``output`` or a new one in the shared folder.
@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from geomerge.functions.sql import Sql, named
-from geomerge.functions.times import utc_hour
+from geomerge.functions.times import utc_day, utc_hour
 from geomerge.hits import PLACE_RADIUS, at_places, totals_at_places, valid_hits
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.plans.checkpoints import Measured, materialize, measure
 from geomerge.plans.joins import lookup
-from geomerge.plans.windows import first_rows, with_preceding
+from geomerge.plans.windows import with_preceding
+from geomerge.sinks.layers import AREA_SIDE
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.replay import replay_table
-from geomerge.streaming.runner import CATCH_UP, Trigger, accumulate, finish, start
+from geomerge.streaming.runner import CATCH_UP, Trigger, accumulate, finish, rewrite, start, touched_rows
 
 HOURLY_HITS = "hourly_hits"
 UNKNOWN_LOCATIONS = "unknown_locations"
@@ -32,6 +33,8 @@ COUNTERS = "counters"
 THRESHOLDS = (100, 1_000, 10_000, 2**31)
 """Counter values worth an alert. The last no longer fits a 32-bit field."""
 
+OIDS_PER_PARTITION = 1_000_000
+
 
 def start_hourly_hits(
     records: DataFrame, places: Layer, store: TableStore, radius: float = PLACE_RADIUS, trigger: Trigger = CATCH_UP
@@ -42,15 +45,24 @@ def start_hourly_hits(
     def step(batch: DataFrame, base: Version) -> Change:
         hits = valid_hits(batch.where("logged_at IS NOT NULL"), f"{utc_hour('logged_at')} AS hour_start")
         totals = totals_at_places(hits, index, ["hour_start"], records="1", hits="hit")
-        return accumulate(base, HOURLY_HITS, totals, ["oid", "hour_start"], records="sum(records)", hits="sum(hits)")
+        key, day = ["oid", "hour_start"], utc_day("hour_start")
+        return accumulate(base, HOURLY_HITS, totals, key, day, records="sum(records)", hits="sum(hits)")
 
     return start(records, store, HOURLY_HITS, step, trigger)
 
 
 def start_unknown_locations(
-    records: DataFrame, places: Layer, store: TableStore, radius: float = PLACE_RADIUS, trigger: Trigger = CATCH_UP
+    records: DataFrame,
+    places: Layer,
+    store: TableStore,
+    radius: float = PLACE_RADIUS,
+    trigger: Trigger = CATCH_UP,
+    area_side: float = AREA_SIDE,
 ) -> StreamingQuery:
-    """Keep a review list of the positions that have no place in range."""
+    """Keep a review list of the positions that have no place in range.
+
+    :param area_side: a new store keeps the list in one partition per square of so many degrees.
+    """
     index = FeatureIndex.of(places, radius)
     combined = {
         "first_seq": "min(first_seq)",
@@ -64,7 +76,10 @@ def start_unknown_locations(
     def step(batch: DataFrame, base: Version) -> Change:
         hits = valid_hits(batch, "seq AS first_seq", "seq AS last_seq", "1 AS records", "name", "logged_at")
         positions = hits.groupBy("x", "y").agg(*named(**combined))
-        return accumulate(base, UNKNOWN_LOCATIONS, index.unmatched(positions), ["x", "y"], **combined)
+        side = base.notes.get("review_area_side", area_side)
+        area = f"floor(x / {side}) || ':' || floor(y / {side})"
+        change = accumulate(base, UNKNOWN_LOCATIONS, index.unmatched(positions), ["x", "y"], area, **combined)
+        return change.noting(review_area_side=side)
 
     return start(records, store, UNKNOWN_LOCATIONS, step, trigger)
 
@@ -88,21 +103,28 @@ def start_counter_alerts(
     index = FeatureIndex.of(places, radius)
     levels = f"array({', '.join(f'{value}L' for value in sorted(set(thresholds)))})"
     # ``reached`` is the highest value that needs no further alert: the stored count, or the last threshold.
-    initial = places.features.selectExpr(
-        "oid", "bigint(coalesce(hit, 0)) AS counter", "counter AS reached", "0L AS batches"
-    )
+    initial = places.features.selectExpr("oid", "bigint(coalesce(hit, 0)) AS counter", "counter AS reached")
+    oid_range = f"oid DIV {OIDS_PER_PARTITION}"
 
     def step(batch: DataFrame, base: Version) -> Change:
         applied = at_places(valid_hits(batch, "seq"), index)
-        totals = measure(applied.groupBy("oid").agg(*named(added="sum(hit)", climb="sum(greatest(hit, 0))")))
-        states = initial.union(base.read_with_replaced(COUNTERS)) if COUNTERS in base else initial
-        touched = measure(first_rows(lookup(states, totals, ["oid"], "inner"), ["oid"], ["batches DESC"]))
+        sums = applied.groupBy("oid").agg(*named(added="sum(hit)", climb="sum(greatest(hit, 0))"))
+        totals, stored = touched_rows(base, COUNTERS, sums, oid_range)
+        # A range of oids is copied from the layer when it is first touched.
+        ranges = totals.figures["partitions"]
+        new_ranges = set(ranges) - base.partitions(COUNTERS) if COUNTERS in base else ranges
+        states = initial.where(f"{oid_range} IN ({', '.join(new_ranges)})" if new_ranges else "false")
+        states = states if stored is None else states.union(stored)
+
+        touched = measure(lookup(states, totals, ["oid"], "inner"))
         alerts = materialize(_first_crossings(applied, touched, levels))
         highest = alerts.groupBy("oid").agg(*named(alerted="max(threshold)"))
-        updated = touched.df.join(highest, "oid", "left").selectExpr(
-            "oid", "counter + added AS counter", "greatest(reached, alerted) AS reached", "batches + 1 AS batches"
+        updated = (
+            states.join(totals.join_side, "oid", "left")
+            .join(highest, "oid", "left")
+            .selectExpr("oid", "counter + coalesce(added, 0) AS counter", "greatest(reached, alerted) AS reached")
         )
-        return Change({ALERTS: Write(alerts), COUNTERS: Write(updated, key=["oid"])})
+        return Change({ALERTS: Write(alerts), COUNTERS: rewrite(updated, oid_range, ranges)})
 
     return start(records, store, ALERTS, step, trigger)
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from geomerge.catalog.documents import ADDRESS, current_documents, layers_by_name, usable_documents
-from geomerge.sinks.store import Change, TableStore, Version, Write
+from geomerge.plans.partitions import shuffle_partitions
+from geomerge.sinks.store import Change, TableStore, Version
 from geomerge.sources.replay import replay_table
-from geomerge.streaming.runner import CATCH_UP, Trigger, finish, start
+from geomerge.streaming.runner import CATCH_UP, Trigger, accumulate, finish, start
 
 INVENTORY = "inventory"
 
@@ -18,8 +19,10 @@ def start_layer_inventory(docs: DataFrame, store: TableStore, trigger: Trigger =
     older page that arrives later cannot bring removed layers back.
     """
 
-    def step(changed: DataFrame, _: Version) -> Change:
-        return Change({INVENTORY: Write(changed, key=ADDRESS)})
+    def step(changed: DataFrame, base: Version) -> Change:
+        buckets = base.notes.get("server_buckets", shuffle_partitions(changed))
+        change = accumulate(base, INVENTORY, changed, list(ADDRESS), f"pmod(xxhash64(server_url), {buckets})")
+        return change.noting(server_buckets=buckets)
 
     current = current_documents(usable_documents(docs.where("service <> ''")).drop("folders", "services"))
     return start(current, store, INVENTORY, step, trigger, output_mode="update")

@@ -1,5 +1,7 @@
 """Daily figures of each feed from the live log of loads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,10 +33,12 @@ def start_feed_throughput(log: DataFrame, store: TableStore, trigger: Trigger =
     def step(batch: DataFrame, base: Version) -> Change:
         shares = (f"{value} AS {name}" for name, value in _SHARE_OF_A_LOAD.items())
         loads = batch.selectExpr("load_id", "feed_id", f"{utc_day('started_at')} AS load_date", *shares)
-        loads = unseen(loads, base.read(COUNTED_LOADS), "load_id").df if COUNTED_LOADS in base else loads.distinct()
-        daily = loads.groupBy(*_DAY).agg(*named(**totals))
-        counted = Write(loads.selectExpr("load_id"))
-        return accumulate(base, DAILY_LOADS, daily, _DAY, **totals).adding(**{COUNTED_LOADS: counted})
+        counted = partial(base.read, COUNTED_LOADS) if COUNTED_LOADS in base else partial(loads.where, "false")
+        new = unseen(loads, counted, "load_id", base.notes.get("last_load_id", -(2**63)))
+        daily = new.df.groupBy(*_DAY).agg(*named(**totals))
+        change = accumulate(base, DAILY_LOADS, daily, _DAY, "trunc(load_date, 'month')", **totals)
+        ids = Write(new.df.selectExpr("load_id"))
+        return change.adding(**{COUNTED_LOADS: ids}).noting(last_load_id=new.figures["high"])
 
     return start(log, store, DAILY_LOADS, step, trigger)
 

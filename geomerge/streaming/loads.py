@@ -18,18 +18,21 @@ from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Operation, Rule
 from geomerge.plans.checkpoints import measure
 from geomerge.plans.joins import lookup
+from geomerge.plans.partitions import shuffle_partitions
 from geomerge.sinks.layers import LAYER, read_layer, store_with_layer
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.folders import PayloadFolder
 from geomerge.sources.layers import open_assets, open_places
 from geomerge.sources.replay import replay_table
 from geomerge.sources.tables import read_table
-from geomerge.streaming.runner import CATCH_UP, Trigger, finish, start
+from geomerge.streaming.runner import CATCH_UP, Trigger, finish, poll, rewrite, start, touched_rows
 
 APPLIED = "applied"
 """The stored table with the number of ``records`` that each batch applied to each ``oid``."""
 PASSED = "passed"
 """The stored table of the payloads that were not resends."""
+DIGESTS = "digests"
+"""The stored table of what each feed has sent, partitioned by buckets of the digest."""
 
 
 def start_payload_load(
@@ -41,19 +44,21 @@ def start_payload_load(
     reading: Reading = Reading(),
     trigger: Trigger = CATCH_UP,
     name: str = "payloads",
+    keep_log: bool = False,
 ) -> StreamingQuery:
     """Load arriving payloads, from a stream of rows or a watched folder, into the store's layer.
 
-    A ``payload_id`` that the store has a status for is ignored. Streams that share a store need
-    different names.
+    A ``payload_id`` that the store has a status for is ignored. A folder is compared with the store's table of
+    files at every trigger, since Spark's file stream would miss files that are old or that reuse a name.
+    Streams that share a store need different names.
     """
-    is_folder = isinstance(source, PayloadFolder)
 
-    def step(batch: DataFrame, base: Version) -> Change | None:
-        payloads = batch.union(source.empty_payloads(batch.sparkSession)) if is_folder else batch
-        return QueueLoad(payloads, feeds, rule, matching, reading).change_of(base)
+    def load_of(payloads: DataFrame | PayloadFolder) -> QueueLoad:
+        return QueueLoad(payloads, feeds, rule, matching, reading, keep_log)
 
-    return start(source.watch(store.spark) if is_folder else source, store, name, step, trigger)
+    if isinstance(source, PayloadFolder):
+        return poll(store, name, lambda: load_of(source).run(store), trigger)
+    return start(source, store, name, lambda batch, base: load_of(batch).change_of(base), trigger)
 
 
 def start_record_load(
@@ -70,15 +75,21 @@ def start_record_load(
         load = load_records(read_layer(base), batch, rule, matching)
         updates = load.merged.edits.updates
         if updates is None:
-            return load.as_patch(base)
+            return load.as_patch()
         applied = updates.groupBy("oid").agg(*named(records="count(*)"))
-        return load.as_patch(base).adding(**{APPLIED: Write(applied)})
+        return load.as_patch().adding(**{APPLIED: Write(applied)})
 
     return start(records, store, name, step, trigger)
 
 
-def start_resend_filter(payloads: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-    """Pass on each payload unless its feed has sent the same bytes before, going by their SHA-256 digest."""
+def start_resend_filter(
+    payloads: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP, buckets: int | None = None
+) -> StreamingQuery:
+    """Pass on each payload unless its feed has sent the same bytes before, going by their SHA-256 digest.
+
+    :param buckets: how many partitions a new store keeps its digests in, by default one per shuffle partition.
+        A batch reads one for each of its payloads at most, and never a stored body.
+    """
     kind = ["feed_id", "digest"]
     rest = ", ".join(name for name in payloads.columns if name not in kind)
 
@@ -88,11 +99,14 @@ def start_resend_filter(payloads: DataFrame, store: TableStore, trigger: Trigger
             .groupBy(*kind)
             .agg(*named(first=f"min_by(struct({rest}), payload_id)"))
         )
-        if PASSED in base:
-            offered = measure(firsts)
-            resent = lookup(base.read(PASSED).selectExpr(*kind), offered.part(*kind), kind, "left_semi")
-            firsts = offered.df.join(resent, kind, "left_anti")
-        return Change({PASSED: Write(firsts.selectExpr("first.*", *kind))})
+        count = base.notes.get("digest_buckets", buckets or shuffle_partitions(batch))
+        bucket = f"pmod(xxhash64(digest), {count})"
+        offered, known = touched_rows(base, DIGESTS, firsts, bucket)
+        new = offered.df
+        if known is not None:
+            new = new.join(measure(lookup(known, offered.part(*kind), kind, "left_semi")).join_side, kind, "left_anti")
+        writes = {PASSED: Write(new.selectExpr("first.*", *kind)), DIGESTS: rewrite(new.selectExpr(*kind), bucket)}
+        return Change(writes, {"digest_buckets": count})
 
     return start(payloads, store, PASSED, step, trigger)
 

@@ -4,16 +4,17 @@ Spark may hand a batch to its sink again after a failure, and adding to a counte
 each batch publishes its id together with its rows, and a batch whose id is already there is skipped.
 """
 
+import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from geomerge.functions.sql import Sql, named
-from geomerge.plans.checkpoints import measure
-from geomerge.plans.joins import lookup
+from geomerge.plans.checkpoints import Measured, measure, new_folder
 from geomerge.session import CLEAN_CHECKPOINTS
 from geomerge.sinks.store import Change, TableStore, Version, Write
 
@@ -70,13 +71,40 @@ def finish(query: StreamingQuery, store: TableStore) -> Version:
     return store.latest()
 
 
-def accumulate(base: Version, table: str, rows: DataFrame, key: list[str], **combined: Sql) -> Change:
-    """The change that folds a batch's rows, one per key, into a stored table. Other keys are not rewritten.
+def poll(store: TableStore, name: str, action: Callable[[], object], trigger: Trigger = CATCH_UP) -> StreamingQuery:
+    """Run an action at every trigger. It must tell from the store alone what is left to do."""
+    clock = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    writer = clock.writeStream.foreachBatch(lambda *_: action()).trigger(**trigger)
+    return writer.start(checkpointLocation=new_folder(store.spark, f"{name}-clock"))
 
-    :param combined: for each further column, an aggregate over the stored row and the new one.
+
+def touched_rows(base: Version, table: str, rows: DataFrame, partition: Sql) -> tuple[Measured, DataFrame | None]:
+    """A batch's rows, with the ``partitions`` that they fall in as a figure, and the stored rows of just those."""
+    new = measure(rows, partitions=f"to_json(collect_set(string({partition})))")
+    new = replace(new, figures={"partitions": json.loads(new.figures["partitions"])})
+    return new, base.read(table, new.figures["partitions"]) if table in base else None
+
+
+def rewrite(rows: DataFrame, partition: Sql, partitions: Collection[str] = ()) -> Write:
+    """Rows in the place of some partitions, in as few files as their size allows."""
+    together = rows.selectExpr("*", f"{partition} AS _partition").hint("rebalance", "_partition").drop("_partition")
+    return Write(together, partition_by=partition, replaces=partitions)
+
+
+def accumulate(
+    base: Version, table: str, rows: DataFrame, key: list[str], partition: Sql, /, **combined: Sql
+) -> Change:
+    """The change that folds a batch's rows, one per key, into the partitions of a stored table that they fall in.
+
+    :param partition: an expression over the key.
+    :param combined: for each further column, an aggregate over the stored row and the new one. Without any,
+        the new row takes the stored one's place.
     """
-    if table in base:
-        new = measure(rows)
-        both = lookup(base.read(table), new.part(*key), key, "left_semi").unionByName(new.df)
-        rows = both.groupBy(*key).agg(*named(**combined))
-    return Change({table: Write(rows, key=key)})
+    new, stored = touched_rows(base, table, rows, partition)
+    if stored is None:
+        rows = new.df
+    elif combined:
+        rows = stored.unionByName(new.df).groupBy(*key).agg(*named(**combined))
+    else:
+        rows = stored.join(new.part(*key).join_side, key, "left_anti").unionByName(new.df)
+    return Change({table: rewrite(rows, partition, new.figures["partitions"])})
