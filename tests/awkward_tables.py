@@ -65,6 +65,24 @@ FEEDS = [
 ]
 WORKING_FEEDS = 10
 
+# The columns of FEEDS, then the spatial reference and the radius.
+SURVEY_FEEDS = [
+    ("CSV", "Shift_JIS", False, "ADD OR EDIT", "name;x;y;z;stock;volume", "-stock;+volume;name", "WebMercator", None),
+    ("JSON", "Shift_JIS", False, "ADD OR EDIT", "name;x;y;z;stock;volume", "+stock", "Wgs84", 25),
+    ("JSON", "GBK", False, "ADD OR EDIT", "name;x;y;z;stock;volume", "-stock;+volume", None, 4),
+    ("CSV", "EUC-KR", True, "EDIT", "x;y;name;volume", "volume;name", None, 1000),
+    ("JSON", "UTF-32BE", False, "ADD OR EDIT", "x;y;name;stock", None, "WebMercator", 0),
+    ("CSV", "UTF-32LE", None, "ADD", "y;x;z;name", None, "WebMercator", 10),
+    ("CSV", "windows-1252", False, "EDIT", "name;latitude;longitude;stock", "-stock", "WebMercator", 20),
+    ("CSV", "UTF-8", False, "ADD", "x;y", None, "LocalGrid", 10),
+    ("CSV", "UTF-8", False, "ADD", "x;y", None, None, -1),
+    ("CSV", "UTF-8", False, "ADD", "x;y", "x", None, None),
+    ("CSV", "UTF-8", False, "ADD", "x;y;hit", None, None, None),
+    ("CSV", "X-NONE", False, "ADD", "x;y", None, None, None),
+]
+FIT_SURVEY_FEEDS = 7
+_FEED_COLUMNS = ("file_type", "charset", "has_header", "operation", "field_list", "update_list")
+
 ODD_JSON = [
     "",
     " \r\n\t",
@@ -173,12 +191,11 @@ class _Maker(random.Random):
         return [row] * self.mostly(1, [2, 5])
 
     def feeds(self):
-        columns = ("file_type", "charset", "has_header", "operation", "field_list", "update_list")
         for feed_id, settings in enumerate(FEEDS):
             yield {
                 "feed_id": feed_id,
                 "feed_name": self.mostly(f"feed-{feed_id}", [None]),
-                **dict(zip(columns, settings)),
+                **dict(zip(_FEED_COLUMNS, settings)),
             }
 
     def payloads(self):
@@ -208,6 +225,37 @@ class _Maker(random.Random):
                 }
             )
 
+    def survey_feeds(self):
+        for feed_id, settings in enumerate(SURVEY_FEEDS):
+            named = dict(zip([*_FEED_COLUMNS, "spatial_reference", "radius"], settings))
+            yield {"feed_id": feed_id, "feed_name": f"survey-{feed_id}", **named}
+
+    def survey_payloads(self):
+        for number in range(220):
+            feed_id = self.mostly(self.randrange(FIT_SURVEY_FEEDS), range(len(SURVEY_FEEDS)), 0.2)
+            file_type, charset, has_header, _, field_list, _, reference, _ = SURVEY_FEEDS[feed_id]
+            readings = [self.reading(reference) for _ in range(self.choice([0, 1, 2, 5]))]
+            readings += [{**reading, "z": "9"} for reading in self.mostly([], [readings], 0.3)]
+            records = [[(name, reading.get(name, "1")) for name in field_list.split(";")] for reading in readings]
+            header = field_list * bool(has_header)
+            text = self.json_text(records) if file_type == "JSON" else self.csv_text(records, header)
+            body = (self.mostly("", ["\ufeff"]) + text).encode(charset.replace("X-NONE", "UTF-8"), "ignore")
+            body = self.mostly(body, [body[:-1], body.replace(b"A", b"\xff"), body.replace(b"l", b"\x81")], 0.2)
+            row = {"payload_id": number, "feed_id": feed_id, "file_name": "walk", "sent_at": START, "body": body}
+            yield from self.with_copies(row)
+
+    def reading(self, reference: str | None) -> dict:
+        x, y = 261600 + 4 * self.randrange(130), 6249447 + 4 * self.randrange(-2, 8)
+        longitude, latitude = math.degrees(x / 6378137) + 1e-6, math.degrees(math.atan(math.sinh(y / 6378137))) + 1e-6
+        point = {"x": longitude, "y": latitude} if reference == "Wgs84" else {"x": x, "y": y}
+        return {
+            **{name: repr(value) for name, value in {**point, "longitude": longitude, "latitude": latitude}.items()},
+            # The last bytes of these characters are those of a backslash or a bracket in Shift_JIS or GBK.
+            "name": self.choice(["Avel", "表ソ", "能", "乗", "ゾ", "한글", "Brüm €"]),
+            "stock": self.mostly(self.choice(GOOD_INTEGERS), BAD_INTEGERS, 0.03),
+            "volume": self.choice(GOOD_NUMBERS),
+        }
+
     def json_text(self, records) -> str:
         def as_value(text: str) -> str:
             return text if text in ("1", "0.25") else json.dumps(text, ensure_ascii=self.random() < 0.5)

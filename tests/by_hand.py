@@ -81,6 +81,19 @@ def typed(record: dict) -> dict:
     return {**values, "error": "position" if not positioned else errors[0] if errors else None}
 
 
+def typed_reading(record: dict, reference: str | None) -> dict:
+    """A survey record's values with its point in Web Mercator and its ``error``."""
+    has_xy = record.get("x") is not None and record.get("y") is not None
+    x, y = (number(record.get(name)) for name in (("x", "y") if has_xy else ("longitude", "latitude")))
+    values = {"stock": integer(record.get("stock")), "volume": number(record.get("volume"))}
+    values |= {"z": number(record.get("z"))} if has_xy else {}
+    is_bad = None in (x, y) or any(record.get(name) is not None and values[name] is None for name in values)
+    if not is_bad and (reference == "Wgs84" or not has_xy):
+        if not (is_bad := abs(x) > 180 or abs(y) >= 90):
+            x, y = 6_378_137 * math.radians(x), 6_378_137 * math.log(math.tan(math.pi / 4 + math.radians(y) / 2))
+    return {"z": None, **values, "name": record.get("name"), "x": x, "y": y, "error": is_bad}
+
+
 @dataclass
 class Payload:
     """A queued file with its feed's settings, which are empty if the feed is unknown."""
@@ -88,24 +101,29 @@ class Payload:
     row: dict
     feed: dict
 
+    fields, charsets = FIELDS, CHARSETS
+
     def __post_init__(self):
         self.id = self.row["payload_id"]
         self.names = self.feed.get("field_list", "").split(";")
         charset = self.feed.get("charset")
-        self.text = self.row["body"].decode(charset, "replace").removeprefix("﻿") if charset in CHARSETS else None
+        self.text = self.row["body"].decode(charset, "replace").removeprefix("﻿") if charset in self.charsets else None
         self.texts = self._texts()
         self.readable = self.texts is not None and None not in self.texts
         self.records = [
-            {**typed(texts), "origin_id": self.id, "record_no": record_no}
+            {**self._typed(texts), "origin_id": self.id, "record_no": record_no}
             for record_no, texts in enumerate(self.texts if self.readable else [], start=1)
         ]
         faults = {
             "unreadable": not self.readable,
-            "header": set(self.names) - set(FIELDS),
+            "header": set(self.names) - set(self.fields),
             "value": any(record["error"] for record in self.records),
         }
         self.reason = next((reason for reason, found in faults.items() if found), None)
 
+    def _typed(self, texts: dict) -> dict:
+        return typed(texts)
+
     def _texts(self) -> list[dict | None] | None:
         """The text fields of each record, None for a short line, or None altogether."""
         if self.text is None or self.feed["file_type"] not in ("CSV", "JSON"):
@@ -122,10 +140,20 @@ class Payload:
         return None if objects is None or any(None in record.values() for record in records) else records
 
 
-def queue_of(folder: str) -> list[Payload]:
-    feeds = {feed["feed_id"]: feed for feed in rows_of(folder, "feeds")}
-    rows = {row["payload_id"]: row for row in rows_of(folder, "payloads")}
-    return [Payload(row, feeds.get(row["feed_id"], {})) for _, row in sorted(rows.items())]
+class SurveyPayload(Payload):
+    """A queued file of readings."""
+
+    fields = ("x", "y", "z", "latitude", "longitude", "name", "stock", "volume")
+    charsets = (*CHARSETS, "Shift_JIS", "GBK", "EUC-KR", "UTF-32BE", "UTF-32LE", "windows-1252")
+
+    def _typed(self, texts: dict) -> dict:
+        return typed_reading(texts, self.feed["spatial_reference"])
+
+
+def queue_of(folder: str, prefix: str = "", kind: type[Payload] = Payload) -> list[Payload]:
+    feeds = {feed["feed_id"]: feed for feed in rows_of(folder, f"{prefix}feeds")}
+    rows = {row["payload_id"]: row for row in rows_of(folder, f"{prefix}payloads")}
+    return [kind(row, feeds.get(row["feed_id"], {})) for _, row in sorted(rows.items())]
 
 
 class PlainLayer:
@@ -153,6 +181,7 @@ class PlainLayer:
             feature = None if operation == "ADD" else self.nearest(record)
             if feature:
                 update(feature, record, updates)
+                feature.setdefault("matched_by", set()).add(record.get("origin_id"))
             else:
                 self._append({**record, "origin": "new", "oid": self.features[-1]["oid"] + 1 if self.features else 1})
         return True

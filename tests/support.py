@@ -49,11 +49,14 @@ def plan_of(df: DataFrame) -> str:
 
 
 def assert_same_rows(actual: DataFrame, expected: list[dict]) -> None:
-    """The same columns in the same order, and the same rows in any order, with doubles equal to 12 digits."""
+    """The same columns in the same order, and the same rows in any order, with doubles equal to 12 digits.
+
+    Values must be of one kind as well: 1 is neither 1.0 nor true.
+    """
     if expected:
         assert actual.columns == list(expected[0])
     found, wanted = _in_order(collected(actual)), _in_order(expected)
-    differences = [(a, b) for a, b in zip(found, wanted) if a != b and not all(map(_same, a, b))]
+    differences = [(a, b) for a, b in zip(found, wanted) if not all(map(_same, a, b))]
     assert not differences[:3]
     assert len(found) == len(wanted)
 
@@ -70,4 +73,4 @@ def _sortable(value) -> tuple[bool, str]:
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-8) or (math.isnan(a) and math.isnan(b))
-    return a == b
+    return a == b and (isinstance(a, bool), isinstance(a, float)) == (isinstance(b, bool), isinstance(b, float))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from geomerge import TableStore
-from geomerge.sinks.delivery import FolderTarget, deliver, read_folder_target
+from geomerge.sinks.delivery import FolderTarget, deliver
 from tests.support import frame
 
 COUNTERS = {1: 5, 2: 2**31, 3: -(2**31), 4: 2**31 - 1, 5: -(2**31) - 1, 6: 0, 7: 1}
@@ -21,7 +21,7 @@ def test_a_refusal_affects_no_other_edit_and_a_repeat_changes_nothing(spark, edi
         results = deliver(edits, target, TableStore(spark, new_output()), call_size=3)
     assert sorted(row["count"] for row in results.groupBy("call_id").count().collect()) == [1, 3, 3]
     assert dict(results.where("NOT accepted").select("oid", "error").collect()) == {2: "overflow", 5: "overflow"}
-    assert dict(read_folder_target(spark, target).collect()) == {oid: COUNTERS[oid] for oid in (1, 3, 4, 6, 7)}
+    assert dict(target.read(spark, edits.schema).collect()) == {oid: COUNTERS[oid] for oid in (1, 3, 4, 6, 7)}
     assert spark.read.parquet(target.path).count() == 5
 
 

@@ -16,7 +16,7 @@ from geomerge import (
     read_large_csv,
 )
 from geomerge.functions import json
-from geomerge.functions.charsets import decode_text
+from geomerge.functions.charsets import decode_text, with_text
 from geomerge.functions.numbers import to_integer, to_number
 from geomerge.functions.sql import literal
 from geomerge.reports.payloads import csv_records, json_records
@@ -58,9 +58,19 @@ def test_utf_16_follows_its_byte_order_mark(spark):
     assert evaluate(spark, decode_text("input", "'UTF-16'", ["UTF-16"]), bodies, "binary") == ["é"] * 3
 
 
-def test_other_multi_byte_charsets_are_refused():
+def test_multi_byte_charsets_are_decoded_beside_the_others(spark):
+    rows = [
+        (b"\x95\x5c;\xff\x83\x5c\x83", "Shift_JIS", "表;\ufffdソ\ufffd"),
+        (b"\x81\x5c\xff;\x81;", "GBK", "乗\ufffd;\ufffd;"),
+        ("\ufeff😀".encode("utf-32-le") + b"\xff" * 4, "UTF-32LE", "😀\ufffd"),
+        ("é".encode(), "UTF-8", "é"),
+        (b"a", "EUC-KR", None),
+    ]
+    table = frame(spark, rows, "body binary, charset string, expected string")
+    decoded = with_text(table, "body", "charset", ["UTF-8", "Shift_JIS", "GBK", "UTF-32LE"]).collect()
+    assert [row.text for row in decoded] == [row.expected for row in decoded]
     with pytest.raises(ValueError):
-        decode_text("input", "charset", ["Shift_JIS"])
+        decode_text("body", "charset", ["Shift_JIS"])
 
 
 @pytest.mark.parametrize(("separator", "quote"), [(";", '"'), ("|", "'"), ("\t", "$"), ("^", "\\"), ("d", "é")])
@@ -99,8 +109,8 @@ def test_a_folder_is_a_queue_that_includes_its_empty_files(spark, tmp_path):
     for name, body in {"7 relevé+%20.csv": b"a", "8 vide é+.csv": b"", "other.csv": b"b", "_partial": b"c"}.items():
         (tmp_path / "feed_id=4" / name).write_bytes(body)
     rows = PayloadFolder(tmp_path, id_pattern=r"^(\d+) ").read(spark).orderBy("file_name").collect()
-    assert rows[:2] == [(7, 4, "7 relevé+%20.csv", b"a"), (8, 4, "8 vide é+.csv", b"")]
-    assert [row[1:] for row in rows[2:]] == [(4, "other.csv", b"b")]
+    assert rows[:2] == [(1, 4, "7 relevé+%20.csv", b"a"), (2, 4, "8 vide é+.csv", b"")]
+    assert rows[2:] == [(3, 4, "other.csv", b"b")]
 
 
 def test_records_can_be_scanned_from_a_folder(spark, tmp_path):

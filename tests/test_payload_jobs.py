@@ -1,14 +1,21 @@
 """Reading and loading the payload queue gives what doing it by hand does."""
 
+import time
 from collections import Counter
 
+import pytest
+
 from geomerge import TableStore
 from geomerge.jobs import payload_jobs
 from geomerge.reports import payloads as reports
+from geomerge.reports.load_log import load_throughput
+from geomerge.sinks.delivery import FolderTarget
+from geomerge.sources.tables import read_table
 from geomerge.streaming.loads import stream_ingest, stream_merge
 from tests.by_hand import (
     FIELDS,
     PlainLayer,
+    SurveyPayload,
     csv_values,
     feed_rule,
     integer,
@@ -17,6 +24,8 @@ from tests.by_hand import (
     places_after,
     queue_of,
     scalar,
+    summed,
+    units,
 )
 from tests.support import assert_same_rows, collected, rows_of
 
@@ -163,6 +172,86 @@ def test_each_payload_follows_its_own_feed(spark, on_all_tables, new_output):
         assert version.summary["records"] == sum(len(payload.records) for payload in loaded)
 
 
+def test_each_survey_feed_has_its_own_reference_radius_and_charset(spark, on_all_tables):
+    @on_all_tables
+    def check(folder):
+        assets, attributes = PlainLayer(rows_of(folder, "assets"), 0, units), {"name", "stock", "volume"}
+        for payload in queue_of(folder, "survey_", SurveyPayload):
+            if payload.reason is None and (rule := feed_rule(payload)):
+                assets.radius = 10 if payload.feed["radius"] is None else payload.feed["radius"]
+                updates = [entry for entry in rule[1] if entry.lstrip("+-") in attributes]
+                is_known = payload.feed["spatial_reference"] in (None, "Wgs84", "WebMercator")
+                if is_known and assets.radius >= 0 and (updates == rule[1] or not payload.feed["update_list"]):
+                    assets.load(payload.records, rule[0], updates)
+        columns = ("origin", "origin_id", "record_no", "oid", "x", "y", "z", "name", "stock", "volume")
+        assert_same_rows(payload_jobs.run_survey_feeds(spark, folder), assets.rows(*columns))
+
+
+def test_the_log_of_a_load_is_one_that_the_reports_can_read(spark, on_all_tables, new_output):
+    @on_all_tables
+    def check(folder):
+        places, totals, expected, output = PlainLayer(rows_of(folder, "places"), 10), Counter(), [], new_output()
+        for payload in queue_of(folder):
+            rule, applied = payload.reason is None and feed_rule(payload), None
+            if rule and places.load(payload.records, *rule):
+                is_summed = rule[0] != "ADD" and all(entry[0] in "+-" for entry in rule[1])
+                applied = len(summed(payload.records, []) if is_summed else payload.records)
+            totals[payload.row["feed_id"]] += applied or 0
+            expected.append(
+                {
+                    "load_id": payload.id,
+                    **{name: payload.row[name] for name in ("feed_id", "file_name")},
+                    "operation": payload.feed.get("operation", ""),
+                    "payload_bytes": len(payload.row["body"]),
+                    "status": "FAILED" if applied is None else "SUCCESS",
+                    "records": applied,
+                    "total_records": totals[payload.row["feed_id"]],
+                }
+            )
+        started = time.monotonic()
+        log = payload_jobs.log_feed_loads(spark, folder, output)
+        elapsed_ms, durations = 1000 * (time.monotonic() - started), [row["duration_ms"] for row in collected(log)]
+        assert min(durations) >= 0 and 0 < sum(durations) <= elapsed_ms
+        assert_same_rows(payload_jobs.log_feed_loads(spark, folder, output).drop("duration_ms"), expected)
+        stored = TableStore(spark, output).latest().read("load_log")
+        assert stored.dtypes == read_table(spark, folder, "load_log").dtypes
+        assert load_throughput(spark, output).count() == sum(row["records"] is not None for row in expected)
+
+
+def test_a_refused_edit_fails_the_payloads_behind_it(spark, on_all_tables, awkward_dir, new_output):
+    @on_all_tables
+    def check(folder):
+        queue, expected, output = queue_of(folder), [], new_output()
+        features = places_after(folder, queue, ("ADD OR EDIT", ["+hit"])).features
+        for payload in queue:
+            made = [place for place in features if (place["origin"], place["origin_id"]) == ("new", payload.id)]
+            touched = [place for place in features if place in made or payload.id in place.get("matched_by", ())]
+            accepted = [place for place in touched if -(2**31) <= (place["hit"] or 0) < 2**31]
+            reason = "unsound" if payload.reason else "write" if accepted != touched else None
+            expected.append(
+                {
+                    "payload_id": payload.id,
+                    "status": "FAILED" if reason else "SUCCESS",
+                    "reason": reason,
+                    "accepted": len(accepted),
+                    "refused": len(touched) - len(accepted),
+                    "inserted": sum(place in made for place in accepted),
+                    "target_hit": sum(place["hit"] or 0 for place in accepted),
+                }
+            )
+        assert folder != awkward_dir or any(row["reason"] == "write" for row in expected)
+        assert_same_rows(payload_jobs.deliver_payload_load(spark, folder, output, call_size=40), expected)
+        failed = [payload.row for payload, row in zip(queue, expected) if row["reason"]]
+        assert_same_rows(TableStore(spark, output).latest().read("rejected").drop("reason", "fault"), failed)
+
+
+@pytest.mark.parametrize("fault", [{"editable": False}, {"geometry_type": "POLYGON"}])
+def test_nothing_is_sent_to_an_unusable_target(spark, awkward_dir, tmp_path, fault):
+    with pytest.raises(ValueError, match="editable layer of points"):
+        payload_jobs.deliver_payload_load(spark, awkward_dir, target=FolderTarget(str(tmp_path), **fault))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_preview_lists_exactly_the_places_that_would_differ(spark, on_all_tables):
     def differs(old, new) -> bool:
         return old != new and str(old) != str(new)

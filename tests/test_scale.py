@@ -4,21 +4,30 @@ import itertools
 import random
 from functools import partial
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 
-from geomerge import PLANAR
+from geomerge import PLANAR, Matching, Rule, TableStore, load_records, load_uploads, publish_layer, read_layer
 from geomerge.cli import JOBS
 from geomerge.operators.chunks import with_chunks
 from geomerge.operators.nearest import FeatureIndex
-from geomerge.operators.radius_join import near_pairs
+from geomerge.operators.radius_join import near_pairs, radius_join
 from geomerge.plans.checkpoints import shared_folder
 from geomerge.plans.concurrency import run_together
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import numbered, with_preceding
-from tests.support import assert_same_rows, collected, frame, plan_of
-
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from geomerge.sources.layers import open_places
+from geomerge.sources.payloads import without_copies
+from geomerge.sources.tables import read_table
+from geomerge.streaming.runner import accumulate
+from tests.support import assert_same_rows, collected, frame, layer_of, plan_of
+
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+}
 FOREIGN_SESSION = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}
 
 
@@ -75,6 +84,65 @@ def test_a_cell_full_of_positions_is_joined_in_several_tasks(spark, settings):
         assert largest_task_share(pairs) < 0.3
 
 
+@pytest.mark.parametrize("spacing", [0, 0.0001], ids=["one point", "one cell"])
+def test_a_crowd_of_features_is_joined_in_several_tasks(spark, settings, spacing):
+    settings(AS_IF_LARGE)
+    probes = spark.range(9).selectExpr("id AS seq", "id / 9 AS x", "1D AS y")
+    features = spark.range(0, 20_000, numPartitions=1).selectExpr("id AS oid", f"id * {spacing}D AS x", "0D AS y")
+    for pairs in (radius_join(probes, features, 10, PLANAR), near_pairs(probes, features, 10, PLANAR)):
+        assert pairs.count() == 180_000
+        assert largest_task_share(pairs) < 0.3
+
+
+def test_the_null_key_of_unmatched_rows_is_joined_in_several_tasks(spark, settings):
+    settings(AS_IF_LARGE)
+    facts = spark.range(0, 60_000, numPartitions=1).selectExpr("id", "if(id % 10 = 0, id, NULL) AS oid")
+    assert largest_task_share(lookup(facts, spark.range(100).toDF("oid"), ["oid"], costly=True)) < 0.3
+
+
+def test_only_repeated_payloads_are_shuffled(spark):
+    payloads = spark.range(2_000_000).selectExpr("greatest(id, 9) AS payload_id", "binary('made up') AS body")
+    once = without_copies(payloads)
+    assert once.selectExpr("count(*)", "min(payload_id)").first() == (1_999_991, 9)
+    assert "LeftAnti" in plan_of(once).partition("Exchange")[0]
+
+
+def test_the_rows_read_for_a_small_batch_do_not_grow_with_the_history(spark, new_output, monkeypatch):
+    opened = set()
+
+    def recording(action):
+        return lambda df: opened.update(map(unquote, df.inputFiles())) or action(df)
+
+    def rows_read(towns: int) -> int:
+        store, table = TableStore(spark, new_output()), spark.range(towns * 100).selectExpr("id", "1L AS n")
+        publish_layer(store, layer_of(spark, [(i, i // 100 * 5 + 2, 1 + i % 100 / 50) for i in range(towns * 100)]), 5)
+        base = store.update(lambda base: accumulate(base, "totals", table, ["id"], "id DIV 100", n="sum(n)"))
+        batch = frame(spark, [(1, "1", "2", "1")], "seq bigint, latitude string, longitude string, hit string")
+        opened.clear()
+        with monkeypatch.context() as patch:
+            for action in ("checkpoint", "collect"):
+                patch.setattr(type(batch), action, recording(getattr(type(batch), action)))
+            patch.setattr(type(batch), "write", property(recording(type(batch).write.fget)))
+            load_records(read_layer(base), batch, Rule("ADD OR EDIT", "+hit")).publish(store)
+            new = table.where("id < 3")
+            store.update(lambda base: accumulate(base, "totals", new, ["id"], "id DIV 100", n="sum(n)"))
+        return spark.read.schema("oid bigint").parquet(*opened).count()
+
+    assert rows_read(2) == rows_read(20) == 200
+
+
+@pytest.mark.parametrize(("operation", "python_steps"), [("ADD", 0), ("EDIT", 0), ("ADD OR EDIT", 1)])
+def test_no_step_of_a_merge_has_a_nested_loop_or_a_single_task(spark, given_dirs, monkeypatch, operation, python_steps):
+    records, plans = read_table(spark, given_dirs[0], "hit_records"), []
+    checkpoint = type(records).checkpoint
+    monkeypatch.setattr(type(records), "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    load = load_uploads(open_places(spark, given_dirs[0]), records, Rule(operation, "+hit;name"), Matching(1000))
+    plans.append(plan_of(load.merged.layer.features))
+    assert not [step for step in ("Cartesian", "NestedLoop", "SinglePartition") if step in "".join(plans)]
+    assert sum("Arrow" in plan or "Python" in plan for plan in plans) == python_steps
+    assert operation != "ADD" or (len(plans) == 3 and "rangepartitioning" not in "".join(plans))
+
+
 def test_a_small_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(spark.range(10**9), spark.range(10), ["id"]))
 

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from geomerge import QueueLoad, Rule, TableStore, publish_layer, read_layer, store_with_layer
+from geomerge import Matching, QueueLoad, Rule, TableStore, load_payloads, publish_layer, read_layer, store_with_layer
 from geomerge.plans.concurrency import run_together
-from geomerge.sinks.store import MERGE_FACTOR, Change, Conflict, Write
+from geomerge.sinks.store import Change, Conflict, Write
 from geomerge.sources.layers import open_places
 from geomerge.sources.payloads import single_feed
-from tests.support import frame, layer_of, plan_of
+from tests.support import frame, layer_of
 
 
 @pytest.fixture
@@ -66,16 +66,60 @@ def test_racing_updates_all_take_effect(spark, store):
     assert store.latest().notes == {"count": 30}
 
 
-def test_keyed_and_appended_rows_survive_the_merging_of_parts(spark, store):
-    expected, changes = {}, MERGE_FACTOR + 2
-    for turn in range(changes):
-        rows = {turn % 4: turn, turn + 10: turn}
-        expected.update(rows)
-        table = frame(spark, rows.items(), "key int, value int")
-        version = store.update(lambda _: Change({"keyed": Write(table, key=["key"]), "log": Write(table)}))
-    assert sorted(version.read("keyed").collect()) == sorted(expected.items())
-    assert version.read("log").count() == 2 * changes
-    assert len(version.tables["keyed"]) == len(version.tables["log"]) == 3
+def test_a_write_replaces_only_the_partitions_that_it_names(spark, store):
+    turns = [([("a:1", 1), ("b/2", 1), ("c", 1)], []), ([("a:1", 2)], []), ([("b/2", 3)], ["b/2", "c"])]
+    for rows, replaces in turns:
+        write = Write(frame(spark, rows, "key string, value int"), partition_by="key", replaces=replaces)
+        version = store.update(lambda _: Change({"table": write}))
+    assert sorted(version.read("table").collect()) == [("a:1", 1), ("a:1", 2), ("b/2", 3)]
+    assert version.partitions("table") == {"a:1", "b/2"}
+    assert len(version.read("table", ["b/2"]).inputFiles()) == 1
+    assert version.read("table", ["c"]).collect() == []
+
+
+def test_success_always_means_that_the_edits_are_in_the_layer(spark, store):
+    layer, first, second = layer_of(spark, [(1, 0, 0, "known", 0)]), (1, "0;0;1"), (2, "0;0;10")
+
+    def load(into, payload):
+        plan = counter_load(spark, payload)
+        return load_payloads(into, plan.payloads, plan.feeds, Rule("EDIT", "+hit"))
+
+    def outcome():
+        version = store.latest()
+        return read_layer(version).features.first().hit, sorted(row[0] for row in version.read("statuses").collect())
+
+    for prepared in [load(layer, first)] * 2:
+        prepared.publish(store)
+        assert outcome() == (1, [1])
+    load(layer, second).publish(store)
+    assert outcome() == (10, [2])
+
+    on_stored = load(read_layer(store.latest()), first)
+    on_stored.publish(store)
+    with pytest.raises(Conflict):
+        on_stored.publish(store)
+    counter_load(spark, first, second).run(store)
+    assert outcome() == (11, [1, 2])
+
+
+def test_a_load_finds_features_across_the_borders_of_areas_and_rewrites_no_others(spark, store):
+    spots = [(179.9999, 0.0), (29.99999, 29.99999), (100.0, 89.99999), (-100.0, -50.0)]
+    before = publish_layer(store, layer_of(spark, [(oid, *spot, "", 0) for oid, spot in enumerate(spots)]), 30)
+    load = counter_load(spark, (1, "-0.00001;-180;1\n30;30;2\n89.99999;-80;3\n60;60;4"))
+    load.matching = Matching(20)
+    after = load.run(store)
+    assert dict(read_layer(after).features.select("oid", "hit").collect()) == {0: 1, 1: 2, 2: 3, 3: 0, 4: 4}
+    assert read_layer(after, "-4:-2").features.inputFiles() == read_layer(before, "-4:-2").features.inputFiles()
+    assert (after.notes["features"], after.notes["last_oid"]) == (5, 4)
+
+
+def test_a_layer_that_has_grown_is_divided_into_areas(spark, store, monkeypatch):
+    monkeypatch.setattr("geomerge.sinks.layers.FEATURES_PER_AREA", 20)
+    publish_layer(store, layer_of(spark, [(oid, oid, 0, "", 0) for oid in range(40)]))
+    for number in (1, 2):
+        version = counter_load(spark, (number, "0;3;1")).run(store)
+    assert len(version.partitions("layer")) > 1 and not read_layer(version).is_outgrown
+    assert version.read("layer").selectExpr("count(*)", "sum(hit)").first() == (40, 2)
 
 
 def test_a_layer_comes_back_exactly_and_by_area(spark, store, awkward_dir):
@@ -89,7 +133,7 @@ def test_a_layer_comes_back_exactly_and_by_area(spark, store, awkward_dir):
     assert area.count() == places.features.where(
         "geom.x >= 0 AND geom.x < 30 AND geom.y >= 30 AND geom.y < 60"
     ).count() > 0
-    assert "PartitionFilters: [isnotnull(stored_area" in plan_of(area)
+    assert len({file.rsplit("/", 1)[0] for file in area.inputFiles()}) == 1
 
 
 def test_racing_upserts_create_a_new_place_only_once(spark, new_output):

@@ -106,11 +106,10 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, new_output):
     folder, feed = PayloadFolder(inbox, feed_id=1, id_pattern=r"(\d+)"), single_feed(
         spark, "CSV", "latitude;longitude;hit"
     )
-    for arrivals in [{1: "5;5;1", 2: "5;5;x"}, {3: ""}, {4: "5;5;10"}]:
+    for arrivals in [{1: "5;5;1", 2: "5;5;x"}, {3: ""}, {4: "5;5;10"}, {}]:
         for number, text in arrivals.items():
             (inbox / f"{number}.csv").write_text(text)
         version = finish(loads.start_payload_load(folder, feed, store, Rule("ADD OR EDIT", "+hit")), store)
-        forget_last_commit(store)
     assert read_layer(version).features.select("oid", "hit").collect() == [(1, 11)]
     statuses = sorted(version.read("statuses").select("payload_id", "status").collect())
     assert statuses == [(1, "SUCCESS"), (2, "FAILED"), (3, "SUCCESS"), (4, "SUCCESS")]
