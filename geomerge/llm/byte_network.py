@@ -87,7 +87,8 @@ class ByteNetwork:
             lengths = random.integers(self._span, self._span + 4 * design.window_bytes, (len(rows), 1))
             batch = np.where(np.arange(design.window_bytes) < lengths, windows[rows], PADDING)
             rate = design.learning_rate * (1 - step / (design.steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for weights, gradient, mean, square in zip(self.weights, self.gradients(batch, labels[rows]), means, squares):
+            gradients = self.gradients(batch, labels[rows])
+            for weights, gradient, mean, square in zip(self.weights, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
                 weights -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -97,7 +97,8 @@ def with_secrets(
         raise ValueError("reach must be positive")
     text = F.coalesce(column(text_column).cast("string"), F.lit(""))
     # Parts belong to an id and a hash of the text, so that rows which share an id are still told apart.
-    identity = [F.coalesce(column(id_column).cast("string"), F.lit("")).alias("doc_id"), F.xxhash64(text).alias("content")]
+    doc_id = F.coalesce(column(id_column).cast("string"), F.lit(""))
+    identity = [doc_id.alias("doc_id"), F.xxhash64(text).alias("content")]
     parts = materialize(_parts(docs.select(*identity, text.alias("text")), kinds))
 
     span = F.struct("start", "order", "kind", "end", "linked")
@@ -109,8 +110,8 @@ def with_secrets(
     found = measure(reported.groupBy(*_TEXT).agg(in_order.alias("spans")))
 
     kept = [column(name) for name in docs.columns if name.lower() != output_column.lower()]
-    rows = docs.select(*identity, F.struct(*kept).alias("row"))
-    return rows.join(found.join_side, _TEXT, "left").select("row.*", F.coalesce("spans", F.array()).alias(output_column))
+    rows = docs.select(*identity, F.struct(*kept).alias("row")).join(found.join_side, _TEXT, "left")
+    return rows.select("row.*", F.coalesce("spans", F.array()).alias(output_column))
 
 
 def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:

@@ -181,7 +181,7 @@ def with_originals(captures: DataFrame) -> DataFrame:
     """Add ``original``: for a revisit the ``response`` and ``metadata`` of the capture that it refers to, else null."""
     stored = materialize(captures.withColumn("revisited", F.col("response.refers_to")))
     revisits = stored.where("revisited IS NOT NULL")
-    originals = stored.select(F.col("capture_id").alias("revisited"), F.struct("response", "metadata").alias("original"))
+    originals = stored.selectExpr("capture_id AS revisited", "struct(response, metadata) AS original")
     wanted = originals.join(revisits.groupBy("revisited").count(), "revisited")
     resolved = lookup(revisits, wanted, ["revisited"], counts="count")
     return resolved.unionByName(stored.where("revisited IS NULL"), allowMissingColumns=True).drop("revisited")
@@ -211,7 +211,8 @@ def _capture(page: dict, date: str, level: int) -> bytes:
         return warc_format.compressed_record({**head, **fields, "Content-Type": content_type}, block, level)
 
     def companion(kind: str, content_type: str, block: bytes) -> bytes:
-        return record(kind, _record_id(kind, page_id, url, content), content_type, block, {"WARC-Concurrent-To": own_id})
+        record_id = _record_id(kind, page_id, url, content)
+        return record(kind, record_id, content_type, block, {"WARC-Concurrent-To": own_id})
 
     host, _, resource = uri.partition("#")[0].partition("://")[2].partition("/")
     request = f"GET /{resource} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()

@@ -35,7 +35,8 @@ def strong_spans(text: str | None) -> list[str]:
 
 def test_strong_secrets_are_those_that_python_finds(spark, corpus_dir, tmp_path):
     chance = random.Random(8)
-    pieces = [*"=: \"'\n😀é", "Token", "API_KEY=", "passwd: ", "ſecret=", "toKen=", "AKIA", "short", ACCESS, HEX, HEX[1:]]
+    pieces = [*"=: \"'\n😀é", "Token", "API_KEY=", "passwd: ", "ſecret=", "toKen="]
+    pieces += ["AKIA", "short", ACCESS, HEX, HEX[1:]]
     texts = [doc["text"] for doc in rows_of(corpus_dir, "documents")]
     texts += ["".join(chance.choices(pieces, k=size)) for size in [*[25] * 300, 30_000]]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
