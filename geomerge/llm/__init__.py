@@ -1 +1,18 @@
-"""Operators that prepare training text for language models."""
+"""Operators that prepare training text for language models. Nothing else in the library depends on them.
+
+=================== ====================================================================
+``warc``            web archives in and out, with their records assembled into captures
+``language``        language identification by a byte convolutional network
+``jaccard``         near-duplicate documents, by an exact join of shingle sets
+``passages``        passages that repeat, exactly or nearly, across documents
+``range_join``      near-duplicate embeddings, by an exact cosine join
+``decontamination`` benchmark text in documents
+``credentials``     secrets, including credentials made of several parts
+``token_counts``    token counts through a lasting cache
+``token_files``     token ids as Parquet files that can be read selectively
+``packing``         documents packed into training sequences
+``jobs``            each of these over a whole table of a data folder
+=================== ====================================================================
+
+Import from the modules themselves, so that a task loads only the libraries that its operator needs.
+"""

@@ -22,7 +22,7 @@ from geomerge.llm.tasks import column, ship_library
 from geomerge.plans.checkpoints import materialize
 
 AUTOMATON_BYTES = 2**20
-"""The benchmark text in one automaton, which is broadcast. A worker needs about 500 times as much memory for it."""
+"""The benchmark text in one automaton, which is broadcast. A worker needs about 350 times as much memory for it."""
 
 _SPAN = pa.struct({"first_word": pa.int64(), "end_word": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 _OVERLAP = pa.struct(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geomerge.llm import jobs
+from geomerge.llm.__main__ import main
 from geomerge.llm.decontamination import is_contaminated, with_benchmark_overlap
 from tests.llm.support import documents, lower_ascii
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -49,6 +50,11 @@ def test_the_report_equals_the_search_by_hand_and_takes_no_shuffle(spark, corpus
     assert_same_rows(report, expected)
 
 
+def test_the_command_line_writes_the_report(spark, corpus_dir, new_output):
+    main(["benchmark_contamination", corpus_dir, output := new_output()])
+    assert spark.read.parquet(output).count() == len(rows_of(corpus_dir, "documents"))
+
+
 @pytest.mark.parametrize("automaton_bytes", [1000, 25])
 def test_questions_and_answers_are_located_in_the_original_text(spark, automaton_bytes):
     # Made up for the test.
