@@ -10,9 +10,13 @@ below the bounds that the set sizes give, and is never computed:
 3. Each block, cut into tiles if it is large, is multiplied with itself over all of its columns. A pair that meets
    in several blocks counts in that of the lowest anchor.
 
+Counting every link takes the square of a block's tiles. If only the groups are wanted, a large block is first
+multiplied with one of its tiles, and the rows that this connects are not multiplied with each other.
+
 Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import pairwise
 
@@ -20,21 +24,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomerge.llm.arrays import as_lists, flat_values, offsets_of, ranges, runs, slices_by_weight
-from geomerge.llm.links import classes, compare_tiles, nodes_of, tile_of
+from geomerge.llm.components import components
+from geomerge.llm.links import classes, compare_tiles, in_tiles, nodes_of, tile_of
 from geomerge.llm.postings import Postings
-from geomerge.llm.tasks import Blocks, map_texts, texts_of
+from geomerge.llm.tasks import Blocks, condensed, map_texts, texts_of
 from geomerge.llm.words import Words
-from geomerge.plans.checkpoints import materialize, measure
+from geomerge.plans.checkpoints import Measured, materialize, measure
 from geomerge.plans.joins import lookup
 
 TILE_ROWS = 1024
 """The rows of a tile on average, at most."""
 
 _TILE_ENTRIES = 1_000_000
+_FEW_TILES = 4
 _CELLS_AT_ONCE = 2**22
 _DENSE_SHARE = 1 / 256
 _ENTRY = np.dtype([("doc_id", np.int64)])
@@ -48,6 +54,7 @@ def jaccard_join(
     *,
     shingle_words: int = 5,
     threshold: float = 0.75,
+    count_links: bool = True,
     tile_rows: int = TILE_ROWS,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -61,6 +68,8 @@ def jaccard_join(
     shingle. A null text, or one without words, links with nothing. A similarity that equals the threshold links.
     Rows without an id are left out. Rows that share one are one document, with the largest of their sets, and of
     equally large ones that with the highest digest. An empty table gives no rows. Other columns are ignored.
+
+    :param count_links: without it there is no ``n_links``, and a huge group of near copies costs far less.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -77,13 +86,18 @@ def jaccard_join(
     items = materialize(profiles.groupBy("id").agg(largest).select("id", "set.*"))
     nodes = materialize(nodes_of(items, "n_shingles"))
 
+    def compare(tiled: DataFrame) -> DataFrame:
+        return compare_tiles(tiled, ["anchor"], lambda left, right: _linked(left, right, least))
+
     places = _places_in_blocks(_anchors(texts, nodes, shingle_words, least), tile_rows)
-    rows = _with_shingles(nodes.join(places, "node"), texts, shingle_words)
-    members = rows.select("node", "copies", "shingles", F.col("places.anchor").alias("anchors"), F.inline("places"))
-    partners = F.sequence(F.lit(0), F.col("tiles") - 1)
-    tiled = members.withColumns({"tile": tile_of(F.col("tiles")), "partners": partners}).drop("tiles")
-    reports = compare_tiles(tiled, ["anchor"], lambda left, right: _linked(left, right, least))
-    return classes(items, nodes, reports).selectExpr("id AS doc_id", "n_shingles", "n_links", "component_id")
+    placed = measure(nodes.join(places, "node"), most_tiles="coalesce(max(array_max(places.tiles)), 0)")
+    rows = _with_shingles(placed, texts, shingle_words)
+    if count_links or placed.figures["most_tiles"] <= _FEW_TILES:
+        reports = compare(_members(rows))
+    else:
+        reports = _connecting_reports(_members(condensed(rows)), compare, tile_rows)
+    grouped = classes(items, nodes, reports)
+    return grouped.selectExpr("id AS doc_id", "n_shingles", *["n_links"] * count_links, "component_id")
 
 
 def sparse_product(left: SparseRows, right: SparseRows) -> np.ndarray:
@@ -144,19 +158,45 @@ def _anchors(texts: DataFrame, nodes: DataFrame, shingle_words: int, least: Frac
 
     blocks = Blocks.sized_for(texts)
     sizes = blocks.group(nodes.select("node", "n_shingles"), "node")
-    by_block = incidence.shared(texts, blocks).groupBy("block").cogroup(sizes)
-    return materialize(by_block.applyInArrow(early, "node bigint, n_shingles bigint, anchor bigint"))
+    by_block = blocks.group(incidence.shared(texts, blocks)).cogroup(sizes)
+    return condensed(by_block.applyInArrow(early, "node bigint, n_shingles bigint, anchor bigint"))
 
 
 def _places_in_blocks(anchors: DataFrame, tile_rows: int) -> DataFrame:
     """Each ``node`` that has company in a block, with ``places``: those blocks' anchors and numbers of tiles."""
-    tiles = F.ceil(F.greatest(F.count("*") / tile_rows, F.sum("n_shingles") / _TILE_ENTRIES)).cast("int")
-    blocks = anchors.groupBy("anchor").agg(F.count("*").alias("rows"), tiles.alias("tiles")).where("rows > 1")
-    members = lookup(anchors, blocks, ["anchor"], "inner", counts="rows")
+    blocks = anchors.groupBy("anchor").agg(F.count("*").alias("rows"), _tiles(F.lit(True), tile_rows).alias("tiles"))
+    members = lookup(anchors, blocks.where("rows > 1"), ["anchor"], "inner", counts="rows")
     return members.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("anchor", "tiles"))).alias("places"))
 
 
-def _with_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+def _tiles(chosen: Column, tile_rows: int) -> Column:
+    """The aggregate that says how many tiles the chosen rows of a block need."""
+    entries = F.sum(F.when(chosen, F.col("n_shingles")))
+    return F.ceil(F.greatest(F.count_if(chosen) / tile_rows, entries / _TILE_ENTRIES)).cast("int")
+
+
+def _members(rows: DataFrame) -> DataFrame:
+    """Each row in a tile of each of its blocks, with all tiles of that block as partners."""
+    members = rows.select("node", "copies", "shingles", F.col("places.anchor").alias("anchors"), F.inline("places"))
+    return members.withColumns({"tile": tile_of(F.col("tiles")), "partners": F.sequence(F.lit(0), F.col("tiles") - 1)})
+
+
+def _connecting_reports(members: DataFrame, compare: Callable[[DataFrame], DataFrame], tile_rows: int) -> DataFrame:
+    """Reports that connect all linked rows, without most pairs inside the largest group of each large block."""
+    is_large = F.col("tiles") > _FEW_TILES
+    partners = F.when(is_large & (F.col("tile") > 0), F.array(F.lit(0), "tile")).otherwise(F.col("partners"))
+    first = condensed(compare(members.withColumn("partners", partners)))
+
+    large = members.where(is_large).join(components(first.where("parent < node")), "node", "left")
+    large = condensed(large.withColumns({"parent": F.coalesce("parent", "node"), "n_shingles": F.size("shingles")}))
+    groups = large.groupBy("anchor", "parent").count()
+    largest = groups.groupBy("anchor").agg(F.max(F.struct("count", "parent"))["parent"].alias("largest"))
+    marked, is_outside = lookup(large, largest, ["anchor"], reused=True), F.col("parent") != F.col("largest")
+    tiles = _tiles(is_outside, tile_rows).alias("home_tiles"), _tiles(~is_outside, tile_rows).alias("guest_tiles")
+    return first.union(compare(in_tiles(lookup(marked, marked.groupBy("anchor").agg(*tiles), ["anchor"]), is_outside)))
+
+
+def _with_shingles(nodes: Measured, texts: DataFrame, shingle_words: int) -> DataFrame:
     """The whole matrix rows of the given nodes."""
 
     def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -165,7 +205,7 @@ def _with_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> Da
         rows = rows.append_column("shingles", as_lists(shingles.view(np.int64), offsets))
         return rows.filter(pc.equal(_digests(shingles, offsets), batch["digest"]))
 
-    wanted = texts.withColumnRenamed("doc_id", "node").join(measure(nodes).join_side, "node")
+    wanted = texts.withColumnRenamed("doc_id", "node").join(nodes.join_side, "node")
     schema = "node bigint, copies bigint, places array<struct<anchor: bigint, tiles: int>>, shingles array<bigint>"
     return map_texts(wanted, shingle, schema)
 

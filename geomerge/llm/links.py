@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomerge.llm.components import components, lowest_connected
-from geomerge.llm.tasks import ship_library
-from geomerge.plans.checkpoints import materialize
+from geomerge.llm.tasks import condensed, ship_library
 from geomerge.plans.joins import lookup
 from geomerge.plans.partitions import spread
 
@@ -34,6 +33,17 @@ def tile_of(tiles: Column) -> Column:
     return F.pmod(F.xxhash64("node"), tiles).cast("int")
 
 
+def in_tiles(members: DataFrame, is_home: Column) -> DataFrame:
+    """Add ``tile`` and ``partners`` to rows with their group's numbers of ``home_tiles`` and ``guest_tiles``.
+
+    Members that are at home meet all members, and guests meet only those.
+    """
+    homes, guests = F.col("home_tiles"), F.col("guest_tiles")
+    tile = F.when(is_home, tile_of(homes)).otherwise(homes + tile_of(guests))
+    partners = F.sequence(F.lit(0), F.when(is_home, homes + guests).otherwise(homes) - 1)
+    return members.where(homes > 0).withColumns({"tile": tile, "partners": partners}).drop("home_tiles", "guest_tiles")
+
+
 def compare_tiles(
     members: DataFrame, group: Sequence[str], linked: Callable[[pa.Table, pa.Table], np.ndarray]
 ) -> DataFrame:
@@ -66,7 +76,7 @@ def compare_tiles(
 
 def classes(items: DataFrame, nodes: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to items with an ``id`` and a ``digest``. One without a digest is alone."""
-    reports = materialize(reports)
+    reports = condensed(reports)
     roots = components(reports.where("parent < node"))
     links = reports.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = (

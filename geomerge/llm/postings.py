@@ -75,7 +75,7 @@ class Postings:
             answers["frequency"][is_hot] = hot.value.frequencies[keys[rows][is_hot]]
             return pa.table(_parcels(answers, blocks.of(doc_ids[rows])))
 
-        return map_texts(texts, ask, _PARCELS).groupBy("block").applyInArrow(answer, _PARCELS)
+        return blocks.group(map_texts(texts, ask, _PARCELS)).applyInArrow(answer, _PARCELS)
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """Records of a posting (``own``), its key's ``first`` posting by id, and that key's ``frequency``."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomerge.llm.arrays import as_lists, flat_values, offsets_of, ranges, slices_by_weight
-from geomerge.llm.links import classes, compare_tiles, nodes_of, tile_of
+from geomerge.llm.links import classes, compare_tiles, in_tiles, nodes_of
 from geomerge.llm.tasks import column, ship_library
 from geomerge.plans.checkpoints import Measured, materialize, measure
 
@@ -62,7 +62,7 @@ def cosine_range_join(
     nodes = measure(nodes_of(items, "vector"))
 
     routes = materialize(_routes(nodes.df, _pivots(nodes, cell_rows), math.sqrt(2 - 2 * threshold)))
-    tiled = _in_tiles(routes, cell_rows)
+    tiled = _in_cells(routes, cell_rows)
     reports = compare_tiles(tiled, ["cell", "length"], lambda left, right: _linked(left, right, threshold))
     return classes(items.drop("vector"), nodes.df, reports).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
@@ -98,21 +98,15 @@ def _routes(nodes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
     return nodes.select("node", "copies", "vector").mapInArrow(route, schema)
 
 
-def _in_tiles(routes: DataFrame, cell_rows: int) -> DataFrame:
-    """Every vector in each of its cells. Tiles of residents meet all tiles, and tiles of visitors only those."""
+def _in_cells(routes: DataFrame, cell_rows: int) -> DataFrame:
+    """Every vector in a tile of each of its cells."""
     cell = F.explode(F.array_prepend("visits", F.col("home"))).alias("cell")
     members = routes.select("node", "copies", "vector", F.size("vector").alias("length"), "home", cell)
     is_home = F.col("cell") == F.col("home")
     home_tiles = F.ceil(F.count_if(is_home) / cell_rows).cast("int").alias("home_tiles")
     guest_tiles = F.ceil(F.count_if(~is_home) / (_VISITORS_PER_RESIDENT * cell_rows)).cast("int").alias("guest_tiles")
-    cells = members.groupBy("cell").agg(home_tiles, guest_tiles).where("home_tiles > 0")
-
-    homes, guests = F.col("home_tiles"), F.col("guest_tiles")
-    tile = F.when(is_home, tile_of(homes)).otherwise(homes + tile_of(guests))
-    partners = F.sequence(F.lit(0), F.when(is_home, homes + guests).otherwise(homes) - 1)
-    return members.join(F.broadcast(cells), "cell").select(
-        "cell", "length", "node", "copies", "vector", tile.alias("tile"), partners.alias("partners")
-    )
+    cells = members.groupBy("cell").agg(home_tiles, guest_tiles)
+    return in_tiles(members.join(F.broadcast(cells), "cell"), is_home).drop("home")
 
 
 def _linked(left: pa.Table, right: pa.Table, threshold: float) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from geomerge.files import Folder
 from geomerge.functions.sql import quoted
 from geomerge.llm.arrays import slices_by_weight
-from geomerge.plans.checkpoints import new_folder
+from geomerge.plans.checkpoints import materialize, new_folder
 from geomerge.plans.partitions import shuffle_partitions
 
 BATCH_BYTES = 4 * 2**20
@@ -60,6 +60,13 @@ def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(column(id_column).cast("bigint").alias("doc_id"), text.alias("text"))
 
 
+def condensed(df: DataFrame) -> DataFrame:
+    """Materialize a small result of large shuffles, and free their files now instead of at some garbage collection."""
+    stored = materialize(df)
+    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows with about ``BATCH_BYTES`` of text."""
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), BATCH_BYTES)
@@ -96,6 +103,7 @@ class Blocks:
         """The block of each id in a column."""
         return (F.pmod(name, F.lit(_PRIME)) * _MULTIPLIER % _PRIME % self.count).cast("int")
 
-    def group(self, df: DataFrame, id_column: str = "doc_id") -> GroupedData:
-        """The rows by the block of their id."""
-        return df.withColumn("block", self.of_column(id_column)).groupBy("block")
+    def group(self, df: DataFrame, id_column: str | None = None) -> GroupedData:
+        """The rows by the block of an id, or else by their column ``block``, with a task for each block."""
+        labelled = df.withColumn("block", self.of_column(id_column)) if id_column else df
+        return labelled.repartitionById(self.count, "block").groupBy("block")

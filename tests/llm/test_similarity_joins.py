@@ -62,6 +62,9 @@ def test_shingle_links_are_exact_across_tiles_chains_and_boilerplate(spark, sett
     assert {row.doc_id: (row.n_links, row.component_id) for row in found} == classes_of(ids, linked)
     assert {row.doc_id: row.n_shingles for row in found} == dict(zip(ids, map(len, sets)))
 
+    groups = jaccard_join(docs, shingle_words=width, threshold=threshold, tile_rows=6, count_links=False).collect()
+    assert sorted(groups) == sorted((row.doc_id, row.n_shingles, row.component_id) for row in found)
+
 
 def test_rows_that_share_an_id_are_one_document(spark):
     text = "one two three four five six"
