@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are in no group and stay. Rows without an id go, and of rows that share one the longest stays.
     """
-    firsts = jaccard_join(docs).where("doc_id = component_id").select("doc_id")
+    firsts = jaccard_join(docs, count_links=False).where("doc_id = component_id").select("doc_id")
     rows = first_rows(docs.select(COLUMNS), ["doc_id"], ["octet_length(text) DESC", *COLUMNS[1:]])
     return rows.join(firsts, "doc_id", "left_semi").select(COLUMNS)
 
