@@ -69,7 +69,7 @@ def deliver(edits: DataFrame, target: EditTarget, store: TableStore, call_size:
 class FolderTarget:
     """An existing folder that takes edits like a layer with 32-bit counters: it refuses an ``overflow``.
 
-    :param path: a URI, or a path that is mounted alike on the driver and all executors.
+    :param path: a URI, or a path that is mounted alike on every machine of the cluster.
     """
 
     path: str
