@@ -137,7 +137,8 @@ def _anchors(texts: DataFrame, nodes: DataFrame, shingle_words: int, least: Frac
         shingles, offsets = Words.of(batch["text"]).shingle_sets(shingle_words)
         return shingles, np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets)).view(_ENTRY)
 
-    incidence = Postings(_ENTRY, entries)
+    blocks = Blocks.sized_for(texts)
+    incidence = Postings(_ENTRY, entries, blocks)
 
     def early(parcels: pa.Table, sizes: pa.Table) -> pa.Table:
         shared = incidence.unpack(parcels)
@@ -156,9 +157,8 @@ def _anchors(texts: DataFrame, nodes: DataFrame, shingle_words: int, least: Frac
         is_early = from_here_on * least.denominator >= ordered["n_shingles"].to_numpy() * least.numerator
         return ordered.filter(is_early).group_by(["node", "n_shingles", "anchor"], use_threads=False).aggregate([])
 
-    blocks = Blocks.sized_for(texts)
     sizes = blocks.group(nodes.select("node", "n_shingles"), "node")
-    by_block = blocks.group(incidence.shared(texts, blocks)).cogroup(sizes)
+    by_block = incidence.shared(texts).cogroup(sizes)
     return condensed(by_block.applyInArrow(early, "node bigint, n_shingles bigint, anchor bigint"))
 
 

@@ -6,13 +6,15 @@ The tokens are word shingles, and a *passage* is any ``min_words`` consecutive w
 2. Each window is paired with the first window of the corpus that has the same min-hash. A passage that a million
    documents share thus makes a million pairs, and not their square.
 3. An interval join finds the passages for which enough hash functions point to the same passage of one document.
-4. That passage is fetched, and the similarity of the two is verified on their shingles.
+4. That passage is fetched, and the similarity of the two is verified on their shingles. Sources are fetched by
+   fixed *pages*, each once, however many documents repeat them.
 5. A passage made of pieces that first occur in different places escapes step 3. It still shows in having all its
    min-hashes shared, and those passages are grouped by a fingerprint of their whole text.
 
 So every exact repeat is found, a near one with high probability, and nothing is reported that is not verified.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,16 +32,15 @@ from geomerge.llm.arrays import as_binaries, flat_bytes, offsets_of, ranges, run
 from geomerge.llm.compact_windows import MAX_LENGTH, compact_windows, covered_often
 from geomerge.llm.postings import Postings
 from geomerge.llm.spans import with_spans_replaced
-from geomerge.llm.tasks import Blocks, column, text_slices, texts_of
+from geomerge.llm.tasks import Blocks, column, condensed, text_slices, texts_of
 from geomerge.llm.words import Words, position_factors
-from geomerge.plans.checkpoints import materialize
-from geomerge.plans.joins import lookup
+from geomerge.plans.joins import cell_join, lookup
 
 # A node, and how far before it the first and the last of its passages start.
 _WINDOW = np.dtype([("doc_id", np.int64), ("node", np.int32), ("to_first", np.uint16), ("to_last", np.uint16)])
 _CANDIDATES = "doc_id bigint, first bigint, last bigint, source_doc_id bigint, source_first bigint"
-_REQUEST = ["asker", "source_doc_id", "source_first", "starts"]
-_ANSWERS = "asker int, source_doc_id bigint, source_first bigint, starts bigint, tokens binary"
+_PAGES = pa.schema({"source_doc_id": pa.int64(), "page": pa.int64(), "tokens": pa.binary()})
+_PAGE_STARTS = 128
 _FINDINGS = pa.schema(
     {name: pa.int64() for name in ("doc_id", "first_word", "end_word", "start", "end", "source_doc_id")}
     | {"similarity": pa.float64(), "fingerprint": pa.binary()}
@@ -89,28 +90,26 @@ def repeated_passages(
     """
     texts = texts_of(docs, id_column, text_column).where("doc_id IS NOT NULL")
     blocks = Blocks.sized_for(texts)
-    windows = Postings(_WINDOW, lambda batch: _windows(batch, search))
+    windows = Postings(_WINDOW, lambda batch: _windows(batch, search), blocks)
 
     def join_intervals(parcels: pa.Table) -> pa.Table:
         return _candidates(windows.unpack(parcels), search)
 
-    candidates = materialize(windows.shared(texts, blocks).groupBy("block").applyInArrow(join_intervals, _CANDIDATES))
-
-    # A block asks for a source passage once, however many of its documents repeat it.
-    starts = F.col("last") - F.col("first") + 1
-    asking = candidates.withColumns({"asker": blocks.of_column("doc_id"), "starts": starts})
-    requests = asking.where("source_doc_id IS NOT NULL").select(_REQUEST).distinct()
+    candidates = condensed(windows.shared(texts).applyInArrow(join_intervals, _CANDIDATES))
+    asking = _page_by_page(candidates)
+    requests = asking.where("source_doc_id IS NOT NULL").select("source_doc_id", "page").distinct()
 
     def fetch(block: pa.Table, asked: pa.Table) -> pa.Table:
-        return _source_tokens(block, asked, search)
+        return _source_pages(block, asked, search)
 
     def verify(block: pa.Table, claims: pa.Table) -> pa.Table:
         return _findings(block, claims, search)
 
-    # Both steps group the texts alike, so Spark shuffles them once.
-    sources = blocks.group(texts).cogroup(blocks.group(requests, "source_doc_id"))
-    claims = blocks.group(asking.join(sources.applyInArrow(fetch, _ANSWERS).hint("merge"), _REQUEST, "left"))
-    findings = materialize(blocks.group(texts).cogroup(claims).applyInArrow(verify, from_arrow_schema(_FINDINGS)))
+    # Both steps use this one grouping, so Spark shuffles the texts once.
+    by_block = blocks.group(texts, "doc_id")
+    pages = by_block.cogroup(blocks.group(requests, "source_doc_id")).applyInArrow(fetch, from_arrow_schema(_PAGES))
+    claims = blocks.group(_with_source_tokens(asking, pages, search), "doc_id")
+    findings = condensed(by_block.cogroup(claims).applyInArrow(verify, from_arrow_schema(_FINDINGS)))
 
     unsettled = findings.where("fingerprint IS NOT NULL").drop("source_doc_id")
     groups = unsettled.groupBy("fingerprint").agg(
@@ -191,17 +190,37 @@ def _with_words(block: pa.Table, rows: pa.Table, key: str) -> Iterator[tuple[pa.
         yield rows[low:high], Words.of(texts[part]), owners[low:high] - part.start
 
 
-def _source_tokens(block: pa.Table, requests: pa.Table, search: PassageSearch) -> pa.Table:
-    """Each request with the tokens that it asks for, at 32 bits each, which tells those of two passages apart."""
-    answers = [requests.select(_REQUEST)[:0].append_column("tokens", pa.array([], pa.binary()))]
-    for rows, words, owners in _with_words(block, requests.select(_REQUEST), "source_doc_id"):
-        firsts, starts = rows["source_first"].to_numpy(), rows["starts"].to_numpy()
-        is_there = firsts + starts - 1 + search.min_words <= words.counts[owners]
-        lengths = np.where(is_there, starts + search.tokens - 1, 0)
+def _page_by_page(candidates: DataFrame) -> DataFrame:
+    """The candidates cut where their source passes to another ``page``, each with its number of ``starts``."""
+    pages = f"sequence(source_first DIV {_PAGE_STARTS}, (source_first + last - first) DIV {_PAGE_STARTS})"
+    low = f"greatest(first, page * {_PAGE_STARTS} - shift)"
+    high = f"least(last, (page + 1) * {_PAGE_STARTS} - 1 - shift)"
+    return candidates.selectExpr("*", "source_first - first AS shift", f"explode_outer({pages}) AS page").selectExpr(
+        "doc_id", "source_doc_id", "page", "shift", f"{low} AS first", f"{high} - {low} + 1 AS starts"
+    )
+
+
+def _source_pages(block: pa.Table, requests: pa.Table, search: PassageSearch) -> pa.Table:
+    """The tokens of the passages that start on each page, at 32 bits each, which tells those of two passages apart."""
+    pages = [_PAGES.empty_table()]
+    for rows, words, owners in _with_words(block, requests, "source_doc_id"):
+        firsts = rows["page"].to_numpy() * _PAGE_STARTS
+        remaining = words.counts[owners] - search.shingle_words + 1 - firsts
+        lengths = np.clip(remaining, 0, _PAGE_STARTS + search.tokens - 1)
         tokens = words.shingles(search.shingle_words)[ranges(words.offsets[owners] + firsts, lengths)]
-        packed = as_binaries(tokens.astype(np.uint32), 4 * offsets_of(lengths)).cast(pa.binary())
-        answers.append(rows.append_column("tokens", packed).filter(is_there))
-    return pa.concat_tables(answers)
+        packed = as_binaries(tokens.astype(np.uint32), 4 * offsets_of(lengths))
+        pages.append(pa.table([rows["source_doc_id"], rows["page"], packed], _PAGES))
+    return pa.concat_tables(pages)
+
+
+def _with_source_tokens(asking: DataFrame, pages: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add each candidate's stretch of its page as ``tokens``. A page that very many ask for is copied to many tasks."""
+    key = "xxhash64(source_doc_id, page)"
+    sources = pages.selectExpr(f"{key} AS _other_cell", "struct(*) AS source")
+    is_asked = ["source_doc_id = source.source_doc_id", "page = source.page"]
+    joined = cell_join(asking.selectExpr("*", f"{key} AS _cell"), sources, is_asked, "left", right_bytes=sys.maxsize)
+    stretch = f"4 * ((first + shift) % {_PAGE_STARTS}) + 1, 4 * (starts + {search.tokens} - 1)"
+    return joined.selectExpr(*asking.columns, f"substring(source.tokens, {stretch}) AS tokens")
 
 
 def _findings(block: pa.Table, claims: pa.Table, search: PassageSearch) -> pa.Table:
@@ -210,10 +229,12 @@ def _findings(block: pa.Table, claims: pa.Table, search: PassageSearch) -> pa.Ta
     for rows, words, owners in _with_words(block, claims, "doc_id"):
         tokens, doc_ids = words.shingles(search.shingle_words), rows["doc_id"].to_numpy()
         firsts, counts = words.offsets[owners] + rows["first"].to_numpy(), rows["starts"].to_numpy()
-        is_there = rows["last"].to_numpy() + search.min_words <= words.counts[owners]
+        data, offsets = flat_bytes(rows["tokens"].combine_chunks())
+        # A candidate can reach beyond its texts if it came from another row with the same id.
+        is_there = firsts + counts - 1 + search.min_words <= words.offsets[owners + 1]
 
-        def passages(chosen: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-            claim = np.flatnonzero(is_there & chosen.to_numpy())
+        def passages(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            claim = np.flatnonzero(is_there & chosen)
             return np.repeat(claim, counts[claim]), ranges(firsts[claim], counts[claim])
 
         def stretches(claim: np.ndarray, first: np.ndarray, last: np.ndarray, **more: pa.Array) -> pa.Table:
@@ -222,8 +243,7 @@ def _findings(block: pa.Table, claims: pa.Table, search: PassageSearch) -> pa.Ta
             place = {"first_word": first - origin, "end_word": end_word - origin, "start": start, "end": end}
             return pa.table({"doc_id": doc_ids[claim], **place, **more})
 
-        data, offsets = flat_bytes(rows["tokens"].combine_chunks())
-        claim, starts = passages(rows["tokens"].is_valid())
+        claim, starts = passages(np.diff(offsets) == 4 * (counts + search.tokens - 1))
         in_source = offsets[claim] // 4 + starts - firsts[claim]
         similarity = _similarities(tokens.astype(np.uint32), starts, data.view(np.uint32), in_source, search.tokens)
         claim, starts, similarity = (part[similarity >= search.threshold] for part in (claim, starts, similarity))
@@ -234,7 +254,7 @@ def _findings(block: pa.Table, claims: pa.Table, search: PassageSearch) -> pa.Ta
 
         is_open = np.ones(len(tokens), bool)
         is_open[starts] = False
-        claim, starts = passages(rows["source_doc_id"].is_null())
+        claim, starts = passages(rows["source_doc_id"].is_null().to_numpy())
         claim, starts = claim[is_open[starts]], starts[is_open[starts]]
         fingerprints = _fingerprints(tokens, starts, search.tokens)
         found.append(stretches(claim, starts, starts, similarity=np.ones(len(starts)), fingerprint=fingerprints))

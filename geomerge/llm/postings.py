@@ -1,8 +1,7 @@
 """Which keys do documents share? An inverted index that is built, asked once and thrown away.
 
-A *posting* is one occurrence of a 64-bit key in a document. There can be one per word of the corpus, far too many
-to make a row of each, so they travel in *parcels*: all postings of one batch for one block, as one binary value.
-They go to the block of their key, and those whose key is in several documents return to the block of their document.
+A *posting* is one occurrence of a 64-bit key in a document. There can be one per word of the corpus, so they travel
+in parcels: to the block of their key, and if that key is in several documents, on to the block of their document.
 
 Inside its block a key is known by 32 bits. Two keys may thus be taken for one, about once in a thousand, so that
 the answer holds every shared posting and a few that are not. Callers verify what they conclude from it.
@@ -13,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from geomerge.llm.arrays import runs, stable_order
+from geomerge.llm.parcels import PARCELS, Parcels
 from geomerge.llm.tasks import Blocks, map_texts
 from geomerge.plans.checkpoints import measure
 
@@ -25,7 +25,6 @@ MAX_HOT_KEYS = 2**18
 
 _HOT_KEYS_PER_BLOCK = 16
 _SAMPLED_ONE_IN = 32
-_PARCELS = "block int, parcel binary"
 
 
 @dataclass(frozen=True)
@@ -38,24 +37,25 @@ class Postings:
 
     record: np.dtype
     extract: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+    blocks: Blocks
 
-    def shared(self, texts: DataFrame, blocks: Blocks) -> DataFrame:
-        """The postings whose key is in several documents, as parcels for :meth:`unpack` by ``block`` of document."""
-        hot = texts.sparkSession.sparkContext.broadcast(self._hot_keys(texts, blocks))
-        question = np.dtype([("key", np.uint32), ("own", self.record)])
+    def shared(self, texts: DataFrame) -> GroupedData:
+        """The postings whose key is in several documents, as parcels for :meth:`unpack` by block of document."""
+        hot = texts.sparkSession.sparkContext.broadcast(self._hot_keys(texts))
+        blocks, asking = self.blocks, Parcels(np.dtype([("key", np.uint32), ("own", self.record)]), self.blocks)
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
             keys, postings = self.extract(batch)
-            questions = np.empty(len(keys), question)
+            questions = np.empty(len(keys), asking.record)
             questions["key"], questions["own"] = np.maximum(keys.astype(np.uint32), len(hot.value.keys)), postings
             block = (keys >> np.uint64(32)) * np.uint64(blocks.count) >> np.uint64(32)
             # The answer for a hot key is known everywhere, so its postings are spread by document.
             rows, numbers = hot.value.find(keys)
             questions["key"][rows], block[rows] = numbers, blocks.of(postings["doc_id"][rows])
-            return _parcels(questions, block)
+            return asking.pack(questions, block)
 
         def answer(parcels: pa.Table) -> pa.Table:
-            questions = _unpacked(parcels, question)
+            questions = asking.unpack(parcels)
             by_document = np.argsort(questions["own"]["doc_id"], kind="stable")
             keys, doc_ids = questions["key"][by_document], questions["own"]["doc_id"][by_document]
             by_key = stable_order(keys)
@@ -66,26 +66,26 @@ class Postings:
             run_of[by_key] = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
 
             rows = np.flatnonzero(is_shared[run_of])
-            answers = np.empty(len(rows), self._answer)
+            answers = np.empty(len(rows), self._answering.record)
             answers["own"] = questions["own"][by_document[rows]]
             answers["first"] = questions["own"][by_document[firsts[run_of[rows]]]]
             answers["frequency"] = counts[run_of[rows]]
             is_hot = keys[rows] < len(hot.value.keys)
             answers["first"][is_hot] = hot.value.firsts[keys[rows][is_hot]]
             answers["frequency"][is_hot] = hot.value.frequencies[keys[rows][is_hot]]
-            return pa.table(_parcels(answers, blocks.of(doc_ids[rows])))
+            return pa.table(self._answering.pack(answers, blocks.of(doc_ids[rows])))
 
-        return blocks.group(map_texts(texts, ask, _PARCELS)).applyInArrow(answer, _PARCELS)
+        return self._answering.deliver(asking.deliver(map_texts(texts, ask, PARCELS)).applyInArrow(answer, PARCELS))
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """Records of a posting (``own``), its key's ``first`` posting by id, and that key's ``frequency``."""
-        return _unpacked(parcels, self._answer)
+        return self._answering.unpack(parcels)
 
     @property
-    def _answer(self) -> np.dtype:
-        return np.dtype([("own", self.record), ("first", self.record), ("frequency", np.int64)])
+    def _answering(self) -> Parcels:
+        return Parcels(np.dtype([("own", self.record), ("first", self.record), ("frequency", np.int64)]), self.blocks)
 
-    def _hot_keys(self, texts: DataFrame, blocks: Blocks) -> "_HotKeys":
+    def _hot_keys(self, texts: DataFrame) -> "_HotKeys":
         """Keys that would overfill a block. A sample names them, which affects only the balance of the work.
 
         Their frequency and first posting are then taken from all documents.
@@ -101,7 +101,7 @@ class Postings:
         sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED_ONE_IN)) == 0)
         sums = map_texts(sample, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
         sums = measure(sums, total="coalesce(sum(n), 0)")
-        least = sums.figures["total"] / min(_HOT_KEYS_PER_BLOCK * blocks.count, MAX_HOT_KEYS)
+        least = sums.figures["total"] / min(_HOT_KEYS_PER_BLOCK * self.blocks.count, MAX_HOT_KEYS)
         named = sums.df.where(F.col("key").isNotNull() & (F.col("n") > least)).toArrow()
         hot = _HotKeys(np.sort(named["key"].to_numpy()), np.empty(0, np.int64), np.empty(0, self.record))
         if not len(hot.keys):
@@ -143,18 +143,3 @@ class _HotKeys:
         numbers = np.minimum(np.searchsorted(self.keys, keys[rows]), len(self.keys) - 1)
         is_hot = self.keys[numbers] == keys[rows]
         return rows[is_hot], numbers[is_hot]
-
-
-def _parcels(records: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
-    """One parcel per block. Like bytes of all records lie together, which lets the shuffle compress them well."""
-    order = stable_order(blocks)
-    planes = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0).T
-    starts, counts = runs(blocks[order])
-    parcels = [planes[:, start : start + count].tobytes() for start, count in zip(starts.tolist(), counts.tolist())]
-    return pa.record_batch({"block": blocks[order[starts]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
-
-
-def _unpacked(parcels: pa.Table, record: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(record.itemsize, -1) for parcel in parcels["parcel"]]
-    rows = np.concatenate([np.empty((record.itemsize, 0), np.uint8), *planes], axis=1).T
-    return np.frombuffer(rows.tobytes(), record)

@@ -4,16 +4,16 @@ import math
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from geomerge.llm import jobs, jobs_sql
 from geomerge.llm.arrays import offsets_of
 from geomerge.llm.components import components
 from geomerge.llm.jaccard import jaccard_join, sparse_product
+from geomerge.llm.parcels import PARCELS, Parcels
 from geomerge.llm.postings import Postings
 from geomerge.llm.range_join import cosine_range_join
-from geomerge.llm.tasks import Blocks
+from geomerge.llm.tasks import Blocks, map_texts
 from tests.llm.support import (
     AS_IF_LARGE,
     ODD_TEXTS,
@@ -87,13 +87,22 @@ def test_a_hot_key_gets_its_exact_frequency_and_first_document(spark):
         ids = batch["doc_id"].to_numpy()
         return np.where(ids % 3 == 2, 7, ids + 10).astype(np.uint64) * np.uint64(2**61 + 12345), ids.view(record)
 
-    postings = Postings(record, keys)
-    parcels = postings.shared(spark.range(0, 9000, 1, 4).selectExpr("id AS doc_id", "'' AS text"), blocks).toArrow()
-    answers = postings.unpack(parcels)
+    postings = Postings(record, keys, blocks)
+    shared = postings.shared(spark.range(0, 9000, 1, 4).selectExpr("id AS doc_id", "'' AS text"))
+    answers = postings.unpack(shared.applyInArrow(lambda parcels: parcels, PARCELS).toArrow())
     assert sorted(answers["own"]["doc_id"]) == list(range(2, 9000, 3))
     assert (set(answers["first"]["doc_id"]), set(answers["frequency"])) == ({2}, {3000})
-    in_one_block = postings.unpack(parcels.filter(pa.compute.field("block") == 3))
-    assert set(blocks.of(in_one_block["own"]["doc_id"])) == {3}
+
+
+@pytest.mark.parametrize("fan_out", [2, 100], ids=["by regions", "directly"])
+def test_every_record_reaches_its_block(spark, fan_out):
+    blocks = Blocks(11)
+    way = Parcels(np.dtype(np.int64), blocks, fan_out)
+    texts = spark.range(-2000, 2000, 1, 5).selectExpr("id", "'' AS text")
+    packed = map_texts(texts, lambda batch: way.pack(ids := batch["id"].to_numpy(), blocks.of(ids)), PARCELS)
+    delivered = way.deliver(packed).applyInArrow(lambda parcels: parcels, PARCELS).toArrow()
+    found = [(value, row["block"][0].as_py()) for row in delivered.to_batches(1) for value in way.unpack(row)]
+    assert sorted(found) == texts.select("id", blocks.of_column("id")).collect()
 
 
 def test_long_chains_and_large_stars_become_components(spark):
@@ -114,11 +123,16 @@ def test_vector_links_are_exact_across_cells_and_tiles(spark, dimensions, spread
     units, ids = points / np.linalg.norm(points, axis=1, keepdims=True), chance.permutation(600).tolist()
 
     vectors = frame(spark, zip(ids, points.tolist()), "vec_id bigint, embedding array<double>")
-    found = cosine_range_join(vectors, cell_rows=24).collect()
+    found = cosine_range_join(vectors, cell_rows=16).collect()
     assert {row.vec_id: (row.n_links, row.component_id) for row in found} == classes_of(ids, units @ units.T >= 0.95)
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_a_crowd_of_near_copies_is_counted_in_full(spark):
+    crowd = spark.range(9000).selectExpr("id AS vec_id", "array(float(1), float(id / 90000)) AS embedding")
+    assert cosine_range_join(crowd).select("n_links", "component_id").distinct().collect() == [(8999, 0)]
+
+
 def test_unusable_vectors_stand_alone_and_a_tie_links(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0], [1.0]]
     rows = [*enumerate(alone, start=10), (1, [1e300, 0.0]), (1, [1e300, 0.0]), (2, [3.0, 4.0]), (None, [3.0, 4.0])]
