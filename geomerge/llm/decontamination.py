@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from geomerge.llm.tasks import column, ship_library
+from geomerge.llm.workers import kept
 from geomerge.plans.checkpoints import materialize
 
 AUTOMATON_BYTES = 2**20
@@ -85,20 +86,14 @@ def _scanned(text: Column, so_far: Column, items: DataFrame, window_words: int)
 
     @F.arrow_udf(from_arrow_type(_OVERLAP))
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        if name not in _automata:
-            _automata.clear()
-            _automata[name] = _automaton(shared.value, window_words)
+        automaton = kept(name, lambda: _automaton(shared.value, window_words))
         contents = texts.to_numpy(zero_copy_only=False)
-        found = [_overlap(_automata[name], text or b"", known) for text, known in zip(contents, earlier.to_pylist())]
+        found = [_overlap(automaton, text or b"", known) for text, known in zip(contents, earlier.to_pylist())]
         return pa.array(found, _OVERLAP)
 
     return scan(text.cast("string").cast("binary"), so_far)
 
 
-_automata: dict[uuid.UUID, ahocorasick.Automaton] = {}
-"""The automaton that this worker built last, kept for its next task."""
-
-
 def _automaton(items: list[tuple[str | None, str]], window_words: int) -> ahocorasick.Automaton:
     """Each window, between blanks, with its number of words and its items."""
     holders = defaultdict(set)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from geomerge.llm.arrays import runs, stable_order
 from geomerge.llm.tasks import Blocks
+from geomerge.llm.workers import reuse_freed_memory
 
 PARCELS = "block int, parcel binary"
 
-FAN_OUT = 4096
+FAN_OUT = 8192
 """The most blocks that a batch sends to directly."""
 
 
@@ -75,6 +76,7 @@ def _packed(records: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
 
 
 def _unpacked(parcels: pa.Table, record: np.dtype) -> np.ndarray:
+    reuse_freed_memory()
     planes = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(record.itemsize, -1) for parcel in parcels["parcel"]]
     rows = np.empty((sum(part.shape[1] for part in planes), record.itemsize), np.uint8)
     np.concatenate([rows[:0], *(part.T for part in planes)], out=rows)

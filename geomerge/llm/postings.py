@@ -23,7 +23,7 @@ from geomerge.plans.checkpoints import measure
 MAX_HOT_KEYS = 2**18
 """The most keys that are treated as hot. Their table is broadcast, and takes some 40 bytes for each."""
 
-_HOT_KEYS_PER_BLOCK = 16
+_HOT_KEYS_PER_BLOCK = 4
 _SAMPLED_ONE_IN = 32
 
 

@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from geomerge.files import Folder
 from geomerge.functions.sql import quoted
 from geomerge.llm.arrays import slices_by_weight
+from geomerge.llm.workers import free_kept, reuse_freed_memory
 from geomerge.plans.checkpoints import materialize, new_folder
 from geomerge.plans.partitions import shuffle_partitions
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 """How much text numpy works on at once. A longer text is a batch of its own."""
 
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 4 * 2**20
 """How much text one block of documents holds on average."""
 
+_BLOCKS_PER_TASK = 8
 _PACKAGE = Path(__file__).resolve().parents[1]
 _PRIME, _MULTIPLIER = 2**31 - 1, 1_583_458_089
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -69,6 +71,7 @@ def condensed(df: DataFrame) -> DataFrame:
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows with about ``BATCH_BYTES`` of text."""
+    reuse_freed_memory()
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), BATCH_BYTES)
 
 
@@ -78,9 +81,14 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def map_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``work`` to bounded batches of a table with a column ``text``."""
+    """Apply ``work``, which keeps nothing between tasks, to bounded batches of a table with a column ``text``."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
+        return map(work, text_batches(batches))
+
     ship_library(texts.sparkSession)
-    return texts.mapInArrow(lambda batches: map(work, text_batches(batches)), schema)
+    return texts.mapInArrow(task, schema)
 
 
 @dataclass(frozen=True)
@@ -104,6 +112,7 @@ class Blocks:
         return (F.pmod(name, F.lit(_PRIME)) * _MULTIPLIER % _PRIME % self.count).cast("int")
 
     def group(self, df: DataFrame, id_column: str | None = None) -> GroupedData:
-        """The rows by the block of an id, or else by their column ``block``, with a task for each block."""
+        """The rows by the block of an id, or else by their column ``block``, with equally many blocks to each task."""
         labelled = df.withColumn("block", self.of_column(id_column)) if id_column else df
-        return labelled.repartitionById(self.count, "block").groupBy("block")
+        tasks = max(shuffle_partitions(df), math.ceil(self.count / _BLOCKS_PER_TASK))
+        return labelled.repartitionById(tasks, "block").groupBy("block")

@@ -4,7 +4,7 @@ The cache is a Parquet table of ``content`` (the SHA-256 of a normalised text) a
 folder per tokenizer version. It is only ever appended to.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomerge.files import Folder
-from geomerge.llm.tasks import map_texts, texts_of
+from geomerge.llm.tasks import ship_library, text_batches, texts_of
 from geomerge.llm.tokenizer import Vocabulary
 from geomerge.plans.checkpoints import materialize, measure
 from geomerge.plans.joins import lookup
@@ -74,11 +74,13 @@ def count_tokens(
         is_first_copy = (F.col("content") == F.col("missed")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
         unknown = texts.join(misses.join_side, is_first_copy, "left_semi").select("content", "text")
 
-        def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-            _, offsets = vocabulary.encode(batch["text"])
-            return pa.record_batch({"content": batch["content"], "n_tokens": np.diff(offsets)})
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_batches(batches):
+                _, offsets = vocabulary.encode(batch["text"])
+                yield pa.record_batch({"content": batch["content"], "n_tokens": np.diff(offsets)})
 
-        map_texts(unknown, count, _ENTRY).distinct().write.mode("append").parquet(entries)
+        ship_library(spark)
+        unknown.mapInArrow(count, _ENTRY).distinct().write.mode("append").parquet(entries)
         contents = with_stored_count(contents.drop("n_tokens"))
 
     counted = lookup(digests, contents.drop("first_id"), ["content"], counts="copies")

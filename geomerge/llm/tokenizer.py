@@ -24,9 +24,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from geomerge.llm.arrays import as_binaries, flat_bytes, offsets_of
+from geomerge.llm.workers import kept
 
-REMEMBERED_PIECES = 1_300_000
-"""How many pieces a worker remembers, which takes about 200 MB. Further ones are encoded whenever they are met."""
+REMEMBERED_PIECES = 800_000
+"""How many pieces a worker remembers, which takes about 120 MB. Further ones are encoded whenever they are met."""
 
 _LONGEST_REMEMBERED = 48
 _PIECES_PER_CALL = 256
@@ -78,11 +79,8 @@ class Vocabulary:
 
         Nothing is truncated or padded. The string of a special token inside a text is left to the library's default.
         """
-        if self.version not in _encoders:
-            _encoders.clear()
-            kind = _SentencePieces if self.library == "sentencepiece" else _Subwords
-            _encoders[self.version] = kind(self.content.value)
-        ids, offsets = _encoders[self.version].encode(texts)
+        kind = _SentencePieces if self.library == "sentencepiece" else _Subwords
+        ids, offsets = kept(self.version, lambda: kind(self.content.value)).encode(texts)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -151,10 +149,6 @@ class _Subwords:
         return as_binaries(ids, 4 * ends)
 
 
-_encoders: dict[str, _Subwords | _SentencePieces] = {}
-"""The encoder that this worker used last. It outlives the task, and with it the pieces that it knows."""
-
-
 def _keeps_words_apart(settings: dict) -> bool:
     def steps(part: dict | None, members: str) -> list[dict]:
         return [] if part is None else part.get(members, [part])
