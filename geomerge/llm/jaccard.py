@@ -7,7 +7,8 @@ below the bounds that the set sizes give, and is never computed:
 2. To link, a row of size n needs an overlap of ``threshold * n``. So two linked rows share a column that is not
    among the last ``threshold * n - 1`` of either. A row joins the *block* of the anchor of each such early column.
    Boilerplate is ordered last, and so forms no block unless documents consist of little else.
-3. Each block, cut into tiles if it is large, is multiplied with itself over all of its columns. A pair that meets
+3. A row leaves a block in which no other row has about ``threshold * n`` to ``n / threshold`` columns.
+4. Each block, cut into tiles if it is large, is multiplied with itself over all of its columns. A pair that meets
    in several blocks counts in that of the lowest anchor.
 
 Counting every link takes the square of a block's tiles. If only the groups are wanted, a large block is first
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomerge.llm.arrays import as_lists, flat_values, offsets_of, ranges, runs, slices_by_weight
@@ -41,6 +42,7 @@ TILE_ROWS = 1024
 
 _TILE_ENTRIES = 1_000_000
 _FEW_TILES = 4
+_CLASS_MARGIN = 1.01
 _CELLS_AT_ONCE = 2**22
 _DENSE_SHARE = 1 / 256
 _ENTRY = np.dtype([("doc_id", np.int64)])
@@ -89,7 +91,7 @@ def jaccard_join(
     def compare(tiled: DataFrame) -> DataFrame:
         return compare_tiles(tiled, ["anchor"], lambda left, right: _linked(left, right, least))
 
-    places = _places_in_blocks(_anchors(texts, nodes, shingle_words, least), tile_rows)
+    places = _places_in_blocks(_anchors(texts, nodes, shingle_words, least), threshold, tile_rows)
     placed = measure(nodes.join(places, "node"), most_tiles="coalesce(max(array_max(places.tiles)), 0)")
     rows = _with_shingles(placed, texts, shingle_words)
     if count_links or placed.figures["most_tiles"] <= _FEW_TILES:
@@ -162,17 +164,24 @@ def _anchors(texts: DataFrame, nodes: DataFrame, shingle_words: int, least: Frac
     return condensed(by_block.applyInArrow(early, "node bigint, n_shingles bigint, anchor bigint"))
 
 
-def _places_in_blocks(anchors: DataFrame, tile_rows: int) -> DataFrame:
-    """Each ``node`` that has company in a block, with ``places``: those blocks' anchors and numbers of tiles."""
-    blocks = anchors.groupBy("anchor").agg(F.count("*").alias("rows"), _tiles(F.lit(True), tile_rows).alias("tiles"))
-    members = lookup(anchors, blocks.where("rows > 1"), ["anchor"], "inner", counts="rows")
+def _places_in_blocks(anchors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Each ``node`` that may have a partner in a block, with ``places``: those blocks' anchors and numbers of tiles."""
+    # Two sizes that the threshold allows fall in one class or in two neighbouring ones.
+    classed = anchors.withColumn("size_class", F.floor(F.log(_CLASS_MARGIN / threshold, "n_shingles")))
+    totals = classed.groupBy("anchor", "size_class").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("ones"))
+    block = Window.partitionBy("anchor")
+    in_company = (
+        totals.withColumn("company", F.sum("rows").over(block.orderBy("size_class").rangeBetween(-1, 1)))
+        .where("company > 1")
+        .withColumn("tiles", _tiles(F.sum("rows").over(block), F.sum("ones").over(block), tile_rows))
+    )
+    members = lookup(classed, in_company.drop("company", "ones"), ["anchor", "size_class"], "inner", counts="rows")
     return members.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("anchor", "tiles"))).alias("places"))
 
 
-def _tiles(chosen: Column, tile_rows: int) -> Column:
-    """The aggregate that says how many tiles the chosen rows of a block need."""
-    entries = F.sum(F.when(chosen, F.col("n_shingles")))
-    return F.ceil(F.greatest(F.count_if(chosen) / tile_rows, entries / _TILE_ENTRIES)).cast("int")
+def _tiles(rows: Column, ones: Column, tile_rows: int) -> Column:
+    """How many tiles some rows of the matrix need."""
+    return F.ceil(F.greatest(rows / tile_rows, ones / _TILE_ENTRIES)).cast("int")
 
 
 def _members(rows: DataFrame) -> DataFrame:
@@ -188,11 +197,14 @@ def _connecting_reports(members: DataFrame, compare: Callable[[DataFrame], DataF
     first = condensed(compare(members.withColumn("partners", partners)))
 
     large = members.where(is_large).join(components(first.where("parent < node")), "node", "left")
-    large = condensed(large.withColumns({"parent": F.coalesce("parent", "node"), "n_shingles": F.size("shingles")}))
+    large = condensed(large.withColumn("parent", F.coalesce("parent", "node")))
     groups = large.groupBy("anchor", "parent").count()
     largest = groups.groupBy("anchor").agg(F.max(F.struct("count", "parent"))["parent"].alias("largest"))
     marked, is_outside = lookup(large, largest, ["anchor"], reused=True), F.col("parent") != F.col("largest")
-    tiles = _tiles(is_outside, tile_rows).alias("home_tiles"), _tiles(~is_outside, tile_rows).alias("guest_tiles")
+    tiles = [
+        _tiles(F.count_if(chosen), F.sum(F.when(chosen, F.size("shingles"))), tile_rows).alias(name)
+        for name, chosen in [("home_tiles", is_outside), ("guest_tiles", ~is_outside)]
+    ]
     return first.union(compare(in_tiles(lookup(marked, marked.groupBy("anchor").agg(*tiles), ["anchor"]), is_outside)))
 
 
