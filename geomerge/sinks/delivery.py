@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geomerge.operators.chunks import DEFAULT_CHUNK_SIZE, with_chunks
-from geomerge.plans.windows import first_rows
 from geomerge.sinks.store import TableStore
 
 RESULTS = "edit_results"
 
 # Tasks receive the classes of this module with their work, so executors need no copy of the package.
+# Their methods must therefore use nothing else from it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -80,7 +80,8 @@ class FolderTarget:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The last accepted edit of each oid."""
         edits = spark.read.schema(StructType(list(schema)).add("received_ns", "long")).parquet(self.path)
-        return first_rows(edits, ["oid"], ["received_ns DESC"]).drop("rank", "received_ns")
+        rank = "row_number() OVER (PARTITION BY oid ORDER BY received_ns DESC) AS _rank"
+        return edits.selectExpr("*", rank).where("_rank = 1").drop("_rank", "received_ns")
 
     def send(self, call_id: str, edits: pa.Table) -> list[str | None]:
         """Keep the accepted edits in a file named after their oids, which a repeated call replaces."""

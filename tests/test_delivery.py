@@ -1,6 +1,10 @@
 """Edits reach an outside target in bounded calls that can be repeated."""
 
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
 from geomerge import TableStore
@@ -25,6 +29,11 @@ def test_a_refusal_affects_no_other_edit_and_a_repeat_changes_nothing(spark, edi
     assert spark.read.parquet(target.path).count() == 5
 
 
+def test_a_folder_target_travels_to_executors_that_lack_the_package():
+    unpickle = "import pickle, sys; sys.modules['geomerge'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", unpickle], input=cloudpickle.dumps(FolderTarget("/target")), check=True)
+
+
 def test_the_caller_can_supply_any_target(spark, edits, new_output):
     class EvenOnly:
         def send(self, call_id, edits):
