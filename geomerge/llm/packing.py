@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from geomerge.llm.arrays import as_lists, offsets_of
 from geomerge.llm.tasks import ship_library, text_batches, texts_of
-from geomerge.llm.tokenizer import Vocabulary
+from geomerge.llm.tokenizer import ENCODING_BYTES, Vocabulary
 
 LEFTOVERS = 0
 """The ``size_class`` of the few sequences that a worker makes of its open ones when its input ends."""
@@ -118,7 +118,7 @@ def pack_documents(
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, ENCODING_BYTES):
             ids, offsets = vocabulary.encode(batch["text"], end_id)
             for doc_id, (first, end) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist())):
                 for start, stop in pairwise(rules.cuts(end - first)):

@@ -69,15 +69,15 @@ def condensed(df: DataFrame) -> DataFrame:
     return stored
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive rows with about ``BATCH_BYTES`` of text."""
+def text_slices(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
+    """Consecutive rows with about ``size`` bytes of text."""
     reuse_freed_memory()
-    return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), BATCH_BYTES)
+    return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in non-empty batches with about ``BATCH_BYTES`` in the column ``text`` at most."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+def text_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in non-empty batches with about ``size`` bytes in the column ``text`` at most."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
 
 
 def map_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

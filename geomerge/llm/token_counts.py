@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geomerge.files import Folder
 from geomerge.llm.tasks import ship_library, text_batches, texts_of
-from geomerge.llm.tokenizer import Vocabulary
+from geomerge.llm.tokenizer import ENCODING_BYTES, Vocabulary
 from geomerge.plans.checkpoints import materialize, measure
 from geomerge.plans.joins import lookup
 
@@ -75,7 +75,7 @@ def count_tokens(
         unknown = texts.join(misses.join_side, is_first_copy, "left_semi").select("content", "text")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches):
+            for batch in text_batches(batches, ENCODING_BYTES):
                 _, offsets = vocabulary.encode(batch["text"])
                 yield pa.record_batch({"content": batch["content"], "n_tokens": np.diff(offsets)})
 

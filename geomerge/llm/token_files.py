@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geomerge.llm.arrays import as_lists
 from geomerge.llm.tasks import ship_library, text_batches, texts_of
-from geomerge.llm.tokenizer import Vocabulary
+from geomerge.llm.tokenizer import ENCODING_BYTES, Vocabulary
 from geomerge.plans.partitions import shuffle_partitions
 
 _TOKENS = "doc_id bigint, shard int, start_in_shard bigint, n_tokens bigint, ids array<int>"
@@ -115,7 +115,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, ENCODING_BYTES):
             ids, offsets = vocabulary.encode(batch["text"], end_id)
             yield pa.record_batch(
                 {

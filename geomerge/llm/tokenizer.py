@@ -26,6 +26,9 @@ from pyspark.sql import SparkSession
 from geomerge.llm.arrays import as_binaries, flat_bytes, offsets_of
 from geomerge.llm.workers import kept
 
+ENCODING_BYTES = 4 * 2**20
+"""How much text is best encoded at once. The more there is, the fewer of its words are distinct."""
+
 REMEMBERED_PIECES = 800_000
 """How many pieces a worker remembers, which takes about 120 MB. Further ones are encoded whenever they are met."""
 
