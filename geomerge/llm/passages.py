@@ -90,7 +90,7 @@ def repeated_passages(
     """
     texts = texts_of(docs, id_column, text_column).where("doc_id IS NOT NULL")
     blocks = Blocks.sized_for(texts)
-    windows = Postings(_WINDOW, lambda batch: _windows(batch, search), blocks)
+    windows = Postings(_WINDOW, lambda batch: _windows(batch, search), blocks, counted=False)
 
     def join_intervals(parcels: pa.Table) -> pa.Table:
         return _candidates(windows.unpack(parcels), search)

@@ -33,11 +33,13 @@ class Postings:
 
     :param record: the numpy type of one, with a field ``doc_id``.
     :param extract: gives the keys and postings of a batch of ``doc_id`` and ``text``, document by document.
+    :param counted: whether the caller needs frequencies. If not, those of hot keys mean nothing.
     """
 
     record: np.dtype
     extract: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
     blocks: Blocks
+    counted: bool = True
 
     def shared(self, texts: DataFrame) -> GroupedData:
         """The postings whose key is in several documents, as parcels for :meth:`unpack` by block of document."""
@@ -88,19 +90,21 @@ class Postings:
     def _hot_keys(self, texts: DataFrame) -> "_HotKeys":
         """Keys that would overfill a block. A sample names them, which affects only the balance of the work.
 
-        Their frequency and first posting are then taken from all documents.
+        Their frequency and first posting are then taken from all documents. A first posting alone takes less:
+        it cannot lie beyond the one in the sample.
         """
 
         def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-            keys, counts = np.unique(self.extract(batch)[0].view(np.int64), return_counts=True)
-            repeated = counts > 1
+            keys, postings = self.extract(batch)
+            keys, rows, counts = np.unique(keys.view(np.int64), return_index=True, return_counts=True)
+            found = pa.table({"key": keys, "n": counts, "holder": postings["doc_id"][rows]}).filter(counts > 1)
             # The keys that a batch holds only once are summed under a null key, for the total.
-            found = pa.concat_arrays([pa.array(keys[repeated]), pa.nulls(1, pa.int64())])
-            return pa.record_batch({"key": found, "n": np.append(counts[repeated], np.count_nonzero(~repeated))})
+            rest = pa.table({"n": [np.count_nonzero(counts == 1)]})
+            return pa.concat_batches(pa.concat_tables([found, rest], promote_options="default").to_batches())
 
         sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED_ONE_IN)) == 0)
-        sums = map_texts(sample, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-        sums = measure(sums, total="coalesce(sum(n), 0)")
+        by_key = map_texts(sample, count, "key bigint, n bigint, holder bigint").groupBy("key")
+        sums = measure(by_key.agg(F.sum("n").alias("n"), F.min("holder").alias("holder")), total="coalesce(sum(n), 0)")
         least = sums.figures["total"] / min(_HOT_KEYS_PER_BLOCK * self.blocks.count, MAX_HOT_KEYS)
         named = sums.df.where(F.col("key").isNotNull() & (F.col("n") > least)).toArrow()
         hot = _HotKeys(np.sort(named["key"].to_numpy()), np.empty(0, np.int64), np.empty(0, self.record))
@@ -117,8 +121,9 @@ class Postings:
             doc_ids = np.ascontiguousarray(firsts["doc_id"])
             return pa.record_batch({"number": numbers[order[starts]], "n": counts, "doc_id": doc_ids, "first": packed})
 
+        searched = texts if self.counted else texts.where(F.col("doc_id") <= max(named["holder"].to_pylist()))
         exact = (
-            map_texts(texts, summarise, "number bigint, n bigint, doc_id bigint, first binary")
+            map_texts(searched, summarise, "number bigint, n bigint, doc_id bigint, first binary")
             .groupBy("number")
             .agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "first"))["first"].alias("first"))
             .toArrow()

@@ -80,18 +80,20 @@ def test_the_sparse_product_equals_the_dense_one():
     assert np.array_equal(sparse_product(left, left), a.astype(int) @ a.T)
 
 
-def test_a_hot_key_gets_its_exact_frequency_and_first_document(spark):
+@pytest.mark.parametrize("counted", [True, False])
+def test_a_hot_key_gets_its_exact_frequency_and_first_document(spark, counted):
     record, blocks = np.dtype([("doc_id", np.int64)]), Blocks(8)
 
     def keys(batch):
         ids = batch["doc_id"].to_numpy()
         return np.where(ids % 3 == 2, 7, ids + 10).astype(np.uint64) * np.uint64(2**61 + 12345), ids.view(record)
 
-    postings = Postings(record, keys, blocks)
+    postings = Postings(record, keys, blocks, counted)
     shared = postings.shared(spark.range(0, 9000, 1, 4).selectExpr("id AS doc_id", "'' AS text"))
     answers = postings.unpack(shared.applyInArrow(lambda parcels: parcels, PARCELS).toArrow())
     assert sorted(answers["own"]["doc_id"]) == list(range(2, 9000, 3))
-    assert (set(answers["first"]["doc_id"]), set(answers["frequency"])) == ({2}, {3000})
+    assert set(answers["first"]["doc_id"]) == {2}
+    assert not counted or set(answers["frequency"]) == {3000}
 
 
 @pytest.mark.parametrize("fan_out", [2, 100], ids=["by regions", "directly"])
