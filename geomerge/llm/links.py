@@ -1,11 +1,12 @@
 """What the similarity joins share: groups cut into tiles, and classes made of what the tiles report.
 
 Equal items are one *node*, named by their lowest id and weighted by their number. A pair of tiles is compared as
-one matrix inside a task. It reports no pairs, but one row per linked node: how many items that node links with
+matrices inside a task. It reports no pairs, but one row per linked node: how many items that node links with
 there, and the lowest node that it is connected to there.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement, product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from geomerge.llm.tasks import condensed, ship_library
 from geomerge.plans.joins import lookup
 from geomerge.plans.partitions import spread
 
+_STRIP_ROWS = 1536
 _REPORT = pa.schema({"node": pa.int64(), "parent": pa.int64(), "links": pa.int64()})
 
 
@@ -51,20 +53,23 @@ def compare_tiles(
 
     :param members: the columns of ``group``, ``node``, ``copies``, the row's ``tile``, and as ``partners`` the
         tiles to compare that one with, which may include itself. Further columns are for ``linked``.
-    :param linked: says, as a matrix, which rows of one tile link with which of another.
+    :param linked: says, as a matrix, which of some rows of one tile link with which of some of another.
     """
 
-    def compare(rows: pa.Table) -> pa.Table:
-        low, high = rows["low"][0], rows["high"][0]
-        left = _one_per_node(rows if low == high else rows.filter(pc.equal(rows["tile"], low)))
-        right = left if low == high else _one_per_node(rows.filter(pc.equal(rows["tile"], high)))
-        if min(len(left), len(right)) < 1 + (left is right):
-            return _REPORT.empty_table()
+    def report(left: pa.Table, right: pa.Table) -> pa.Table:
+        a, b = np.divmod(np.flatnonzero(linked(left, right)), len(right))
         if left is right:
-            return _report(left, *np.nonzero(np.triu(linked(left, right), 1)))
-        a, b = np.nonzero(linked(left, right))
+            return _report(left, a[a < b], b[a < b])
         return _report(pa.concat_tables([left, right]), a, b + len(left))
 
+    def compare(rows: pa.Table) -> pa.Table:
+        low, high = rows["low"][0], rows["high"][0]
+        if low == high:
+            pairs = combinations_with_replacement(_strips(rows), 2)
+        else:
+            pairs = product(*(_strips(rows.filter(pc.equal(rows["tile"], tile))) for tile in (low, high)))
+        return pa.concat_tables([_REPORT.empty_table(), *starmap(report, pairs)])
+
     ship_library(members.sparkSession)
     paired = members.withColumn("partner", F.explode("partners")).withColumns(
         {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
@@ -95,8 +100,10 @@ def classes(items: DataFrame, nodes: DataFrame, reports: DataFrame) -> DataFrame
     return everything.withColumns(alone).drop("digest")
 
 
-def _one_per_node(rows: pa.Table) -> pa.Table:
-    return rows.take(np.unique(rows["node"].to_numpy(), return_index=True)[1]).combine_chunks()
+def _strips(rows: pa.Table) -> list[pa.Table]:
+    """Each node once, in parts so small that the matrix of two of them fits in memory."""
+    distinct = rows.take(np.unique(rows["node"].to_numpy(), return_index=True)[1]).combine_chunks()
+    return [distinct.slice(start, _STRIP_ROWS) for start in range(0, len(distinct), _STRIP_ROWS)]
 
 
 def _report(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:

@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by an exact range join on the unit sphere.
 
-Each vector is at home in the *cell* of its nearest pivot. If it has a partner within distance r in another cell,
-the border between the two cells passes between them, so by the triangle inequality it lies within r of that border.
-Only then does it visit the other cell. Of two cells only one takes the other's visitors, so that each pair meets
-exactly once. Cells are joined independently, large ones in tiles.
+Each vector is at home in the *cell* of its nearest pivot. If two vectors of different cells lie within distance r,
+the border between the cells passes between them, so by the triangle inequality one of them is within r / 2 of it.
+A vector visits only the cells whose border is that near. Cells are joined independently, large ones in tiles, and
+a pair that meets in both its cells counts in the lower.
 
 How much this saves depends on the data. Clustered vectors visit few cells. Vectors that are spread evenly over many
 dimensions are near almost every border, and the work then approaches that of all pairs, as for any exact method.
@@ -22,13 +22,13 @@ from geomerge.llm.links import classes, compare_tiles, in_tiles, nodes_of
 from geomerge.llm.tasks import column, ship_library
 from geomerge.plans.checkpoints import Measured, materialize, measure
 
-CELL_ROWS = 2048
-"""The vectors at home in a cell on average, until there are ``MAX_PIVOTS`` cells, and the size of a tile of them."""
+CELL_ROWS = 4096
+"""The vectors at home in a cell on average, until there are ``MAX_PIVOTS`` cells. A tile has up to twice as many."""
 
 MAX_PIVOTS = 2048
 """Bounds what is broadcast: the pivots, and two numbers per cell."""
 
-_VISITORS_PER_RESIDENT = 4
+_MIN_PIVOTS = 8
 _CELLS_AT_ONCE = 2**21
 _ROUNDING = 1e-6
 
@@ -52,9 +52,9 @@ def cosine_range_join(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    given = vectors.select(
-        column(id_column).cast("bigint").alias("id"), column(vector_column).cast("array<double>").alias("vector")
-    )
+    given = vectors.select(column(id_column).cast("bigint").alias("id"), column(vector_column).alias("vector"))
+    if dict(given.dtypes)["vector"] != "array<float>":
+        given = given.withColumn("vector", F.col("vector").cast("array<double>"))
     is_finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     digest = F.when(is_finite & F.exists("vector", lambda x: x != 0), F.unhex(F.md5(F.col("vector").cast("string"))))
     chosen = F.max(F.struct(digest.alias("digest"), "vector")).alias("chosen")
@@ -71,7 +71,7 @@ def cosine_range_join(
 
 def _pivots(nodes: Measured, cell_rows: int) -> np.ndarray:
     """A random choice of the vectors. It decides how fast the join is, and nothing about its result."""
-    count = min(math.ceil(nodes.rows / cell_rows), MAX_PIVOTS)
+    count = min(max(math.ceil(nodes.rows / cell_rows), _MIN_PIVOTS), MAX_PIVOTS)
     chosen = nodes.df.orderBy("digest").limit(count).select("vector").toArrow()["vector"].combine_chunks()
     return _directions(chosen, max(chosen.value_lengths().to_pylist(), default=1))
 
@@ -81,59 +81,66 @@ def _routes(nodes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres, cells = shared.value, np.arange(len(shared.value))
+        centres = shared.value
         # The distance of x from the border between the pivots p and q is x . (p - q) / |p - q|.
-        reach = (radius + _ROUNDING) * (np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0)) + _ROUNDING)
-        is_host = np.less.outer(cells, cells) == (np.add.outer(cells, cells) % 2 == 0)
+        reach = (radius / 2 + _ROUNDING) * (np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0)) + _ROUNDING)
         for batch in batches:
-            for rows in slices_by_weight(np.full(len(batch), len(cells)), _CELLS_AT_ONCE):
+            for rows in slices_by_weight(np.full(len(batch), len(centres)), _CELLS_AT_ONCE):
                 nearness = _directions(batch["vector"][rows], centres.shape[1]) @ centres.T
                 home = nearness.argmax(axis=1)
-                visited = (nearness.max(axis=1, keepdims=True) - nearness <= reach[home]) & is_host[home]
+                visited = nearness.max(axis=1, keepdims=True) - nearness <= reach[home]
+                visited[np.arange(len(home)), home] = False
                 visits = as_lists(np.nonzero(visited)[1].astype(np.int32), offsets_of(visited.sum(axis=1)))
                 yield batch[rows].append_column("home", pa.array(home, pa.int32())).append_column("visits", visits)
 
     ship_library(nodes.sparkSession)
-    schema = "node bigint, copies bigint, vector array<double>, home int, visits array<int>"
+    schema = f"node bigint, copies bigint, vector {dict(nodes.dtypes)['vector']}, home int, visits array<int>"
     return nodes.select("node", "copies", "vector").mapInArrow(route, schema)
 
 
 def _in_cells(routes: DataFrame, cell_rows: int) -> DataFrame:
     """Every vector in a tile of each of its cells."""
     cell = F.explode(F.array_prepend("visits", F.col("home"))).alias("cell")
-    members = routes.select("node", "copies", "vector", F.size("vector").alias("length"), "home", cell)
     is_home = F.col("cell") == F.col("home")
-    home_tiles = F.ceil(F.count_if(is_home) / cell_rows).cast("int").alias("home_tiles")
-    guest_tiles = F.ceil(F.count_if(~is_home) / (_VISITORS_PER_RESIDENT * cell_rows)).cast("int").alias("guest_tiles")
+    members = routes.select("*", F.size("vector").alias("length"), cell)
+    members = members.withColumn("visits", F.when(is_home, F.col("visits")))
+    home_tiles = F.ceil(F.count_if(is_home) / (2 * cell_rows)).cast("int").alias("home_tiles")
+    guest_tiles = F.ceil(F.count_if(~is_home) / (2 * cell_rows)).cast("int").alias("guest_tiles")
     cells = members.groupBy("cell").agg(home_tiles, guest_tiles)
-    return in_tiles(members.join(F.broadcast(cells), "cell"), is_home).drop("home")
+    return in_tiles(members.join(F.broadcast(cells), "cell"), is_home)
 
 
 def _linked(left: pa.Table, right: pa.Table, threshold: float) -> np.ndarray:
+    """The links between rows at home and other rows, less those that a lower cell finds too."""
+    linked = _reaching(left["vector"].chunk(0), right["vector"].chunk(0), threshold)
+    if linked.any():
+        visits, offsets = flat_values(left["visits"].chunk(0))
+        visits_lower = np.zeros((len(left), MAX_PIVOTS), bool)
+        visits_lower[np.repeat(np.arange(len(left)), np.diff(offsets)), visits] = visits < left["cell"][0].as_py()
+        linked &= ~visits_lower.take(right["home"].to_numpy(), axis=1)
+    return linked
+
+
+def _reaching(left: pa.Array, right: pa.Array, threshold: float) -> np.ndarray:
     """Single precision settles the pairs that are clear of the threshold, and double precision the others."""
-    a, b = (_scaled(*flat_values(tile["vector"].chunk(0))).reshape(len(tile), -1) for tile in (left, right))
+    a, b = (_scaled(*flat_values(vectors)).reshape(len(vectors), -1) for vectors in (left, right))
     a_norms, b_norms = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
-    a_units, b_units = (a / a_norms[:, None]).astype(np.float32), (b / b_norms[:, None]).astype(np.float32)
+    cosines = (a / a_norms[:, None]).astype(np.float32) @ (b / b_norms[:, None]).astype(np.float32).T
     error = (a.shape[1] + 8) * float(np.finfo(np.float32).eps)
 
-    linked = np.zeros((len(a), len(b)), bool)
-    for rows in slices_by_weight(np.full(len(a), len(b)), _CELLS_AT_ONCE):
-        cosines = a_units[rows] @ b_units.T
-        near = np.flatnonzero(cosines >= threshold - error)
-        i, j = near // len(b) + rows.start, near % len(b)
-        linked[i, j] = True
-        in_doubt = cosines.ravel()[near] < threshold + error
-        i, j = i[in_doubt], j[in_doubt]
-        for part in slices_by_weight(np.full(len(i), a.shape[1]), _CELLS_AT_ONCE):
-            x, y = i[part], j[part]
-            linked[x, y] = (a[x] * b[y]).sum(axis=1) / (a_norms[x] * b_norms[y]) >= threshold
-    return linked
+    reaching = cosines >= threshold - error
+    near = np.flatnonzero(reaching)
+    in_doubt = near[cosines.ravel()[near] < threshold + error]
+    for part in slices_by_weight(np.full(len(in_doubt), a.shape[1]), _CELLS_AT_ONCE):
+        x, y = np.divmod(in_doubt[part], len(b))
+        reaching[x, y] = (a[x] * b[y]).sum(axis=1) / (a_norms[x] * b_norms[y]) >= threshold
+    return reaching
 
 
 def _scaled(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each vector times a power of two, which is exact, such that its squares neither overflow nor vanish."""
     _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets[:-1]))
-    return np.ldexp(values, np.repeat(-exponents, np.diff(offsets)))
+    return np.ldexp(values.astype(np.float64), np.repeat(-exponents, np.diff(offsets)))
 
 
 def _directions(vectors: pa.Array, width: int) -> np.ndarray:
