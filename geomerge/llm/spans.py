@@ -1,24 +1,32 @@
 """Editing texts at spans that an operator has found."""
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CHARSET, _CHARACTER_BYTES = "UTF-32", 4
+
 
 def with_spans_replaced(text: Column, spans: Column, marker: str) -> Column:
     """``text`` with one marker in place of each run of spans that touch or overlap. A null text stays null.
 
+    The text is cut in a charset of fixed width. In UTF-8, every cut would have to read it from its beginning.
+
     :param spans: null, or structs with ``start`` and an excluded ``end`` in code points, ordered by start.
     """
+    # With starts and ends each in order, no span covers what lies between an end and the next start.
+    after = F.array_prepend(F.sort_array(spans["end"].cast("array<int>")), 0)
+    before = F.array_append(spans["start"].cast("array<int>"), F.length(text) + 1)
+    between = F.zip_with(after, before, lambda start, end: F.struct(start.alias("start"), (end - start).alias("size")))
+    gaps = F.filter(between, lambda gap, number: (number == 0) | (gap["size"] > 0))
 
-    def replace(done: Column, span: Column) -> Column:
-        start, end = span["start"].cast("int"), span["end"].cast("int")
-        is_new_run = (start > done["read"]) | (done["read"] == 0)
-        gap = F.substring(text, done["read"] + 1, start - done["read"])
-        kept = F.when(is_new_run, F.concat(done["kept"], gap, F.lit(marker))).otherwise(done["kept"])
-        return F.struct(kept.alias("kept"), F.greatest(done["read"], end).alias("read"))
+    def joined(encoded: Column) -> Column:
+        def cut(gap: Column) -> Column:
+            part = F.substring(encoded, _CHARACTER_BYTES * gap["start"] + 1, _CHARACTER_BYTES * gap["size"])
+            # The decoder drops a leading byte-order mark, which must not be one of the text's own.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), _CHARSET)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["kept"], F.substr(text, done["read"] + 1))
+        return F.array_join(F.transform(gaps, cut), marker)
 
-    nothing = F.struct(F.lit("").alias("kept"), F.lit(0).alias("read"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, nothing, replace, finish)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.transform(F.array(F.encode(text, _CHARSET)), joined)[0]).otherwise(text)
