@@ -1,29 +1,34 @@
-"""Benchmark text in documents, found by one Aho-Corasick automaton over all windows of all test items.
+"""Benchmark text in documents, found by one Aho-Corasick automaton over all test items.
 
 Items and documents are normalised alike: A-Z are lower-cased, and words are split at every ASCII character that is
-no letter or digit. A *window* is ``window_words`` consecutive words of an item, or all of a shorter one. The
-automaton reads each normalised document once, and what it finds is mapped back to the original text.
+no letter or digit. A *window* is ``window_words`` consecutive words of an item, or all of a shorter one.
+
+The automaton holds each item cut into *seeds* of half a window, so that every window contains a whole seed. It thus
+grows with the benchmark's text, and not with all its overlapping windows. It reads each normalised document once.
+The windows around the seeds that it finds are checked by 128-bit digests, and mapped back to the original text.
 """
 
 import math
 import string
 import uuid
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import compress
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from geomerge.llm.arrays import ranges
 from geomerge.llm.tasks import column, ship_library
 from geomerge.llm.workers import kept
 from geomerge.plans.checkpoints import materialize
 
-AUTOMATON_BYTES = 2**20
-"""The benchmark text in one automaton, which is broadcast. A worker needs about 350 times as much memory for it."""
+AUTOMATON_BYTES = 8 * 2**20
+"""The benchmark text in one automaton, which is broadcast. A worker needs about 50 times as much memory for it."""
 
 _SPAN = pa.struct({"first_word": pa.int64(), "end_word": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 _OVERLAP = pa.struct(
@@ -31,6 +36,10 @@ _OVERLAP = pa.struct(
 )
 _WORD_BYTES = frozenset((string.ascii_letters + string.digits).encode()) | frozenset(range(0x80, 0x100))
 _NORMAL_FORM = bytes(byte if byte in _WORD_BYTES else 0x20 for byte in range(0x100)).lower()
+_DIGEST = np.dtype("S16")
+
+Stretch = tuple[int, int]
+"""The number of a first word, and that of the word after the last."""
 
 
 def with_benchmark_overlap(
@@ -86,26 +95,64 @@ def _scanned(text: Column, so_far: Column, items: DataFrame, window_words: int)
 
     @F.arrow_udf(from_arrow_type(_OVERLAP))
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        automaton = kept(name, lambda: _automaton(shared.value, window_words))
+        matcher = kept(name, lambda: _Matcher(shared.value, window_words))
         contents = texts.to_numpy(zero_copy_only=False)
-        found = [_overlap(automaton, text or b"", known) for text, known in zip(contents, earlier.to_pylist())]
+        found = [_overlap(matcher, text or b"", known) for text, known in zip(contents, earlier.to_pylist())]
         return pa.array(found, _OVERLAP)
 
     return scan(text.cast("string").cast("binary"), so_far)
 
 
-def _automaton(items: list[tuple[str | None, str]], window_words: int) -> ahocorasick.Automaton:
-    """Each window, between blanks, with its number of words and its items."""
-    holders = defaultdict(set)
-    for item_id, text in items:
-        words = text.encode().translate(_NORMAL_FORM).split()
-        for start in range(max(len(words) - window_words + 1, bool(words))):
-            holders[_between_blanks(words[start : start + window_words])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in holders.items():
-        automaton.add_word(window, (window.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
+class _Matcher:
+    """The automaton over the seeds of some items, and the sorted digests of their windows with the item of each."""
+
+    def __init__(self, items: list[tuple[str | None, str]], window_words: int):
+        self._window_words, self._seed_words = window_words, (window_words + 1) // 2
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        digests, holders = [np.empty(0, _DIGEST)], []
+        for item_id, text in items:
+            if words := text.encode().translate(_NORMAL_FORM).split():
+                digests.append(self._add(words))
+                holders += [item_id] * len(digests[-1])
+        self._automaton.make_automaton()
+        digests = np.concatenate(digests)
+        order = np.argsort(digests)
+        self._digests, self._holders = digests[order], np.array(holders, object)[order]
+
+    def windows_in(self, words: list[bytes]) -> tuple[list[Stretch], set[str]]:
+        """Every occurrence of a window, and the ids of the items that have those windows."""
+        if not (candidates := list(self._around_seeds(words))):
+            return [], set()
+        digests = _digests(words, candidates)
+        low, high = (np.searchsorted(self._digests, digests, side) for side in ("left", "right"))
+        starts, lengths = np.unique([low, high - low], axis=1)
+        return list(compress(candidates, low < high)), set(self._holders[ranges(starts, lengths)]) - {None}
+
+    def _add(self, words: list[bytes]) -> np.ndarray:
+        """Put an item's seeds in the automaton, and give the digests of its windows. A short item is its own seed."""
+        width = min(len(words), self._window_words)
+        seed = self._seed_words if width == self._window_words else width
+        for start in range(0, len(words) - seed + 1, seed):
+            self._automaton.add_word(_between_blanks(words[start : start + seed]), seed)
+        return _digests(words, ((end - width, end) for end in range(width, len(words) + 1)))
+
+    def _around_seeds(self, words: list[bytes]) -> set[Stretch]:
+        """The stretches that may be windows: each seed that occurs, and those of a window's length that contain it."""
+        found, width = set(), self._window_words
+        if len(self._automaton):
+            normal, read, words_read = _between_blanks(words), 1, 0
+            for last, seed in self._automaton.iter(normal):
+                words_read += normal.count(" ", read, last + 1)
+                read = last + 1
+                found.add((words_read - seed, words_read))
+                if seed == self._seed_words:
+                    ends = range(max(words_read, width), min(words_read - seed + width, len(words)) + 1)
+                    found.update((end - width, end) for end in ends)
+        return found
+
+
+def _digests(words: list[bytes], stretches: Iterable[Stretch]) -> np.ndarray:
+    return np.array([xxhash.xxh3_128_digest(b" ".join(words[first:end])) for first, end in stretches], _DIGEST)
 
 
 def _between_blanks(words: list[bytes]) -> str:
@@ -113,24 +160,19 @@ def _between_blanks(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _overlap(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
+def _overlap(matcher: _Matcher, text: bytes, earlier: dict | None) -> dict:
     blanked = text.translate(_NORMAL_FORM)
     words = blanked.split()
-    stretches = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    holders = {frozenset(earlier["item_ids"])} if earlier else set()
-    if len(automaton):
-        normal, read, words_read = _between_blanks(words), 1, 0
-        for last, (length, item_ids) in automaton.iter(normal):
-            words_read += normal.count(" ", read, last + 1)
-            read = last + 1
-            stretches.append((words_read - length, words_read))
-            holders.add(item_ids)
+    stretches, item_ids = matcher.windows_in(words)
+    if earlier:
+        stretches += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
+        item_ids.update(earlier["item_ids"])
     spans = _in_original(_merged(stretches), blanked) if stretches else []
     n_hit = sum(end - first for first, end, _, _ in spans)
-    return {"n_words": len(words), "n_hit": n_hit, "item_ids": sorted(frozenset().union(*holders)), "spans": spans}
+    return {"n_words": len(words), "n_hit": n_hit, "item_ids": sorted(item_ids), "spans": spans}
 
 
-def _merged(stretches: list[tuple[int, int]]) -> np.ndarray:
+def _merged(stretches: list[Stretch]) -> np.ndarray:
     merged = []
     for first, end in sorted(stretches):
         if merged and first <= merged[-1][1]:

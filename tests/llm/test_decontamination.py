@@ -1,6 +1,7 @@
 """The automaton finds what looking every window up does."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -14,15 +15,15 @@ from tests.llm.support import documents, lower_ascii
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
-def contamination_by_hand(docs: list[dict], items: list[dict]) -> list[dict]:
+def contamination_by_hand(docs: list[dict], items: list[dict], width: int = 13) -> list[dict]:
     def words_of(text):
         return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text)))
 
     holders, reports = defaultdict(set), []
     for item in items:
         words = words_of(item["text"])
-        for start in range(max(len(words) - 12, bool(words))):
-            holders[words[start : start + 13]].add(str(item["item_id"]))
+        for start in range(max(len(words) - width + 1, bool(words))):
+            holders[words[start : start + width]].add(str(item["item_id"]))
     for doc in docs:
         words, hit, found = words_of(doc["text"]), set(), set()
         for length in {len(window) for window in holders}:
@@ -50,6 +51,22 @@ def test_the_report_equals_the_search_by_hand_and_takes_no_shuffle(spark, corpus
     assert_same_rows(report, expected)
 
 
+@pytest.mark.parametrize("width", [1, 4, 13])
+def test_windows_are_found_wherever_they_lie_in_their_items(spark, width):
+    chance = random.Random(width)
+    items = [chance.choices("abcde", k=length) for length in [*range(3, 31), 7, 13]]
+    excerpts = [item[start:][: width + more] for item in items for start in range(len(item)) for more in (-1, 0, 3)]
+    texts = [" ".join([*chance.choices("ax", k=chance.randint(0, 2)), *excerpt]) for excerpt in excerpts]
+    texts += [" ".join(chance.sample(texts, 10)) for _ in range(50)]
+    benchmark = [{"item_id": number, "text": " ".join(words)} for number, words in enumerate(items)]
+
+    table = frame(spark, benchmark, "item_id int, text string")
+    scanned = with_benchmark_overlap(documents(spark, texts), table, window_words=width)
+    found = scanned.select("doc_id", "overlap.n_hit", F.sha2(F.array_join("overlap.item_ids", ","), 256))
+    expected = contamination_by_hand([{"doc_id": i, "text": text} for i, text in enumerate(texts)], benchmark, width)
+    assert sorted(found.collect()) == [(row["doc_id"], row["n_hit"], row["items_sha256"]) for row in expected]
+
+
 def test_the_command_line_writes_the_report(spark, corpus_dir, new_output):
     main(["benchmark_contamination", corpus_dir, output := new_output()])
     assert spark.read.parquet(output).count() == len(rows_of(corpus_dir, "documents"))
