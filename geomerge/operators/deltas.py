@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from geomerge.functions.sql import named, quoted, struct
 from geomerge.operators.rules import Action, BoundRule
+from geomerge.plans.checkpoints import materialize
 
 
-def sum_deltas(records: DataFrame, rule: BoundRule, scope: Sequence[str] = ()) -> DataFrame:
+def sum_deltas(records: DataFrame, rule: BoundRule, scope: Sequence[str] = (), *, store: bool = False) -> DataFrame:
     """Sum the records at one position, if their rule only adds and subtracts; else pass them through.
 
     A summed record has the lowest ``seq`` of its group and the plain sums of the updated fields, with
@@ -17,6 +18,7 @@ def sum_deltas(records: DataFrame, rule: BoundRule, scope: Sequence[str] = ()) -
     :param records: ``seq``, ``x``, ``y``, the struct ``fields`` and any other columns. A column
         ``records`` says how many records a row stands for, and is summed too.
     :param scope: columns, such as a payload's id, whose groups are summed separately.
+    :param store: materialize the sums, though not the records that pass through.
     """
     if rule.sums_first == "false":
         return records
@@ -35,6 +37,7 @@ def sum_deltas(records: DataFrame, rule: BoundRule, scope: Sequence[str] = ()) -
     }
     columns = {name: special.get(name, f"max_by({name}, seq)") for name in records.columns if name not in keys}
     summed = records.where(rule.sums_first).groupBy(*keys).agg(*named(**columns))
+    summed = materialize(summed) if store else summed
     return summed if rule.sums_first == "true" else summed.unionByName(records.where(f"NOT {rule.sums_first}"))
 
 

@@ -28,26 +28,31 @@ def flag_unmatched(placed: DataFrame) -> DataFrame:
     return placed.withColumn("error", F.expr(f"coalesce({earlier}, if(oid IS NULL, '{UNMATCHED}', NULL))"))
 
 
-def split_off_failures(records: DataFrame) -> tuple[DataFrame, Failures]:
+def split_off_failures(records: DataFrame, *, store: bool = True) -> tuple[DataFrame, Failures]:
     """The records that may apply, and the failures.
 
     Without a column ``error``, nothing fails. With a column ``unit``, one error voids its whole unit.
+
+    :param store: without it the records are computed anew for each reading. That costs less than a copy of them
+        if they are stored already, or will be read in full only once more.
     """
     if "error" not in records.columns:
         return records, Failures()
-    return _without_failed_units(records) if "unit" in records.columns else _without_failed_records(records)
+    if "source" in records.columns:
+        records = records.withColumn("source", F.expr("nvl2(error, source, NULL)"))
+    split = _without_failed_units if "unit" in records.columns else _without_failed_records
+    return split(materialize(records) if store else records)
 
 
 def _without_failed_units(records: DataFrame) -> tuple[DataFrame, Failures]:
-    stored = materialize(records)
-    faults = stored.where("error IS NOT NULL").selectExpr("unit", "error AS reason", "seq AS first_bad_seq")
+    faults = records.where("error IS NOT NULL").selectExpr("unit", "error AS reason", "seq AS first_bad_seq")
     # An invalid record outranks an unmatched one as the reason.
     failed = measure(first_rows(faults, ["unit"], [f"reason = '{UNMATCHED}'", "first_bad_seq"]).drop("rank"))
-    return lookup(stored.drop("error"), failed.part("unit"), ["unit"], "left_anti", reused=True), Failures(units=failed)
+    whole = lookup(records.drop("error"), failed.part("unit"), ["unit"], "left_anti", reused=True)
+    return whole, Failures(units=failed)
 
 
 def _without_failed_records(records: DataFrame) -> tuple[DataFrame, Failures]:
     source = [name for name in records.columns if name == "source"]
-    stored = materialize(records.withColumn("source", F.expr("nvl2(error, source, NULL)")) if source else records)
-    rejected = stored.where("error IS NOT NULL").selectExpr("seq", *source, "error AS reason")
-    return stored.where("error IS NULL").drop("error", *source), Failures(records=rejected)
+    rejected = records.where("error IS NOT NULL").selectExpr("seq", *source, "error AS reason")
+    return records.where("error IS NULL").drop("error", *source), Failures(records=rejected)

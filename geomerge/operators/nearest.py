@@ -65,13 +65,15 @@ class FeatureIndex:
         """The index of a layer's located features under its own metric."""
         return cls(layer.points(), radius, layer.metric)
 
-    def nearest(self, records: DataFrame) -> DataFrame:
+    def nearest(self, records: DataFrame, *, reused: bool = False) -> DataFrame:
         """Add ``match`` to rows that may repeat their ``x`` and ``y`` or have none. Reads them twice.
 
         ``match`` has the ``oid`` and the ``distance`` of the nearest feature in range, or is null.
+
+        :param reused: as for ``lookup``.
         """
         positions = records.groupBy("x", "y").agg(*named(_records="count(*)"))
-        return lookup(records, self.matches(positions, how="left"), ["x", "y"], counts="_records")
+        return lookup(records, self.matches(positions, how="left"), ["x", "y"], counts="_records", reused=reused)
 
     def matches(self, probes: DataFrame, as_of: str | None = None, how: str = "inner") -> DataFrame:
         """Add ``match`` to distinct rows with ``x`` and ``y``.

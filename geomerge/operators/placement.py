@@ -109,17 +109,21 @@ class Placement:
         return self._in_sequence(records) if in_sequence else self._against_snapshot(records)
 
     def _insert(self, records: DataFrame) -> Edits:
-        (valid, failures), last_oid = self._together(lambda: split_off_failures(records), self.layer.last_oid)
+        (valid, failures), last_oid = self._together(
+            lambda: split_off_failures(records, store=False), self.layer.last_oid
+        )
         return Edits(_with_oids_by_seq(valid, last_oid), None, failures, self.rule)
 
     def _update(self, records: DataFrame) -> Edits:
-        placed = self._stored().nearest(records).selectExpr("* EXCEPT (match)", "match.oid")
-        updates, failures = split_off_failures(flag_unmatched(placed))
+        # Records that were checked beforehand were stored for that.
+        are_stored = "error" not in records.columns
+        placed = self._stored().nearest(records, reused=are_stored).selectExpr("* EXCEPT (match)", "match.oid")
+        updates, failures = split_off_failures(flag_unmatched(placed), store=not are_stored)
         return Edits(None, self._summed_per_unit(updates), failures, self.rule)
 
     def _against_snapshot(self, records: DataFrame) -> Edits:
         (valid, failures), last_oid, stored = self._together(
-            lambda: split_off_failures(records), self.layer.last_oid, self._stored
+            lambda: split_off_failures(records, store=False), self.layer.last_oid, self._stored
         )
         summed = self.rule.summing_shows
         placed = stored.matches(sum_deltas(valid, self.rule), how="left") if summed else stored.nearest(valid)
@@ -149,9 +153,10 @@ class Placement:
         unknown = positions.where("older IS NULL AND seq IS NOT NULL").selectExpr("seq", *circle)
         inserts, inserted = self._new_features(seeking, unknown, added, last_oid)
 
-        updates = _nearest_in_turn(seeking, positions.drop("seq"), circle, inserted)
-        if Operation.EDIT in self.rule.operations:
-            updates, failures = split_off_failures(flag_unmatched(updates))
+        can_fail = Operation.EDIT in self.rule.operations
+        updates = _nearest_in_turn(seeking, positions.drop("seq"), circle, inserted, reused=can_fail)
+        if can_fail:
+            updates, failures = split_off_failures(flag_unmatched(updates), store=False)
         return Edits(inserts, updates, failures, self.rule)
 
     def _new_features(
@@ -170,7 +175,7 @@ class Placement:
 
     def _summed_per_unit(self, records: DataFrame) -> DataFrame:
         if "unit" in records.columns and self.rule.summing_shows:
-            return materialize(sum_deltas(records, self.rule, ["unit"]))
+            return sum_deltas(records, self.rule, ["unit"], store=True)
         return records
 
     def _is(self, operation: Operation) -> Sql:
@@ -190,19 +195,22 @@ class Placement:
         return run_together(self.layer.features.sparkSession, actions)
 
 
-def _nearest_in_turn(records: DataFrame, positions: DataFrame, circle: list[str], inserted: FeatureIndex) -> DataFrame:
+def _nearest_in_turn(
+    records: DataFrame, positions: DataFrame, circle: list[str], inserted: FeatureIndex, *, reused: bool
+) -> DataFrame:
     """The records that insert nothing, each with the ``oid`` that was nearest at its turn.
 
     :param positions: the distinct positions with their number of ``records`` and their ``older``, stored match.
     :param circle: the columns that tell positions apart.
+    :param reused: the result will be read more than once, so the few records that search on their own are stored.
     """
     placed = lookup(records, inserted.matches(positions, how="left"), circle, counts="records", reused=True)
     # Nearly every record comes after the insert that ends up nearest to it. The rest search on their own.
-    early = placed.where("match.born > seq").drop("match")
+    early = inserted.matches(placed.where("match.born > seq").drop("match"), as_of="seq", how="left")
     newer_wins = f"older IS NULL OR {thousandths('match.distance')} < {thousandths('older.distance')}"
     return (
         placed.where("match IS NULL OR match.born < seq")
-        .unionByName(inserted.matches(early, as_of="seq", how="left"))
+        .unionByName(materialize(early) if reused else early)
         .selectExpr(*records.columns, f"if({newer_wins}, match.oid, older.oid) AS oid")
     )
 

@@ -8,11 +8,13 @@ from urllib.parse import unquote
 
 import pytest
 
-from geomerge import PLANAR, Matching, Rule, TableStore, load_records, load_uploads, publish_layer, read_layer
+from geomerge import PLANAR, Matching, Rule, TableStore, publish_layer, read_layer
 from geomerge.cli import JOBS
+from geomerge.jobs.loads import load_payloads, load_records, load_uploads
 from geomerge.operators.chunks import with_chunks
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.radius_join import near_pairs, radius_join
+from geomerge.operators.rules import FeedRules
 from geomerge.plans.checkpoints import shared_folder
 from geomerge.plans.concurrency import run_together
 from geomerge.plans.joins import lookup
@@ -140,7 +142,46 @@ def test_no_step_of_a_merge_has_a_nested_loop_or_a_single_task(spark, given_dirs
     plans.append(plan_of(load.merged.layer.features))
     assert not [step for step in ("Cartesian", "NestedLoop", "SinglePartition") if step in "".join(plans)]
     assert sum("Arrow" in plan or "Python" in plan for plan in plans) == python_steps
-    assert operation != "ADD" or (len(plans) == 3 and "rangepartitioning" not in "".join(plans))
+    assert operation != "ADD" or (len(plans) == 2 and "rangepartitioning" not in "".join(plans))
+
+
+@pytest.fixture
+def stored_rows(spark, monkeypatch) -> list[int]:
+    """The number of rows of every checkpoint that is made."""
+    kind, sizes = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def counted(df):
+        sizes.append((stored := checkpoint(df)).count())
+        return stored
+
+    monkeypatch.setattr(kind, "checkpoint", counted)
+    return sizes
+
+
+@pytest.mark.parametrize("rule", [FeedRules(), Rule("EDIT", "+hit;name")], ids=["by feed", "edits"])
+def test_a_load_of_payloads_stores_its_records_once(spark, stored_rows, rule):
+    rules = [("EDIT", "+hit;name"), ("ADD OR EDIT", "+hit;name"), ("ADD OR EDIT", "+hit")]
+    feeds = frame(
+        spark,
+        [(number, "CSV", "UTF-8", False, "latitude;longitude;name;hit", *own) for number, own in enumerate(rules)],
+        "feed_id bigint, file_type string, charset string, has_header boolean, field_list string, operation string,"
+        " update_list string",
+    )
+    queue = [(number, number, b"0;0;a;1\n" * 100) for number in range(3)]
+    payloads = frame(spark, queue, "payload_id bigint, feed_id bigint, body binary")
+    load = load_payloads(layer_of(spark, [(1, 0, 0, "", 0)]), payloads, feeds, rule)
+    assert load.merged.layer.features.select("hit").collect() == [(300,)]
+    assert [rows for rows in stored_rows if rows > 3] == [300]
+
+
+@pytest.mark.parametrize("operation", ["ADD", "ADD OR EDIT"])
+def test_a_bulk_load_of_uploads_stores_no_records(spark, stored_rows, operation):
+    texts = "'0' AS latitude", "'0' AS longitude", "if(id = 0, 'bad', '1') AS hit"
+    records = spark.range(300).selectExpr("id AS seq", "id % 3 AS upload_id", *texts)
+    load = load_uploads(layer_of(spark, []), records, Rule(operation, "+hit"), Matching(visibility="snapshot"))
+    assert load.merged.layer.features.selectExpr("sum(hit)").collect() == [(200,)]
+    assert max(stored_rows) == 1
 
 
 def test_a_small_table_is_broadcast(spark):
