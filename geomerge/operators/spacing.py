@@ -3,7 +3,8 @@
 This is the greedy maximal independent set of the "within radius" graph, found without building that
 graph. Space is cut into tiles that overlap by a halo, and each tile sweeps its points in order. A
 point whose fate may hang on something outside the tile stays open. What is neither kept nor covered
-after a pass goes into the next, on tiles with other borders.
+after a pass goes into the next, on tiles with other borders. A point whose cell no other reaches into
+is kept without being swept.
 
 A tile sweeps at most ``SWEEP_SIZE`` points per pass, its earliest. No decision depends on a later
 point, so the result is exact, and those few points cover most of a crowded tile. The earliest open
@@ -16,6 +17,7 @@ from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric, radius_of
@@ -91,17 +93,23 @@ def _tiled(
     if pending.rows > sweep_size:
         tiled = numbered(tiled, ranks, "turn", ["tile"]).where(f"turn < {sweep_size}")
         is_last = f"turn = {sweep_size - 1}"
+    in_cells = f"{cells.cell(metric.axes)} AS cell", f"{cells.cells_near(metric.axes, radius)} AS cells_near"
     return (
         tiled.repartition("tile")
+        .selectExpr("*", *in_cells)
+        .selectExpr("*", "explode(cells_near) AS reached")
+        .selectExpr("*", "count(*) OVER (PARTITION BY tile, reached) AS company")
+        .where("reached = cell")
         .sortWithinPartitions("tile", *ranks)
         .selectExpr(
             "row",
             f"{is_last} AS last_of_full_tile",
+            f"company = 1 AND NOT {is_last} AS is_alone",
             "tile",
             f"tile = {tiles.cell(shifted)} AS at_home",
             f"array_contains({tiles.cells_near(shifted, halo)}, tile) AS sees_all_neighbours",
-            f"{cells.cell(metric.axes)} AS cell",
-            f"{cells.cells_near(metric.axes, radius)} AS cells_near",
+            "cell",
+            "cells_near",
             "reach",
             *[*metric.axes, "0D AS flat"][:3],
         )
@@ -119,10 +127,15 @@ def _sweeper(error: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         squares = ((p - a) * (p - a) + (q - b) * (q - b) + (r - c) * (r - c) for p, q, r in reversed(others))
         return any(math.sqrt(square) <= limit for square in squares)
 
+    def with_verdicts(points: pa.RecordBatch, kept: pa.Array) -> pa.RecordBatch:
+        return points.select([0, 1]).append_column("kept", kept)
+
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_tile, kept_near, uncovered_near = None, {}, {}
         for batch in batches:
-            verdicts = {}
+            alone = batch.filter(pc.and_(batch["is_alone"], batch["at_home"]))
+            yield with_verdicts(alone, alone["is_alone"])
+            batch, verdicts = batch.filter(pc.invert(batch["is_alone"])).drop_columns("is_alone"), {}
             rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns[1:]))
             for index, (is_last, tile, at_home, sees_all, cell, cells_near, reach, *position) in enumerate(rows):
                 if tile != current_tile:
@@ -138,7 +151,7 @@ def _sweeper(error: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                         kept_near.setdefault(near, []).append(position)
                 if at_home:
                     verdicts[index] = kept
-            reported = batch.select([0, 1]).take(pa.array(verdicts.keys(), pa.int64()))
-            yield reported.append_column("kept", pa.array(verdicts.values(), pa.bool_()))
+            reported = batch.take(pa.array(verdicts.keys(), pa.int64()))
+            yield with_verdicts(reported, pa.array(verdicts.values(), pa.bool_()))
 
     return sweep
