@@ -49,7 +49,7 @@ class StoredLayer(Layer):
         corners = named(west="min(x)", east="max(x)", south="min(y)", north="max(y)")
         boxes = points.where("x IS NOT NULL").groupBy(*named(area=_label(XY, side))).agg(*corners).drop("area")
         rows: dict[int, list[int]] = {}
-        for label in self.version.partitions(LAYER) - {UNLOCATED_AREA}:
+        for label in set(self.version.partitions(LAYER) if self.areas is None else self.areas) - {UNLOCATED_AREA}:
             column, row = map(int, label.split(":"))
             rows.setdefault(row, []).append(column)
 
@@ -117,6 +117,15 @@ def read_layer(version: Version, area: str | None = None) -> StoredLayer:
     return StoredLayer.as_of(version, None if area is None else [area])
 
 
+def kept_by_area(layer: Layer) -> Layer:
+    """The same features, ready for many small searches. A large layer without areas is copied to the shared folder."""
+    has_areas = isinstance(layer, StoredLayer) and layer.version.notes["area_side"] and not layer.is_outgrown
+    if has_areas or layer.features.count() <= FEATURES_PER_AREA:
+        return layer
+    store = TableStore.at(layer.features.sparkSession, None)
+    return read_layer(store.update(lambda _: whole_layer(layer, divided=True)))
+
+
 def whole_layer(layer: Layer, area_side: float | None = None, *, divided: bool = False) -> Change:
     """The change that replaces the stored layer.
 

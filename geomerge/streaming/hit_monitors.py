@@ -2,12 +2,14 @@
 
 Every record counts however late it is, so no watermark could ever release state. The stored tables are
 the state instead, and each batch reads and rewrites only the days, areas or ranges of oids it touches.
+Of a large layer it reads only the areas around its records.
 
 Each ``start_*`` function takes a live stream. Each ``stream_*`` function backfills: it replays the hit
 log of a data folder through the same job, into the store at ``output`` or a new one in the shared folder.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from geomerge.operators.nearest import FeatureIndex
 from geomerge.plans.checkpoints import Measured, materialize, measure
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import with_preceding
-from geomerge.sinks.layers import AREA_SIDE
+from geomerge.sinks.layers import AREA_SIDE, kept_by_area
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.replay import replay_table
@@ -40,11 +42,11 @@ def start_hourly_hits(
     records: DataFrame, places: Layer, store: TableStore, radius: float = PLACE_RADIUS, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Keep the ``records`` and ``hits`` of each place and UTC hour of logging."""
-    index = FeatureIndex.of(places, radius)
+    index_for = _indexes(places, radius)
 
     def step(batch: DataFrame, base: Version) -> Change:
         hits = valid_hits(batch.where("logged_at IS NOT NULL"), f"{utc_hour('logged_at')} AS hour_start")
-        totals = totals_at_places(hits, index, ["hour_start"], records="1", hits="hit")
+        totals = totals_at_places(hits, index_for(hits), ["hour_start"], records="1", hits="hit")
         key, day = ["oid", "hour_start"], utc_day("hour_start")
         return accumulate(base, HOURLY_HITS, totals, key, day, records="sum(records)", hits="sum(hits)")
 
@@ -63,7 +65,7 @@ def start_unknown_locations(
 
     :param area_side: a new store keeps the list in one partition per square of so many degrees.
     """
-    index = FeatureIndex.of(places, radius)
+    index_for = _indexes(places, radius)
     combined = {
         "first_seq": "min(first_seq)",
         "last_seq": "max(last_seq)",
@@ -75,10 +77,10 @@ def start_unknown_locations(
 
     def step(batch: DataFrame, base: Version) -> Change:
         hits = valid_hits(batch, "seq AS first_seq", "seq AS last_seq", "1 AS records", "name", "logged_at")
-        positions = hits.groupBy("x", "y").agg(*named(**combined))
+        unknown = index_for(hits).unmatched(hits.groupBy("x", "y").agg(*named(**combined)))
         side = base.notes.get("review_area_side", area_side)
         area = f"floor(x / {side}) || ':' || floor(y / {side})"
-        change = accumulate(base, UNKNOWN_LOCATIONS, index.unmatched(positions), ["x", "y"], area, **combined)
+        change = accumulate(base, UNKNOWN_LOCATIONS, unknown, ["x", "y"], area, **combined)
         return change.noting(review_area_side=side)
 
     return start(records, store, UNKNOWN_LOCATIONS, step, trigger)
@@ -100,14 +102,15 @@ def start_counter_alerts(
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Write one alert when a place's counter first reaches a threshold. Records must arrive in ``seq`` order."""
-    index = FeatureIndex.of(places, radius)
+    index_for = _indexes(places, radius)
     levels = f"array({', '.join(f'{value}L' for value in sorted(set(thresholds)))})"
     # ``reached`` is the highest value that needs no further alert: the stored count, or the last threshold.
     initial = places.features.selectExpr("oid", "bigint(coalesce(hit, 0)) AS counter", "counter AS reached")
     oid_range = f"oid DIV {OIDS_PER_PARTITION}"
 
     def step(batch: DataFrame, base: Version) -> Change:
-        applied = at_places(valid_hits(batch, "seq"), index)
+        hits = valid_hits(batch, "seq")
+        applied = at_places(hits, index_for(hits))
         sums = applied.groupBy("oid").agg(*named(added="sum(hit)", climb="sum(greatest(hit, 0))"))
         totals, stored = touched_rows(base, COUNTERS, sums, oid_range)
         # A range of oids is copied from the layer when it is first touched.
@@ -144,6 +147,18 @@ def stream_counter_alerts(spark: SparkSession, data_dir: str, output: str | None
     return _backfill(spark, data_dir, output, start_counter_alerts).read(ALERTS)
 
 
+def _indexes(places: Layer, radius: float) -> Callable[[DataFrame], FeatureIndex]:
+    """Gives an index of the places in reach of a batch. A small layer has one for all batches."""
+    places = kept_by_area(places)
+    of_all = cache(lambda: FeatureIndex.of(places, radius))
+
+    def index_for(hits: DataFrame) -> FeatureIndex:
+        near = places.around(hits, radius, places.metric)
+        return of_all() if near is places else FeatureIndex.of(near, radius)
+
+    return index_for
+
+
 def _first_crossings(applied: DataFrame, touched: Measured, levels: Sql) -> DataFrame:
     """The record of a batch that first takes a counter to each of the ``levels`` that it has not reached."""
     # Only the few places that can climb to a threshold in this batch need their records in order.

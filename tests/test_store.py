@@ -113,6 +113,12 @@ def test_a_load_finds_features_across_the_borders_of_areas_and_rewrites_no_other
     assert (after.notes["features"], after.notes["last_oid"]) == (5, 4)
 
 
+def test_a_search_in_one_area_stays_inside_it(spark, store):
+    area = read_layer(publish_layer(store, layer_of(spark, [(1, 1, 1), (2, 31, 1)]), 30), "0:0")
+    near = area.around(frame(spark, [(1, 1), (31, 1)], "x double, y double"), 10, area.metric)
+    assert near.features.select("oid").collect() == [(1,)]
+
+
 def test_a_layer_that_has_grown_is_divided_into_areas(spark, store, monkeypatch):
     monkeypatch.setattr("geomerge.sinks.layers.FEATURES_PER_AREA", 20)
     publish_layer(store, layer_of(spark, [(oid, oid, 0, "", 0) for oid in range(40)]))

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from geomerge import PayloadFolder, Rule, TableStore, read_layer, store_with_layer
+from geomerge.operators.nearest import FeatureIndex
 from geomerge.sources.layers import open_assets, open_places
 from geomerge.sources.payloads import single_feed
 from geomerge.sources.replay import replay
 from geomerge.sources.tables import SCHEMAS
 from geomerge.streaming import final_tables_sql, hit_monitors, inventory, load_monitor, loads
 from geomerge.streaming.runner import finish
-from tests.support import assert_same_rows, layer_of, run_sql
+from tests.support import assert_same_rows, frame, layer_of, run_sql
 
 
 def forget_last_commit(store: TableStore) -> None:
@@ -70,6 +71,20 @@ def test_unknown_locations_keep_their_last_name_in_any_order(spark, awkward_dir,
     )
 
 
+def test_a_monitor_reads_only_the_areas_around_its_records(spark, store, new_output, monkeypatch):
+    searched, index_of = [], FeatureIndex.of
+    monkeypatch.setattr("geomerge.sinks.layers.FEATURES_PER_AREA", 20)
+    monkeypatch.setattr(FeatureIndex, "of", lambda near, radius: searched.append(near) or index_of(near, radius))
+    hits = [{"seq": seq, "latitude": "0", "longitude": x} for seq, x in enumerate(["-0.001", "3", "3.5"])]
+    frame(spark, hits, SCHEMAS["hit_records"]).write.parquet(inbox := new_output())
+
+    log = spark.readStream.schema(SCHEMAS["hit_records"]).parquet(inbox)
+    places = layer_of(spark, [(oid, oid, 0) for oid in range(160)])
+    version = finish(hit_monitors.start_unknown_locations(log, places, store), store)
+    assert [row.longitude for row in hit_monitors.read_unknown_locations(version).collect()] == [3.5]
+    assert 0 < sum(near.features.count() for near in searched) < 40
+
+
 def test_loads_repeated_in_a_later_batch_count_once(awkward_dir, store, with_crashes):
     version = with_crashes("load_log", store, lambda log: load_monitor.start_feed_throughput(log, store), False)
     assert_same_rows(
