@@ -9,6 +9,7 @@ crosses a border is collapsed again on larger tiles.
 import math
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from geomerge.functions.geometry import XY
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric, length
 from geomerge.functions.sql import Sql, double, named
 from geomerge.operators.box_search import SITE, BoxSearch, as_sites, bounding_box
+from geomerge.operators.graphs import lowest_connected
 from geomerge.operators.radius_join import near_pairs
 from geomerge.plans.checkpoints import Measured, materialize, measure
 from geomerge.plans.joins import cell_join, lookup
@@ -25,7 +27,7 @@ SMALL_CLIQUE = 2048
 
 _TILE_SIDE_IN_RADII = 64
 _TILE_GROWTH = 16
-_FOREST_SIZE = 200_000
+_LINKS_AT_ONCE = 500_000
 
 
 def clique_of(radius: float, metric: Metric) -> Sql:
@@ -97,7 +99,7 @@ def _lowest_connected(links: DataFrame, tile_side: float, metric: Metric) -> Dat
         links.selectExpr("a", "b", "x", "y", f"{Grid(tile_side).cell(metric.place(XY))} AS tile")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(_union_find(_FOREST_SIZE), "node bigint, root bigint, x double, y double")
+        .mapInArrow(_union_find(_LINKS_AT_ONCE), "node bigint, root bigint, x double, y double")
     )
     # A node on a border has a root in each tile around it, and these roots belong together.
     nodes = measure(
@@ -112,34 +114,26 @@ def _lowest_connected(links: DataFrame, tile_side: float, metric: Metric) -> Dat
     return lookup(roots, joined, ["root"]).selectExpr("node", "coalesce(top, root) AS root")
 
 
-def _union_find(forest_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that runs union-find over whole tiles, starting afresh once it holds ``forest_size`` nodes."""
+def _union_find(links_at_once: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that collapses whole tiles, starting afresh at the first new tile after ``links_at_once`` links."""
+
+    def trees_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, x, y, _ = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        nodes, first_end, ends = np.unique([a, b], return_index=True, return_inverse=True)
+        roots, link = nodes[lowest_connected(len(nodes), *ends.reshape(2, -1))], first_end % len(a)
+        return pa.record_batch({"node": nodes, "root": roots, "x": x[link], "y": y[link]})
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, positions, current_tile = {}, {}, None
-
-        def root_of(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        def harvest() -> pa.RecordBatch:
-            xs, ys = zip(*positions.values())
-            forest = pa.record_batch({"node": list(positions), "root": list(map(root_of, positions)), "x": xs, "y": ys})
-            parents.clear()
-            positions.clear()
-            return forest
-
-        for batch in batches:
-            for a, b, x, y, tile in zip(*batch.to_pydict().values()):
-                if tile != current_tile and len(parents) >= forest_size:
-                    yield harvest()
-                current_tile = tile
-                positions[a] = positions[b] = x, y
-                low, high = sorted((root_of(a), root_of(b)))
-                parents[high] = low
-        if parents:
-            yield harvest()
+        held, count = [], 0
+        for batch in filter(len, batches):
+            if count >= links_at_once:
+                rest_of_tile = np.count_nonzero(batch["tile"].to_numpy() == held[-1]["tile"][-1].as_py())
+                if rest_of_tile < len(batch):
+                    yield trees_of([*held, batch[:rest_of_tile]])
+                    held, count, batch = [], 0, batch[rest_of_tile:]
+            held.append(batch)
+            count += len(batch)
+        if held:
+            yield trees_of(held)
 
     return collapse

@@ -12,12 +12,13 @@ from geomerge import PLANAR, Matching, Rule, TableStore, publish_layer, read_lay
 from geomerge.cli import JOBS
 from geomerge.jobs.loads import load_payloads, load_records, load_uploads
 from geomerge.operators.chunks import with_chunks
+from geomerge.operators.linkage import linked_groups
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.radius_join import near_pairs, radius_join
 from geomerge.operators.rules import FeedRules
 from geomerge.plans.checkpoints import shared_folder
 from geomerge.plans.concurrency import run_together
-from geomerge.plans.joins import lookup
+from geomerge.plans.joins import cell_join, lookup
 from geomerge.plans.windows import numbered, with_preceding
 from geomerge.sources.layers import open_places
 from geomerge.sources.payloads import without_copies
@@ -96,6 +97,17 @@ def test_a_crowd_of_features_is_joined_in_several_tasks(spark, settings, spacing
         assert largest_task_share(pairs) < 0.3
 
 
+def test_the_points_of_a_dense_clique_are_compared_in_several_tasks(spark, settings, monkeypatch):
+    settings(AS_IF_LARGE)
+    joins = []
+    monkeypatch.setattr("geomerge.operators.linkage.cell_join", lambda *on: joins.append(cell_join(*on)) or joins[-1])
+    # The first points of the two cliques are 21 apart, and their closest ones about 7.
+    x = "if(id < 20000, id * 0.00035D, 21 - (id - 20000) * 0.068D) AS x"
+    points = spark.range(0, 20_100, numPartitions=1).selectExpr("id AS oid", x, "0D AS y")
+    assert linked_groups(points, 10, PLANAR).where("group_oid = 0").count() == 20_100
+    assert largest_task_share(*joins) < 0.3
+
+
 def test_the_null_key_of_unmatched_rows_is_joined_in_several_tasks(spark, settings):
     settings(AS_IF_LARGE)
     facts = spark.range(0, 60_000, numPartitions=1).selectExpr("id", "if(id % 10 = 0, id, NULL) AS oid")

@@ -167,6 +167,13 @@ def test_linked_groups_are_the_connected_components(spark, scatter, metric, dist
     assert groups_by_spark(spark, points, 200, metric, small_clique=small_clique) == groups_of(points, 200, distance)
 
 
+def test_groups_do_not_depend_on_how_many_links_a_task_holds(spark, settings, monkeypatch):
+    monkeypatch.setattr("geomerge.operators.linkage._LINKS_AT_ONCE", 10)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    points = on_lattice(700, 12)
+    assert groups_by_spark(spark, points, 200, PLANAR) == groups_of(points, 200, units)
+
+
 def test_a_chain_across_many_tiles_and_tasks_is_one_group(spark, settings):
     order = np.random.default_rng(13).permutation(20_000)
     chain = np.column_stack([order * 10.0 + (order >= 15_000), np.zeros(len(order))])
