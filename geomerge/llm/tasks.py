@@ -62,6 +62,12 @@ def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(column(id_column).cast("bigint").alias("doc_id"), text.alias("text"))
 
 
+def parts_for(texts: DataFrame, part_bytes: int) -> int:
+    """How many parts of ``part_bytes`` the column ``text`` fills, and at least one per shuffle partition."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_partitions(texts), math.ceil(size / part_bytes))
+
+
 def condensed(df: DataFrame) -> DataFrame:
     """Materialize a small result of large shuffles, and free their files now instead of at some garbage collection."""
     stored = materialize(df)
@@ -100,8 +106,7 @@ class Blocks:
     @classmethod
     def sized_for(cls, texts: DataFrame) -> "Blocks":
         """Enough blocks for the measured size of the column ``text``, and at least one per shuffle partition."""
-        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        return cls(max(shuffle_partitions(texts), math.ceil(size / BLOCK_BYTES)))
+        return cls(parts_for(texts, BLOCK_BYTES))
 
     def of(self, ids: np.ndarray) -> np.ndarray:
         """The block of each id."""

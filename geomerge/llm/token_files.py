@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomerge.llm.arrays import as_lists
-from geomerge.llm.tasks import ship_library, text_batches, texts_of
+from geomerge.llm.tasks import parts_for, ship_library, text_batches, texts_of
 from geomerge.llm.tokenizer import ENCODING_BYTES, Vocabulary
-from geomerge.plans.partitions import shuffle_partitions
 
 _TOKENS = "doc_id bigint, shard int, start_in_shard bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, documents bigint, shard_start bigint, shard_end bigint"
@@ -28,6 +27,7 @@ class Layout:
     :param encoding: ``dictionary`` suits vocabularies in no useful order, ``delta`` ids that lie close together.
     :param row_group_bytes: the unit that a task reads, and that statistics can skip.
     :param page_bytes: with ``page_rows``, bounds the unit that the page index can skip.
+    :param shard_bytes: the most text that the files hold the ids of, each on average.
     """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
@@ -35,6 +35,7 @@ class Layout:
     page_bytes: int = 256 * 2**10
     page_rows: int = 256
     compression: str = "zstd"
+    shard_bytes: int = 512 * 2**20
 
     def writer_options(self) -> dict[str, str | int]:
         """The layout as options of Spark's Parquet writer, which always writes page indexes."""
@@ -107,11 +108,12 @@ def write_token_files(
     """Encode whole texts, append ``end_id`` to each, and write them to a new folder in the order of their ids.
 
     A null text is empty. Every row is written, also a repeated one. Null ids come first, and equal ids are ordered
-    by text. An empty table gives a dataset without rows. Other columns are ignored.
+    by a hash of their text. An empty table gives a dataset without rows. Other columns are ignored.
 
-    :param shards: the number of files, by default one per shuffle partition.
+    :param shards: the number of files. By default it follows the measured text and ``layout.shard_bytes``, with at
+        least one file per shuffle partition.
     """
-    spark = docs.sparkSession
+    spark, texts = docs.sparkSession, texts_of(docs, id_column, text_column)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
@@ -130,11 +132,12 @@ def write_token_files(
 
     ship_library(spark)
     # Texts are sorted before they are encoded, so that sampling the ranges does not encode them a second time.
+    # The hash and the input partition let an id, or even a whole row, that is very frequent fill several shards.
     in_order = (
-        texts_of(docs, id_column, text_column)
-        .repartitionByRange(shards or shuffle_partitions(docs), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("shard", F.spark_partition_id())
+        texts.withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange(shards or parts_for(texts, layout.shard_bytes), "doc_id", "content", "origin")
+        .sortWithinPartitions("doc_id", "content")
+        .select("doc_id", "text", F.spark_partition_id().alias("shard"))
     )
     in_order.mapInArrow(encode, _TOKENS).write.options(**layout.writer_options()).parquet(f"{path}/tokens")
 
