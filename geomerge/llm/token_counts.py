@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geomerge.files import Folder
 from geomerge.llm.tasks import ship_library, text_batches, texts_of
 from geomerge.llm.tokenizer import ENCODING_BYTES, Vocabulary
-from geomerge.plans.checkpoints import materialize, measure
+from geomerge.plans.checkpoints import Measured, fits_broadcast, materialize, measure
 from geomerge.plans.joins import lookup
 
 _ENTRY = "content binary, n_tokens bigint"
@@ -60,19 +60,22 @@ def count_tokens(
         F.unhex(F.sha2(normalised, 256)).alias("content"),
         normalised.alias("text"),
     )
-    digests = materialize(texts.drop("text"))
+    digests = measure(texts.drop("text"))
+    asked = digests.part("content")
 
     def with_stored_count(wanted: DataFrame) -> DataFrame:
-        stored = spark.read.schema(_ENTRY).parquet(entries).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
-        return wanted.join(stored, "content", "left")
-
-    distinct = digests.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        stored = spark.read.schema(_ENTRY).parquet(entries)
+        if fits_broadcast(spark, asked.size_bytes):
+            # A few documents do not make a large cache shuffle.
+            stored = stored.join(asked.join_side, "content", "left_semi")
+        return wanted.join(stored.groupBy("content").agg(F.min("n_tokens").alias("n_tokens")), "content", "left")
+
+    holders = digests.df.groupBy("content", "doc_id").agg(F.count("*").alias("rows")).groupBy("content")
+    distinct = holders.agg(F.min(F.struct("rows", "doc_id")).alias("holder"), F.sum("rows").alias("copies"))
     contents = materialize(with_stored_count(distinct).withColumn("cached", F.col("n_tokens").isNotNull()))
-    misses = measure(contents.where("NOT cached").select(F.col("content").alias("missed"), "first_id"))
+    lacking = contents.where("NOT cached").selectExpr("content AS missed", "holder.doc_id AS holder_id", "holder.rows")
+    misses = measure(lacking, repeated="count_if(rows > 1)")
     if misses.rows:
-        # Joining on the id as well spreads the copies of one text over all tasks.
-        is_first_copy = (F.col("content") == F.col("missed")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
-        unknown = texts.join(misses.join_side, is_first_copy, "left_semi").select("content", "text")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches, ENCODING_BYTES):
@@ -80,8 +83,21 @@ def count_tokens(
                 yield pa.record_batch({"content": batch["content"], "n_tokens": np.diff(offsets)})
 
         ship_library(spark)
-        unknown.mapInArrow(count, _ENTRY).distinct().write.mode("append").parquet(entries)
+        found = _each_once(texts, misses).mapInArrow(count, _ENTRY)
+        found.hint("rebalance", "content").write.mode("append").parquet(entries)
         contents = with_stored_count(contents.drop("n_tokens"))
 
-    counted = lookup(digests, contents.drop("first_id"), ["content"], counts="copies")
+    counted = lookup(digests.df, contents.drop("holder"), ["content"], counts="copies")
     return TokenCounts(counted.select("doc_id", "n_bytes", "n_tokens", "cached"), misses.rows)
+
+
+def _each_once(texts: DataFrame, misses: Measured) -> DataFrame:
+    """One ``content`` and ``text`` for each miss. Only those that no id holds exactly once are grouped for this."""
+
+    def held(which: str) -> DataFrame:
+        # Joining on the id as well spreads the copies of one text over all tasks.
+        is_held = (F.col("content") == F.col("missed")) & F.col("doc_id").eqNullSafe(F.col("holder_id"))
+        holders = misses.part("missed", "holder_id", where=which)
+        return texts.join(holders.join_side, is_held, "left_semi").select("content", "text")
+
+    return held("rows = 1").union(held("rows > 1").distinct()) if misses.figures["repeated"] else held("rows = 1")
