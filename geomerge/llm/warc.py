@@ -140,7 +140,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     One row per response, resource or revisit: ``capture_id`` (its record id), ``target_uri``, ``date``, itself as
     ``response``, its ``request``, and its ``metadata`` records by id. A record belongs to a capture if either names
-    the other, or both name the same third; of several captures or requests, the lowest id counts.
+    the other, or failing that if both name the same third; of several captures or requests, the lowest id counts.
 
     A request or metadata record that belongs to none forms a capture without a response, under the lowest id that
     it has or names. Records with one id count once. Those without an id, and those of other types, are left out.
@@ -152,9 +152,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     # Ids alone are joined to find each record's capture. The answers, with their payloads, then move only once.
     handles = F.array_prepend(F.coalesce("concurrent_to", F.array()), F.col("record_id"))
     named = stored.select("record_id", "record_type", F.explode(handles).alias("handle"))
-    captures = named.where(is_answer).groupBy("handle").agg(F.min("record_id").alias("capture_id"))
-    belonging = named.where(~is_answer).join(captures, "handle").groupBy("record_id")
-    companions = stored.where(~is_answer).join(belonging.agg(F.min("capture_id").alias("found")), "record_id", "left")
+    found = _closest_captures(named.where(~is_answer), named.where(is_answer))
+    companions = stored.where(~is_answer).join(found, "record_id", "left")
     record = F.struct("record_id", *(name for name in stored.columns if name != "record_id")).alias("record")
     members = stored.where(is_answer).select(F.col("record_id").alias("capture_id"), "record_type", record)
     members = members.union(companions.select(F.coalesce("found", F.array_min(handles)), "record_type", record))
@@ -187,6 +186,15 @@ def with_originals(captures: DataFrame) -> DataFrame:
     return resolved.unionByName(stored.where("revisited IS NULL"), allowMissingColumns=True).drop("revisited")
 
 
+def _closest_captures(companions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each companion's ``record_id`` with the capture ``found``. A ``handle`` is an id that a record has or names."""
+    is_foreign = F.col("handle") != F.col("record_id")
+    answer = F.struct(is_foreign.alias("is_foreign"), F.col("record_id").alias("id"))
+    captures = answers.groupBy("handle").agg(F.min(answer).alias("capture"))
+    link = F.struct((is_foreign & F.col("capture.is_foreign")).alias("is_indirect"), F.col("capture.id"))
+    return companions.join(captures, "handle").groupBy("record_id").agg(F.min(link)["id"].alias("found"))
+
+
 def _opened(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system and the path for a location as Hadoop writes it, which is without escapes."""
     scheme, _, rest = uri.partition(":")

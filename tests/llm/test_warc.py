@@ -83,6 +83,16 @@ def test_records_are_joined_whichever_of_them_names_the_other(spark, tmp_path):
     ]
 
 
+def test_a_direct_link_beats_an_id_that_many_records_name(spark, tmp_path):
+    answers = [record("response", "a", "crawl", "b"), record("response", "b", "crawl"), record("response", "c", "c1")]
+    others = [record("request", "a1", "a", "crawl"), record("request", "b1", "b", "crawl")]
+    others += [record("request", "c1", "crawl"), record("metadata", "m", "crawl")]
+    (tmp_path / "one.warc").write_bytes(b"".join([*answers, *others]))
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    found = captures.selectExpr("capture_id", "request.record_id", "metadata.record_id")
+    assert sorted(found.collect()) == [("urn:a", "urn:a1", ["urn:m"]), ("urn:b", "urn:b1", []), ("urn:c", "urn:c1", [])]
+
+
 def test_a_damaged_file_gives_its_good_records_and_an_error(spark, tmp_path):
     good = record("response", "a", block=b"payload")
     (tmp_path / "cut.warc").write_bytes(good + good[:-8])
