@@ -125,10 +125,11 @@ def without_passages(
 ) -> DataFrame:
     """The same rows and columns, with the stretches that :func:`repeated_passages` found cut out of the texts."""
     spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    rows = docs.select(column(id_column).alias("doc_id"), F.struct(*map(column, docs.columns)).alias("row"))
+    row = F.struct(*map(column, docs.columns)).alias("row")
+    rows = docs.select(column(id_column).cast("bigint").alias("doc_id"), row)
     text = with_spans_replaced(F.col("row")[text_column], F.col("spans"), "")
     shortened = F.col("row").withField(quoted(text_column), text)
-    return rows.join(spans, "doc_id", "left").select(shortened.alias("row")).select("row.*")
+    return lookup(rows, spans, ["doc_id"]).select(shortened.alias("row")).select("row.*")
 
 
 def _windows(batch: pa.RecordBatch, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
