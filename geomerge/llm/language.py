@@ -1,6 +1,7 @@
 """Language identification by a byte convolutional network, learned from labelled documents."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomerge.files import Folder
 from geomerge.llm.arrays import flat_bytes, offsets_of
 from geomerge.llm.byte_network import PADDING, ByteNetwork, Design
 from geomerge.llm.tasks import column, ship_library, text_slices
@@ -22,6 +24,7 @@ MAX_LANGUAGES = 1000
 
 _LETTER = r"\p{L}"
 _DRAWS = 2**40
+_MODEL_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,22 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: ByteNetwork
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that was saved in a folder. It predicts exactly as it did before."""
+        stored = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+        design = Design(**stored["design"])
+        network = ByteNetwork(len(stored["languages"]), replace(design, filter_widths=tuple(design.filter_widths)))
+        for weights, values in zip(network.weights, stored["weights"], strict=True):
+            weights[...] = values
+        return cls(tuple(stored["languages"]), network)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder that holds none yet, for use on corpora that have no labels."""
+        weights = [values.tolist() for values in self.network.weights]
+        stored = {"languages": self.languages, "design": asdict(self.network.design), "weights": weights}
+        Folder(spark, path).write_text(_MODEL_FILE, json.dumps(stored))
+
     def predict(self, text: Column) -> Column:
         """A struct of the ``lang`` of a whole text and its ``score``, the mean probability over all its bytes.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geomerge.llm import jobs
 from geomerge.llm.byte_network import ByteNetwork, Design
-from geomerge.llm.language import learn_languages
+from geomerge.llm.language import LanguageModel, learn_languages
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -55,6 +55,16 @@ def test_all_of_a_text_counts_and_one_without_letters_has_no_language(spark):
     assert 0.7 < guesses[2].score < 0.85 and [guess.score for guess in guesses[3:]] == [0, 0, 0]
 
 
+def test_a_saved_model_predicts_as_before(spark, new_output):
+    docs = frame(spark, [("a faded cafe", "latin"), ("αβγ δεζ", "greek"), (None, None)], "text string, lang string")
+    model = learn_languages(docs, design=Design(window_bytes=16, filter_widths=(1, 4), steps=20))
+    model.save(spark, path := new_output())
+    loaded = LanguageModel.load(spark, path)
+    assert (loaded.languages, loaded.network.design) == (model.languages, model.network.design)
+    before, after = zip(*docs.select(model.predict(F.col("text")), loaded.predict(F.col("text"))).collect())
+    assert before == after and [guess.lang for guess in after] == ["latin", "greek", "und"]
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     docs = frame(spark, [("some words", None)], "text string, lang string")
     assert docs.select(learn_languages(docs).predict(F.col("text"))).first()[0] == ("und", 0)
