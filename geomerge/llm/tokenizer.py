@@ -30,9 +30,11 @@ ENCODING_BYTES = 4 * 2**20
 """How much text is best encoded at once. The more there is, the fewer of its words are distinct."""
 
 REMEMBERED_PIECES = 800_000
-"""How many pieces a worker remembers, which takes about 120 MB. Further ones are encoded whenever they are met."""
+"""How many pieces a worker remembers, which takes about 35 MB. Further ones are encoded whenever they are met."""
 
 _LONGEST_REMEMBERED = 48
+_REMEMBERED = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
+_MOST_CHUNKS = 256
 _PIECES_PER_CALL = 256
 _WORDS_PER_TEXT = 64
 _PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ÿ]+\z"
@@ -106,7 +108,7 @@ class _Subwords:
         self._tokenizer.no_padding()
         settings, tokens = json.loads(content), self._tokenizer.get_vocab()
         self._may_cut = _keeps_words_apart(settings)
-        self._known: dict[bytes, bytes] = {}
+        self._known = _REMEMBERED.empty_table()
 
         suffix = settings["model"].get("end_of_word_suffix") or ""
         self._letter_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
@@ -120,20 +122,27 @@ class _Subwords:
         return ids, id_offsets[np.searchsorted(piece_offsets, text_offsets)]
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        keys = pieces.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._known.get, keys)), pa.large_binary())
-        missing = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
+        places = pc.index_in(self._known["piece"], pieces)
+        known = self._known["ids"].filter(places.is_valid())
+        source = np.full(len(pieces), -1)
+        source[places.drop_null().to_numpy()] = np.arange(len(known))
+
+        missing = np.flatnonzero(source < 0)
         texts = pieces.take(missing).cast(pa.large_string())
         is_word = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._may_cut
         learned = pa.concat_arrays([self._in_one_text(texts.filter(is_word)), self._one_by_one(texts.filter(~is_word))])
         missing = np.concatenate([missing[is_word], missing[~is_word]])
-
-        if len(self._known) < REMEMBERED_PIECES:
-            is_short = pc.binary_length(pieces).to_numpy()[missing] <= _LONGEST_REMEMBERED
-            self._known.update(zip(keys[missing[is_short]], learned.filter(is_short).to_numpy(zero_copy_only=False)))
-        source = np.arange(len(pieces))
-        source[missing] = len(pieces) + np.arange(len(missing))
-        return pa.concat_arrays([known, learned]).take(source)
+        self._remember(pieces.take(missing), learned)
+        source[missing] = len(known) + np.arange(len(missing))
+        return pa.concat_arrays([*known.chunks, learned]).take(source)
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        """Keep new pieces as Arrow columns, which take a fraction of the memory of Python objects."""
+        if len(pieces) and len(self._known) < REMEMBERED_PIECES:
+            new = pa.table([pieces, ids], schema=_REMEMBERED)
+            is_short = pc.less_equal(pc.binary_length(pieces), _LONGEST_REMEMBERED)
+            known = pa.concat_tables([self._known, new.filter(is_short)])
+            self._known = known.combine_chunks() if known["ids"].num_chunks > _MOST_CHUNKS else known
 
     def _one_by_one(self, texts: pa.Array) -> pa.Array:
         calls = batched(texts.to_numpy(zero_copy_only=False), _PIECES_PER_CALL)
