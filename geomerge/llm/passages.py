@@ -8,10 +8,12 @@ The tokens are word shingles, and a *passage* is any ``min_words`` consecutive w
 3. An interval join finds the passages for which enough hash functions point to the same passage of one document.
 4. That passage is fetched, and the similarity of the two is verified on their shingles. Sources are fetched by
    fixed *pages*, each once, however many documents repeat them.
-5. A passage made of pieces that first occur in different places escapes step 3. It still shows in having all its
-   min-hashes shared, and those passages are grouped by a fingerprint of their whole text.
+5. That settles most repeats, but not those whose min-hashes first occur in other surroundings. So all passages that
+   share enough min-hashes with any other documents are then joined exactly, see :mod:`geomerge.llm.passage_join`.
+   Verified exact copies stay out of this, since their first occurrence stands for them.
 
-So every exact repeat is found, a near one with high probability, and nothing is reported that is not verified.
+So every exact repeat is found, and nothing is reported that is not verified. A near repeat is missed only if it, or
+its source, has fewer than ``votes`` min-hashes that any other document has too.
 """
 
 import sys
@@ -21,7 +23,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from geomerge.functions.sql import quoted
 from geomerge.llm.arrays import as_binaries, flat_bytes, offsets_of, ranges, runs, scrambled, slices_by_weight
 from geomerge.llm.compact_windows import MAX_LENGTH, compact_windows, covered_often
+from geomerge.llm.passage_join import OPEN, SOURCE, PassageJoin
 from geomerge.llm.postings import Postings
 from geomerge.llm.spans import with_spans_replaced
 from geomerge.llm.tasks import Blocks, column, condensed, text_slices, texts_of
@@ -43,7 +45,7 @@ _PAGES = pa.schema({"source_doc_id": pa.int64(), "page": pa.int64(), "tokens": p
 _PAGE_STARTS = 128
 _FINDINGS = pa.schema(
     {name: pa.int64() for name in ("doc_id", "first_word", "end_word", "start", "end", "source_doc_id")}
-    | {"similarity": pa.float64(), "fingerprint": pa.binary()}
+    | {"similarity": pa.float64(), "text": pa.string(), "roles": pa.binary()}
 )
 _TOKENS_AT_ONCE = 2**20
 
@@ -54,7 +56,7 @@ class PassageSearch:
 
     :param threshold: the least Jaccard similarity of the shingle sets of two passages.
     :param hashes: the number of hash functions.
-    :param votes: how many of them must agree for two passages to be compared.
+    :param votes: how many of a passage's min-hashes other documents must have for it to be compared.
     """
 
     min_words: int = 50
@@ -111,13 +113,9 @@ def repeated_passages(
     claims = blocks.group(_with_source_tokens(asking, pages, search), "doc_id")
     findings = condensed(by_block.cogroup(claims).applyInArrow(verify, from_arrow_schema(_FINDINGS)))
 
-    unsettled = findings.where("fingerprint IS NOT NULL").drop("source_doc_id")
-    groups = unsettled.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("rows")
-    )
-    shared = groups.where("source_doc_id < last_doc_id").drop("last_doc_id")
-    copies = lookup(unsettled, shared, ["fingerprint"], "inner", counts="rows").where("source_doc_id < doc_id")
-    return _joined_up(findings.where("fingerprint IS NULL").unionByName(copies))
+    excerpts = findings.where("text IS NOT NULL").select("doc_id", "first_word", "start", "text", "roles")
+    remaining = PassageJoin(search.shingle_words, search.tokens, search.threshold).earliest_sources(excerpts)
+    return _joined_up(findings.where("text IS NULL").drop("text", "roles").unionByName(remaining))
 
 
 def without_passages(
@@ -154,7 +152,7 @@ def _windows(batch: pa.RecordBatch, search: PassageSearch) -> tuple[np.ndarray,
 
 
 def _candidates(pairs: np.ndarray, search: PassageSearch) -> pa.Table:
-    """Runs of passage starts that enough hashes pair with one source, and without a source those that all share."""
+    """Runs of passage starts that enough hashes pair with one source, and without one all that share enough hashes."""
     own, source = pairs["own"], pairs["first"]
     doc_ids, source_ids, nodes = own["doc_id"], source["doc_id"], own["node"].astype(np.int64)
     shifts = source["node"] - nodes
@@ -168,14 +166,8 @@ def _candidates(pairs: np.ndarray, search: PassageSearch) -> pa.Table:
     paired = {"doc_id": doc_ids[rows], "first": first, "last": last}
     paired |= {"source_doc_id": source_ids[rows], "source_first": first + shifts[rows]}
 
-    # Where enough hashes point to a passage itself, its copies are paired with it and need no fingerprint.
-    selves = np.flatnonzero((source_ids == doc_ids) & (shifts == 0))
-    rows, first, last = covered_often([doc_ids[selves]], firsts[selves], lasts[selves], search.votes)
-    holders = np.concatenate([doc_ids, doc_ids[selves[rows]]])
-    first, last = np.concatenate([nodes - own["to_first"], first]), np.concatenate([nodes - own["to_last"], last])
-    weights = np.repeat([1, -search.hashes], [len(doc_ids), len(rows)])
-    rows, first, last = covered_often([holders], first, last, search.hashes, weights)
-    shared = {"doc_id": holders[rows], "first": first, "last": last}
+    rows, first, last = covered_often([doc_ids], nodes - own["to_first"], nodes - own["to_last"], search.votes)
+    shared = {"doc_id": doc_ids[rows], "first": first, "last": last}
     return pa.concat_tables([pa.table(paired), pa.table(shared)], promote_options="default")
 
 
@@ -225,7 +217,7 @@ def _with_source_tokens(asking: DataFrame, pages: DataFrame, search: PassageSear
 
 
 def _findings(block: pa.Table, claims: pa.Table, search: PassageSearch) -> pa.Table:
-    """Runs of passages that are like their source, and a fingerprint of every other one that has no source."""
+    """Runs of passages that are like their source, and excerpts with those that may yet have or be a source."""
     found = [_FINDINGS.empty_table()]
     for rows, words, owners in _with_words(block, claims, "doc_id"):
         tokens, doc_ids = words.shingles(search.shingle_words), rows["doc_id"].to_numpy()
@@ -234,17 +226,14 @@ def _findings(block: pa.Table, claims: pa.Table, search: PassageSearch) -> pa.Ta
         # A candidate can reach beyond its texts if it came from another row with the same id.
         is_there = firsts + counts - 1 + search.min_words <= words.offsets[owners + 1]
 
-        def passages(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            claim = np.flatnonzero(is_there & chosen)
-            return np.repeat(claim, counts[claim]), ranges(firsts[claim], counts[claim])
-
         def stretches(claim: np.ndarray, first: np.ndarray, last: np.ndarray, **more: pa.Array) -> pa.Table:
             origin, end_word = words.offsets[owners[claim]], last + search.min_words
             start, end = words.code_points(first, end_word - 1)
             place = {"first_word": first - origin, "end_word": end_word - origin, "start": start, "end": end}
             return pa.table({"doc_id": doc_ids[claim], **place, **more})
 
-        claim, starts = passages(np.diff(offsets) == 4 * (counts + search.tokens - 1))
+        claim = np.flatnonzero(is_there & (np.diff(offsets) == 4 * (counts + search.tokens - 1)))
+        claim, starts = np.repeat(claim, counts[claim]), ranges(firsts[claim], counts[claim])
         in_source = offsets[claim] // 4 + starts - firsts[claim]
         similarity = _similarities(tokens.astype(np.uint32), starts, data.view(np.uint32), in_source, search.tokens)
         claim, starts, similarity = (part[similarity >= search.threshold] for part in (claim, starts, similarity))
@@ -253,12 +242,18 @@ def _findings(block: pa.Table, claims: pa.Table, search: PassageSearch) -> pa.Ta
         first, last = starts[heads], starts[heads] + lengths - 1
         found.append(stretches(claim[heads], first, last, source_doc_id=source, similarity=least))
 
-        is_open = np.ones(len(tokens), bool)
-        is_open[starts] = False
-        claim, starts = passages(rows["source_doc_id"].is_null().to_numpy())
-        claim, starts = claim[is_open[starts]], starts[is_open[starts]]
-        fingerprints = _fingerprints(tokens, starts, search.tokens)
-        found.append(stretches(claim, starts, starts, similarity=np.ones(len(starts)), fingerprint=fingerprints))
+        claim = np.flatnonzero(rows["source_doc_id"].is_null().to_numpy())
+        claim = claim[np.argsort(firsts[claim])]
+        there = np.clip(words.offsets[owners[claim] + 1] - search.min_words + 1 - firsts[claim], 0, counts[claim])
+        claim, shared = np.repeat(claim, there), ranges(firsts[claim], there)
+        roles = np.zeros(len(tokens), np.uint8)
+        roles[shared], roles[starts], roles[starts[similarity == 1]] = OPEN, SOURCE, 0
+        claim, shared = claim[roles[shared] > 0], shared[roles[shared] > 0]
+        heads, lengths = runs(owners[claim], np.cumsum(np.diff(shared, prepend=0) >= search.min_words))
+        first, last = shared[heads], shared[heads + lengths - 1]
+        sizes = last + search.min_words - first
+        roles = as_binaries(roles[ranges(first, sizes)], offsets_of(sizes)).cast(pa.binary())
+        found.append(stretches(claim[heads], first, last, text=words.excerpts(first, first + sizes - 1), roles=roles))
     return pa.concat_tables(found, promote_options="default")
 
 
@@ -279,10 +274,6 @@ def _similarities(a: np.ndarray, a_starts: np.ndarray, b: np.ndarray, b_starts:
     return similarity
 
 
-def _fingerprints(tokens: np.ndarray, starts: np.ndarray, length: int) -> pa.Array:
-    return pa.array([xxhash.xxh3_128_digest(tokens[start : start + length]) for start in starts.tolist()], pa.binary())
-
-
 def _joined_up(findings: DataFrame) -> DataFrame:
     """Join each document's findings that touch or overlap."""
     in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")

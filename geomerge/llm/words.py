@@ -68,6 +68,11 @@ class Words:
         is_repeat[offsets] = False
         return shingles[~is_repeat[:-1]], offsets - np.searchsorted(np.flatnonzero(is_repeat), offsets)
 
+    def excerpts(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
+        """The lower-cased text of stretches of words, given by their first and last word of the batch."""
+        lengths = self._ends[last] - self._starts[first]
+        return as_binaries(self._data[ranges(self._starts[first], lengths)], offsets_of(lengths)).cast(pa.string())
+
     def code_points(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where stretches of words, given by their first and last word of the batch, start and end in their texts."""
         continuations = np.flatnonzero(self._data & 0xC0 == 0x80)

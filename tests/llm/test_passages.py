@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from geomerge.llm import jobs
+from geomerge.llm import jobs, passage_join
 from geomerge.llm.compact_windows import compact_windows, covered_often
 from geomerge.llm.passages import PassageSearch, repeated_passages, without_passages
 from tests.llm.support import AS_IF_LARGE, ODD_TEXTS, documents, edited, prose, shingles_of, words_of
@@ -86,6 +86,35 @@ def test_passages_with_an_edit_in_every_fifty_words_are_found(spark):
     assert {(row.doc_id, row.source_doc_id) for row in rows} == {(i + 60, i) for i in range(60)}
 
 
+def test_a_near_copy_is_found_though_earlier_documents_quote_parts_of_its_source(spark):
+    chance, texts = random.Random(9), []
+    for _ in range(20):
+        words = prose(chance, 60).split()
+        texts += [f"{prose(chance, 30)} {' '.join(part)} {prose(chance, 30)}" for part in (words[:40], words[20:])]
+        texts += [" ".join(words), " ".join([*words[:29], "changed", *words[30:]])]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert sorted(rows) == [(i, 0, len(texts[i]), 0, 60, i - 1, 41 / 51) for i in range(3, len(texts), 4)]
+
+
+def test_near_repeats_among_frequent_lines_are_those_of_comparing_all_pairs(spark, settings, monkeypatch):
+    settings(AS_IF_LARGE)
+    monkeypatch.setattr(passage_join, "TILE_RUNS", 8)
+    chance = random.Random(10)
+    lines = [prose(chance, chance.randint(8, 30), "abcdé😀") for _ in range(10)]
+    texts = [f"{prose(chance, 30)} {line} {prose(chance, 30)}" for line in lines]
+    texts += [edited(chance, " ".join(chance.choices(lines, k=5)), chance.randint(0, 3)) for _ in range(50)]
+
+    near, earlier, numbers = set(), [], {}
+    for doc_id, text in enumerate(texts):
+        own = [{numbers.setdefault(x, len(numbers)) for x in shingles_of(passage)} for passage in passages_of(text, 50)]
+        for start, a in enumerate(own):
+            if any(7 * len(a & b) >= 3 * (len(a) + len(b)) for b in earlier):
+                near.update((doc_id, word) for word in range(start, start + 50))
+        earlier += own
+    found = reported(repeated_passages(documents(spark, texts)).collect(), dict(enumerate(texts)))
+    assert len(found) == len(near) > 0 and found == near
+
+
 def test_repeats_are_cut_out_and_the_first_occurrence_stays(spark):
     passage = prose(random.Random(7), 50)
     texts = [passage, passage, f"{passage} {passage}", f"é😀 {passage.upper()}\nend", passage.rpartition(" ")[0]]
