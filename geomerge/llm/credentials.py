@@ -1,9 +1,8 @@
 """Secrets in text, including credentials that only their parts together give away. Spark SQL functions only.
 
 Each kind of *part* is a pattern with a role: it says who signs in, with what, or where. Strong kinds are always
-reported. A weak one, such as a user name, a short password or a URL, means nothing alone. It is reported only if an
-interval join finds a part of a complementary role nearby in the same *scope*, which is a paragraph or a section
-of a settings file.
+reported. A weak one, such as a user name, a short password or a URL, means nothing alone. It is reported only if a
+part of a complementary role is anywhere in the same *scope*, which is a paragraph or a section of a settings file.
 """
 
 from collections.abc import Sequence
@@ -78,7 +77,7 @@ def with_secrets(
     docs: DataFrame,
     *,
     kinds: Sequence[Kind] = STRONG_KINDS + WEAK_KINDS,
-    reach: int = 256,
+    reach: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     output_column: str = "secrets",
@@ -86,14 +85,14 @@ def with_secrets(
     """Add to every row the spans of the secrets in its whole text.
 
     A span has a ``kind``, a ``start`` and an excluded ``end`` in code points, and ``linked``, which says that a
-    complementary part is nearby. Spans are ordered by start, and then as ``kinds`` are. They may overlap.
+    complementary part is in its scope. Spans are ordered by start, and then as ``kinds`` are. They may overlap.
 
     A null or empty text has none. Rows are kept as they are, even repeated ones and those with a null or shared
     id, with all their columns but one that is already called ``output_column``. An empty table stays empty.
 
-    :param reach: the most characters between two parts that belong together.
+    :param reach: the most characters between two parts that belong together. By default a scope links at any distance.
     """
-    if reach < 1:
+    if reach is not None and reach < 1:
         raise ValueError("reach must be positive")
     text = F.coalesce(column(text_column).cast("string"), F.lit(""))
     # Parts belong to an id and a hash of the text, so that rows which share an id are still told apart.
@@ -106,7 +105,8 @@ def with_secrets(
         F.sort_array(F.collect_list(span)),
         lambda part: F.struct(*(part[name].alias(name) for name in ("kind", "start", "end", "linked"))),
     )
-    reported = _with_links(parts, reach).where("linked OR strong")
+    linked = _linked_in_scope(parts) if reach is None else _linked_in_reach(parts, reach)
+    reported = linked.where("linked OR strong")
     found = measure(reported.groupBy(*_TEXT).agg(in_order.alias("spans")))
 
     kept = [column(name) for name in docs.columns if name.lower() != output_column.lower()]
@@ -174,7 +174,17 @@ def _match_lengths(kind: Kind) -> Column:
     return F.when(F.regexp_like("text", pattern), lengths)
 
 
-def _with_links(parts: DataFrame, reach: int) -> DataFrame:
+def _linked_in_scope(parts: DataFrame) -> DataFrame:
+    """Add ``linked``, from the distinct roles and needs in each scope, which are few however many parts it has."""
+    present = F.collect_set(F.struct("role", "wanted")).over(Window.partitionBy(*_TEXT, "scope"))
+    return parts.withColumn("present", present).withColumn("linked", F.exists("present", _complements))
+
+
+def _complements(other: Column) -> Column:
+    return F.array_contains("wanted", other["role"]) & F.array_contains(other["wanted"], F.col("role"))
+
+
+def _linked_in_reach(parts: DataFrame, reach: int) -> DataFrame:
     """Add ``linked``, by an interval join on strips of ``reach`` characters, which hold only a few parts each."""
 
     def strips(start: Column, end: Column) -> Column:
@@ -185,8 +195,7 @@ def _with_links(parts: DataFrame, reach: int) -> DataFrame:
     other = F.struct("role", "wanted", "start", "end").alias("other")
     others = parts.select(*_TEXT, "scope", strips(start, end), other)
     is_near = (F.col("other.start") <= end + reach) & (F.col("other.end") >= start - reach)
-    is_wanted = F.array_contains("wanted", F.col("other.role")) & F.array_contains("other.wanted", F.col("role"))
-    complements = F.coalesce(is_near & is_wanted, F.lit(False))
+    complements = F.coalesce(is_near & _complements(F.col("other")), F.lit(False))
     return (
         surroundings.join(others, [*_TEXT, "scope", "strip"], "left")
         .groupBy(*_TEXT, "order", "kind", "start", "end", "strong")

@@ -81,6 +81,22 @@ def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark, settings):
         assert [(span.kind, row.text[span.start : span.end], span.linked) for span in row.secrets] == expected[row.text]
 
 
+def test_parts_of_one_scope_are_linked_however_far_apart(spark):
+    head, key = f"[default]\naws_access_key_id = {ACCESS}\n", f"aws_secret_access_key = {BARE}"
+    is_secret = {
+        f"{head}aws_session_token = {'madeUp23' * 100}\n{key}": True,
+        head + "# a remark\n" * 2000 + key: True,
+        f"{key}{' ' * 5000}{ACCESS}": True,
+        f"{head}[other]\n{key}": False,
+        f"{head}\n{key}": False,
+        f"host = db.example.com\n{key}": False,
+    }
+    scanned = with_secrets(documents(spark, [*is_secret]))
+    rows = scanned.withColumn("redacted", with_spans_replaced(F.col("text"), F.col("secrets"), "#")).collect()
+    assert {row.text: BARE in [row.text[span.start : span.end] for span in row.secrets] for row in rows} == is_secret
+    assert {row.text: BARE not in row.redacted for row in rows} == is_secret
+
+
 def test_overlapping_secrets_become_one_marker(spark):
     texts = [f"{HEX} é token = '{HEX}.more' {ACCESS}{HEX}", "nothing", None]
     redacted = with_secrets(documents(spark, texts)).orderBy("doc_id")
