@@ -55,9 +55,5 @@ class Folder:
         """Remove a file or folder, if it is there."""
         self._fs.delete(self._at(name), True)
 
-    def set_modified(self, name: str, epoch_ms: int) -> None:
-        """Set the modification time of a file."""
-        self._fs.setTimes(self._at(name), epoch_ms, -1)
-
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")

@@ -1,13 +1,12 @@
-"""Stored history as a stream, to backfill a streaming job."""
+"""Stored history in batches, to backfill a streaming job."""
 
 import math
-import time
-import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geomerge.files import Folder
 from geomerge.plans.partitions import input_bytes, shuffle_partitions
 from geomerge.sources.tables import read_table
 
@@ -15,51 +14,38 @@ MIN_BATCHES = 3
 BATCH_BYTES_PER_PARTITION = 32 * 2**20
 """By default a batch holds this much stored data for each shuffle partition, so its size follows the cluster's."""
 
-_READY = "_READY"
 
+@dataclass(frozen=True, eq=False)
+class Replay:
+    """All rows of ``table`` in about ``batches`` ranges of the integer column ``order``, with nulls first.
 
-def replay(table: DataFrame, order: str, path: str, batches: int | None = None) -> DataFrame:
-    """Stream all rows of ``table`` in about ``batches`` micro-batches that follow one another in ``order``.
-
-    The rows are first copied to ``path`` as files that each hold one range of the order. A file stream
-    takes the oldest files first, so their modification times are set to follow the ranges. A complete
-    copy is reused, which lets a stopped stream resume from its checkpoint.
+    Each batch is a filter on the table, which must not change until the last one is done.
     """
-    if batches is None:
-        batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(table)
-        batches = max(MIN_BATCHES, math.ceil(input_bytes(table) / batch_bytes))
-    if batches < 1:
-        raise ValueError(f"a replay needs at least one batch, got {batches}")
-    spark = table.sparkSession
-    folder = Folder(spark, path)
-    if not folder.exists(_READY):
-        copy = uuid.uuid4().hex
-        files = _write_ranges(table, order, Folder(spark, f"{folder.path}/{copy}"), batches)
-        folder.write_text(f"_{copy}", f"{copy} {max(1, math.ceil(files / batches))}")
-        folder.rename(f"_{copy}", _READY)
-    copy, files_per_batch = folder.read_text(_READY).split()
-    return (
-        spark.readStream.schema(table.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder.path}/{copy}")
-    )
-
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, output: str, without: Sequence[str] = ()) -> DataFrame:
-    """Replay a table of a data folder in the order of its id, keeping the copy under ``output``."""
+    table: DataFrame
+    order: str
+    batches: int | None = None
+
+    def bounds(self) -> list[int]:
+        """The last value of each batch but the final one. They affect only the sizes of the batches."""
+        batches = self.batches
+        if batches is None:
+            batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.table)
+            batches = max(MIN_BATCHES, math.ceil(input_bytes(self.table) / batch_bytes))
+        if batches < 1:
+            raise ValueError(f"a replay needs at least one batch, got {batches}")
+        shares = [(number + 1) / batches for number in range(batches)]
+        ends = self.table.agg(F.percentile_approx(self.order, shares, max(10_000, 10 * batches))).first()[0]
+        return sorted(set(ends or ()))[:-1]
+
+    def batch(self, bounds: Sequence[int], number: int) -> DataFrame:
+        """The rows of one of the ``len(bounds) + 1`` batches."""
+        order = F.col(self.order)
+        rows = self.table.where(order > bounds[number - 1]) if number else self.table
+        return rows.where(order.isNull() | (order <= bounds[number])) if number < len(bounds) else rows
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str, without: Sequence[str] = ()) -> Replay:
+    """Replay a table of a data folder in the order of its id."""
     table = read_table(spark, data_dir, name).drop(*without)
-    return replay(table, table.columns[0], f"{output}/replays/{name}")
-
-
-def _write_ranges(table: DataFrame, order: str, folder: Folder, batches: int) -> int:
-    ranges = batches * math.ceil(shuffle_partitions(table) / batches)
-    # The row id lets a value that is repeated very often spread over several ranges.
-    spread = table.selectExpr("*", "monotonically_increasing_id() AS _row").repartitionByRange(ranges, order, "_row")
-    spread.drop("_row").write.parquet(folder.path)
-
-    parts = (name for name in folder.names_in(".") if name.startswith("part-"))
-    names = sorted(parts, key=lambda name: (len(name), name))
-    first_second = int(time.time()) - len(names)
-    for position, name in enumerate(names):
-        folder.set_modified(name, (first_second + position) * 1000)
-    return len(names)
+    return Replay(table, table.columns[0])

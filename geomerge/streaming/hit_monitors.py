@@ -25,7 +25,7 @@ from geomerge.sinks.layers import AREA_SIDE, kept_by_area
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.replay import replay_table
-from geomerge.streaming.runner import CATCH_UP, Trigger, accumulate, finish, rewrite, start, touched_rows
+from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, accumulate, finish, rewrite, start, touched_rows
 
 HOURLY_HITS = "hourly_hits"
 UNKNOWN_LOCATIONS = "unknown_locations"
@@ -39,8 +39,8 @@ OIDS_PER_PARTITION = 1_000_000
 
 
 def start_hourly_hits(
-    records: DataFrame, places: Layer, store: TableStore, radius: float = PLACE_RADIUS, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
+    records: Arrivals, places: Layer, store: TableStore, radius: float = PLACE_RADIUS, trigger: Trigger = CATCH_UP
+) -> StreamingQuery | None:
     """Keep the ``records`` and ``hits`` of each place and UTC hour of logging."""
     index_for = _indexes(places, radius)
 
@@ -54,13 +54,13 @@ def start_hourly_hits(
 
 
 def start_unknown_locations(
-    records: DataFrame,
+    records: Arrivals,
     places: Layer,
     store: TableStore,
     radius: float = PLACE_RADIUS,
     trigger: Trigger = CATCH_UP,
     area_side: float = AREA_SIDE,
-) -> StreamingQuery:
+) -> StreamingQuery | None:
     """Keep a review list of the positions that have no place in range.
 
     :param area_side: a new store keeps the list in one partition per square of so many degrees.
@@ -94,13 +94,13 @@ def read_unknown_locations(version: Version) -> DataFrame:
 
 
 def start_counter_alerts(
-    records: DataFrame,
+    records: Arrivals,
     places: Layer,
     store: TableStore,
     radius: float = PLACE_RADIUS,
     thresholds: Sequence[int] = THRESHOLDS,
     trigger: Trigger = CATCH_UP,
-) -> StreamingQuery:
+) -> StreamingQuery | None:
     """Write one alert when a place's counter first reaches a threshold. Records must arrive in ``seq`` order."""
     index_for = _indexes(places, radius)
     levels = f"array({', '.join(f'{value}L' for value in sorted(set(thresholds)))})"
@@ -180,5 +180,5 @@ def _backfill(
     job: Callable[[DataFrame, Layer, TableStore], StreamingQuery],
 ) -> Version:
     store = TableStore.at(spark, output)
-    records = replay_table(spark, data_dir, "hit_records", store.path, without=["upload_id", "received_at", "remark"])
+    records = replay_table(spark, data_dir, "hit_records", without=["upload_id", "received_at", "remark"])
     return finish(job(records, open_places(spark, data_dir), store), store)

@@ -6,26 +6,36 @@ from pyspark.sql.streaming import StreamingQuery
 from geomerge.catalog.documents import ADDRESS, current_documents, layers_by_name, usable_documents
 from geomerge.plans.partitions import shuffle_partitions
 from geomerge.sinks.store import Change, TableStore, Version
-from geomerge.sources.replay import replay_table
-from geomerge.streaming.runner import CATCH_UP, Trigger, accumulate, finish, start
+from geomerge.sources.replay import Replay, replay_table
+from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, accumulate, finish, start
 
 INVENTORY = "inventory"
 
 
-def start_layer_inventory(docs: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_layer_inventory(docs: Arrivals, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery | None:
     """Keep the layers of each service's latest usable page, in whatever order pages arrive.
 
     Spark's state holds that page per address. An address whose page lists nothing keeps its row, so an
-    older page that arrives later cannot bring removed layers back.
+    older page that arrives later cannot bring removed layers back. A replay has no such state, and compares each batch
+    with the stored pages.
     """
 
-    def step(changed: DataFrame, base: Version) -> Change:
+    def current(pages: DataFrame) -> DataFrame:
+        return current_documents(usable_documents(pages.where("service <> ''")).drop("folders", "services"))
+
+    def step(changed: DataFrame, base: Version, **combined: str) -> Change:
         buckets = base.notes.get("server_buckets", shuffle_partitions(changed))
-        change = accumulate(base, INVENTORY, changed, list(ADDRESS), f"pmod(xxhash64(server_url), {buckets})")
-        return change.noting(server_buckets=buckets)
+        bucket = f"pmod(xxhash64(server_url), {buckets})"
+        return accumulate(base, INVENTORY, changed, list(ADDRESS), bucket, **combined).noting(server_buckets=buckets)
+
+    def replay_step(batch: DataFrame, base: Version) -> Change:
+        pages = current(batch)
+        content = (name for name in pages.columns if name not in ADDRESS)
+        return step(pages, base, **{name: f"max_by({name}, struct(fetched_at, doc_id))" for name in content})
 
-    current = current_documents(usable_documents(docs.where("service <> ''")).drop("folders", "services"))
-    return start(current, store, INVENTORY, step, trigger, output_mode="update")
+    if isinstance(docs, Replay):
+        return start(docs, store, INVENTORY, replay_step)
+    return start(current(docs), store, INVENTORY, step, trigger, output_mode="update")
 
 
 def read_inventory(version: Version) -> DataFrame:
@@ -36,5 +46,5 @@ def read_inventory(version: Version) -> DataFrame:
 def stream_layer_inventory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay a data folder's harvested pages into the store at ``output``, and return the inventory."""
     store = TableStore.at(spark, output)
-    docs = replay_table(spark, data_dir, "catalog_docs", store.path)
+    docs = replay_table(spark, data_dir, "catalog_docs")
     return read_inventory(finish(start_layer_inventory(docs, store), store))

@@ -11,7 +11,7 @@ from geomerge.plans.joins import unseen
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.load_log import FAILED, IS_TIMED, records_per_second
 from geomerge.sources.replay import replay_table
-from geomerge.streaming.runner import CATCH_UP, Trigger, accumulate, finish, start
+from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, accumulate, finish, start
 
 DAILY_LOADS = "daily_loads"
 COUNTED_LOADS = "counted_loads"
@@ -25,7 +25,7 @@ _SHARE_OF_A_LOAD = {
 }
 
 
-def start_feed_throughput(log: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_feed_throughput(log: Arrivals, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery | None:
     """Keep loads, failures and speed per feed and UTC day. A load counts once, however late it is repeated."""
     totals = {name: f"sum({name})" for name in _SHARE_OF_A_LOAD}
     totals["records_per_s"] = records_per_second(totals["records"], totals["duration_ms"])
@@ -46,5 +46,5 @@ def start_feed_throughput(log: DataFrame, store: TableStore, trigger: Trigger =
 def stream_feed_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay a data folder's load log into the store at ``output``, and return the daily figures."""
     store = TableStore.at(spark, output)
-    log = replay_table(spark, data_dir, "load_log", store.path)
+    log = replay_table(spark, data_dir, "load_log")
     return finish(start_feed_throughput(log, store), store).read(DAILY_LOADS)

@@ -23,9 +23,9 @@ from geomerge.sinks.layers import LAYER, read_layer, store_with_layer
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.folders import PayloadFolder
 from geomerge.sources.layers import open_assets, open_places
-from geomerge.sources.replay import replay_table
+from geomerge.sources.replay import Replay, replay_table
 from geomerge.sources.tables import read_table
-from geomerge.streaming.runner import CATCH_UP, Trigger, finish, poll, rewrite, start, touched_rows
+from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, finish, poll, rewrite, start, touched_rows
 
 APPLIED = "applied"
 """The stored table with the number of ``records`` that each batch applied to each ``oid``."""
@@ -36,7 +36,7 @@ DIGESTS = "digests"
 
 
 def start_payload_load(
-    source: DataFrame | PayloadFolder,
+    source: Arrivals | PayloadFolder,
     feeds: DataFrame,
     store: TableStore,
     rule: Rule | FeedRules = FeedRules(),
@@ -45,7 +45,7 @@ def start_payload_load(
     trigger: Trigger = CATCH_UP,
     name: str = "payloads",
     keep_log: bool = False,
-) -> StreamingQuery:
+) -> StreamingQuery | None:
     """Load arriving payloads, from a stream of rows or a watched folder, into the store's layer.
 
     A ``payload_id`` that the store has a status for is ignored. A folder is compared with the store's table of
@@ -62,13 +62,13 @@ def start_payload_load(
 
 
 def start_record_load(
-    records: DataFrame,
+    records: Arrivals,
     store: TableStore,
     rule: Rule,
     matching: Matching = Matching(),
     trigger: Trigger = CATCH_UP,
     name: str = "records",
-) -> StreamingQuery:
+) -> StreamingQuery | None:
     """Load a stream of text records into the store's layer, setting aside invalid and unmatched ones."""
 
     def step(batch: DataFrame, base: Version) -> Change:
@@ -83,15 +83,16 @@ def start_record_load(
 
 
 def start_resend_filter(
-    payloads: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP, buckets: int | None = None
-) -> StreamingQuery:
+    payloads: Arrivals, store: TableStore, trigger: Trigger = CATCH_UP, buckets: int | None = None
+) -> StreamingQuery | None:
     """Pass on each payload unless its feed has sent the same bytes before, going by their SHA-256 digest.
 
     :param buckets: how many partitions a new store keeps its digests in, by default one per shuffle partition.
         A batch reads one for each of its payloads at most, and never a stored body.
     """
     kind = ["feed_id", "digest"]
-    rest = ", ".join(name for name in payloads.columns if name not in kind)
+    columns = (payloads.table if isinstance(payloads, Replay) else payloads).columns
+    rest = ", ".join(name for name in columns if name not in kind)
 
     def step(batch: DataFrame, base: Version) -> Change:
         firsts = (
@@ -132,7 +133,7 @@ def stream_merge(spark: SparkSession, data_dir: str, output: str | None = None)
 def stream_update_stock(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Subtract the stock and assign the volume of each arriving reading on its nearest asset."""
     store = store_with_layer(output, open_assets(spark, data_dir))
-    readings = replay_table(spark, data_dir, "survey_records", store.path)
+    readings = replay_table(spark, data_dir, "survey_records")
     version = finish(start_record_load(readings, store, Rule(Operation.EDIT, "-stock;volume")), store)
     updates = version.read(APPLIED).groupBy("oid").agg(*named(updates="sum(records)"))
     return (
@@ -145,11 +146,11 @@ def stream_update_stock(spark: SparkSession, data_dir: str, output: str | None =
 def stream_drop_resent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The payloads that reach the loader once files that were delivered again are held back."""
     store = TableStore.at(spark, output)
-    version = finish(start_resend_filter(replay_table(spark, data_dir, "payloads", store.path), store), store)
+    version = finish(start_resend_filter(replay_table(spark, data_dir, "payloads"), store), store)
     return version.read(PASSED).selectExpr("payload_id", "feed_id", "file_name", "bigint(length(body)) AS body_bytes")
 
 
 def _backfill_places(spark: SparkSession, data_dir: str, output: str | None, rule: Rule, matching: Matching) -> Version:
     store = store_with_layer(output, open_places(spark, data_dir))
-    payloads = replay_table(spark, data_dir, "payloads", store.path)
+    payloads = replay_table(spark, data_dir, "payloads")
     return finish(start_payload_load(payloads, read_table(spark, data_dir, "feeds"), store, rule, matching), store)

@@ -17,12 +17,16 @@ from geomerge.functions.sql import Sql, named
 from geomerge.plans.checkpoints import Measured, measure, new_folder
 from geomerge.session import CLEAN_CHECKPOINTS
 from geomerge.sinks.store import Change, TableStore, Version, Write
+from geomerge.sources.replay import Replay
 
 log = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame, Version], Change | None]
 """What one batch changes in the latest version of a store."""
 
+Arrivals = DataFrame | Replay
+"""A live stream, or stored history in its place."""
+
 Trigger = Mapping[str, Any]
 """Arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``."""
 
@@ -31,14 +35,19 @@ CATCH_UP: Trigger = {"availableNow": True}
 
 
 def start(
-    stream: DataFrame,
+    stream: Arrivals,
     store: TableStore,
     name: str,
     step: Step,
     trigger: Trigger = CATCH_UP,
     output_mode: str = "append",
-) -> StreamingQuery:
-    """Start or resume the stream ``name``. Its checkpoint lives inside the store that it belongs to."""
+) -> StreamingQuery | None:
+    """Start or resume the stream ``name``. Its checkpoint lives inside the store that it belongs to.
+
+    A replay is worked off before this returns, and has no query.
+    """
+    if isinstance(stream, Replay):
+        return _backfill(stream, store, name, step)
     if store.spark.conf.get(CLEAN_CHECKPOINTS, "false") != "true":
         log.warning("%s is off, so the intermediate results of each batch stay in the shared folder", CLEAN_CHECKPOINTS)
     return (
@@ -50,6 +59,24 @@ def start(
     )
 
 
+def _backfill(history: Replay, store: TableStore, name: str, step: Step) -> None:
+    """Apply ``step`` to each range. The bounds are published with the batches, so a resumed run cuts alike."""
+    note, notes = f"backfill_bounds_of_{name}", store.latest().notes
+    if note not in notes and f"last_batch_of_{name}" in notes:
+        raise ValueError(f"the stream {name!r} has already written to {store.path}, so a backfill could count twice")
+    bounds = notes[note] if note in notes else history.bounds()
+
+    def noted(batch: DataFrame, base: Version) -> Change | None:
+        if base.notes.get(note, bounds) != bounds:
+            raise RuntimeError(f"another backfill of {name!r} is writing to {store.path}")
+        change = step(batch, base)
+        return change and change.noting(**{note: bounds})
+
+    # Counted under a name of their own, since a live stream that follows numbers its batches from 0 again.
+    for number in range(len(bounds) + 1):
+        commit_batch(store, f"{name}_backfill", noted, history.batch(bounds, number), number)
+
+
 def commit_batch(store: TableStore, name: str, step: Step, batch: DataFrame, batch_id: int) -> None:
     """Publish what a batch changes, unless it has been published before."""
     note = f"last_batch_of_{name}"
@@ -65,9 +92,10 @@ def commit_batch(store: TableStore, name: str, step: Step, batch: DataFrame, bat
     store.update(change_of)
 
 
-def finish(query: StreamingQuery, store: TableStore) -> Version:
+def finish(query: StreamingQuery | None, store: TableStore) -> Version:
     """Wait for a stream to stop, and return what it has published."""
-    query.awaitTermination()
+    if query is not None:
+        query.awaitTermination()
     return store.latest()
 
 

@@ -8,12 +8,13 @@ import pytest
 
 from geomerge import PayloadFolder, Rule, TableStore, read_layer, store_with_layer
 from geomerge.operators.nearest import FeatureIndex
+from geomerge.sinks.store import Change, Write
 from geomerge.sources.layers import open_assets, open_places
 from geomerge.sources.payloads import single_feed
-from geomerge.sources.replay import replay
+from geomerge.sources.replay import Replay
 from geomerge.sources.tables import SCHEMAS
 from geomerge.streaming import final_tables_sql, hit_monitors, inventory, load_monitor, loads
-from geomerge.streaming.runner import finish
+from geomerge.streaming.runner import finish, start
 from tests.support import assert_same_rows, frame, layer_of, run_sql
 
 
@@ -137,10 +138,26 @@ def test_a_backfill_that_is_run_again_adds_nothing(spark, awkward_dir, new_outpu
     assert TableStore(spark, output).latest().number == 3
 
 
-def test_a_replay_delivers_all_rows_in_order(spark, new_output):
+def test_a_backfill_keeps_no_copy_of_its_input(spark, awkward_dir, new_output):
+    loads.stream_drop_resent(spark, awkward_dir, output := new_output())
+    assert {path.name for path in Path(output).iterdir()} == {"data", "versions"}
+
+
+def test_a_replay_delivers_all_rows_in_order(spark, store):
     batches = []
-    stream = replay(spark.range(1000).selectExpr("id * 617 % 1000 AS id"), "id", new_output(), batches=4)
-    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(row.id for row in batch.collect())))
-    writer.trigger(availableNow=True).start(checkpointLocation=new_output()).awaitTermination()
+    history = Replay(spark.range(1000).selectExpr("id * 617 % 1000 AS id"), "id", batches=4)
+    start(history, store, "ids", lambda batch, _: batches.append(sorted(row.id for row in batch.collect())))
     assert len(batches) == 4
     assert sum(batches, []) == list(range(1000))
+
+
+def test_a_stopped_backfill_resumes_with_every_row_once(spark, store):
+    table = spark.range(200).selectExpr("nullif(id % 50, 7) AS id")
+
+    def append(batch, _):
+        return Change({"ids": Write(batch)})
+
+    with pytest.raises(ZeroDivisionError):
+        start(Replay(table, "id", 4), store, "ids", lambda batch, base: 1 / 0 if base.number else append(batch, base))
+    stored = finish(start(Replay(table, "id", 2), store, "ids", append), store).read("ids")
+    assert stored.orderBy("id").collect() == table.orderBy("id").collect()
