@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,30 +19,38 @@ BATCH_BYTES_PER_PARTITION = 32 * 2**20
 class Replay:
     """All rows of ``table`` in about ``batches`` ranges of the integer column ``order``, with nulls first.
 
-    Each batch is a filter on the table, which must not change until the last one is done.
+    Each batch is a filter on the table, which may grow between two runs but must not change during one.
     """
 
     table: DataFrame
     order: str
     batches: int | None = None
 
-    def bounds(self) -> list[int]:
-        """The last value of each batch but the final one. They affect only the sizes of the batches."""
+    def ends(self, share: float = 1) -> list[int]:
+        """The last value of each batch, ending with the highest of all.
+
+        :param share: the part of the table's files that its rows take up.
+        """
         batches = self.batches
         if batches is None:
             batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.table)
-            batches = max(MIN_BATCHES, math.ceil(input_bytes(self.table) / batch_bytes))
+            batches = math.ceil(share * max(MIN_BATCHES, input_bytes(self.table) / batch_bytes))
         if batches < 1:
             raise ValueError(f"a replay needs at least one batch, got {batches}")
         shares = [(number + 1) / batches for number in range(batches)]
-        ends = self.table.agg(F.percentile_approx(self.order, shares, max(10_000, 10 * batches))).first()[0]
-        return sorted(set(ends or ()))[:-1]
+        quantiles = F.percentile_approx(self.order, shares, max(10_000, 10 * batches))
+        ends, low, high = self.table.agg(quantiles, F.min(self.order), F.max(self.order)).first()
+        # The quantiles pass through doubles, which can round them out of the range.
+        return [] if high is None else [*sorted({end for end in ends[:-1] if low <= end < high}), high]
+
+    def up_to(self, end: int | None) -> DataFrame:
+        """The rows whose order is null or at most ``end``."""
+        return self.table.where(F.col(self.order).isNull() | (F.col(self.order) <= end))
 
-    def batch(self, bounds: Sequence[int], number: int) -> DataFrame:
-        """The rows of one of the ``len(bounds) + 1`` batches."""
+    def after(self, end: int | None) -> "Replay":
+        """The rows that ``up_to`` leaves."""
         order = F.col(self.order)
-        rows = self.table.where(order > bounds[number - 1]) if number else self.table
-        return rows.where(order.isNull() | (order <= bounds[number])) if number < len(bounds) else rows
+        return replace(self, table=self.table.where(order.isNotNull() if end is None else order > end))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, without: Sequence[str] = ()) -> Replay:

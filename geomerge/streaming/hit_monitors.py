@@ -22,10 +22,11 @@ from geomerge.plans.checkpoints import Measured, materialize, measure
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import with_preceding
 from geomerge.sinks.layers import AREA_SIDE, kept_by_area
+from geomerge.sinks.partitions import accumulate, rewrite, touched_rows
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.replay import replay_table
-from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, accumulate, finish, rewrite, start, touched_rows
+from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, finish, start
 
 HOURLY_HITS = "hourly_hits"
 UNKNOWN_LOCATIONS = "unknown_locations"

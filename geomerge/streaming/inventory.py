@@ -5,9 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geomerge.catalog.documents import ADDRESS, current_documents, layers_by_name, usable_documents
 from geomerge.plans.partitions import shuffle_partitions
+from geomerge.sinks.partitions import accumulate
 from geomerge.sinks.store import Change, TableStore, Version
-from geomerge.sources.replay import Replay, replay_table
-from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, accumulate, finish, start
+from geomerge.sources.replay import replay_table
+from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, finish, start
 
 INVENTORY = "inventory"
 
@@ -15,27 +16,18 @@ INVENTORY = "inventory"
 def start_layer_inventory(docs: Arrivals, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery | None:
     """Keep the layers of each service's latest usable page, in whatever order pages arrive.
 
-    Spark's state holds that page per address. An address whose page lists nothing keeps its row, so an
-    older page that arrives later cannot bring removed layers back. A replay has no such state, and compares each batch
-    with the stored pages.
+    Each batch is compared with the stored pages of its servers. An address whose page lists nothing keeps its row, so
+    an older page that arrives later cannot bring removed layers back.
     """
 
-    def current(pages: DataFrame) -> DataFrame:
-        return current_documents(usable_documents(pages.where("service <> ''")).drop("folders", "services"))
-
-    def step(changed: DataFrame, base: Version, **combined: str) -> Change:
-        buckets = base.notes.get("server_buckets", shuffle_partitions(changed))
+    def step(batch: DataFrame, base: Version) -> Change:
+        pages = current_documents(usable_documents(batch.where("service <> ''")).drop("folders", "services"))
+        latest = {name: f"max_by({name}, struct(fetched_at, doc_id))" for name in pages.columns if name not in ADDRESS}
+        buckets = base.notes.get("server_buckets", shuffle_partitions(pages))
         bucket = f"pmod(xxhash64(server_url), {buckets})"
-        return accumulate(base, INVENTORY, changed, list(ADDRESS), bucket, **combined).noting(server_buckets=buckets)
-
-    def replay_step(batch: DataFrame, base: Version) -> Change:
-        pages = current(batch)
-        content = (name for name in pages.columns if name not in ADDRESS)
-        return step(pages, base, **{name: f"max_by({name}, struct(fetched_at, doc_id))" for name in content})
+        return accumulate(base, INVENTORY, pages, list(ADDRESS), bucket, **latest).noting(server_buckets=buckets)
 
-    if isinstance(docs, Replay):
-        return start(docs, store, INVENTORY, replay_step)
-    return start(current(docs), store, INVENTORY, step, trigger, output_mode="update")
+    return start(docs, store, INVENTORY, step, trigger, ignores_repeats=True)
 
 
 def read_inventory(version: Version) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from geomerge.functions.sql import named
 from geomerge.functions.times import utc_day
 from geomerge.plans.joins import unseen
+from geomerge.sinks.partitions import accumulate
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.load_log import FAILED, IS_TIMED, records_per_second
 from geomerge.sources.replay import replay_table
-from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, accumulate, finish, start
+from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, finish, start
 
 DAILY_LOADS = "daily_loads"
 COUNTED_LOADS = "counted_loads"
@@ -40,7 +41,7 @@ def start_feed_throughput(log: Arrivals, store: TableStore, trigger: Trigger = C
         ids = Write(new.df.selectExpr("load_id"))
         return change.adding(**{COUNTED_LOADS: ids}).noting(last_load_id=new.figures["high"])
 
-    return start(log, store, DAILY_LOADS, step, trigger)
+    return start(log, store, DAILY_LOADS, step, trigger, ignores_repeats=True)
 
 
 def stream_feed_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,16 +16,14 @@ from geomerge.operators.merge import INSERTED_BY
 from geomerge.operators.placement import Matching
 from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Operation, Rule
-from geomerge.plans.checkpoints import measure
-from geomerge.plans.joins import lookup
-from geomerge.plans.partitions import shuffle_partitions
+from geomerge.operators.seen import KEYS_PER_BUCKET, SeenKeys
 from geomerge.sinks.layers import LAYER, read_layer, store_with_layer
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.folders import PayloadFolder
 from geomerge.sources.layers import open_assets, open_places
-from geomerge.sources.replay import Replay, replay_table
+from geomerge.sources.replay import replay_table
 from geomerge.sources.tables import read_table
-from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, finish, poll, rewrite, start, touched_rows
+from geomerge.streaming.runner import CATCH_UP, Arrivals, Trigger, finish, poll, start
 
 APPLIED = "applied"
 """The stored table with the number of ``records`` that each batch applied to each ``oid``."""
@@ -58,7 +56,7 @@ def start_payload_load(
 
     if isinstance(source, PayloadFolder):
         return poll(store, name, lambda: load_of(source).run(store), trigger)
-    return start(source, store, name, lambda batch, base: load_of(batch).change_of(base), trigger)
+    return start(source, store, name, lambda batch, base: load_of(batch).change_of(base), trigger, ignores_repeats=True)
 
 
 def start_record_load(
@@ -83,33 +81,26 @@ def start_record_load(
 
 
 def start_resend_filter(
-    payloads: Arrivals, store: TableStore, trigger: Trigger = CATCH_UP, buckets: int | None = None
+    payloads: Arrivals, store: TableStore, trigger: Trigger = CATCH_UP, keys_per_bucket: int = KEYS_PER_BUCKET
 ) -> StreamingQuery | None:
     """Pass on each payload unless its feed has sent the same bytes before, going by their SHA-256 digest.
 
-    :param buckets: how many partitions a new store keeps its digests in, by default one per shuffle partition.
-        A batch reads one for each of its payloads at most, and never a stored body.
+    A Bloom filter clears nearly all new payloads. For each of the others a batch reads one bucket of at most about
+    ``keys_per_bucket`` digests, and never a stored body.
     """
-    kind = ["feed_id", "digest"]
-    columns = (payloads.table if isinstance(payloads, Replay) else payloads).columns
-    rest = ", ".join(name for name in columns if name not in kind)
+    seen = SeenKeys(DIGESTS, ["feed_id", "digest"], keys_per_bucket)
 
     def step(batch: DataFrame, base: Version) -> Change:
+        rest = ", ".join(name for name in batch.columns if name not in seen.columns)
         firsts = (
             batch.selectExpr("*", "unhex(sha2(body, 256)) AS digest")
-            .groupBy(*kind)
+            .groupBy(*seen.columns)
             .agg(*named(first=f"min_by(struct({rest}), payload_id)"))
         )
-        count = base.notes.get("digest_buckets", buckets or shuffle_partitions(batch))
-        bucket = f"pmod(xxhash64(digest), {count})"
-        offered, known = touched_rows(base, DIGESTS, firsts, bucket)
-        new = offered.df
-        if known is not None:
-            new = new.join(measure(lookup(known, offered.part(*kind), kind, "left_semi")).join_side, kind, "left_anti")
-        writes = {PASSED: Write(new.selectExpr("first.*", *kind)), DIGESTS: rewrite(new.selectExpr(*kind), bucket)}
-        return Change(writes, {"digest_buckets": count})
-
-    return start(payloads, store, PASSED, step, trigger)
+        new, remembered = seen.admit(base, firsts)
+        return remembered.adding(**{PASSED: Write(new.selectExpr("first.*", *seen.columns))})
+
+    return start(payloads, store, PASSED, step, trigger, ignores_repeats=True)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,19 +4,17 @@ Spark may hand a batch to its sink again after a failure, and adding to a counte
 each batch publishes its id together with its rows, and a batch whose id is already there is skipped.
 """
 
-import json
 import logging
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from geomerge.functions.sql import Sql, named
-from geomerge.plans.checkpoints import Measured, measure, new_folder
+from geomerge.plans.checkpoints import new_folder, observed
 from geomerge.session import CLEAN_CHECKPOINTS
-from geomerge.sinks.store import Change, TableStore, Version, Write
+from geomerge.sinks.store import Change, TableStore, Version
 from geomerge.sources.replay import Replay
 
 log = logging.getLogger(__name__)
@@ -40,41 +38,58 @@ def start(
     name: str,
     step: Step,
     trigger: Trigger = CATCH_UP,
-    output_mode: str = "append",
+    *,
+    ignores_repeats: bool = False,
 ) -> StreamingQuery | None:
     """Start or resume the stream ``name``. Its checkpoint lives inside the store that it belongs to.
 
-    A replay is worked off before this returns, and has no query.
+    A replay is worked off before this returns, and has no query. Run again, it takes the rows that its table has
+    gained since.
+
+    :param ignores_repeats: ``step`` passes over rows that it has had before. A replay can then also take late rows,
+        which lie among those that it has finished.
+    :raises ValueError: if a replay could not take its new rows without counting others twice.
     """
     if isinstance(stream, Replay):
-        return _backfill(stream, store, name, step)
+        return _backfill(stream, store, name, step, ignores_repeats)
     if store.spark.conf.get(CLEAN_CHECKPOINTS, "false") != "true":
         log.warning("%s is off, so the intermediate results of each batch stay in the shared folder", CLEAN_CHECKPOINTS)
     return (
         stream.writeStream.foreachBatch(lambda batch, batch_id: commit_batch(store, name, step, batch, batch_id))
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.path}/streams/{name}")
         .trigger(**trigger)
         .start()
     )
 
 
-def _backfill(history: Replay, store: TableStore, name: str, step: Step) -> None:
-    """Apply ``step`` to each range. The bounds are published with the batches, so a resumed run cuts alike."""
-    note, notes = f"backfill_bounds_of_{name}", store.latest().notes
-    if note not in notes and f"last_batch_of_{name}" in notes:
+def _backfill(history: Replay, store: TableStore, name: str, step: Step, ignores_repeats: bool) -> None:
+    """Apply ``step`` to each range above a high-water mark. Each batch publishes the mark and the rows below it."""
+    note, notes = f"backfill_of_{name}", store.latest().notes
+    progress, rest, done, share = notes.get(note), history, 0, 1.0
+    if progress is not None:
+        below = history.up_to(progress["end"]).count()
+        if below == progress["rows"]:
+            rest, done = history.after(progress["end"]), below
+            if not (above := rest.table.count()):
+                return
+            share = above / (above + below)
+        elif not ignores_repeats:
+            raise ValueError(
+                f"{name!r} has taken {progress['rows']} rows up to {history.order} {progress['end']}, but the table now"
+                f" has {below} there; backfill it into a new store"
+            )
+    if {f"last_batch_of_{name}", f"last_batch_of_{name}_backfill"} & set(notes) and not ignores_repeats:
         raise ValueError(f"the stream {name!r} has already written to {store.path}, so a backfill could count twice")
-    bounds = notes[note] if note in notes else history.bounds()
 
-    def noted(batch: DataFrame, base: Version) -> Change | None:
-        if base.notes.get(note, bounds) != bounds:
+    def advance(batch: DataFrame, before: dict | None, after: dict, base: Version) -> Change:
+        if base.notes.get(note) != before:
             raise RuntimeError(f"another backfill of {name!r} is writing to {store.path}")
-        change = step(batch, base)
-        return change and change.noting(**{note: bounds})
+        return (step(batch, base) or Change({})).noting(**{note: after})
 
-    # Counted under a name of their own, since a live stream that follows numbers its batches from 0 again.
-    for number in range(len(bounds) + 1):
-        commit_batch(store, f"{name}_backfill", noted, history.batch(bounds, number), number)
+    for end in rest.ends(share) or [None]:
+        batch, rest = rest.up_to(end), history.after(end)
+        done += observed(batch.select(history.order), rows="count(*)")["rows"]
+        progress = store.update(partial(advance, batch, progress, {"end": end, "rows": done})).notes[note]
 
 
 def commit_batch(store: TableStore, name: str, step: Step, batch: DataFrame, batch_id: int) -> None:
@@ -104,35 +119,3 @@ def poll(store: TableStore, name: str, action: Callable[[], object], trigger: Tr
     clock = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     writer = clock.writeStream.foreachBatch(lambda *_: action()).trigger(**trigger)
     return writer.start(checkpointLocation=new_folder(store.spark, f"{name}-clock"))
-
-
-def touched_rows(base: Version, table: str, rows: DataFrame, partition: Sql) -> tuple[Measured, DataFrame | None]:
-    """A batch's rows, with the ``partitions`` that they fall in as a figure, and the stored rows of just those."""
-    new = measure(rows, partitions=f"to_json(collect_set(string({partition})))")
-    new = replace(new, figures={"partitions": json.loads(new.figures["partitions"])})
-    return new, base.read(table, new.figures["partitions"]) if table in base else None
-
-
-def rewrite(rows: DataFrame, partition: Sql, partitions: Collection[str] = ()) -> Write:
-    """Rows in the place of some partitions, in as few files as their size allows."""
-    together = rows.selectExpr("*", f"{partition} AS _partition").hint("rebalance", "_partition").drop("_partition")
-    return Write(together, partition_by=partition, replaces=partitions)
-
-
-def accumulate(
-    base: Version, table: str, rows: DataFrame, key: list[str], partition: Sql, /, **combined: Sql
-) -> Change:
-    """The change that folds a batch's rows, one per key, into the partitions of a stored table that they fall in.
-
-    :param partition: an expression over the key.
-    :param combined: for each further column, an aggregate over the stored row and the new one. Without any,
-        the new row takes the stored one's place.
-    """
-    new, stored = touched_rows(base, table, rows, partition)
-    if stored is None:
-        rows = new.df
-    elif combined:
-        rows = stored.unionByName(new.df).groupBy(*key).agg(*named(**combined))
-    else:
-        rows = stored.join(new.part(*key).join_side, key, "left_anti").unionByName(new.df)
-    return Change({table: rewrite(rows, partition, new.figures["partitions"])})

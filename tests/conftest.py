@@ -4,6 +4,7 @@ import os
 import uuid
 from functools import partial
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
@@ -68,3 +69,17 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def opened_files(spark, monkeypatch) -> set[str]:
+    """The files behind every table that is stored, collected or written during a test."""
+    opened, kind = set(), type(spark.range(0))
+
+    def recording(action):
+        return lambda df: opened.update(map(unquote, df.inputFiles())) or action(df)
+
+    for action in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(kind, action, recording(getattr(kind, action)))
+    monkeypatch.setattr(kind, "write", property(recording(kind.write.fget)))
+    return opened

@@ -19,6 +19,10 @@ def rows_of(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
 
+def rows_in(files) -> int:
+    return sum(pq.read_metadata(file.removeprefix("file:")).num_rows for file in files)
+
+
 def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):

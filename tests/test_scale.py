@@ -20,11 +20,11 @@ from geomerge.plans.checkpoints import shared_folder
 from geomerge.plans.concurrency import run_together
 from geomerge.plans.joins import cell_join, lookup
 from geomerge.plans.windows import numbered, with_preceding
+from geomerge.sinks.partitions import accumulate
 from geomerge.sources.layers import open_places
 from geomerge.sources.payloads import without_copies
 from geomerge.sources.tables import read_table
-from geomerge.streaming.runner import accumulate
-from tests.support import assert_same_rows, collected, frame, layer_of, plan_of
+from tests.support import assert_same_rows, collected, frame, layer_of, plan_of, rows_in
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -121,26 +121,17 @@ def test_only_repeated_payloads_are_shuffled(spark):
     assert "LeftAnti" in plan_of(once).partition("Exchange")[0]
 
 
-def test_the_rows_read_for_a_small_batch_do_not_grow_with_the_history(spark, new_output, monkeypatch):
-    opened = set()
-
-    def recording(action):
-        return lambda df: opened.update(map(unquote, df.inputFiles())) or action(df)
-
+def test_the_rows_read_for_a_small_batch_do_not_grow_with_the_history(spark, new_output, opened_files):
     def rows_read(towns: int) -> int:
         store, table = TableStore(spark, new_output()), spark.range(towns * 100).selectExpr("id", "1L AS n")
         publish_layer(store, layer_of(spark, [(i, i // 100 * 5 + 2, 1 + i % 100 / 50) for i in range(towns * 100)]), 5)
         base = store.update(lambda base: accumulate(base, "totals", table, ["id"], "id DIV 100", n="sum(n)"))
         batch = frame(spark, [(1, "1", "2", "1")], "seq bigint, latitude string, longitude string, hit string")
-        opened.clear()
-        with monkeypatch.context() as patch:
-            for action in ("checkpoint", "collect"):
-                patch.setattr(type(batch), action, recording(getattr(type(batch), action)))
-            patch.setattr(type(batch), "write", property(recording(type(batch).write.fget)))
-            load_records(read_layer(base), batch, Rule("ADD OR EDIT", "+hit")).publish(store)
-            new = table.where("id < 3")
-            store.update(lambda base: accumulate(base, "totals", new, ["id"], "id DIV 100", n="sum(n)"))
-        return spark.read.schema("oid bigint").parquet(*opened).count()
+        opened_files.clear()
+        load_records(read_layer(base), batch, Rule("ADD OR EDIT", "+hit")).publish(store)
+        new = table.where("id < 3")
+        store.update(lambda base: accumulate(base, "totals", new, ["id"], "id DIV 100", n="sum(n)"))
+        return rows_in(opened_files)
 
     assert rows_read(2) == rows_read(20) == 200
 
