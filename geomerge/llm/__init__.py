@@ -3,11 +3,14 @@
 =================== ====================================================================
 ``warc``            web archives in and out, with their records assembled into captures
 ``language``        language identification by a byte convolutional network
+``quality``         junk rejected by rules, with a bound on the clean text that is lost
 ``jaccard``         near-duplicate documents, by an exact join of shingle sets
 ``passages``        passages that repeat, exactly or nearly, across documents
 ``range_join``      near-duplicate embeddings, by an exact cosine join
 ``decontamination`` benchmark text in documents
 ``credentials``     secrets, including credentials made of several parts
+``repair``          conversations edited at the least cost until their roles alternate
+``prefix_trie``     the turns that conversations begin with, each stored once
 ``token_counts``    token counts through a lasting cache
 ``token_files``     token ids as Parquet files that can be read selectively
 ``packing``         documents packed into training sequences

@@ -29,6 +29,8 @@ def corpus_dir(given_dirs, tmp_path_factory) -> str:
         "embeddings": [{"vec_id": -1 - i, "embedding": value} for i, value in enumerate(vectors)],
         "pages": [{"page_id": 10**6 + i, "html": html} for i, html in enumerate([*texts, page["html"]])],
         "benchmark": [{"item_id": 1000, "text": None}, {"item_id": 1001, "text": "Tab separated"}],
+        "labels": [{"doc_id": -1, "quality": 1}, {"doc_id": -2}],
+        "conversations": [{"conv_id": -1 - i // 4, "turn": i or None, "text": text} for i, text in enumerate(texts)],
     }
     for name, rows in added.items():
         given = pq.read_table(f"{source}/{name}.parquet")
@@ -39,6 +41,6 @@ def corpus_dir(given_dirs, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_corpus_dir(corpus_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("no-corpus")
-    for name in ("documents", "embeddings", "pages", "benchmark"):
+    for name in ("documents", "embeddings", "pages", "benchmark", "labels", "conversations"):
         pq.write_table(pq.read_schema(f"{corpus_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
     return str(folder)

@@ -53,4 +53,4 @@ def test_empty_tables_give_no_rows(spark, empty_corpus_dir):
         return len(job(spark, empty_corpus_dir).collect())
 
     everything = [corpus_pipeline.run, *jobs.JOBS]
-    assert run_together(spark, [partial(count_rows, job) for job in everything]) == [0] * 11
+    assert run_together(spark, [partial(count_rows, job) for job in everything]) == [0] * 14
