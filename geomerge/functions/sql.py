@@ -26,6 +26,13 @@ def literal_array(values: Iterable[str]) -> Sql:
     return f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<STRING>)"
 
 
+def number_array(values: Iterable[float], kind: str = "BIGINT") -> Sql:
+    """A constant array of numbers. As one piece of text it is parsed quickly even with thousands of elements."""
+    text = ",".join(map(str, values))
+    elements = f"split('{text}', ',')" if text else "array()"
+    return f"CAST({elements} AS ARRAY<{kind}>)"
+
+
 def double(value: float) -> Sql:
     """A double constant that keeps every bit of ``value``."""
     return f"double('{float(value)!r}')"

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomerge.functions.sql import Sql, named, quoted
+from geomerge.functions.sql import Sql, named, number_array, quoted
 from geomerge.plans.checkpoints import measure
 from geomerge.plans.partitions import shuffle_partitions
 
@@ -94,7 +94,7 @@ def numbered(df: DataFrame, order: Sequence[Sql], name: str, keys: Sequence[str]
         for number, first_id, rows in sorted(ranges.collect()):
             shifts[number] = rows_before - first_id
             rows_before += rows
-    return ranked.df.selectExpr("* EXCEPT (_range, _id)", f"_id + {_long_array(shifts)}[_range] AS {name}")
+    return ranked.df.selectExpr("* EXCEPT (_range, _id)", f"_id + {number_array(shifts)}[_range] AS {name}")
 
 
 def _with_slice(df: DataFrame, order: Sequence[Sql]) -> DataFrame:
@@ -107,7 +107,7 @@ def _with_slice(df: DataFrame, order: Sequence[Sql]) -> DataFrame:
     if len(cuts) == 2:
         # A value that many rows share is itself a cut. Its rows are divided by the next order column.
         minor_steps, minor = _binary_search(order[1], cuts[1], "_minor")
-        on_cut = f"get({_long_array(cuts[0])}, {number} - 1) = {order[0]}"
+        on_cut = f"get({number_array(cuts[0])}, {number} - 1) = {order[0]}"
         steps, number = steps + minor_steps, f"{number} * {slices + 1}L + if({on_cut}, {minor}, {slices})"
     return df.selectExpr("*", *steps).selectExpr(*map(quoted, df.columns), f"{number} AS _slice")
 
@@ -116,14 +116,7 @@ def _binary_search(value: Sql, ascending: Sequence[int], prefix: str) -> tuple[l
     """Columns that each halve the range, and the last of them: how many constants are at most ``value``."""
     steps, found = [], "0"
     for power in reversed(range(len(ascending).bit_length())):
-        reached = f"get({_long_array(ascending)}, {found} + {2**power - 1}) <= {value}"
+        reached = f"get({number_array(ascending)}, {found} + {2**power - 1}) <= {value}"
         steps.append(f"{found} + if({reached}, {2**power}, 0) AS {prefix}_{power}")
         found = f"{prefix}_{power}"
     return steps, found
-
-
-def _long_array(values: Sequence[int]) -> Sql:
-    """A constant array. As one piece of text it is parsed quickly even with thousands of elements."""
-    if not values:
-        return "CAST(array() AS ARRAY<BIGINT>)"
-    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<BIGINT>)"
