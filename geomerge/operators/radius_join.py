@@ -34,13 +34,15 @@ def with_neighbour(
     metric: Metric,
     same: Sequence[str] = (),
     how: str = "left_semi",
+    where: Sequence[Sql] = (),
 ) -> DataFrame:
     """The points that have a row of ``others`` within ``radius``, or with ``left_anti`` those that have none.
 
     :param same: columns in which the two rows must also be equal.
+    :param where: further conditions, in which the row of ``others`` is the struct ``other``.
     """
     equal = [f"{name} = other.{name}" for name in same]
-    return _grid_join(points, others, radius, metric, equal, how).drop(*metric.axes)
+    return _grid_join(points, others, radius, metric, [*equal, *where], how).drop(*metric.axes)
 
 
 def radius_join(points: DataFrame, features: DataFrame, radius: float | str, metric: Metric) -> DataFrame:

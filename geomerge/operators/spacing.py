@@ -9,6 +9,9 @@ is kept without being swept.
 A tile sweeps at most ``SWEEP_SIZE`` points per pass, its earliest. No decision depends on a later
 point, so the result is exact, and those few points cover most of a crowded tile. The earliest open
 point is always kept, so every pass makes progress and no limit on passes is needed.
+
+A pass that leaves most points open has met a long chain of decisions, as on an ordered track. The rest
+is then followed along its order instead, see ``tracks``, for as long as that does better than tiles.
 """
 
 import math
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame
 from geomerge.functions.metrics import FLOAT_MARGIN, Grid, Metric, radius_of
 from geomerge.functions.sql import Sql, double
 from geomerge.operators.radius_join import with_neighbour
+from geomerge.operators.tracks import Round, follow_track
 from geomerge.plans.checkpoints import Measured, measure
 from geomerge.plans.windows import numbered
 
@@ -56,10 +60,19 @@ def spaced_points(
     """
     smallest_side = side = _TILE_SIDE * (radius + FLOAT_MARGIN)
     everything = pending = measure(points)
-    kept = []
-    while pending.rows:
-        if len(kept) == max_passes:
+    kept, passes, next_track = [], 0, 0
+
+    def count_pass() -> None:
+        nonlocal passes
+        if passes == max_passes:
             raise NotConverged(f"{pending.rows} points are still undecided after {max_passes} passes")
+        passes += 1
+
+    def still_open() -> Measured:
+        return measure(with_neighbour(pending.df, kept[-1], radius, metric, how="left_anti"))
+
+    while pending.rows:
+        count_pass()
         tiled = _tiled(pending, order, radius, metric, side, side * (len(kept) * _GOLDEN_RATIO % 1), sweep_size)
         verdicts = tiled.schema[:2].add("kept", "boolean")
         swept = measure(
@@ -70,11 +83,29 @@ def spaced_points(
         kept.append(swept.df.where("kept").selectExpr("row.*"))
         if not any(swept.figures.values()):
             break
-        pending = measure(with_neighbour(pending.df, kept[-1], radius, metric, how="left_anti"))
+        rows_before, pending = pending.rows, still_open()
         side = max(side / _TILE_GROWTH, smallest_side) if swept.figures["overflows"] else side * _TILE_GROWTH
+
+        if 2 * pending.rows > rows_before and passes >= next_track:
+            last = _while_gaining(follow_track(pending, order, radius, metric, sweep_size), sweep_size, count_pass)
+            kept.append(last.kept)
+            if not last.unsure:
+                break
+            pending, next_track = still_open(), 2 * passes
     return replace(everything, df=reduce(DataFrame.union, kept)) if kept else everything
 
 
+def _while_gaining(rounds: Iterator[Round], sweep_size: int, count_pass: Callable[[], None]) -> Round:
+    """The round that settles all, or else the first that gains too little on the one before it."""
+    last = None
+    while last is None or last.unsure:
+        count_pass()
+        before, last = last, next(rounds)
+        if before and last.settled - before.settled <= sweep_size and 4 * last.unsure > 3 * before.unsure:
+            break
+    return last
+
+
 def _tiled(
     pending: Measured, order: Sequence[Sql], radius: float, metric: Metric, side: float, shift: float, sweep_size: int
 ) -> DataFrame:

@@ -260,3 +260,21 @@ def groups_of(points: np.ndarray, radius: float, distance=metres) -> list[int]:
             labels[reached] = start
             frontier.extend(reached)
     return labels.tolist()
+
+
+def kept_by_hand(points: np.ndarray, radius: float | np.ndarray, distance) -> list[int]:
+    """The points that have no earlier kept one within the radius, which may be each point's own."""
+    kept, spots = [], np.empty_like(points, float)
+    for i, (point, reach) in enumerate(zip(points, np.broadcast_to(radius, len(points)))):
+        if not (distance(*point, *spots[: len(kept)].T) <= reach).any():
+            spots[len(kept)] = point
+            kept.append(i)
+    return kept
+
+
+def clean_uploads(folder: str) -> dict[int, list[dict]]:
+    """The typed hit records of each upload that has no invalid one, in order."""
+    uploads = {}
+    for row in sorted(rows_of(folder, "hit_records"), key=lambda row: row["seq"]):
+        uploads.setdefault(row["upload_id"], []).append({**row, **typed(row), "origin_id": row["seq"], "record_no": 0})
+    return {key: records for key, records in uploads.items() if not any(record["error"] for record in records)}

@@ -9,7 +9,7 @@ from geomerge.operators.linkage import linked_groups
 from geomerge.operators.nearest import FeatureIndex, nearest_anywhere
 from geomerge.operators.radius_join import radius_join
 from geomerge.operators.spacing import NotConverged, spaced_points
-from tests.by_hand import groups_of, metres, units
+from tests.by_hand import groups_of, kept_by_hand, metres, units
 from tests.support import frame, layer_of, plan_of
 
 
@@ -117,14 +117,6 @@ def test_projected_points_can_be_matched_in_metres(spark):
     ).nearest(records).first().match.distance == pytest.approx(9.49, abs=0.01)
 
 
-def kept_by_hand(points: np.ndarray, radius: float, distance) -> list[int]:
-    kept = []
-    for i, point in enumerate(points):
-        if not (distance(*point, *points[kept].T) <= radius).any():
-            kept.append(i)
-    return kept
-
-
 def kept_by_spark(spark, points, radius, metric, **limits) -> list[int]:
     return sorted(
         row.oid for row in spaced_points(table(spark, points), ["oid"], radius, metric, **limits).df.collect()
