@@ -84,8 +84,13 @@ def codec_of(charset: str) -> str:
         raise ValueError(f"unknown charset {charset!r}") from None
 
 
+def is_single_byte(codec: str) -> bool:
+    """Whether every byte is a character of its own."""
+    return len(_single_byte_table(codec)) == 255
+
+
 def _is_native(codec: str) -> bool:
-    return codec in ("utf-8", "utf-16", *_UTF_16) or len(_single_byte_table(codec)) == 255
+    return codec in ("utf-8", "utf-16", *_UTF_16) or is_single_byte(codec)
 
 
 def _single_byte_table(codec: str) -> str:
