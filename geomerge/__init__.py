@@ -3,8 +3,9 @@
 from geomerge.functions.csv import CsvDialect
 from geomerge.functions.geometry import WEB_MERCATOR, WGS84
 from geomerge.functions.metrics import GEODESIC, PLANAR, Geodesic
-from geomerge.jobs.loads import Load, load_payloads, load_records, load_uploads
+from geomerge.jobs.loads import Load, load_exports, load_payloads, load_records, load_uploads
 from geomerge.jobs.queue import QueueLoad
+from geomerge.jobs.remote_queue import RemoteLoad
 from geomerge.operators.circle import features_within
 from geomerge.operators.differences import layer_differences
 from geomerge.operators.placement import Matching, Visibility
@@ -12,11 +13,13 @@ from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Operation, Rule
 from geomerge.session import build_session
 from geomerge.sinks.layers import publish_layer, read_layer, store_with_layer
+from geomerge.sinks.outbox import Sending, Unacknowledged
 from geomerge.sinks.store import TableStore
+from geomerge.sources.exports import Export, read_exports, read_large_csv
 from geomerge.sources.folders import PayloadFolder
-from geomerge.sources.large_csv import read_large_csv
 from geomerge.sources.layers import Layer, open_layer
 from geomerge.sources.payloads import PayloadFormat, single_feed
+from geomerge.sources.remote_layers import Description, RemoteLayer, open_target
 
 __all__ = [
     "GEODESIC",
@@ -24,6 +27,8 @@ __all__ = [
     "WEB_MERCATOR",
     "WGS84",
     "CsvDialect",
+    "Description",
+    "Export",
     "FeedRules",
     "Geodesic",
     "Layer",
@@ -34,17 +39,24 @@ __all__ = [
     "PayloadFormat",
     "QueueLoad",
     "Reading",
+    "RemoteLayer",
+    "RemoteLoad",
     "Rule",
+    "Sending",
     "TableStore",
+    "Unacknowledged",
     "Visibility",
     "build_session",
     "features_within",
     "layer_differences",
+    "load_exports",
     "load_payloads",
     "load_records",
     "load_uploads",
     "open_layer",
+    "open_target",
     "publish_layer",
+    "read_exports",
     "read_large_csv",
     "read_layer",
     "single_feed",

@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("store")
     create.add_argument("--spatial-reference", choices=SRID_BY_NAME, default="Wgs84")
     create.add_argument("--area-side", type=float, help="keep one folder per square of this side")
+    create.add_argument("--area-limit", type=int, help="or keep areas of at most so many features")
 
     load = command("load", _load)
     load.add_argument("folder")
@@ -106,7 +107,7 @@ def _create(options: argparse.Namespace) -> None:
     """Publish a Parquet table of points as the layer of a store."""
     spark = _session(options)
     layer = open_layer(spark, options.layer, SRID_BY_NAME[options.spatial_reference])
-    version = publish_layer(TableStore(spark, options.store), layer, options.area_side)
+    version = publish_layer(TableStore(spark, options.store), layer, options.area_side, options.area_limit)
     print(json.dumps({"version": version.number, "fields": layer.fields}))
 
 

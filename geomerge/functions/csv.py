@@ -10,11 +10,6 @@ from dataclasses import dataclass
 from geomerge.functions.sql import Sql, literal
 
 
-def is_filled(line: Sql) -> Sql:
-    """False for an empty or all-space line."""
-    return rf"{line} RLIKE '[^ \r]'"
-
-
 @dataclass(frozen=True)
 class CsvDialect:
     """The separator and the quote character of a CSV feed."""
@@ -29,7 +24,7 @@ class CsvDialect:
 
     def lines(self, text: Sql) -> Sql:
         """The lines of a text, leaving out the empty and all-space ones. Every LF ends a line."""
-        return rf"filter(split({text}, '\n'), line -> {is_filled('line')})"
+        return rf"filter(split({text}, '\n'), line -> line RLIKE '[^ \r]')"
 
     def values(self, line: Sql) -> Sql:
         """The values of a line, untrimmed.

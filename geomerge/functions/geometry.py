@@ -1,6 +1,5 @@
 """Spatial references, projections and distances. In degrees, x is longitude and y is latitude."""
 
-import math
 from typing import NamedTuple
 
 from geomerge.functions.sql import Sql, double
@@ -73,13 +72,6 @@ def great_circle_distance(a: Point, b: Point) -> Sql:
     return f"({double(2 * EARTH_RADIUS)} * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
 
-def degrees_across(latitude: float, angle: float) -> float:
-    """How far east and west a circle reaches whose radius is ``angle`` degrees of arc: all round if over a pole."""
-    if abs(latitude) + abs(angle) >= 90:
-        return 180
-    return math.degrees(math.asin(math.sin(math.radians(angle)) / math.cos(math.radians(latitude))))
-
-
 def planar_distance(a: Point, b: Point) -> Sql:
     """The straight line between two points, in coordinate units."""
     return f"sqrt(pow({b.x} - {a.x}, 2) + pow({b.y} - {a.y}, 2))"

@@ -6,19 +6,24 @@ Each writes to the store at ``output``, by default a new one in the shared folde
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.files import Folder
-from geomerge.functions.sql import named, quoted
+from geomerge.functions.sql import literal, named, quoted
 from geomerge.hits import PLACE_RADIUS, totals_at_places, valid_hits
+from geomerge.jobs.loads import features_by_origin, load_records, load_uploads
 from geomerge.operators.chunks import DEFAULT_CHUNK_SIZE
 from geomerge.operators.nearest import FeatureIndex
+from geomerge.operators.placement import Matching
+from geomerge.operators.records import typed_records
+from geomerge.operators.rules import Operation, Rule
 from geomerge.operators.spacing import spaced_points
-from geomerge.plans.checkpoints import materialize
+from geomerge.plans.checkpoints import materialize, observed
 from geomerge.sinks.delivery import EditTarget, FolderTarget, deliver
-from geomerge.sinks.layers import AREA_SIDE, LAYER, area_of, publish_layer, read_layer, whole_layer
-from geomerge.sinks.store import TableStore, Write
+from geomerge.sinks.layers import AREA_SIDE, LAYER, UNLOCATED_AREA, area_of, publish_layer, read_layer, whole_layer
+from geomerge.sinks.store import PARTITION, TableStore, Write
 from geomerge.sources.layers import Layer, open_places
 from geomerge.sources.tables import read_table
 
 _SUMMED = ("hit", "score")
+_SMALLEST_LIMIT = 500
 
 
 def write_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,7 +32,37 @@ def write_layer(spark: SparkSession, data_dir: str, output: str | None = None) -
     figures = named(
         features="count(*)", hits="coalesce(sum(hit), 0)", named="count(name)", min_oid="min(oid)", max_oid="max(oid)"
     )
-    return stored.features.groupBy(*named(area=area_of(stored, AREA_SIDE))).agg(*figures)
+    return stored.features.groupBy(*named(area=area_of(stored, stored.division))).agg(*figures)
+
+
+def maintain_layer_areas(
+    spark: SparkSession, data_dir: str, output: str | None = None, area_limit: int | None = None
+) -> DataFrame:
+    """Keep the places in bounded areas through a large append and a small update, and show what the update rewrote.
+
+    The last clean upload of the hit log is the update, and all others are appended before it.
+
+    :param area_limit: the most features of an area, by default a tenth of the places and at least 500.
+    """
+    places, records = open_places(spark, data_dir), read_table(spark, data_dir, "hit_records")
+    if area_limit is None:
+        area_limit = max(_SMALLEST_LIMIT, places.features.count() // 10)
+    typed = typed_records(records, places.fields, places.srid, keep=["upload_id"])
+    uploads = typed.groupBy("upload_id").agg(*named(errors="count(error)"))
+    is_last = records.upload_id.eqNullSafe(observed(uploads, last="max(if(errors = 0, upload_id, NULL))")["last"])
+
+    store = TableStore.at(spark, output)
+    version = publish_layer(store, places, area_limit=area_limit)
+    version = load_uploads(read_layer(version), records.where(~is_last), Rule(Operation.ADD)).publish(store)
+    counting = Rule(Operation.EDIT, "+hit;+score")
+    version = load_records(read_layer(version), records.where(is_last), counting, Matching(PLACE_RADIUS)).publish(store)
+    return features_by_origin(
+        version,
+        "bigint(hit) AS hit",
+        "score",
+        f"nullif(regexp_extract(input_file_name(), '/{PARTITION}=([^/]+)/', 1), '{UNLOCATED_AREA}') AS area",
+        f"contains(input_file_name(), {literal(version.tables[LAYER][-1].folder)}) AS rewritten",
+    ).drop("record_no", "oid")
 
 
 def consolidate_layer(

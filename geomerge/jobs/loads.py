@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar, Self
@@ -16,11 +16,12 @@ from geomerge.operators.placement import Matching
 from geomerge.operators.records import typed_records
 from geomerge.operators.routing import STATUS, Reading, check_payloads
 from geomerge.operators.rules import FeedRules, Rule
-from geomerge.plans.checkpoints import measure, observed, watch
+from geomerge.plans.checkpoints import materialize, measure, observed, watch
 from geomerge.plans.joins import lookup
 from geomerge.plans.partitions import shuffle_partitions
 from geomerge.sinks.layers import LAYER, StoredLayer, whole_layer
 from geomerge.sinks.store import Change, TableStore, Version, Write
+from geomerge.sources.exports import Export, read_exports
 from geomerge.sources.layers import Layer
 from geomerge.sources.load_log import LOAD_LOG
 from geomerge.sources.payloads import distinct_payloads
@@ -33,11 +34,13 @@ STATUSES, REJECTED = "statuses", "rejected"
 UPLOAD_STATUSES, REJECTED_RECORDS = "upload_statuses", "rejected_records"
 FILES = "files"
 """The stored table of the files that have been loaded from folders, each with its ``payload_id``."""
+FILE_HOURS = "file_hours"
+"""The stored table with a fingerprint of each folder's loaded files per hour of modification time."""
 
 LAST_PAYLOAD_NOTE = "last_payload_id"
 """A note with an id that no finished payload exceeds."""
 
-_RECORDS_OF_LOADS = (STATUSES, REJECTED, UPLOAD_STATUSES, REJECTED_RECORDS, FILES, LOAD_LOG)
+_RECORDS_OF_LOADS = (STATUSES, REJECTED, UPLOAD_STATUSES, REJECTED_RECORDS, FILES, FILE_HOURS, LOAD_LOG)
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,11 +72,8 @@ class Load:
         )
 
     def as_patch(self) -> Change:
-        """The change to the version whose layer this load was made for. It rewrites only the areas in reach."""
-        near, edits = self.merged.near, self.merged.edits
-        if edits.updates is None:
-            return self._with_outcome(near.appending(self.merged.changed))
-        return self._with_outcome(near.replaced_by(self.merged.nearby, inserts=edits.inserts is not None))
+        """The change to the version whose layer this load was made for. It rewrites only the areas that it must."""
+        return self._with_outcome(self.merged.before.patched(self.merged))
 
     def onto(self, version: Version) -> Self:
         """The same load for a version whose layer has the same oids and points but other attribute values."""
@@ -196,6 +196,12 @@ def load_records(layer: Layer, records: DataFrame, rule: Rule, matching: Matchin
     return Load(merged, None, merged.edits.failures.records.selectExpr("source.*", "reason"), started)
 
 
+def load_exports(layer: Layer, exports: Sequence[Export], rule: Rule, matching: Matching = Matching()) -> Load:
+    """Load files of any size record by record. Those that are set aside keep their ``file`` and their number in it."""
+    rule.bind(layer.fields)
+    return load_records(layer, materialize(read_exports(layer.features.sparkSession, exports)), rule, matching)
+
+
 def features_by_origin(version: Version, *columns: str) -> DataFrame:
     """The stored layer, telling for each feature whether it was there before or which record made it."""
     return version.read(LAYER).selectExpr(

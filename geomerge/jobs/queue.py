@@ -1,10 +1,12 @@
 """Loads into a stored layer that can be repeated, restarted and run side by side."""
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from geomerge.jobs.loads import FILES, LAST_PAYLOAD_NOTE, STATUSES, PayloadLoad, load_payloads
+from geomerge.jobs.backlog import Backlog
+from geomerge.jobs.loads import LAST_PAYLOAD_NOTE, STATUSES, PayloadLoad, load_payloads
 from geomerge.operators.placement import Matching
 from geomerge.operators.routing import Reading
 from geomerge.operators.rules import FeedRules, Rule
@@ -34,37 +36,35 @@ class QueueLoad:
     keep_log: bool = False
     _earlier_load: PayloadLoad | None = field(default=None, init=False)
     _earlier_points: str | None = field(default=None, init=False)
-    _has_more: bool = field(default=False, init=False)
 
     def run(self, store: TableStore) -> Version:
         """Load into the store's layer and return the version that holds the result."""
-        version = store.update(self.change_of)
-        while self._has_more:
-            version = store.update(self.change_of)
+        if not isinstance(self.payloads, PayloadFolder):
+            return store.update(self.change_of)
+        self.rule.bind(read_layer(version := store.latest()).fields)
+        backlog = Backlog(store.spark, self.payloads)
+        while backlog.has_more(version):
+            version = store.update(partial(self._next_files, backlog))
         return version
 
     def change_of(self, base: Version) -> Change | None:
-        """What the load, or the next batch of a folder, changes in ``base``; None if everything is finished."""
+        """What the load, or the first batch of a folder, changes in ``base``; None if everything is finished."""
         self.rule.bind(read_layer(base).fields)
         if isinstance(self.payloads, PayloadFolder):
-            return self._next_files(self.payloads, base)
+            return self._next_files(Backlog(base.store.spark, self.payloads), base)
         if self._matches_hold_on(base):
             load = self._earlier_load.onto(base)
-        elif (pending := self._unfinished(base)) is None:
+        elif (pending := unfinished(self.payloads, base, STATUSES, "payload_id", LAST_PAYLOAD_NOTE)) is None:
             return None
         else:
             load = self._load(pending, base)
         self._earlier_load, self._earlier_points = load, base.notes[POINTS_NOTE]
         return self._patch(load)
 
-    def _next_files(self, folder: PayloadFolder, base: Version) -> Change | None:
-        known = base.read(FILES) if FILES in base else None
-        first_id = base.notes.get(LAST_PAYLOAD_NOTE, 0) + 1
-        arrivals = folder.arrivals(base.store.spark, known, first_id, folder.files_per_batch)
-        self._has_more = arrivals.files.rows == folder.files_per_batch
-        if not arrivals.files.rows:
+    def _next_files(self, backlog: Backlog, base: Version) -> Change | None:
+        if (batch := backlog.next_batch(base)) is None:
             return None
-        return self._patch(self._load(arrivals.payloads, base)).adding(**{FILES: Write(arrivals.files.df)})
+        return self._patch(self._load(batch.payloads, base)).adding(**batch.taken.writes).noting(**batch.taken.notes)
 
     def _load(self, payloads: DataFrame, base: Version) -> PayloadLoad:
         return load_payloads(read_layer(base), payloads, self.feeds, self.rule, self.matching, self.reading)
@@ -72,16 +72,17 @@ class QueueLoad:
     def _patch(self, load: PayloadLoad) -> Change:
         return load.as_patch().adding(**{LOAD_LOG: Write(load.log_rows())}) if self.keep_log else load.as_patch()
 
-    def _unfinished(self, base: Version) -> DataFrame | None:
-        if STATUSES not in base:
-            return self.payloads
-        offered = self.payloads.selectExpr("payload_id")
-        new_ids = unseen(offered, lambda: base.read(STATUSES), "payload_id", base.notes[LAST_PAYLOAD_NOTE])
-        return lookup(self.payloads, new_ids, ["payload_id"], "left_semi") if new_ids.rows else None
-
     def _matches_hold_on(self, base: Version) -> bool:
         """After losing a race, the work done still holds unless the winner added points or took our payloads."""
         if self._earlier_points != base.notes[POINTS_NOTE]:
             return False
         ours = self._earlier_load.statuses
         return STATUSES not in base or ours.join(base.read(STATUSES), "payload_id", "left_semi").isEmpty()
+
+
+def unfinished(offered: DataFrame, base: Version, statuses: str, key: str, last_id_note: str) -> DataFrame | None:
+    """The rows whose ``key`` is not in the table ``statuses``, or None if there are known to be none."""
+    if statuses not in base:
+        return offered
+    new_ids = unseen(offered.select(key), partial(base.read, statuses), key, base.notes[last_id_note])
+    return lookup(offered, new_ids, [key], "left_semi") if new_ids.rows else None

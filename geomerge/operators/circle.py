@@ -1,35 +1,21 @@
 """The features around one point, found without reading the rest of a stored layer."""
 
-import math
-
 from pyspark.sql import DataFrame
 
-from geomerge.functions.geometry import EARTH_RADIUS, WGS84, Point, degrees_across
-from geomerge.functions.metrics import FLOAT_MARGIN
-from geomerge.functions.sql import Sql, double
+from geomerge.functions.boxes import Box
+from geomerge.functions.geometry import Point
+from geomerge.functions.sql import double
 from geomerge.sources.layers import GEOM, Layer
 
 
 def features_within(layer: Layer, x: float, y: float, radius: float) -> DataFrame:
     """The features within ``radius`` of a point in the layer's units, each with its ``distance``.
 
-    A box of constants around the circle reaches the Parquet scan, which skips the files outside it.
+    Only the areas that touch the box around the circle are opened. The box also reaches the scan as constants, so
+    that it skips the row groups and pages that are far off on either axis.
     """
-    reach = radius + FLOAT_MARGIN
-    box = (
-        _degree_box(x, y, reach) if layer.srid == WGS84 else f"{_near(GEOM.x, x, reach)} AND {_near(GEOM.y, y, reach)}"
-    )
+    boxes = Box(x, x, y, y).widened(radius, layer.srid)
+    in_boxes = f"({' OR '.join(box.holds(GEOM) for box in boxes)})"
     distance = layer.metric.distance(Point(double(x), double(y)), GEOM)
-    candidates = layer.features.where(f"{box} AND {layer.is_located}")
+    candidates = layer.touching(boxes).features.where(f"{in_boxes} AND {layer.is_located}")
     return candidates.selectExpr("*", f"{distance} AS distance").where(f"distance <= {double(radius)}")
-
-
-def _degree_box(longitude: float, latitude: float, metres: float) -> Sql:
-    angle = math.degrees(metres / EARTH_RADIUS)
-    latitudes, width = _near(GEOM.y, latitude, angle), degrees_across(latitude, angle)
-    longitudes = " OR ".join(_near(GEOM.x, longitude + turn, width) for turn in (-360, 0, 360))
-    return f"{latitudes} AND ({longitudes})"
-
-
-def _near(coordinate: Sql, centre: float, reach: float) -> Sql:
-    return f"{coordinate} >= {double(centre - reach)} AND {coordinate} <= {double(centre + reach)}"

@@ -25,24 +25,20 @@ class Merged:
     @property
     def layer(self) -> Layer:
         """All features after the load."""
-        return Layer(self._edited(self.before.features), self.before.srid)
-
-    @property
-    def nearby(self) -> DataFrame:
-        """The features of ``near`` after the load, and the inserted ones."""
-        return self._edited(self.near.features)
+        return Layer(self.edited(self.before.features), self.before.srid)
 
     @property
     def changed(self) -> DataFrame:
         """Only the inserted and updated features."""
         stored = self.near.features
         if self.edits.updates is None:
-            return self._edited(stored.where("false"))
-        return self._edited(
+            return self.edited(stored.where("false"))
+        return self.edited(
             stored.join(self.edits.changes, "oid", "left_semi").selectExpr(*map(quoted, stored.columns))
         )
 
-    def _edited(self, features: DataFrame) -> DataFrame:
+    def edited(self, features: DataFrame) -> DataFrame:
+        """Some stored features after the load, and the inserted ones."""
         if self.edits.inserts is not None:
             features = features.unionByName(_as_features(self.edits.inserts, self.before), allowMissingColumns=True)
         return features if self.edits.updates is None else apply_updates(features, self.edits.changes)

@@ -69,6 +69,8 @@ class Edits:
     """The records that update a feature, with its ``oid``; None if the rule never updates."""
     failures: Failures
     rule: BoundRule
+    summed: DataFrame | None = None
+    """The records behind the inserts and updates, if these are sums per position over all units."""
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -79,8 +81,10 @@ class Edits:
     def applied(self) -> DataFrame:
         """The ``unit`` and ``oid`` of every record that takes effect, and whether it ``inserted`` that feature."""
         kinds = {"true": self.inserts, "false": self.updates}
-        parts = [df.selectExpr("unit", "oid", f"{new} AS inserted") for new, df in kinds.items() if df is not None]
-        return reduce(DataFrame.union, parts)
+        keys = ["unit"] if self.summed is None else ["x", "y"]
+        parts = [df.selectExpr(*keys, "oid", f"{new} AS inserted") for new, df in kinds.items() if df is not None]
+        edits = reduce(DataFrame.union, parts)
+        return edits if self.summed is None else lookup(self.summed.select("unit", *keys), edits, keys).drop(*keys)
 
 
 def seq_parts(records: DataFrame) -> list[Sql]:
@@ -130,7 +134,7 @@ class Placement:
         placed = materialize(placed.selectExpr("* EXCEPT (match)", "match.oid"))
         updates, unknown = placed.where("oid IS NOT NULL"), placed.where("oid IS NULL").drop("oid")
         if summed:
-            return Edits(_with_new_oids(unknown, last_oid), updates, failures, self.rule)
+            return Edits(_with_new_oids(unknown, last_oid), updates, failures, self.rule, summed=valid)
 
         inserts = _with_new_oids(first_per_position(unknown), last_oid)
         repeats = lookup(unknown, inserts.selectExpr("x", "y", "oid", "seq AS born"), ["x", "y"]).where("seq > born")

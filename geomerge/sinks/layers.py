@@ -1,21 +1,26 @@
 """A layer as the table ``layer`` of a store.
 
-A large layer is kept in one partition per *area*, a square of its coordinates. A load then reads and
-rewrites only the areas within its radius of its records, and takes the last oid from the version's notes.
+A large layer is kept in one partition per *area*, and along a Hilbert curve inside each. A load then reads only the
+areas within its radius of its records. It rewrites only those in which it updates a feature or which it overfills, and
+takes the last oid from the version's notes.
 """
 
-import math
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from geomerge.functions.geometry import EARTH_RADIUS, WGS84, XY, Point, degrees_across
-from geomerge.functions.metrics import FLOAT_MARGIN, Metric
-from geomerge.functions.sql import Sql, double, named
-from geomerge.plans.checkpoints import observed, watch
+from geomerge.functions.boxes import CORNERS, Box
+from geomerge.functions.geometry import XY
+from geomerge.functions.hilbert import with_hilbert_key
+from geomerge.functions.metrics import Metric
+from geomerge.functions.sql import Sql, named
+from geomerge.operators.areas import AreaTree, Division, Squares, division_in
+from geomerge.operators.merge import Merged
+from geomerge.plans.checkpoints import watch
 from geomerge.sinks.store import Change, TableStore, Version, Write
 from geomerge.sources.layers import GEOM, Layer
 
@@ -24,12 +29,13 @@ AREA_SIDE = 30
 UNLOCATED_AREA = "none"
 
 FEATURES_PER_AREA = 500_000
-"""A layer without a stated area side is divided once it has more features, and anew whenever it has quadrupled."""
+"""A layer that was stored without areas gets them with the first update after it has more features than this."""
 
 POINTS_NOTE = "points"
 """A note that changes whenever the layer's oids or points do."""
 
-_LAST_AREA = 2**20
+_FULL_AREAS = 2048
+"""The default limit rises with a layer that would fill more areas, since each version lists all of them."""
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -39,70 +45,84 @@ class StoredLayer(Layer):
     version: Version
     areas: Collection[str] | None = None
 
-    def last_oid(self) -> int:
-        return self.version.notes["last_oid"]
-
-    def around(self, points: DataFrame, radius: float, metric: Metric) -> Layer:
-        side = self.version.notes["area_side"]
-        if side is None or metric != self.metric or self.is_outgrown:
-            return self
-        corners = named(west="min(x)", east="max(x)", south="min(y)", north="max(y)")
-        boxes = points.where("x IS NOT NULL").groupBy(*named(area=_label(XY, side))).agg(*corners).drop("area")
-        rows: dict[int, list[int]] = {}
-        for label in set(self.version.partitions(LAYER) if self.areas is None else self.areas) - {UNLOCATED_AREA}:
-            column, row = map(int, label.split(":"))
-            rows.setdefault(row, []).append(column)
-
-        areas = set()
-        for box in boxes.collect():
-            for west, east, south, north in _widened(*box, radius + FLOAT_MARGIN, self.srid):
-                across, up = _numbers(west, east, side), _numbers(south, north, side)
-                areas.update(f"{column}:{row}" for row in rows if row in up for column in rows[row] if column in across)
-        return self.as_of(self.version, areas)
-
-    @property
-    def is_outgrown(self) -> bool:
-        """Whether the next load should divide the layer into smaller areas."""
-        divide_at = self.version.notes["divide_at"]
-        return divide_at is not None and self.version.notes["features"] > divide_at
-
     @staticmethod
     def as_of(version: Version, areas: Collection[str] | None) -> "StoredLayer":
         """Some areas of a version's layer, or all of it."""
         return StoredLayer(version.read(LAYER, areas), version.notes["srid"], version=version, areas=areas)
 
-    def appending(self, features: DataFrame) -> Change:
-        """The change that adds new features and leaves all files as they are."""
-        return self._patch(features, "count(*)")
+    @cached_property
+    def division(self) -> Division | None:
+        """How the layer is divided into areas, if at all."""
+        return division_in(self.version.notes)
 
-    def replaced_by(self, features: DataFrame, *, inserts: bool) -> Change:
-        """The change that puts ``features`` in the place of these areas, leaving the files of all others."""
-        if self.is_outgrown and self.areas is None:
-            return whole_layer(Layer(features, self.srid), divided=True)
-        new = f"count_if(oid > {self.last_oid()}L)"
-        change = self._patch(features, new, replace_all=self.areas is None, replaces=self.areas or ())
-        return change if inserts else replace(change, notes={})
-
-    def _patch(self, features: DataFrame, new: Sql, **what_goes) -> Change:
-        notes = self.version.notes
-        write, figures = _write(Layer(features, self.srid), notes["area_side"], new=new, last_oid="max(oid)")
-
-        def totals() -> dict[str, int]:
-            taken = figures.get
-            last_oid = taken["last_oid"] if taken["new"] else notes["last_oid"]
-            return {"features": notes["features"] + taken["new"], "last_oid": last_oid}
-
-        return Change({LAYER: replace(write, **what_goes)}, {POINTS_NOTE: uuid.uuid4().hex}, late_notes=totals)
+    @property
+    def is_outgrown(self) -> bool:
+        """Whether the next update should divide the layer into areas."""
+        return self.division is None and self.version.notes["features"] > FEATURES_PER_AREA
 
+    def last_oid(self) -> int:
+        return self.version.notes["last_oid"]
 
-def publish_layer(store: TableStore, layer: Layer, area_side: float | None = None) -> Version:
-    """Publish all of a layer as the store's next version.
+    def around(self, points: DataFrame, radius: float, metric: Metric) -> Layer:
+        if self.division is None or metric != self.metric:
+            return self
+        per_area = points.where("x IS NOT NULL").groupBy(*named(area=self.division.label(XY))).agg(*named(**CORNERS))
+        return self.touching(box for _, *edges in per_area.collect() for box in Box(*edges).widened(radius, self.srid))
 
-    :param area_side: if given, features are kept in one folder per square of this side, in coordinate
-        units, and sorted by position inside it. Readers of an area or a circle then skip the rest.
-        Without it, the side follows the size of the layer.
+    def touching(self, boxes: Iterable[Box]) -> Layer:
+        if self.division is None:
+            return self
+        labels = self.version.partitions(LAYER) - {UNLOCATED_AREA}
+        own = labels if self.areas is None else labels.intersection(self.areas)
+        return self.as_of(self.version, self.division.reached(boxes, own))
+
+    def patched(self, merged: Merged) -> Change:
+        """The change that stores a merge into this layer, leaving all files that it can."""
+        division, updates = self.division, merged.edits.updates is not None
+        inserts = merged.edits.inserts is not None
+        if division is not None:
+            changed = merged.changed.where(f"oid <= {self.last_oid()}L").selectExpr(division.label(GEOM))
+            rewritten = {area for (area,) in changed.distinct().collect()} if updates else set()
+            if inserts and isinstance(division, AreaTree):
+                division, cut = self._making_room(division, merged.edits.inserts.select("oid", "x", "y"))
+                rewritten |= cut
+            change = self._patch(merged.edited(self.version.read(LAYER, rewritten)), division, replaces=rewritten)
+        elif updates and self.is_outgrown:
+            return whole_layer(merged.layer, _default_areas(self.version.notes["features"]))
+        else:
+            change = self._patch(merged.layer.features if updates else merged.changed, None, replace_all=updates)
+        return change.noting(**{POINTS_NOTE: uuid.uuid4().hex}) if inserts else change
+
+    def _making_room(self, tree: AreaTree, points: DataFrame) -> tuple[AreaTree, set[str]]:
+        """The areas once they also hold ``points``, and the labels of those that had to be cut for it."""
+        grown = tree.counting(points)
+        return grown.balanced(self.as_of(self.version, grown.overfull).points().union(points)), grown.overfull
+
+    def _patch(self, features: DataFrame, division: Division | None, **what_goes) -> Change:
+        new = f"count_if(oid > {self.last_oid()}L)"
+        write, figures = _write(
+            Layer(features, self.srid),
+            division,
+            features=f"{self.version.notes['features']}L + {new}",
+            last_oid=f"greatest(max(oid), {self.last_oid()}L)",
+        )
+        notes = division.notes if division else {}
+        return Change({LAYER: replace(write, **what_goes)}, notes, late_notes=lambda: figures.get)
+
+
+def publish_layer(
+    store: TableStore, layer: Layer, area_side: float | None = None, area_limit: int | None = None
+) -> Version:
+    """Publish all of a layer as the store's next version. Readers of an area or a circle can skip the rest.
+
+    :param area_side: keep one folder per square of this side, in coordinate units.
+    :param area_limit: or keep areas of at most so many features, now and after every load, however unevenly they lie.
+        Only the features of a single point, and those without a location, can be more.
     """
-    return store.update(lambda _: whole_layer(layer, area_side))
+    if area_side is not None and area_limit is not None:
+        raise ValueError("a layer is divided either by a side or by a limit")
+    division = Squares(area_side) if area_side else None if area_limit is None else AreaTree(area_limit)
+    return store.update(lambda _: whole_layer(layer, division))
 
 
 def store_with_layer(path: str | None, initial: Layer) -> TableStore:
@@ -119,68 +139,39 @@ def read_layer(version: Version, area: str | None = None) -> StoredLayer:
 
 def kept_by_area(layer: Layer) -> Layer:
     """The same features, ready for many small searches. A large layer without areas is copied to the shared folder."""
-    has_areas = isinstance(layer, StoredLayer) and layer.version.notes["area_side"] and not layer.is_outgrown
-    if has_areas or layer.features.count() <= FEATURES_PER_AREA:
+    if (isinstance(layer, StoredLayer) and layer.division) or (size := layer.features.count()) <= FEATURES_PER_AREA:
         return layer
     store = TableStore.at(layer.features.sparkSession, None)
-    return read_layer(store.update(lambda _: whole_layer(layer, divided=True)))
+    return read_layer(store.update(lambda _: whole_layer(layer, _default_areas(size))))
 
 
-def whole_layer(layer: Layer, area_side: float | None = None, *, divided: bool = False) -> Change:
-    """The change that replaces the stored layer.
-
-    :param divided: without an ``area_side``, measure the layer now to find one, and not at the next load.
-    """
-    divide_at = None if area_side else FEATURES_PER_AREA
-    if divided and area_side is None:
-        area_side, divide_at = _side_for(layer)
-    write, figures = _write(layer, area_side, features="count(*)", last_oid="bigint(coalesce(max(oid), 0))")
-    notes = {"srid": layer.srid, "area_side": area_side, "divide_at": divide_at, POINTS_NOTE: uuid.uuid4().hex}
+def whole_layer(layer: Layer, division: Division | None = None) -> Change:
+    """The change that replaces the stored layer. A tree is grown to fit it."""
+    if isinstance(division, AreaTree):
+        division = division.counting(layer.points()).balanced(layer.points())
+    write, figures = _write(layer, division, features="count(*)", last_oid="bigint(coalesce(max(oid), 0))")
+    areas = division.notes if division else {"area_side": None, "area_tree": None}
+    notes = {"srid": layer.srid, **areas, POINTS_NOTE: uuid.uuid4().hex}
     return Change({LAYER: replace(write, replace_all=True)}, notes, late_notes=lambda: figures.get)
 
 
-def area_of(layer: Layer, side: float) -> Sql:
+def area_of(layer: Layer, division: Division) -> Sql:
     """The label of a feature's area."""
-    return f"if({layer.is_located}, {_label(GEOM, side)}, '{UNLOCATED_AREA}')"
+    return f"if({layer.is_located}, {division.label(GEOM)}, '{UNLOCATED_AREA}')"
+
+
+def _default_areas(features: int) -> AreaTree:
+    return AreaTree(max(FEATURES_PER_AREA, features // _FULL_AREAS))
 
 
-def _write(layer: Layer, side: float | None, **figures: Sql) -> tuple[Write, Observation]:
-    if side is None:
+def _write(layer: Layer, division: Division | None, **figures: Sql) -> tuple[Write, Observation]:
+    if division is None:
         rows, observation = watch(layer.features, **figures)
         return Write(rows), observation
+    area = area_of(layer, division)
+    keyed = with_hilbert_key(layer.features.selectExpr("*", f"{area} AS _area"), division.inside(GEOM, "_area"), "_key")
     # The oid lets a crowded area, or even a crowded point, spread over many tasks.
-    order = [F.expr(area_of(layer, side)), "geom.y", "geom.x", "oid"]
-    rows, observation = watch(layer.features.repartitionByRange(*order), **figures)
-    return Write(rows, partition_by=area_of(layer, side), order=order[1:]), observation
-
-
-def _side_for(layer: Layer) -> tuple[float, int]:
-    """A side at which the bulk of a layer fills its areas to a quarter, and the size at which they are full."""
-    spans = (f"approx_percentile({axis}, 0.99) - approx_percentile({axis}, 0.01)" for axis in XY)
-    points = layer.features.selectExpr(*(f"if({layer.is_located}, geom.{axis}, NULL) AS {axis}" for axis in XY))
-    figures = observed(points, features="count(*)", span=f"greatest({', '.join(spans)})")
-    full = 4 * figures["features"]
-    return (figures["span"] or AREA_SIDE) / math.sqrt(full / FEATURES_PER_AREA), full
-
-
-def _label(point: Point, side: float) -> Sql:
-    column, row = (f"floor(greatest(least({along} / {double(side)}, {_LAST_AREA}), -{_LAST_AREA}))" for along in point)
-    return f"{column} || ':' || {row}"
-
-
-def _numbers(low: float, high: float, side: float) -> range:
-    first, last = (math.floor(max(min(along / side, _LAST_AREA), -_LAST_AREA)) for along in (low, high))
-    return range(first, last + 1)
-
-
-def _widened(
-    west: float, east: float, south: float, north: float, reach: float, srid: int | None
-) -> Iterator[tuple[float, float, float, float]]:
-    """Boxes that hold everything within ``reach`` of a box, also across the 180th meridian and the poles."""
-    if srid != WGS84:
-        yield west - reach, east + reach, south - reach, north + reach
-        return
-    angle, farthest = math.degrees(reach / EARTH_RADIUS), max(abs(south), abs(north))
-    width = degrees_across(farthest, angle)
-    for turn in (-360, 0, 360):
-        yield west - width + turn, east + width + turn, south - angle, north + angle
+    order = ["_area", "_key", "oid"]
+    rows, observation = watch(keyed.repartitionByRange(*order).sortWithinPartitions(order).drop(*order[:2]), **figures)
+    # The key is not stored, so the writer's own sort goes by the order that the rows come in.
+    return Write(rows, partition_by=area, order=[F.monotonically_increasing_id()]), observation

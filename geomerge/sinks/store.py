@@ -22,7 +22,7 @@ from functools import partial, reduce
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geomerge.files import Folder
@@ -52,7 +52,7 @@ class Write:
     replace_all: bool = False
     partition_by: Sql | None = None
     replaces: Collection[str] = ()
-    order: Sequence[str] = ()
+    order: Sequence[str | Column] = ()
 
 
 @dataclass(frozen=True)

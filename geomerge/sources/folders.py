@@ -9,27 +9,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from geomerge.functions.sql import Sql, literal
-from geomerge.plans.checkpoints import Measured, measure
+from geomerge.plans.checkpoints import Measured, measure, observed
 from geomerge.plans.windows import numbered
+from geomerge.sources.file_tree import FILE_IDENTITY, list_files, with_bodies
 
-FILE_IDENTITY = ["path", "size", "modified_us"]
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = "substring_index(path, '/', -1)"
 _FEED_FOLDER = literal(r"/feed_id=(-?[0-9]+)/")
-_SCHEME = literal(r"\A[^/]*/+")
-
-
-def path_of(uri: Sql) -> Sql:
-    """The path in a file's URI, without scheme and escapes."""
-    return f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), {_SCHEME}, '/')"
 
 
 @dataclass(frozen=True, eq=False)
 class Arrivals:
-    """The files that wait in a folder.
+    """Some files of a folder, as they were read.
 
-    :param files: the columns of ``FILE_IDENTITY``, the ``number`` in the name, and the ``payload_id``.
+    :param files: the columns of ``FILE_IDENTITY``, the ``number`` in the name, and the ``payload_id``. Its figure
+        ``newest`` is their last modification time.
     :param payloads: the same files as a queue.
     """
 
@@ -39,7 +32,7 @@ class Arrivals:
 
 @dataclass(frozen=True)
 class PayloadFolder:
-    """Every file under ``path`` is one payload. Names that start with ``.`` or ``_`` are passed over.
+    """Every file under ``path``, at any depth, is one payload. Names that start with ``.`` or ``_`` are passed over.
 
     Files take their turns in the order of modification time, and then of path. Senders should write a file
     under a name that is passed over and then rename it, since a file that grows is taken for a new one.
@@ -63,29 +56,29 @@ class PayloadFolder:
         """All payloads now in the folder, empty files included, numbered from 1."""
         return self.arrivals(spark).payloads
 
-    def arrivals(
-        self, spark: SparkSession, known: DataFrame | None = None, first_id: int = 1, at_most: int | None = None
-    ) -> Arrivals:
-        """The files that are not among the ``known``, numbered in their order from ``first_id``."""
-        scan = spark.read.load(str(self.path), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-        listed = _listing(scan) if known is None else _listing(scan).join(known, FILE_IDENTITY, "left_anti")
+    def arrivals(self, spark: SparkSession) -> Arrivals:
+        """The same payloads, and the files that they came from."""
+        return self.opened(self.in_turn(self.listing(spark)), first_id=1)
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The identity of every file, without reading any."""
+        return list_files(spark, self.path)
+
+    def in_turn(self, files: DataFrame) -> DataFrame:
+        """Add to listed files the ``number`` in their name and their ``turn``, from 0."""
         order = ["number IS NULL", "number", "modified_us", "path"]
-        in_turn = numbered(listed.selectExpr("*", f"{self._number} AS number"), order, "turn")
-        taken = in_turn if at_most is None else in_turn.where(f"turn < {at_most}")
-        files = measure(
-            taken.selectExpr("* EXCEPT (turn)", f"{first_id}L + turn AS payload_id"),
-            oldest="coalesce(min(if(size > 0, modified_us, NULL)), 0)",
-            newest="coalesce(max(modified_us), 0)",
-        )
-
-        # The scan does not open the files outside this span of time.
-        oldest, newest = (f"timestamp_micros({files.figures[name]}L)" for name in ("oldest", "newest"))
-        bodies = scan.where(f"modificationTime >= {oldest} AND modificationTime <= {newest}")
-        filled = bodies.selectExpr(f"{path_of('_metadata.file_path')} AS path", "content").join(files.join_side, "path")
-        payloads = filled.unionByName(files.df.where("size = 0").selectExpr("*", "X'' AS content")).selectExpr(
-            "payload_id", f"{self._feed_id} AS feed_id", f"{_FILE_NAME} AS file_name", "content AS body"
-        )
-        return Arrivals(files, payloads)
+        return numbered(files.selectExpr("*", f"{self._number} AS number"), order, "turn")
+
+    def opened(self, files: DataFrame, first_id: int) -> Arrivals:
+        """Read files that have their turns, once each. Those that have changed since they were listed are left out.
+
+        :param first_id: the ``payload_id`` of turn 0.
+        """
+        queued = files.selectExpr(*FILE_IDENTITY, "number", f"{first_id}L + turn AS payload_id")
+        size = observed(queued, size="coalesce(sum(size), 0)")["size"]
+        read = measure(with_bodies(queued, self.path, size), newest="coalesce(max(modified_us), 0)")
+        payloads = read.df.selectExpr("payload_id", f"{self._feed_id} AS feed_id", f"{_FILE_NAME} AS file_name", "body")
+        return Arrivals(read.part(*queued.columns), payloads)
 
     @property
     def _number(self) -> Sql:
@@ -98,19 +91,3 @@ class PayloadFolder:
         if self.feed_id is None:
             return f"try_cast(regexp_extract(path, {_FEED_FOLDER}, 1) AS BIGINT)"
         return f"{int(self.feed_id)}L"
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    """The identity of every file, without reading any.
-
-    An empty file gives the scan no row. It shows only in the scan's own index, which is made a table inside the
-    JVM and holds no times, so an empty file is known by its path alone.
-    """
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    index = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
-    uris = DataFrame(spark._jsparkSession.createDataset(index, as_text).toDF(), spark)
-    filled = scan.selectExpr(
-        f"{path_of('_metadata.file_path')} AS path", "length AS size", "unix_micros(modificationTime) AS modified_us"
-    )
-    return uris.selectExpr(f"{path_of('value')} AS path").join(filled, "path", "left").fillna(0)

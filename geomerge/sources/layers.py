@@ -1,6 +1,7 @@
 """Layers: tables of point features."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property
@@ -8,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
+from geomerge.functions.boxes import Box
 from geomerge.functions.geometry import WEB_MERCATOR, WGS84, Point, in_degree_range
 from geomerge.functions.metrics import GEODESIC, PLANAR, Metric
 from geomerge.functions.numbers import is_finite
@@ -95,6 +97,10 @@ class Layer:
         """A part of the layer with every feature in range of rows with ``x`` and ``y``. A plain table is one part."""
         return self
 
+    def touching(self, boxes: Iterable[Box]) -> "Layer":
+        """A part of the layer with every feature in any of the boxes."""
+        return self
+
     def points(self, *columns: Sql) -> DataFrame:
         """``oid``, ``x``, ``y`` and the given columns of the located features."""
         return self.features.where(self.is_located).selectExpr("oid", "geom.x AS x", "geom.y AS y", *columns)

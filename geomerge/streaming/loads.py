@@ -105,7 +105,11 @@ def start_resend_filter(
 
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the sound payloads to the places as they arrive, and list what each payload left there."""
-    version = _backfill_places(spark, data_dir, output, Rule(Operation.ADD), Matching())
+    return added_per_payload(_backfill_places(spark, data_dir, output, Rule(Operation.ADD), Matching()))
+
+
+def added_per_payload(version: Version) -> DataFrame:
+    """Every finished payload with its ``status``, and the ``features`` and ``hits`` that it inserted into the layer."""
     features = (
         version.read(LAYER)
         .groupBy(*named(payload_id=f"{INSERTED_BY}.id"))

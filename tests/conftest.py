@@ -6,11 +6,12 @@ from functools import partial
 from pathlib import Path
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 
 from geomerge import build_session
 from geomerge.plans.concurrency import run_together
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import TABLES, write_awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -27,6 +28,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=int(os.environ.get("TEST_SEED", "1")))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(awkward_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        pq.write_table(pq.read_schema(f"{awkward_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def given_dirs() -> list[str]:
     """The given tables. ``TEST_SCALES`` may name other folders than the smallest, joined by commas."""

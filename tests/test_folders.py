@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from geomerge import PayloadFolder, QueueLoad, Rule, load_uploads, read_large_csv, single_feed, store_with_layer
+from geomerge.jobs.backlog import Backlog
+from geomerge.sources.file_tree import list_files
 from geomerge.streaming.loads import start_payload_load
 from geomerge.streaming.runner import finish
-from tests.support import layer_of
+from tests.support import layer_of, rows_in
 
 FIELDS, RULE, DAY = "name;latitude;longitude;hit", Rule("EDIT", "name;+hit"), 86_400
 
@@ -67,3 +69,81 @@ def test_the_newest_of_many_files_wins_however_they_are_batched(spark, tmp_path,
 
     records = read_large_csv(spark, tmp_path / "inbox", FIELDS.split(";"))
     assert load_uploads(layer, records, RULE).merged.layer.features.select("name", "hit").first() == ("day 9", 45)
+
+
+def test_files_are_found_at_any_depth_without_a_list_on_the_driver(spark, tmp_path, monkeypatch):
+    names = ["a.csv", "x/b.json", "x/y/z/deep/c.csv", *(f"many/{i % 7}/{i}.csv" for i in range(50))]
+    for name in [*names, "_drafts/d.csv", "x/.hidden"]:
+        deliver(tmp_path / name, "", 1, days_ago=1)
+    (tmp_path / "nothing/here").mkdir(parents=True)
+
+    def found(path: Path) -> list[str]:
+        with monkeypatch.context() as patch:
+            for action in ("collect", "toArrow", "toLocalIterator", "inputFiles"):
+                patch.setattr(type(spark.range(0)), action, None)
+            files = list_files(spark, path)
+        return sorted(os.path.relpath(row.path, tmp_path) for row in files.collect())
+
+    assert found(tmp_path) == sorted(names)
+    assert found(tmp_path / "*" / "[by]*") == ["x/b.json", "x/y/z/deep/c.csv"]
+    assert found(tmp_path / "a.csv") == ["a.csv"]
+    with pytest.raises(ValueError, match="does not exist"):
+        list_files(spark, tmp_path / "missing")
+
+
+def test_an_empty_file_that_is_sent_again_gets_another_status(spark, tmp_path, layer, new_output):
+    store, feed = store_with_layer(new_output(), layer), single_feed(spark, "CSV", FIELDS)
+    (inbox := tmp_path / "inbox").mkdir()
+    for _ in range(2):
+        (inbox / "empty.csv").write_text("")
+        version = QueueLoad(PayloadFolder(inbox, feed_id=1), feed, Rule("ADD")).run(store)
+    assert sorted(version.read("statuses").select("payload_id", "status").collect()) == [(1, "SUCCESS"), (2, "SUCCESS")]
+
+
+def test_a_backlog_is_listed_once(spark, tmp_path, layer, new_output, monkeypatch):
+    listings, listing = [], PayloadFolder.listing
+    monkeypatch.setattr(PayloadFolder, "listing", lambda *given: listings.append(given) or listing(*given))
+    for number in range(5):
+        deliver(tmp_path / "inbox" / f"{number}.csv", "", number, days_ago=9 - number)
+    load = QueueLoad(PayloadFolder(tmp_path / "inbox", 1, r"(\d)", 2), single_feed(spark, "CSV", FIELDS), Rule("ADD"))
+    version = load.run(store_with_layer(new_output(), layer))
+    assert (len(listings), version.number) == (1, 4)
+    assert dict(version.read("files").select("number", "payload_id").collect()) == {n: n + 1 for n in range(5)}
+
+
+def take(backlog: Backlog, store) -> list[str]:
+    if (batch := backlog.next_batch(base := store.latest())) is None:
+        return []
+    store.publish(base, batch.taken)
+    return sorted(row.file_name for row in batch.payloads.collect())
+
+
+def test_the_known_files_that_a_trigger_reads_do_not_grow_with_the_history(spark, layer, new_output, opened_files):
+    def rows_read(days: int) -> list[int]:
+        inbox, store, counts = Path(new_output()), store_with_layer(new_output(), layer), []
+        for number in range(10 * days):
+            deliver(file := inbox / f"{number // 10}/{number}.csv", "", 1, days_ago=0)
+            os.utime(file, (DAY * (1 + number // 10),) * 2)
+        take(Backlog(spark, PayloadFolder(inbox)), store)
+        for name, modified in [("new.csv", time.time()), ("late.csv", DAY + 1)]:
+            deliver(inbox / name, "", 1, days_ago=0)
+            os.utime(inbox / name, (modified,) * 2)
+            opened_files.clear()
+            assert take(Backlog(spark, PayloadFolder(inbox)), store) == [name]
+            counts.append(rows_in(file for file in opened_files if "/files/" in file))
+        return counts
+
+    assert rows_read(2) == rows_read(20) == [0, 10]
+
+
+def test_files_that_change_or_go_after_the_listing_wait_for_the_next(spark, tmp_path, layer, new_output):
+    inbox, store = tmp_path / "inbox", store_with_layer(new_output(), layer)
+    for name in ("stays", "grows", "moves"):
+        deliver(inbox / name, name, 1, days_ago=1 + (name != "stays"))
+    backlog = Backlog(spark, PayloadFolder(inbox))
+    deliver(inbox / "grows", "grown by now", 1, days_ago=3)
+    (inbox / "moves").rename(tmp_path / "away")
+    assert take(backlog, store) == ["stays"]
+    (tmp_path / "away").rename(inbox / "moves")
+    assert take(Backlog(spark, PayloadFolder(inbox)), store) == ["grows", "moves"]
+    assert take(Backlog(spark, PayloadFolder(inbox)), store) == []
