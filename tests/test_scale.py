@@ -24,7 +24,7 @@ from geomerge.sinks.partitions import accumulate
 from geomerge.sources.layers import open_places
 from geomerge.sources.payloads import without_copies
 from geomerge.sources.tables import read_table
-from tests.support import assert_same_rows, collected, frame, layer_of, plan_of, rows_in
+from tests.support import assert_same_rows, collected, frame, largest_task_share, layer_of, plan_of, rows_in
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,11 +34,6 @@ AS_IF_LARGE = {
 FOREIGN_SESSION = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}
 
 
-def largest_task_share(df) -> float:
-    sizes = [row["count"] for row in df.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     "names",
     [
