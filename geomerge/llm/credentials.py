@@ -8,12 +8,15 @@ part of a complementary role is anywhere in the same *scope*, which is a paragra
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomerge.llm.tasks import column
-from geomerge.plans.checkpoints import materialize, measure
+from geomerge.plans.checkpoints import materialize
+from geomerge.plans.joins import lookup
 
 
 class Role(StrEnum):
@@ -31,6 +34,7 @@ class Kind:
     :param group: the group of ``pattern`` that is the part's span. It must end where the match ends.
     :param shortest: with ``longest``, the lengths that the span may have. Other matches are dropped.
     :param needs: for a weak kind, the roles that it can be linked with. A strong kind links with any but its own.
+    :param signs: strings of which every match holds one. The pattern is not tried on a text without any.
     """
 
     name: str
@@ -40,32 +44,40 @@ class Kind:
     shortest: int = 1
     longest: int = 2**31 - 1
     needs: tuple[Role, ...] = ()
+    signs: tuple[str, ...] = ("",)
+
+    def occurs_in(self, text: Column) -> Column:
+        """Whether the pattern has any match."""
+        return reduce(or_, map(text.contains, self.signs)) & text.rlike(self.pattern)
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)"
 _USER_ASSIGNMENT = rf"(?i)(user(?:_?name|_?id)?|login|client_?id|key_?id|account_?sid){_ASSIGNED}([A-Za-z0-9@_.+-]+)"
 _HOST_ASSIGNMENT = rf"(?i)(host(?:name)?|server|endpoint){_ASSIGNED}([A-Za-z0-9-]++\.[A-Za-z0-9.:-]*[A-Za-z0-9])"
-_URL = r"(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9+]{1,15}+://(?:[^\s/@]{1,256}+@)?([A-Za-z0-9.:-]*[A-Za-z0-9])"
-_URL_USER = r"://([^\s/:@]{1,128}+)(?=:[^\s/@]{1,128}+@)"
-_URL_PASSWORD = r"://[^\s/:@]{0,128}+:([^\s/@]{1,128}+)(?=@)"
+_URL = r"(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9+]{1,15}+://(?:[^\s/@]++@)?([A-Za-z0-9.:-]*[A-Za-z0-9])"
+_URL_USER = r"://([^\s/:@]++)(?=:[^\s/@]++@)"
+_URL_PASSWORD = r"://[^\s/:@]*+:([^\s/@]++)(?=@)"
 _BASE64 = "[A-Za-z0-9+/]"
 _MIXED_RUN = rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*[0-9])(?={_BASE64}*[a-z])(?={_BASE64}*[A-Z]){_BASE64}++=*"
 
+_IN_ASSIGNMENT, _IN_URL = (":", "="), ("://",)
+_WHO_OR_WHERE, _A_SECRET = (Role.IDENTIFIER, Role.ENDPOINT), (Role.SECRET,)
+
 STRONG_KINDS = (
-    Kind("assign", Role.SECRET, _SECRET_ASSIGNMENT, group=2, shortest=12),
-    Kind("access", Role.IDENTIFIER, "AKIA[A-Z0-9]{14,}"),
+    Kind("assign", Role.SECRET, _SECRET_ASSIGNMENT, group=2, shortest=12, signs=_IN_ASSIGNMENT),
+    Kind("access", Role.IDENTIFIER, "AKIA[A-Z0-9]{14,}", signs=("AKIA",)),
     Kind("hex", Role.SECRET, "[0-9a-f]{16,}"),
 )
 WEAK_KINDS = (
-    Kind("short_secret", Role.SECRET, _SECRET_ASSIGNMENT, 2, 4, 11, needs=(Role.IDENTIFIER, Role.ENDPOINT)),
-    Kind("bare_secret", Role.SECRET, _MIXED_RUN, longest=128, needs=(Role.IDENTIFIER,)),
-    Kind("url_password", Role.SECRET, _URL_PASSWORD, group=1, needs=(Role.IDENTIFIER, Role.ENDPOINT)),
-    Kind("session_access", Role.IDENTIFIER, "ASIA[A-Z0-9]{14,}", needs=(Role.SECRET,)),
-    Kind("user", Role.IDENTIFIER, _USER_ASSIGNMENT, group=2, shortest=2, needs=(Role.SECRET,)),
-    Kind("url_user", Role.IDENTIFIER, _URL_USER, group=1, needs=(Role.SECRET,)),
-    Kind("host", Role.ENDPOINT, _HOST_ASSIGNMENT, group=2, needs=(Role.SECRET,)),
-    Kind("url_host", Role.ENDPOINT, _URL, group=1, needs=(Role.SECRET,)),
+    Kind("short_secret", Role.SECRET, _SECRET_ASSIGNMENT, 2, 4, 11, needs=_WHO_OR_WHERE, signs=_IN_ASSIGNMENT),
+    Kind("bare_secret", Role.SECRET, _MIXED_RUN, needs=(Role.IDENTIFIER,)),
+    Kind("url_password", Role.SECRET, _URL_PASSWORD, group=1, needs=_WHO_OR_WHERE, signs=_IN_URL),
+    Kind("session_access", Role.IDENTIFIER, "ASIA[A-Z0-9]{14,}", needs=_A_SECRET, signs=("ASIA",)),
+    Kind("user", Role.IDENTIFIER, _USER_ASSIGNMENT, group=2, shortest=2, needs=_A_SECRET, signs=_IN_ASSIGNMENT),
+    Kind("url_user", Role.IDENTIFIER, _URL_USER, group=1, needs=_A_SECRET, signs=_IN_URL),
+    Kind("host", Role.ENDPOINT, _HOST_ASSIGNMENT, group=2, needs=_A_SECRET, signs=_IN_ASSIGNMENT),
+    Kind("url_host", Role.ENDPOINT, _URL, group=1, needs=_A_SECRET, signs=_IN_URL),
 )
 
 # An empty line, or a line break before a section heading.
@@ -89,6 +101,8 @@ def with_secrets(
 
     A null or empty text has none. Rows are kept as they are, even repeated ones and those with a null or shared
     id, with all their columns but one that is already called ``output_column``. An empty table stays empty.
+    Texts and secrets may have any length. Only the rows with a match are stored or shuffled, and the others are
+    read a second time.
 
     :param reach: the most characters between two parts that belong together. By default a scope links at any distance.
     """
@@ -98,7 +112,9 @@ def with_secrets(
     # Parts belong to an id and a hash of the text, so that rows which share an id are still told apart.
     doc_id = F.coalesce(column(id_column).cast("string"), F.lit(""))
     identity = [doc_id.alias("doc_id"), F.xxhash64(text).alias("content")]
-    parts = materialize(_parts(docs.select(*identity, text.alias("text")), kinds))
+    has_part = reduce(or_, (kind.occurs_in(text) for kind in {kind.pattern: kind for kind in kinds}.values()))
+    suspects = materialize(docs.where(has_part))
+    parts = materialize(_parts(suspects.select(*identity, text.alias("text")), kinds))
 
     span = F.struct("start", "order", "kind", "end", "linked")
     in_order = F.transform(
@@ -107,27 +123,24 @@ def with_secrets(
     )
     linked = _linked_in_scope(parts) if reach is None else _linked_in_reach(parts, reach)
     reported = linked.where("linked OR strong")
-    found = measure(reported.groupBy(*_TEXT).agg(in_order.alias("spans")))
+    found = reported.groupBy(*_TEXT).agg(in_order.alias("spans"))
 
     kept = [column(name) for name in docs.columns if name.lower() != output_column.lower()]
-    rows = docs.select(*identity, F.struct(*kept).alias("row")).join(found.join_side, _TEXT, "left")
-    return rows.select("row.*", F.coalesce("spans", F.array()).alias(output_column))
+    rows = lookup(suspects.select(*identity, F.struct(*kept).alias("row")), found, _TEXT)
+    with_spans = rows.select("row.*", F.coalesce("spans", F.array()).alias(output_column))
+    return with_spans.union(docs.where(~has_part).select(*kept, F.array()))
 
 
 def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """One row per part, with its position and scope.
 
     No function gives the positions of all matches. But the text is the gaps and the matches in turn, so a running
-    sum of their lengths does. Only lengths are shuffled, and only for texts that have a part.
+    sum of their lengths does. Only lengths are shuffled.
     """
     kinds = [*kinds, _SCOPE_END]
-    matched = F.array(*map(_match_lengths, kinds[:-1]))
-    # Through a generator, so that the filter does not get its own copy of every pattern.
-    candidates = texts.select(*_TEXT, "text", F.explode(F.array(matched)).alias("matched"))
-    candidates = candidates.where(F.exists("matched", lambda matches: matches.isNotNull()))
-    per_kind = F.posexplode(F.array_append("matched", _match_lengths(_SCOPE_END))).alias("order", "matches")
+    per_kind = F.posexplode(F.array(*map(_match_lengths, kinds))).alias("order", "matches")
     matches = (
-        candidates.select(*_TEXT, per_kind)
+        texts.select(*_TEXT, per_kind)
         .select(*_TEXT, "order", F.posexplode("matches").alias("number", "match"))
         .select(*_TEXT, "order", "number", "match.*")
         .distinct()
@@ -171,7 +184,7 @@ def _match_lengths(kind: Kind) -> Column:
             (F.length(step["gap"]) + F.length(step["match"])).alias("advance"), F.length(step["span"]).alias("length")
         ),
     )
-    return F.when(F.regexp_like("text", pattern), lengths)
+    return F.when(kind.occurs_in(F.col("text")), lengths)
 
 
 def _linked_in_scope(parts: DataFrame) -> DataFrame:

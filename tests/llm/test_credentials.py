@@ -6,14 +6,15 @@ All keys, passwords and hosts here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
 from geomerge.llm import jobs
-from geomerge.llm.credentials import with_secrets
+from geomerge.llm.credentials import STRONG_KINDS, WEAK_KINDS, with_secrets
 from geomerge.llm.spans import with_spans_replaced
 from tests.llm.support import AS_IF_LARGE, ODD_TEXTS, documents
-from tests.support import assert_same_rows, collected, rows_of
+from tests.support import assert_same_rows, collected, plan_of, rows_of
 
 ACCESS, HEX, BARE = "AKIA" + "MADEUP00" * 2, "0123456789abcdef", "madeUp01" * 5
 PATTERNS = {
@@ -102,3 +103,52 @@ def test_overlapping_secrets_become_one_marker(spark):
     redacted = with_secrets(documents(spark, texts)).orderBy("doc_id")
     found = redacted.select(with_spans_replaced(F.col("text"), F.col("secrets"), "#")).collect()
     assert found == [("# é token = '#' #",), ("nothing",), (None,)]
+
+
+def linked_by_hand(text: str) -> list[tuple[str, int, int, bool]]:
+    """Every part held against every other."""
+    borders = [match.end() for match in re.finditer(r"\n[ \t\r]*(?=\n|\[[^\]\n]+\])", text)]
+    parts = [
+        (match.start(kind.group), order, match.end(), kind, sum(border <= match.end() for border in borders))
+        for order, kind in enumerate(STRONG_KINDS + WEAK_KINDS)
+        for match in re.finditer(kind.pattern, text, re.ASCII)
+        if kind.shortest <= len(match[kind.group]) <= kind.longest
+    ]
+
+    def wants(kind, other) -> bool:
+        return other.role != kind.role and other.role in (kind.needs or [other.role])
+
+    spans = []
+    for start, _, end, kind, scope in sorted(parts):
+        linked = any(scope == theirs and wants(kind, other) and wants(other, kind) for *_, other, theirs in parts)
+        spans += [(kind.name, start, end, linked)] * (linked or not kind.needs)
+    return spans
+
+
+def test_links_are_those_of_comparing_all_parts_of_each_scope(spark):
+    chance = random.Random(16)
+    pieces = [ACCESS, HEX, BARE, "ASIA" + "MADEUP00" * 2, "login: ann", "passwd=hunter2", "server=db.example.com"]
+    pieces += ["https://example.com/", "ftp://ann:pw@example.com", "\n", "\n\n", "\n \n", "\n[next]", "é😀", "plain"]
+    texts = [" ".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(400)]
+    expected = {doc_id: linked_by_hand(text) for doc_id, text in enumerate(texts)}
+    for reach in (None, 1000):
+        scanned = with_secrets(documents(spark, texts), reach=reach)
+        assert {row.doc_id: list(map(tuple, row.secrets)) for row in scanned.collect()} == expected
+
+
+def test_secrets_of_any_length_are_redacted_in_linear_time(spark):
+    expected = {
+        f"https://ann:{'made-up!' * 625}@git.example.com/x": "https://#:#@#/x",
+        f"{ACCESS} {BARE * 10_000}": "# #",
+        **{text: text for text in ["a://" + "x:" * 500_000, "://:" * 250_000, "x" * 10**6]},
+    }
+    started, scanned = time.monotonic(), with_secrets(documents(spark, [*expected])).orderBy("doc_id")
+    found = scanned.select(with_spans_replaced(F.col("text"), F.col("secrets"), "#")).collect()
+    assert [row[0] for row in found] == [*expected.values()] and time.monotonic() - started < 120
+
+
+def test_texts_without_a_match_are_not_shuffled(spark, settings):
+    settings(AS_IF_LARGE)
+    docs = spark.range(100).selectExpr("id AS doc_id", f"if(id = 7, '{HEX}', 'plain') AS text")
+    clean_branch = plan_of(with_secrets(docs)).rpartition("\n   +- ")[2]
+    assert "Range" in clean_branch and "Exchange" not in clean_branch
