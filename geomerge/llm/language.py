@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from geomerge.files import Folder
 from geomerge.llm.arrays import flat_bytes, offsets_of
 from geomerge.llm.byte_network import PADDING, ByteNetwork, Design
-from geomerge.llm.tasks import column, ship_library, text_slices
+from geomerge.llm.noise import noise_texts
+from geomerge.llm.tasks import BATCH_BYTES, column, ship_library, text_slices
+from geomerge.plans.checkpoints import measure
+from geomerge.plans.joins import lookup
 
 UNDETERMINED = "und"
 """The language of a text without a letter."""
@@ -20,16 +23,20 @@ UNDETERMINED = "und"
 TRAINING_WINDOWS = 40_000
 """The default bound on the sample that the network is fitted on: 5 MB of text."""
 
-MAX_LANGUAGES = 1000
+LETTER = r"\p{L}"
+"""What a text must have to be in any language."""
 
-_LETTER = r"\p{L}"
+_FEW_CLASSES = 64
 _DRAWS = 2**40
 _MODEL_FILE = "model.json"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, and the network that tells them apart, which takes about 20 kB."""
+    """The learned languages, and the network that tells them apart, which takes about 20 kB.
+
+    The network may have one more class than there are languages. That one takes the probability of all other text.
+    """
 
     languages: tuple[str, ...]
     network: ByteNetwork
@@ -39,7 +46,7 @@ class LanguageModel:
         """The model that was saved in a folder. It predicts exactly as it did before."""
         stored = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
         design = Design(**stored["design"])
-        network = ByteNetwork(len(stored["languages"]), replace(design, filter_widths=tuple(design.filter_widths)))
+        network = ByteNetwork(len(stored["weights"][-1]), replace(design, filter_widths=tuple(design.filter_widths)))
         for weights, values in zip(network.weights, stored["weights"], strict=True):
             weights[...] = values
         return cls(tuple(stored["languages"]), network)
@@ -54,14 +61,15 @@ class LanguageModel:
         """A struct of the ``lang`` of a whole text and its ``score``, the mean probability over all its bytes.
 
         A text that is null or has no letter is ``und`` with score 0, and so is any text if no language was learned.
-        Of equally likely languages, the first by name wins. Nothing but the text is looked at.
+        Of equally likely languages, the first by name wins. Nothing but the text is looked at, and that must fit in
+        a task's memory some tens of times over.
         """
 
         @F.arrow_udf("struct<lang: string, score: double>")
         def identify(texts: pa.Array) -> pa.Array:
             best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
             if self.languages:
-                for rows in text_slices(texts):
+                for rows in text_slices(texts, BATCH_BYTES * _FEW_CLASSES // max(len(self.languages), _FEW_CLASSES)):
                     shares = self._shares(texts[rows])
                     best[rows], scores[rows] = shares.argmax(axis=1), np.minimum(shares.max(axis=1), 1)
             best[scores == 0] = len(self.languages)
@@ -69,12 +77,12 @@ class LanguageModel:
             return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
         ship_library(SparkSession.active())
-        return identify(F.when(text.rlike(_LETTER), text.cast("string")))
+        return identify(F.when(text.rlike(LETTER), text.cast("string")))
 
     def _shares(self, texts: pa.Array) -> np.ndarray:
         """Per text, each language's probability over its windows, weighted by their bytes. Zero for an empty one."""
         windows, filled, owners = _windows(texts, self.network.design.window_bytes)
-        weighted = self.network.probabilities(windows) * filled[:, None]
+        weighted = self.network.probabilities(windows)[:, : len(self.languages)] * filled[:, None]
         sums = np.stack([np.bincount(owners, language, len(texts)) for language in weighted.T], axis=1)
         return sums / np.maximum(np.bincount(owners, filled, len(texts)), 1)[:, None]
 
@@ -84,6 +92,7 @@ def learn_languages(
     *,
     max_windows: int = TRAINING_WINDOWS,
     design: Design = Design(),
+    open_set: bool = False,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
@@ -91,34 +100,37 @@ def learn_languages(
 
     Rows with a null label, or a text without letters, teach nothing. Repeated texts count once. An empty table
     gives a model without languages. Other columns are ignored. The draw follows hashes of the texts, so the model
-    does not depend on their order or partitioning.
+    does not depend on their order or partitioning. The languages are the labels of the drawn windows, however many.
+
+    :param open_set: also fit a class of random strings in all scripts. Without it, the scores of a text's languages
+        sum to one even if it is in none of them.
     """
     width = design.window_bytes
     labelled = (
         docs.select(column(label_column).cast("string").alias("lang"), column(text_column).cast("string").alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         .withColumn("windows", F.ceil(F.octet_length("text") / width).cast("int"))
     )
-    totals = dict(labelled.groupBy("lang").agg(F.sum("windows")).limit(MAX_LANGUAGES + 1).collect())
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")
-    model = LanguageModel(tuple(sorted(totals)), ByteNetwork(len(totals), design))
-    if not totals:
-        return model
-
-    quota = max_windows / len(totals)
-    chances = F.map_from_arrays(F.lit(list(totals)), F.lit([_DRAWS * quota / total for total in totals.values()]))
+    totals = measure(labelled.groupBy("lang").agg(F.sum("windows").alias("total"), F.count("*").alias("texts")))
+    chance = _DRAWS * max_windows / max(totals.rows, 1) / F.col("total")
     drawn = (
-        labelled.withColumns({"content": F.xxhash64("text"), "chance": chances[F.col("lang")]})
+        lookup(labelled, totals, ["lang"], "inner", counts="texts")
+        .withColumns({"content": F.xxhash64("text"), "chance": chance})
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
         .withColumn("draw", F.pmod(F.xxhash64("content", "number"), F.lit(_DRAWS)) / F.col("chance"))
         .where("draw < 1")
     )
     window = F.substring(F.col("text").cast("binary"), F.col("number") * width + 1, width).alias("window")
     sample = drawn.select("draw", "lang", window).distinct().orderBy("draw", "lang").limit(max_windows).toArrow()
-    if len(sample):
-        labels = pc.index_in(sample["lang"], pa.array(model.languages)).to_numpy()
-        model.network.fit(_windows(sample["window"].combine_chunks(), width)[0], labels)
+    languages = tuple(sorted(sample["lang"].unique().to_pylist()))
+    model = LanguageModel(languages, ByteNetwork(len(languages) + open_set, design))
+    if languages:
+        windows = _windows(sample["window"].combine_chunks(), width)[0]
+        labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
+        if open_set:
+            noise = _windows(pa.array(noise_texts(design.seed)), width)[0]
+            windows, labels = np.vstack([windows, noise]), np.append(labels, np.full(len(noise), len(languages)))
+        model.network.fit(windows, labels)
     return model
 
 

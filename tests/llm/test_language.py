@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from geomerge.llm import jobs
-from geomerge.llm.byte_network import ByteNetwork, Design
+from geomerge.llm.byte_network import PADDING, ByteNetwork, Design
 from geomerge.llm.language import LanguageModel, learn_languages
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -68,3 +68,36 @@ def test_a_saved_model_predicts_as_before(spark, new_output):
 def test_without_labels_every_text_is_undetermined(spark):
     docs = frame(spark, [("some words", None)], "text string, lang string")
     assert docs.select(learn_languages(docs).predict(F.col("text"))).first()[0] == ("und", 0)
+
+
+def test_the_forward_pass_equals_plain_loops():
+    chance, design = np.random.default_rng(1), Design(window_bytes=9, filters_per_width=2)
+    network, window = ByteNetwork(3, design), chance.integers(0, 255, 9, np.uint8)
+    for weights in (network.thresholds, network.output, network.priors):
+        weights += chance.normal(size=weights.shape)
+    scores, padded = network.priors.astype(float), [*window, *[PADDING] * 4]
+    for number, width in enumerate(np.repeat(design.filter_widths, 2)):
+        taps = network.filters[:, number].reshape(-1, design.embedding_size)
+        peak = max(sum(taps[i] @ network.embedding[padded[at + i]] for i in range(width)) for at in range(9))
+        scores += max(peak + network.thresholds[number], 0) * network.output[number]
+    assert np.allclose(network.probabilities(window[None])[0], np.exp(scores) / np.exp(scores).sum(), rtol=1e-4)
+
+
+def test_of_equally_likely_languages_the_first_by_name_wins(spark):
+    untrained = LanguageModel(("aa", "bb"), ByteNetwork(2, Design()))
+    assert documents(spark, ["any text"]).select(untrained.predict(F.col("text"))).first()[0] == ("aa", 0.5)
+
+
+def test_the_labels_of_held_out_documents_change_no_prediction(spark, given_dirs, tmp_path):
+    docs = jobs.read_corpus_table(spark, given_dirs[0], "documents")
+    relabelled = docs.withColumn("lang", F.expr("if(crc32(binary(string(doc_id))) % 3 = 1, 'xx', lang)"))
+    relabelled.write.parquet(str(tmp_path / "documents.parquet"))
+    before, after = (sorted(jobs.document_languages(spark, folder).collect()) for folder in (given_dirs[0], tmp_path))
+    assert [row[:3] for row in before] == [row[:3] for row in after]
+    assert np.allclose([row.score for row in before], [row.score for row in after])
+
+
+def test_very_many_labels_are_learned(spark):
+    docs = spark.range(1500).selectExpr("'text ' || id AS text", "'l' || id AS lang")
+    model = learn_languages(docs, design=Design(steps=5))
+    assert len(model.languages) == 1500 and docs.select(model.predict(F.col("text"))).first()[0].lang in model.languages
