@@ -12,6 +12,7 @@ import math
 import string
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import compress
 
 import ahocorasick
@@ -22,10 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from geomerge.functions.sql import quoted
 from geomerge.llm.arrays import ranges
 from geomerge.llm.tasks import column, ship_library
 from geomerge.llm.workers import kept
 from geomerge.plans.checkpoints import materialize
+from geomerge.plans.joins import lookup
 
 AUTOMATON_BYTES = 8 * 2**20
 """The benchmark text in one automaton, which is broadcast. A worker needs about 50 times as much memory for it."""
@@ -61,10 +64,11 @@ def with_benchmark_overlap(
 
     A null text has no words, in either table. Items that share an id are one item, and one without an id hits words
     but is not listed. An empty benchmark hits nothing. Rows are kept as they are, repeated or not, with all their
-    columns but one that is already called ``output_column``.
+    columns but one that is already called ``output_column``. A text must fit in a task's memory some tens of times over.
 
     :param item_columns: the texts of an item, such as question and answer. No window spans two of them.
     :param automaton_bytes: a benchmark with more text is split over several automata, at one pass for each.
+        All but the last store only what they hit, which is joined back to the rows.
     """
     if window_words < 1 or output_column == text_column:
         raise ValueError("window_words must be positive, and the output must not replace the text")
@@ -75,13 +79,19 @@ def with_benchmark_overlap(
     passes = max(1, math.ceil(size / automaton_bytes))
 
     ship_library(docs.sparkSession)
-    so_far = F.lit(None).cast(from_arrow_type(_OVERLAP))
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
-        docs = materialize(docs) if number else docs
-        docs = docs.withColumn(output_column, _scanned(column(text_column), so_far, share, window_words))
-        so_far = column(output_column)
-    return docs
+    text, nothing = column(text_column), F.lit(None).cast(from_arrow_type(_OVERLAP))
+    *others, last = (items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number) for number in range(passes))
+    if not others:
+        return docs.withColumn(output_column, _scanned(text, nothing, last, window_words))
+
+    content = F.unhex(F.sha2(text.cast("string"), 256)).alias("content")
+    scans = (docs.select(content, F.inline(F.array(_scanned(text, nothing, share, window_words)))) for share in others)
+    hits = reduce(DataFrame.union, (materialize(scan.where("n_hit > 0")) for scan in scans))
+    gathered = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans"))).alias("so_far")
+    rows = docs.select(content, F.struct(*map(column, docs.columns)).alias("row"))
+    overlap = _scanned(F.col("row")[text_column], F.col("so_far"), last, window_words)
+    with_hits = lookup(rows, hits.groupBy("content").agg(gathered), ["content"])
+    return with_hits.select(F.col("row").withField(quoted(output_column), overlap).alias("row")).select("row.*")
 
 
 def is_contaminated(overlap: Column, one_word_in: int = 20) -> Column:

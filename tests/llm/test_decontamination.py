@@ -95,3 +95,11 @@ def test_exactly_one_word_in_twenty_contaminates(spark):
     for items, expected in [([(1, "hit")], [True, True, False]), ([], [False] * 3)]:
         scanned = with_benchmark_overlap(docs, frame(spark, items, "item_id int, text string"))
         assert [row[0] for row in scanned.select(is_contaminated(F.col("overlap"))).collect()] == expected
+
+
+def test_further_automata_store_only_their_hits(spark, monkeypatch):
+    docs, stored = documents(spark, ["one", *["clean"] * 50, "two"]), []
+    monkeypatch.setattr("geomerge.llm.decontamination.materialize", lambda df: stored.append(df.count()) or df)
+    benchmark = frame(spark, [(1, "one"), (2, "two"), (3, "six")], "item_id int, text string")
+    assert with_benchmark_overlap(docs, benchmark, automaton_bytes=3).where("overlap.n_hit = 1").count() == 2
+    assert len(stored) == 2 and sum(stored) <= 2
