@@ -12,10 +12,8 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain, count
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from geomerge.files import Folder
 from geomerge.llm import warc_format
 from geomerge.llm.tasks import BATCH_BYTES, column, ship_library
-from geomerge.plans.checkpoints import materialize
+from geomerge.plans.checkpoints import materialize, watch
 from geomerge.plans.joins import lookup
+from geomerge.sources.file_tree import location
 
 RECORDS = pa.schema(
     {
@@ -81,7 +80,7 @@ def write_archives(
     run = uuid.uuid4().hex[:12]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, directory = _opened(folder)
+        filesystem, directory = location(folder)
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         captures = (_capture(page, date, compression_level) for page in rows)
         for number, first in zip(count(), captures):
@@ -135,7 +134,7 @@ def read_records(spark: SparkSession, path: str, *, with_payload: bool = True) -
     return listing.select("path").mapInArrow(read, from_arrow_schema(RECORDS))
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, *, allow_damage: bool = False) -> DataFrame:
     """Join the records of each fetch through their concurrent-to ids, whatever files they are in.
 
     One row per response, resource or revisit: ``capture_id`` (its record id), ``target_uri``, ``date``, itself as
@@ -144,10 +143,17 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A request or metadata record that belongs to none forms a capture without a response, under the lowest id that
     it has or names. Records with one id count once. Those without an id, and those of other types, are left out.
+    Other columns are ignored, and an empty table gives no rows. One capture must fit in a task's memory.
+
+    :param allow_damage: go on with the good records of damaged files.
+    :raises DamagedArchive: otherwise, if any row has an ``error``.
     """
     is_answer, is_request = F.col("record_type").isin(*_ANSWERS), F.col("record_type") == "request"
-    usable = records.where(F.col("record_id").isNotNull() & F.col("record_type").isin(*_ANSWERS, "request", "metadata"))
-    stored = materialize(usable.select(RECORDS.names).drop("error"))
+    is_usable = F.col("record_id").isNotNull() & F.col("record_type").isin(*_ANSWERS, "request", "metadata")
+    watched, damage = watch(records.select(RECORDS.names), files="count(error)", example="min(file || ': ' || error)")
+    stored = materialize(watched.where(is_usable).drop("error"))
+    if damage.get["files"] and not allow_damage:
+        raise warc_format.DamagedArchive("{files} files are damaged, such as {example}".format(**damage.get))
 
     # Ids alone are joined to find each record's capture. The answers, with their payloads, then move only once.
     handles = F.array_prepend(F.coalesce("concurrent_to", F.array()), F.col("record_id"))
@@ -177,13 +183,17 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
-    """Add ``original``: for a revisit the ``response`` and ``metadata`` of the capture that it refers to, else null."""
-    stored = materialize(captures.withColumn("revisited", F.col("response.refers_to")))
+    """Add ``original``: for a revisit the ``response`` and ``metadata`` of the capture that it refers to, else null.
+
+    It is also null if that capture is missing. All rows stay, with all their columns but an earlier ``original``.
+    """
+    row = F.struct(*(column(name) for name in captures.columns if name.lower() != "original")).alias("row")
+    stored = materialize(captures.select(F.col("response.refers_to").alias("revisited"), row))
     revisits = stored.where("revisited IS NOT NULL")
-    originals = stored.selectExpr("capture_id AS revisited", "struct(response, metadata) AS original")
+    originals = stored.selectExpr("row.capture_id AS revisited", "struct(row.response, row.metadata) AS original")
     wanted = originals.join(revisits.groupBy("revisited").count(), "revisited")
     resolved = lookup(revisits, wanted, ["revisited"], counts="count")
-    return resolved.unionByName(stored.where("revisited IS NULL"), allowMissingColumns=True).drop("revisited")
+    return resolved.unionByName(stored.where("revisited IS NULL"), allowMissingColumns=True).select("row.*", "original")
 
 
 def _closest_captures(companions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -192,15 +202,7 @@ def _closest_captures(companions: DataFrame, answers: DataFrame) -> DataFrame:
     answer = F.struct(is_foreign.alias("is_foreign"), F.col("record_id").alias("id"))
     captures = answers.groupBy("handle").agg(F.min(answer).alias("capture"))
     link = F.struct((is_foreign & F.col("capture.is_foreign")).alias("is_indirect"), F.col("capture.id"))
-    return companions.join(captures, "handle").groupBy("record_id").agg(F.min(link)["id"].alias("found"))
-
-
-def _opened(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The file system and the path for a location as Hadoop writes it, which is without escapes."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return pafs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    return lookup(companions, captures, ["handle"], "inner").groupBy("record_id").agg(F.min(link)["id"].alias("found"))
 
 
 def _record_id(kind: str, page_id: int | None, url: str, content: str) -> str:
@@ -240,7 +242,7 @@ def _capture(page: dict, date: str, level: int) -> bytes:
 
 
 def _rows_of(file: str, with_payload: bool) -> Iterator[dict]:
-    filesystem, path = _opened(file)
+    filesystem, path = location(file)
     with filesystem.open_input_stream(path, compression=None, buffer_size=2**20) as raw:
         stream = gzip.GzipFile(fileobj=raw) if file.endswith(".gz") else io.BufferedReader(raw)
         try:

@@ -11,7 +11,8 @@ from urllib.parse import quote
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 """The standard's name for a revisit that found the same payload again."""
 
-_LONGEST_LINE = 2**20
+_LONGEST_LINE = _BYTES_AT_ONCE = 2**20
+_LENGTH = re.compile("[0-9]{1,100}")
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f<>]")
 _EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
 
@@ -53,7 +54,7 @@ def records_in(stream: BinaryIO) -> Iterator[tuple[dict[str, list[str]], bytes]]
             head.append(line)
         fields = parsed_fields(b"".join(head))
         length = fields.get("content-length", [""])[0]
-        if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
+        if not _LENGTH.fullmatch(length) or len(block := _at_most(stream, int(length))) < int(length):
             raise DamagedArchive("a record has no length, or ends before it")
         yield fields, block
 
@@ -76,3 +77,12 @@ def http_parts(block: bytes) -> tuple[str, bytes]:
     gap = _EMPTY_LINE.search(block)
     head, body = (block[: gap.start()], block[gap.end() :]) if gap else (block, b"")
     return head.decode(errors="replace"), body
+
+
+def _at_most(stream: BinaryIO, length: int) -> bytes:
+    """Read piece by piece, so that a damaged length reserves no more memory than the stream has bytes."""
+    pieces = []
+    while length and (piece := stream.read(min(length, _BYTES_AT_ONCE))):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)

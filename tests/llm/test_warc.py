@@ -9,10 +9,14 @@ import hashlib
 import zlib
 from pathlib import Path
 
+import pytest
+
 from geomerge.llm import jobs
 from geomerge.llm.warc import assemble_captures, read_records, with_originals, write_archives
+from geomerge.llm.warc_format import DamagedArchive
+from geomerge.plans.joins import lookup
 from tests.llm.support import AS_IF_LARGE, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, largest_task_share, rows_of
 
 
 def record(kind: str, name: str, *concurrent_to: str, block: bytes = b"") -> bytes:
@@ -98,5 +102,24 @@ def test_a_damaged_file_gives_its_good_records_and_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(good + good[:-8])
     (tmp_path / "junk.warc").write_bytes(good + b"<html>")
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(good) + gzip.compress(good)[:30])
-    per_file = read_records(spark, str(tmp_path)).groupBy("file").agg({"record_id": "count", "error": "count"})
-    assert per_file.drop("file").collect() == [(1, 1)] * 3
+    endless = good + good.replace(b"Content-Length: 7", b"Content-Length: 999999999999999")
+    (tmp_path / "length.warc").write_bytes(endless)
+    (tmp_path / "length.warc.gz").write_bytes(gzip.compress(endless))
+    records = read_records(spark, str(tmp_path))
+    assert records.groupBy("file").agg({"record_id": "count", "error": "count"}).drop("file").collect() == [(1, 1)] * 5
+
+    with pytest.raises(DamagedArchive, match="5 files are damaged"):
+        assemble_captures(records)
+    captures = with_originals(assemble_captures(records, allow_damage=True).selectExpr("*", "1 AS revisited"))
+    assert captures.select("capture_id", "revisited", "original").collect() == [("urn:a", 1, None)]
+
+
+def test_an_id_that_all_records_name_is_joined_in_several_tasks(spark, tmp_path, settings, monkeypatch):
+    settings({**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    joins = []
+    monkeypatch.setattr("geomerge.llm.warc.lookup", lambda *given: joins.append(lookup(*given)) or joins[-1])
+    fetches = (record("response", f"a{i}", "crawl") + record("request", f"q{i}", f"a{i}", "crawl") for i in range(8000))
+    (tmp_path / "crawl.warc").write_bytes(b"".join(fetches))
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    assert captures.where("replace(request.record_id, 'q', 'a') = capture_id").count() == 8000
+    assert largest_task_share(*joins) < 0.3
