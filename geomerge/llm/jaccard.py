@@ -36,10 +36,12 @@ from geomerge.llm.tasks import Blocks, condensed, map_texts, texts_of
 from geomerge.llm.words import Words
 from geomerge.plans.checkpoints import Measured, materialize, measure
 from geomerge.plans.joins import lookup
+from geomerge.plans.partitions import shuffle_partitions
 
 TILE_ROWS = 1024
-"""The rows of a tile on average, at most."""
+"""The rows of a tile on average, at most. Tiles are smaller if the corpus has fewer rows per shuffle partition."""
 
+_SMALL_TILE_ROWS = 128
 _TILE_ENTRIES = 1_000_000
 _FEW_TILES = 4
 _CLASS_MARGIN = 1.01
@@ -70,6 +72,7 @@ def jaccard_join(
     shingle. A null text, or one without words, links with nothing. A similarity that equals the threshold links.
     Rows without an id are left out. Rows that share one are one document, with the largest of their sets, and of
     equally large ones that with the highest digest. An empty table gives no rows. Other columns are ignored.
+    A text must fit in a task's memory some tens of times over.
 
     :param count_links: without it there is no ``n_links``, and a huge group of near copies costs far less.
     """
@@ -86,7 +89,8 @@ def jaccard_join(
     profiles = map_texts(texts, profile, "id bigint, n_shingles bigint, digest binary")
     largest = F.max(F.struct("n_shingles", "digest")).alias("set")
     items = materialize(profiles.groupBy("id").agg(largest).select("id", "set.*"))
-    nodes = materialize(nodes_of(items, "n_shingles"))
+    distinct = measure(nodes_of(items, "n_shingles"))
+    nodes, tile_rows = distinct.df, min(tile_rows, max(_SMALL_TILE_ROWS, distinct.rows // shuffle_partitions(docs)))
 
     def compare(tiled: DataFrame) -> DataFrame:
         return compare_tiles(tiled, ["anchor"], lambda left, right: _linked(left, right, least))

@@ -37,7 +37,7 @@ GROUPS_OF_SIMILAR_DOCUMENTS = rf"""
         WHERE 100 * shared >= 75 * (x.size + y.size - shared)
     ),
     {_COMPONENTS}
-    SELECT id AS doc_id, size AS n_shingles, component_id, n_links FROM nodes JOIN outcomes USING (id)
+    SELECT id AS doc_id, size AS n_shingles, component_id FROM nodes JOIN outcomes USING (id)
 """
 
 GROUPS_OF_SIMILAR_EMBEDDINGS = f"""
