@@ -3,7 +3,7 @@
 With a passage's tokens ordered from rare to frequent, two similar passages share one of their first few, and the
 later that one comes, the smaller the other passage must be. So only passages that share such a *key* are compared,
 and a frequent line amid other text is the key of none. Consecutive passages with the same key travel as one *run*.
-Equal runs are one source, and the sources of a frequent key are cut into tiles, all of which are searched.
+Equal runs are compared once, and both sides of a frequent key are cut into tiles, all pairs of which are searched.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from geomerge.llm.arrays import as_binaries, flat_bytes, offsets_of, ranges, runs, slices_by_weight, stable_order
+from geomerge.llm.arrays import (
+    as_binaries,
+    as_lists,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    runs,
+    slices_by_weight,
+    stable_order,
+)
 from geomerge.llm.postings import Postings
 from geomerge.llm.tasks import Blocks, condensed, text_slices
 from geomerge.llm.words import Words
@@ -26,18 +35,15 @@ SOURCE, OPEN = 1, 2
 """The roles of a passage: it may be the source of others, or it also lacks a source itself."""
 
 TILE_RUNS = 4096
-"""About how many distinct sources of one key are searched together. It affects only the balance of the work."""
+"""About how many distinct runs of one key are searched together. It affects only the balance of the work."""
 
 _POSTING = np.dtype([("doc_id", np.int64), ("word", np.int32)])
 _PLACE = {"key": pa.int64(), "doc_id": pa.int64(), "word": pa.int64(), "starts": pa.int64()}
 # Set sizes: the least in the run, and the greatest that a passage which repeats it, or which it repeats, can have.
 _RUNS = pa.schema(_PLACE | {name: pa.int64() for name in ("size", "copy_size", "source_size", "digest")})
 _USE = {"tiles": pa.int64(), "asks": pa.bool_(), "offers": pa.bool_()}
-_FILLED = pa.schema(_PLACE | _USE | {"tokens": pa.binary(), "spans": pa.binary()})
-_MATCHES = pa.schema(
-    {name: pa.int64() for name in ("doc_id", "first_word", "start", "end", "source_doc_id")}
-    | {"similarity": pa.float64()}
-)
+_FILLED = pa.schema(_PLACE | _USE | {"tokens": pa.binary(), "spans": pa.list_(pa.int64())})
+_MATCHES = pa.schema({name: pa.int64() for name in ("run", "step", "source_doc_id")} | {"similarity": pa.float64()})
 _TOKENS_AT_ONCE, _TOKENS_PER_SIDE, _FIRST_SOURCES = 2**18, 2**14, 32
 _SLICE_BYTES = 2**19
 _ROUNDING = 1e-9
@@ -73,16 +79,23 @@ class PassageJoin:
         wanted = blocks.group(_with_possible_partners(condensed(keyed)), "doc_id")
         filled = condensed(by_block.cogroup(wanted).applyInArrow(fill, from_arrow_schema(_FILLED)))
 
-        equal_runs = filled.where("offers").groupBy("key", "tiles", "starts", "tokens")
-        sources = equal_runs.agg(F.min("doc_id").alias("doc_id"))
-        sources = sources.selectExpr("*", "false AS asks", "0L AS word", "pmod(xxhash64(tokens), tiles) AS tile")
-        asking = filled.where("asks").drop("offers").selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
-        tiled = asking.unionByName(sources, allowMissingColumns=True).withColumn("tile", F.xxhash64("key", "tile"))
-        matches = blocks.group(tiled, "tile").applyInArrow(compare, from_arrow_schema(_MATCHES))
+        filled = filled.withColumn("run", F.xxhash64("key", "tokens"))
+        matches = blocks.group(_in_tiles(filled), "tile").applyInArrow(compare, from_arrow_schema(_MATCHES))
         best = F.min(F.struct("source_doc_id", (-F.col("similarity")).alias("negated"))).alias("best")
-        place = ["doc_id", "first_word", "start", "end"]
+        per_run = matches.groupBy("run", "step").agg(best).groupBy("run")
+        sources = per_run.agg(F.collect_list(F.struct("step", "best")).alias("sources"))
+
+        asking = filled.where("asks").select("run", "doc_id", "word", "spans")
+        place = "doc_id", "word + step AS first_word", "spans[2 * step] AS start", "spans[2 * step + 1] AS end"
         found = f"first_word + {self._words} AS end_word", "best.source_doc_id", "-best.negated AS similarity"
-        return matches.groupBy(*place).agg(best).selectExpr(*place, *found)
+        return (
+            lookup(asking, sources, ["run"], "inner")
+            .selectExpr("*", "inline(sources)")
+            .where("best.source_doc_id < doc_id")
+            .groupBy(*map(F.expr, place))
+            .agg(F.min("best").alias("best"))
+            .selectExpr("* EXCEPT (best)", *found)
+        )
 
     @property
     def _words(self) -> int:
@@ -151,16 +164,16 @@ class PassageJoin:
             starts = ranges(at, asked)
             origins = excerpts["start"].to_numpy()[np.searchsorted(words.offsets, starts, "right") - 1]
             spans = np.column_stack(words.code_points(starts, starts + self._words - 1)) + origins[:, None]
-            packed = as_binaries(tokens, 4 * offsets_of(lengths)), as_binaries(spans.ravel(), 16 * offsets_of(asked))
+            packed = as_binaries(tokens, 4 * offsets_of(lengths)), as_lists(spans.ravel(), 2 * offsets_of(asked))
             found.append(pa.table([*(part[name] for name in _FILLED.names[:-2]), *packed], _FILLED))
         return pa.concat_tables(found)
 
     def _matches(self, tiles: pa.Table) -> pa.Table:
-        """For each passage that asks, its earliest source within each tile."""
+        """For each passage that asks, by its ``run`` and its ``step`` in that, its earliest source within each tile."""
         tiles = tiles.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
-        doc_ids, words, counts, asks = (tiles[name].to_numpy() for name in ("doc_id", "word", "starts", "asks"))
-        (tokens, offsets), (spans, span_offsets) = (flat_bytes(tiles[x].combine_chunks()) for x in ("tokens", "spans"))
-        tokens, spans = tokens.view(np.uint32), spans.view(np.int64).reshape(-1, 2)
+        doc_ids, names, counts, asks = (tiles[name].to_numpy() for name in ("doc_id", "run", "starts", "asks"))
+        data, offsets = flat_bytes(tiles["tokens"].combine_chunks())
+        tokens = data.view(np.uint32)
 
         def passages(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return ranges(offsets[rows] // 4, counts[rows]), np.repeat(doc_ids[rows], counts[rows])
@@ -172,8 +185,8 @@ class PassageJoin:
             if len(asking) and len(offering):
                 starts, ids = passages(asking)
                 source, similarity = self._earliest(tokens, starts, ids, *passages(offering))
-                span = spans[ranges(span_offsets[asking] // 16, counts[asking])]
-                columns = ids, ranges(words[asking], counts[asking]), *span.T, source, similarity
+                steps = ranges(np.zeros_like(asking), counts[asking])
+                columns = np.repeat(names[asking], counts[asking]), steps, source, similarity
                 found.append([values[similarity > 0] for values in columns])
         return pa.table(list(map(np.concatenate, zip(*found))), _MATCHES) if found else _MATCHES.empty_table()
 
@@ -202,6 +215,23 @@ class PassageJoin:
         return lowest, best
 
 
+def _in_tiles(filled: DataFrame) -> DataFrame:
+    """One of all equal runs on each side of a key, in every ``tile`` of its row or its column of a square of them.
+
+    That of the first document is the source. That of the last asks, since its earliest source is also that of all
+    others that come after this source.
+    """
+    sides = F.explode(F.array_compact(F.array(F.when(F.col("asks"), True), F.when(F.col("offers"), False))))
+    tile = "xxhash64(key, if(asks, array(pmod(run, tiles), other), array(other, pmod(run, tiles)))) AS tile"
+    return (
+        filled.select("key", "tiles", "run", "starts", "tokens", "doc_id", sides.alias("asks"))
+        .groupBy("key", "tiles", "run", "starts", "tokens", "asks")
+        .agg(F.expr("if(asks, max(doc_id), min(doc_id))").alias("doc_id"))
+        .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
+        .selectExpr("* EXCEPT (key, tiles, other)", tile)
+    )
+
+
 def _with_possible_partners(keyed: DataFrame) -> DataFrame:
     """The runs whose ids and sizes let them find a source under their key (``asks``), or be one (``offers``)."""
     figures = {

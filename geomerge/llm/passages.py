@@ -88,7 +88,8 @@ def repeated_passages(
 
     Words are split at ASCII white space, with A-Z lower-cased. Texts that are null or shorter than a passage give
     no rows, and nor does an empty table. A document does not repeat itself. Rows without an id are left out, and
-    rows that share one count once, by their greatest text. Other columns are ignored.
+    rows that share one count once, by their greatest text. Other columns are ignored. A text must fit in a task's
+    memory some tens of times over.
     """
     texts = texts_of(docs, id_column, text_column).where("doc_id IS NOT NULL")
     blocks = Blocks.sized_for(texts)
@@ -121,13 +122,21 @@ def repeated_passages(
 def without_passages(
     docs: DataFrame, passages: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The same rows and columns, with the stretches that :func:`repeated_passages` found cut out of the texts."""
+    """The same rows and columns, with the stretches that :func:`repeated_passages` found cut out of the texts.
+
+    Of rows that share an id, only those with the greatest text are cut, since that is the one that was searched.
+    """
+    texts = texts_of(docs, id_column, text_column)
+    sharing = lookup(texts, texts.groupBy("doc_id").count().where("count > 1"), ["doc_id"], "left_semi", counts="count")
+    searched = sharing.groupBy("doc_id").agg(F.xxhash64(F.max("text")).alias("content"))
     spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    row = F.struct(*map(column, docs.columns)).alias("row")
+
+    row, text = F.struct(*map(column, docs.columns)).alias("row"), F.col("row")[text_column]
     rows = docs.select(column(id_column).cast("bigint").alias("doc_id"), row)
-    text = with_spans_replaced(F.col("row")[text_column], F.col("spans"), "")
-    shortened = F.col("row").withField(quoted(text_column), text)
-    return lookup(rows, spans, ["doc_id"]).select(shortened.alias("row")).select("row.*")
+    own_spans = F.when(F.col("content").isNull() | (F.col("content") == F.xxhash64(text)), F.col("spans"))
+    shortened = F.col("row").withField(quoted(text_column), with_spans_replaced(text, own_spans, ""))
+    with_spans = lookup(rows, spans.join(searched, "doc_id", "left"), ["doc_id"])
+    return with_spans.select(shortened.alias("row")).select("row.*")
 
 
 def _windows(batch: pa.RecordBatch, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from geomerge.llm import jobs, passage_join
 from geomerge.llm.compact_windows import compact_windows, covered_often
 from geomerge.llm.passages import PassageSearch, repeated_passages, without_passages
 from tests.llm.support import AS_IF_LARGE, ODD_TEXTS, documents, edited, prose, shingles_of, words_of
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def passages_of(text: str | None, length: int) -> list[tuple[str, ...]]:
@@ -125,3 +125,20 @@ def test_repeats_are_cut_out_and_the_first_occurrence_stays(spark):
     shortened = without_passages(docs, passages)
     assert shortened.columns == docs.columns
     assert shortened.exceptAll(docs).select("doc_id", "text").collect() == [(2, "é😀 \nend")]
+
+
+def test_another_text_under_the_same_id_is_not_cut(spark):
+    passage = prose(random.Random(8), 50)
+    docs = documents(spark, [passage, passage, "An unrelated text", None], [1, 2, 2, 2])
+    found = frame(spark, [(2, 0, len(passage))], "doc_id bigint, start bigint, end bigint")
+    assert {row.text for row in without_passages(docs, found).collect()} == {passage, "", "An unrelated text", None}
+
+
+def test_the_copies_of_a_partly_quoted_passage_are_compared_once(spark, monkeypatch):
+    chance, tiled, in_tiles = random.Random(11), [], passage_join._in_tiles
+    monkeypatch.setattr(passage_join, "_in_tiles", lambda runs: tiled.append(in_tiles(runs)) or tiled[-1])
+    words = prose(chance, 60).split()
+    quotes = [f"{prose(chance, 30)} {' '.join(part)} {prose(chance, 30)}" for part in (words[:40], words[20:])]
+    passages = repeated_passages(documents(spark, [*quotes, *[" ".join(words)] * 8000]))
+    assert passages.groupBy("source_doc_id", "n_words").count().collect() == [(2, 60, 7999)]
+    assert 0 < tiled[0].count() < 100
