@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of ``documents``, and drop any others. An empty table stays empty throughout.
+return the columns of ``documents``, and drop any others. An empty table stays empty throughout. Texts are read whole,
+and one must fit in a task's memory some tens of times over.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +14,16 @@ from geomerge.llm.credentials import with_secrets
 from geomerge.llm.decontamination import is_contaminated, with_benchmark_overlap
 from geomerge.llm.jaccard import jaccard_join
 from geomerge.llm.jobs import BYTE_VOCABULARY, SEQUENCE_END_ID, read_corpus_table
-from geomerge.llm.language import learn_languages
+from geomerge.llm.language import LETTER, learn_languages
 from geomerge.llm.packing import pack_documents
 from geomerge.llm.spans import with_spans_replaced
 from geomerge.llm.tokenizer import Vocabulary
-from geomerge.plans.checkpoints import new_folder
+from geomerge.plans.checkpoints import measure, new_folder
+from geomerge.plans.joins import lookup
 from geomerge.plans.windows import first_rows
 
+log = logging.getLogger(__name__)
+
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 SECRET_MARKER = "[REDACTED]"
 
@@ -28,10 +34,14 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the labelled documents, and keep those that are in one of them, labelled or not.
 
-    A text that is null or has no letter goes. If no document has a label, no language is known and all go.
+    Texts in other scripts and random strings go, as does a text that is null or has no letter. Repeated rows fare
+    alike. If no document has a label there is nothing to judge by, so all texts with a letter stay, with a warning.
     """
-    guess = learn_languages(docs).predict(F.col("text"))
-    return docs.select(COLUMNS).where(guess["score"] >= MIN_LANGUAGE_SCORE)
+    model = learn_languages(docs, open_set=True)
+    if not model.languages:
+        log.warning("no document has a language label, so none is rejected for its language")
+        return docs.select(COLUMNS).where(F.col("text").rlike(LETTER))
+    return docs.select(COLUMNS).where(model.predict(F.col("text"))["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,26 +49,40 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are in no group and stay. Rows without an id go, and of rows that share one the longest stays.
     """
-    firsts = jaccard_join(docs, count_links=False).where("doc_id = component_id").select("doc_id")
-    rows = first_rows(docs.select(COLUMNS), ["doc_id"], ["octet_length(text) DESC", *COLUMNS[1:]])
-    return rows.join(firsts, "doc_id", "left_semi").select(COLUMNS)
+    rows = docs.select(COLUMNS).where("doc_id IS NOT NULL")
+    copies = jaccard_join(rows, count_links=False).where("doc_id <> component_id").select("doc_id")
+    shared_ids = measure(rows.groupBy("doc_id").count().where("count > 1").drop("count"))
+    kept = lookup(rows, copies.union(shared_ids.df), ["doc_id"], "left_anti")
+    if shared_ids.rows:
+        sharing = lookup(rows, shared_ids.df.subtract(copies), ["doc_id"], "left_semi")
+        kept = kept.unionByName(first_rows(sharing, ["doc_id"], ["octet_length(text) DESC", *COLUMNS[1:]]).drop("rank"))
+    return kept.select(COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which at least one word in twenty is benchmark text. A null text stays."""
+    """Drop the documents in which at least one word in twenty is benchmark text.
+
+    A null or empty text stays, and repeated rows fare alike.
+    """
     scanned = with_benchmark_overlap(docs.select(COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"))
     return scanned.where(~is_contaminated(F.col("overlap"))).select(COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every secret, and correct ``n_chars``. All other rows stay exactly as they are."""
+    """Put a marker in place of every secret, and correct ``n_chars``.
+
+    Repeated rows all stay. Those without a secret, null and empty texts among them, stay exactly as they are.
+    """
     text = with_spans_replaced(F.col("text"), F.col("secrets"), SECRET_MARKER)
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return with_secrets(docs.select(COLUMNS)).withColumn("text", text).withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence of at most 2,048 ids, with the pieces of documents that it is made of."""
+    """One row per training sequence of at most 2,048 ids, with the pieces of documents that it is made of.
+
+    A null or empty text is only the end id, and a repeated row is packed again.
+    """
     return pack_documents(docs, Vocabulary.load(spark, BYTE_VOCABULARY), end_id=SEQUENCE_END_ID)
 
 
