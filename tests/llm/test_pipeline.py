@@ -1,6 +1,9 @@
 """Each stage's decisions take effect, and clean documents pass all of them unchanged."""
 
+import base64
 import random
+import string
+from collections import Counter
 from functools import partial
 
 import pyarrow as pa
@@ -54,3 +57,39 @@ def test_empty_tables_give_no_rows(spark, empty_corpus_dir):
 
     everything = [corpus_pipeline.run, *jobs.JOBS]
     assert run_together(spark, [partial(count_rows, job) for job in everything]) == [0] * 14
+
+
+def test_the_language_stage_rejects_what_it_has_not_learned(spark, medium_dir):
+    chance = random.Random(17)
+    scripts = {"cyrillic": (0x430, 32), "chinese": (0x4E00, 5000), "arabic": (0x627, 36), "devanagari": (0x905, 53)}
+    alphabets = {name: "".join(map(chr, range(first, first + size))) for name, (first, size) in scripts.items()}
+    alphabets["latin"] = string.ascii_lowercase
+    unknown = [(prose(chance, words, letters), name) for name, letters in alphabets.items() for words in range(10, 110)]
+    unknown += [(base64.b64encode(chance.randbytes(size)).decode(), "base64") for size in range(40, 540, 5)]
+    foreign = frame(spark, [(-1, text, None, name) for text, name in unknown], DOCUMENTS)
+
+    labels = "if(doc_id % 3 = 0, NULL, lang) AS lang", "if(doc_id % 3 = 0, 'held out', 'labelled') AS source"
+    docs = jobs.read_corpus_table(spark, medium_dir, "documents").selectExpr("doc_id", "text", *labels, "n_chars")
+    identified = corpus_pipeline.keep_identified_languages(spark, docs.union(foreign), "")
+    kept = Counter(row.source for row in identified.collect())
+    assert kept["held out"] >= 0.99 * docs.where("lang IS NULL").count()
+    assert all(kept[name] <= 5 for name in [*alphabets, "base64"])
+
+
+def test_each_stage_takes_odd_rows_on_its_own(spark, corpus_dir):
+    long = prose(random.Random(18), 150_000, "ghijklm")
+    texts = {1: None, 2: "", 3: long, 4: "twice the same", None: "no id", 6: "1 2 3"}
+    rows = [(doc_id, text) for doc_id, text in texts.items()] + [(4, texts[4]), (6, "a longer text")]
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
+    stages = dict(corpus_pipeline.STAGES)
+    results = run_together(spark, [partial(stage, spark, docs, corpus_dir) for stage in stages.values()])
+    packed = [piece for row in collected(results.pop()) for piece in row["pieces"]]
+    assert sum(piece["length"] for piece in packed) == sum(len(ids_of(BYTE_VOCABULARY, text)) + 1 for _, text in rows)
+
+    dropped = {
+        "language_id": [(1, None), (2, ""), (6, "1 2 3")],
+        "near_duplicates": [(None, "no id"), (4, "twice the same"), (6, "1 2 3")],
+    }
+    for name, result in zip(stages, results):
+        assert result.columns == corpus_pipeline.COLUMNS
+        assert Counter(row[:2] for row in result.collect()) == Counter(rows) - Counter(dropped.get(name, []))
