@@ -64,7 +64,8 @@ def with_benchmark_overlap(
 
     A null text has no words, in either table. Items that share an id are one item, and one without an id hits words
     but is not listed. An empty benchmark hits nothing. Rows are kept as they are, repeated or not, with all their
-    columns but one that is already called ``output_column``. A text must fit in a task's memory some tens of times over.
+    columns but one that is already called ``output_column``. A text must fit in a task's memory some tens of times
+    over.
 
     :param item_columns: the texts of an item, such as question and answer. No window spans two of them.
     :param automaton_bytes: a benchmark with more text is split over several automata, at one pass for each.

@@ -17,7 +17,7 @@ _ASCII_ALPHABETS = (
 
 # Ranges of code points, each with the size of the alphabets that are cut out of it: the scripts that take two bytes in
 # UTF-8, those of South and Southeast Asia and of Africa, and kana, Han and Hangul.
-_SCRIPTS = ((0x0100, 0x0370, 32), (0x0370, 0x0530, 32), (0x0530, 0x0800, 32), (0x0900, 0x2000, 64), (0x3040, 0xD7A4, 2048))
+_SCRIPTS = ((0x100, 0x370, 32), (0x370, 0x530, 32), (0x530, 0x800, 32), (0x900, 0x2000, 64), (0x3040, 0xD7A4, 2048))
 
 
 def noise_texts(seed: int) -> list[str]:

@@ -46,15 +46,18 @@ class Harmonic:
         next one does not fit.
     :param slack: the share of its slot that a piece may leave empty instead of being cut. At 1, only documents
         longer than ``capacity`` are cut.
+    :param shortest_piece: no cut to save padding leaves fewer ids than this, which would lack context. That costs
+        less than twice as much padding per document.
     """
 
     capacity: int = 2048
     classes: int = 32
     slack: float = 0.03
+    shortest_piece: int = 1
 
     def __post_init__(self):
-        if self.capacity < 1 or self.classes < 1 or not 0 <= self.slack <= 1:
-            raise ValueError("capacity and classes must be positive, and slack between 0 and 1")
+        if min(self.capacity, self.classes, self.shortest_piece) < 1 or not 0 <= self.slack <= 1:
+            raise ValueError("capacity, classes and shortest_piece must be positive, and slack between 0 and 1")
 
     def class_of(self, length: int) -> int:
         """The class of a piece."""
@@ -65,8 +68,10 @@ class Harmonic:
         offsets = list(range(0, length + 1, self.capacity))
         while rest := length - offsets[-1]:
             k = self.class_of(rest)
-            stays_whole = k == self.classes or rest >= (1 - self.slack) * (self.capacity // k)
-            offsets.append(length if stays_whole else offsets[-1] + self.capacity // (k + 1))
+            slot, head = self.capacity // k, min(self.capacity // (k + 1), rest - self.shortest_piece)
+            fills_slot = rest >= (1 - self.slack) * slot or slot - rest < self.shortest_piece
+            stays_whole = k == self.classes or fills_slot or head < self.shortest_piece
+            offsets.append(length if stays_whole else offsets[-1] + head)
         return offsets
 
     def sequences(self, pieces: Iterable[Piece]) -> Iterator[tuple[int, list[Piece]]]:
@@ -115,6 +120,7 @@ def pack_documents(
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one without an id. An
     empty table gives no sequence. Other columns are ignored. A task that is run again gives the same sequences.
+    A text must fit in a task's memory some tens of times over.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:

@@ -123,8 +123,8 @@ def score_documents(
 
 def with_verdicts(scored: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``cutoff`` and ``kept`` to scored documents."""
-    with_cutoff = lookup(scored, cutoffs.select("stratum", "cutoff"), ["stratum"])
-    return with_cutoff.selectExpr(*scored.columns, "cutoff", "NOT base_failed AND nvl(severity <= cutoff, true) AS kept")
+    kept = "NOT base_failed AND coalesce(severity <= cutoff, true) AS kept"
+    return lookup(scored, cutoffs.select("stratum", "cutoff"), ["stratum"]).selectExpr(*scored.columns, "cutoff", kept)
 
 
 def _occurrences(character: str) -> Sql:
