@@ -15,7 +15,7 @@ from geomerge.llm.decontamination import is_contaminated, with_benchmark_overlap
 from geomerge.llm.jaccard import jaccard_join
 from geomerge.llm.jobs import BYTE_VOCABULARY, SEQUENCE_END_ID, read_corpus_table
 from geomerge.llm.language import LETTER, learn_languages
-from geomerge.llm.packing import pack_documents
+from geomerge.llm.packing import Harmonic, pack_documents
 from geomerge.llm.spans import with_spans_replaced
 from geomerge.llm.tokenizer import Vocabulary
 from geomerge.plans.checkpoints import measure, new_folder
@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 SECRET_MARKER = "[REDACTED]"
+PACKING = Harmonic(shortest_piece=32)
 
 MIN_LANGUAGE_SCORE = 0.4
 """Below one half, so that a text in two known languages stays."""
@@ -83,7 +84,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is only the end id, and a repeated row is packed again.
     """
-    return pack_documents(docs, Vocabulary.load(spark, BYTE_VOCABULARY), end_id=SEQUENCE_END_ID)
+    return pack_documents(docs, Vocabulary.load(spark, BYTE_VOCABULARY), end_id=SEQUENCE_END_ID, rules=PACKING)
 
 
 STAGES = [
