@@ -12,6 +12,7 @@ from geomerge.catalog import harvest, targets
 from geomerge.functions.csv import CsvDialect
 from geomerge.functions.geometry import SRID_BY_NAME
 from geomerge.jobs import layer_jobs, payload_jobs, record_jobs
+from geomerge.jobs.loads import load_exports
 from geomerge.jobs.queue import QueueLoad
 from geomerge.models import match_radius, regions
 from geomerge.models import loads as load_models
@@ -21,8 +22,9 @@ from geomerge.operators.routing import Reading
 from geomerge.operators.rules import Operation, Rule
 from geomerge.reports import clusters, counters, feeds, geometry, load_log, matching, payloads, records
 from geomerge.session import build_session
-from geomerge.sinks.layers import publish_layer
+from geomerge.sinks.layers import publish_layer, read_layer
 from geomerge.sinks.store import TableStore
+from geomerge.sources.exports import Export
 from geomerge.sources.folders import PayloadFolder
 from geomerge.sources.layers import open_layer
 from geomerge.sources.payloads import CSV, JSON, SINGLE_FEED_ID, PayloadFormat, single_feed
@@ -78,19 +80,22 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--area-side", type=float, help="keep one folder per square of this side")
     create.add_argument("--area-limit", type=int, help="or keep areas of at most so many features")
 
-    load = command("load", _load)
-    load.add_argument("folder")
-    load.add_argument("store")
-    load.add_argument("--file-type", choices=[CSV, JSON], required=True)
-    load.add_argument("--fields", required=True, help="such as 'name;latitude;longitude;hit'")
-    load.add_argument("--operation", choices=[operation.value for operation in Operation], required=True)
-    load.add_argument("--updates", help="such as --updates='-stock;+hit;name'; by default every field is assigned")
-    load.add_argument("--radius", type=float, default=DEFAULT_RADIUS)
-    load.add_argument("--spatial-reference", choices=SRID_BY_NAME, help="of fields x and y; by default the layer's")
-    load.add_argument("--charset", default="UTF-8")
-    load.add_argument("--header", action="store_true", help="skip the first line of each CSV file")
-    load.add_argument("--separator", default=CsvDialect.separator)
-    load.add_argument("--quote", default=CsvDialect.quote)
+    load, bulk = command("load", _load), command("bulk", _bulk)
+    for loader in (load, bulk):
+        add = loader.add_argument
+        add("path")
+        add("store")
+        add("--file-type", choices=[CSV, JSON], required=True)
+        add("--fields", required=True, help="such as 'name;latitude;longitude;hit'")
+        add("--operation", choices=[operation.value for operation in Operation], required=True)
+        add("--updates", help="such as --updates='-stock;+hit;name'; by default every field is assigned")
+        add("--radius", type=float, default=DEFAULT_RADIUS)
+        add("--spatial-reference", choices=SRID_BY_NAME, help="of fields x and y; by default the layer's")
+        add("--charset", default="UTF-8")
+        add("--header", action="store_true", help="skip the first line of each CSV file")
+        add("--separator", default=CsvDialect.separator)
+        add("--quote", default=CsvDialect.quote)
+    load.add_argument("--files-per-batch", type=int, help="publish after so many files; by default after all")
     load.add_argument("--id-pattern", help="a regular expression whose group finds the queue number in a file name")
     load.add_argument("--watch", metavar="INTERVAL", help="keep looking for new files, such as every '1 minute'")
 
@@ -114,7 +119,8 @@ def _create(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Load the files of a folder that the store has not seen yet into its layer."""
     spark = _session(options)
-    store, folder = TableStore(spark, options.store), PayloadFolder(options.folder, SINGLE_FEED_ID, options.id_pattern)
+    store = TableStore(spark, options.store)
+    folder = PayloadFolder(options.path, SINGLE_FEED_ID, options.id_pattern, options.files_per_batch)
     feed = single_feed(spark, options.file_type, options.fields, options.charset, options.header)
     form = PayloadFormat(CsvDialect(options.separator, options.quote), [options.charset])
     rule, match = Rule(options.operation, options.updates), Matching(options.radius)
@@ -130,6 +136,16 @@ def _load(options: argparse.Namespace) -> None:
     print(json.dumps({"version": version.number, **(version.summary if version.number > before else {})}))
 
 
+def _bulk(options: argparse.Namespace) -> None:
+    """Load exports of any size into a store's layer, setting aside only the bad records. Each call loads them anew."""
+    store, dialect = TableStore(_session(options), options.store), CsvDialect(options.separator, options.quote)
+    fields = options.fields.split(";")
+    export = Export(options.path, options.file_type, fields, options.charset, options.header, dialect)
+    rule, match = Rule(options.operation, options.updates), Matching(options.radius)
+    version = load_exports(read_layer(store.latest()), [export], rule, match, options.spatial_reference).publish(store)
+    print(json.dumps({"version": version.number, **version.summary}))
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a job on a data folder, and publish what it returns as the table "result" of a store."""
     spark, job = _session(options), JOBS[options.job]

@@ -2,13 +2,14 @@
 
 import math
 import sys
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark import cloudpickle
 
 from geomerge.functions.geometry import EARTH_RADIUS, WGS84, Point
 from geomerge.functions.metrics import FLOAT_MARGIN
-from geomerge.functions.sql import Sql
+from geomerge.functions.sql import Sql, double
 
 # Tasks carry this module with them, so executors do not need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,12 +26,6 @@ class Box(NamedTuple):
     south: float
     north: float
 
-    def holds(self, point: "Point") -> Sql:
-        """A test of constants, which scans can use."""
-        x, y = point
-        west, east, south, north = (f"double('{float(edge)!r}')" for edge in self)
-        return f"({x} >= {west} AND {x} <= {east} AND {y} >= {south} AND {y} <= {north})"
-
     def widened(self, radius: float, srid: int | None) -> list["Box"]:
         """Boxes that hold everything within ``radius`` of this one, also across the 180th meridian and the poles."""
         reach = radius + FLOAT_MARGIN
@@ -43,6 +38,15 @@ class Box(NamedTuple):
         return [Box(west + turn, east + turn, south, north) for turn in turns]
 
 
+def in_any(boxes: Iterable[Box], point: Point) -> Sql:
+    """Whether a point is in one of the boxes, as a test of constants that scans can use."""
+
+    def in_box(west: Sql, east: Sql, south: Sql, north: Sql) -> Sql:
+        return f"{point.x} >= {west} AND {point.x} <= {east} AND {point.y} >= {south} AND {point.y} <= {north}"
+
+    return f"({' OR '.join(in_box(*map(double, box)) for box in boxes) or 'false'})"
+
+
 def _degrees_across(latitude: float, angle: float) -> float:
     """How far east and west a circle reaches whose radius is ``angle`` degrees of arc: all round if over a pole."""
     if abs(latitude) + abs(angle) >= 90:

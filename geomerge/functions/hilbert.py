@@ -18,7 +18,7 @@ CELLS = 2**_LEVELS
 
 
 def with_hilbert_key(df: DataFrame, position: Point, name: str) -> DataFrame:
-    """Add the number of a position's cell along the curve through the unit square. Other positions count as its edge."""
+    """Add the number of a position's cell along the curve through the unit square. Outside it, its edge counts."""
     column, row = (f"int(least(greatest(nanvl({along}, 0), 0) * {CELLS}, {CELLS - 1}))" for along in position)
     # Each step reads one bit of both axes. The lowest two bits of what it leaves are the curve's orientation.
     table = sum(_step(*entry) << 4 * number for number, entry in enumerate(product((0, 1), repeat=4)))

@@ -6,7 +6,8 @@ Files stay where they are, so nearly every listed file is a known one. Two summa
 - The older ones are reduced to a fingerprint per hour of modification time. An hour whose fingerprint is that of the
   last finished listing holds nothing new.
 
-Only the other hours, in which a file came late, was rewritten or went away, are compared with the table ``files``.
+Only the other hours, in which a file came late, was rewritten or went away, are compared with their days of
+the table ``files``.
 """
 
 import uuid
@@ -60,7 +61,7 @@ class Backlog:
         self._all_were_read &= arrivals.files.rows == end - first
 
         by_time = arrivals.files.df.repartitionByRange("modified_us", "path")
-        writes = {FILES: Write(by_time, partition_by=_HOUR)}
+        writes = {FILES: Write(by_time, partition_by=f"{_HOUR} DIV 24")}
         if end == self._count and self._all_were_read:
             hours = _fingerprints(self._listing)
             writes[FILE_HOURS] = Write(hours, partition_by=literal(self._name), replaces=[self._name])
@@ -88,7 +89,7 @@ def _not_taken(listing: DataFrame, base: Version, folder_name: str) -> DataFrame
     changed = _fingerprints(older)
     if FILE_HOURS in base:
         changed = changed.join(base.read(FILE_HOURS, [folder_name]), changed.columns, "left_anti")
-    hours, known = touched_rows(base, FILES, changed.select("hour"), "hour")
+    hours, known = touched_rows(base, FILES, changed.select("hour"), "hour DIV 24")
     if not hours.rows:
         return listing.where(is_newer)
     doubtful = older.selectExpr("*", f"{_HOUR} AS hour").join(hours.join_side, "hour", "left_semi").drop("hour")

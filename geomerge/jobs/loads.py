@@ -196,10 +196,22 @@ def load_records(layer: Layer, records: DataFrame, rule: Rule, matching: Matchin
     return Load(merged, None, merged.edits.failures.records.selectExpr("source.*", "reason"), started)
 
 
-def load_exports(layer: Layer, exports: Sequence[Export], rule: Rule, matching: Matching = Matching()) -> Load:
-    """Load files of any size record by record. Those that are set aside keep their ``file`` and their number in it."""
+def load_exports(
+    layer: Layer,
+    exports: Sequence[Export],
+    rule: Rule,
+    matching: Matching = Matching(),
+    spatial_reference: str | None = None,
+) -> Load:
+    """Load files of any size record by record. Those that are set aside keep their ``file`` and their number in it.
+
+    :param spatial_reference: ``Wgs84`` or ``WebMercator`` for fields ``x`` and ``y``; by default the layer's.
+    """
     rule.bind(layer.fields)
-    return load_records(layer, materialize(read_exports(layer.features.sparkSession, exports)), rule, matching)
+    records = read_exports(layer.features.sparkSession, exports)
+    if spatial_reference is not None:
+        records = records.selectExpr("*", f"{literal(spatial_reference)} AS spatial_reference")
+    return load_records(layer, materialize(records), rule, matching)
 
 
 def features_by_origin(version: Version, *columns: str) -> DataFrame:

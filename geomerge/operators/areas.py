@@ -157,7 +157,8 @@ class AreaTree:
             nodes, extents = list(tree.nodes), dict(tree.extents)
             for node, drawn in sample.to_pandas().groupby("area"):
                 features, box = extents.pop(str(node))
-                _grow(nodes, node, drawn[["x", "y"]].to_numpy(), box, max(1, _FILL * self.limit * len(drawn) / features))
+                most = max(1, _FILL * self.limit * len(drawn) / features)
+                _grow(nodes, node, drawn[["x", "y"]].to_numpy(), box, most)
             tree = replace(tree, nodes=nodes, extents=extents).counting(points)
         return tree
 

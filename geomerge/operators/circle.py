@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from geomerge.functions.boxes import Box
+from geomerge.functions.boxes import Box, in_any
 from geomerge.functions.geometry import Point
 from geomerge.functions.sql import double
 from geomerge.sources.layers import GEOM, Layer
@@ -15,7 +15,6 @@ def features_within(layer: Layer, x: float, y: float, radius: float) -> DataFram
     that it skips the row groups and pages that are far off on either axis.
     """
     boxes = Box(x, x, y, y).widened(radius, layer.srid)
-    in_boxes = f"({' OR '.join(box.holds(GEOM) for box in boxes)})"
     distance = layer.metric.distance(Point(double(x), double(y)), GEOM)
-    candidates = layer.touching(boxes).features.where(f"{in_boxes} AND {layer.is_located}")
+    candidates = layer.touching(boxes).features.where(f"{in_any(boxes, GEOM)} AND {layer.is_located}")
     return candidates.selectExpr("*", f"{distance} AS distance").where(f"distance <= {double(radius)}")

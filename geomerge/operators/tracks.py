@@ -68,7 +68,7 @@ def follow_track(
         marks = blocked.selectExpr("_turn", "'blocked' AS kind").union(kept.selectExpr("_turn", "'kept'"))
         maps = materialize(_maps(on_axes.unionByName(marks, allowMissingColumns=True), size, tail, count, metric))
         chosen = materialize(_chosen_sweeps(maps, count))
-        turns = chosen.selectExpr("position", "explode(kept) AS place").selectExpr(f"position * {size} + place AS _turn")
+        turns = chosen.selectExpr(f"explode(transform(kept, place -> position * {size} + place)) AS _turn")
         found = measure(track.join(turns.hint("merge"), "_turn", "left_semi"))
 
         from_afar = f"other._turn < _turn DIV {size} * {size} - {tail}"
@@ -123,7 +123,7 @@ def _chosen_sweeps(maps: DataFrame, count: int) -> DataFrame:
 
 
 class _Segment:
-    """Points in order, of which those before ``start`` are the tail. Sets of later points are the bits of an integer."""
+    """Points in order, of which those before ``start`` are the tail. A set of points is an integer's bits."""
 
     def __init__(self, points: np.ndarray, reach: np.ndarray, start: int, error: float):
         self._points, self._reach, self._start, self._error = points, reach, start, error
@@ -138,7 +138,7 @@ class _Segment:
         """The points of the tail that cover any of the segment."""
 
     def entries(self, last_kept: np.ndarray) -> list[tuple[int, ...]]:
-        """Those of the last round, of a sweep from each point of the tail that no earlier one kept, and of no points."""
+        """That of the last round, those of sweeps that begin at any point of the tail, and the empty one."""
         sweeps, visited = [last_kept.tolist()] if len(last_kept) else [], set()
         for point in range(self._start):
             if point not in visited:

@@ -27,5 +27,5 @@ def states_before(steps: DataFrame, count: int, block_size: int = STEPS_PER_BLOC
         outer = states_before(composed, math.ceil(count / block_size), block_size)
         entered = blocks.join(outer.withColumnRenamed("position", "block"), "block")
     visited = "aggregate(steps, array(state), (seen, step) -> array_append(seen, step.moves[element_at(seen, -1)]))"
-    rows = let("visited", visited, "transform(steps, (step, i) -> struct(step.position AS position, visited[i] AS state))")
-    return entered.selectExpr(f"inline({rows})")
+    rows = "transform(steps, (step, i) -> struct(step.position AS position, visited[i] AS state))"
+    return entered.selectExpr(f"inline({let('visited', visited, rows)})")

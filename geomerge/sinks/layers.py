@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from geomerge.functions.boxes import CORNERS, Box
+from geomerge.functions.boxes import CORNERS, Box, in_any
 from geomerge.functions.geometry import XY
 from geomerge.functions.hilbert import with_hilbert_key
 from geomerge.functions.metrics import Metric
@@ -34,6 +34,9 @@ FEATURES_PER_AREA = 500_000
 POINTS_NOTE = "points"
 """A note that changes whenever the layer's oids or points do."""
 
+_BOXES_IN_A_FILTER = 32
+"""Up to so many boxes also reach the scan, which then skips the row groups outside them."""
+
 _FULL_AREAS = 2048
 """The default limit rises with a layer that would fill more areas, since each version lists all of them."""
 
@@ -72,9 +75,11 @@ class StoredLayer(Layer):
     def touching(self, boxes: Iterable[Box]) -> Layer:
         if self.division is None:
             return self
-        labels = self.version.partitions(LAYER) - {UNLOCATED_AREA}
+        boxes, labels = list(boxes), self.version.partitions(LAYER) - {UNLOCATED_AREA}
         own = labels if self.areas is None else labels.intersection(self.areas)
-        return self.as_of(self.version, self.division.reached(boxes, own))
+        part = self.as_of(self.version, self.division.reached(boxes, own))
+        is_short = len(boxes) <= _BOXES_IN_A_FILTER
+        return replace(part, features=part.features.where(in_any(boxes, GEOM))) if is_short else part
 
     def patched(self, merged: Merged) -> Change:
         """The change that stores a merge into this layer, leaving all files that it can."""

@@ -25,7 +25,7 @@ OUTBOX = "outbox"
 CALLS = "calls"
 """The stored table with a row per call and run: its ``edits`` and ``attempts``, and the last ``failure`` or null."""
 ANSWERS = "answers"
-"""The stored table with a row per acknowledged edit: its ``oid``, and the ``error`` for which it was refused or null."""
+"""The stored table with a row per acknowledged edit: its ``oid``, and an ``error`` if it was refused."""
 
 _NOTE = "last_delivery"
 

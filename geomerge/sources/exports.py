@@ -90,7 +90,8 @@ def read_exports(
     for every field, or the end of an array that is cut off. Its fields are then null, so that a load rejects it.
 
     :param range_bytes: by default it follows the size of the files and ``spark.sql.files.maxPartitionBytes``.
-    :return: ``file``, ``upload_id``, ``seq`` (a struct of that id and the record's number), ``readable`` and all fields.
+    :return: ``file``, ``upload_id``, ``seq`` (a struct of that id and the record's number), ``readable`` and
+        all fields.
     """
     listings = run_together(spark, [partial(list_files, spark, export.path) for export in exports])
     listed = reduce(DataFrame.union, (df.selectExpr("*", f"{i} AS export") for i, df in enumerate(listings)))

@@ -54,11 +54,7 @@ class PayloadFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All payloads now in the folder, empty files included, numbered from 1."""
-        return self.arrivals(spark).payloads
-
-    def arrivals(self, spark: SparkSession) -> Arrivals:
-        """The same payloads, and the files that they came from."""
-        return self.opened(self.in_turn(self.listing(spark)), first_id=1)
+        return self.opened(self.in_turn(self.listing(spark)), first_id=1).payloads
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """The identity of every file, without reading any."""

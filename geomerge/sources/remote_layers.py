@@ -21,7 +21,7 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from geomerge.functions.boxes import CORNERS, Box
+from geomerge.functions.boxes import CORNERS, Box, in_any
 from geomerge.functions.geometry import EARTH_RADIUS, WGS84
 from geomerge.functions.metrics import FLOAT_MARGIN, Metric
 from geomerge.functions.sql import Sql, double, named
@@ -83,7 +83,7 @@ class TargetLayer(Layer):
         return materialize(_table(spark, reader, self.schema).where(condition))
 
     def touching(self, boxes: Iterable[Box]) -> Layer:
-        parts = (self.where(box.holds(GEOM)) for box in boxes)
+        parts = (self.where(in_any([box], GEOM)) for box in boxes)
         return replace(self, features=reduce(DataFrame.union, parts, self.features.limit(0)).dropDuplicates(["oid"]))
 
     def around(self, points: DataFrame, radius: float, metric: Metric) -> Layer:
@@ -114,7 +114,8 @@ def open_target(spark: SparkSession, target: RemoteLayer, partitions: int | None
     described = target.describe()
     if described.geometry_type != "POINT":
         raise ValueError(f"the target must be a layer of points, not of {described.geometry_type}")
-    schema, partitions = from_arrow_schema(described.schema).toNullable(), partitions or shuffle_partitions(spark.range(0))
+    schema = from_arrow_schema(described.schema).toNullable()
+    partitions = partitions or shuffle_partitions(spark.range(0))
     features = _table(spark, _Reader(target, described.oids, partitions, to_arrow_schema(schema)), schema)
     return TargetLayer(features, described.srid, target=target, oids=described.oids, partitions=partitions)
 

@@ -34,6 +34,20 @@ def test_a_folder_is_loaded_once_however_often_the_command_runs(spark, tmp_path,
     assert dict(features.select("name", "hit").collect()) == {"known": 14, "new": 2}
 
 
+def test_an_export_is_loaded_into_bounded_areas(spark, tmp_path, capsys):
+    table, store, export = (str(tmp_path / name) for name in ("towns", "store", "export.csv"))
+    layer_of(spark, []).features.write.parquet(table)
+    (tmp_path / "export.csv").write_text("".join(f"{111_319.5 * x};0\n" for x in range(20)) + "cut", "UTF-16")
+    main(["create", table, store, "--area-limit=5"])
+    settings = ["--file-type=CSV", "--charset=UTF-16", "--fields=x;y", "--spatial-reference=WebMercator"]
+    main(["bulk", export, store, *settings, "--operation=ADD"])
+
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["rejected"] == 1
+    version = TableStore(spark, store).latest()
+    assert sorted(round(row.geom.x) for row in version.read("layer").collect()) == list(range(20))
+    assert len(version.partitions("layer")) >= 4
+
+
 @pytest.mark.parametrize(
     ("has_layer", "option", "message"),
     [

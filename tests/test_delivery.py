@@ -8,6 +8,8 @@ from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
 from geomerge import TableStore
+from geomerge.catalog.schemas import LAYER_ADDRESS
+from geomerge.jobs.remote import append_to_layers
 from geomerge.sinks.delivery import FolderTarget, deliver
 from tests.support import frame
 
@@ -53,3 +55,23 @@ def test_an_unreachable_target_fails_the_job(spark, edits, new_output):
 def test_a_call_holds_at_least_one_edit(spark, edits, new_output):
     with pytest.raises(ValueError):
         deliver(edits, FolderTarget(new_output()), TableStore(spark, new_output()), call_size=0)
+
+
+def test_each_upload_is_typed_by_its_own_layer_and_cut_into_its_calls(spark, new_output):
+    address = ", ".join(f"{name} string" for name in (*LAYER_ADDRESS, "resource"))
+    targets = frame(
+        spark,
+        [(1, "ok", 2, [("hit", "INTEGER")]), (2, "ok", 5, [("hit", "TEXT")]), (3, "read_only", 5, [])],
+        f"target_id bigint, status string, batch_size int, fields array<struct<name: string, type: string>>, {address}",
+    )
+    hits = [(1, "1"), (1, "2"), (1, "3"), (2, "many"), (3, "many"), (4, "1"), (5, "1")]
+    rows = [(seq, upload_id, "1", "2", hit) for seq, (upload_id, hit) in enumerate(hits)]
+    records = frame(spark, rows, "seq bigint, upload_id bigint, latitude string, longitude string, hit string")
+    assignments = frame(spark, [(1, 1), (2, 1), (3, 2), (4, 3)], "upload_id bigint, target_id bigint")
+    version = append_to_layers(records, assignments, targets, TableStore(spark, new_output()), ["hit"])
+
+    reasons = dict(version.read("upload_statuses").select("upload_id", "reason").collect())
+    assert reasons == {1: None, 2: "value", 3: None, 4: "read_only", 5: "no_target"}
+    values = "attributes[0].integer", "attributes[0].text"
+    features = version.read("features").selectExpr("upload_id", "call_no", *values)
+    assert sorted(features.collect()) == [(1, 0, 1, None), (1, 0, 2, None), (1, 1, 3, None), (3, 0, None, "many")]

@@ -129,10 +129,10 @@ def test_a_rerun_sends_only_the_open_calls_with_their_original_values(layer, sto
 
     version = load(layer, store, *queue, "104;0;1")
     assert counted(layer) == {x: x + (x == 104) for x in range(100, 108)} | {181: 7}
-    sent = Counter({call_id.removeprefix("delivery-"): times for (call_id, _), times in Counter(layer["calls"]).items()})
+    sent = {call_id.removeprefix("delivery-"): times for (call_id, _), times in Counter(layer["calls"]).items()}
     assert sent == {"1-call-1": 1, "1-call-2": 1, "1-call-3": 4, "1-call-4": 1, "1-call-5": 1, "2-call-1": 1}
     assert reasons(store) == [(1, None), (2, "value"), (3, None)] and reasons(store, "rejected") == [(2, "value")]
-    assert load(layer, store, *queue).number == version.number and len(layer["calls"]) == sent.total()
+    assert load(layer, store, *queue).number == version.number and len(layer["calls"]) == sum(sent.values())
 
 
 def test_a_job_that_dies_before_it_stores_the_answers_counts_nothing_twice(layer, store, monkeypatch):
@@ -155,7 +155,11 @@ def test_a_refused_edit_fails_every_upload_behind_it(spark, layer, store):
 
 @pytest.mark.parametrize(
     ("fault", "error"),
-    [({"editable": False}, ValueError), ({"geometry_type": "POLYGON"}, ValueError), ({"is_down": True}, PythonException)],
+    [
+        ({"editable": False}, ValueError),
+        ({"geometry_type": "POLYGON"}, ValueError),
+        ({"is_down": True}, PythonException),
+    ],
 )
 def test_nothing_is_sent_to_a_target_that_cannot_be_used(layer, store, fault, error):
     with pytest.raises(error):

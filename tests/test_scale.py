@@ -4,7 +4,6 @@ import itertools
 import random
 from functools import partial
 from types import SimpleNamespace
-from urllib.parse import unquote
 
 import pytest
 
