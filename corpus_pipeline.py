@@ -18,6 +18,7 @@ from geomerge.llm.language import LETTER, learn_languages
 from geomerge.llm.packing import Harmonic, pack_documents
 from geomerge.llm.spans import with_spans_replaced
 from geomerge.llm.tokenizer import Vocabulary
+from geomerge.plans.bloom import without_keys
 from geomerge.plans.checkpoints import measure, new_folder
 from geomerge.plans.joins import lookup
 from geomerge.plans.windows import first_rows
@@ -53,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = docs.select(COLUMNS).where("doc_id IS NOT NULL")
     copies = jaccard_join(rows, count_links=False).where("doc_id <> component_id").select("doc_id")
     shared_ids = measure(rows.groupBy("doc_id").count().where("count > 1").drop("count"))
-    kept = lookup(rows, copies.union(shared_ids.df), ["doc_id"], "left_anti")
+    kept = without_keys(rows, copies.union(shared_ids.df))
     if shared_ids.rows:
         sharing = lookup(rows, shared_ids.df.subtract(copies), ["doc_id"], "left_semi")
         kept = kept.unionByName(first_rows(sharing, ["doc_id"], ["octet_length(text) DESC", *COLUMNS[1:]]).drop("rank"))

@@ -1,8 +1,7 @@
 """Whether a key has been seen before, answered without reading the history.
 
-Beside the table of keys, a store keeps a blocked Bloom filter: one row per *page* of 32,768 bits, in which each key
-sets a few bits of one page. A key with an unset bit is new for certain. Only the others, the true repeats and about
-one new key in two thousand, are looked up exactly, each in the one *bucket* of keys that could hold it.
+Beside the table of keys, a store keeps a Bloom filter of them, which clears nearly all new keys. Only the others are
+looked up exactly, each in the one *bucket* of keys that could hold it.
 
 A filter that is full is built anew with room for four times its keys, and so are the buckets. Their size therefore
 stays level as the history grows, and a key is rewritten only a few times in its life.
@@ -16,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from geomerge.functions.sql import Sql, named
+from geomerge.plans.bloom import KEYS_PER_PAGE, Bloom
 from geomerge.plans.checkpoints import Measured, measure
 from geomerge.plans.joins import lookup
 from geomerge.sinks.partitions import rewrite, touched_rows
@@ -23,10 +23,6 @@ from geomerge.sinks.store import Change, Version
 
 KEYS_PER_BUCKET = 250_000
 
-_PAGE_BITS = 32_768
-_KEYS_PER_PAGE = _PAGE_BITS // 16
-_BITS_PER_KEY = 8
-
 
 class _Layout(NamedTuple):
     """How many keys a store holds, and into how many parts they are divided."""
@@ -52,16 +48,17 @@ class SeenKeys:
             return new.df, self._rebuilt(base, new)
 
         layout = _Layout(*base.notes[self._filter])
-        bucket = self._part(layout.buckets)
+        bucket, bloom = self._bucket(layout.buckets), Bloom(self.columns, layout.pages)
         offered, pages = touched_rows(base, self._filter, rows, bucket)
-        on_page = offered.df.selectExpr(*self.columns, f"{self._part(layout.pages)} AS page").join(pages, "page")
-        suspects, candidates = touched_rows(base, self.table, on_page.where(self._is_set).select(*self.columns), bucket)
+        on_page = offered.df.selectExpr(*self.columns, f"{bloom.page} AS page").join(pages, "page")
+        passing = on_page.where(bloom.may_hold).select(*self.columns)
+        suspects, candidates = touched_rows(base, self.table, passing, bucket)
         new = measure(self._without(offered, candidates, suspects)) if suspects.rows else offered
         if layout.keys + new.rows > layout.capacity:
             return new.df, self._rebuilt(base, new)
 
         keys = new.df.select(*self.columns)
-        merged = pages.unionByName(self._pages(keys, layout)).groupBy("page").agg(*named(bits="bitmap_or_agg(bits)"))
+        merged = pages.unionByName(bloom.of(keys)).groupBy("page").agg(*named(bits="bitmap_or_agg(bits)"))
         writes = {
             self.table: rewrite(keys, bucket),
             self._filter: rewrite(merged, f"page % {layout.buckets}", offered.figures["partitions"]),
@@ -72,24 +69,9 @@ class SeenKeys:
     def _filter(self) -> str:
         return f"{self.table}_filter"
 
-    @property
-    def _bits(self) -> list[Sql]:
-        return [f"int(pmod(xxhash64({i}, {', '.join(self.columns)}), {_PAGE_BITS}))" for i in range(_BITS_PER_KEY)]
-
-    @property
-    def _is_set(self) -> Sql:
-        return " AND ".join(
-            f"getbit(int(conv(hex(substring(bits, int({bit} / 8) + 1, 1)), 16, 10)), {bit} % 8) = 1"
-            for bit in self._bits
-        )
-
-    def _part(self, count: int) -> Sql:
-        """A key's bucket or page. The pages are a multiple of the buckets, so each page lies in one bucket."""
-        return f"pmod(xxhash64({', '.join(self.columns)}), {count})"
-
-    def _pages(self, keys: DataFrame, layout: _Layout) -> DataFrame:
-        bits = keys.selectExpr(f"{self._part(layout.pages)} AS page", f"explode(array({', '.join(self._bits)})) AS bit")
-        return bits.repartition("page").groupBy("page").agg(*named(bits="bitmap_construct_agg(bit)"))
+    def _bucket(self, count: int) -> Sql:
+        """A key's bucket. The pages are a multiple of the buckets, so each page lies in one bucket."""
+        return Bloom(self.columns, count).page
 
     def _without(self, rows: Measured, known: DataFrame, suspects: Measured | None = None) -> DataFrame:
         repeats = measure(lookup(known, (suspects or rows).part(*self.columns), self.columns, "left_semi"))
@@ -99,11 +81,11 @@ class SeenKeys:
         keys, count = new.df.select(*self.columns), new.rows
         if self.table in base:
             keys, count = keys.unionByName(base.read(self.table)), count + base.read(self.table).count()
-        capacity = max(4 * count, min(self.keys_per_bucket, _KEYS_PER_PAGE))
+        capacity = max(4 * count, min(self.keys_per_bucket, KEYS_PER_PAGE))
         buckets = math.ceil(capacity / self.keys_per_bucket)
-        layout = _Layout(count, buckets, buckets * math.ceil(capacity / buckets / _KEYS_PER_PAGE), capacity)
+        layout = _Layout(count, buckets, buckets * math.ceil(capacity / buckets / KEYS_PER_PAGE), capacity)
         writes = {
-            self.table: rewrite(keys, self._part(buckets)),
-            self._filter: rewrite(self._pages(keys, layout), f"page % {buckets}"),
+            self.table: rewrite(keys, self._bucket(buckets)),
+            self._filter: rewrite(Bloom(self.columns, layout.pages).of(keys), f"page % {buckets}"),
         }
         return Change(writes, {self._filter: layout}, drops=list(writes))

@@ -6,6 +6,7 @@ import pytest
 
 from geomerge import TableStore
 from geomerge.operators.seen import SeenKeys
+from geomerge.plans import bloom
 from tests.support import frame, rows_in
 
 SEEN = SeenKeys("ids", ["id"], keys_per_bucket=400)
@@ -20,7 +21,7 @@ def admit(store: TableStore, ids) -> set[int]:
 
 @pytest.mark.parametrize("page_bits", [32_768, 16], ids=["roomy filter", "saturated filter"])
 def test_exactly_the_new_keys_are_admitted(spark, new_output, monkeypatch, page_bits):
-    monkeypatch.setattr("geomerge.operators.seen._PAGE_BITS", page_bits)
+    monkeypatch.setattr("geomerge.plans.bloom._PAGE_BITS", page_bits)
     store, chance, known = TableStore(spark, new_output()), random.Random(3), set()
     for size in (0, 150, 150, 600, 300):
         batch = set(chance.sample(range(2000), size))
@@ -38,3 +39,13 @@ def test_the_rows_read_stay_level_when_the_history_grows_tenfold(spark, new_outp
         return rows_in(opened_files)
 
     assert rows_read(10_000) < 2 * rows_read(1000) < 1000
+
+
+def test_an_anti_join_shuffles_little_more_than_the_rows_that_go(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20000"})
+    joined, lookup = [], bloom.lookup
+    monkeypatch.setattr(bloom, "lookup", lambda rows, *on, **how: joined.append(rows) or lookup(rows, *on, **how))
+    rows = spark.range(-1, 50_000).selectExpr("'extra' AS bits", "nullif(id, -1) AS id")
+    kept = bloom.without_keys(rows, spark.range(0, 50_000, 10))
+    assert kept.columns == rows.columns and 5000 <= joined[0].count() < 5100
+    assert [row.id for row in kept.orderBy("id").collect()] == [None, *(id_ for id_ in range(50_000) if id_ % 10)]
