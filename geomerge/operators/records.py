@@ -15,7 +15,7 @@ from geomerge.functions.geometry import (
     to_mercator,
 )
 from geomerge.functions.numbers import to_integer, to_number
-from geomerge.functions.sql import Sql, first_label, literal, once, quoted, struct
+from geomerge.functions.sql import Sql, first_label, let, literal, once, quoted, struct
 from geomerge.sources.layers import FieldType, Layer
 
 POSITION_FIELDS = ("latitude", "longitude")
@@ -23,7 +23,7 @@ COORDINATE_FIELDS = ("x", "y", "z", *POSITION_FIELDS)
 POINT_ERRORS = ("reference", "missing", "not_a_number", "out_of_range", "pole")
 
 _CONVERTERS = {FieldType.INTEGER: to_integer, FieldType.DOUBLE: to_number}
-_POINT = Point("_x", "_y")
+_PART_COLUMNS = {part: f"_{part}" for part in ("source", "x", "y", "z", "srid", "error")}
 
 
 def keep_layer_fields(records: DataFrame, layer: Layer, keep: Sequence[Sql] = ()) -> DataFrame:
@@ -39,7 +39,8 @@ def convert_fields(records: DataFrame, layer: Layer, keep: Sequence[Sql] = ()) -
     """
     fields = _supplied(records, layer.fields)
     values = {name: _value(name, kind) for name, kind in fields.items()}
-    bad = "".join(f", if({failed}, {literal(name)}, NULL)" for name, failed in _failures(fields).items())
+    failures = _failures(_texts(records), fields)
+    bad = "".join(f", if({failed}, {literal(name)}, NULL)" for name, failed in failures.items())
     return _with_numbers(records, fields, coordinates=()).selectExpr(
         *keep, *_attributes(layer, values), f"nullif(concat_ws(';'{bad}), '') AS bad_fields"
     )
@@ -53,7 +54,7 @@ def with_point(records: DataFrame) -> DataFrame:
     a ``latlon`` point in degrees. Absent columns count as not supplied. The coordinates mean nothing
     unless ``error`` is null.
     """
-    point = struct({part: f"_{part}" for part in ("source", "x", "y", "z", "srid", "error")})
+    point = struct(_PART_COLUMNS)
     return _with_point_parts(_with_numbers(records, {})).selectExpr(*map(quoted, records.columns), once(point=point))
 
 
@@ -68,8 +69,8 @@ def typed_records(
         ``error``: null, one of ``POINT_ERRORS``, or the name of the first field that does not convert.
     """
     fields = _supplied(records, fields)
-    point, lost = _reprojected(srid)
-    error = f"coalesce(_error, {first_label({**lost, **_failures(fields)})})"
+    point, lost = _reprojected(_PART_COLUMNS, srid)
+    error = f"coalesce(_error, {first_label({**lost, **_failures(_texts(records), fields)})})"
     # Adding zero removes the sign of a negative zero.
     x, y = (f"if(_any_error IS NULL, {coordinate} + 0D, NULL)" for coordinate in point)
     values = struct({name: _value(name, kind) for name, kind in fields.items()})
@@ -77,18 +78,35 @@ def typed_records(
     return checked.selectExpr(*keep, once(error="_any_error", x=x, y=y), "_z AS z", f"{values} AS fields")
 
 
-def _reprojected(srid: int | None) -> tuple[Point, dict[str, Sql]]:
+def is_invalid(texts: Mapping[str, Sql], fields: Mapping[str, FieldType], srid: int | None) -> Sql:
+    """Whether ``typed_records`` finds an error in a record. As one expression, it can test the elements of an array.
+
+    :param texts: an expression for each column that the record would have.
+    """
+    fields = {name: kind for name, kind in fields.items() if name in texts}
+    parts = _point_parts(texts, "_numbers.")
+    errors = _point_errors(texts, parts), _reprojected(parts, srid)[1], _failures(texts, fields, "_numbers.")
+    any_error = " OR ".join(condition for conditions in errors for condition in conditions.values())
+    return let("_numbers", f"struct({', '.join(_numbers(texts, fields, COORDINATE_FIELDS))})", f"({any_error}) IS TRUE")
+
+
+def _reprojected(parts: Mapping[str, Sql], srid: int | None) -> tuple[Point, dict[str, Sql]]:
     """The record's point in the spatial reference ``srid``, and the errors under which it has no place there."""
+    point = Point(parts["x"], parts["y"])
     if srid is None:
-        return _POINT, {}
-    foreign = f"_srid <> {srid}"
+        return point, {}
+    foreign = f"{parts['srid']} <> {srid}"
     if srid == WEB_MERCATOR:
-        moved = to_mercator(_POINT)
-        lost = {"pole": f"{foreign} AND {is_pole(_POINT)}"}
+        moved = to_mercator(point)
+        lost = {"pole": f"{foreign} AND {is_pole(point)}"}
     else:
-        moved = to_degrees(_POINT)
+        moved = to_degrees(point)
         lost = {"out_of_range": f"{foreign} AND NOT {in_degree_range(moved)}"}
-    return Point(*(f"if({foreign}, {new}, {old})" for new, old in zip(moved, _POINT))), lost
+    return Point(*(f"if({foreign}, {new}, {old})" for new, old in zip(moved, point))), lost
+
+
+def _texts(records: DataFrame) -> dict[str, Sql]:
+    return {name: quoted(name) for name in records.columns}
 
 
 def _supplied(records: DataFrame, fields: Mapping[str, FieldType]) -> dict[str, FieldType]:
@@ -100,19 +118,22 @@ def _with_numbers(
     records: DataFrame, fields: Mapping[str, FieldType], coordinates: Sequence[str] = COORDINATE_FIELDS
 ) -> DataFrame:
     """Parse each numeric field and coordinate once, into the column that ``_value`` names."""
-    wanted = [*fields.items(), *((name, FieldType.DOUBLE) for name in coordinates if name in records.columns)]
-    numbers = {_value(name, kind): _CONVERTERS[kind](quoted(name)) for name, kind in wanted if kind in _CONVERTERS}
-    return records.selectExpr("*", *(f"{parsed} AS {column}" for column, parsed in numbers.items()))
+    return records.selectExpr("*", *_numbers(_texts(records), fields, coordinates))
+
+
+def _numbers(texts: Mapping[str, Sql], fields: Mapping[str, FieldType], coordinates: Sequence[str]) -> list[Sql]:
+    wanted = dict.fromkeys([*fields.items(), *((name, FieldType.DOUBLE) for name in coordinates if name in texts)])
+    return [f"{_CONVERTERS[kind](texts[name])} AS {_value(name, kind)}" for name, kind in wanted if kind in _CONVERTERS]
 
 
 def _value(name: str, kind: FieldType) -> Sql:
     return quoted(name if kind is FieldType.TEXT else f"{name} as {kind}")
 
 
-def _failures(fields: Mapping[str, FieldType]) -> dict[str, Sql]:
-    """For each numeric field, the condition under which its text did not convert."""
+def _failures(texts: Mapping[str, Sql], fields: Mapping[str, FieldType], prefix: str = "") -> dict[str, Sql]:
+    """For each numeric field, the condition under which its text did not convert. ``prefix`` leads to the numbers."""
     return {
-        name: f"{quoted(name)} IS NOT NULL AND {_value(name, kind)} IS NULL"
+        name: f"{texts[name]} IS NOT NULL AND {prefix}{_value(name, kind)} IS NULL"
         for name, kind in fields.items()
         if kind in _CONVERTERS
     }
@@ -128,25 +149,39 @@ def _attributes(layer: Layer, values: Mapping[str, Sql]) -> list[Sql]:
 
 def _with_point_parts(parsed: DataFrame, *then: Sql) -> DataFrame:
     """Add ``_source``, ``_x``, ``_y``, ``_z``, ``_srid`` and ``_error``, and then columns that build on them."""
-    present = set(parsed.columns)
-    given = {name: f"{name} IS NOT NULL" if name in present else "false" for name in COORDINATE_FIELDS}
-    number = {name: _value(name, FieldType.DOUBLE) if name in present else "double(NULL)" for name in given}
-    stated = "spatial_reference" if "spatial_reference" in present else literal(None)
+    texts = _texts(parsed)
+    parts = (f"{value} AS {_PART_COLUMNS[part]}" for part, value in _point_parts(texts).items())
+    return parsed.selectExpr("*", *parts, f"{first_label(_point_errors(texts, _PART_COLUMNS))} AS _error", *then)
+
+
+def _point_parts(texts: Mapping[str, Sql], prefix: str = "") -> dict[str, Sql]:
+    """The ``source``, ``x``, ``y``, ``z`` and ``srid`` of a record's point. ``prefix`` leads to the numbers."""
+    x, y, z, latitude, longitude = (
+        prefix + _value(name, FieldType.DOUBLE) if name in texts else "double(NULL)" for name in COORDINATE_FIELDS
+    )
+    has_xy = _are_given(texts, "x", "y")
+    return {
+        "source": first_label({"xy": has_xy, "latlon": _are_given(texts, *POSITION_FIELDS)}),
+        "x": f"if({has_xy}, {x}, {longitude})",
+        "y": f"if({has_xy}, {y}, {latitude})",
+        "z": f"if({has_xy}, {z}, NULL)",
+        "srid": f"if({has_xy}, {srid_of(_stated_reference(texts))}, {WGS84})",
+    }
 
-    has_xy, has_position = f"({given['x']} AND {given['y']})", f"({given['latitude']} AND {given['longitude']})"
-    errors = {
+
+def _point_errors(texts: Mapping[str, Sql], parts: Mapping[str, Sql]) -> dict[str, Sql]:
+    stated, x, y, z = _stated_reference(texts), parts["x"], parts["y"], parts["z"]
+    return {
         "reference": f"{stated} IS NOT NULL AND {srid_of(stated)} IS NULL",
-        "missing": f"NOT {has_xy} AND NOT {has_position}",
-        "not_a_number": f"_x IS NULL OR _y IS NULL OR {has_xy} AND {given['z']} AND _z IS NULL",
-        "out_of_range": f"_srid = {WGS84} AND NOT {in_degree_range(_POINT)}",
+        "missing": f"NOT {_are_given(texts, 'x', 'y')} AND NOT {_are_given(texts, *POSITION_FIELDS)}",
+        "not_a_number": f"{x} IS NULL OR {y} IS NULL OR {_are_given(texts, 'x', 'y', 'z')} AND {z} IS NULL",
+        "out_of_range": f"{parts['srid']} = {WGS84} AND NOT {in_degree_range(Point(x, y))}",
     }
-    return parsed.selectExpr(
-        "*",
-        f"{first_label({'xy': has_xy, 'latlon': has_position})} AS _source",
-        f"if({has_xy}, {number['x']}, {number['longitude']}) AS _x",
-        f"if({has_xy}, {number['y']}, {number['latitude']}) AS _y",
-        f"if({has_xy}, {number['z']}, NULL) AS _z",
-        f"if({has_xy}, {srid_of(stated)}, {WGS84}) AS _srid",
-        f"{first_label(errors)} AS _error",
-        *then,
-    )
+
+
+def _are_given(texts: Mapping[str, Sql], *names: str) -> Sql:
+    return "(" + " AND ".join(f"{texts[name]} IS NOT NULL" if name in texts else "false" for name in names) + ")"
+
+
+def _stated_reference(texts: Mapping[str, Sql]) -> Sql:
+    return texts.get("spatial_reference", literal(None))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from geomerge.functions.geometry import SRID_BY_NAME, srid_of
 from geomerge.functions.numbers import is_finite
 from geomerge.functions.sql import Sql, first_label, literal, literal_array
-from geomerge.operators.records import POSITION_FIELDS, typed_records
+from geomerge.operators.records import POSITION_FIELDS, is_invalid, typed_records
 from geomerge.operators.rules import FeedRules
 from geomerge.plans.checkpoints import materialize
 from geomerge.sources.layers import FieldType
 from geomerge.sources.load_log import FAILED, SUCCESS
-from geomerge.sources.payloads import FIELD_NAMES, PayloadFormat, payload_records
+from geomerge.sources.payloads import FIELD_NAMES, PayloadFormat, first_record, payload_records
 
 STATUS = f"if(reason IS NULL, '{SUCCESS}', '{FAILED}')"
 
@@ -105,7 +105,12 @@ def check_payloads(
     feeds = feeds.selectExpr("*", f"{first_label(feed_fault)} AS feed_fault", f"{rule} AS rule")
 
     carry = {name: name for name in ("feed_fault", "rule", "radius") if name in feeds.columns}
-    records = payload_records(payloads, feeds, names, reading.form, {**carry, "reference": reference}, by_id=True)
+    carry["reference"] = reference
+    # While the records are still one array, their payload can be judged without bringing rows together.
+    carry["_invalid"] = first_record(
+        names, lambda texts: is_invalid(texts | {"spatial_reference": reference}, fields, srid)
+    )
+    records = payload_records(payloads, feeds, names, reading.form, carry)
     records = records.selectExpr("*", "_payload.reference AS spatial_reference")
     typed = typed_records(
         records,
@@ -113,8 +118,6 @@ def check_payloads(
         srid,
         keep=["_payload_id AS payload_id", "_feed_id AS feed_id", "_payload.*", "_record_no AS record_no", *keep],
     )
-    # A payload is one row of the queue, so its records are in one task already and this does not shuffle.
-    first_invalid = "min(if(error IS NULL, NULL, record_no)) OVER (PARTITION BY payload_id)"
     reason = "coalesce(if(readable, feed_fault, 'unreadable'), if(first_invalid IS NULL, NULL, 'value'))"
-    checked = typed.selectExpr("*", f"{first_invalid} AS first_invalid")
+    checked = typed.selectExpr("* EXCEPT (_invalid)", "nullif(_invalid, 0) AS first_invalid")
     return CheckedPayloads(materialize(checked.selectExpr("* EXCEPT (feed_fault, reference)", f"{reason} AS reason")))

@@ -4,7 +4,7 @@ A *payload* is a row of ``payload_id``, ``feed_id``, ``file_name`` and ``body``.
 copies. Its *feed* says how to read it: ``file_type``, ``charset``, ``has_header`` and ``field_list``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,18 +72,9 @@ def of_file_type(payloads: DataFrame, feeds: DataFrame, file_type: str) -> DataF
     return payloads.join(feeds.where(f"file_type = {literal(file_type)}"), "feed_id", "left_semi")
 
 
-def decode_payloads(
-    payloads: DataFrame, feeds: DataFrame, charsets: Sequence[str] = DEFAULT_CHARSETS, *, by_id: bool = False
-) -> DataFrame:
-    """Each payload once, with its feed's settings and its ``text``, which is null for an unknown charset.
-
-    :param by_id: partition the payloads by id, so that their records, which are larger, need no shuffle to be
-        grouped by payload.
-    """
-    if is_small_input(payloads):
-        queue = distinct_payloads(spread(payloads, "payload_id"))
-    else:
-        queue = distinct_payloads(payloads) if by_id else without_copies(payloads)
+def decode_payloads(payloads: DataFrame, feeds: DataFrame, charsets: Sequence[str] = DEFAULT_CHARSETS) -> DataFrame:
+    """Each payload once, with its feed's settings and its ``text``, which is null for an unknown charset."""
+    queue = distinct_payloads(spread(payloads, "payload_id")) if is_small_input(payloads) else without_copies(payloads)
     return with_text(queue.join(feeds, "feed_id", "left"), "body", "charset", charsets)
 
 
@@ -93,15 +84,12 @@ def payload_records(
     fields: Sequence[str],
     form: PayloadFormat = PayloadFormat(),
     carry: Mapping[str, Sql] | None = None,
-    *,
-    by_id: bool = False,
 ) -> DataFrame:
     """One row per record, and a single row without a record number for a payload that yields none.
 
     :param fields: the text columns to return. They are null if the feed does not list them, and on a
         CSV line with too few values. Of a name that is listed twice, the last value counts.
     :param carry: further fields of ``_payload``, from the columns of ``payloads`` and ``feeds``.
-    :param by_id: as for ``decode_payloads``.
     :return: ``fields``; ``_payload_id``; ``_feed_id``; ``_record_no``, from 1; ``_is_short``; and a struct
         ``_payload`` of ``readable`` and ``records``. A payload is not readable if its feed, file type or
         charset is unknown, a line is short, or its JSON is not objects with a scalar for each listed key.
@@ -111,7 +99,7 @@ def payload_records(
         for name in fields
     ]
     feeds = feeds.selectExpr("*", f"{FIELD_NAMES} AS _names", f"array({', '.join(places)}) AS _places")
-    decoded = decode_payloads(payloads, feeds, form.charsets, by_id=by_id)
+    decoded = decode_payloads(payloads, feeds, form.charsets)
     parsed = decoded.selectExpr("*", once(_rows=_rows(form.dialect)))
     payload = {
         "readable": "coalesce(forall(_rows, row -> size(row) >= size(_names)), false)",
@@ -142,6 +130,15 @@ def payload_records(
     )
 
 
+def first_record(fields: Sequence[str], condition: Callable[[dict[str, Sql]], Sql]) -> Sql:
+    """A value to ``carry``: the number of the payload's first record that meets a condition, or else 0.
+
+    :param fields: those that ``payload_records`` is asked for. ``condition`` is given an expression for each.
+    """
+    texts = {name: f"get(_record, _places[{i}])" for i, name in enumerate(fields)}
+    return f"int(array_position(transform(_rows, _record -> {condition(texts)}), true))"
+
+
 def _rows(dialect: CsvDialect) -> Sql:
     """The values of each record in the order of the field list; null if the text cannot be parsed."""
     lines = f"filter({dialect.lines('text')}, (line, i) -> i > 0 OR has_header IS NOT TRUE)"
