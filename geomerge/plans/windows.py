@@ -103,16 +103,16 @@ def _with_slice(df: DataFrame, order: Sequence[Sql]) -> DataFrame:
     leading = df.selectExpr(*(f"double({value}) AS order_{i}" for i, value in enumerate(order[:2])))
     quantiles = leading.approxQuantile(leading.columns, [i / slices for i in range(1, slices)], 0.5 / slices)
     cuts = [sorted({min(int(value), _LARGEST_LONG) for value in values}) for values in quantiles]
-    steps, number = _binary_search(order[0], cuts[0], "_major")
+    steps, number = binary_search(order[0], cuts[0], "_major")
     if len(cuts) == 2:
         # A value that many rows share is itself a cut. Its rows are divided by the next order column.
-        minor_steps, minor = _binary_search(order[1], cuts[1], "_minor")
+        minor_steps, minor = binary_search(order[1], cuts[1], "_minor")
         on_cut = f"get({number_array(cuts[0])}, {number} - 1) = {order[0]}"
         steps, number = steps + minor_steps, f"{number} * {slices + 1}L + if({on_cut}, {minor}, {slices})"
     return df.selectExpr("*", *steps).selectExpr(*map(quoted, df.columns), f"{number} AS _slice")
 
 
-def _binary_search(value: Sql, ascending: Sequence[int], prefix: str) -> tuple[list[Sql], Sql]:
+def binary_search(value: Sql, ascending: Sequence[int], prefix: str) -> tuple[list[Sql], Sql]:
     """Columns that each halve the range, and the last of them: how many constants are at most ``value``."""
     steps, found = [], "0"
     for power in reversed(range(len(ascending).bit_length())):

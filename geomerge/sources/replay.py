@@ -1,31 +1,66 @@
 """Stored history in batches, to backfill a streaming job."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomerge.functions.sql import named
+from geomerge.plans.checkpoints import new_folder
 from geomerge.plans.partitions import input_bytes, shuffle_partitions
+from geomerge.plans.windows import binary_search
 from geomerge.sources.tables import read_table
 
 MIN_BATCHES = 3
 BATCH_BYTES_PER_PARTITION = 32 * 2**20
 """By default a batch holds this much stored data for each shuffle partition, so its size follows the cluster's."""
 
+MOST_READINGS = 4
+"""A table whose batches would read it more often than this is first copied in order."""
+
+
+class Span(NamedTuple):
+    """One batch: its ``rows``, how many they are, and the ``end`` of their range."""
+
+    rows: DataFrame
+    size: int
+    end: int | None
+
 
 @dataclass(frozen=True, eq=False)
 class Replay:
     """All rows of ``table`` in about ``batches`` ranges of the integer column ``order``, with nulls first.
 
     Each batch is a filter on the table, which may grow between two runs but must not change during one.
+    Parquet's statistics let it skip the files of the others.
     """
 
     table: DataFrame
     order: str
     batches: int | None = None
 
+    def spans(self, share: float = 1) -> Iterator[Span]:
+        """The batches in order, at least one. Together they read the table a few times at most, however it is stored.
+
+        :param share: as for ``ends``.
+        """
+        ends = self.ends(share) or [None]
+        steps, number = binary_search("place", [end + 1 for end in ends[:-1]], "batch")
+        placed = self.table.select(F.col(self.order).alias("place"), F.spark_partition_id().alias("split"))
+        figures = named(size="count(*)", splits="approx_count_distinct(split, 0.2)", last_split="max(split)")
+        batches = placed.selectExpr("*", *steps).groupBy(*named(number=number)).agg(*figures).collect()
+        splits = 1 + max((batch.last_split for batch in batches), default=0)
+        is_scattered = min(len(ends), sum(batch.splits for batch in batches) / splits) > MOST_READINGS
+
+        whole = rest = self._copied_in_order(len(ends)) if is_scattered else self
+        sizes = {batch.number: batch.size for batch in batches}
+        for number, end in enumerate(ends):
+            yield Span(rest.up_to(end), sizes.get(number, 0), end)
+            rest = whole.after(end)
+
     def ends(self, share: float = 1) -> list[int]:
         """The last value of each batch, ending with the highest of all.
 
@@ -52,6 +87,12 @@ class Replay:
         order = F.col(self.order)
         return replace(self, table=self.table.where(order.isNotNull() if end is None else order > end))
 
+    def _copied_in_order(self, batches: int) -> "Replay":
+        spark = self.table.sparkSession
+        in_order = self.table.repartitionByRange(batches * shuffle_partitions(self.table), self.order)
+        in_order.write.parquet(path := new_folder(spark, "replay"))
+        return replace(self, table=spark.read.schema(self.table.schema).parquet(path))
+
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, without: Sequence[str] = ()) -> Replay:
     """Replay a table of a data folder in the order of its id."""

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from geomerge.plans.checkpoints import new_folder, observed
+from geomerge.plans.checkpoints import new_folder
 from geomerge.session import CLEAN_CHECKPOINTS
 from geomerge.sinks.store import Change, TableStore, Version
 from geomerge.sources.replay import Replay
@@ -86,9 +86,8 @@ def _backfill(history: Replay, store: TableStore, name: str, step: Step, ignores
             raise RuntimeError(f"another backfill of {name!r} is writing to {store.path}")
         return (step(batch, base) or Change({})).noting(**{note: after})
 
-    for end in rest.ends(share) or [None]:
-        batch, rest = rest.up_to(end), history.after(end)
-        done += observed(batch.select(history.order), rows="count(*)")["rows"]
+    for batch, size, end in rest.spans(share):
+        done += size
         progress = store.update(partial(advance, batch, progress, {"end": end, "rows": done})).notes[note]
 
 

@@ -69,6 +69,23 @@ def test_a_table_may_grow_from_nothing_to_ids_that_no_double_holds(spark, new_ou
         assert sorted(row.id - first for row in store.latest().read("ids").collect()) == list(range(rows))
 
 
+@pytest.mark.parametrize("is_ordered", [True, False])
+def test_many_batches_together_read_a_table_about_once(spark, new_output, is_ordered):
+    ids = spark.range(0, 2400, 1, 8).selectExpr("nullif(id, 0) AS id")
+    (ids if is_ordered else ids.repartition(8, "id")).write.parquet(path := new_output())
+    table = spark.read.parquet(path)
+    spans = list(Replay(table, "id", batches=6).spans())
+    batches = [[row.id or 0 for row in span.rows.collect()] for span in spans]
+    assert [(len(batch), max(batch)) for batch in batches] == [(span.size, span.end) for span in spans]
+    assert [value for batch in batches for value in sorted(batch)] == list(range(2400))
+
+    files = spans[0].rows.inputFiles()
+    assert (set(files) == set(table.inputFiles())) == is_ordered
+    stored = [pq.read_table(file.removeprefix("file:"))["id"].fill_null(0).to_pylist() for file in files]
+    touched = (own for own in stored for batch in batches if min(own) <= max(batch) and min(batch) <= max(own))
+    assert sum(map(len, touched)) < 2 * 2400
+
+
 def test_older_pages_in_a_live_stream_do_not_undo_a_backfill(spark, awkward_dir, new_output):
     store, pages = TableStore(spark, new_output()), read_table(spark, awkward_dir, "catalog_docs")
     is_newer = pages.fetched_at >= pages.selectExpr("approx_percentile(fetched_at, 0.5)").first()[0]
