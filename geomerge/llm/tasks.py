@@ -29,7 +29,7 @@ BATCH_BYTES = 2 * 2**20
 BLOCK_BYTES = 4 * 2**20
 """How much text one block of documents holds on average."""
 
-_BLOCKS_PER_TASK = 8
+_BLOCKS_PER_TASK, _MANY_TASKS = 8, 1024
 _PACKAGE = Path(__file__).resolve().parents[1]
 _PRIME, _MULTIPLIER = 2**31 - 1, 1_583_458_089
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -108,6 +108,16 @@ class Blocks:
         """Enough blocks for the measured size of the column ``text``, and at least one per shuffle partition."""
         return cls(parts_for(texts, BLOCK_BYTES))
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks share the blocks, each working off one at a time.
+
+        A shuffle's bookkeeping grows with the tasks on both sides, so beyond a thousand they grow only with the
+        square root of the data.
+        """
+        small_tasks = math.ceil(self.count / _BLOCKS_PER_TASK)
+        return min(small_tasks, math.isqrt(small_tasks * _MANY_TASKS))
+
     def of(self, ids: np.ndarray) -> np.ndarray:
         """The block of each id."""
         return ids % _PRIME * _MULTIPLIER % _PRIME % self.count
@@ -119,5 +129,4 @@ class Blocks:
     def group(self, df: DataFrame, id_column: str | None = None) -> GroupedData:
         """The rows by the block of an id, or else by their column ``block``, with equally many blocks to each task."""
         labelled = df.withColumn("block", self.of_column(id_column)) if id_column else df
-        tasks = max(shuffle_partitions(df), math.ceil(self.count / _BLOCKS_PER_TASK))
-        return labelled.repartitionById(tasks, "block").groupBy("block")
+        return labelled.repartitionById(max(shuffle_partitions(df), self.tasks), "block").groupBy("block")

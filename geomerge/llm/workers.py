@@ -8,6 +8,10 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+REUSE_MEMORY = "spark.geomerge.worker.reuseMemory"
+"""If this setting is true, the operators tune the allocator of the workers that they run in, for good."""
 
 # Parameters of glibc's mallopt: the free memory that it holds on to, and the size from which it maps memory anew.
 _TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3
@@ -28,14 +32,30 @@ def free_kept() -> None:
     _kept.clear()
 
 
-@cache
+def claim_workers(spark: SparkSession) -> None:
+    """Turn ``REUSE_MEMORY`` on, unless the session has set it. This is for jobs that have a session to themselves."""
+    spark.conf.set(REUSE_MEMORY, spark.conf.get(REUSE_MEMORY, "true"))
+
+
+def may_reuse_memory() -> bool:
+    """Whether this is a task of a session that has ``REUSE_MEMORY`` on."""
+    task = TaskContext.get()
+    return task is not None and str(task.getLocalProperty(REUSE_MEMORY)).lower() == "true"
+
+
 def reuse_freed_memory() -> None:
-    """Have a worker use one batch's memory for the next.
+    """Have a worker use one batch's memory for the next, if the session allows it.
 
     By default the allocator returns it to the system, and on virtual machines the page faults of getting it back
     can cost several times the work itself.
     """
-    if TaskContext.get() is not None and platform.libc_ver()[0] == "glibc":
+    if may_reuse_memory():
+        _tune_allocator()
+
+
+@cache
+def _tune_allocator() -> None:
+    if platform.libc_ver()[0] == "glibc":
         mallopt = ctypes.CDLL(None).mallopt
         mallopt(_TRIM_THRESHOLD, 128 * 2**20)
         mallopt(_MMAP_THRESHOLD, 32 * 2**20)
