@@ -13,10 +13,11 @@ from geomerge.functions.metrics import OWN_RADIUS
 from geomerge.functions.sql import double, literal, named, quoted
 from geomerge.operators.merge import INSERTED_BY, Merged, merge
 from geomerge.operators.placement import Matching
+from geomerge.operators.radius_classes import radius_classes
 from geomerge.operators.records import typed_records
 from geomerge.operators.routing import STATUS, Reading, check_payloads
 from geomerge.operators.rules import FeedRules, Rule
-from geomerge.plans.checkpoints import materialize, measure, observed, watch
+from geomerge.plans.checkpoints import materialize, measure, watch
 from geomerge.plans.joins import lookup
 from geomerge.plans.partitions import shuffle_partitions
 from geomerge.sinks.layers import LAYER, StoredLayer, whole_layer
@@ -162,7 +163,8 @@ def load_payloads(
     records = checked.sound_records(*["rule"] * per_feed)
     if per_feed and "radius" in feeds.columns:
         records = checked.sound_records("rule", f"coalesce(radius, {double(matching.radius)}) AS {OWN_RADIUS}")
-        matching = replace(matching, radius=observed(records, widest=f"coalesce(max({OWN_RADIUS}), 0)")["widest"])
+        widest, *narrower = radius_classes(records)
+        matching = replace(matching, radius=widest, narrower=tuple(narrower))
     merged = merge(layer, records, rule, matching)
 
     voided = merged.edits.failures.units

@@ -20,6 +20,7 @@ from geomerge.functions.sql import Sql, literal, named
 from geomerge.operators.deltas import first_per_position, sum_deltas
 from geomerge.operators.failures import Failures, flag_unmatched, split_off_failures
 from geomerge.operators.nearest import FeatureIndex
+from geomerge.operators.radius_classes import ClassedIndex
 from geomerge.operators.rules import BoundRule, Operation
 from geomerge.operators.spacing import spaced_points
 from geomerge.operators.updates import fold_updates
@@ -34,6 +35,8 @@ DEFAULT_RADIUS = 10
 _LARGEST_OID = 2**63 - 1
 _SHARE_OF_FREE_OIDS = 2**-20
 
+_Index = FeatureIndex | ClassedIndex
+
 
 class Visibility(StrEnum):
     """Which features an upserted record can match."""
@@ -46,12 +49,17 @@ class Visibility(StrEnum):
 
 @dataclass(frozen=True)
 class Matching:
-    """How records find their features. ``metric`` defaults to the layer's own."""
+    """How records find their features. ``metric`` defaults to the layer's own.
+
+    :param narrower: radii that get a search grid of their own, for records with an ``OWN_RADIUS`` up to them. They
+        change no result.
+    """
 
     radius: float = DEFAULT_RADIUS
     metric: Metric | None = None
     visibility: Visibility = Visibility.SEQUENTIAL
     max_passes: int | None = None
+    narrower: tuple[float, ...] = ()
 
     def __post_init__(self) -> None:
         check_radius(self.radius)
@@ -165,7 +173,7 @@ class Placement:
 
     def _new_features(
         self, upserts: DataFrame, unknown: DataFrame, added: DataFrame | None, last_oid: int
-    ) -> tuple[DataFrame, FeatureIndex]:
+    ) -> tuple[DataFrame, _Index]:
         """The inserting records and their index: all that are ``added``, and the ``unknown`` with no new neighbour."""
         if added is not None:
             unknown = self._index(added.selectExpr("0L AS oid", "x", "y", "seq AS born")).unmatched(unknown, "seq")
@@ -189,10 +197,12 @@ class Placement:
     def _metric(self) -> Metric:
         return self.matching.metric or self.layer.metric
 
-    def _stored(self) -> FeatureIndex:
+    def _stored(self) -> _Index:
         return self._index(self.layer.points())
 
-    def _index(self, points: DataFrame, spaced_oids: range | None = None) -> FeatureIndex:
+    def _index(self, points: DataFrame, spaced_oids: range | None = None) -> _Index:
+        if self.matching.narrower:
+            return ClassedIndex(points, self.matching.radius, self.matching.narrower, self._metric)
         return FeatureIndex(points, self.matching.radius, self._metric, spaced_oids=spaced_oids)
 
     def _together(self, *actions: Callable[[], Any]) -> list[Any]:
@@ -200,7 +210,7 @@ class Placement:
 
 
 def _nearest_in_turn(
-    records: DataFrame, positions: DataFrame, circle: list[str], inserted: FeatureIndex, *, reused: bool
+    records: DataFrame, positions: DataFrame, circle: list[str], inserted: _Index, *, reused: bool
 ) -> DataFrame:
     """The records that insert nothing, each with the ``oid`` that was nearest at its turn.
 
