@@ -7,13 +7,15 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from geomerge import TableStore
+from geomerge import Matching, Rule, TableStore
 from geomerge.cli import JOBS
+from geomerge.hits import PLACE_RADIUS
 from geomerge.plans.concurrency import run_together
 from geomerge.sinks.store import Change, Write
+from geomerge.sources.layers import open_places
 from geomerge.sources.replay import Replay
 from geomerge.sources.tables import SCHEMAS, read_table
-from geomerge.streaming import final_tables_sql, inventory
+from geomerge.streaming import final_tables_sql, hit_monitors, inventory, load_monitor, loads
 from geomerge.streaming.runner import finish, start
 from tests.support import assert_same_rows, collected, run_sql
 
@@ -29,6 +31,10 @@ def part_of(folder: str, target: Path, keep) -> str:
     return str(target)
 
 
+def in_first_half(ids):
+    return pc.less(ids, ids.sort()[len(ids) // 2])
+
+
 def assert_two_runs_equal_one(spark, names, part: str, whole: str, new_output) -> None:
     def check(name):
         JOBS[name](spark, part, output := new_output())
@@ -42,7 +48,7 @@ def append(batch, _):
 
 
 def test_a_rerun_on_grown_tables_equals_one_run_on_all_of_them(spark, awkward_dir, tmp_path, new_output):
-    early = part_of(awkward_dir, tmp_path / "early", lambda ids: pc.less(ids, ids.sort()[len(ids) // 2]))
+    early = part_of(awkward_dir, tmp_path / "early", in_first_half)
     streams = [name for name in JOBS if name.startswith("stream_")]
     assert len(streams) == 9
     assert_two_runs_equal_one(spark, streams, early, awkward_dir, new_output)
@@ -86,6 +92,43 @@ def test_many_batches_together_read_a_table_about_once(spark, new_output, is_ord
     assert sum(map(len, touched)) < 2 * 2400
 
 
+def test_a_live_stream_carries_on_where_a_backfill_ended(spark, awkward_dir, tmp_path, new_output):
+    early = part_of(awkward_dir, tmp_path / "early", in_first_half)
+    late = part_of(awkward_dir, tmp_path / "late", lambda ids: pc.invert(in_first_half(ids)))
+    payloads, hits, readings, log, pages = (
+        spark.readStream.schema(SCHEMAS[table]).parquet(late, pathGlobFilter=f"{table}.parquet") for table in STREAMED
+    )
+    load = partial(loads.start_payload_load, payloads, read_table(spark, awkward_dir, "feeds"))
+
+    def monitor(job):
+        return partial(job, hits, open_places(spark, awkward_dir))
+
+    def check(name, statement, go_live):
+        JOBS[name](spark, early, output := new_output())
+        finish(go_live(store := TableStore(spark, output)), store)
+        expected = run_sql(awkward_dir, statement) if statement else collected(JOBS[name](spark, awkward_dir))
+        # A backfill that has nothing left to take only shows what is stored.
+        assert_same_rows(JOBS[name](spark, early, output), expected)
+
+    sql = final_tables_sql
+    cases = [
+        ("stream_ingest", None, partial(load, rule=Rule("ADD"))),
+        ("stream_merge", None, partial(load, rule=Rule("ADD OR EDIT", "+hit;name"), matching=Matching(PLACE_RADIUS))),
+        (
+            "stream_update_stock",
+            sql.STOCK_PER_ASSET,
+            partial(loads.start_record_load, readings, rule=Rule("EDIT", "-stock;volume")),
+        ),
+        ("stream_drop_resent", sql.FIRST_DELIVERIES, partial(loads.start_resend_filter, payloads)),
+        ("stream_hourly_place_hits", sql.HITS_PER_PLACE_AND_HOUR, monitor(hit_monitors.start_hourly_hits)),
+        ("stream_unknown_locations", sql.UNKNOWN_POSITIONS, monitor(hit_monitors.start_unknown_locations)),
+        ("stream_counter_alerts", sql.FIRST_THRESHOLD_CROSSINGS, monitor(hit_monitors.start_counter_alerts)),
+        ("stream_feed_throughput", sql.LOADS_PER_FEED_AND_DAY, partial(load_monitor.start_feed_throughput, log)),
+        ("stream_layer_inventory", sql.CURRENT_REMOTE_LAYERS, partial(inventory.start_layer_inventory, pages)),
+    ]
+    run_together(spark, [partial(check, *case) for case in cases])
+
+
 def test_older_pages_in_a_live_stream_do_not_undo_a_backfill(spark, awkward_dir, new_output):
     store, pages = TableStore(spark, new_output()), read_table(spark, awkward_dir, "catalog_docs")
     is_newer = pages.fetched_at >= pages.selectExpr("approx_percentile(fetched_at, 0.5)").first()[0]
