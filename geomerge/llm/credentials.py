@@ -3,6 +3,9 @@
 Each kind of *part* is a pattern with a role: it says who signs in, with what, or where. Strong kinds are always
 reported. A weak one, such as a user name, a short password or a URL, means nothing alone. It is reported only if a
 part of a complementary role is anywhere in the same *scope*, which is a paragraph or a section of a settings file.
+
+Parts are linked by an interval join within their scope. Neighbouring parts of one role are first merged into one
+interval, so a part meets only a few rows even in a dump of a million keys.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,8 @@ from geomerge.llm.tasks import column
 from geomerge.plans.checkpoints import materialize
 from geomerge.plans.joins import lookup
 
+_LONGEST_TEXT = 2**31 - 1
+
 
 class Role(StrEnum):
     """What a part contributes to a credential."""
@@ -42,7 +47,7 @@ class Kind:
     pattern: str
     group: int = 0
     shortest: int = 1
-    longest: int = 2**31 - 1
+    longest: int = _LONGEST_TEXT
     needs: tuple[Role, ...] = ()
     signs: tuple[str, ...] = ("",)
 
@@ -121,8 +126,7 @@ def with_secrets(
         F.sort_array(F.collect_list(span)),
         lambda part: F.struct(*(part[name].alias(name) for name in ("kind", "start", "end", "linked"))),
     )
-    linked = _linked_in_scope(parts) if reach is None else _linked_in_reach(parts, reach)
-    reported = linked.where("linked OR strong")
+    reported = _linked(parts, min(reach or _LONGEST_TEXT, _LONGEST_TEXT)).where("linked OR strong")
     found = reported.groupBy(*_TEXT).agg(in_order.alias("spans"))
 
     kept = [column(name) for name in docs.columns if name.lower() != output_column.lower()]
@@ -187,30 +191,27 @@ def _match_lengths(kind: Kind) -> Column:
     return F.when(kind.occurs_in(F.col("text")), lengths)
 
 
-def _linked_in_scope(parts: DataFrame) -> DataFrame:
-    """Add ``linked``, from the distinct roles and needs in each scope, which are few however many parts it has."""
-    present = F.collect_set(F.struct("role", "wanted")).over(Window.partitionBy(*_TEXT, "scope"))
-    return parts.withColumn("present", present).withColumn("linked", F.exists("present", _complements))
-
-
-def _complements(other: Column) -> Column:
-    return F.array_contains("wanted", other["role"]) & F.array_contains(other["wanted"], F.col("role"))
-
+def _linked(parts: DataFrame, reach: int) -> DataFrame:
+    """Add ``linked``: whether a part overlaps the interval that complementary parts of its scope reach over.
 
-def _linked_in_reach(parts: DataFrame, reach: int) -> DataFrame:
-    """Add ``linked``, by an interval join on strips of ``reach`` characters, which hold only a few parts each."""
-
-    def strips(start: Column, end: Column) -> Column:
-        return F.explode(F.sequence(F.floor(start / reach), F.floor(end / reach))).alias("strip")
-
-    start, end = F.col("start"), F.col("end")
-    surroundings = parts.select("*", strips(start - reach, end + reach))
-    other = F.struct("role", "wanted", "start", "end").alias("other")
-    others = parts.select(*_TEXT, "scope", strips(start, end), other)
-    is_near = (F.col("other.start") <= end + reach) & (F.col("other.end") >= start - reach)
-    complements = F.coalesce(is_near & _complements(F.col("other")), F.lit(False))
+    The join is on strips of ``reach`` characters. No gap within a strip is out of reach, so the parts in it that have
+    one role and the same needs can stand as one interval, which is offered to that strip and its two neighbours.
+    """
+    start, end, strip = F.col("start").cast("bigint"), F.col("end").cast("bigint"), F.col("strip")
+    in_strips = parts.withColumn("strip", F.explode(F.sequence(F.floor(start / reach), F.floor(end / reach))))
+    reached = F.struct("role", "wanted", (F.min(start) - reach).alias("start"), (F.max(end) + reach).alias("end"))
+    nearby = F.explode(F.sequence(F.greatest(strip - 1, F.lit(0)), strip + 1))
+    intervals = (
+        in_strips.groupBy(*_TEXT, "scope", "strip", "role", "wanted")
+        .agg(reached.alias("other"))
+        .select(*_TEXT, "scope", nearby.alias("strip"), "other")
+    )
+    links = F.expr(
+        "start <= other.end AND end >= other.start"
+        " AND array_contains(wanted, other.role) AND array_contains(other.wanted, role)"
+    )
     return (
-        surroundings.join(others, [*_TEXT, "scope", "strip"], "left")
+        in_strips.join(intervals.hint("merge"), [*_TEXT, "scope", "strip"], "left")
         .groupBy(*_TEXT, "order", "kind", "start", "end", "strong")
-        .agg(F.bool_or(complements).alias("linked"))
+        .agg((F.count_if(links) > 0).alias("linked"))
     )

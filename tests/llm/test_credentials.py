@@ -105,7 +105,7 @@ def test_overlapping_secrets_become_one_marker(spark):
     assert found == [("# é token = '#' #",), ("nothing",), (None,)]
 
 
-def linked_by_hand(text: str) -> list[tuple[str, int, int, bool]]:
+def linked_by_hand(text: str, reach: int | None) -> list[tuple[str, int, int, bool]]:
     """Every part held against every other."""
     borders = [match.end() for match in re.finditer(r"\n[ \t\r]*(?=\n|\[[^\]\n]+\])", text)]
     parts = [
@@ -120,7 +120,8 @@ def linked_by_hand(text: str) -> list[tuple[str, int, int, bool]]:
 
     spans = []
     for start, _, end, kind, scope in sorted(parts):
-        linked = any(scope == theirs and wants(kind, other) and wants(other, kind) for *_, other, theirs in parts)
+        near = [part for part in parts if reach is None or max(part[0] - end, start - part[2]) <= reach]
+        linked = any(scope == theirs and wants(kind, other) and wants(other, kind) for *_, other, theirs in near)
         spans += [(kind.name, start, end, linked)] * (linked or not kind.needs)
     return spans
 
@@ -130,12 +131,18 @@ def test_links_are_those_of_comparing_all_parts_of_each_scope(spark):
     pieces = [ACCESS, HEX, BARE, "ASIA" + "MADEUP00" * 2, "login: ann", "passwd=hunter2", "server=db.example.com"]
     pieces += ["https://example.com/", "ftp://ann:pw@example.com", "\n", "\n\n", "\n \n", "\n[next]", "é😀", "plain"]
     texts = [" ".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(400)]
-    expected = {doc_id: linked_by_hand(text) for doc_id, text in enumerate(texts)}
-    for reach in (None, 1000):
+    for reach in (None, 7, 45):
+        expected = {doc_id: linked_by_hand(text, reach) for doc_id, text in enumerate(texts)}
         scanned = with_secrets(documents(spark, texts), reach=reach)
         assert {row.doc_id: list(map(tuple, row.secrets)) for row in scanned.collect()} == expected
 
 
+def test_a_scope_of_very_many_parts_is_linked_without_pairing_them(spark):
+    started, scanned = time.monotonic(), with_secrets(documents(spark, ["login: ann passwd=hunter2 " * 50_000]))
+    assert scanned.selectExpr("size(filter(secrets, span -> span.linked))").first()[0] == 100_000
+    assert time.monotonic() - started < 120
+
+
 def test_secrets_of_any_length_are_redacted_in_linear_time(spark):
     expected = {
         f"https://ann:{'made-up!' * 625}@git.example.com/x": "https://#:#@#/x",
