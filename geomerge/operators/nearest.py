@@ -29,7 +29,7 @@ NEARNESS = f"struct({thousandths('distance')} AS steps, site.oid)"
 _BYTES_PER_SITE = 8 * 120
 _BYTES_PER_PROBE = 8 * 24
 
-_FEATURES_PER_SAMPLE = 16
+_SITES_PER_SAMPLE = 16
 _FEATURES_PER_PROBE_TO_NARROW = 8
 
 
@@ -115,17 +115,18 @@ class FeatureIndex:
         return self._features * _BYTES_PER_SITE
 
     def _size_up(self) -> tuple[int, range, int]:
-        """The number of features, the range of their oids, and about how many the fullest cell holds."""
+        """The number of features, the range of their oids, and about how many sites the fullest cell holds."""
         # Counting a sample per cell, and all others together, spares this pass a large shuffle.
-        sampled_cell = f"if(xxhash64(oid, x, y) & {_FEATURES_PER_SAMPLE - 1} = 0, bucket, NULL)"
+        sampled_cell = f"if(xxhash64(x, y) & {_SITES_PER_SAMPLE - 1} = 0, bucket, NULL)"
         per_cell = self._points.groupBy(*named(cell=sampled_cell)).agg(
-            *named(features="count(*)", low="min(oid)", high="max(oid)")
+            *named(features="count(*)", low="min(oid)", high="max(oid)"),
+            *named(sites="approx_count_distinct(xxhash64(x, y), 0.1)"),
         )
         figures = observed(
-            per_cell, features="sum(features)", low="min(low)", high="max(high)", sampled="max(nvl2(cell, features, 0))"
+            per_cell, features="sum(features)", low="min(low)", high="max(high)", sampled="max(nvl2(cell, sites, 0))"
         )
         features, low, high, sampled = (value or 0 for value in figures.values())
-        return features, range(low, high + 1), sampled * _FEATURES_PER_SAMPLE
+        return features, range(low, high + 1), sampled * _SITES_PER_SAMPLE
 
     def _move_crowds_to_boxes(self, capacity: int) -> None:
         sites = as_sites(self._points, self._metric, "bucket")

@@ -14,6 +14,7 @@ from geomerge.plans.checkpoints import measure
 from geomerge.plans.partitions import shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
+_FEW_RANGES = 8
 _LARGEST_LONG = 2**63 - 1
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -83,15 +84,19 @@ def numbered(df: DataFrame, order: Sequence[Sql], name: str, keys: Sequence[str]
     if keys:
         return with_preceding(df, keys, order, totals={name: "1"}).fillna(0, [name])
     # Row ids count up within each range of a sort. Storing them pins the ranges, which are sampled.
+    # The first few are counted as they are stored, so only a table with more is read again.
     in_order = df.orderBy(*map(F.expr, order))
+    few = (f"array({i}, min(if(_range = {i}, _id, NULL)), count_if(_range = {i}))" for i in range(_FEW_RANGES))
     ranked = measure(
         in_order.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"),
         last_range="coalesce(max(_range), 0)",
+        ranges=f"array({', '.join(few)})",
     )
-    shifts, rows_before = [0] * (ranked.figures["last_range"] + 1), 0
-    if len(shifts) > 1:
-        ranges = ranked.df.groupBy("_range").agg(*named(first_id="min(_id)", rows="count(*)"))
-        for number, first_id, rows in sorted(ranges.collect()):
+    shifts, ranges, rows_before = [0] * (ranked.figures["last_range"] + 1), ranked.figures["ranges"], 0
+    if len(shifts) > _FEW_RANGES:
+        ranges = sorted(ranked.df.groupBy("_range").agg(*named(first_id="min(_id)", rows="count(*)")).collect())
+    for number, first_id, rows in ranges:
+        if rows:
             shifts[number] = rows_before - first_id
             rows_before += rows
     return ranked.df.selectExpr("* EXCEPT (_range, _id)", f"_id + {number_array(shifts)}[_range] AS {name}")

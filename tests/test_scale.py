@@ -221,8 +221,9 @@ def test_running_totals_of_a_hot_key_are_exact_and_spread(spark, settings):
     assert largest_task_share(found.checkpoint()) < 0.4
 
 
-def test_rows_are_numbered_across_many_tasks(spark, settings):
-    settings(AS_IF_LARGE)
+@pytest.mark.parametrize("tasks", ["8", "9"])
+def test_rows_are_numbered_across_many_tasks(spark, settings, tasks):
+    settings({**AS_IF_LARGE, "spark.sql.shuffle.partitions": tasks})
     ranked = numbered(spark.range(5000).selectExpr("id * 617 % 5000 AS value"), ["value"], "rank")
     assert ranked.where("rank = value").count() == 5000
     assert largest_task_share(ranked) < 0.3
