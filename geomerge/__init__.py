@@ -4,6 +4,7 @@ from geomerge.functions.csv import CsvDialect
 from geomerge.functions.geometry import WEB_MERCATOR, WGS84
 from geomerge.functions.metrics import GEODESIC, PLANAR, Geodesic
 from geomerge.jobs.loads import Load, load_exports, load_payloads, load_records, load_uploads
+from geomerge.jobs.mirror import audit_deliveries, mirror_layer
 from geomerge.jobs.queue import QueueLoad
 from geomerge.jobs.remote_queue import RemoteLoad
 from geomerge.operators.circle import features_within
@@ -46,6 +47,7 @@ __all__ = [
     "TableStore",
     "Unacknowledged",
     "Visibility",
+    "audit_deliveries",
     "build_session",
     "features_within",
     "layer_differences",
@@ -53,6 +55,7 @@ __all__ = [
     "load_payloads",
     "load_records",
     "load_uploads",
+    "mirror_layer",
     "open_layer",
     "open_target",
     "publish_layer",

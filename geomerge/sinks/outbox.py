@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from geomerge.functions.sql import literal, named
 from geomerge.operators.chunks import DEFAULT_CHUNK_SIZE, with_chunks
 from geomerge.plans.checkpoints import measure
-from geomerge.plans.partitions import spread
+from geomerge.plans.partitions import shuffle_partitions
 from geomerge.sinks.delivery import EditTarget
 from geomerge.sinks.store import Change, Version, Write
 
@@ -26,6 +26,8 @@ CALLS = "calls"
 """The stored table with a row per call and run: its ``edits`` and ``attempts``, and the last ``failure`` or null."""
 ANSWERS = "answers"
 """The stored table with a row per acknowledged edit: its ``oid``, and an ``error`` if it was refused."""
+NOT_TRIED = "not tried"
+"""The ``failure`` of a call that was held back because the target seemed to be down."""
 
 _NOTE = "last_delivery"
 
@@ -41,20 +43,39 @@ class Sending:
     :param attempts: how often one run tries a call. The wait between two tries starts at about ``first_wait_s`` and
         doubles each time.
     :param calls_per_wave: the most calls that are repeated if the job itself dies.
+    :param senders: how many tasks call the target at once, at most. By default one per shuffle partition.
+    :param calls_per_second: the most that all senders together may start, retries included.
+    :param give_up_after: a sender takes the target to be down after so many unanswered calls in a row, and leaves
+        its other calls open without trying them. By default every call is tried.
     """
 
     call_size: int = DEFAULT_CHUNK_SIZE
     attempts: int = 4
     first_wait_s: float = 1
     calls_per_wave: int = 10_000
+    senders: int | None = None
+    calls_per_second: float | None = None
+    give_up_after: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.call_size, self.attempts, self.calls_per_wave) < 1 or self.first_wait_s < 0:
             raise ValueError(f"sizes and attempts must be at least 1, and the wait not negative, got {self}")
+        if not all(limit is None or limit > 0 for limit in (self.senders, self.calls_per_second, self.give_up_after)):
+            raise ValueError(f"a limit on senders, calls or failures must be positive, got {self}")
+
+
+def has_open_calls(version: Version) -> bool:
+    """Whether the last delivery, if there is one, still lacks an acknowledgement."""
+    return _NOTE in version.notes and version.notes[_NOTE]["sent"] < version.notes[_NOTE]["waves"]
 
 
 def posted(base: Version, edits: DataFrame, columns: list[str], sending: Sending) -> Change:
-    """The change that stores one row per ``oid`` as the next delivery. Only ``columns`` will be sent."""
+    """The change that stores one row per ``oid`` as the next delivery. Only ``columns`` will be sent.
+
+    :raises ValueError: if the last delivery has open calls, which would never be sent.
+    """
+    if has_open_calls(base):
+        raise ValueError(f"{base.store.path} has an open delivery; finish that first")
     number = base.notes.get(_NOTE, {"number": 0})["number"] + 1
     calls = with_chunks(edits, ["oid"], sending.call_size).selectExpr(
         f"{number} AS delivery_no", "chunk_no + 1 AS call_no", "* EXCEPT (chunk_no)"
@@ -75,7 +96,8 @@ def send_open_calls(version: Version, target: EditTarget, sending: Sending) -> V
         edits = version.read(OUTBOX, [wave])
         if CALLS in version:
             edits = edits.join(version.read(CALLS, [wave]).where("failure IS NULL"), "call_no", "left_anti")
-        answers = measure(_answers(edits, delivery["columns"], target, sending), failure="max(failure)")
+        sent = _answers(edits, delivery["columns"], target, sending)
+        answers = measure(sent, failure="max(if(attempts > 0, failure, NULL))")
         failure = answers.figures["failure"]
         tables = {
             CALLS: answers.df.groupBy("delivery_no", "call_no", "attempts", "failure").agg(*named(edits="count(*)")),
@@ -94,6 +116,12 @@ def refused_edits(version: Version) -> DataFrame:
     return version.read(ANSWERS, _waves(version)).where("error IS NOT NULL").select("oid", "error")
 
 
+def accepted_edits(version: Version) -> DataFrame:
+    """Of each ``oid``, the last edit that the target accepted, as it was sent and with its ``delivery_no``."""
+    last = version.read(ANSWERS).where("error IS NULL").groupBy("oid").agg(*named(delivery_no="max(delivery_no)"))
+    return version.read(OUTBOX).join(last.hint("merge"), ["oid", "delivery_no"], "left_semi").drop("call_no")
+
+
 def _waves(version: Version) -> list[str]:
     delivery = version.notes[_NOTE]
     return [f"{delivery['number']}.{wave}" for wave in range(delivery["waves"])]
@@ -101,17 +129,25 @@ def _waves(version: Version) -> list[str]:
 
 def _answers(edits: DataFrame, columns: list[str], target: EditTarget, sending: Sending) -> DataFrame:
     waits = [0, *(sending.first_wait_s * 2**retry for retry in range(sending.attempts - 1))]
+    senders = sending.senders or shuffle_partitions(edits)
+    pause, patience = senders / (sending.calls_per_second or math.inf), sending.give_up_after or math.inf
+    # Each task gets its own copy of these two, and keeps it from call to call.
+    next_start, unanswered = -math.inf, 0
 
     def call(rows: pa.Table) -> pa.Table:
+        nonlocal next_start, unanswered
         rows = rows.sort_by("oid")
         call_id = f"delivery-{rows['delivery_no'][0]}-call-{rows['call_no'][0]}"
-        for attempt, wait in enumerate(waits, start=1):
-            time.sleep(wait * random.uniform(0.5, 1.5))
+        attempt, errors, failure = 0, [None] * len(rows), NOT_TRIED
+        for attempt, wait in enumerate(waits if unanswered < patience else [], start=1):
+            time.sleep(max(wait * random.uniform(0.5, 1.5), next_start - time.monotonic()))
+            next_start = time.monotonic() + pause
             try:
                 errors, failure = target.send(call_id, rows.select(columns)), None
                 break
             except Exception as fault:
-                errors, failure = [None] * len(rows), repr(fault)
+                failure = repr(fault)
+        unanswered = 0 if failure is None else unanswered + 1
         return (
             rows.select(["delivery_no", "call_no"])
             .append_column("oid", rows["oid"].cast(pa.int64()))
@@ -121,4 +157,4 @@ def _answers(edits: DataFrame, columns: list[str], target: EditTarget, sending:
         )
 
     schema = "delivery_no int, call_no bigint, oid bigint, error string, attempts bigint, failure string"
-    return spread(edits, "call_no").groupBy("call_no").applyInArrow(call, schema)
+    return edits.repartition(senders, "call_no").groupBy("call_no").applyInArrow(call, schema)

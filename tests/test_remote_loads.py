@@ -3,6 +3,7 @@
 import fcntl
 import pickle
 import sys
+import time
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -15,6 +16,8 @@ from pyspark.errors import PythonException
 
 import geomerge as gm
 from geomerge import Matching, RemoteLoad, Rule, Sending, TableStore, Unacknowledged, open_target
+from geomerge.jobs.mirror import DIFFERENCES, audit_deliveries, mirror_layer
+from geomerge.sinks.outbox import CALLS, NOT_TRIED
 from tests.support import frame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,18 +68,19 @@ class FileLayer:
     def send(self, call_id, edits):
         rows = edits.to_pylist()
         with self.opened() as state:
-            state["rows"] |= {row["oid"]: row for row in rows if row["hit"] <= self.largest}
+            state["rows"] |= {row["oid"]: row for row in rows if (row["hit"] or 0) <= self.largest}
             state["calls"].append((call_id, str(rows)))
-        if call_id == self.silent_on:
+            state["times"].append(time.monotonic())
+        if self.silent_on in (call_id, "all"):
             raise TimeoutError(call_id)
-        return [None if row["hit"] <= self.largest else "too large" for row in rows]
+        return [None if (row["hit"] or 0) <= self.largest else "too large" for row in rows]
 
 
 @pytest.fixture
 def layer(tmp_path) -> FileLayer:
     """A feature without hits at each degree of the equator from 81 to 180, named by it, and one without a point."""
     rows = {oid: {"oid": oid, "geom": {"x": oid if oid > 80 else None, "y": 0}, "hit": 0} for oid in range(80, 181)}
-    (path := tmp_path / "layer").write_bytes(pickle.dumps({"rows": rows, "fetched": [], "calls": []}))
+    (path := tmp_path / "layer").write_bytes(pickle.dumps({"rows": rows, "fetched": [], "calls": [], "times": []}))
     return FileLayer(path)
 
 
@@ -165,3 +169,61 @@ def test_nothing_is_sent_to_a_target_that_cannot_be_used(layer, store, fault, er
     with pytest.raises(error):
         load(replace(layer, **fault), store, "90;0;1")
     assert not layer["calls"] and store.latest().number == 0
+
+
+def local_copy(spark, hit: str = "0", oids: range = range(81, 181)) -> gm.Layer:
+    point = "struct(double(id) AS x, 0D AS y, double(NULL) AS z, int(NULL) AS srid) AS geom"
+    return gm.Layer(spark.range(oids.start, oids.stop).selectExpr("id AS oid", point, f"bigint({hit}) AS hit"))
+
+
+def test_a_mirror_sends_only_differences_and_ends_alike_after_a_failure(spark, layer, store):
+    first = local_copy(spark, "if(id < 86, 1, 0)")
+    with pytest.raises(Unacknowledged):
+        mirror_layer(first, replace(layer, silent_on="delivery-1-call-2"), store, SENDING)
+    with pytest.raises(ValueError, match="open one"):
+        audit_deliveries(layer, store)
+
+    second = local_copy(spark, "CASE WHEN id < 85 THEN 1 WHEN id <> 90 THEN 0 END", range(81, 182))
+    found = mirror_layer(second, layer, store, SENDING).read(DIFFERENCES).collect()
+    updates = [(85, "updated", "hit"), (90, "updated", "hit")]
+    assert sorted(found) == [(80, "surplus", None), *updates, (181, "inserted", None)]
+    assert layer["hits"] == {80: 0, **dict(second.features.select("oid", "hit").collect())}
+
+    calls = layer["calls"]
+    assert mirror_layer(second, layer, store, SENDING).read(DIFFERENCES).collect() == [(80, "surplus", None)]
+    assert layer["calls"] == calls
+
+
+def test_a_mirror_keeps_the_columns_that_only_the_target_has(spark, layer, store):
+    points = local_copy(spark, oids=range(79, 82)).features.selectExpr("oid", "geom", "'ours' AS remark")
+    mirror_layer(gm.Layer(points), layer, store)
+    assert [(layer["rows"][oid]["geom"]["x"], layer["hits"][oid]) for oid in (79, 80)] == [(79, None), (80, 0)]
+    for ours, theirs in [(gm.Layer(points, None), layer), (gm.Layer(points), replace(layer, editable=False))]:
+        with pytest.raises(ValueError, match="editable layer of points"):
+            mirror_layer(ours, theirs, store)
+
+
+def test_an_audit_holds_the_target_against_the_last_accepted_edits(spark, layer, store):
+    mirror_layer(local_copy(spark, "if(id < 85, 1, 0)"), layer, store)
+    mirror_layer(local_copy(spark, "if(id = 81, 2, 9)", range(81, 83)), replace(layer, largest=5), store)
+    with layer.opened() as state:
+        state["rows"][83]["hit"] = state["rows"][99]["hit"] = 7
+        del state["rows"][84], state["fetched"][:]
+    found = audit_deliveries(layer, store).selectExpr("oid", "delivery_no", "state", "sent.hit", "held.hit").collect()
+    intact = [(81, 2, "intact", None, None), (82, 1, "intact", None, None)]
+    assert sorted(found) == [*intact, (83, 1, "updated", 1, 7), (84, 1, "removed", 1, None)]
+    assert sorted(layer["fetched"]) == [81, 82, 83]
+
+
+def test_a_dead_target_is_soon_left_alone_and_a_live_one_is_not_rushed(spark, layer, store):
+    ours = local_copy(spark, "1")
+    sending = Sending(call_size=20, attempts=2, first_wait_s=0, senders=1, calls_per_second=2, give_up_after=2)
+    with pytest.raises(Unacknowledged, match="TimeoutError"):
+        mirror_layer(ours, replace(layer, silent_on="all"), store, sending)
+    calls = store.latest().read(CALLS).collect()
+    assert Counter((call.attempts, call.failure == NOT_TRIED) for call in calls) == {(2, False): 2, (0, True): 3}
+    assert len(layer["calls"]) == 4
+
+    mirror_layer(ours, layer, store, sending)
+    assert len(layer["calls"]) == 4 + 5 and sum(layer["hits"].values()) == 100
+    assert layer["times"][-1] - layer["times"][4] > 1.5
