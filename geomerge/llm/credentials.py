@@ -36,10 +36,11 @@ class Role(StrEnum):
 class Kind:
     """A kind of part. Its matches are the leftmost ones that do not overlap, and none may be empty.
 
-    :param group: the group of ``pattern`` that is the part's span. It must end where the match ends.
-    :param shortest: with ``longest``, the lengths that the span may have. Other matches are dropped.
+    :param group: the group of ``pattern`` that is the part's value. It must end where the match ends.
+    :param shortest: with ``longest``, the lengths that the value may have. Other matches are dropped.
     :param needs: for a weak kind, the roles that it can be linked with. A strong kind links with any but its own.
     :param signs: strings of which every match holds one. The pattern is not tried on a text without any.
+    :param whole_match: the part's span is all of the match, such as an assignment with its key, not just the value.
     """
 
     name: str
@@ -50,6 +51,7 @@ class Kind:
     longest: int = _LONGEST_TEXT
     needs: tuple[Role, ...] = ()
     signs: tuple[str, ...] = ("",)
+    whole_match: bool = False
 
     def occurs_in(self, text: Column) -> Column:
         """Whether the pattern has any match."""
@@ -167,7 +169,7 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
             *_TEXT,
             "scope",
             "order",
-            (F.col("end") - F.col("length")).alias("start"),
+            (F.col("end") - F.col("width")).alias("start"),
             "end",
             of_kind([kind.name for kind in kinds]).alias("kind"),
             of_kind([str(kind.role) for kind in kinds]).alias("role"),
@@ -178,14 +180,19 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
 
 
 def _match_lengths(kind: Kind) -> Column:
-    """Per match, how far its end lies beyond that of the one before, and its span's length. Null without a match."""
+    """Per match, how far its end lies beyond that of the one before, its value's length and its span's width.
+
+    Null without a match.
+    """
     pattern = F.lit(kind.pattern)
-    matches, spans = (F.regexp_extract_all("text", pattern, group) for group in (0, kind.group))
-    in_turn = F.arrays_zip(F.split("text", pattern).alias("gap"), matches.alias("match"), spans.alias("span"))
+    matches, values = (F.regexp_extract_all("text", pattern, group) for group in (0, kind.group))
+    in_turn = F.arrays_zip(F.split("text", pattern).alias("gap"), matches.alias("match"), values.alias("value"))
     lengths = F.transform(
         F.filter(in_turn, lambda step: step["match"].isNotNull()),
         lambda step: F.struct(
-            (F.length(step["gap"]) + F.length(step["match"])).alias("advance"), F.length(step["span"]).alias("length")
+            (F.length(step["gap"]) + F.length(step["match"])).alias("advance"),
+            F.length(step["value"]).alias("length"),
+            F.length(step["match" if kind.whole_match else "value"]).alias("width"),
         ),
     )
     return F.when(kind.occurs_in(F.col("text")), lengths)

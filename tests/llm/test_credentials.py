@@ -26,7 +26,7 @@ PATTERNS = {
 
 def strong_spans(text: str | None) -> list[str]:
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, shortest)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -54,6 +54,13 @@ def test_strong_secrets_are_those_that_python_finds(spark, corpus_dir, tmp_path)
     assert all(set(row["spans"].split(",")) >= set(strong_spans(texts[row["doc_id"]])) for row in collected(report))
 
 
+def test_a_reported_assignment_starts_at_its_key_but_only_its_value_must_be_long(spark, tmp_path):
+    documents(spark, [f"😀 Token = '{HEX}'", "password = elevenchars"]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = jobs.secret_findings(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256")
+    expected = ["assign:2:27,hex:11:27", ""]
+    assert report.collect() == [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected]
+
+
 def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark, settings):
     settings(AS_IF_LARGE)
     expected = {
