@@ -75,3 +75,25 @@ def test_each_upload_is_typed_by_its_own_layer_and_cut_into_its_calls(spark, new
     values = "attributes[0].integer", "attributes[0].text"
     features = version.read("features").selectExpr("upload_id", "call_no", *values)
     assert sorted(features.collect()) == [(1, 0, 1, None), (1, 0, 2, None), (1, 1, 3, None), (3, 0, None, "many")]
+
+
+def test_only_the_records_of_uploads_with_several_calls_are_stored(spark, new_output, monkeypatch):
+    address = ", ".join(f"{name} string" for name in (*LAYER_ADDRESS, "resource"))
+    targets = frame(
+        spark,
+        [(i, "ok", 100, [("hit", kind)]) for i, kind in enumerate(["INTEGER", "DOUBLE", "DATE", "TEXT"])],
+        f"target_id bigint, status string, batch_size int, fields array<struct<name: string, type: string>>, {address}",
+    )
+    hit = "CASE WHEN id % 100 > 6 THEN '1.0' WHEN id % 100 > 2 THEN '1' END"
+    texts = "'1' AS latitude", "'2' AS longitude", f"{hit} AS hit"
+    records = spark.range(401).selectExpr("id AS seq", "least(id DIV 100, 3) AS upload_id", *texts)
+    kind, stored, checkpoint = type(records), [], type(records).checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: stored.append(kept := checkpoint(df)) or kept)
+    assignments = spark.range(4).selectExpr("id AS upload_id", "id AS target_id")
+    version = append_to_layers(records, assignments, targets, TableStore(spark, new_output()), ["hit"])
+
+    calls = version.read("features").groupBy("upload_id", "call_no").count()
+    assert sorted(calls.collect()) == [(1, 0, 100), (3, 0, 100), (3, 1, 1)]
+    rejected = version.read("rejected_records").groupBy("upload_id", "reason", "first_bad_seq").count()
+    assert sorted(rejected.collect()) == [(0, "value", 7, 100), (2, "value", 203, 100)]
+    assert max(table.count() for table in stored) == 101

@@ -15,6 +15,7 @@ from geomerge.operators.linkage import linked_groups
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.radius_join import near_pairs, radius_join
 from geomerge.operators.rules import FeedRules
+from geomerge.plans import bloom
 from geomerge.plans.checkpoints import shared_folder
 from geomerge.plans.concurrency import run_together
 from geomerge.plans.joins import cell_join, lookup
@@ -181,6 +182,16 @@ def test_a_bulk_load_of_uploads_stores_no_records(spark, stored_rows, operation)
     assert max(stored_rows) == 1
 
 
+def test_rows_that_a_large_table_lacks_are_dropped_before_the_shuffle(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "50000"})
+    sizes = []
+    monkeypatch.setattr(bloom, "lookup", lambda df, *on, **how: sizes.append(df.count()) or lookup(df, *on, **how))
+    table = spark.range(0, 50_000, 10).selectExpr("id", "id * 2 AS value", "1 AS n")
+    joined = bloom.sparse_lookup(spark.range(50_000), table, ["id"], "n")
+    assert sorted(joined.collect()) == [(key, key * 2) for key in range(0, 50_000, 10)]
+    assert sizes[0] < 8000
+
+
 def test_a_small_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(spark.range(10**9), spark.range(10), ["id"]))
 
