@@ -6,11 +6,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from geomerge import Matching, Rule, TableStore, features_within, load_records, publish_layer, read_layer
+from geomerge import Layer, Matching, Rule, TableStore, features_within, load_records, publish_layer, read_layer
 from geomerge.functions.geometry import Point
 from geomerge.functions.hilbert import CELLS, with_hilbert_key
 from geomerge.jobs.layer_jobs import maintain_layer_areas
+from geomerge.operators.areas import AreaTree, Cut
 from tests.by_hand import PlainLayer, clean_uploads, metres, update
 from tests.support import assert_same_rows, collected, frame, layer_of, rows_in, rows_of
 
@@ -101,6 +103,23 @@ def test_a_search_skips_the_row_groups_that_are_far_off_on_either_axis(spark, ne
     assert 2 * on_curve < in_rows
 
 
+def test_features_are_computed_once_for_being_stored_in_areas(spark, new_output):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda oid: computed.add(1) or str(oid), "string")
+    features = layer_of(spark, [(oid, *point) for oid, point in enumerate(uneven_points(600, 4))]).features
+    layer = Layer(features.withColumn("name", counted("oid")))
+    version = publish_layer(TableStore(spark, new_output()), layer, area_limit=50)
+    assert computed.value == version.read("layer").where("name = oid").count() == 600
+
+
+def test_a_tree_of_any_depth_labels_its_points(spark):
+    # Each cut takes one unit off the west, as the appends along a long track do.
+    nodes = [node for step in range(200) for node in (Cut(0, step + 1, 2 * step + 1), None)] + [None]
+    points = spark.range(402).selectExpr("id / 2 AS x", "0D AS y")
+    labels = dict(points.selectExpr("x", AreaTree(1, nodes).label(Point("x", "y"))).collect())
+    assert labels == {half / 2: str(min(half // 2 * 2 + 1, 400)) for half in range(402)}
+
+
 @pytest.mark.parametrize("settings", [{"area_limit": 0}, {"area_limit": 5, "area_side": 1}])
 def test_unusable_divisions_are_refused(spark, new_output, settings):
     with pytest.raises(ValueError):
