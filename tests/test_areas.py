@@ -14,7 +14,7 @@ from geomerge.functions.hilbert import CELLS, with_hilbert_key
 from geomerge.jobs.layer_jobs import maintain_layer_areas
 from geomerge.operators.areas import AreaTree, Cut
 from tests.by_hand import PlainLayer, clean_uploads, metres, update
-from tests.support import assert_same_rows, collected, frame, layer_of, rows_in, rows_of
+from tests.support import assert_same_rows, collected, frame, layer_of, plan_of, rows_in, rows_of
 
 LIMIT = 200
 
@@ -112,6 +112,14 @@ def test_features_are_computed_once_for_being_stored_in_areas(spark, new_output)
     assert computed.value == version.read("layer").where("name = oid").count() == 600
 
 
+def test_a_batch_rewrites_its_areas_without_sampling_them(spark, new_output):
+    store, points = TableStore(spark, new_output()), uneven_points(120, 5)
+    base = publish_layer(store, layer_of(spark, [(oid, *xy, "", 0) for oid, xy in enumerate(points)]), area_limit=30)
+    change = load_records(read_layer(base), as_records(spark, points), Rule("ADD OR EDIT", "+hit;name")).as_patch()
+    assert "rangepartitioning" not in plan_of(change.writes["layer"].rows)
+    assert store.publish(base, change).read("layer").selectExpr("count(*)", "sum(hit)").first() == (120, 120)
+
+
 def test_a_tree_of_any_depth_labels_its_points(spark):
     # Each cut takes one unit off the west, as the appends along a long track do.
     nodes = [node for step in range(200) for node in (Cut(0, step + 1, 2 * step + 1), None)] + [None]
