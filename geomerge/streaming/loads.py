@@ -71,11 +71,9 @@ def start_record_load(
 
     def step(batch: DataFrame, base: Version) -> Change:
         load = load_records(read_layer(base), batch, rule, matching)
-        updates = load.merged.edits.updates
-        if updates is None:
+        if load.merged.edits.updates is None:
             return load.as_patch()
-        applied = updates.groupBy("oid").agg(*named(records="count(*)"))
-        return load.as_patch().adding(**{APPLIED: Write(applied)})
+        return load.as_patch().adding(**{APPLIED: Write(load.merged.edits.updates_per_feature)})
 
     return start(records, store, name, step, trigger)
 

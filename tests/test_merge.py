@@ -159,3 +159,14 @@ def test_unusable_matching_is_refused(settings):
 def test_a_table_without_point_geometry_is_not_a_layer(spark, schema):
     with pytest.raises(ValueError, match="point geometry"):
         Layer(frame(spark, [], schema))
+
+
+def test_single_records_are_folded_per_position_before_anything_is_stored(spark, monkeypatch):
+    texts = "if(id % 3 = 0, '50', '0') AS latitude", "'0' AS longitude", "if(id = 1, 'bad', '1') AS hit"
+    records = spark.range(300).selectExpr("id AS seq", *texts)
+    kind, stored, checkpoint = type(records), [], type(records).checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: stored.append(kept := checkpoint(df)) or kept)
+    load = load_records(layer_of(spark, [(1, 0, 0, "", 0)]), records, Rule("EDIT", "+hit"), NEAR)
+    assert load.merged.layer.features.select("hit").collect() == [(199,)]
+    assert dict(load.rejected.groupBy("reason").count().collect()) == {"hit": 1, "unmatched": 100}
+    assert max(table.count() for table in stored) == 2
