@@ -170,3 +170,13 @@ def test_single_records_are_folded_per_position_before_anything_is_stored(spark,
     assert load.merged.layer.features.select("hit").collect() == [(199,)]
     assert dict(load.rejected.groupBy("reason").count().collect()) == {"hit": 1, "unmatched": 100}
     assert max(table.count() for table in stored) == 2
+
+
+def test_folds_of_several_positions_keep_the_order_of_their_records(spark):
+    # Two positions take turns. Both begin without a score, and the later one ends without a name.
+    texts = "string(id % 2 / 1000) AS latitude", "'0' AS longitude", "if(id < 99, string(id), NULL) AS name"
+    records = spark.range(100).selectExpr("id AS seq", *texts, "'1' AS hit", "if(id > 2, string(id), NULL) AS score")
+    load = load_records(layer_of(spark, [(1, 0, 0)]), records, Rule("EDIT", "name;+hit;-score"), NEAR)
+    assert load.merged.layer.features.select("name", "hit", "score").collect() == [("98", 100, 3 - sum(range(4, 100)))]
+    assert load.merged.edits.updates.count() == 2
+    assert load.merged.edits.updates_per_feature.collect() == [(1, 100)]
