@@ -11,7 +11,7 @@ import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 from typing import Protocol
 
 import pyarrow as pa
@@ -25,8 +25,8 @@ from geomerge.functions.boxes import CORNERS, Box, in_any
 from geomerge.functions.geometry import EARTH_RADIUS, WGS84
 from geomerge.functions.metrics import FLOAT_MARGIN, Metric
 from geomerge.functions.sql import Sql, double, named
-from geomerge.plans.checkpoints import materialize
-from geomerge.plans.partitions import shuffle_partitions
+from geomerge.plans.checkpoints import materialize, measure
+from geomerge.plans.partitions import shuffle_partitions, tasks_at_once
 from geomerge.sinks.delivery import EditTarget
 from geomerge.sources.layers import GEOM, Layer
 
@@ -36,18 +36,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BOXES_PER_REQUEST = 1000
 
 _RADII_PER_CELL = 8
+_CELLS_PER_TASK = 100
+_REQUEST_FILL = 0.8
+"""A task gets this share of a request's boxes, since ranges are uneven and some cells give several boxes."""
+
 _FILTERED = (("oid",), ("geom", "x"), ("geom", "y"))
 
 
 @dataclass(frozen=True)
 class Description:
-    """What a remote layer says about itself. ``oids`` is a range that holds all of those in use."""
+    """What a remote layer says about itself. ``oids`` is a range that holds all of those in use.
+
+    :param boxes_per_request: the most boxes that one ``fetch`` may ask for.
+    """
 
     schema: pa.Schema
     oids: range
     srid: int | None = WGS84
     editable: bool = True
     geometry_type: str = "POINT"
+    boxes_per_request: int = BOXES_PER_REQUEST
 
 
 class RemoteLayer(EditTarget, Protocol):
@@ -67,6 +75,7 @@ class TargetLayer(Layer):
     target: RemoteLayer
     oids: range
     partitions: int
+    boxes_per_request: int = BOXES_PER_REQUEST
 
     def last_oid(self) -> int:
         return self.oids.stop - 1 if self.oids else 0
@@ -87,21 +96,31 @@ class TargetLayer(Layer):
         return replace(self, features=reduce(DataFrame.union, parts, self.features.limit(0)).dropDuplicates(["oid"]))
 
     def around(self, points: DataFrame, radius: float, metric: Metric) -> Layer:
-        """Fetch, once, a box for the points in each cell of a grid. Neighbouring cells share a request."""
+        """Fetch, once, a box for the points in each cell of a grid. Neighbouring cells share a request.
+
+        A request may cost the target a search of all its oids, so each takes as many boxes as it can. If that leaves
+        tasks idle, they ask for the same boxes in different ranges of oids.
+        """
         if metric != self.metric:
             return replace(self, features=materialize(self.features))
-        target, oids, srid, schema = self.target, self.oids, self.srid, to_arrow_schema(self.schema)
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells = (Box(**edges) for batch in batches for edges in batch.to_pylist())
-            for boxes in batched((box for cell in cells for box in cell.widened(radius, srid)), BOXES_PER_REQUEST):
-                yield from _conforming(target.fetch(oids, boxes), schema)
-
         side = _RADII_PER_CELL * (radius + FLOAT_MARGIN)
-        side = double(math.degrees(side / EARTH_RADIUS) if srid == WGS84 else side)
+        side = double(math.degrees(side / EARTH_RADIUS) if self.srid == WGS84 else side)
         cell = {f"cell_{axis}": f"rint({axis} / {side})" for axis in "xy"}
-        cells = materialize(points.where("x IS NOT NULL").groupBy(*named(**cell)).agg(*named(**CORNERS)))
-        in_order = cells.repartitionByRange(shuffle_partitions(cells), *cell).sortWithinPartitions(*cell).drop(*cell)
+        cells = measure(points.where("x IS NOT NULL").groupBy(*named(**cell)).agg(*named(**CORNERS)))
+        target, srid, schema, most = self.target, self.srid, to_arrow_schema(self.schema), self.boxes_per_request
+        strips = max(1, math.ceil(cells.rows / (_REQUEST_FILL * most)))
+        tasks = min(tasks_at_once(points), math.ceil(cells.rows / _CELLS_PER_TASK))
+        ranges = _cut(self.oids, max(1, tasks // strips)) or [self.oids]
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for part, own in groupby(rows, lambda row: row[0]):
+                for boxes in batched((box for row in own for box in Box(*row[1:]).widened(radius, srid)), most):
+                    yield from _conforming(target.fetch(ranges[part], boxes), schema)
+
+        asked, order = cells.df.selectExpr("*", f"explode(sequence(0, {len(ranges) - 1})) AS part"), ["part", *cell]
+        in_order = asked.repartitionByRange(strips * len(ranges), *order).sortWithinPartitions(order)
+        in_order = in_order.select("part", *CORNERS)
         return replace(self, features=materialize(in_order.mapInArrow(fetch, self.schema).dropDuplicates(["oid"])))
 
 
@@ -117,7 +136,14 @@ def open_target(spark: SparkSession, target: RemoteLayer, partitions: int | None
     schema = from_arrow_schema(described.schema).toNullable()
     partitions = partitions or shuffle_partitions(spark.range(0))
     features = _table(spark, _Reader(target, described.oids, partitions, to_arrow_schema(schema)), schema)
-    return TargetLayer(features, described.srid, target=target, oids=described.oids, partitions=partitions)
+    sizes = {"partitions": partitions, "boxes_per_request": described.boxes_per_request}
+    return TargetLayer(features, described.srid, target=target, oids=described.oids, **sizes)
+
+
+def _cut(oids: range, count: int) -> list[range]:
+    """At most ``count`` even parts of a range, none of them empty."""
+    ends = sorted({oids.start + max(0, oids.stop - oids.start) * part // count for part in range(count + 1)})
+    return [range(*pair) for pair in pairwise(ends)]
 
 
 def _table(spark: SparkSession, reader: ds.DataSourceReader, schema: StructType) -> DataFrame:
@@ -145,8 +171,7 @@ class _Reader(ds.DataSourceReader):
         (first, west, south), (last, east, north) = self._low.values(), self._high.values()
         # An open box would lose the features that have only one coordinate, or NaN, which Spark takes for the largest.
         boxes = [Box(west, east, south, north)] if all(map(math.isfinite, (west, east, south, north))) else None
-        ends = sorted({first + max(0, last + 1 - first) * part // self._count for part in range(self._count + 1)})
-        return [ds.InputPartition((range(*pair), boxes)) for pair in pairwise(ends)]
+        return [ds.InputPartition((oids, boxes)) for oids in _cut(range(first, last + 1), self._count)]
 
     def read(self, partition: ds.InputPartition | None) -> Iterator[pa.RecordBatch]:
         return _conforming(self._target.fetch(*partition.value) if partition else (), self._schema)
