@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from geomerge.functions import json
 from geomerge.functions.charsets import DEFAULT_CHARSETS, codec_of, with_text
 from geomerge.functions.csv import CsvDialect
-from geomerge.functions.sql import Sql, literal, once, quoted, struct
-from geomerge.plans.checkpoints import fits_broadcast, measure
-from geomerge.plans.partitions import is_small_input, spread
+from geomerge.functions.sql import Sql, literal, named, once, quoted, struct
+from geomerge.plans.checkpoints import fits_broadcast, measure, watch
+from geomerge.plans.partitions import is_small_input, spread, tasks_at_once
 
 CSV = "CSV"
 JSON = "JSON"
@@ -23,6 +23,8 @@ SINGLE_FEED_ID = 1
 FIELD_NAMES = "split(field_list, ';')"
 
 _NOT_BLANK = literal(r"\S")
+_BUSY_SHARE = 0.75
+"""Payloads are parsed where they are read if that gives work to this share of the tasks that can run at once."""
 
 
 @dataclass(frozen=True)
@@ -58,13 +60,21 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def without_copies(payloads: DataFrame) -> DataFrame:
-    """Each payload of a stored table once. The ids are counted alone, and only repeated payloads are shuffled."""
+    """Each payload of a stored table once. The ids are counted alone, and only repeated payloads are shuffled.
+
+    Parsing costs far more than a shuffle. So all payloads are dealt out if they lie in too few of the table's splits
+    to keep the cluster busy, as one batch of a stream does.
+    """
     if not is_small_input(payloads):
-        repeated = measure(payloads.groupBy("payload_id").count().where("count > 1").drop("count"))
-        if fits_broadcast(payloads.sparkSession, repeated.size_bytes):
+        placed = payloads.selectExpr("payload_id", "spark_partition_id() AS split")
+        per_id = placed.groupBy("payload_id").agg(*named(copies="count(*)", split="min(split)"))
+        counted, seen = watch(per_id, splits="approx_count_distinct(split)")
+        repeated = measure(counted.where("copies > 1").select("payload_id"))
+        are_spread = seen.get["splits"] >= _BUSY_SHARE * tasks_at_once(payloads)
+        if are_spread and fits_broadcast(payloads.sparkSession, repeated.size_bytes):
             unique, copies = (payloads.join(repeated.join_side, "payload_id", how) for how in ("anti", "semi"))
             return unique.union(distinct_payloads(copies)) if repeated.rows else payloads
-    return distinct_payloads(payloads)
+    return distinct_payloads(spread(payloads, "payload_id"))
 
 
 def of_file_type(payloads: DataFrame, feeds: DataFrame, file_type: str) -> DataFrame:
@@ -74,8 +84,7 @@ def of_file_type(payloads: DataFrame, feeds: DataFrame, file_type: str) -> DataF
 
 def decode_payloads(payloads: DataFrame, feeds: DataFrame, charsets: Sequence[str] = DEFAULT_CHARSETS) -> DataFrame:
     """Each payload once, with its feed's settings and its ``text``, which is null for an unknown charset."""
-    queue = distinct_payloads(spread(payloads, "payload_id")) if is_small_input(payloads) else without_copies(payloads)
-    return with_text(queue.join(feeds, "feed_id", "left"), "body", "charset", charsets)
+    return with_text(without_copies(payloads).join(feeds, "feed_id", "left"), "body", "charset", charsets)
 
 
 def payload_records(

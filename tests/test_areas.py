@@ -120,6 +120,15 @@ def test_a_batch_rewrites_its_areas_without_sampling_them(spark, new_output):
     assert store.publish(base, change).read("layer").selectExpr("count(*)", "sum(hit)").first() == (120, 120)
 
 
+def test_a_layer_of_few_large_areas_is_written_by_several_tasks(spark, new_output):
+    point = "named_struct('x', id % 500 / 10, 'y', id / 5000, 'z', 0D, 'srid', 4326) AS geom"
+    layer = Layer(spark.range(250_000).selectExpr("id AS oid", point))
+    version = publish_layer(TableStore(spark, new_output()), layer, area_limit=500_000)
+    sizes = [rows_in([file]) for file in version.read("layer").inputFiles()]
+    assert len(version.partitions("layer")) == 1
+    assert sum(sizes) == 250_000 and max(sizes) < 200_000
+
+
 def test_a_tree_of_any_depth_labels_its_points(spark):
     # Each cut takes one unit off the west, as the appends along a long track do.
     nodes = [node for step in range(200) for node in (Cut(0, step + 1, 2 * step + 1), None)] + [None]

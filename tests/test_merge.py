@@ -5,8 +5,9 @@ import pytest
 from geomerge import PLANAR, WEB_MERCATOR, Layer, Matching, Rule, Visibility, load_records, load_uploads
 from geomerge.hits import HIT_FIELDS
 from geomerge.operators.deltas import sum_deltas
+from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.records import typed_records
-from tests.support import frame, layer_of
+from tests.support import frame, layer_of, plan_of
 
 NEAR = Matching(radius=1000)
 
@@ -180,3 +181,11 @@ def test_folds_of_several_positions_keep_the_order_of_their_records(spark):
     assert load.merged.layer.features.select("name", "hit", "score").collect() == [("98", 100, 3 - sum(range(4, 100)))]
     assert load.merged.edits.updates.count() == 2
     assert load.merged.edits.updates_per_feature.collect() == [(1, 100)]
+
+
+def test_the_nearest_candidate_is_picked_in_the_task_that_found_it(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    index = FeatureIndex.of(layer_of(spark, [(1, 0, 0), (2, 0.005, 0)]), 1000)
+    matched = index.matches(frame(spark, [(0.001, 0), (0.004, 0), (9, 9)], "x double, y double"), how="left")
+    assert sorted(matched.select("x", "match.oid").collect()) == [(0.001, 1), (0.004, 2), (9, None)]
+    assert "SortMergeJoin" in plan_of(matched).partition("Exchange")[0]

@@ -116,6 +116,13 @@ def test_only_repeated_payloads_are_shuffled(spark):
     assert "LeftAnti" in plan_of(once).partition("Exchange")[0]
 
 
+def test_a_batch_that_lies_in_few_splits_is_parsed_by_many_tasks(spark):
+    queue = spark.range(0, 2_000_000, numPartitions=8).selectExpr("id AS payload_id", "binary('made up') AS body")
+    batch = without_copies(queue.where("payload_id < 10000"))
+    assert batch.count() == 10_000
+    assert largest_task_share(batch) < 0.3
+
+
 def test_the_rows_read_for_a_small_batch_do_not_grow_with_the_history(spark, new_output, opened_files):
     def rows_read(towns: int) -> int:
         store, table = TableStore(spark, new_output()), spark.range(towns * 100).selectExpr("id", "1L AS n")
