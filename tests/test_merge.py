@@ -7,6 +7,8 @@ from geomerge.hits import HIT_FIELDS
 from geomerge.operators.deltas import sum_deltas
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.records import typed_records
+from geomerge.operators.updates import fold_per_position
+from geomerge.plans import bloom
 from tests.support import frame, layer_of, plan_of
 
 NEAR = Matching(radius=1000)
@@ -183,6 +185,28 @@ def test_folds_of_several_positions_keep_the_order_of_their_records(spark):
     assert load.merged.edits.updates_per_feature.collect() == [(1, 100)]
 
 
+def test_records_that_assign_text_are_folded_before_anything_is_sorted(spark):
+    fields = layer_of(spark, []).fields
+    values = "struct(if(id < 99, string(id % 5), NULL) AS name, 1 AS hit, double(id + 1) AS score) AS fields"
+    records = spark.range(100).selectExpr("id AS seq", "double(id % 2) AS x", "0D AS y", values)
+    folded = fold_per_position(records, Rule("EDIT", "name;+hit;-score").bind(fields))
+    parts = "_part.name.fold.assigned", "_part.hit.fold.delta", "_part.score.fold.first_subtracted"
+    assert sorted(folded.select("x", "records", *parts).collect()) == [(0, 50, "3", 50, 1), (1, 50, "2", 50, 2)]
+    assert "HashAggregate" in plan_of(folded).rpartition("Sort ")[2]
+
+
+def test_unmatched_records_at_a_frequent_position_are_set_aside_without_a_shuffle(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    latitude = "CASE WHEN id < 10 THEN '0' WHEN id < 210 THEN string(id / 10) ELSE '50' END AS latitude"
+    records = spark.range(2000).selectExpr("id AS seq", latitude, "'0' AS longitude", "if(id = 999, 'bad', '1') AS hit")
+    shuffled, lookup = [], bloom.lookup
+    monkeypatch.setattr(bloom, "lookup", lambda df, *rest, **more: shuffled.append(df) or lookup(df, *rest, **more))
+    load = load_records(layer_of(spark, [(1, 0, 0, "", 0)]), records, Rule("EDIT", "+hit"), NEAR)
+    expected = [(seq, "hit" if seq == 999 else "unmatched") for seq in range(10, 2000)]
+    assert sorted(load.rejected.select("seq", "reason").collect()) == expected
+    assert sum(rows.count() for rows in shuffled) <= 210
+
+
 def test_the_nearest_candidate_is_picked_in_the_task_that_found_it(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     index = FeatureIndex.of(layer_of(spark, [(1, 0, 0), (2, 0.005, 0)]), 1000)
