stream_counter_alerts: join each batch to its places once

Symptom: Once matched positions outgrow a broadcast, every batch shuffled all its records four times and the counters twice; with a layer stored by area it was also parsed twice.
Evidence: At 3 million records the join of records to positions ran three times per batch (for the sums, a skew sample and the alerts), which with the join to the climbing places was 66 of about 143 MB shuffled per batch.
Fix: Store the parsed batch and its matched records once, join counters and sums once, and look up only the places that can reach a threshold, sized by their own number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1696 -> 1506 s, shuffle 3.29 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.93 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6126 -> 4616 s, shuffle 25.92 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 5.59 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 470 -> 386 MB; with hot keys, at 1 GB of input CPU 1688 -> 1472 s, shuffle 3.30 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,7 +8,7 @@ from geomerge.functions.geometry import WGS84
 from geomerge.functions.sql import Sql, named
 from geomerge.operators.nearest import FeatureIndex
 from geomerge.operators.records import typed_records
-from geomerge.plans.checkpoints import materialize
+from geomerge.plans.checkpoints import Measured, materialize
 from geomerge.sources.layers import FieldType, open_places
 
 PLACE_RADIUS = 1000
@@ -49,9 +49,10 @@ def index_places(spark: SparkSession, data_dir: str, radius: float = PLACE_RADIU
     return FeatureIndex.of(open_places(spark, data_dir), radius)
 
 
-def at_places(records: DataFrame, places: FeatureIndex) -> DataFrame:
+def at_places(records: DataFrame | Measured, places: FeatureIndex) -> DataFrame:
     """The records that have a place in range, with its ``oid`` instead of their position."""
-    return _by_oid(places.nearest(materialize(records)).where("match IS NOT NULL"))
+    stored = records.df if isinstance(records, Measured) else materialize(records)
+    return _by_oid(places.nearest(stored).where("match IS NOT NULL"))
 
 
 def totals_at_places(records: DataFrame, places: FeatureIndex, by: Sequence[str], /, **totals: Sql) -> DataFrame:

@@ -18,8 +18,8 @@ from geomerge.functions.sql import Sql, named
 from geomerge.functions.times import utc_day, utc_hour
 from geomerge.hits import PLACE_RADIUS, at_places, totals_at_places, valid_hits
 from geomerge.operators.nearest import FeatureIndex
-from geomerge.plans.checkpoints import Measured, materialize, measure
-from geomerge.plans.joins import lookup
+from geomerge.plans.bloom import sparse_lookup
+from geomerge.plans.checkpoints import materialize, measure
 from geomerge.plans.windows import with_preceding
 from geomerge.sinks.layers import AREA_SIDE, kept_by_area
 from geomerge.sinks.partitions import accumulate, rewrite, touched_rows
@@ -110,9 +110,10 @@ def start_counter_alerts(
     oid_range = f"oid DIV {OIDS_PER_PARTITION}"
 
     def step(batch: DataFrame, base: Version) -> Change:
-        hits = valid_hits(batch, "seq")
-        applied = at_places(hits, index_for(hits))
-        sums = applied.groupBy("oid").agg(*named(added="sum(hit)", climb="sum(greatest(hit, 0))"))
+        hits = measure(valid_hits(batch, "seq"))
+        # The sums and the alerts both read the matched records, so their join to the places is run only once.
+        applied = materialize(at_places(hits, index_for(hits.df)))
+        sums = applied.groupBy("oid").agg(*named(added="sum(hit)", climb="sum(greatest(hit, 0))", records="count(*)"))
         totals, stored = touched_rows(base, COUNTERS, sums, oid_range)
         # A range of oids is copied from the layer when it is first touched.
         ranges = totals.figures["partitions"]
@@ -120,13 +121,11 @@ def start_counter_alerts(
         states = initial.where(f"{oid_range} IN ({', '.join(new_ranges)})" if new_ranges else "false")
         states = states if stored is None else states.union(stored)
 
-        touched = measure(lookup(states, totals, ["oid"], "inner"))
-        alerts = materialize(_first_crossings(applied, touched, levels))
-        highest = alerts.groupBy("oid").agg(*named(alerted="max(threshold)"))
-        updated = (
-            states.join(totals.join_side, "oid", "left")
-            .join(highest, "oid", "left")
-            .selectExpr("oid", "counter + coalesce(added, 0) AS counter", "greatest(reached, alerted) AS reached")
+        counters = materialize(states.join(totals.join_side, "oid", "left"))
+        alerts = materialize(_first_crossings(applied, counters, levels))
+        highest = measure(alerts.groupBy("oid").agg(*named(alerted="max(threshold)")))
+        updated = counters.join(highest.join_side, "oid", "left").selectExpr(
+            "oid", "counter + coalesce(added, 0) AS counter", "greatest(reached, alerted) AS reached"
         )
         return Change({ALERTS: Write(alerts), COUNTERS: rewrite(updated, oid_range, ranges)})
 
@@ -160,11 +159,12 @@ def _indexes(places: Layer, radius: float) -> Callable[[DataFrame], FeatureIndex
     return index_for
 
 
-def _first_crossings(applied: DataFrame, touched: Measured, levels: Sql) -> DataFrame:
+def _first_crossings(applied: DataFrame, counters: DataFrame, levels: Sql) -> DataFrame:
     """The record of a batch that first takes a counter to each of the ``levels`` that it has not reached."""
     # Only the few places that can climb to a threshold in this batch need their records in order.
     can_cross = f"exists({levels}, level -> level > reached AND level <= counter + climb)"
-    climbers = lookup(applied, touched.part("oid", "counter", "reached", where=can_cross), ["oid"], "inner")
+    climbing = counters.where(can_cross).select("oid", "counter", "reached", "records")
+    climbers = sparse_lookup(applied, climbing, ["oid"], "records")
     return (
         with_preceding(materialize(climbers), ["oid"], ["seq"], totals={"earlier": "hit"})
         .selectExpr("*", "counter + coalesce(earlier, 0) + hit AS after", f"explode({levels}) AS threshold")

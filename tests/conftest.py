@@ -80,6 +80,20 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def run_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of every table that is stored, collected or written during a test."""
+    plans, kind = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or action(df)
+
+    for action in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(kind, action, recording(getattr(kind, action)))
+    monkeypatch.setattr(kind, "write", property(recording(kind.write.fget)))
+    return plans
+
+
 @pytest.fixture
 def opened_files(spark, monkeypatch) -> set[str]:
     """The files behind every table that is stored, collected or written during a test."""
