@@ -1,8 +1,12 @@
 """An upsert that only adds shuffles no more of each record than it needs."""
 
+import re
+
 from geomerge import Rule, single_feed
+from geomerge.hits import HIT_FIELDS
 from geomerge.jobs.loads import load_payloads
-from tests.support import frame, layer_of
+from geomerge.operators.deltas import sum_deltas
+from tests.support import frame, layer_of, plan_of
 
 COUNT = Rule("ADD OR EDIT", "+hit")
 
@@ -20,3 +24,20 @@ def test_updates_carry_only_their_deltas_and_inserts_all_values(spark, settings)
     features = merged.layer.features.select("oid", "name", "hit", "score").collect()
     assert sorted(features) == [(1, "kept", 3, 7.0), (2, None, 6, None), (3, "last", 17, None)]
     assert merged.edits.updates.schema["fields"].dataType.names == ["hit"]
+
+
+def test_sums_take_all_other_values_from_one_pick_of_the_last_record(spark):
+    rows = [(1, 1, 0, 7, "first", 1, 0.5), (1, 2, 0, None, None, 2, None), (1, 2, 0, None, None, 2, None)]
+    rows += [(None, 1, 0, 8, "no unit", None, 1.5), (1, 3, None, 9, "", 4, None)]
+    flat = frame(spark, rows, "unit bigint, record_no int, x double, z double, name string, hit int, score double")
+    seq, fields = "struct(unit AS id, record_no) AS seq", "struct(name, hit, score) AS fields"
+    records = flat.selectExpr("unit", seq, "x", "0D AS y", "z", fields)
+
+    summed = sum_deltas(records, COUNT.bind(HIT_FIELDS), ["unit"])
+
+    assert set(summed.select("unit", "x", "seq.record_no", "z", "fields.*").collect()) == {
+        (1, 0, 1, None, None, 5, None),
+        (None, 0, 1, 8, "no unit", None, 1.5),
+        (1, None, 3, 9, "", 4, None),
+    }
+    assert len(re.findall("partial_max_by", plan_of(summed))) == 1
