load_against_target: parse the uploads of a remote load once

Symptom: Each run of a remote load scanned its records seven times and parsed them in five of those scans.
Evidence: Over 300,000 records the query made 16 scans of them and read 4,865,477 rows; the requests for features, the failures, the sums, a skew sample and the held edits each started again from the text.
Fix: A remote load stores its typed records once and takes the upload sizes from them, so it goes back to the input only to copy out the failed uploads. Local loads still store nothing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2284 -> 2002 s, shuffle 4.45 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.34 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 357 -> 339 MB; at 6 GB of input CPU 13086 -> 9693 s, shuffle 103.48 -> 66.03 GB, spill 0.42 -> 0.00 GB, read 51.15 -> 16.37 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 805 -> 487 MB; with hot keys, at 1 GB of input CPU 2245 -> 2080 s, shuffle 4.00 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.39 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 323 -> 305 MB.

@@ -17,6 +17,7 @@ from geomerge.operators.radius_classes import radius_classes
 from geomerge.operators.records import typed_records
 from geomerge.operators.routing import STATUS, Reading, check_payloads
 from geomerge.operators.rules import FeedRules, Rule
+from geomerge.plans.bloom import sparse_lookup
 from geomerge.plans.checkpoints import materialize, measure, watch
 from geomerge.plans.joins import lookup
 from geomerge.plans.partitions import shuffle_partitions
@@ -176,18 +177,29 @@ def load_payloads(
     return PayloadLoad(merged, statuses.df, rejected, started, files, statuses.figures["last"])
 
 
-def load_uploads(layer: Layer, records: DataFrame, rule: Rule, matching: Matching = Matching()) -> Load:
-    """Load text records in the order of ``seq``. Those with one ``upload_id`` apply all or not at all."""
+def load_uploads(
+    layer: Layer, records: DataFrame, rule: Rule, matching: Matching = Matching(), *, reused: bool = False
+) -> Load:
+    """Load text records in the order of ``seq``. Those with one ``upload_id`` apply all or not at all.
+
+    :param reused: many steps will read the typed records, so they are materialized. ``records`` is then read once to
+        parse it, and once to copy out the failed uploads unchanged.
+    """
     started = time.monotonic()
+    rule.bind(layer.fields)
     typed = typed_records(records, layer.fields, layer.srid, keep=["seq", "upload_id AS unit"])
+    typed = materialize(typed) if reused else typed
     merged = merge(layer, typed, rule, matching)
     failed, by_unit = merged.edits.failures.units, records.selectExpr("struct(*) AS record", "upload_id AS unit")
-    sizes = by_unit.groupBy("unit").agg(*named(records="count(*)"))
-    statuses = sizes.join(failed.join_side, "unit", "left").selectExpr(
-        "unit AS upload_id", f"{STATUS} AS status", "reason", "records", "first_bad_seq"
-    )
-    rejected = lookup(by_unit, failed, ["unit"], "inner").selectExpr("record.*", "reason", "first_bad_seq")
-    return Load(merged, statuses, rejected, started)
+    sizes = (typed if reused else by_unit).groupBy("unit").agg(*named(records="count(*)"))
+    verdicts = sizes.join(failed.join_side, "unit", "left")
+    if reused:
+        verdicts = materialize(verdicts)
+        rejected = sparse_lookup(by_unit, verdicts.where("reason IS NOT NULL"), ["unit"], "records")
+    else:
+        rejected = lookup(by_unit, failed, ["unit"], "inner")
+    statuses = verdicts.selectExpr("unit AS upload_id", f"{STATUS} AS status", "reason", "records", "first_bad_seq")
+    return Load(merged, statuses, rejected.selectExpr("record.*", "reason", "first_bad_seq"), started)
 
 
 def load_records(layer: Layer, records: DataFrame, rule: Rule, matching: Matching = Matching()) -> Load:

@@ -85,7 +85,8 @@ class RemoteLoad:
 
     def load_uploads(self, records: DataFrame, rule: Rule, matching: Matching = Matching()) -> Version:
         """Load text records in the order of ``seq``. All records of one ``upload_id`` must be offered together."""
-        return self._run(records, _UPLOADS, partial(load_uploads, rule=rule, matching=matching))
+        # Besides the merge, the requests for features and the held edits read every record.
+        return self._run(records, _UPLOADS, partial(load_uploads, rule=rule, matching=matching, reused=True))
 
     def _run(self, offered: DataFrame, units: _Units, plan: Callable[[Layer, DataFrame], Load]) -> Version:
         described, base = self.target.describe(), self.store.latest()

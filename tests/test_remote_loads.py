@@ -2,6 +2,7 @@
 
 import fcntl
 import pickle
+import re
 import sys
 import time
 from collections import Counter
@@ -157,6 +158,29 @@ def test_a_refused_edit_fails_every_upload_behind_it(spark, layer, store):
     assert reasons(store, "rejected_records", "seq") == [(1, "write"), (2, "write"), (3, "write")]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "64"], ids=["broadcast", "shuffled"])
+def test_uploads_are_read_once_to_parse_and_once_to_keep_the_failed(
+    spark, layer, store, settings, new_output, run_plans, broadcast_bytes
+):
+    # Made up for the test: a repeated row, a null hit, a broken hit, a lost position and a record of no upload.
+    rows = [(1, 1, "90", "2"), (1, 1, "90", "2"), (2, 1, "5", None), (3, 2, "91", "1"), (4, 2, "92", "bad")]
+    rows += [(5, 3, None, "1"), (6, None, "93", "7")]
+    records = frame(spark, rows, "seq bigint, upload_id bigint, longitude string, hit string")
+    records.selectExpr("*", "'0' AS latitude").write.parquet(log := new_output())
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+
+    version = RemoteLoad(layer, store).load_uploads(spark.read.parquet(log), RULE, Matching(visibility="snapshot"))
+
+    scans = [plan for plan in run_plans if re.search(r"FileScan parquet \[[^]]*(longitude|\bupload_id#\w+])", plan)]
+    statuses = version.read("upload_statuses").select("upload_id", "reason", "records", "first_bad_seq").collect()
+    wanted = [(1, None, 3, None), (2, "hit", 2, 4), (3, "missing", 1, 5), (None, None, 1, None)]
+    assert Counter(statuses) == Counter(wanted)
+    rejected = version.read("rejected_records").select("seq", "longitude", "hit", "reason").collect()
+    assert sorted(rejected) == [(3, "91", "1", "hit"), (4, "92", "bad", "hit"), (5, None, "1", "missing")]
+    assert counted(layer) == {90: 4, 93: 7} and layer["hits"][181] is None
+    assert len(scans) == 2
+
+
 @pytest.mark.parametrize(
     ("fault", "error"),
     [
